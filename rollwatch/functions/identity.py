@@ -9,6 +9,8 @@ from rollwatch.functions.text import folded, plain
 # The rules that identify a party, the most trusted first.
 MATCH_RULES = ("npi", "name_dob", "business")
 
+PLACE_COLUMNS = ("address_key", "zip5")
+
 
 def identity_keys(birth_date: Column) -> list[Column]:
     """One text key per rule of ``MATCH_RULES``, null where the row lacks a part of it.
@@ -23,9 +25,9 @@ def identity_keys(birth_date: Column) -> list[Column]:
     ]
 
 
-def place_columns() -> dict[str, Column]:
-    """``address_key`` and ``zip5``: an address regardless of case, spaces and punctuation."""
-    return {"address_key": plain("address"), "zip5": F.substring("zip", 1, 5)}
+def place_keys() -> dict[str, Column]:
+    """The ``PLACE_COLUMNS``: ``address`` and ``zip`` regardless of case, spaces and punctuation."""
+    return dict(zip(PLACE_COLUMNS, (plain("address"), F.substring("zip", 1, 5))))
 
 
 def _name_pair(first: str, second: str) -> Column:

@@ -12,7 +12,11 @@ from rollwatch.functions.csv_records import field_count, split_record
 from rollwatch.functions.headers import clean_names, distinct_names
 from rollwatch.functions.text import blank_as_null
 from rollwatch.operators.joins import lookup_join
-from rollwatch.sources.landing import write_empty_snapshots, write_raw_snapshots
+from rollwatch.sources.landing import (
+    snapshot_name_column,
+    write_empty_snapshots,
+    write_raw_snapshots,
+)
 from rollwatch.sources.tables import StoredTable
 from rollwatch.sources.workspace import materialize
 
@@ -162,10 +166,8 @@ def load_lines(
 
 def _plan_snapshots(downloads: DataFrame, lines: DataFrame, part_bytes: int) -> DataFrame:
     day = F.to_date("started_at")
-    digits = F.replace(day.cast("string"), F.lit("-"))
-    named = successful(downloads).withColumn(
-        "file_name", F.concat("feed_prefix", F.lit("_"), digits, F.lit(".csv"))
-    )
+    file_name = snapshot_name_column(F.col("feed_prefix"), day)
+    named = successful(downloads).withColumn("file_name", file_name)
     sizes = lines.groupBy("download_id").agg(
         F.count("*").alias("line_count"),
         F.sum(F.octet_length("line_text") + 1).alias("byte_count"),

@@ -10,12 +10,13 @@ from datetime import date
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.errors import SnapshotError
 from rollwatch.feed import NATIONAL_PREFIX, PARTY_FIELDS
 from rollwatch.functions.dates import date_in_name
+from rollwatch.functions.identity import place_keys
 from rollwatch.functions.npi import is_usable_npi
 from rollwatch.functions.text import folded
 from rollwatch.operators.joins import broadcast_if_small
@@ -135,10 +136,19 @@ def dated_records(records: DataFrame, prefix: str = NATIONAL_PREFIX) -> DataFram
     )
 
 
+def names_a_party() -> Column:
+    """True for a row whose surname or business name holds more than spaces."""
+    return (F.trim("lastname") != "") | (F.trim("busname") != "")
+
+
 def party_rows(rows: DataFrame) -> DataFrame:
     """The rows that name a person or a business, with the party fields folded."""
-    named = rows.where((F.trim("lastname") != "") | (F.trim("busname") != ""))
-    return named.withColumns({field: folded(field) for field in PARTY_FIELDS})
+    return rows.where(names_a_party()).withColumns({name: folded(name) for name in PARTY_FIELDS})
+
+
+def placed_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have both an address and a postal code, with their ``place_keys``."""
+    return rows.withColumns(place_keys()).where((F.col("address_key") != "") & (F.col("zip5") != ""))
 
 
 def listed_npis(listed: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ def snapshot_name(prefix: str, snapshot_date: date) -> str:
     return f"{prefix}_{snapshot_date.isoformat().replace('-', '')}.csv"
 
 
+def snapshot_name_column(prefix: Column, snapshot_date: Column) -> Column:
+    """``snapshot_name`` for a prefix and a date that are columns."""
+    digits = F.replace(snapshot_date.cast("string"), F.lit("-"))
+    return F.concat(prefix, F.lit("_"), digits, F.lit(".csv"))
+
+
 def snapshot_path(landing: str, name: str) -> str:
     """Where the snapshot called ``name`` lands. No name can lead out of the folder."""
     return f"{landing}/{_escaped(name)}"
