@@ -1,5 +1,7 @@
 """Dates written as ``yyyyMMdd``, in feed values and in file names."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def date_in_name(name: Column | str) -> Column:
     return _date_between(F.regexp_extract(name, r"([0-9]{8})\.csv\z", 1), "00010101", "99991231")
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. Unlike ``lit``, it passes through no time zone and no Julian calendar."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def _date_between(text: Column, first: str, last: str) -> Column:
     # Casting ISO text is faster than parsing by pattern, and no time zone takes part in it.
     iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))

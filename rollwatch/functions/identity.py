@@ -12,15 +12,15 @@ MATCH_RULES = ("npi", "name_dob", "business")
 PLACE_COLUMNS = ("address_key", "zip5")
 
 
-def identity_keys(birth_date: Column) -> list[Column]:
+def identity_keys() -> list[Column]:
     """One text key per rule of ``MATCH_RULES``, null where the row lacks a part of it.
 
-    Reads ``npi``, ``lastname``, ``firstname``, ``busname`` and ``statecode``. Keys of
-    different rules never equal each other.
+    Reads ``npi``, ``lastname``, ``firstname``, ``busname``, ``statecode`` and the date
+    ``dob``. Keys of different rules never equal each other.
     """
     return [
         F.when(is_usable_npi("npi"), F.col("npi")),
-        F.concat(birth_date.cast("string"), F.lit("/"), _name_pair("lastname", "firstname")),
+        F.concat(F.col("dob").cast("string"), F.lit("/"), _name_pair("lastname", "firstname")),
         _name_pair("busname", "statecode"),
     ]
 

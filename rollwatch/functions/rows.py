@@ -1,17 +1,20 @@
 """Expressions over several columns of a row."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def joined_text(columns: Sequence[str]) -> Column:
-    """Non-null text columns as one text that is equal only if all of them are.
+    """Text columns as one text that is equal only if all of them are; null if any is null.
 
-    The leading lengths keep text that moved into a neighbouring field from looking the same.
+    Each is led by its length, so text that moved into a neighbouring field looks different.
     """
-    return F.concat_ws(",", *(F.octet_length(name) for name in columns), *columns)
+    colon = F.lit(":")
+    parts = ((F.octet_length(name).cast("string"), colon, F.col(name)) for name in columns)
+    return F.concat(*chain.from_iterable(parts))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -5,11 +5,10 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rollwatch.errors import SnapshotError
 from rollwatch.feed import STAMP_COLUMN
-from rollwatch.functions.dates import feed_date
+from rollwatch.functions.dates import date_literal, feed_date
 from rollwatch.functions.headers import clean_name
 from rollwatch.functions.text import letters_and_digits, quoted
 
@@ -45,5 +44,5 @@ def derive_key(frame: DataFrame, source: str, target: str) -> DataFrame:
 
 def stamp_snapshot(frame: DataFrame, snapshot_date: date | Column) -> DataFrame:
     """Append the snapshot's day as a zone-less midnight, which no time zone can shift."""
-    day = F.lit(snapshot_date.isoformat()) if isinstance(snapshot_date, date) else snapshot_date
-    return frame.withColumn(STAMP_COLUMN, day.cast("date").cast("timestamp_ntz"))
+    day = date_literal(snapshot_date) if isinstance(snapshot_date, date) else snapshot_date
+    return frame.withColumn(STAMP_COLUMN, day.cast("timestamp_ntz"))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,64 @@ def broadcast_if_small(frame: DataFrame, byte_size: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame.sparkSession, byte_size) else frame
 
 
+class Facts:
+    """A large table that is joined, perhaps repeatedly, to dimensions with few rows per key.
+
+    Spark cannot foresee the size of a dimension that is derived from a large table, and
+    would shuffle the facts to find out. So the dimension is written and measured first. If
+    it fits, it is broadcast and the facts stay where they are. Otherwise both are shuffled:
+    the facts of hot keys are spread over many salts, and each salt gets a copy of the key's
+    dimension rows.
+    """
+
+    def __init__(self, frame: DataFrame, keys: Sequence[str]):
+        self._frame = frame
+        self._keys = list(keys)
+
+    def join(
+        self,
+        dimension: DataFrame,
+        how: str = "inner",
+        *,
+        condition: Column | None = None,
+        byte_size: int | None = None,
+    ) -> DataFrame:
+        """An inner, left, semi or anti join on the keys and any further ``condition``.
+
+        A caller that knows a bound for the dimension's ``byte_size`` saves the measuring.
+        """
+        facts, keys = self._frame, self._keys
+        if byte_size is None:
+            stored = materialize(dimension, "dimension")
+            dimension, byte_size = stored.frame, stored.byte_size
+        if fits_broadcast(facts.sparkSession, byte_size):
+            dimension = F.broadcast(dimension)
+        else:
+            # A salt that depends only on the row sends it to the same place when a task is retried.
+            salt = F.pmod(F.hash(*map(quoted, facts.columns)), self._salt_count)
+            every_salt = F.explode(F.sequence(F.lit(0), self._salt_count - 1))
+            facts, keys = facts.withColumn("_salt", salt), [*keys, "_salt"]
+            dimension = dimension.withColumn("_salt", every_salt)
+        aliases = {key: f"_dimension_{key}" for key in keys}
+        conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+        if condition is not None:
+            conditions.append(condition)
+        joined = facts.join(dimension.withColumnsRenamed(aliases), conditions, how)
+        return joined.drop("_salt", *aliases.values())
+
+    @cached_property
+    def _salt_count(self) -> Column:
+        # The sample only decides which keys are spread; no result depends on it.
+        key_hash = f"xxhash64({', '.join(map(quoted, self._keys))})"
+        sample = self._frame.selectExpr(f"{key_hash} AS key_hash").sample(_HOT_KEY_SAMPLE, seed=0)
+        (hot_hashes,) = sample.freqItems(["key_hash"], _HOT_KEY_SHARE).first()
+        if not hot_hashes:
+            return F.lit(1)
+        is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
+        partitions = int(self._frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return F.when(is_hot, min(_MOST_SALTS, 4 * partitions)).otherwise(1)
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -49,49 +108,5 @@ def lookup_join(
     condition: Column | None = None,
     byte_size: int | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join to a dimension that has few rows per key.
-
-    Spark cannot foresee the size of a dimension that is derived from a large table, and
-    would shuffle the facts to find out. So the dimension is written and measured first,
-    unless the caller knows a bound for its ``byte_size``. If it fits it is broadcast and
-    the facts stay where they are. Otherwise both are shuffled, with hot keys salted.
-    """
-    if byte_size is None:
-        stored = materialize(dimension, "dimension")
-        dimension, byte_size = stored.frame, stored.byte_size
-    if fits_broadcast(facts.sparkSession, byte_size):
-        return _join_on(facts, F.broadcast(dimension), keys, how, condition)
-    salted_facts, copies = _salt_hot_keys(facts, dimension, keys)
-    return _join_on(salted_facts, copies, [*keys, "_salt"], how, condition).drop("_salt")
-
-
-def _join_on(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, extra: Column | None
-) -> DataFrame:
-    aliases = {key: f"_dimension_{key}" for key in keys}
-    conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    if extra is not None:
-        conditions.append(extra)
-    joined = facts.join(dimension.withColumnsRenamed(aliases), conditions, how)
-    return joined.drop(*aliases.values())
-
-
-def _salt_hot_keys(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Spread the facts of hot keys over many salts, and copy their dimension rows to each.
-
-    The sample only decides which keys are spread; the join's result does not depend on it.
-    A row's salt is a hash of its content, so a retried task sends it to the same place.
-    """
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    sample = facts.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    (hot_hashes,) = sample.freqItems(["key_hash"], _HOT_KEY_SHARE).first()
-    listed = ", ".join(f"{value}L" for value in hot_hashes)
-    is_hot = F.expr(f"{key_hash} IN ({listed})" if hot_hashes else "false")
-    salts = min(_MOST_SALTS, 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salt_count = F.when(is_hot, salts).otherwise(1)
-    return (
-        facts.withColumn("_salt", F.pmod(F.hash(*map(quoted, facts.columns)), salt_count)),
-        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))),
-    )
+    """``Facts.join`` for facts that are joined once."""
+    return Facts(facts, keys).join(dimension, how, condition=condition, byte_size=byte_size)

@@ -1,0 +1,152 @@
+"""Exact joins on similar text that never compare all pairs.
+
+Each derives keys of which any two similar texts must share one, joins on those keys, and
+then measures only the candidates.
+"""
+
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollwatch.operators.joins import lookup_join
+from rollwatch.sources.workspace import materialize
+
+# Keys made of two trigrams grow with the square of a text's length, so longer texts use one.
+_MOST_TRIGRAMS_FOR_PAIRS = 128
+
+
+def edit_distance_pairs(
+    left: DataFrame, right: DataFrame, block: Sequence[str], max_edits: int
+) -> DataFrame:
+    """All distinct pairs of ``text`` values with equal ``block`` and at most ``max_edits`` edits.
+
+    Returns the block, ``left_text``, ``right_text`` and ``edit_distance``. A right text is
+    cut into one piece more than there are edits, so one piece survives in the left text,
+    at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). A large block
+    therefore falls apart into small ones.
+    """
+    piece_count = max_edits + 1
+
+    def piece_key(text: str, length: Column, shift: Column) -> Column:
+        start, end = (F.floor(length * (F.col("piece") + at) / piece_count) for at in (0, 1))
+        piece = F.substring(text, (start + shift + 1).cast("int"), (end - start).cast("int"))
+        return F.xxhash64(length, "piece", piece).alias("piece_key")
+
+    pieces = (
+        right.select(*block, F.col("text").alias("right_text"))
+        .distinct()
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .select(*block, "right_text", piece_key("right_text", F.length("right_text"), F.lit(0)))
+    )
+    right_length = F.length("left_text") - F.col("growth")
+    probes = (
+        left.select(*block, F.col("text").alias("left_text"))
+        .distinct()
+        .select("*", _piece_placements(max_edits))
+        .select(*block, "left_text", piece_key("left_text", right_length, F.col("shift")))
+    )
+    distance = F.levenshtein("left_text", "right_text", max_edits).alias("edit_distance")
+    return (
+        lookup_join(probes, pieces, [*block, "piece_key"])
+        .select(*block, "left_text", "right_text", distance)
+        .where(F.col("edit_distance") >= 0)
+        .distinct()
+    )
+
+
+def _piece_placements(max_edits: int) -> Column:
+    """Where a surviving piece can lie in a text that is ``growth`` characters longer.
+
+    Some piece has no more edits before it than pieces before it, and likewise after it.
+    """
+    placements = [
+        f"({growth}, {piece}, {shift})"
+        for growth in range(-max_edits, max_edits + 1)
+        for piece in range(max_edits + 1)
+        for shift in range(-piece, piece + 1)
+        if abs(growth - shift) <= max_edits - piece
+    ]
+    return F.inline(F.expr(f"array({', '.join(placements)})")).alias("growth", "piece", "shift")
+
+
+def trigram_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """All distinct pairs of ``text`` values whose trigram sets have that Jaccard similarity or more.
+
+    Returns ``left_text``, ``right_text`` and ``similarity``; ``threshold`` must exceed one
+    half. With trigrams ordered from rare to common, two such texts share at least two
+    among their first few (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012), so
+    common words such as INC bring no candidates.
+    """
+    if not Fraction(1, 2) < threshold <= 1:
+        raise ValueError(f"The threshold must be above 1/2 and at most 1, not {threshold}")
+    texts = _rarest_first(left, right)
+    # The shorter text of a pair can afford fewer misses, so only its leading keys count.
+    # Matching leading keys with all and the others with leading ones covers both cases,
+    # and keeps the numbered branches of one chain from all meeting each other.
+    leading = _could_reach(F.col("reach"), 2 * F.col("size"), threshold)
+    probes = _prefix_keys(texts.where("is_left"), threshold).withColumn("lane", leading)
+    lanes = F.when(leading, F.lit([True, False])).otherwise(F.lit([True]))
+    entries = _prefix_keys(texts.where("is_right"), threshold).withColumn("lane", F.explode(lanes))
+    sides = [
+        keyed.withColumnsRenamed({name: f"{side}_{name}" for name in ("text", "size", "reach")})
+        for side, keyed in (("left", probes), ("right", entries))
+    ]
+    sizes = F.col("left_size") + F.col("right_size")
+    hopeful = _could_reach(F.least("left_reach", "right_reach"), sizes, threshold)
+    shared = F.size(F.array_intersect(_trigrams("left_text"), _trigrams("right_text")))
+    return (
+        lookup_join(*sides, ["key", "lane"], condition=hopeful)
+        .groupBy("left_text", "right_text")
+        .agg(F.max(sizes).alias("sizes"))
+        .where(_could_reach(shared, F.col("sizes"), threshold))
+        .select("left_text", "right_text", (shared / (F.col("sizes") - shared)).alias("similarity"))
+    )
+
+
+def _trigrams(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+
+
+def _could_reach(shared: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether two sets whose ``sizes`` add up so, and that share that many, are similar enough."""
+    return shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+
+
+def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each distinct text with its sides and its ``trigrams``, in one order common to all."""
+    tagged = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
+    texts = tagged.groupBy("text").agg(
+        F.bool_or("is_left").alias("is_left"), F.bool_or(~F.col("is_left")).alias("is_right")
+    )
+    occurrences = texts.withColumn("trigram", F.explode(_trigrams("text")))
+    counted = lookup_join(occurrences, occurrences.groupBy("trigram").count(), ["trigram"])
+    in_order = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
+    return materialize(counted.groupBy(*texts.columns).agg(in_order.alias("trigrams")), "texts").frame
+
+
+def _prefix_keys(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """A ``key`` for each pair of rare trigrams of a text, or for each one of a long text.
+
+    ``reach`` is the most that the text shares with another if the key is the first they share.
+    """
+    size, position = F.col("size"), F.col("position")
+    misses = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
+    rare = F.slice("trigrams", 1, misses.cast("int") + 2)
+    may_meet_long = size > int(_MOST_TRIGRAMS_FOR_PAIRS * threshold)
+    partners = F.concat(
+        F.slice("trigrams", 1, F.when(size <= _MOST_TRIGRAMS_FOR_PAIRS, position).otherwise(0)),
+        F.array_repeat(F.lit(""), (may_meet_long | (size == 1)).cast("int")),
+    )
+    return (
+        texts.withColumn("size", F.size("trigrams"))
+        .select("*", F.posexplode(rare).alias("position", "trigram"))
+        .withColumn("partner", F.explode(partners))
+        .select(
+            "text",
+            "size",
+            (size - position + (F.col("partner") != "").cast("int")).alias("reach"),
+            F.xxhash64("partner", "trigram").alias("key"),
+        )
+    )

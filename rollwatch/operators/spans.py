@@ -70,9 +70,10 @@ class SpanIndex:
     def __init__(self, spans: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         counted = spans.withColumn("_spans", F.count("*").over(Window.partitionBy(*keys)))
-        self._spans = materialize(counted, "spans", most_per_key=F.max("_spans"))
+        self._filed = materialize(counted, "spans")
         self._years = None
-        if (self._spans.metrics["most_per_key"] or 0) > _MOST_SPANS_TO_SCAN:
+        self.spans = self._filed.frame.drop("_spans")
+        if not self._filed.frame.where(F.col("_spans") > _MOST_SPANS_TO_SCAN).isEmpty():
             self._file_by_year()
 
     def lookup(self, rows: DataFrame, day: str, how: str = "inner") -> DataFrame:
@@ -80,7 +81,7 @@ class SpanIndex:
         started = F.isnull("span_start") | (F.col("span_start") <= F.col(day))
         not_ended = F.isnull("span_end") | (F.col(day) < F.col("span_end"))
         covers = F.isnotnull(day) & started & not_ended
-        keys, spans, years = self._keys, self._spans, self._years
+        keys, spans, years = self._keys, self._filed, self._years
         if years:
             rows = lookup_join(rows, years.frame, keys, how, byte_size=years.byte_size)
             year = F.least(F.greatest(F.year(day), "_first_year"), "_last_year")
@@ -94,9 +95,8 @@ class SpanIndex:
     def _file_by_year(self) -> None:
         # Open spans are filed only as far as their key's outermost dates; a day beyond
         # those is looked up in the outermost year.
-        spans = self._spans.frame
         start_year, end_year = F.year("span_start"), F.year("span_end")
-        years = spans.groupBy(*self._keys).agg(
+        years = self.spans.groupBy(*self._keys).agg(
             F.min(F.coalesce(start_year, end_year)).alias("_first_year"),
             F.max(F.coalesce(end_year, start_year)).alias("_last_year"),
         )
@@ -104,8 +104,9 @@ class SpanIndex:
         touched = F.sequence(
             F.coalesce(start_year, "_first_year"), F.coalesce(end_year, "_last_year")
         )
-        filed = spans.join(self._years.frame, self._keys).withColumn("_year", F.explode(touched))
-        self._spans = materialize(filed.drop("_first_year", "_last_year"), "spans_by_year")
+        bounded = self.spans.join(self._years.frame, self._keys)
+        filed = bounded.withColumn("_year", F.explode(touched))
+        self._filed = materialize(filed.drop("_first_year", "_last_year"), "spans_by_year")
 
 
 def _with_end_day(spans: DataFrame) -> DataFrame:

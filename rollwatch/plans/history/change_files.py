@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.feed import FEED_FIELDS
+from rollwatch.functions.dates import date_literal
 from rollwatch.functions.rows import one_row_each
 from rollwatch.plans.snapshots import SnapshotSeries
 from rollwatch.sources.files import literal_path
@@ -68,7 +69,7 @@ def read_changes(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_list(changes: DataFrame, day: date) -> DataFrame:
     """The distinct records of the list in force on ``day``, each with its number of ``copies``."""
     return (
-        changes.where(F.col("snapshot_date") <= day)
+        changes.where(F.col("snapshot_date") <= date_literal(day))
         .groupBy(*FEED_FIELDS)
         .agg(F.sum("copies_change").alias("copies"))
         .where(F.col("copies") > 0)

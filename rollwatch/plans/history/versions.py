@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwatch.feed import DETAIL_FIELDS, FEED_FIELDS, LISTING_FIELDS
+from rollwatch.functions.dates import date_literal
 from rollwatch.plans.history.changes import sightings
 from rollwatch.plans.snapshots import SnapshotSeries
 from rollwatch.sources.tables import StoredTable
@@ -25,7 +26,7 @@ def update_history(series: SnapshotSeries, history: StoredTable) -> None:
     if history.exists and not pending.snapshots:
         return
     if stored and min(pending.names_by_date) > max(stored):
-        closed_at_first_new = F.coalesce("valid_to", F.lit(pending.dates[0].isoformat()).cast("date"))
+        closed_at_first_new = F.coalesce("valid_to", date_literal(pending.dates[0]))
         earlier = history.read().withColumn("valid_to", closed_at_first_new)
         spans = _spans(pending).unionByName(earlier.drop("version_no", "ended_by"))
     else:
@@ -35,8 +36,8 @@ def update_history(series: SnapshotSeries, history: StoredTable) -> None:
 
 def list_as_of(history: DataFrame, day: date) -> DataFrame:
     """The versions that made up the published list on ``day``."""
-    not_ended = F.isnull("valid_to") | (F.col("valid_to") > day)
-    return history.where((F.col("valid_from") <= day) & not_ended)
+    not_ended = F.isnull("valid_to") | (F.col("valid_to") > date_literal(day))
+    return history.where((F.col("valid_from") <= date_literal(day)) & not_ended)
 
 
 def _spans(series: SnapshotSeries) -> DataFrame:

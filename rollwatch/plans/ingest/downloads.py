@@ -114,13 +114,8 @@ def land_downloads(
     spread over several headed parts, so that no single task writes or later reads it all.
     Returns one row per snapshot that was landed.
     """
-    planned = materialize(
-        _plan_snapshots(downloads, lines, part_bytes),
-        "landing_plan",
-        most_parts=F.max("part_count"),
-        headless=F.count_if(F.isnull("header_line")),
-    )
-    plan = planned.frame
+    plan, plan_bytes = materialize(_plan_snapshots(downloads, lines, part_bytes), "landing_plan")
+    most_parts, headless_count = plan.agg(F.max("part_count"), F.count_if(F.isnull("header_line"))).first()
     headed = plan.where(F.isnotnull("header_line"))
     header_lines = headed.select(
         "file_name",
@@ -129,15 +124,14 @@ def land_downloads(
         F.col("header_line").alias("line_text"),
     )
     targets = headed.select("download_id", "file_name", "part_count")
-    record_lines = lookup_join(lines, targets, ["download_id"], byte_size=planned.byte_size).select(
+    record_lines = lookup_join(lines, targets, ["download_id"], byte_size=plan_bytes).select(
         "file_name",
         F.pmod(F.xxhash64("line_id"), "part_count").alias("part"),
         F.col("line_id").alias("position"),
         "line_text",
     )
-    most_parts = planned.metrics["most_parts"] or 1
-    write_raw_snapshots(header_lines.unionByName(record_lines), landing, most_parts)
-    if planned.metrics["headless"]:
+    write_raw_snapshots(header_lines.unionByName(record_lines), landing, most_parts or 1)
+    if headless_count:
         headless = plan.where(F.isnull("header_line")).select("file_name").toLocalIterator()
         write_empty_snapshots(plan.sparkSession, landing, (row.file_name for row in headless))
     return plan.drop("header_line", "part_count")

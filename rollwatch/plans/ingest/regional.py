@@ -16,7 +16,6 @@ from rollwatch.functions.csv_records import split_record
 from rollwatch.functions.dates import feed_date
 from rollwatch.functions.headers import distinct_names
 from rollwatch.functions.npi import is_usable_npi
-from rollwatch.operators.joins import lookup_join
 from rollwatch.plans.ingest.downloads import (
     download_verdicts,
     land_downloads,
@@ -131,19 +130,18 @@ def align_records(headers: DataFrame, lines: DataFrame, columns: tuple[str, ...]
     """
     own_columns = ("feed_prefix", "line_id")
     names = distinct_names("names", reserved=own_columns).alias("names")
-    stored = materialize(headers.select("download_id", "feed_prefix", names), "headers")
-    found = stored.frame.select(F.explode("names").alias("name")).distinct().collect()
+    stored = materialize(headers.select("download_id", "feed_prefix", names), "headers").frame
+    found = stored.select(F.explode("names").alias("name")).distinct().collect()
     aligned = [*columns, *sorted({row.name for row in found} - set(columns))]
     positions = F.transform(F.lit(aligned), lambda name: F.array_position("names", name) - 1)
-    layouts = stored.frame.select(
+    layouts = stored.select(
         "download_id",
         "feed_prefix",
         F.size("names").alias("header_count"),
         positions.cast("array<int>").alias("positions"),
     )
-    layout_bytes = stored.byte_size + 4 * len(aligned) * stored.row_count
     records = (
-        lookup_join(lines, layouts, ["download_id"], byte_size=layout_bytes)
+        lines.join(layouts, "download_id")
         .where(F.col("line_text") != "")
         .withColumn("values", F.explode(F.array(split_record("line_text"))))
         .where(F.size("values") == F.col("header_count"))

@@ -37,16 +37,12 @@ def counts_by_authority(listed: DataFrame, lookup: DataFrame) -> DataFrame:
 def monthly_trend(listed: DataFrame) -> DataFrame:
     """Exclusions per code and starting month, empty months included, with moving totals."""
     month = F.trunc(feed_date("excldate"), "month").alias("month_start")
-    counts = materialize(
-        listed.groupBy("excltype", month).agg(F.count("*").alias("record_count")).dropna(),
-        "monthly_counts",
-        first=F.min(F.unix_date("month_start")),
-        last=F.max(F.unix_date("month_start")),
-    )
-    first, last = (F.date_from_unix_date(F.lit(counts.metrics[end])) for end in ("first", "last"))
-    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-    grid = counts.frame.select("excltype").distinct().withColumn("month_start", months)
-    filled = grid.join(counts.frame, ["excltype", "month_start"], "left").na.fill(0)
+    per_month = listed.groupBy("excltype", month).agg(F.count("*").alias("record_count"))
+    counts = materialize(per_month.dropna(), "monthly_counts").frame
+    all_months = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH"))
+    codes = counts.select("excltype").distinct().withColumn("months", counts.agg(all_months).scalar())
+    grid = codes.select("excltype", F.explode("months").alias("month_start"))
+    filled = grid.join(counts, ["excltype", "month_start"], "left").na.fill(0)
     by_month = Window.partitionBy("excltype").orderBy("month_start")
     trailing_year = by_month.rowsBetween(1 - _MONTHS_PER_YEAR, 0)
     return filled.select(

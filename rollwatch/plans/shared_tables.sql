@@ -33,7 +33,7 @@ snapshots AS (
     SELECT snapshot_date, max(file_name) AS file_name,
         lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date,
         lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_date,
-        row_number() OVER (ORDER BY snapshot_date DESC) - 1 AS age
+        count(*) OVER (ORDER BY snapshot_date DESC) - 1 AS age
     FROM records
     WHERE snapshot_date IS NOT NULL
     GROUP BY snapshot_date
@@ -55,7 +55,7 @@ authority_lines AS (
         SELECT edition, age, string_split(unnest(lines), chr(9)) AS fields,
             generate_subscripts(lines, 1) AS line_no
         FROM (SELECT edition, string_split(body, chr(10)) AS lines,
-                  row_number() OVER (ORDER BY edition DESC) - 1 AS age
+                  count(*) OVER (ORDER BY edition DESC) - 1 AS age
               FROM authority_texts)
     )
 ),
@@ -126,4 +126,16 @@ covered_roles AS (
 ),
 flagged_roles AS (
     SELECT * FROM covered_roles WHERE file_name = (SELECT file_name FROM snapshots WHERE age = 0)
+),
+-- Every pair of a provider and a snapshot's record that name the same party, once per rule.
+provider_hits AS (
+    SELECT provider_id, 1 AS rule_no, r.* FROM providers p JOIN snapshot_rows r ON p.npi = usable_npi
+    UNION ALL
+    SELECT provider_id, 2, r.* FROM providers p JOIN snapshot_rows r
+        ON upper(trim(p.lastname, ' ')) = nullif(party[1], '')
+        AND upper(trim(p.firstname, ' ')) = nullif(party[2], '') AND p.dob = dob_day
+    UNION ALL
+    SELECT provider_id, 3, r.* FROM providers p JOIN snapshot_rows r
+        ON upper(trim(p.busname, ' ')) = nullif(party[3], '')
+        AND upper(trim(p.statecode, ' ')) = nullif(upper(trim(r.statecode, ' ')), '')
 )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.errors import SnapshotError
 from rollwatch.feed import NATIONAL_PREFIX, PARTY_FIELDS
-from rollwatch.functions.dates import date_in_name
+from rollwatch.functions.dates import date_in_name, date_literal
 from rollwatch.functions.identity import place_keys
 from rollwatch.functions.npi import is_usable_npi
 from rollwatch.functions.text import folded
@@ -60,6 +60,10 @@ class SnapshotSeries:
         """The file of each ISO date, in the form in which stored tables record what they hold."""
         return {day.isoformat(): name for day, name in self.snapshots}
 
+    def newest_date(self) -> Column:
+        """The newest snapshot's date as a constant; null for an empty series."""
+        return date_literal(max(self.dates, default=None))
+
     def only(self, snapshots: Iterable[Snapshot]) -> "SnapshotSeries":
         """The series made of the given snapshots alone."""
         return SnapshotSeries(self.records, tuple(snapshots))
@@ -111,15 +115,29 @@ class SnapshotSeries:
             records = records.where(F.col("file_name").isin(names))
         records = records.na.fill("")
         if len(names) == 1:
-            return records.selectExpr(
-                "*",
-                f"DATE '{self.dates[0].isoformat()}' AS snapshot_date",
-                "date(NULL) AS previous_date",
-                "date(NULL) AS next_date",
+            none = date_literal(None)
+            return records.withColumns(
+                {"snapshot_date": self.newest_date(), "previous_date": none, "next_date": none}
             )
         calendar_bytes = sum(_CALENDAR_ROW_BYTES + len(name) for name in names)
         return records.join(broadcast_if_small(self.calendar(), calendar_bytes), "file_name")
 
+    def with_snapshot_in_force(self, rows: DataFrame, day: str) -> DataFrame:
+        """Add ``snapshot_date``: that of the last snapshot on or before ``day``, null if none.
+
+        Snapshots are filed under the months in which they were current, so a row meets at
+        most 32. Ten thousand years have 120,000 months, which always fits a broadcast.
+        """
+        first, last = F.col("snapshot_date"), F.coalesce("next_date", "snapshot_date")
+        months = F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
+        filed = self.calendar().select(first, "next_date", F.explode(months).alias("_month"))
+        in_force = [
+            F.col("_month") == F.trunc(F.least(day, self.newest_date()), "month"),
+            first <= F.col(day),
+            F.isnull("next_date") | (F.col(day) < F.col("next_date")),
+        ]
+        return rows.join(F.broadcast(filed), in_force, "left").select(*rows.columns, first)
+
 
 def current_list(records: DataFrame, prefix: str = NATIONAL_PREFIX) -> DataFrame:
     """The rows of the newest snapshot, as ``SnapshotSeries.rows`` gives them."""

@@ -46,9 +46,11 @@ def load_downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def load_stream(
-    spark: SparkSession, data_dir: str, table: str, batch_bytes: str = "64g"
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 256 * 1024**3
 ) -> DataFrame:
     """One input table as a stream of its files, about ``batch_bytes`` of them per batch."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark skips a file whose time is a week behind the newest it has seen.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
     # A file stream refuses the plain path of a single file, but accepts a glob that matches it.
     return reader.parquet(f"{literal_path(data_dir)}/{{{table}}}.parquet")

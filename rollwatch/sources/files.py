@@ -31,6 +31,10 @@ class FileSystem:
         """Whether a file or folder is at ``path``."""
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files under ``path``."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def absolute(self, path: str) -> str:
         """``path`` with its scheme, independent of the working directory."""
         return self._hadoop.makeQualified(self._path(path)).toString()

@@ -4,28 +4,19 @@ A written table cuts the lineage, outlives any executor and has a known size.
 """
 
 import tempfile
-from dataclasses import dataclass
-from typing import Any
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from rollwatch.functions.text import quoted
-from rollwatch.sources.files import literal_path, unique_name
+from rollwatch.sources.files import FileSystem, literal_path, unique_name
 from rollwatch.sources.tables import StoredTable
 
-_WORD_BYTES = 8
 
-
-@dataclass(frozen=True)
-class Materialized:
-    """A written intermediate table, and what was measured while writing it."""
+class Materialized(NamedTuple):
+    """A written intermediate table and the size of its files."""
 
     frame: DataFrame
-    row_count: int
     byte_size: int
-    metrics: dict[str, Any]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -48,35 +39,10 @@ def scratch_table(spark: SparkSession, label: str) -> StoredTable:
     return StoredTable(spark, scratch_path(spark, label))
 
 
-def materialize(frame: DataFrame, label: str, **metrics: Column) -> Materialized:
-    """Write ``frame`` to the shared folder and read it back.
-
-    The same pass counts its rows and their uncompressed bytes, and evaluates the
-    aggregates given as ``metrics``.
-    """
+def materialize(frame: DataFrame, label: str) -> Materialized:
+    """Write ``frame`` to the shared folder and read it back."""
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    observation = Observation()
-    frame.observe(
-        observation,
-        F.expr("count(*) AS row_count"),
-        F.expr(f"sum({_row_bytes(frame.schema)}) AS byte_size"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ).write.parquet(path)
-    measured = observation.get
-    return Materialized(
-        frame=spark.read.schema(frame.schema).parquet(literal_path(path)),
-        row_count=measured["row_count"],
-        byte_size=measured["byte_size"] or 0,
-        metrics={name: measured[name] for name in metrics},
-    )
-
-
-def _row_bytes(schema: StructType) -> str:
-    terms = [f"{_WORD_BYTES * (len(schema) + 1)}L"]
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            terms.append(f"coalesce(octet_length(string({quoted(field.name)})), 0)")
-    return " + ".join(terms)
+    frame.write.parquet(path)
+    written = spark.read.schema(frame.schema).parquet(literal_path(path))
+    return Materialized(written, FileSystem(spark, path).size(path))
