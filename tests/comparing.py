@@ -46,8 +46,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Assert that DuckDB gives the same column names, column types and rows."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """Assert that DuckDB gives the same column names, types and rows; returns how many rows."""
     with connect(data_dir) as connection:
         result = connection.sql(sql)
         expected_columns = list(zip(result.columns, map(str, result.types)))
@@ -55,6 +55,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
     assert columns == expected_columns, f"{columns} != {expected_columns}"
     assert_rows(frame, expected_rows)
+    return len(expected_rows)
 
 
 def _equal(got, wanted) -> bool:
