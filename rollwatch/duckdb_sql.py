@@ -14,7 +14,9 @@ _SHARED_TABLES = Path(__file__).parent / "plans" / "shared_tables.sql"
 def equivalent_sql(query: Callable) -> str | None:
     """The statement that matches ``query``, or None where SQL cannot state its result."""
     statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not statement.exists():
-        return None
-    shared = _SHARED_TABLES.read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return with_shared_tables(statement.read_text(encoding="utf-8")) if statement.exists() else None
+
+
+def with_shared_tables(statement: str) -> str:
+    """``statement`` made complete with the common table expressions."""
+    return f"{_SHARED_TABLES.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"

@@ -3,16 +3,19 @@
 Both operators keep one equation per node, as a table of *terms*. A term is either known
 (``parent`` is null) or still depends on a parent. Each pass hands what is known one edge
 further. A parent with at most two open terms is also replaced by those terms, which
-doubles the length of path that a pass covers. Chains and small cycles thus settle in a
+doubles the length of path that a pass covers. Chains and simple cycles thus settle in a
 logarithmic number of passes, and no pair of nodes is ever enumerated. Passes go on until
 nothing changes; there is no limit on depth.
 """
 
-from collections.abc import Callable
+from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollwatch.operators.components import connected_components
 from rollwatch.operators.joins import lookup_join
 from rollwatch.sources.workspace import Materialized, materialize
 
@@ -22,6 +25,8 @@ _SUMMARY_GROWTH = 4
 _PRECISION = 1e-12
 # A share that is positive stays so, however many small stakes it has passed through.
 _SMALLEST_SHARE = 1e-300
+_PASSES_BETWEEN_SOLVING = 8
+_MOST_TERMS_TO_SOLVE = 1000
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -38,8 +43,10 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         "source",
         F.lit(True).alias("is_new"),
     )
-    settled = _settle(_shortest_terms(terms), _extend_paths)
-    return settled.where(F.isnull("parent")).select("node", "hops", "source")
+    stored = materialize(_shortest_terms(terms), "terms")
+    while not _is_settled(stored.frame):
+        stored = materialize(_extend_paths(stored), "terms")
+    return stored.frame.where(F.isnull("parent")).select("node", "hops", "source")
 
 
 def source_shares(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -48,6 +55,9 @@ def source_shares(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``edges`` also has a positive ``weight``. A source's share is 1. Any other share is the
     sum of weight times the parent's share, but at most 1; of the solutions that cycles
     allow, the least is taken.
+
+    Nodes that hold nearly all of each other would need thousands of passes. So every few
+    passes the small knots that are still open are solved outright, each in some task.
     """
     from_source = F.isnotnull("source")
     terms = _edges_from_sources(edges, sources).select(
@@ -57,8 +67,13 @@ def source_shares(edges: DataFrame, sources: DataFrame) -> DataFrame:
         F.when(from_source, F.col("weight")).otherwise(0.0).alias("flow"),
         from_source.alias("changed"),
     )
-    shares = _share_summaries(_settle(_summed_terms(terms), _extend_shares))
-    return shares.where(F.col("share") > 0).select("node", "share")
+    stored = materialize(_summed_terms(terms), "terms")
+    for step in count(1):
+        if _is_settled(stored.frame):
+            break
+        advance = _extend_shares if step % _PASSES_BETWEEN_SOLVING else _solve_small_knots
+        stored = materialize(advance(stored), "terms")
+    return _share_summaries(stored.frame).where(F.col("share") > 0).select("node", "share")
 
 
 def _edges_from_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -69,16 +84,12 @@ def _edges_from_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return lookup_join(inward, parents, ["parent"], "left", byte_size=2 * stored.byte_size)
 
 
-def _settle(terms: DataFrame, extend: Callable[[Materialized], DataFrame]) -> DataFrame:
-    while True:
-        stored = materialize(terms, "terms")
-        if stored.frame.where("changed").isEmpty() or stored.frame.where(_is_open()).isEmpty():
-            return stored.frame
-        terms = extend(stored)
+def _is_settled(terms: DataFrame) -> bool:
+    return terms.where("changed").isEmpty() or terms.where(_is_open()).isEmpty()
 
 
 def _is_open() -> Column:
-    return F.isnotnull("parent") & (F.col("parent") != F.col("node"))
+    return F.isnotnull("parent")
 
 
 def _open_terms(*fields: str) -> list[Column]:
@@ -128,7 +139,7 @@ def _extend_paths(terms: Materialized) -> DataFrame:
     extended = (
         _with_parents(terms, summaries)
         .select("node", F.inline(successors), F.lit(True).alias("is_new"))
-        .where(F.isnotnull("hops"))
+        .where(F.isnotnull("hops") & ~F.col("parent").eqNullSafe(F.col("node")))
     )
     kept = terms.frame.where(F.isnull("parent")).drop("changed").withColumn("is_new", F.lit(False))
     return _shortest_terms(kept.unionByName(extended))
@@ -144,30 +155,19 @@ def _summed_terms(terms: DataFrame) -> DataFrame:
 
 
 def _share_summaries(terms: DataFrame) -> DataFrame:
-    """Each node's ``share`` so far. What a node holds of itself is summed as a geometric series."""
-    is_loop = F.col("parent").eqNullSafe(F.col("node"))
-
-    def total(column: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(column)).otherwise(0.0))
-
-    leak = 1 - total("weight", is_loop)
-    sums = terms.groupBy("node").agg(
-        F.when(leak > _PRECISION, 1 / leak).alias("gain"),
+    return terms.groupBy("node").agg(
+        F.least(F.sum("flow"), F.lit(1.0)).alias("share"),
+        F.sum(F.when(~_is_open(), F.col("flow"))).alias("known"),
         (F.sum("weight") <= 1 + _PRECISION).alias("never_capped"),
-        total("flow", ~is_loop).alias("inflow"),
-        total("flow", F.isnull("parent")).alias("known"),
         *_open_terms("weight", "flow"),
     )
-    # Without a leak the gain is null, and any inflow at all fills the node.
-    share = F.when(F.col("inflow") > 0, F.least(F.col("inflow") * F.col("gain"), F.lit(1.0)))
-    return sums.withColumn("share", share.otherwise(0.0))
 
 
 def _extend_shares(terms: Materialized) -> DataFrame:
-    weight, share, gain = F.col("weight"), F.col("share"), F.col("gain")
+    weight, share = F.col("weight"), F.col("share")
     is_final = (F.col("open_count") == 0) | (share == 1)
-    is_linear = F.col("never_capped") & gain.isNotNull()
-    substitute = ~is_final & is_linear & (F.col("open_count") <= _MOST_TERMS_TO_SUBSTITUTE)
+    has_few_terms = F.col("open_count") <= _MOST_TERMS_TO_SUBSTITUTE
+    substitute = ~is_final & has_few_terms & F.col("never_capped")
 
     def passed_on(amount: Column) -> Column:
         return F.when(amount > 0, F.greatest(weight * amount, F.lit(_SMALLEST_SHARE))).otherwise(0.0)
@@ -178,9 +178,9 @@ def _extend_shares(terms: Materialized) -> DataFrame:
         )
 
     def inherited(term: Column) -> Column:
-        return F.when(substitute, onward(term["parent"], term["weight"] * gain, term["flow"] * gain))
+        return F.when(substitute, onward(term["parent"], term["weight"], term["flow"]))
 
-    known = F.when(is_final, share).when(substitute, F.col("known") * gain)
+    known = F.when(is_final, share).when(substitute, F.col("known"))
     successors = F.array(
         onward(F.lit(None), known, known),
         inherited(F.col("first")),
@@ -197,3 +197,40 @@ def _extend_shares(terms: Materialized) -> DataFrame:
     )
     kept = terms.frame.where(~_is_open()).withColumn("changed", F.lit(False))
     return _summed_terms(kept.unionByName(extended))
+
+
+def _solve_small_knots(terms: Materialized) -> DataFrame:
+    """Replace the terms of each small group of nodes that open terms connect by its shares."""
+
+    # Nested, so that it is sent to the executors as code and they need not have this package.
+    def solve(knot: pd.DataFrame) -> pd.DataFrame:
+        nodes = np.union1d(knot.node, knot.other)
+        rows, columns = np.searchsorted(nodes, knot.node), np.searchsorted(nodes, knot.other)
+        known = np.bincount(rows, knot.weight * ~knot.is_open, len(nodes))
+        weights = np.zeros((len(nodes), len(nodes)))
+        np.add.at(weights, (rows, columns), knot.weight * knot.is_open)
+        reached = known > 0
+        while (further := ~reached & (weights @ reached > 0)).any():
+            reached |= further
+        # Start with every reached node at its cap, and release those that fall short of it.
+        shares, free = reached.astype(float), np.zeros(len(nodes), bool)
+        while (short := reached & ~free & (known + weights @ shares < 1 - _PRECISION)).any():
+            free |= short
+            system = np.eye(free.sum()) - weights[np.ix_(free, free)]
+            shares[free] = np.linalg.solve(system, (known + weights @ (reached & ~free))[free])
+        return pd.DataFrame({"node": nodes, "flow": shares.clip(_SMALLEST_SHARE, 1)})[reached]
+
+    links = terms.frame.where(_is_open()).selectExpr("node AS a", "parent AS b")
+    members, size = materialize(connected_components(links), "knots")
+    placed = lookup_join(terms.frame, members, ["node"], "left", byte_size=size)
+    small = placed.groupBy("component").count().where(F.col("count") <= _MOST_TERMS_TO_SOLVE)
+    marked = lookup_join(placed, small, ["component"], "left")
+    solved = (
+        marked.where(F.isnotnull("count"))
+        .withColumns({"other": F.coalesce("parent", "node"), "is_open": _is_open()})
+        .groupBy("component")
+        .applyInPandas(solve, "node bigint, flow double")
+        .withColumn("weight", F.col("flow"))
+    )
+    unsolved = marked.where(F.isnull("count")).select(*terms.frame.columns)
+    return unsolved.unionByName(solved, allowMissingColumns=True)

@@ -147,4 +147,5 @@ def publish_table(
     table.replace(frame)
     (folder,) = table.folders()
     view = ".".join(map(quoted, name.split(".")))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(folder)}")
+    rows = f"parquet.{quoted(literal_path(folder))}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {rows}")

@@ -1,11 +1,14 @@
 """Comparing a Spark result with expected rows or with a DuckDB statement."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from rollwatch.duckdb_sql import with_shared_tables
 from rollwatch.sources.datasets import SCHEMAS
 
 _DUCKDB_TYPES = {
@@ -46,6 +49,18 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the library's shared table expressions."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_tables(statement)).fetchall()
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     """Assert that DuckDB gives the same column names, types and rows; returns how many rows."""
     with connect(data_dir) as connection:

@@ -6,8 +6,6 @@ import pytest
 from rollwatch import build_session
 from tests.odd_tables import odd_tables, write_tables
 
-_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -44,10 +42,9 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def no_broadcast(spark):
-    """Make every join take the way that it takes when both sides are large."""
-    limit = spark.conf.get(_BROADCAST_LIMIT)
-    spark.conf.set(_BROADCAST_LIMIT, "-1")
-    yield
-    spark.conf.set(_BROADCAST_LIMIT, limit)
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session in which joins take the way that they take when both sides are large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

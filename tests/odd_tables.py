@@ -24,7 +24,7 @@ VOCABULARY = {
     "midname": ["", "Q", '"', None],
     "busname": ["", "", "", None, "  ", "Acme Care", " ACME CARE", "Acme Care, Inc.", "A&B", "Zed"],
     "category": ["NURSE", "nurse ", "LAB", "", None],
-    "specialty": [*"ABCDEFG", " a", "#1", "\U0001f600", "～", "", None],
+    "specialty": [*"ABCDEFG", " a", "#1", "\U0001f600", "\uff5e", "", None],
     "upin": ["", "007", "a\\", None],
     "npi": NPIS[:24] + BAD_NPIS,
     "dob": ["19700315"] * 6 + ["20111230", "16770922", "16770921", " 19700315", *BAD_DATES[:4]],
@@ -166,7 +166,7 @@ def _downloads(rng: random.Random) -> tuple[list[dict], list[tuple]]:
 
     attempts = [
         ("north", "2024-01-01 05:00", HEADER, good_lines() + BAD_LINES, {}),
-        ("north", "2024-02-01 23:59", f'﻿{HEADER},"Año, ($)",a.b', good_lines(",,x") + [""], {}),
+        ("north", "2024-02-01 23:59", f'\ufeff{HEADER},"Año, ($)",a.b', good_lines(",,x") + [""], {}),
         ("north", "2024-02-01 05:00", HEADER.replace("NPI,DOB", "DOB,N.P.I."), good_lines(), {}),
         ("north", "2024-03-01 05:00", HEADER, good_lines(), {"completed": False}),
         ("north_east", "2024-04-01 05:00", HEADER, good_lines() + BAD_LINES, {}),

@@ -1,5 +1,7 @@
 """Every query that has a DuckDB statement returns the same columns and rows as it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollwatch import SnapshotError
@@ -10,31 +12,44 @@ from tests.comparing import assert_matches_sql
 
 QUERIES = {name: query for name, query in queries_of(*AREAS).items() if equivalent_sql(query)}
 NEED_A_SNAPSHOT = ["refresh_exclusion_list", "refresh_keeping_waiver_state"]
-
-
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    return assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert check(spark, name, odd_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_data(spark, sample_data, name):
-    check(spark, name, str(sample_data / "sf0.001"))
-
-
-@pytest.mark.parametrize("name", [*queries_of(screening), "land_dated_snapshots"])
-def test_without_broadcasts(spark, odd_dir, no_broadcast, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_SNAPSHOT])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert check(spark, name, empty_dir) == 0
+JOIN_HEAVY = [*queries_of(screening), "land_dated_snapshots", "stream_retroactive_alerts"]
+CASES = [
+    *((name, "odd") for name in QUERIES),
+    *((name, "sample") for name in QUERIES),
+    *((name, "odd_without_broadcasts") for name in JOIN_HEAVY),
+    *((name, "empty") for name in QUERIES if name not in NEED_A_SNAPSHOT),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shuffling_spark, odd_dir, empty_dir, sample_data):
+    """The selected cases, running side by side: on so few rows each keeps only one core busy."""
+    settings = {
+        "odd": (spark, odd_dir),
+        "sample": (spark, str(sample_data / "sf0.001")),
+        "odd_without_broadcasts": (shuffling_spark, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(name, data):
+        query, (session, data_dir) = QUERIES[name], settings[data]
+        return assert_matches_sql(query(session, data_dir), equivalent_sql(query), data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_statement
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_matches_its_statement(comparisons, name, data):
+    row_count = comparisons[name, data].result()
+    if data != "sample":
+        assert (row_count == 0) == (data == "empty")
 
 
 @pytest.mark.parametrize("name", NEED_A_SNAPSHOT)
