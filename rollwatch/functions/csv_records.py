@@ -7,29 +7,36 @@ calls for the opposite: any number of fields, and a clear no for a misquoted rec
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollwatch.functions.text import as_column
+from rollwatch.functions.text import as_column, occurrences
 
 # Possessive quantifiers keep the match linear and off the stack, however long a record is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
+def is_well_quoted(record: Column) -> Column:
+    """True if each field is free of quotes and line breaks, or quoted with inner quotes doubled."""
+    return record.rlike(_RECORD)
+
+
 def field_count(record: Column | str) -> Column:
     """The number of fields in a record; null if it is misquoted."""
     record = as_column(record)
-    unquoted = F.regexp_replace(record, '"[^"]*+"', "")
-    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
-    return F.when(record.rlike(_RECORD), commas + 1)
+    outside_quotes = F.regexp_replace(record, '"[^"]*+"', "")
+    commas = F.when(_is_plain(record), occurrences(record, ","))
+    return commas.when(is_well_quoted(record), occurrences(outside_quotes, ",")) + 1
 
 
 def split_record(record: Column | str) -> Column:
     """The values of a record as exact text; null if it is misquoted."""
     record = as_column(record)
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    has_no_quoting = record.rlike(r'\A[^"\r\n]*+\z')
-    return F.when(has_no_quoting, F.split(record, ",")).when(
-        record.rlike(_RECORD), F.transform(fields, _unquote)
-    )
+    values = F.when(_is_plain(record), F.split(record, ","))
+    return values.when(is_well_quoted(record), F.transform(fields, _unquote))
+
+
+def _is_plain(record: Column) -> Column:
+    return ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
 
 
 def _unquote(field: Column) -> Column:

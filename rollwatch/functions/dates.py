@@ -22,7 +22,8 @@ def feed_date(text: Column | str) -> Column:
 
 def date_in_name(name: Column | str) -> Column:
     """The date of a name that ends in ``yyyyMMdd.csv``; null if it has no real one."""
-    return _date_between(F.regexp_extract(name, r"([0-9]{8})\.csv\z", 1), "00010101", "99991231")
+    digits = F.substring(name, -len("yyyyMMdd.csv"), len("yyyyMMdd"))
+    return F.when(as_column(name).endswith(".csv"), _date_between(digits, "00010101", "99991231"))
 
 
 def date_literal(day: date | None) -> Column:

@@ -19,10 +19,20 @@ def joined_text(columns: Sequence[str]) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, as an array in alphabetical order."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    names = (F.when(conditions[name], name) for name in sorted(conditions))
+    return F.array_compact(F.array(*names))
 
 
 def one_row_each(*rows: Mapping[str, Column]) -> Column:
     """Turn every input row into one row per mapping; all must name the same columns."""
     structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]
     return F.inline(F.array(*structs))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` itself, shielded from the optimizer by a generator.
+
+    Spark copies the expression of a computed column into every filter that mentions it, and
+    infers a number of constraints from it that doubles with each column it reads.
+    """
+    return F.explode(F.array(value))

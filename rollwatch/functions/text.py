@@ -32,3 +32,8 @@ def plain(text: Column | str) -> Column:
 def blank_as_null(text: Column | str) -> Column:
     """Null for the empty text, so that two blanks never compare as equal."""
     return F.nullif(text, F.lit(""))
+
+
+def occurrences(text: Column | str, character: str) -> Column:
+    """How often one ASCII character occurs."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

@@ -28,7 +28,9 @@ def store_filter(rows: DataFrame, column: str, table: StoredTable) -> None:
     values = materialize(rows.select(column).dropna().distinct(), "filter_values").frame
     shard_count = max(1, math.ceil(values.count() * _BITS_PER_VALUE / _SHARD_BITS))
     positions = values.select(
-        _shard(column, shard_count).alias("shard"), F.explode(F.array(*_positions(column))).alias("at")
+        _shard(column, shard_count).alias("shard"), F.explode(
+            F.array(*_positions(column))
+        ).alias("at")
     )
     set_bits = positions.select(
         "shard", F.shiftright("at", 6).alias("word"), F.expr("shiftleft(1L, at % 64)").alias("bits")
@@ -49,12 +51,16 @@ def store_filter(rows: DataFrame, column: str, table: StoredTable) -> None:
     table.replace(shards, notes={"shard_count": shard_count})
 
 
-def with_filter_verdict(rows: DataFrame, column: str, table: StoredTable, verdict: str) -> DataFrame:
+def with_filter_verdict(
+    rows: DataFrame, column: str, table: StoredTable, verdict: str
+) -> DataFrame:
     """Add ``verdict``: false if ``column`` is null or certainly not in the stored filter."""
     shard_count = table.notes["shard_count"]
     sharded = rows.withColumn("shard", _shard(column, shard_count))
     joined = lookup_join(sharded, table.read(), ["shard"], byte_size=shard_count * _SHARD_ROW_BYTES)
-    bits = [F.getbit(F.get("words", F.shiftright(at, 6)), at % 64) == 1 for at in _positions(column)]
+    bits = [
+        F.getbit(F.get("words", F.shiftright(at, 6)), at % 64) == 1 for at in _positions(column)
+    ]
     return joined.select(*rows.columns, reduce(and_, bits, F.isnotnull(column)).alias(verdict))
 
 

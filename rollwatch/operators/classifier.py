@@ -29,7 +29,8 @@ def with_score(
 ) -> DataFrame:
     """Add ``score``: the model's probability that the label is true."""
     probability = F.round(vector_to_array("probability")[1], _SCORE_DIGITS)
-    return model.transform(_assembled(rows, features)).select(*rows.columns, probability.alias(score))
+    scored = model.transform(_assembled(rows, features))
+    return scored.select(*rows.columns, probability.alias(score))
 
 
 def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -26,7 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             links = _renamed(links, end, names.frame, names.byte_size)
         between_groups = links.where(F.col("a") != F.col("b"))
-        ordered = between_groups.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        ordered = between_groups.select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        )
         links = materialize(ordered.distinct(), "links").frame
         if links.isEmpty():
             break

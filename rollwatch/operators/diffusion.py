@@ -32,7 +32,10 @@ def diffuse(links: DataFrame, marked: DataFrame, tolerance: float = 1e-11) -> Da
     nodes = materialize(degrees.join(marks, "node", "left").na.fill(0.0), "nodes").frame
     # A node's arc to itself brings its mark and its own score into the same sum.
     own_arcs = nodes.select("node", F.col("node").alias("neighbour"), "mark")
-    graph = Facts(arcs.unionByName(own_arcs, allowMissingColumns=True), ["neighbour"])
+    all_arcs = arcs.unionByName(own_arcs, allowMissingColumns=True)
+    # Stored in order, a node's arcs are summed before the shuffle; ranges still split a hub.
+    in_order = materialize(all_arcs.orderBy("node", "neighbour"), "arcs").frame
+    graph = Facts(in_order, ["neighbour"])
 
     score_bytes = nodes.count() * _SCORE_ROW_BYTES
     scores = nodes.select("node", (F.col("mark") / 2).alias("score"))
@@ -57,7 +60,9 @@ def _step_lengths() -> list[float]:
 
 
 def _step(graph: Facts, scores: DataFrame, length: float, byte_size: int) -> DataFrame:
-    heard = graph.join(scores.select(F.col("node").alias("neighbour"), "score"), byte_size=byte_size)
+    heard = graph.join(
+        scores.select(F.col("node").alias("neighbour"), "score"), byte_size=byte_size
+    )
     own = F.max(F.when(F.isnotnull("mark"), F.col("score")))
     mean = F.sum(F.col("weight") * F.col("score")) / F.sum("weight")
     change = (F.max("mark") + mean) / 2 - own

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwatch.functions.rows import computed_once
 from rollwatch.functions.text import quoted
 from rollwatch.sources.workspace import materialize
 
@@ -41,6 +42,11 @@ def broadcast_if_small(frame: DataFrame, byte_size: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame.sparkSession, byte_size) else frame
 
 
+def spread(frame: DataFrame, *columns: str) -> DataFrame:
+    """Hash-partition rows that are about to multiply; by size they would get too few tasks."""
+    return frame.repartition(_shuffle_partitions(frame), *columns)
+
+
 class Facts:
     """A large table that is joined, perhaps repeatedly, to dimensions with few rows per key.
 
@@ -77,7 +83,7 @@ class Facts:
             # A salt that depends only on the row sends it to the same place when a task is retried.
             salt = F.pmod(F.hash(*map(quoted, facts.columns)), self._salt_count)
             every_salt = F.explode(F.sequence(F.lit(0), self._salt_count - 1))
-            facts, keys = facts.withColumn("_salt", salt), [*keys, "_salt"]
+            facts, keys = facts.withColumn("_salt", computed_once(salt)), [*keys, "_salt"]
             dimension = dimension.withColumn("_salt", every_salt)
         aliases = {key: f"_dimension_{key}" for key in keys}
         conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
@@ -95,8 +101,7 @@ class Facts:
         if not hot_hashes:
             return F.lit(1)
         is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
-        partitions = int(self._frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return F.when(is_hot, min(_MOST_SALTS, 4 * partitions)).otherwise(1)
+        return F.when(is_hot, min(_MOST_SALTS, 4 * _shuffle_partitions(self._frame))).otherwise(1)
 
 
 def lookup_join(
@@ -110,3 +115,7 @@ def lookup_join(
 ) -> DataFrame:
     """``Facts.join`` for facts that are joined once."""
     return Facts(facts, keys).join(dimension, how, condition=condition, byte_size=byte_size)
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -23,15 +23,18 @@ _FITTING_TOLERANCE = 1e-9
 _FIRST_GUESS_AT_AGREEMENT = 0.9
 
 
-def agreement_counts(left: DataFrame, right: DataFrame, fields: Sequence[str]) -> dict[Pattern, int]:
+def agreement_counts(
+    left: DataFrame, right: DataFrame, fields: Sequence[str]
+) -> dict[Pattern, int]:
     """For each set of text ``fields``, the pairs of distinct rows that agree on just those.
 
     A null agrees with nothing.
     """
     patterns = [each for size in range(len(fields), -1, -1) for each in combinations(fields, size)]
-    sides = left.select(*fields, F.lit(True).alias("is_left")).union(right.select(*fields, F.lit(False)))
+    lefts = left.select(*fields, F.lit(True).alias("is_left"))
+    sides = lefts.union(right.select(*fields, F.lit(False))).distinct()
     pair_count = F.count_if("is_left").cast("decimal(19)") * F.count_if(~F.col("is_left"))
-    groups = _by_pattern(sides.distinct(), patterns).groupBy("pattern", "key").agg(pair_count.alias("n"))
+    groups = _by_pattern(sides, patterns).groupBy("pattern", "key").agg(pair_count.alias("n"))
     at_least = dict(groups.groupBy("pattern").sum("n").collect())
     exactly: dict[Pattern, int] = {}
     for index, pattern in enumerate(patterns):
@@ -47,7 +50,9 @@ def match_probabilities(counts: Mapping[Pattern, int]) -> dict[Pattern, float]:
     pairs, taking the fields as independent within either kind.
     """
     fields = max(counts, key=len)
-    chances = {pattern: _FIRST_GUESS_AT_AGREEMENT * (2 * len(pattern) > len(fields)) for pattern in counts}
+    chances = {
+        pattern: _FIRST_GUESS_AT_AGREEMENT * (2 * len(pattern) > len(fields)) for pattern in counts
+    }
     for _ in range(_MOST_FITTING_STEPS):
         matches = _expected_pairs({p: counts[p] * chances[p] for p in counts}, fields)
         others = _expected_pairs({p: counts[p] * (1 - chances[p]) for p in counts}, fields)
@@ -106,10 +111,10 @@ def _expected_pairs(pairs: Mapping[Pattern, float], fields: Pattern) -> dict[Pat
     total = sum(pairs.values())
     # Half a pair on either side keeps a rate off 0 and 1, where the fit would stick.
     rates = {
-        field: (sum(count for pattern, count in pairs.items() if field in pattern) + 0.5) / (total + 1)
+        field: (sum(pairs[pattern] for pattern in pairs if field in pattern) + 0.5) / (total + 1)
         for field in fields
     }
     return {
-        pattern: total * math.prod(rate if field in pattern else 1 - rate for field, rate in rates.items())
+        pattern: total * math.prod(rates[f] if f in pattern else 1 - rates[f] for f in fields)
         for pattern in pairs
     }

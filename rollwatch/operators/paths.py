@@ -170,7 +170,8 @@ def _extend_shares(terms: Materialized) -> DataFrame:
     substitute = ~is_final & has_few_terms & F.col("never_capped")
 
     def passed_on(amount: Column) -> Column:
-        return F.when(amount > 0, F.greatest(weight * amount, F.lit(_SMALLEST_SHARE))).otherwise(0.0)
+        positive = F.greatest(weight * amount, F.lit(_SMALLEST_SHARE))
+        return F.when(amount > 0, positive).otherwise(0.0)
 
     def onward(parent: Column, most: Column, proven: Column) -> Column:
         return F.struct(

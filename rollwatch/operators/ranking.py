@@ -27,7 +27,9 @@ def with_overall_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
     band = F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * _BANDS_PER_DOUBLING)
     counts = rows.groupBy(value).agg(F.count("*").alias("ties")).withColumn("band", band)
     bands = counts.groupBy("band").agg(F.sum("ties").alias("ties"))
-    above = bands.select("band", total_before("ties", Window.orderBy(F.desc("band"))).alias("above"))
+    above = bands.select(
+        "band", total_before("ties", Window.orderBy(F.desc("band"))).alias("above")
+    )
     inside = total_before("ties", Window.partitionBy("band").orderBy(F.desc(value)))
     ranks = counts.join(F.broadcast(above), "band").select(
         value, (F.col("above") + inside + 1).alias(rank)

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.operators.joins import lookup_join
+from rollwatch.operators.joins import lookup_join, spread
 from rollwatch.sources.workspace import materialize
 
 # Keys made of two trigrams grow with the square of a text's length, so longer texts use one.
@@ -72,7 +72,7 @@ def _piece_placements(max_edits: int) -> Column:
 
 
 def trigram_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """All distinct pairs of ``text`` values whose trigram sets have that Jaccard similarity or more.
+    """All distinct pairs of ``text`` values whose trigram sets reach a Jaccard similarity.
 
     Returns ``left_text``, ``right_text`` and ``similarity``; ``threshold`` must exceed one
     half. With trigrams ordered from rare to common, two such texts share at least two
@@ -116,14 +116,17 @@ def _could_reach(shared: Column, sizes: Column, threshold: Fraction) -> Column:
 
 def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each distinct text with its sides and its ``trigrams``, in one order common to all."""
-    tagged = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
+    lefts = left.select("text", F.lit(True).alias("is_left"))
+    tagged = lefts.union(right.select("text", F.lit(False)))
     texts = tagged.groupBy("text").agg(
         F.bool_or("is_left").alias("is_left"), F.bool_or(~F.col("is_left")).alias("is_right")
     )
-    occurrences = texts.withColumn("trigram", F.explode(_trigrams("text")))
+    split = materialize(spread(texts, "text").withColumn("trigrams", _trigrams("text")), "texts")
+    occurrences = split.frame.select(*texts.columns, F.explode("trigrams").alias("trigram"))
     counted = lookup_join(occurrences, occurrences.groupBy("trigram").count(), ["trigram"])
     in_order = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
-    return materialize(counted.groupBy(*texts.columns).agg(in_order.alias("trigrams")), "texts").frame
+    ordered = spread(counted, "text").groupBy(*texts.columns).agg(in_order.alias("trigrams"))
+    return materialize(ordered, "ordered_texts").frame
 
 
 def _prefix_keys(texts: DataFrame, threshold: Fraction) -> DataFrame:

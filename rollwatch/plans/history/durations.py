@@ -13,7 +13,9 @@ from rollwatch.operators.ranking import counted_quantiles
 from rollwatch.operators.spans import merge_spans
 from rollwatch.plans.snapshots import SnapshotSeries, party_rows
 
-_LAG_QUANTILES = {"median_days": Fraction(1, 2), "p90_days": Fraction(9, 10), "max_days": Fraction(1)}
+_LAG_QUANTILES = {
+    "median_days": Fraction(1, 2), "p90_days": Fraction(9, 10), "max_days": Fraction(1)
+}
 _DAYS_PER_YEAR = 365
 
 

@@ -6,8 +6,8 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.feed import FEED_FIELDS, STAMP_COLUMN
-from rollwatch.plans.ingest.refresh import clean_snapshot
+from rollwatch.feed import STAMP_COLUMN
+from rollwatch.plans.ingest.refresh import clean_records
 from rollwatch.plans.snapshots import SnapshotSeries
 from rollwatch.sources.tables import StoredTable
 
@@ -26,8 +26,7 @@ def backfill_archive(
     if not steps and not archive.exists:
         steps = [()]
     for step in map(series.only, steps):
-        raw = step.rows().select(*FEED_FIELDS, "snapshot_date")
-        rows = clean_snapshot(raw, F.col("snapshot_date"), lookup).drop("snapshot_date")
+        rows = clean_records(step.rows(), lookup)
         notes = {**archive.notes, **step.names_by_date}
         archive.replace_parts(rows, F.to_date(STAMP_COLUMN), step.dates, notes)
     return pending.dates

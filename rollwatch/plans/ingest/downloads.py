@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollwatch.feed import AUTHORITY_KEY, DATE_FIELDS
 from rollwatch.functions.csv_records import field_count, split_record
 from rollwatch.functions.headers import clean_names, distinct_names
+from rollwatch.functions.rows import computed_once
 from rollwatch.functions.text import blank_as_null
 from rollwatch.operators.joins import lookup_join
 from rollwatch.sources.landing import (
@@ -47,8 +48,7 @@ def with_header_names(downloads: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The well-quoted lines, each with its ``field_values`` as exact text."""
     records = lines.where(F.col("line_text") != "")
-    # A filter on the parsed column would be pushed below it and parse every line twice.
-    parsed = F.explode(F.array(split_record("line_text"))).alias("field_values")
+    parsed = computed_once(split_record("line_text")).alias("field_values")
     return records.select("line_id", "download_id", parsed).where(F.isnotnull("field_values"))
 
 
@@ -62,10 +62,10 @@ def check_lines(lines: DataFrame, downloads: DataFrame) -> DataFrame:
         "download_id",
         F.coalesce(field_count(blank_as_null("header_line")), F.lit(0)).alias("header_count"),
     )
+    expected, found = F.col("header_count"), F.col("field_count")
     counted = lines.join(headers, "download_id", "left").withColumn(
-        "field_count", F.when(F.col("header_count") > 0, field_count("line_text"))
+        "field_count", computed_once(F.when(expected > 0, field_count("line_text")))
     )
-    expected, found = F.col("header_count"), F.col("field_count")
     problem = (
         F.when(expected.isNull(), "unknown_download")
         .when(F.col("line_text") == "", "empty")
@@ -115,8 +115,9 @@ def land_downloads(
     Returns one row per snapshot that was landed.
     """
     plan, plan_bytes = materialize(_plan_snapshots(downloads, lines, part_bytes), "landing_plan")
-    most_parts, headless_count = plan.agg(F.max("part_count"), F.count_if(F.isnull("header_line"))).first()
-    headed = plan.where(F.isnotnull("header_line"))
+    is_headless = F.isnull("header_line")
+    most_parts, headless_count = plan.agg(F.max("part_count"), F.count_if(is_headless)).first()
+    headed = plan.where(~is_headless)
     header_lines = headed.select(
         "file_name",
         F.explode(F.sequence(F.lit(0), F.col("part_count") - 1)).alias("part"),
@@ -132,7 +133,7 @@ def land_downloads(
     )
     write_raw_snapshots(header_lines.unionByName(record_lines), landing, most_parts or 1)
     if headless_count:
-        headless = plan.where(F.isnull("header_line")).select("file_name").toLocalIterator()
+        headless = plan.where(is_headless).select("file_name").toLocalIterator()
         write_empty_snapshots(plan.sparkSession, landing, (row.file_name for row in headless))
     return plan.drop("header_line", "part_count")
 

@@ -1,15 +1,12 @@
 """The ingestion jobs on a data folder. What they store goes to new paths in the shared folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rollwatch.feed import DATE_FIELDS, FEED_FIELDS, NATIONAL_PREFIX, TRUE_DATE_FIELDS
+from rollwatch.feed import NATIONAL_PREFIX, TRUE_DATE_FIELDS
 from rollwatch.plans.authorities import authority_edition, load_authorities
 from rollwatch.plans.ingest import archive, catalog, downloads, regional
 from rollwatch.plans.ingest.records import land_records
-from rollwatch.plans.ingest.refresh import clean_snapshot, reenrich, refresh, waived_exclusions
+from rollwatch.plans.ingest.refresh import clean_records, reenrich, refresh, waived_exclusions
 from rollwatch.plans.ingest.register import merge_into_register
 from rollwatch.plans.snapshots import load_list, load_series
 from rollwatch.sources.datasets import load, load_downloads
@@ -20,12 +17,18 @@ from rollwatch.sources.workspace import scratch_path, scratch_table
 
 def refresh_exclusion_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the national files as CSV and publish the newest: who is excluded, since when, why."""
-    return _land_and_refresh(spark, data_dir, DATE_FIELDS)
+    landing, lookup = scratch_path(spark, "landing"), load_authorities(spark, data_dir)
+    land_records(load(spark, data_dir, "feed_records"), landing)
+    table, location = _new_table(spark)
+    return refresh(spark, landing, NATIONAL_PREFIX, lookup, table=table, location=location)
 
 
 def refresh_keeping_waiver_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the list with the waiver state as text, and return the waived exclusions."""
-    return waived_exclusions(_land_and_refresh(spark, data_dir, TRUE_DATE_FIELDS))
+    listed, lookup = load_list(spark, data_dir), load_authorities(spark, data_dir)
+    table, location = _new_table(spark)
+    publish_table(clean_records(listed, lookup, TRUE_DATE_FIELDS), table, location=location)
+    return waived_exclusions(spark.table(table))
 
 
 def build_authority_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +40,8 @@ def reenrich_after_lookup_change(spark: SparkSession, data_dir: str) -> DataFram
     """Move the published list from the previous lookup to the current; return what changed."""
     texts = load(spark, data_dir, "authority_texts")
     previous = authority_edition(texts, age=1, unique_keys=True)
-    raw = load_list(spark, data_dir).select("record_id", *FEED_FIELDS, "snapshot_date")
-    rows = clean_snapshot(raw, F.col("snapshot_date"), previous).drop("snapshot_date")
-    table, location = unique_name("exclusions"), scratch_path(spark, "exclusions")
-    publish_table(rows, table, location=location)
+    table, location = _new_table(spark)
+    publish_table(clean_records(load_list(spark, data_dir), previous), table, location=location)
     changes = reenrich(authority_edition(texts, unique_keys=True), table, location)
     return changes.select(
         "record_id", "excltype", "change_kind", "old_description", "new_description"
@@ -119,15 +120,5 @@ def late_and_missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.arrival_gaps(snapshot_catalog(spark, data_dir))
 
 
-def _land_and_refresh(spark: SparkSession, data_dir: str, date_columns: Sequence[str]) -> DataFrame:
-    landing = scratch_path(spark, "landing")
-    land_records(load(spark, data_dir, "feed_records"), landing)
-    return refresh(
-        spark,
-        landing,
-        NATIONAL_PREFIX,
-        load_authorities(spark, data_dir),
-        date_columns=date_columns,
-        table=unique_name("exclusions"),
-        location=scratch_path(spark, "exclusions"),
-    )
+def _new_table(spark: SparkSession) -> tuple[str, str]:
+    return unique_name("exclusions"), scratch_path(spark, "exclusions")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.errors import SnapshotError
-from rollwatch.feed import AUTHORITY_FIELDS, AUTHORITY_KEY, DATE_FIELDS, STAMP_COLUMN
+from rollwatch.feed import AUTHORITY_FIELDS, AUTHORITY_KEY, DATE_FIELDS, FEED_FIELDS, STAMP_COLUMN
 from rollwatch.operators.columns import (
     coerce_dates,
     normalize_columns,
@@ -43,6 +43,15 @@ def clean_snapshot(
     )
 
 
+def clean_records(
+    rows: DataFrame, lookup: DataFrame, date_columns: Sequence[str] = DATE_FIELDS
+) -> DataFrame:
+    """``clean_snapshot`` for the rows of a ``SnapshotSeries``, which keep their ``record_id``."""
+    raw = rows.select("record_id", *FEED_FIELDS, "snapshot_date")
+    cleaned = clean_snapshot(raw, F.col("snapshot_date"), lookup, date_columns=date_columns)
+    return cleaned.drop("snapshot_date")
+
+
 def refresh(
     spark: SparkSession,
     landing: str,

@@ -16,6 +16,7 @@ from rollwatch.functions.csv_records import split_record
 from rollwatch.functions.dates import feed_date
 from rollwatch.functions.headers import distinct_names
 from rollwatch.functions.npi import is_usable_npi
+from rollwatch.functions.rows import computed_once
 from rollwatch.plans.ingest.downloads import (
     download_verdicts,
     land_downloads,
@@ -76,7 +77,7 @@ def refresh_feeds(
 
     A feed that fails is logged and returned with its reason; it keeps its old table and
     stops no other. Its newest download is judged line by line first, because in the landed
-    file an unclosed quote would swallow the records after it unnoticed.
+    file two broken lines can read as one good record.
     """
     spark = downloads.sparkSession
     land_downloads(downloads, lines, landing)
@@ -143,7 +144,7 @@ def align_records(headers: DataFrame, lines: DataFrame, columns: tuple[str, ...]
     records = (
         lines.join(layouts, "download_id")
         .where(F.col("line_text") != "")
-        .withColumn("values", F.explode(F.array(split_record("line_text"))))
+        .withColumn("values", computed_once(split_record("line_text")))
         .where(F.size("values") == F.col("header_count"))
     )
     values = [F.get("values", F.get("positions", at)).alias(c) for at, c in enumerate(aligned)]

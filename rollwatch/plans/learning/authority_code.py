@@ -40,7 +40,9 @@ def suggest_codes(listed: DataFrame, lookup: DataFrame) -> DataFrame:
         NaiveBayes(smoothing=_SMOOTHING),
     ]
     codes, vocabulary, bayes = Pipeline(stages=stages).fit(training).stages
-    naming = IndexToString(inputCol="prediction", outputCol="suggested_excltype", labels=codes.labels)
+    naming = IndexToString(
+        inputCol="prediction", outputCol="suggested_excltype", labels=codes.labels
+    )
     suggested = naming.transform(bayes.transform(vocabulary.transform(rows)))
     return suggested.select("record_id", "row_use", "excltype", "suggested_excltype")
 

@@ -28,7 +28,8 @@ def risk_scores(listed: DataFrame, claims: DataFrame) -> DataFrame:
     Numbers that end in 0 or 1 are ``held_out`` to measure the model: whether they are
     listed takes no part in any feature or in the fit.
     """
-    providers = materialize(_provider_features(_code_usage(listed, claims)), "billing_profiles").frame
+    usage = _code_usage(listed, claims)
+    providers = materialize(_provider_features(usage), "billing_profiles").frame
     model = fit_classifier(providers.where(~F.col("held_out")), RISK_FEATURES, "is_listed")
     scored = with_score(providers, model, RISK_FEATURES, "risk_score")
     return scored.select("npi", "is_listed", "held_out", "risk_score")

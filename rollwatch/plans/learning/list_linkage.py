@@ -31,7 +31,7 @@ _FILLER_WORDS = r"\b(?:THE|AND|CO|CORP|INC|LLC|LTD)\b"
 
 
 def regional_records(downloads: DataFrame, lines: DataFrame) -> DataFrame:
-    """``feed_prefix``, ``line_id`` and the ``FIELD_SPELLINGS`` fields of each feed's newest list."""
+    """``feed_prefix``, ``line_id`` and the ``FIELD_SPELLINGS`` of each feed's newest list."""
     spellings = tuple(name for names in FIELD_SPELLINGS.values() for name in names)
     fields = (F.coalesce(*names).alias(field) for field, names in FIELD_SPELLINGS.items())
     aligned = align_records(newest_headers(downloads), lines, spellings)
@@ -50,9 +50,9 @@ def link_to_national_list(regional: DataFrame, listed: DataFrame) -> DataFrame:
     links = []
     for kind, fields in LINK_FIELDS.items():
         is_kind = F.col("party_kind") == kind
-        national = theirs.where(is_kind)
+        open_cases, national = unnumbered.where(is_kind), theirs.where(is_kind)
         chances = match_probabilities(agreement_counts(ours.where(is_kind), national, fields))
-        links.append(best_links(unnumbered.where(is_kind), national, "line_id", "record_id", chances))
+        links.append(best_links(open_cases, national, "line_id", "record_id", chances))
     wanted = unnumbered.select("line_id", "feed_prefix", "party_kind")
     return wanted.join(reduce(DataFrame.union, links), "line_id", "left")
 

@@ -12,6 +12,7 @@ from rollwatch.functions.npi import is_usable_npi
 from rollwatch.functions.text import blank_as_null, folded, plain
 from rollwatch.operators.classifier import fit_classifier, with_score
 from rollwatch.operators.columns import coerce_dates
+from rollwatch.operators.joins import lookup_join
 
 _NAMES = ("lastname", "firstname", "busname")
 _COMPARED = (*_NAMES, "dob", "initial", "npi", "address", "zip", "statecode", "specialty")
@@ -30,8 +31,9 @@ def compare_alerts(alerts: DataFrame, providers: DataFrame, records: DataFrame)
     A field that either side lacks is neither the same nor another, so a missing provider
     number does not count against a match the way a different one does.
     """
+    alerted = lookup_join(records, alerts.select("record_id").distinct(), ["record_id"])
     pairs = alerts.join(_comparable(providers, "provider_id", "enrolled"), "provider_id").join(
-        _comparable(coerce_dates(records, ["dob"]), "record_id", "excluded"), "record_id"
+        _comparable(coerce_dates(alerted, ["dob"]), "record_id", "excluded"), "record_id"
     )
     features: dict[str, Column] = {}
     for field in _COMPARED:

@@ -45,7 +45,7 @@ def learn_billing_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_monthly_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New exclusions per line of work for the coming year, with the same model's try at the last."""
+    """New exclusions per line of work for the coming year, and as a test for the past one."""
     return forecast.monthly_forecast(load_list(spark, data_dir))
 
 

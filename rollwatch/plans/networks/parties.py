@@ -20,7 +20,9 @@ def party_ids(records: DataFrame) -> DataFrame:
     keys = (key.alias(rule) for key, rule in zip(identity_keys(), MATCH_RULES))
     keyed = coerce_dates(records, ["dob"]).select("record_id", *keys)
     profiles = materialize(
-        keyed.groupBy(*MATCH_RULES).agg(F.min("record_id").alias("node"), F.count("*").alias("size")),
+        keyed.groupBy(*MATCH_RULES).agg(
+            F.min("record_id").alias("node"), F.count("*").alias("size")
+        ),
         "profiles",
     )
     members = lookup_join(profiles.frame, _clusters(profiles), ["node"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.feed import FEED_FIELDS, NATIONAL_PREFIX
 from rollwatch.functions.dates import date_in_name
-from rollwatch.functions.rows import joined_text, one_row_each
+from rollwatch.functions.rows import computed_once, one_row_each
 from rollwatch.plans.ingest.catalog import entry_name
 from rollwatch.plans.quality.values import value_counts
 from rollwatch.plans.snapshots import SnapshotSeries
@@ -30,7 +30,8 @@ def release_verdicts(
     feed = F.coalesce(*(F.when(F.col("file_name").startswith(name), name) for name in prefixes))
     files = (
         counted.unionByName(listed)
-        .withColumns({"feed": feed, "snapshot_date": date_in_name("file_name")})
+        .withColumn("feed", feed)
+        .withColumn("snapshot_date", computed_once(date_in_name("file_name")))
         .dropna(subset=["feed", "snapshot_date"])
         .groupBy("feed", "file_name", "snapshot_date")
         .agg(F.sum("row_count").alias("row_count"))
@@ -53,19 +54,20 @@ def release_verdicts(
 def identical_files(records: DataFrame) -> DataFrame:
     """For each file the first name (``same_as``) with the same records, in whatever order.
 
-    Files are not compared in pairs. Each is reduced to its counts and a 128-bit fingerprint
-    of its records' SHA-256 digests and multiplicities, and equal fingerprints are grouped.
+    Files are not compared in pairs. Each record is reduced to a 128-bit hash, each file to
+    a 128-bit fingerprint of its hashes and their multiplicities, and equal fingerprints are
+    grouped. Fields are hashed one by one, so text that moved to a neighbour differs.
     """
-    digest = F.unhex(F.sha2(joined_text(FEED_FIELDS), 256)).alias("digest")
-    distinct = records.na.fill("").groupBy("file_name", digest).agg(F.count("*").alias("copies"))
+    halves = ("high", "low")
+    hashes = (F.xxhash64(F.lit(half), *FEED_FIELDS).alias(half) for half in halves)
+    distinct = records.na.fill("").groupBy("file_name", *hashes).agg(F.count("*").alias("copies"))
     files = distinct.groupBy("file_name").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_count"),
-        F.bit_xor(F.xxhash64("digest", "copies")).alias("high"),
-        F.bit_xor(F.xxhash64("copies", "digest")).alias("low"),
+        *(F.bit_xor(F.xxhash64(half, "copies")).alias(half) for half in halves),
     )
-    same_content = Window.partitionBy("high", "low", "row_count", "distinct_count")
-    return files.withColumn("same_as", F.min("file_name").over(same_content)).drop("high", "low")
+    same_content = Window.partitionBy(*halves, "row_count", "distinct_count")
+    return files.withColumn("same_as", F.min("file_name").over(same_content)).drop(*halves)
 
 
 def mix_drift(series: SnapshotSeries, columns: Sequence[str] = DRIFT_FIELDS) -> DataFrame:

@@ -14,14 +14,21 @@ from rollwatch.functions.npi import TEN_DIGITS, fails_check_digit, is_usable_npi
 from rollwatch.functions.rows import names_where
 from rollwatch.functions.text import blank_as_null
 from rollwatch.operators.columns import coerce_dates
+from rollwatch.operators.joins import lookup_join
 from rollwatch.plans.snapshots import SnapshotSeries, names_a_party, party_rows
 from rollwatch.sources.workspace import materialize
 
 
 def repeated_listings(records: DataFrame) -> DataFrame:
-    """The listings that stand more than once in a file, and the fields on which the rows differ."""
+    """The listings that stand more than once in a file, and the fields on which they differ.
+
+    Repeats are rare, so hashes are counted first and only the rows of a repeated hash are
+    shuffled in full. Those are then grouped by their exact text.
+    """
+    hashed = records.na.fill("").withColumn("hash", F.xxhash64("file_name", *LISTING_FIELDS))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     versions = (
-        records.na.fill("")
+        lookup_join(hashed, repeated, ["hash"], "left_semi")
         .groupBy("file_name", *FEED_FIELDS)
         .agg(F.max("record_id").alias("record_id"), F.count("*").alias("copies"))
     )

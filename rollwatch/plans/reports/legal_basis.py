@@ -40,7 +40,8 @@ def monthly_trend(listed: DataFrame) -> DataFrame:
     per_month = listed.groupBy("excltype", month).agg(F.count("*").alias("record_count"))
     counts = materialize(per_month.dropna(), "monthly_counts").frame
     all_months = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH"))
-    codes = counts.select("excltype").distinct().withColumn("months", counts.agg(all_months).scalar())
+    months = counts.agg(all_months).scalar()
+    codes = counts.select("excltype").distinct().withColumn("months", months)
     grid = codes.select("excltype", F.explode("months").alias("month_start"))
     filled = grid.join(counts, ["excltype", "month_start"], "left").na.fill(0)
     by_month = Window.partitionBy("excltype").orderBy("month_start")

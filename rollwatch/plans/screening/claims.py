@@ -17,7 +17,6 @@ from rollwatch.plans.snapshots import SnapshotSeries
 from rollwatch.sources.workspace import materialize
 
 CLAIM_ROLES = ("billing", "ordering", "rendering")
-TOTAL_TYPE = "decimal(22,2)"
 
 
 def claim_roles(claims: DataFrame, *columns: Column | str) -> DataFrame:
@@ -40,13 +39,13 @@ def flag_claims(claims: DataFrame, periods: SpanIndex, columns: Sequence[str]) -
 
 
 def exposure_totals() -> list[Column]:
-    """Aggregates over ``flag_claims``: the number and the money of all claims and of the flagged."""
+    """Aggregates over ``flag_claims``: number and money of all claims and of the flagged ones."""
     flagged_amount = F.when(F.col("is_flagged"), F.col("paid_amount"))
     return [
         F.count("*").alias("claim_count"),
-        F.zeroifnull(F.sum("paid_amount")).cast(TOTAL_TYPE).alias("paid_total"),
+        _money_total("paid_amount").alias("paid_total"),
         F.count_if("is_flagged").alias("flagged_count"),
-        F.zeroifnull(F.sum(flagged_amount)).cast(TOTAL_TYPE).alias("flagged_total"),
+        _money_total(flagged_amount).alias("flagged_total"),
     ]
 
 
@@ -98,6 +97,23 @@ def flagged_then_and_now(series: SnapshotSeries, claims: DataFrame) -> DataFrame
     )
 
 
+def treated_patients(listed: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each patient and excluded provider that share claims: how many, when and for how much."""
+    of_patients = claims.where(F.isnotnull("patient_id"))
+    hits = excluded_roles(of_patients, excluded_periods(listed), "patient_id", "paid_amount")
+    return (
+        hits.select("patient_id", "npi", "claim_id", "service_date", "paid_amount")
+        .distinct()
+        .groupBy("patient_id", "npi")
+        .agg(
+            F.count("*").alias("claim_count"),
+            F.min("service_date").alias("first_service"),
+            F.max("service_date").alias("last_service"),
+            _money_total("paid_amount").alias("paid_total"),
+        )
+    )
+
+
 def biller_exposure(listed: DataFrame, claims: DataFrame) -> DataFrame:
     """Every biller's totals, ranked by the money paid on its flagged claims."""
     columns = ["billing_npi", "patient_id", "paid_amount"]
@@ -109,3 +125,7 @@ def biller_exposure(listed: DataFrame, claims: DataFrame) -> DataFrame:
         .agg(*exposure_totals(), F.count_distinct(flagged_patient).alias("flagged_patients"))
     )
     return with_overall_rank(materialize(billers, "billers").frame, "flagged_total", "risk_rank")
+
+
+def _money_total(amount: Column | str) -> Column:
+    return F.zeroifnull(F.sum(amount)).cast("decimal(22,2)")

@@ -33,7 +33,7 @@ def exact_matches(listed: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def changed_matches(series: SnapshotSeries, providers: DataFrame) -> DataFrame:
-    """The providers that match only the newest snapshot ('new_hit') or the one before ('cleared')."""
+    """Providers that match only the newest snapshot ('new_hit') or the one before ('cleared')."""
     is_newest, record_id = F.isnull("next_date"), F.col("record_id")
     per_key = (
         _by_identity(coerce_dates(series.last(2).rows(), ["dob"]), "record_id", "next_date")

@@ -58,3 +58,8 @@ def screen_claims_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_at_risk_by_biller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money paid to each biller on claims with an excluded provider, ranked for recovery."""
     return claims.biller_exposure(load_list(spark, data_dir), load(spark, data_dir, "claims"))
+
+
+def patients_to_notify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients whose care involved an excluded provider, and who should be told of it."""
+    return claims.treated_patients(load_list(spark, data_dir), load(spark, data_dir, "claims"))

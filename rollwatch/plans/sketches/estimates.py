@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollwatch.feed import FEED_FIELDS, PARTY_FIELDS
 from rollwatch.functions.dates import feed_date
 from rollwatch.functions.text import folded
+from rollwatch.operators.joins import spread
 from rollwatch.plans.snapshots import SnapshotSeries, party_rows
 from rollwatch.sources.tables import StoredTable
 from rollwatch.sources.workspace import materialize
@@ -72,9 +73,8 @@ def file_overlaps(records: DataFrame) -> DataFrame:
     )
     names = stored.frame.agg(F.sort_array(F.collect_list("file_name")).alias("names"))
     later_names = F.slice("names", F.col("index") + 2, F.size("names"))
-    pairs = names.select("names", F.posexplode("names").alias("index", "file_a")).select(
-        "file_a", F.explode(later_names).alias("file_b")
-    )
+    firsts = names.select("names", F.posexplode("names").alias("index", "file_a"))
+    pairs = spread(firsts, "index").select("file_a", F.explode(later_names).alias("file_b"))
     for side in ("a", "b"):
         pairs = pairs.join(stored.frame.toDF(f"file_{side}", side), f"file_{side}")
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))

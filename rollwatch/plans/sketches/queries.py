@@ -9,7 +9,7 @@ from rollwatch.sources.workspace import scratch_table
 
 
 def approx_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different parties were ever listed, by state and year, from stored sketches."""
+    """About how many different parties were ever listed, by state and year, from sketches."""
     sketches = scratch_table(spark, "party_sketches")
     estimates.update_party_sketches(load_series(spark, data_dir), sketches)
     return estimates.distinct_parties(sketches.read())

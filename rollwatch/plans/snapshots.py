@@ -46,10 +46,15 @@ class SnapshotSeries:
 
         This reads only ``file_name``, and fetches at most one name per calendar day.
         """
-        files = records.where(F.col("file_name").startswith(prefix)).select("file_name").distinct()
-        per_date = files.groupBy(date_in_name("file_name")).agg(F.max("file_name")).collect()
+        per_date = _files(records, prefix).groupBy("day").agg(F.max("file_name")).collect()
         return cls(records, tuple(sorted(Snapshot(day, name) for day, name in per_date if day)))
 
+    @classmethod
+    def newest_of(cls, records: DataFrame, prefix: str = NATIONAL_PREFIX) -> "SnapshotSeries":
+        """The same as ``of(records, prefix).last(1)``, fetching only that one name."""
+        newest = _files(records, prefix).orderBy(F.desc("day"), F.desc("file_name")).take(1)
+        return cls(records, tuple(Snapshot(day, name) for day, name in newest if day))
+
     @property
     def dates(self) -> list[date]:
         """The snapshots' dates, oldest first."""
@@ -141,7 +146,7 @@ class SnapshotSeries:
 
 def current_list(records: DataFrame, prefix: str = NATIONAL_PREFIX) -> DataFrame:
     """The rows of the newest snapshot, as ``SnapshotSeries.rows`` gives them."""
-    return SnapshotSeries.of(records, prefix).last(1).rows()
+    return SnapshotSeries.newest_of(records, prefix).rows()
 
 
 def dated_records(records: DataFrame, prefix: str = NATIONAL_PREFIX) -> DataFrame:
@@ -166,7 +171,8 @@ def party_rows(rows: DataFrame) -> DataFrame:
 
 def placed_rows(rows: DataFrame) -> DataFrame:
     """The rows that have both an address and a postal code, with their ``place_keys``."""
-    return rows.withColumns(place_keys()).where((F.col("address_key") != "") & (F.col("zip5") != ""))
+    placed = rows.withColumns(place_keys())
+    return placed.where((F.col("address_key") != "") & (F.col("zip5") != ""))
 
 
 def listed_npis(listed: DataFrame) -> DataFrame:
@@ -182,3 +188,8 @@ def load_series(spark: SparkSession, data_dir: str) -> SnapshotSeries:
 def load_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest national list in a data folder."""
     return current_list(load(spark, data_dir, "feed_records"))
+
+
+def _files(records: DataFrame, prefix: str) -> DataFrame:
+    names = records.where(F.col("file_name").startswith(prefix)).select("file_name").distinct()
+    return names.select(date_in_name("file_name").alias("day"), "file_name")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rollwatch.errors import SnapshotError
 from rollwatch.functions.dates import date_in_name
 from rollwatch.sources.files import FileSystem, unique_name
-from rollwatch.sources.text_csv import read_text_csv, text_csv_writer
+from rollwatch.sources.text_csv import check_quoting, read_text_csv, text_csv_writer
 
 _SLOT = "slot"
 
@@ -128,7 +128,7 @@ def read_latest(
 
     With ``exact``, only names of the form ``<prefix>_<date>.csv`` count, which keeps a
     feed apart from others whose prefix merely starts the same. There is no fallback: a
-    missing, undated or empty newest snapshot raises ``SnapshotError``.
+    missing, undated, empty or misquoted newest snapshot raises ``SnapshotError``.
     """
     catalog = list_snapshots(spark, landing, f"{prefix}_" if exact else prefix)
     if exact:
@@ -138,7 +138,9 @@ def read_latest(
         raise SnapshotError(f"No snapshot in {landing} starts with {prefix!r}")
     if newest.snapshot_date is None:
         raise SnapshotError(f"{newest.path} does not end in a real yyyyMMdd date and .csv")
-    return read_text_csv(spark, newest.path, multiline), newest.snapshot_date
+    rows = read_text_csv(spark, newest.path, multiline)
+    check_quoting(spark, newest.path)
+    return rows, newest.snapshot_date
 
 
 def _escaped(name: str) -> str:

@@ -8,10 +8,13 @@ import csv
 from contextlib import closing
 from itertools import chain
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollwatch.errors import SnapshotError
+from rollwatch.functions.csv_records import is_well_quoted
+from rollwatch.functions.text import occurrences
 from rollwatch.sources.files import FileSystem, literal_path
 
 _DIALECT = {
@@ -38,6 +41,35 @@ def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     return reader.load(literal_path(path)).na.fill("")
 
 
+def check_quoting(spark: SparkSession, path: str) -> None:
+    """Raise ``SnapshotError`` for a stray or unclosed quote, both of which Spark lets pass.
+
+    An unclosed quote in the last column would swallow the rest of its file unnoticed. This
+    is one plain text scan, of which only the lines that are no record by themselves go on
+    to be put in order.
+    """
+    line = F.col("value")
+    lines = spark.read.text(literal_path(path)).select(
+        line,
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+    )
+    in_order = Window.partitionBy("file_path").orderBy("position")
+    quotes = occurrences(line, '"')
+    fragments = lines.where(line.contains('"') & ~is_well_quoted(line)).withColumns(
+        {
+            "starts_quoted": (F.sum(quotes).over(in_order) - quotes) % 2 == 1,
+            "ends_quoted": F.sum(quotes).over(in_order) % 2 == 1,
+            "is_last": F.isnull(F.lead(line).over(in_order)),
+        }
+    )
+    opening, closing = (F.when(F.col(side), '"') for side in ("starts_quoted", "ends_quoted"))
+    is_stray = ~is_well_quoted(F.concat_ws("", opening, line, closing))
+    broken = fragments.where(is_stray | (F.col("ends_quoted") & F.col("is_last"))).first()
+    if broken:
+        raise SnapshotError(f"{broken.file_path} has a malformed record: a stray or unclosed quote")
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names as written. Spark itself would rename blank and repeated ones."""
     files = FileSystem(spark, path)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.feed import FEED_FIELDS
 from rollwatch.functions.dates import feed_date
 from rollwatch.functions.npi import is_usable_npi
-from rollwatch.plans.ingest.refresh import clean_snapshot
+from rollwatch.plans.ingest.refresh import clean_records
 from rollwatch.plans.snapshots import SnapshotSeries, dated_records
 from rollwatch.sources.tables import StoredTable
 from rollwatch.streaming.sink import Batch
@@ -20,21 +19,21 @@ def follow_newest_snapshot(batch: Batch, lookup: DataFrame, published: StoredTab
     """
     if not batch.is_new_to(published):
         return
-    newest = SnapshotSeries.of(batch.rows).last(1)
+    newest = SnapshotSeries.newest_of(batch.rows)
     arrived = max(newest.names_by_date.items(), default=())
     current = tuple(published.notes.get("snapshot", ()))
     if arrived < current:
         return
-    raw = newest.rows().select("record_id", *FEED_FIELDS, "snapshot_date")
-    rows = clean_snapshot(raw, F.col("snapshot_date"), lookup).drop("snapshot_date")
     write = published.append if arrived == current else published.replace
-    write(rows, notes=batch.notes(snapshot=arrived))
+    write(clean_records(newest.rows(), lookup), notes=batch.notes(snapshot=arrived))
 
 
 def update_watchlist(batch: Batch, watchlist: StoredTable) -> None:
     """Upsert every usable provider number of the batch into ``watchlist``.
 
-    All columns are minimums, maximums or sums, so the order of arrival cannot matter.
+    All columns are minimums, maximums or sums, so the order of arrival cannot matter. A
+    snapshot repeats nearly every number, so there is nothing to gain from rewriting less
+    than the whole table.
     """
     if not batch.is_new_to(watchlist):
         return

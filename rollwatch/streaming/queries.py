@@ -70,7 +70,7 @@ def stream_download_quality(
 def stream_screen_claims(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """One alert per arriving claim with a provider excluded by the list as it stood at the start."""
+    """One alert per arriving claim with a provider excluded by the list at start-up."""
     state = StreamState(spark, state_dir)
     alerts, periods = state.table("alerts"), excluded_periods(load_list(spark, data_dir))
     apply = partial(claims.raise_alerts, periods=periods, alerts=alerts)

@@ -6,7 +6,6 @@ only what it can have changed.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +46,8 @@ def update_alerts(batch: Batch, tables: AlertTables) -> None:
     if batch.is_new_to(tables.periods):
         _store_periods(batch, tables.periods)
     received_day = F.to_date("received_at").alias("received_day")
-    arrived = claim_roles(batch.rows.where(F.isnotnull("service_date")), "service_date", received_day)
-    arrived = arrived.where(is_usable_npi("npi"))
+    dated_claims = batch.rows.where(F.isnotnull("service_date"))
+    arrived = claim_roles(dated_claims, "service_date", received_day).where(is_usable_npi("npi"))
     if batch.is_new_to(tables.alerts):
         tables.alerts.replace(_current_alerts(batch, arrived, tables), notes=batch.notes())
     if batch.is_new_to(tables.roles):
@@ -78,13 +77,12 @@ def _current_alerts(batch: Batch, arrived: DataFrame, tables: AlertTables) -> Da
     if not tables.alerts.exists:
         return _alerts_for(arrived, index)
     kept = tables.alerts.read()
-    changed = materialize(
-        periods.where(F.col("batch") == batch.number).select("npi").distinct(), "changed_npis"
-    )
-    if not changed.frame.isEmpty():
-        on_changed = partial(lookup_join, keys=["npi"], byte_size=changed.byte_size)
-        arrived = arrived.unionByName(on_changed(tables.roles.read(), changed.frame, how="left_semi"))
-        kept = on_changed(kept, changed.frame, how="left_anti")
+    from_this_batch = periods.where(F.col("batch") == batch.number)
+    changed, size = materialize(from_this_batch.select("npi").distinct(), "changed_npis")
+    if not changed.isEmpty():
+        affected = lookup_join(tables.roles.read(), changed, ["npi"], "left_semi", byte_size=size)
+        arrived = arrived.unionByName(affected)
+        kept = lookup_join(kept, changed, ["npi"], "left_anti", byte_size=size)
     # A claim that is delivered again gives the very alert that is already kept.
     return _alerts_for(arrived, index).unionByName(kept).distinct()
 

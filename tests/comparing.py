@@ -23,7 +23,9 @@ def in_order(rows) -> list[tuple]:
     """Rows as tuples, in an order that depends only on their values."""
     return sorted(
         map(tuple, rows),
-        key=lambda row: [f"{value:.6f}" if isinstance(value, float) else repr(value) for value in row],
+        key=lambda row: [
+            f"{value:.6f}" if isinstance(value, float) else repr(value) for value in row
+        ],
     )
 
 

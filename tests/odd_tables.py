@@ -104,12 +104,15 @@ def _record(rng: random.Random) -> dict:
 def _day(rng: random.Random) -> date:
     edges = [date(2023, 1, 1), date(2023, 6, 1), date(2024, 1, 1), date(2024, 1, 15)]
     if rng.random() < 0.4:
-        return rng.choice([*edges, date(2024, 3, 1), date(2024, 5, 1)]) + timedelta(rng.randint(-1, 1))
+        return rng.choice(
+            [*edges, date(2024, 3, 1), date(2024, 5, 1)]
+        ) + timedelta(rng.randint(-1, 1))
     return date(2021, 1, 1) + timedelta(rng.randrange(1600))
 
 
 def _moment(rng: random.Random) -> datetime:
-    return datetime.fromisoformat(f"{_day(rng)} {rng.choice(['00:00', '12:00', '23:59:59.999999'])}")
+    day, time = _day(rng), rng.choice(["00:00", "12:00", "23:59:59.999999"])
+    return datetime.fromisoformat(f"{day} {time}")
 
 
 def _verdict(rng: random.Random) -> bool | None:
@@ -135,7 +138,9 @@ def _feed_records(rng: random.Random) -> list[dict]:
             listing[field] = rng.choice(VOCABULARY[field])
         rng.choice(listings)["npi"] = rng.choice(NPIS[1:])
         rows = [dict(listing) for listing in rng.sample(listings, rng.randint(170, 215))]
-        repeats = [{**row, "city": rng.choice(["X", row["city"]])} for row in rng.choices(rows, k=20)]
+        repeats = [
+            {**row, "city": rng.choice(["X", row["city"]])} for row in rng.choices(rows, k=20)
+        ]
         files[name] = rows + repeats
     files["feed_20240315.csv"] = files["feed_20240301.csv"][::-1]
     files["one_more_copy"] = files["feed_20240301.csv"] + files["feed_20240301.csv"][:1]
@@ -150,7 +155,9 @@ def _landing_files(rng: random.Random) -> list[tuple]:
     entries = [f"{prefix}_{day}.csv" for prefix in ("feed", "a", "a_b", "c d", "") for day in days]
     entries = rng.sample(entries, 28) + ["e_20240101.csv", "e_notes", "f", "g_20240230.csv"]
     insides = ["", "/p-0", "/p-1", "/_SUCCESS", "/.p-0.crc", "/_temporary/p-0", "/sub/_x"]
-    paths = [entry + inside for entry in entries for inside in rng.sample(insides, rng.randint(1, 3))]
+    paths = [
+        entry + inside for entry in entries for inside in rng.sample(insides, rng.randint(1, 3))
+    ]
     return [(path, rng.choice([0, 0, 5, 2**40]), _moment(rng)) for path in paths]
 
 
@@ -166,12 +173,24 @@ def _downloads(rng: random.Random) -> tuple[list[dict], list[tuple]]:
 
     attempts = [
         ("north", "2024-01-01 05:00", HEADER, good_lines() + BAD_LINES, {}),
-        ("north", "2024-02-01 23:59", f'\ufeff{HEADER},"Año, ($)",a.b', good_lines(",,x") + [""], {}),
+        (
+            "north",
+            "2024-02-01 23:59",
+            f'\ufeff{HEADER},"Año, ($)",a.b',
+            good_lines(",,x") + [""],
+            {},
+        ),
         ("north", "2024-02-01 05:00", HEADER.replace("NPI,DOB", "DOB,N.P.I."), good_lines(), {}),
         ("north", "2024-03-01 05:00", HEADER, good_lines(), {"completed": False}),
         ("north_east", "2024-04-01 05:00", HEADER, good_lines() + BAD_LINES, {}),
         ("north_east", "2024-04-01 05:00", HEADER, good_lines(), {"http_status": 399}),
-        ("../Sü d[1]*", "2024-01-01 05:00", f"{HEADER},SSA_NUM,Feed Prefix", good_lines(",1,2"), {}),
+        (
+            "../Sü d[1]*",
+            "2024-01-01 05:00",
+            f"{HEADER},SSA_NUM,Feed Prefix",
+            good_lines(",1,2"),
+            {},
+        ),
         ("", "2024-01-01 05:00", HEADER.replace("NPI", "Number"), good_lines(), {}),
         ("twice", "2024-01-01 05:00", f"{HEADER},Excl-Date,%", good_lines(",19990101,x"), {}),
         ("twice", "2023-01-01 05:00", HEADER, good_lines(), {}),

@@ -18,7 +18,9 @@ def test_refresh_takes_its_lookup_and_date_columns_and_reports_failure(spark, tm
     (tmp_path / "lookup.tsv").write_text("9(a)\tsecond citation\tprose\n")
     (tmp_path / "list_20240101.csv").write_text(FEED)
     options = {"landing": tmp_path, "prefix": "list", "table": "from_command_line"}
-    assert run("refresh", "--date-columns", "dob", authorities=tmp_path / "lookup.tsv", **options) == 0
+    assert run(
+        "refresh", "--date-columns", "dob", authorities=tmp_path / "lookup.tsv", **options
+    ) == 0
     (tmp_path / "list_20240201.csv").write_text("")
     assert run("refresh", **options) == 1
     assert "list_20240201.csv is empty" in caplog.text
@@ -37,7 +39,9 @@ def test_landed_files_become_a_data_folder_for_queries_and_streams(spark, tmp_pa
     assert watchlist.notes["stream_id"] in (state / "checkpoint" / "metadata").read_text()
 
 
-@pytest.mark.parametrize("command", ["archive", "register", "history", "consolidate", "party-sketches", "prefilter"])
+@pytest.mark.parametrize(
+    "command", ["archive", "register", "history", "consolidate", "party-sketches", "prefilter"]
+)
 def test_commands_that_keep_a_table(spark, odd_dir, tmp_path, command):
     assert run(command, data=odd_dir, path=tmp_path) == 0
     assert not StoredTable(spark, str(tmp_path)).read().isEmpty()

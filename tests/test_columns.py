@@ -89,8 +89,12 @@ def test_the_stamp_is_midnight_in_any_time_zone(spark):
 
 
 def test_enrich_matches_exactly_keeps_misses_and_multiplies_on_repeats(spark):
-    facts = frame(spark, "note string, key string", [("1", "a"), ("2", "A"), ("3", None), ("4", "b")])
-    lookup = frame(spark, "key string, note string", [("a", "x"), ("b", "y"), ("b", "z"), (None, "n")])
+    facts = frame(
+        spark, "note string, key string", [("1", "a"), ("2", "A"), ("3", None), ("4", "b")]
+    )
+    lookup = frame(
+        spark, "key string, note string", [("a", "x"), ("b", "y"), ("b", "z"), (None, "n")]
+    )
     enriched = enrich(facts, lookup, "key")
     assert enriched.columns == ["note_x", "key", "note_y"]
     assert_rows(

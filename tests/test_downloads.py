@@ -71,7 +71,9 @@ def test_a_failing_feed_keeps_its_table_and_stops_no_other(spark, tmp_path):
     outcomes = refresh_feeds(*inputs(spark, downloads, texts), lookup, str(tmp_path), prefix)
     failures = {outcome.feed_prefix: outcome.failure for outcome in outcomes}
     assert "is empty" in failures.pop("west")
-    assert failures == {"east": "no_successful_download", "north": "malformed_records", "south": None}
+    assert failures == {
+        "east": "no_successful_download", "north": "malformed_records", "south": None
+    }
     assert_rows(spark.table(f"{prefix}_north").select("name", "ssa_num"), [("first", "1156")])
     south = spark.table(f"{prefix}_south")
     added = ["ssa_num", "42_usc_num", "excl_description", "_input_file_date"]
@@ -88,4 +90,6 @@ def test_consolidation_aligns_columns_by_cleaned_name(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     consolidate_lists(*inputs(spark, downloads, {1: ["1,,z", "bad"], 2: ["d,2"], 3: ["z"]}), table)
     assert table.read().columns == ["feed_prefix", "line_id", "npi", "excldate", "zip", "zip-3"]
-    assert_rows(table.read(), [("north", 1, "1", None, "", "z"), ("south", 3, "2", "d", None, None)])
+    assert_rows(
+        table.read(), [("north", 1, "1", None, "", "z"), ("south", 3, "2", "d", None, None)]
+    )

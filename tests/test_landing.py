@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rollwatch import SnapshotError, list_snapshots, read_latest, read_text_csv, write_snapshot
+from rollwatch import list_snapshots, read_latest, read_text_csv, write_snapshot
 from rollwatch.feed import FEED_FIELDS
 from rollwatch.functions.csv_records import field_count, split_record
 from rollwatch.plans.ingest.records import land_records, landed_records
@@ -20,7 +20,9 @@ from tests.comparing import assert_rows, rows_of
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 awkward_text = st.text(alphabet='",\\\r\n\t #0aé\x00\U0001f600', max_size=6)
-awkward_rows = st.lists(st.tuples(awkward_text, awkward_text, awkward_text), min_size=60, max_size=90)
+awkward_rows = st.lists(
+    st.tuples(awkward_text, awkward_text, awkward_text), min_size=60, max_size=90
+)
 # Each example is a Spark job on many rows, so a few suffice and shrinking would take minutes.
 few_examples = settings(
     max_examples=4,
@@ -33,12 +35,14 @@ few_examples = settings(
 
 @few_examples
 @given(rows=awkward_rows)
-@example(rows=[("007", "NA", "NULL"), ("", "", ""), (" a ", "NaN", '""'), ("x" * 100_000, "#", "\\")])
+@example(
+    rows=[("007", "NA", "NULL"), ("", "", ""), (" a ", "NaN", '""'), ("x" * 100_000, "#", "\\")]
+)
 @example(rows=[("".join(text),) * 3 for text in product('",\r\n \x00a', repeat=4)])
 def test_text_survives_landing_and_reading(spark, tmp_path_factory, rows):
     landing = str(tmp_path_factory.mktemp("landing"))
-    path = write_snapshot(frame(spark, "a string, b string, c string", rows), landing, "feed")
-    assert_rows(read_text_csv(spark, path), rows)
+    write_snapshot(frame(spark, "a string, b string, c string", rows), landing, "feed")
+    assert_rows(read_latest(spark, landing, "feed")[0], rows)
 
 
 @few_examples
@@ -52,7 +56,9 @@ def test_quoted_values_split_back_into_themselves(spark, rows):
 
 def test_misquoted_records_have_no_fields(spark):
     # Corrupted on purpose for this test.
-    lines = frame(spark, "line string", zip(['"a', 'a"', '"a"b', '"a" ', ' "a"', "a\nb", "a\r", '"""']))
+    lines = frame(
+        spark, "line string", zip(['"a', 'a"', '"a"b', '"a" ', ' "a"', "a\nb", "a\r", '"""'])
+    )
     assert_rows(lines.select(split_record("line"), field_count("line")).distinct(), [(None, None)])
 
 
@@ -63,9 +69,9 @@ def test_a_single_column_keeps_its_blank_rows(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_file_from_a_spreadsheet_reads_as_text(spark, tmp_path, multiline):
-    path = tmp_path / "feed.csv"
+    path = tmp_path / "feed_20240101.csv"
     path.write_bytes('"Id.No",Año\r\n007,\r\n\r\nNA,"a ""b"""\r\n'.encode("utf-8-sig"))
-    rows = read_text_csv(spark, str(path), multiline)
+    rows, _ = read_latest(spark, str(tmp_path), "feed", multiline)
     assert rows.columns == ["Id.No", "Año"]
     assert_rows(rows, [("007", ""), ("NA", 'a "b"')])
 
@@ -104,7 +110,9 @@ def test_a_rerun_replaces_its_own_day_and_a_failed_one_nothing(spark, tmp_path):
     january = write_snapshot(spark.range(1), landing, "feed", JANUARY)
     write_snapshot(spark.range(5), landing, "feed", FEBRUARY)
     february = write_snapshot(spark.range(7, 8), landing, "feed", FEBRUARY)
-    broken = spark.range(4, numPartitions=2).select(F.expr("if(id = 3, raise_error('cut'), id) AS id"))
+    broken = spark.range(4, numPartitions=2).select(
+        F.expr("if(id = 3, raise_error('cut'), id) AS id")
+    )
     for day in (FEBRUARY, date(2024, 3, 1)):
         with pytest.raises(Exception, match="cut"):
             write_snapshot(broken, landing, "feed", day)
@@ -119,7 +127,9 @@ def test_landed_records_come_back_under_their_file_names(spark, odd_dir, tmp_pat
     land_records(records, landing)
     collected = landed_records(spark, landing, "feed").collect()
     assert len({row.record_id for row in collected}) == len(collected)
-    assert_rows(dated_records(records).select("file_name", *FEED_FIELDS), [r[1:] for r in collected])
+    assert_rows(
+        dated_records(records).select("file_name", *FEED_FIELDS), [r[1:] for r in collected]
+    )
 
 
 def test_landed_records_are_aligned_by_cleaned_name(spark, tmp_path):

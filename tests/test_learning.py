@@ -8,15 +8,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rollwatch.functions.npi import is_usable_npi
 from rollwatch.operators.linkage import agreement_counts
 from rollwatch.plans.learning import queries
 from rollwatch.plans.learning.forecast import monthly_forecast
 from rollwatch.plans.learning.list_linkage import link_to_national_list, regional_records
-from rollwatch.plans.snapshots import current_list, listed_npis, load_list
+from rollwatch.plans.snapshots import current_list, load_list
 from rollwatch.query_index import queries_of
 from rollwatch.sources.datasets import load_downloads
 from tests.building import frame, record_rows
-from tests.comparing import rows_of, sql_rows
+from tests.comparing import sql_rows
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -33,7 +34,9 @@ def area_under_curve(labels, scores):
 
 def assert_same_answers(query, spark, odd_dir, changed_dir):
     """The first and the last column of the result are the same for both data folders."""
-    before, after = ({row[0]: row[-1] for row in query(spark, d).collect()} for d in (odd_dir, changed_dir))
+    before, after = (
+        {row[0]: row[-1] for row in query(spark, d).collect()} for d in (odd_dir, changed_dir)
+    )
     assert before and None not in before.values()
     assert after == pytest.approx(before, abs=1e-7)
 
@@ -68,9 +71,11 @@ def test_suggested_codes_beat_the_commonest_code(spark, sample_data, scale):
 def test_codes_outside_training_change_no_suggestion(spark, odd_dir, tmp_path):
     tables = odd_tables()
     for record in tables["feed_records"]:
-        if record["record_id"] % 5 == 0 or record["excltype"] == "7":
+        if record["record_id"] % 5 == 0 or record.get("excltype") == "7":
             record["excltype"] = "9d" if record["record_id"] % 5 == 0 else "8"
-    assert_same_answers(queries.suggest_authority_code, spark, odd_dir, write_tables(tmp_path, tables))
+    assert_same_answers(
+        queries.suggest_authority_code, spark, odd_dir, write_tables(tmp_path, tables)
+    )
 
 
 def test_billing_risk_ranks_held_out_providers(spark, data_dir):
@@ -134,16 +139,23 @@ def test_agreement_counts_equal_those_of_all_pairs(spark):
 
 
 def test_links_agree_with_the_provider_numbers_kept_from_them(spark, data_dir):
-    regional, listed = regional_records(*load_downloads(spark, data_dir)), load_list(spark, data_dir)
+    regional, listed = regional_records(
+        *load_downloads(spark, data_dir)
+    ), load_list(spark, data_dir)
     links = link_to_national_list(regional.withColumn("npi", F.lit("")), listed)
     linked = dict(links.select("line_id", "record_id").collect())
-    ours, theirs = dict(rows_of(regional["line_id", "npi"])), dict(rows_of(listed["record_id", "npi"]))
-    assert linked.keys() == ours.keys()
-    regional_npis, national_npis = ({npi for (npi,) in listed_npis(s).collect()} for s in (regional, listed))
-    pairs = [(npi, theirs.get(linked[line])) for line, npi in ours.items() if npi in regional_npis]
-    right = sum(npi == other for npi, other in pairs)
-    assert right >= 0.98 * sum(other in national_npis for _, other in pairs)
-    assert right >= 0.95 * sum(npi in national_npis for npi, _ in pairs) > 100
+    assert len(linked) == regional.count()
+    # The lists mistype check digits and give some parties several numbers, so a link is
+    # right if the first nine digits are among those of the linked record's party.
+    statement = """SELECT record_id, list(usable_npi[:9]) FILTER (usable_npi IS NOT NULL)
+                       OVER (PARTITION BY party) FROM listed WHERE party IS NOT NULL"""
+    numbers_of = {record: set(numbers or ()) for record, numbers in sql_rows(data_dir, statement)}
+    national = set().union(*numbers_of.values())
+    numbered = regional.where(is_usable_npi("npi")).collect()
+    pairs = [(row.npi[:9], numbers_of.get(linked[row.line_id], set())) for row in numbered]
+    right = sum(number in numbers for number, numbers in pairs)
+    assert right >= 0.98 * sum(bool(numbers) for _, numbers in pairs)
+    assert right >= 0.95 * sum(number in national for number, _ in pairs) > 100
 
 
 @pytest.mark.parametrize("query", queries_of(queries).values())

@@ -70,7 +70,9 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     links = [*pairwise(range(60)), *((999, leaf) for leaf in range(900, 950)), (-1, -1)]
     links += [(rng.randrange(100, 200), rng.randrange(100, 200)) for _ in range(60)]
     found = defaultdict(set)
-    for node, component in connected_components(frame(spark, "a bigint, b bigint", links)).collect():
+    for node, component in connected_components(
+        frame(spark, "a bigint, b bigint", links)
+    ).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == clusters_of(links)
 
@@ -81,10 +83,14 @@ def test_nearest_sources_cover_a_deep_chain_in_few_passes(spark, few_passes):
     edges |= {tuple(rng.sample(range(1000, 1060), 2)) for _ in range(170)}
     sources = [0, 1000, 1001, 1002, 5000]
     best = {source: (0, source) for source in sources}
-    while reached := [(best[p][0] + 1, best[p][1], n) for p, n in edges if p in best and n not in best]:
+    while reached := [
+        (best[p][0] + 1, best[p][1], n) for p, n in edges if p in best and n not in best
+    ]:
         for hops, source, node in sorted(reached):
             best.setdefault(node, (hops, source))
-    found = paths.nearest_sources(frame(spark, EDGE_SCHEMA, edges), frame(spark, "node bigint", zip(sources)))
+    found = paths.nearest_sources(
+        frame(spark, EDGE_SCHEMA, edges), frame(spark, "node bigint", zip(sources))
+    )
     assert_rows(found, [(node, *path) for node, path in best.items() if node not in sources])
 
 
@@ -99,9 +105,14 @@ def test_shares_reach_the_limit_of_slow_cycles_in_few_passes(spark, few_passes):
         *[(600, 601, 1.0), (601, 600, 1.0)],
         *[(0, 700, 0.001), (0, 701, 0.001), (700, 701, 1.0), (701, 700, 1.0)],
         (0, 800, 0.5),
-        *((a, b, rng.choice([0.05, 0.2, 0.5])) for a, b in rng.sample([*permutations(range(800, 820), 2)], 45)),
+        *(
+            (a, b, rng.choice([0.05, 0.2, 0.5]))
+            for a, b in rng.sample([*permutations(range(800, 820), 2)], 45)
+        ),
     ]
-    found = paths.source_shares(frame(spark, EDGE_SCHEMA, edges), frame(spark, "node bigint", [(0,)]))
+    found = paths.source_shares(
+        frame(spark, EDGE_SCHEMA, edges), frame(spark, "node bigint", [(0,)])
+    )
     assert_rows(found, least_shares(edges, {0}).items())
 
 
@@ -129,8 +140,8 @@ def data_dir(request, odd_dir, sample_data):
 def test_parties_are_the_clusters_of_shared_keys(spark, data_dir):
     keyed = sql_rows(
         data_dir,
-        """SELECT record_id, [record_id::TEXT], [usable_npi, 'npi'], [party[1], party[2], dob_day::TEXT],
-               [party[3], upper(trim(statecode, ' '))]
+        """SELECT record_id, [record_id::TEXT], [usable_npi, 'npi'],
+               [party[1], party[2], dob_day::TEXT], [party[3], upper(trim(statecode, ' '))]
            FROM records""",
     )
     links = [(row[0], tuple(key)) for row in keyed for key in row[1:] if all(key)]
@@ -142,10 +153,13 @@ def test_parties_are_the_clusters_of_shared_keys(spark, data_dir):
 def test_excluded_shares_are_the_least_solution(spark, data_dir, few_passes):
     stakes = sql_rows(
         data_dir,
-        """SELECT owner_id, owned_id, last(share_pct ORDER BY filed_on, filing_id)::DOUBLE / 100 AS share
+        """SELECT owner_id, owned_id,
+               last(share_pct ORDER BY filed_on, filing_id)::DOUBLE / 100 AS share
            FROM ownerships WHERE owner_id <> owned_id GROUP BY ALL HAVING share > 0""",
     )
-    listed = sql_rows(data_dir, "SELECT provider_id FROM providers p JOIN listed ON p.npi = usable_npi")
+    listed = sql_rows(
+        data_dir, "SELECT provider_id FROM providers p JOIN listed ON p.npi = usable_npi"
+    )
     expected = least_shares(stakes, {provider for (provider,) in listed})
     assert expected
     assert_rows(queries.excluded_ownership_share(spark, data_dir), expected.items())
@@ -153,7 +167,9 @@ def test_excluded_shares_are_the_least_solution(spark, data_dir, few_passes):
 
 def test_proximity_solves_the_network_of_shared_claims(spark, odd_dir):
     weights = Counter()
-    for claim in sql_rows(odd_dir, "SELECT billing_npi, rendering_npi, ordering_npi FROM unique_claims"):
+    for claim in sql_rows(
+        odd_dir, "SELECT billing_npi, rendering_npi, ordering_npi FROM unique_claims"
+    ):
         usable = {npi for npi in claim if re.fullmatch("[0-9]{10}", npi or "") and int(npi)}
         weights.update(combinations(sorted(usable), 2))
     listed = {npi for (npi,) in sql_rows(odd_dir, "SELECT npi FROM listed")}

@@ -56,14 +56,27 @@ def test_a_hot_key_is_spread_over_tasks_without_losing_a_row(spark, hot_key):
     facts = session.range(30_000).withColumn("key", key)
     dimension = session.range(25_000).selectExpr("id AS key", "id AS copy")
     joined = lookup_join(facts, dimension, ["key"], "left")
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("copy = key")))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(
+        F.count("*"), F.count_if(F.expr("copy = key"))
+    )
     _, rows, matches = zip(*per_task.collect())
     assert (sum(rows), sum(matches)) == (30_000, 25_000 if hot_key else 5_000)
     assert max(rows) < 7_500
 
 
 def test_spans_merge_when_they_overlap_or_touch(spark):
-    bounds = [(0, 9), (1, 2), (1, 2), (9, 10), (11, 12), (13, 13), (15, 14), (None, 30), (20, None), (25, 26)]
+    bounds = [
+        (0, 9),
+        (1, 2),
+        (1, 2),
+        (9, 10),
+        (11, 12),
+        (13, 13),
+        (15, 14),
+        (None, 30),
+        (20, None),
+        (25, 26),
+    ]
     spans = frame(spark, SPAN_SCHEMA, [(1, day(start), day(end)) for start, end in bounds])
     assert_rows(
         merge_spans(spans, ["key"]),
@@ -96,7 +109,9 @@ def test_each_day_belongs_to_the_span_that_started_first(spark):
 
 def test_overall_ranks_count_the_greater_values(spark):
     rng = random.Random(1)
-    cents = [0] * 50 + [rng.randint(-(10**digits), 10**digits) for digits in range(12) for _ in range(30)]
+    cents = [0] * 50 + [
+        rng.randint(-(10**digits), 10**digits) for digits in range(12) for _ in range(30)
+    ]
     values = [Decimal(amount).scaleb(-2) for amount in cents + list(range(10**9, 10**9 + 20))]
     ranked = with_overall_rank(frame(spark, "value decimal(12,2)", zip(values)), "value", "rank")
     assert_rows(ranked, [(value, 1 + sum(other > value for other in values)) for value in values])
@@ -141,7 +156,9 @@ def test_no_pair_of_similar_trigrams_is_missed(spark, threshold):
     lengths = [*range(2, 40), *range(80, 200, 4), 3000]
     sides = text_pairs("ABCDEFGHIJKL", lengths, lambda text: 1 + len(text) // 20)
     sides[1] += [text[: len(text) * 3 // 4] for text in sides[0]]
-    grams = {text: {text[at : at + 3] for at in range(len(text) - 2)} for text in sides[0] + sides[1]}
+    grams = {
+        text: {text[at : at + 3] for at in range(len(text) - 2)} for text in sides[0] + sides[1]
+    }
     expected = []
     for a, b in product(*map(set, sides)):
         shared = len(grams[a] & grams[b])

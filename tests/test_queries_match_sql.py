@@ -11,13 +11,12 @@ from rollwatch.query_index import AREAS, queries_of
 from tests.comparing import assert_matches_sql
 
 QUERIES = {name: query for name, query in queries_of(*AREAS).items() if equivalent_sql(query)}
-NEED_A_SNAPSHOT = ["refresh_exclusion_list", "refresh_keeping_waiver_state"]
-JOIN_HEAVY = [*queries_of(screening), "land_dated_snapshots", "stream_retroactive_alerts"]
+JOIN_HEAVY = [*queries_of(screening), "duplicate_records", "land_dated_snapshots"]
 CASES = [
     *((name, "odd") for name in QUERIES),
     *((name, "sample") for name in QUERIES),
     *((name, "odd_without_broadcasts") for name in JOIN_HEAVY),
-    *((name, "empty") for name in QUERIES if name not in NEED_A_SNAPSHOT),
+    *((name, "empty") for name in QUERIES if name != "refresh_exclusion_list"),
 ]
 
 
@@ -52,7 +51,6 @@ def test_query_matches_its_statement(comparisons, name, data):
         assert (row_count == 0) == (data == "empty")
 
 
-@pytest.mark.parametrize("name", NEED_A_SNAPSHOT)
-def test_a_refresh_without_any_snapshot_fails(spark, empty_dir, name):
+def test_a_refresh_without_any_snapshot_fails(spark, empty_dir):
     with pytest.raises(SnapshotError, match="No snapshot"):
-        QUERIES[name](spark, empty_dir)
+        QUERIES["refresh_exclusion_list"](spark, empty_dir)

@@ -1,6 +1,6 @@
 """The refresh from landed files to the published table. All feed rows are made up."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -75,6 +75,8 @@ def test_bad_snapshots_leave_the_table_as_it_was(spark, landing):
         (FEED + "1,2,3,4,5,6,7,8,9\n", "malformed"),
         (FEED + "1,2\n", "malformed"),
         (FEED + '1,"a "b" c",3,4,5,6,7,8\n', "malformed"),
+        (FEED + '1,a"b,3,4,5,6,7,8\n' * 2, "malformed"),
+        (FEED + '1,2,3,4,5,6,7,"open\n1,2,3,4,5,6,7,8\n', "malformed"),
         ('"' + FEED, "misquoted header"),
         ("DOB," + HEADER, "repeated"),
         ("D.O.B.," + HEADER, "collide"),

@@ -25,7 +25,9 @@ def test_distinct_parties_are_within_five_percent(spark, data_dir):
                count(DISTINCT party)
            FROM snapshot_rows WHERE party IS NOT NULL GROUP BY CUBE (state, in_year)""",
     )
-    estimates = {row[:3]: row[3] for row in queries.approx_distinct_parties(spark, data_dir).collect()}
+    estimates = {
+        row[:3]: row[3] for row in queries.approx_distinct_parties(spark, data_dir).collect()
+    }
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
 
@@ -35,20 +37,28 @@ def test_age_quantiles_stand_within_half_a_percent_of_their_place(spark, data_di
         """SELECT snapshot_date, excltype, list_sort(list(snapshot_date - excldate_day))
            FROM snapshot_rows WHERE excldate_day IS NOT NULL GROUP BY ALL""",
     )
-    estimates = {row[:2]: row for row in queries.approx_exclusion_age_quantiles(spark, data_dir).collect()}
+    estimates = {
+        row[:2]: row for row in queries.approx_exclusion_age_quantiles(spark, data_dir).collect()
+    }
     assert len(estimates) == len(exact)
     for day, code, ages in exact:
         row = estimates[day, code]
         assert row.record_count == len(ages)
         for name, share in AGE_QUANTILES.items():
-            first, last = math.floor((share - 0.005) * len(ages)), math.ceil((share + 0.005) * len(ages))
+            first, last = math.floor(
+                (share - 0.005) * len(ages)
+            ), math.ceil((share + 0.005) * len(ages))
             assert row[name] in ages[max(first - 1, 0) : last + 1]
 
 
 def test_every_pair_of_files_gets_a_close_overlap(spark, data_dir):
-    contents = sql_rows(data_dir, "SELECT file_name, list(md5((listing || details)::JSON)) FROM records GROUP BY 1")
+    contents = sql_rows(
+        data_dir, "SELECT file_name, list(md5((listing || details)::JSON)) FROM records GROUP BY 1"
+    )
     sets = {name: set(digests) for name, digests in contents}
-    exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    exact = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b
+    }
     estimates = queries.approx_snapshot_overlap(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     assert {row[:2]: row[2] for row in estimates} == pytest.approx(exact, abs=0.03)
@@ -73,7 +83,9 @@ def test_the_prefilter_misses_no_listed_claim_and_keeps_few_others(spark, data_d
 def test_a_filter_is_small_and_works_without_a_broadcast(shuffling_spark, tmp_path):
     members, table = 100_000, StoredTable(shuffling_spark, str(tmp_path))
     store_filter(shuffling_spark.range(members), "id", table)
-    assert sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()) < 3.3 * members
+    assert sum(
+        path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()
+    ) < 3.3 * members
     tested = with_filter_verdict(shuffling_spark.range(3 * members), "id", table, "maybe")
     passed = dict(tested.where("maybe").groupBy(F.col("id") < members).count().collect())
     assert passed[True] == members

@@ -23,7 +23,7 @@ STREAMED_TABLES = {
 
 
 def delivery_of(rng, row) -> int:
-    """Rows come in random order, except that the oldest file comes last and the newest not first."""
+    """Rows come in random order, but the oldest file comes last and the newest not first."""
     name = row["file_name"] if isinstance(row, dict) else ""
     if "20240101" in name:
         return 3
@@ -44,12 +44,19 @@ def stop_after_next_write(monkeypatch):
 
 
 @pytest.mark.parametrize("query", STREAMED_TABLES)
-def test_the_table_is_right_after_each_delivery_and_a_crash(spark, tmp_path, stop_after_next_write, query):
+def test_the_table_is_right_after_each_delivery_and_a_crash(
+    spark, tmp_path, stop_after_next_write, query
+):
     rng, tables = random.Random(6), odd_tables()
-    streamed = {name: [(delivery_of(rng, row), row) for row in tables.pop(name)] for name in STREAMED_TABLES[query]}
+    streamed = {
+        name: [(delivery_of(rng, row), row) for row in tables.pop(name)]
+        for name in STREAMED_TABLES[query]
+    }
     data_dir, state_dir = write_tables(tmp_path / "data", tables), str(tmp_path / "state")
     for delivery in range(4):
-        arrived = {name: [row for when, row in rows if when == delivery] for name, rows in streamed.items()}
+        arrived = {
+            name: [row for when, row in rows if when == delivery] for name, rows in streamed.items()
+        }
         write_tables(tmp_path / "data", arrived, part=f"delivery-{delivery}")
         if delivery == 2:
             stop_after_next_write()
@@ -58,7 +65,7 @@ def test_the_table_is_right_after_each_delivery_and_a_crash(spark, tmp_path, sto
         assert_matches_sql(query(spark, data_dir, state_dir), equivalent_sql(query), data_dir)
     if query is queries.stream_download_quality:
         bad_lines = """SELECT line_id FROM checked_lines WHERE NOT fits
-                       UNION SELECT line_id FROM download_lines ANTI JOIN downloads USING (download_id)"""
+            UNION SELECT line_id FROM download_lines ANTI JOIN downloads USING (download_id)"""
         quarantine = StoredTable(spark, f"{state_dir}/quarantine").read()
         assert_rows(quarantine.select("line_id"), sql_rows(data_dir, bad_lines))
 
