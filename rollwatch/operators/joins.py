@@ -1,6 +1,5 @@
 """Joins of many facts to a dimension, where one key may hold a large share of the facts."""
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -9,11 +8,13 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.rows import computed_once
 from rollwatch.functions.text import quoted
+from rollwatch.session import byte_setting, shuffle_partitions
 from rollwatch.sources.workspace import materialize
 
 # Keys above this share of the facts are salted; there are at most 1 / share of them.
 _HOT_KEY_SHARE = 0.005
 _HOT_KEY_SAMPLE = 0.02
+_SALTS_PER_TASK = 4
 _MOST_SALTS = 1024
 
 
@@ -32,9 +33,7 @@ def enrich(frame: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 def fits_broadcast(spark: SparkSession, byte_size: int) -> bool:
     """Whether that many bytes are within the session's own limit for broadcasts."""
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", limit).groups()
-    return byte_size <= int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+    return byte_size <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def broadcast_if_small(frame: DataFrame, byte_size: int) -> DataFrame:
@@ -44,7 +43,7 @@ def broadcast_if_small(frame: DataFrame, byte_size: int) -> DataFrame:
 
 def spread(frame: DataFrame, *columns: str) -> DataFrame:
     """Hash-partition rows that are about to multiply; by size they would get too few tasks."""
-    return frame.repartition(_shuffle_partitions(frame), *columns)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *columns)
 
 
 class Facts:
@@ -101,7 +100,8 @@ class Facts:
         if not hot_hashes:
             return F.lit(1)
         is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
-        return F.when(is_hot, min(_MOST_SALTS, 4 * _shuffle_partitions(self._frame))).otherwise(1)
+        salts = _SALTS_PER_TASK * shuffle_partitions(self._frame.sparkSession)
+        return F.when(is_hot, min(salts, _MOST_SALTS)).otherwise(1)
 
 
 def lookup_join(
@@ -115,7 +115,3 @@ def lookup_join(
 ) -> DataFrame:
     """``Facts.join`` for facts that are joined once."""
     return Facts(facts, keys).join(dimension, how, condition=condition, byte_size=byte_size)
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

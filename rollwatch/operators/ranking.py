@@ -3,20 +3,15 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollwatch.functions.windows import total_before
 from rollwatch.operators.joins import lookup_join
 
 _BANDS_PER_DOUBLING = 256
 
 
-def total_before(amount: Column | str, order: WindowSpec) -> Column:
-    """The sum of ``amount`` over the earlier rows of a window; 0 for its first row."""
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-
-
 def with_overall_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows with a greater ``value``, which is never null.
 

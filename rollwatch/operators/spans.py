@@ -7,9 +7,10 @@ third of all rows costs a window no more than the calendar has days.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollwatch.functions.windows import greatest_before
 from rollwatch.operators.joins import lookup_join
 from rollwatch.sources.workspace import materialize
 
@@ -28,7 +29,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.max("end_day").alias("end_day"), F.count("*").alias("span_count"))
     )
     by_start = Window.partitionBy(*keys).orderBy("span_start")
-    joins_earlier = F.unix_date("span_start") <= _reached_before(by_start)
+    joins_earlier = F.unix_date("span_start") <= greatest_before("end_day", by_start)
     opening = F.when(joins_earlier, None).otherwise(F.col("span_start"))
     return (
         per_start.withColumn("opening", opening)
@@ -52,7 +53,8 @@ def earliest_cover(spans: DataFrame, keys: Sequence[str], values: Sequence[str])
     )
     # Settling each start day first leaves few spans for the window over a whole key.
     for scope in ([*keys, "since"], keys):
-        taken_until = _reached_before(Window.partitionBy(*scope).orderBy("since", "winner"))
+        by_precedence = Window.partitionBy(*scope).orderBy("since", "winner")
+        taken_until = greatest_before("end_day", by_precedence)
         remaining = remaining.withColumn("start_day", F.greatest("start_day", taken_until))
         remaining = remaining.where(F.col("start_day") < F.col("end_day"))
     span_start = F.date_from_unix_date("start_day").alias("span_start")
@@ -114,9 +116,5 @@ def _with_end_day(spans: DataFrame) -> DataFrame:
     return numbered.where(F.unix_date("span_start") < F.col("end_day"))
 
 
-def _reached_before(order: WindowSpec) -> Column:
-    return F.max("end_day").over(order.rowsBetween(Window.unboundedPreceding, -1))
-
-
 def _as_end(end_day: Column) -> Column:
     return F.date_from_unix_date(F.nullif(end_day, F.lit(_ENDLESS))).alias("span_end")

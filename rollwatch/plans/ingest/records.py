@@ -34,7 +34,7 @@ def landed_records(spark: SparkSession, landing: str, prefix: str) -> DataFrame:
     files = FileSystem(spark, landing)
     paths_by_header = defaultdict(list)
     for (path,) in list_snapshots(spark, landing, prefix).select("path").collect():
-        if files.first_data_file(path):
+        if any(files.data_files(path)):
             paths_by_header[tuple(read_header(spark, path))].append(literal_path(path))
     if not paths_by_header:
         raise SnapshotError(f"No snapshot with any content in {landing} starts with {prefix!r}")

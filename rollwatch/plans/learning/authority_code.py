@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +34,17 @@ def suggest_codes(listed: DataFrame, lookup: DataFrame) -> DataFrame:
     if training.isEmpty():
         least_key = lookup.agg(F.min("excltype")).scalar()
         return rows.drop("traits").withColumn("suggested_excltype", least_key)
+    seen = CountVectorizer(inputCol="traits").fit(training).vocabulary
     stages = [
         StringIndexer(inputCol="excltype", outputCol="label"),
-        CountVectorizer(inputCol="traits", outputCol="features"),
+        # In a fixed order the traits add up to the same bits, so ties always fall the same way.
+        CountVectorizerModel.from_vocabulary(sorted(seen), "traits", "features"),
         NaiveBayes(smoothing=_SMOOTHING),
     ]
-    codes, vocabulary, bayes = Pipeline(stages=stages).fit(training).stages
-    naming = IndexToString(
-        inputCol="prediction", outputCol="suggested_excltype", labels=codes.labels
-    )
-    suggested = naming.transform(bayes.transform(vocabulary.transform(rows)))
+    model = Pipeline(stages=stages).fit(training)
+    codes = model.stages[0].labels
+    naming = IndexToString(inputCol="prediction", outputCol="suggested_excltype", labels=codes)
+    suggested = naming.transform(model.transform(rows))
     return suggested.select("record_id", "row_use", "excltype", "suggested_excltype")
 
 

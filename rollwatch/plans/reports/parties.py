@@ -7,8 +7,8 @@ from rollwatch.feed import PARTY_FIELDS
 from rollwatch.functions.dates import feed_date
 from rollwatch.functions.identity import PLACE_COLUMNS
 from rollwatch.functions.text import folded
+from rollwatch.functions.windows import total_before
 from rollwatch.operators.columns import coerce_dates
-from rollwatch.operators.ranking import total_before
 from rollwatch.plans.snapshots import SnapshotSeries, names_a_party, party_rows, placed_rows
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rollwatch.functions.identity import PLACE_COLUMNS
 from rollwatch.functions.rows import one_row_each
 from rollwatch.functions.text import folded
+from rollwatch.functions.windows import total_before
 from rollwatch.operators.columns import coerce_dates
-from rollwatch.operators.ranking import total_before
 from rollwatch.operators.spans import SpanIndex, merge_spans
 from rollwatch.plans.screening.periods import exclusion_spans
 from rollwatch.plans.snapshots import placed_rows

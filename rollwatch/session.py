@@ -1,5 +1,6 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session that suits these jobs, and the settings by which they size their work."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -31,3 +32,15 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A size that the session spells like '128MB' or '10485760b', in bytes."""
+    spelt = spark.conf.get(key).strip().lower()
+    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spelt).groups()
+    return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -44,13 +45,12 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(literal_path(f"{folder}/{prefix}") + "*"))
         return [status.getPath().getName() for status in found or ()]
 
-    def first_data_file(self, path: str) -> str | None:
-        """The file at ``path`` or one of the folder's visible files, provided it holds bytes."""
+    def data_files(self, path: str) -> Iterator[tuple[str, int]]:
+        """Path and size of the file at ``path`` or the folder's visible files, if not empty."""
         for status in self._hadoop.listStatus(self._path(path)):
-            is_hidden = status.getPath().getName().startswith(("_", "."))
-            if not is_hidden and status.isFile() and status.getLen() > 0:
-                return status.getPath().toString()
-        return None
+            size, file = status.getLen(), status.getPath().toString()
+            if size > 0 and not basename(file).startswith(("_", ".")) and status.isFile():
+                yield file, size
 
     def lines(self, path: str) -> Iterator[str]:
         """The lines of a UTF-8 file, read only as far as they are consumed."""

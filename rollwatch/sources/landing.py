@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from rollwatch.errors import SnapshotError
 from rollwatch.functions.dates import date_in_name
+from rollwatch.session import byte_setting, shuffle_partitions
 from rollwatch.sources.files import FileSystem, unique_name
+from rollwatch.sources.large_csv import read_large_csv
 from rollwatch.sources.text_csv import check_quoting, read_text_csv, text_csv_writer
 
 _SLOT = "slot"
+_MOST_BLOCKS_FOR_ONE_TASK = 16
 
 
 def snapshot_name(prefix: str, snapshot_date: date) -> str:
@@ -76,7 +79,7 @@ def write_raw_snapshots(lines: DataFrame, landing: str, most_parts: int) -> list
     ``line_text``. Each part becomes one file, in order of position with nulls first.
     """
     spark = lines.sparkSession
-    tasks = max(most_parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(most_parts, shuffle_partitions(spark))
     # Hashing could send two parts of one snapshot to the same task, and so into one file.
     task = F.pmod(F.hash("file_name").cast("long") + F.col("part"), tasks).cast("int")
     ordered = _with_slot(lines.repartitionById(tasks, task)).sortWithinPartitions(_SLOT, "position")
@@ -121,6 +124,17 @@ def latest_snapshot(catalog: DataFrame) -> DataFrame:
     return catalog.orderBy(F.desc_nulls_first("snapshot_date"), F.desc("name")).limit(1)
 
 
+def read_snapshot(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """One snapshot as text, strictly, by the reader that suits the size of its files."""
+    largest_file = max((size for _, size in FileSystem(spark, path).data_files(path)), default=0)
+    block_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if multiline and largest_file > _MOST_BLOCKS_FOR_ONE_TASK * block_bytes:
+        return read_large_csv(spark, path)
+    rows = read_text_csv(spark, path, multiline)
+    check_quoting(spark, path)
+    return rows
+
+
 def read_latest(
     spark: SparkSession, landing: str, prefix: str, multiline: bool = True, exact: bool = False
 ) -> tuple[DataFrame, date]:
@@ -128,7 +142,7 @@ def read_latest(
 
     With ``exact``, only names of the form ``<prefix>_<date>.csv`` count, which keeps a
     feed apart from others whose prefix merely starts the same. There is no fallback: a
-    missing, undated, empty or misquoted newest snapshot raises ``SnapshotError``.
+    missing, undated or empty newest snapshot raises ``SnapshotError``.
     """
     catalog = list_snapshots(spark, landing, f"{prefix}_" if exact else prefix)
     if exact:
@@ -138,9 +152,7 @@ def read_latest(
         raise SnapshotError(f"No snapshot in {landing} starts with {prefix!r}")
     if newest.snapshot_date is None:
         raise SnapshotError(f"{newest.path} does not end in a real yyyyMMdd date and .csv")
-    rows = read_text_csv(spark, newest.path, multiline)
-    check_quoting(spark, newest.path)
-    return rows, newest.snapshot_date
+    return read_snapshot(spark, newest.path, multiline), newest.snapshot_date
 
 
 def _escaped(name: str) -> str:

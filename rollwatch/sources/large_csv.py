@@ -1,0 +1,81 @@
+"""Reading one very large CSV file in parallel although its values hold line breaks.
+
+Spark gives such a file to a single task, since a task that starts in the middle cannot
+know whether it is inside quotes. That is only a matter of whether the number of quotes
+before it is odd. So the file is read as plain lines in blocks, the quotes of each block
+are counted, and the lines are then put back together into records.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rollwatch.functions.csv_records import split_record
+from rollwatch.functions.rows import computed_once
+from rollwatch.functions.text import occurrences
+from rollwatch.functions.windows import total_before
+from rollwatch.sources.files import literal_path
+from rollwatch.sources.text_csv import read_header
+
+_BLOCK = ["file_path", "file_block_start"]
+
+
+def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The same rows as ``read_text_csv``, for the price of a shuffle but with no file read whole.
+
+    Lines must end in a line feed, and no record may be longer than a block. A misquoted
+    record, or one with too many or too few fields, fails the action that reads it.
+    """
+    names = read_header(spark, path)
+    is_header, values = F.col("is_header"), F.col("values")
+    parsed = _records(spark, path).withColumn("values", computed_once(split_record("text")))
+    fits = F.when(is_header, values == F.lit(names)).otherwise(F.size(values) == len(names))
+    refusal = F.raise_error(F.concat(F.lit("MALFORMED_RECORD in "), "file_path"))
+    rows = parsed.where(F.when(fits, ~is_header).otherwise(refusal))
+    return rows.select(*(F.get(values, index).alias(name) for index, name in enumerate(names)))
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path``, ``is_header`` and the ``text`` of every record that is not a blank line."""
+    lines = _numbered_lines(spark, path)
+    is_whole = F.col("opens_record") & (F.col("quotes") % 2 == 0)
+    # A block's last record may run on into the next block, where its lines have number 0.
+    runs_on = F.col("record_no") == F.greatest("record_count", F.lit(1))
+    record = F.when(runs_on, F.array("block_end", F.lit(0))).otherwise(
+        F.array("file_block_start", "record_no")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "value")))
+    reunited = (
+        lines.where(~is_whole)
+        .groupBy("file_path", record)
+        .agg(
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(in_order["value"], "\n").alias("value"),
+        )
+    )
+    columns = ["file_path", "is_header", F.regexp_replace("value", r"\r\z", "").alias("text")]
+    one_line = lines.where(is_whole & ~F.col("value").isin("", "\r"))
+    return one_line.select(*columns).union(reunited.select(*columns))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its block, and the number within the block of the record it belongs to."""
+    lines = spark.read.text(literal_path(path), lineSep="\n").select(
+        "value",
+        *(f"_metadata.{name}" for name in _BLOCK),
+        F.expr("_metadata.file_block_start + _metadata.file_block_length").alias("block_end"),
+        F.monotonically_increasing_id().alias("line_no"),
+        occurrences("value", '"').alias("quotes"),
+    )
+    blocks = lines.groupBy(*_BLOCK).agg(F.sum("quotes").alias("quotes"))
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    carried = blocks.select(*_BLOCK, total_before("quotes", in_file).alias("carried"))
+    block = Window.partitionBy(*_BLOCK)
+    quotes_before = F.col("carried") + total_before("quotes", block.orderBy("line_no"))
+    has_text = F.col("opens_record") & ~F.col("value").isin("", "\r")
+    return (
+        lines.join(carried, _BLOCK)
+        .withColumn("opens_record", quotes_before % 2 == 0)
+        .withColumn("record_no", F.count_if(has_text).over(block.orderBy("line_no")))
+        .withColumn("record_count", F.count_if(has_text).over(block))
+        .withColumn("is_header", (F.col("file_block_start") == 0) & (F.col("record_no") == 1))
+    )

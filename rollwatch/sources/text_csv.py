@@ -25,6 +25,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Keeps parts small enough for one task each when they are read back.
+_RECORDS_PER_PART = 250_000
 _MALFORMED_SIGNS = ("MALFORMED_", "TextParsingException", "CSV header")
 
 
@@ -35,7 +37,8 @@ def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     record with too many or too few fields fails the action that reads it in full.
 
     Quoted line breaks make a file unsplittable, so it is the parts of a folder that are
-    read in parallel. ``multiline=False`` splits a huge file that is known to have none.
+    read in parallel. ``multiline=False`` splits a huge file that is known to have none, and
+    ``read_large_csv`` one that may.
     """
     reader = text_csv_reader(spark, read_header(spark, path), multiline)
     return reader.load(literal_path(path)).na.fill("")
@@ -73,7 +76,7 @@ def check_quoting(spark: SparkSession, path: str) -> None:
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names as written. Spark itself would rename blank and repeated ones."""
     files = FileSystem(spark, path)
-    first_file = files.first_data_file(path)
+    first_file, _ = next(files.data_files(path), (None, 0))
     if first_file is None:
         raise SnapshotError(f"{path} is empty")
     with closing(files.lines(first_file)) as lines:
@@ -104,7 +107,8 @@ def text_csv_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer whose values ``read_text_csv`` returns unchanged, except null as ``''``."""
     # A lone empty field needs its quotes, or the record would read as a blank line.
     empty = '""' if len(frame.columns) <= 2 else ""
-    return frame.na.fill("").write.format("csv").options(**_DIALECT, emptyValue=empty)
+    writer = frame.na.fill("").write.format("csv")
+    return writer.options(**_DIALECT, emptyValue=empty, maxRecordsPerFile=_RECORDS_PER_PART)
 
 
 def is_malformed_csv(error: Exception) -> bool:

@@ -1,5 +1,6 @@
 """CSV as text, and the landing folder."""
 
+import csv
 from datetime import date
 from itertools import product
 
@@ -16,7 +17,7 @@ from rollwatch.plans.snapshots import dated_records
 from rollwatch.sources.datasets import load
 from rollwatch.sources.text_csv import is_malformed_csv
 from tests.building import frame
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 awkward_text = st.text(alphabet='",\\\r\n\t #0aé\x00\U0001f600', max_size=6)
@@ -76,6 +77,37 @@ def test_a_file_from_a_spreadsheet_reads_as_text(spark, tmp_path, multiline):
     assert_rows(rows, [("007", ""), ("NA", 'a "b"')])
 
 
+@pytest.fixture(scope="module")
+def small_blocks(spark):
+    """A session for which a file of 20 KB is too large for one task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    return session
+
+
+@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
+def test_a_large_file_with_line_breaks_is_read_in_blocks(
+    small_blocks, tmp_path, line_end, encoding
+):
+    texts = ["".join(text) for text in product('",\r\né', repeat=4)]
+    rows = [(text, text[::-1]) for text in [*texts, "", "\n" * 500] * 2]
+    with open(tmp_path / "feed_20240101.csv", "w", newline="", encoding=encoding) as file:
+        csv.writer(file, lineterminator=line_end).writerows([("A,", "B"), (), *rows, ()])
+    read, _ = read_latest(small_blocks, str(tmp_path), "feed")
+    assert "FileScan text" in plan_of(read)
+    assert read.columns == ["A,", "B"]
+    assert_rows(read, rows)
+
+
+@pytest.mark.parametrize("record", ['1,"open', 'stray",2', "1", "1,2,3"])
+def test_a_large_file_is_read_as_strictly_as_a_small_one(small_blocks, tmp_path, record):
+    # The record is corrupted on purpose for this test.
+    good = "1,2\n" * 2500
+    (tmp_path / "feed_20240101.csv").write_text(f"a,b\n{good}{record}\n{good}")
+    with pytest.raises(Exception, check=is_malformed_csv):
+        read_latest(small_blocks, str(tmp_path), "feed")[0].count()
+
+
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "part-0").write_text("a,b\n1,2\n")
     (tmp_path / "part-1").write_text("b,a\n2,1\n")
