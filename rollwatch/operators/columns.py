@@ -1,10 +1,11 @@
 """The projections that turn a raw snapshot into a typed table. None drops or moves a row."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollwatch.errors import SnapshotError
 from rollwatch.feed import STAMP_COLUMN
@@ -46,3 +47,14 @@ def stamp_snapshot(frame: DataFrame, snapshot_date: date | Column) -> DataFrame:
     """Append the snapshot's day as a zone-less midnight, which no time zone can shift."""
     day = date_literal(snapshot_date) if isinstance(snapshot_date, date) else snapshot_date
     return frame.withColumn(STAMP_COLUMN, day.cast("timestamp_ntz"))
+
+
+def stack_by_name(
+    spark: SparkSession, frames: Iterable[DataFrame], types: Mapping[str, str]
+) -> DataFrame:
+    """The rows of all ``frames`` under the columns of ``types``; null where a frame lacks one."""
+    stacked = spark.range(0).select(*(F.lit(None).cast(t).alias(name) for name, t in types.items()))
+    for frame in frames:
+        present = frame.select(*(quoted(name) for name in frame.columns if name in types))
+        stacked = stacked.unionByName(present, allowMissingColumns=True)
+    return stacked

@@ -1,33 +1,18 @@
-"""What flows from a set of source nodes along directed edges, through any depth and any cycle.
+"""Shortest paths from many sources at once; ``equations`` describes the method."""
 
-Both operators keep one equation per node, as a table of *terms*. A term is either known
-(``parent`` is null) or still depends on a parent. Each pass hands what is known one edge
-further. A parent with at most two open terms is also replaced by those terms, which
-doubles the length of path that a pass covers. Chains and simple cycles thus settle in a
-logarithmic number of passes, and no pair of nodes is ever enumerated. Passes go on until
-nothing changes; there is no limit on depth.
-"""
-
-from itertools import count
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.operators.components import connected_components
-from rollwatch.operators.joins import lookup_join
+from rollwatch.operators.equations import (
+    first_terms,
+    has_few_terms,
+    is_open,
+    is_settled,
+    open_terms,
+    with_parents,
+)
 from rollwatch.sources.workspace import Materialized, materialize
 
-_MOST_TERMS_TO_SUBSTITUTE = 2
-# A node's summary holds no more than this many of its terms' worth of bytes.
-_SUMMARY_GROWTH = 4
-_PRECISION = 1e-12
-# A share that is positive stays so, however many small stakes it has passed through.
-_SMALLEST_SHARE = 1e-300
-_PASSES_BETWEEN_SOLVING = 8
-_MOST_TERMS_TO_SOLVE = 1000
-
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and ``source`` for every other node that a source can reach.
@@ -35,95 +20,24 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``edges`` has ``parent`` and ``node``, and ``sources`` has distinct values of ``node``.
     Of several equally near sources the least is given.
     """
-    from_source = F.isnotnull("source")
-    terms = _edges_from_sources(edges, sources).select(
-        "node",
-        F.when(~from_source, F.col("parent")).alias("parent"),
-        F.lit(1).alias("hops"),
-        "source",
-        F.lit(True).alias("is_new"),
-    )
+    terms = first_terms(edges, sources).withColumns({"hops": F.lit(1), "is_new": F.lit(True)})
     stored = materialize(_shortest_terms(terms), "terms")
-    while not _is_settled(stored.frame):
+    while not is_settled(stored.frame):
         stored = materialize(_extend_paths(stored), "terms")
-    return stored.frame.where(F.isnull("parent")).select("node", "hops", "source")
-
-
-def source_shares(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``node`` and ``share`` for every other node that a source can reach.
-
-    ``edges`` also has a positive ``weight``. A source's share is 1. Any other share is the
-    sum of weight times the parent's share, but at most 1; of the solutions that cycles
-    allow, the least is taken.
-
-    Nodes that hold nearly all of each other would need thousands of passes. So every few
-    passes the small knots that are still open are solved outright, each in some task.
-    """
-    from_source = F.isnotnull("source")
-    terms = _edges_from_sources(edges, sources).select(
-        "node",
-        F.when(~from_source, F.col("parent")).alias("parent"),
-        "weight",
-        F.when(from_source, F.col("weight")).otherwise(0.0).alias("flow"),
-        from_source.alias("changed"),
-    )
-    stored = materialize(_summed_terms(terms), "terms")
-    for step in count(1):
-        if _is_settled(stored.frame):
-            break
-        advance = _extend_shares if step % _PASSES_BETWEEN_SOLVING else _solve_small_knots
-        stored = materialize(advance(stored), "terms")
-    return _share_summaries(stored.frame).where(F.col("share") > 0).select("node", "share")
-
-
-def _edges_from_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The edges that lead to no source, with the parent as ``source`` where it is one."""
-    stored = materialize(sources.select("node"), "sources")
-    inward = lookup_join(edges, stored.frame, ["node"], "left_anti", byte_size=stored.byte_size)
-    parents = stored.frame.select(F.col("node").alias("parent"), F.col("node").alias("source"))
-    return lookup_join(inward, parents, ["parent"], "left", byte_size=2 * stored.byte_size)
-
-
-def _is_settled(terms: DataFrame) -> bool:
-    return terms.where("changed").isEmpty() or terms.where(_is_open()).isEmpty()
-
-
-def _is_open() -> Column:
-    return F.isnotnull("parent")
-
-
-def _open_terms(*fields: str) -> list[Column]:
-    """Aggregates for a node's number of open terms, and all of them if there are two at most."""
-    term = F.when(_is_open(), F.struct("parent", *fields))
-    open_count = F.count_if(_is_open())
-    return [
-        open_count.alias("open_count"),
-        F.min(term).alias("first"),
-        F.when(open_count > 1, F.max(term)).alias("second"),
-    ]
-
-
-def _with_parents(terms: Materialized, summaries: DataFrame) -> DataFrame:
-    """Open terms beside their parent's summary. One whose parent has no terms leads nowhere."""
-    return lookup_join(
-        terms.frame.where(_is_open()),
-        summaries.withColumnRenamed("node", "parent"),
-        ["parent"],
-        byte_size=_SUMMARY_GROWTH * terms.byte_size,
-    )
+    return stored.frame.where(~is_open()).select("node", "hops", "source")
 
 
 def _shortest_terms(terms: DataFrame) -> DataFrame:
     best = F.min(F.struct("hops", "source", "is_new")).alias("best")
-    changed = (F.col("best.is_new") & F.isnull("parent")).alias("changed")
+    changed = (F.col("best.is_new") & ~is_open()).alias("changed")
     merged = terms.groupBy("node", "parent").agg(best)
     return merged.select("node", "parent", "best.hops", "best.source", changed)
 
 
 def _extend_paths(terms: Materialized) -> DataFrame:
-    known = F.min(F.when(F.isnull("parent"), F.struct("hops", "source"))).alias("known")
-    summaries = terms.frame.groupBy("node").agg(known, *_open_terms("hops"))
-    substitute = F.col("open_count") <= _MOST_TERMS_TO_SUBSTITUTE
+    known = F.min(F.when(~is_open(), F.struct("hops", "source"))).alias("known")
+    summaries = terms.frame.groupBy("node").agg(known, *open_terms("hops"))
+    substitute = has_few_terms()
 
     def onward(parent: Column, more_hops: Column, source: Column) -> Column:
         hops = F.col("hops") + more_hops
@@ -137,101 +51,9 @@ def _extend_paths(terms: Materialized) -> DataFrame:
         F.when(~substitute, onward(F.col("parent"), F.lit(0), nothing)),
     )
     extended = (
-        _with_parents(terms, summaries)
+        with_parents(terms, summaries)
         .select("node", F.inline(successors), F.lit(True).alias("is_new"))
         .where(F.isnotnull("hops") & ~F.col("parent").eqNullSafe(F.col("node")))
     )
-    kept = terms.frame.where(F.isnull("parent")).drop("changed").withColumn("is_new", F.lit(False))
+    kept = terms.frame.where(~is_open()).drop("changed").withColumn("is_new", F.lit(False))
     return _shortest_terms(kept.unionByName(extended))
-
-
-def _summed_terms(terms: DataFrame) -> DataFrame:
-    """One term per node and parent. Its ``flow`` is the part of its weight proven so far."""
-    return terms.groupBy("node", "parent").agg(
-        F.sum("weight").alias("weight"),
-        F.sum("flow").alias("flow"),
-        F.bool_or("changed").alias("changed"),
-    )
-
-
-def _share_summaries(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("node").agg(
-        F.least(F.sum("flow"), F.lit(1.0)).alias("share"),
-        F.sum(F.when(~_is_open(), F.col("flow"))).alias("known"),
-        (F.sum("weight") <= 1 + _PRECISION).alias("never_capped"),
-        *_open_terms("weight", "flow"),
-    )
-
-
-def _extend_shares(terms: Materialized) -> DataFrame:
-    weight, share = F.col("weight"), F.col("share")
-    is_final = (F.col("open_count") == 0) | (share == 1)
-    has_few_terms = F.col("open_count") <= _MOST_TERMS_TO_SUBSTITUTE
-    substitute = ~is_final & has_few_terms & F.col("never_capped")
-
-    def passed_on(amount: Column) -> Column:
-        positive = F.greatest(weight * amount, F.lit(_SMALLEST_SHARE))
-        return F.when(amount > 0, positive).otherwise(0.0)
-
-    def onward(parent: Column, most: Column, proven: Column) -> Column:
-        return F.struct(
-            parent.alias("parent"), passed_on(most).alias("weight"), passed_on(proven).alias("flow")
-        )
-
-    def inherited(term: Column) -> Column:
-        return F.when(substitute, onward(term["parent"], term["weight"], term["flow"]))
-
-    known = F.when(is_final, share).when(substitute, F.col("known"))
-    successors = F.array(
-        onward(F.lit(None), known, known),
-        inherited(F.col("first")),
-        inherited(F.col("second")),
-        F.when(~is_final & ~substitute, onward(F.col("parent"), F.lit(1.0), share)),
-    )
-    flow = F.col("flow")
-    changed = F.when(flow > 0, weight * share > flow * (1 + _PRECISION)).otherwise(share > 0)
-    extended = (
-        _with_parents(terms, _share_summaries(terms.frame))
-        .select("node", changed.alias("changed"), successors.alias("successors"))
-        .select("node", "changed", F.inline("successors"))
-        .where(weight > 0)
-    )
-    kept = terms.frame.where(~_is_open()).withColumn("changed", F.lit(False))
-    return _summed_terms(kept.unionByName(extended))
-
-
-def _solve_small_knots(terms: Materialized) -> DataFrame:
-    """Replace the terms of each small group of nodes that open terms connect by its shares."""
-
-    # Nested, so that it is sent to the executors as code and they need not have this package.
-    def solve(knot: pd.DataFrame) -> pd.DataFrame:
-        nodes = np.union1d(knot.node, knot.other)
-        rows, columns = np.searchsorted(nodes, knot.node), np.searchsorted(nodes, knot.other)
-        known = np.bincount(rows, knot.weight * ~knot.is_open, len(nodes))
-        weights = np.zeros((len(nodes), len(nodes)))
-        np.add.at(weights, (rows, columns), knot.weight * knot.is_open)
-        reached = known > 0
-        while (further := ~reached & (weights @ reached > 0)).any():
-            reached |= further
-        # Start with every reached node at its cap, and release those that fall short of it.
-        shares, free = reached.astype(float), np.zeros(len(nodes), bool)
-        while (short := reached & ~free & (known + weights @ shares < 1 - _PRECISION)).any():
-            free |= short
-            system = np.eye(free.sum()) - weights[np.ix_(free, free)]
-            shares[free] = np.linalg.solve(system, (known + weights @ (reached & ~free))[free])
-        return pd.DataFrame({"node": nodes, "flow": shares.clip(_SMALLEST_SHARE, 1)})[reached]
-
-    links = terms.frame.where(_is_open()).selectExpr("node AS a", "parent AS b")
-    members, size = materialize(connected_components(links), "knots")
-    placed = lookup_join(terms.frame, members, ["node"], "left", byte_size=size)
-    small = placed.groupBy("component").count().where(F.col("count") <= _MOST_TERMS_TO_SOLVE)
-    marked = lookup_join(placed, small, ["component"], "left")
-    solved = (
-        marked.where(F.isnotnull("count"))
-        .withColumns({"other": F.coalesce("parent", "node"), "is_open": _is_open()})
-        .groupBy("component")
-        .applyInPandas(solve, "node bigint, flow double")
-        .withColumn("weight", F.col("flow"))
-    )
-    unsolved = marked.where(F.isnull("count")).select(*terms.frame.columns)
-    return unsolved.unionByName(solved, allowMissingColumns=True)

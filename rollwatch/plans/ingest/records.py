@@ -3,19 +3,14 @@
 The refresh works on the folder; history, screening and reports work on the table.
 """
 
-from collections import defaultdict
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwatch.errors import SnapshotError
 from rollwatch.feed import FEED_FIELDS
 from rollwatch.functions.dates import date_in_name
-from rollwatch.operators.columns import normalize_columns
-from rollwatch.sources.files import FileSystem, literal_path
-from rollwatch.sources.landing import list_snapshots, source_snapshot_name, write_snapshots
-from rollwatch.sources.text_csv import read_header, text_csv_reader
+from rollwatch.operators.columns import normalize_columns, stack_by_name
+from rollwatch.sources.files import FileSystem
+from rollwatch.sources.landing import list_snapshots, read_snapshot, write_snapshots
 
 
 def land_records(records: DataFrame, landing: str) -> list[str]:
@@ -28,24 +23,14 @@ def land_records(records: DataFrame, landing: str) -> list[str]:
 def landed_records(spark: SparkSession, landing: str, prefix: str) -> DataFrame:
     """The record table of every snapshot under ``prefix``; a field it lacks is null.
 
-    Snapshots that share a header are read in one scan. ``record_id`` is unique and rises
-    within each part file, but is stable only once the result has been stored.
+    An empty file has no records, and a malformed one fails the job. ``record_id`` is unique,
+    but stable only once the result has been stored.
     """
     files = FileSystem(spark, landing)
-    paths_by_header = defaultdict(list)
-    for (path,) in list_snapshots(spark, landing, prefix).select("path").collect():
-        if any(files.data_files(path)):
-            paths_by_header[tuple(read_header(spark, path))].append(literal_path(path))
-    if not paths_by_header:
-        raise SnapshotError(f"No snapshot with any content in {landing} starts with {prefix!r}")
-    file_name = source_snapshot_name(files.absolute(landing)).alias("file_name")
-    scans = []
-    for header, paths in paths_by_header.items():
-        rows = normalize_columns(text_csv_reader(spark, list(header), multiline=True).load(paths))
-        fields = [
-            (F.coalesce(name, F.lit("")) if name in rows.columns else F.lit(None).cast("string"))
-            for name in FEED_FIELDS
-        ]
-        scans.append(rows.select(file_name, *fields).toDF("file_name", *FEED_FIELDS))
-    records = reduce(DataFrame.union, scans)
+    snapshots = (
+        normalize_columns(read_snapshot(spark, path)).withColumn("file_name", F.lit(name))
+        for name, path, _ in list_snapshots(spark, landing, prefix).collect()
+        if any(files.data_files(path))
+    )
+    records = stack_by_name(spark, snapshots, dict.fromkeys(["file_name", *FEED_FIELDS], "string"))
     return records.select(F.monotonically_increasing_id().alias("record_id"), "*")

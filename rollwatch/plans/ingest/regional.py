@@ -5,7 +5,6 @@ import logging
 import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,6 +16,7 @@ from rollwatch.functions.dates import feed_date
 from rollwatch.functions.headers import distinct_names
 from rollwatch.functions.npi import is_usable_npi
 from rollwatch.functions.rows import computed_once
+from rollwatch.operators.columns import stack_by_name
 from rollwatch.plans.ingest.downloads import (
     download_verdicts,
     land_downloads,
@@ -106,15 +106,15 @@ def refresh_feeds(
 
 def refreshed_rows(spark: SparkSession, outcomes: list[FeedOutcome]) -> DataFrame:
     """The columns that matter for screening from all refreshed feeds; null where one lacks them."""
-    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in _COMMON_COLUMNS.items()]
-    tables = [spark.range(0).select(*nulls)]
-    for outcome in outcomes:
-        if outcome.failure is None:
-            # The lookup's column has a suffix if the feed brings one of the same name.
-            table = spark.table(outcome.table).withColumnRenamed("ssa_num_y", "ssa_num")
-            table = table.withColumn("feed_prefix", F.lit(outcome.feed_prefix))
-            tables.append(table.select(*(c for c in table.columns if c in _COMMON_COLUMNS)))
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+    tables = (
+        spark.table(outcome.table)
+        # The lookup's column has a suffix if the feed brings one of the same name.
+        .withColumnRenamed("ssa_num_y", "ssa_num")
+        .withColumn("feed_prefix", F.lit(outcome.feed_prefix))
+        for outcome in outcomes
+        if outcome.failure is None
+    )
+    return stack_by_name(spark, tables, _COMMON_COLUMNS)
 
 
 def newest_headers(downloads: DataFrame) -> DataFrame:

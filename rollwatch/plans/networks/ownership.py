@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.operators.joins import lookup_join
-from rollwatch.operators.paths import nearest_sources, source_shares
+from rollwatch.operators.paths import nearest_sources
+from rollwatch.operators.shares import source_shares
 from rollwatch.plans.snapshots import listed_npis
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rollwatch.functions.dates import feed_date
 from rollwatch.functions.npi import is_usable_npi
+from rollwatch.functions.rows import one_row_each
 from rollwatch.operators.spans import SpanIndex, merge_spans
 
 
@@ -12,12 +13,9 @@ def exclusion_spans(rows: DataFrame, *columns: str) -> DataFrame:
 
     Waivers do not shorten a span: they hold for one state or program only.
     """
-    return rows.where(is_usable_npi("npi")).select(
-        "npi",
-        *columns,
-        feed_date("excldate").alias("span_start"),
-        feed_date("reindate").alias("span_end"),
-    )
+    # As the output of a generator, the dates are parsed once however they are filtered later.
+    span = one_row_each({"span_start": feed_date("excldate"), "span_end": feed_date("reindate")})
+    return rows.where(is_usable_npi("npi")).select("npi", *columns, span)
 
 
 def excluded_periods(listed: DataFrame) -> SpanIndex:

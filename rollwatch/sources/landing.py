@@ -9,8 +9,7 @@ that a rerun replaces is kept under ``_replaced`` as a record of what was there.
 import re
 from collections.abc import Iterable
 from datetime import date
-from pathlib import PurePosixPath
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -43,15 +42,6 @@ def snapshot_path(landing: str, name: str) -> str:
     return f"{landing}/{_escaped(name)}"
 
 
-def source_snapshot_name(absolute_landing: str) -> Column:
-    """For a row read from the landing folder, the name of the snapshot that it came from."""
-    depth = len(PurePosixPath(urlsplit(quote(absolute_landing, safe=":/")).path).parts)
-    path = F.parse_url("_metadata.file_path", F.lit("PATH"))
-    entry = F.split_part(path, F.lit("/"), F.lit(depth + 1))
-    # The path is a URI, so the entry's own escapes are escaped once more.
-    return _unescaped(_unescaped(entry))
-
-
 def write_snapshot(
     frame: DataFrame, landing: str, prefix: str, snapshot_date: date | None = None
 ) -> str:
@@ -160,10 +150,6 @@ def _escaped(name: str) -> str:
     return re.sub(r"^[_.]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=" "))
 
 
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
 def _with_slot(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_SLOT, F.hex("file_name")).drop("file_name")
 

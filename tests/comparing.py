@@ -1,8 +1,6 @@
 """Comparing a Spark result with expected rows or with a DuckDB statement."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -58,9 +56,8 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    """What ``explain`` prints, without going through the standard output that threads share."""
+    return frame._jdf.queryExecution().simpleString()
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:

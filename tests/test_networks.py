@@ -8,7 +8,7 @@ from itertools import combinations, pairwise, permutations
 import numpy as np
 import pytest
 
-from rollwatch.operators import paths
+from rollwatch.operators import paths, shares
 from rollwatch.operators.components import connected_components
 from rollwatch.operators.diffusion import diffuse
 from rollwatch.plans.networks import queries
@@ -30,15 +30,15 @@ def clusters_of(links):
 
 
 def least_shares(edges, sources):
-    shares = {}
+    held = {}
     while True:
         sums = defaultdict(float)
         for parent, node, weight in edges:
-            if node not in sources and (parent in sources or parent in shares):
-                sums[node] += weight * shares.get(parent, 1.0)
-        previous, shares = shares, {node: min(1.0, total) for node, total in sums.items()}
-        if shares == previous:
-            return shares
+            if node not in sources and (parent in sources or parent in held):
+                sums[node] += weight * held.get(parent, 1.0)
+        previous, held = held, {node: min(1.0, total) for node, total in sums.items()}
+        if held == previous:
+            return held
 
 
 def solved_scores(weights, marked):
@@ -62,7 +62,8 @@ def few_passes(monkeypatch):
         assert len(labels) <= 15
         return write(rows, label)
 
-    monkeypatch.setattr(paths, "materialize", counted_write)
+    for operator in (paths, shares):
+        monkeypatch.setattr(operator, "materialize", counted_write)
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
@@ -110,7 +111,7 @@ def test_shares_reach_the_limit_of_slow_cycles_in_few_passes(spark, few_passes):
             for a, b in rng.sample([*permutations(range(800, 820), 2)], 45)
         ),
     ]
-    found = paths.source_shares(
+    found = shares.source_shares(
         frame(spark, EDGE_SCHEMA, edges), frame(spark, "node bigint", [(0,)])
     )
     assert_rows(found, least_shares(edges, {0}).items())
@@ -118,7 +119,7 @@ def test_shares_reach_the_limit_of_slow_cycles_in_few_passes(spark, few_passes):
 
 def test_a_share_too_small_for_a_double_still_counts(spark):
     edges = frame(spark, EDGE_SCHEMA, [(*pair, 1e-100) for pair in pairwise(range(6))])
-    found = paths.source_shares(edges, frame(spark, "node bigint", [(0,)])).collect()
+    found = shares.source_shares(edges, frame(spark, "node bigint", [(0,)])).collect()
     assert sorted(node for node, share in found if share > 0) == [1, 2, 3, 4, 5]
 
 
@@ -133,11 +134,15 @@ def test_diffusion_solves_paths_stars_and_unmarked_islands(spark):
 
 
 @pytest.fixture(params=["odd", "sample"])
-def data_dir(request, odd_dir, sample_data):
-    return odd_dir if request.param == "odd" else str(sample_data / "sf0.001")
+def setting(request, spark, shuffling_spark, odd_dir, sample_data):
+    """A session and a data folder; the odd rows go through the joins meant for large graphs."""
+    if request.param == "odd":
+        return shuffling_spark, odd_dir
+    return spark, str(sample_data / "sf0.001")
 
 
-def test_parties_are_the_clusters_of_shared_keys(spark, data_dir):
+def test_parties_are_the_clusters_of_shared_keys(setting):
+    spark, data_dir = setting
     keyed = sql_rows(
         data_dir,
         """SELECT record_id, [record_id::TEXT], [usable_npi, 'npi'],
@@ -150,7 +155,8 @@ def test_parties_are_the_clusters_of_shared_keys(spark, data_dir):
     assert_rows(queries.resolve_parties(spark, data_dir), expected)
 
 
-def test_excluded_shares_are_the_least_solution(spark, data_dir, few_passes):
+def test_excluded_shares_are_the_least_solution(setting, few_passes):
+    spark, data_dir = setting
     stakes = sql_rows(
         data_dir,
         """SELECT owner_id, owned_id,
@@ -165,7 +171,7 @@ def test_excluded_shares_are_the_least_solution(spark, data_dir, few_passes):
     assert_rows(queries.excluded_ownership_share(spark, data_dir), expected.items())
 
 
-def test_proximity_solves_the_network_of_shared_claims(spark, odd_dir):
+def test_proximity_solves_the_network_of_shared_claims(shuffling_spark, odd_dir):
     weights = Counter()
     for claim in sql_rows(
         odd_dir, "SELECT billing_npi, rendering_npi, ordering_npi FROM unique_claims"
@@ -173,7 +179,8 @@ def test_proximity_solves_the_network_of_shared_claims(spark, odd_dir):
         usable = {npi for npi in claim if re.fullmatch("[0-9]{10}", npi or "") and int(npi)}
         weights.update(combinations(sorted(usable), 2))
     listed = {npi for (npi,) in sql_rows(odd_dir, "SELECT npi FROM listed")}
-    assert_rows(queries.referral_proximity(spark, odd_dir), solved_scores(weights, listed))
+    proximity = queries.referral_proximity(shuffling_spark, odd_dir)
+    assert_rows(proximity, solved_scores(weights, listed))
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement returns the same columns and rows as it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,7 +9,7 @@ from rollwatch import SnapshotError
 from rollwatch.duckdb_sql import equivalent_sql
 from rollwatch.plans.screening import queries as screening
 from rollwatch.query_index import AREAS, queries_of
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = {name: query for name, query in queries_of(*AREAS).items() if equivalent_sql(query)}
 JOIN_HEAVY = [*queries_of(screening), "duplicate_records", "land_dated_snapshots"]
@@ -32,7 +33,9 @@ def comparisons(request, spark, shuffling_spark, odd_dir, empty_dir, sample_data
 
     def compare(name, data):
         query, (session, data_dir) = QUERIES[name], settings[data]
-        return assert_matches_sql(query(session, data_dir), equivalent_sql(query), data_dir)
+        result = query(session, data_dir)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+        return assert_matches_sql(result, equivalent_sql(query), data_dir)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
@@ -54,3 +57,11 @@ def test_query_matches_its_statement(comparisons, name, data):
 def test_a_refresh_without_any_snapshot_fails(spark, empty_dir):
     with pytest.raises(SnapshotError, match="No snapshot"):
         QUERIES["refresh_exclusion_list"](spark, empty_dir)
+
+
+def test_a_report_scans_only_the_newest_file_and_its_own_columns(spark, sample_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(QUERIES["exclusions_by_authority"](session, str(sample_data / "sf0.001")))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(file_name,feed", plan)
+    assert "struct<file_name:string,busname:string,excltype:string,excldate:string>" in plan
