@@ -79,8 +79,10 @@ class Facts:
         if fits_broadcast(facts.sparkSession, byte_size):
             dimension = F.broadcast(dimension)
         else:
-            # A salt that depends only on the row sends it to the same place when a task is retried.
-            salt = F.pmod(F.hash(*map(quoted, facts.columns)), self._salt_count)
+            # Unlike a random number this is the same when a task is retried, and thanks to
+            # the partition id it also separates exact copies of a row.
+            origin = F.hash(F.spark_partition_id(), *map(quoted, facts.columns))
+            salt = F.pmod(origin, self._salt_count)
             every_salt = F.explode(F.sequence(F.lit(0), self._salt_count - 1))
             facts, keys = facts.withColumn("_salt", computed_once(salt)), [*keys, "_salt"]
             dimension = dimension.withColumn("_salt", every_salt)

@@ -1,10 +1,5 @@
-"""Exact joins on similar text that never compare all pairs.
+"""An exact join on trigram similarity that never compares all pairs."""
 
-Each derives keys of which any two similar texts must share one, joins on those keys, and
-then measures only the candidates.
-"""
-
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -17,60 +12,6 @@ from rollwatch.sources.workspace import materialize
 _MOST_TRIGRAMS_FOR_PAIRS = 128
 
 
-def edit_distance_pairs(
-    left: DataFrame, right: DataFrame, block: Sequence[str], max_edits: int
-) -> DataFrame:
-    """All distinct pairs of ``text`` values with equal ``block`` and at most ``max_edits`` edits.
-
-    Returns the block, ``left_text``, ``right_text`` and ``edit_distance``. A right text is
-    cut into one piece more than there are edits, so one piece survives in the left text,
-    at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). A large block
-    therefore falls apart into small ones.
-    """
-    piece_count = max_edits + 1
-
-    def piece_key(text: str, length: Column, shift: Column) -> Column:
-        start, end = (F.floor(length * (F.col("piece") + at) / piece_count) for at in (0, 1))
-        piece = F.substring(text, (start + shift + 1).cast("int"), (end - start).cast("int"))
-        return F.xxhash64(length, "piece", piece).alias("piece_key")
-
-    pieces = (
-        right.select(*block, F.col("text").alias("right_text"))
-        .distinct()
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
-        .select(*block, "right_text", piece_key("right_text", F.length("right_text"), F.lit(0)))
-    )
-    right_length = F.length("left_text") - F.col("growth")
-    probes = (
-        left.select(*block, F.col("text").alias("left_text"))
-        .distinct()
-        .select("*", _piece_placements(max_edits))
-        .select(*block, "left_text", piece_key("left_text", right_length, F.col("shift")))
-    )
-    distance = F.levenshtein("left_text", "right_text", max_edits).alias("edit_distance")
-    return (
-        lookup_join(probes, pieces, [*block, "piece_key"])
-        .select(*block, "left_text", "right_text", distance)
-        .where(F.col("edit_distance") >= 0)
-        .distinct()
-    )
-
-
-def _piece_placements(max_edits: int) -> Column:
-    """Where a surviving piece can lie in a text that is ``growth`` characters longer.
-
-    Some piece has no more edits before it than pieces before it, and likewise after it.
-    """
-    placements = [
-        f"({growth}, {piece}, {shift})"
-        for growth in range(-max_edits, max_edits + 1)
-        for piece in range(max_edits + 1)
-        for shift in range(-piece, piece + 1)
-        if abs(growth - shift) <= max_edits - piece
-    ]
-    return F.inline(F.expr(f"array({', '.join(placements)})")).alias("growth", "piece", "shift")
-
-
 def trigram_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """All distinct pairs of ``text`` values whose trigram sets reach a Jaccard similarity.
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rollwatch.functions.identity import MATCH_RULES, identity_keys
 from rollwatch.functions.text import plain
 from rollwatch.operators.columns import coerce_dates
+from rollwatch.operators.edit_distance import edit_distance_pairs
 from rollwatch.operators.joins import lookup_join
-from rollwatch.operators.similarity import edit_distance_pairs, trigram_pairs
+from rollwatch.operators.trigrams import trigram_pairs
 from rollwatch.plans.snapshots import SnapshotSeries
 
 
@@ -60,6 +61,7 @@ def near_name_matches(listed: DataFrame, providers: DataFrame, max_edits: int =
     enrolled = _people(providers, "provider_id")
     excluded = _people(coerce_dates(listed, ["dob"]), "record_id")
     pairs = edit_distance_pairs(enrolled, excluded, ["dob"], max_edits)
+    # Distinct names were matched; now each stands for all the records and providers that bear it.
     for side, people in (("right_text", excluded), ("left_text", enrolled)):
         pairs = lookup_join(people.withColumnRenamed("text", side), pairs, ["dob", side])
     return pairs.select("provider_id", "record_id", "edit_distance")

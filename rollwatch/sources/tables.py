@@ -148,4 +148,6 @@ def publish_table(
     (folder,) = table.folders()
     view = ".".join(map(quoted, name.split(".")))
     rows = f"parquet.{quoted(literal_path(folder))}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {rows}")
+    # CREATE OR REPLACE would drop the view first, and leave readers without it for a moment.
+    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {rows}")

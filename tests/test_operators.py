@@ -9,10 +9,11 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from rollwatch.operators.edit_distance import edit_distance_pairs
 from rollwatch.operators.joins import fits_broadcast, lookup_join
 from rollwatch.operators.ranking import with_overall_rank
-from rollwatch.operators.similarity import edit_distance_pairs, trigram_pairs
 from rollwatch.operators.spans import SpanIndex, earliest_cover, merge_spans
+from rollwatch.operators.trigrams import trigram_pairs
 from tests.building import frame
 from tests.comparing import assert_rows, plan_of
 
@@ -48,12 +49,12 @@ def test_a_small_dimension_leaves_the_facts_where_they_are(spark):
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_hot_key_is_spread_over_tasks_without_losing_a_row(spark, hot_key):
+def test_copies_of_a_hot_key_are_spread_over_tasks_and_none_is_lost(spark, hot_key):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     key = F.when(F.col("id") < 20_000, F.lit(hot_key)).otherwise(F.col("id"))
-    facts = session.range(30_000).withColumn("key", key)
+    facts = session.range(30_000, numPartitions=60).select(key.alias("key"))
     dimension = session.range(25_000).selectExpr("id AS key", "id AS copy")
     joined = lookup_join(facts, dimension, ["key"], "left")
     per_task = joined.groupBy(F.spark_partition_id()).agg(
@@ -142,13 +143,13 @@ def text_pairs(alphabet, lengths, most_edits):
     ]
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_no_pair_within_the_edit_distance_is_missed(spark, max_edits):
-    sides = text_pairs("ABÑ\U0001f600", [*range(13)] * 3, lambda text: 3)
+@pytest.mark.parametrize(("max_edits", "group_size"), [(2, 200), (2, 2), (1, 0), (3, 60)])
+def test_no_pair_within_the_edit_distance_is_missed(spark, max_edits, group_size):
+    sides = text_pairs("ABÑ\U0001f600", [*range(20)] * 2, lambda text: 3)
     left, right = (frame(spark, "block int, text string", product([1], side)) for side in sides)
     distances = ((1, a, b, edit_distance(a, b)) for a, b in product(*map(set, sides)))
     expected = [pair for pair in distances if pair[-1] <= max_edits]
-    assert_rows(edit_distance_pairs(left, right, ["block"], max_edits), expected)
+    assert_rows(edit_distance_pairs(left, right, ["block"], max_edits, group_size), expected)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(11, 20)])
