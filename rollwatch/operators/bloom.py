@@ -28,9 +28,8 @@ def store_filter(rows: DataFrame, column: str, table: StoredTable) -> None:
     values = materialize(rows.select(column).dropna().distinct(), "filter_values").frame
     shard_count = max(1, math.ceil(values.count() * _BITS_PER_VALUE / _SHARD_BITS))
     positions = values.select(
-        _shard(column, shard_count).alias("shard"), F.explode(
-            F.array(*_positions(column))
-        ).alias("at")
+        _shard(column, shard_count).alias("shard"),
+        F.explode(F.array(*_positions(column))).alias("at"),
     )
     set_bits = positions.select(
         "shard", F.shiftright("at", 6).alias("word"), F.expr("shiftleft(1L, at % 64)").alias("bits")

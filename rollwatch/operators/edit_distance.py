@@ -10,7 +10,7 @@ divided again.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.operators.joins import lookup_join
@@ -34,26 +34,24 @@ def edit_distance_pairs(
     for division in range(_MOST_DIVISIONS + 1):
         entries, entry_bytes = materialize(entries, "entries")
         large = entries.groupBy(*keys).count().where(F.col("count") > group_size).select(*keys)
+        texts = entries.drop("rest")
         if division == _MOST_DIVISIONS or large.isEmpty():
-            candidates.append(
-                lookup_join(probes, entries.drop("rest"), keys, byte_size=entry_bytes)
-            )
+            candidates.append(lookup_join(probes, texts, keys, byte_size=entry_bytes))
             break
         large, size = materialize(large, "large_groups")
-        small = lookup_join(entries.drop("rest"), large, keys, "left_anti", byte_size=size)
-        candidates.append(lookup_join(probes, small, keys, byte_size=entry_bytes))
-        probes, entries = (
-            lookup_join(
-                side, large, keys, "left_semi", byte_size=size
-            ) for side in (probes, entries)
-        )
-        probes = _cut(materialize(probes, "probes").frame, _placements(max_edits), max_edits)
+        in_small_groups = lookup_join(texts, large, keys, "left_anti", byte_size=size)
+        candidates.append(lookup_join(probes, in_small_groups, keys, byte_size=entry_bytes))
+        probes = materialize(lookup_join(probes, large, keys, byte_size=size), "probes").frame
+        probes = _cut(probes, _placements(max_edits), max_edits)
+        entries = lookup_join(entries, large, keys, byte_size=size)
         entries = _cut(entries, [(0, piece, 0) for piece in range(max_edits + 1)], max_edits)
-    distance = F.levenshtein("left_text", "right_text", max_edits).alias("edit_distance")
-    measured = reduce(DataFrame.unionByName, candidates).select(
-        *block, "left_text", "right_text", distance
+    return (
+        reduce(DataFrame.unionByName, candidates)
+        .select(*block, "left_text", "right_text")
+        .withColumn("edit_distance", F.levenshtein("left_text", "right_text", max_edits))
+        .where(F.col("edit_distance") >= 0)
+        .distinct()
     )
-    return measured.where(F.col("edit_distance") >= 0).distinct()
 
 
 def _undivided(texts: DataFrame, block: Sequence[str], name: str) -> DataFrame:
@@ -79,11 +77,11 @@ def _cut(texts: DataFrame, placements: list[tuple[int, int, int]], max_edits: in
     """One row per text and placement, with that piece moved from its ``rest`` to its ``group``."""
     each = F.inline(F.expr(f"array({', '.join(map(str, placements))})"))
     length = F.length("rest") - F.col("growth")
-    start, end = (
-        (
-            length * (F.col("piece") + at) / (max_edits + 1)
-        ).cast("int") + F.col("shift") for at in (0, 1)
-    )
+
+    def start_of(number: Column) -> Column:
+        return (length * number / (max_edits + 1)).cast("int") + F.col("shift")
+
+    start, end = start_of(F.col("piece")), start_of(F.col("piece") + 1)
     piece = F.substring("rest", start + 1, end - start)
     moved = {
         "group": F.xxhash64("group", length, "piece", piece),

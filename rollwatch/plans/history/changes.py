@@ -1,5 +1,7 @@
 """What changed between snapshots, listing by listing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,14 +12,18 @@ from rollwatch.plans.snapshots import SnapshotSeries
 CHURN_KINDS = ("new", "returned", "changed", "unchanged", "removed")
 
 
-def sightings(series: SnapshotSeries) -> DataFrame:
+def sightings(series: SnapshotSeries, pack: Callable[..., Column] = F.struct) -> DataFrame:
     """One row per listing and snapshot: its last ``record_id`` and that record's ``details``.
 
-    Repeats are merged before the shuffle, so a window over a listing afterwards holds at
-    most one row per snapshot.
+    ``pack`` makes one column of the detail fields. Repeats are merged before the shuffle,
+    so a window over a listing afterwards holds at most one row per snapshot.
     """
-    keys = [*LISTING_FIELDS, "previous_date", "snapshot_date", "next_date"]
-    return series.rows().groupBy(*keys).agg(F.max(_record()).alias("last")).select(*keys, "last.*")
+    details = F.max_by(pack(*DETAIL_FIELDS), "record_id").alias("details")
+    return (
+        series.rows()
+        .groupBy(*LISTING_FIELDS, "previous_date", "snapshot_date", "next_date")
+        .agg(F.max("record_id").alias("record_id"), details)
+    )
 
 
 def newest_changes(series: SnapshotSeries) -> DataFrame:
@@ -26,13 +32,14 @@ def newest_changes(series: SnapshotSeries) -> DataFrame:
     Only the last two snapshots are read, and one aggregation takes the place of a join.
     """
     is_newest = F.isnull("next_date")
+    record = F.struct("record_id", F.struct(*DETAIL_FIELDS).alias("details"))
     sides = (
         series.last(2)
         .rows()
         .groupBy(*LISTING_FIELDS)
         .agg(
-            F.max(F.when(~is_newest, _record())).alias("old"),
-            F.max(F.when(is_newest, _record())).alias("new"),
+            F.max(F.when(~is_newest, record)).alias("old"),
+            F.max(F.when(is_newest, record)).alias("new"),
         )
     )
     old, new = F.col("old.details"), F.col("new.details")
@@ -58,7 +65,8 @@ def churn_counts(series: SnapshotSeries) -> DataFrame:
         .otherwise("unchanged")
     )
     stays = F.lead("snapshot_date").over(by_date).eqNullSafe(F.col("next_date"))
-    judged = sightings(series).withColumns(
+    # Only whether the details changed matters here, so their hash is all that is shuffled.
+    judged = sightings(series, pack=F.xxhash64).withColumns(
         {"arrival": arrival, "removed_on": F.when(~stays, F.col("next_date"))}
     )
     events = judged.select(
@@ -96,7 +104,3 @@ def altered_values(series: SnapshotSeries) -> DataFrame:
             "new_value",
         )
     )
-
-
-def _record() -> Column:
-    return F.struct("record_id", F.struct(*DETAIL_FIELDS).alias("details"))

@@ -9,7 +9,7 @@ that a rerun replaces is kept under ``_replaced`` as a record of what was there.
 import re
 from collections.abc import Iterable
 from datetime import date
-from urllib.parse import quote, unquote
+from urllib.parse import quote, unquote, unquote_plus
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -73,7 +73,9 @@ def write_raw_snapshots(lines: DataFrame, landing: str, most_parts: int) -> list
     # Hashing could send two parts of one snapshot to the same task, and so into one file.
     task = F.pmod(F.hash("file_name").cast("long") + F.col("part"), tasks).cast("int")
     ordered = _with_slot(lines.repartitionById(tasks, task)).sortWithinPartitions(_SLOT, "position")
-    return _land_slots(spark, ordered.select(_SLOT, "line_text").write.format("text"), landing)
+    # A file that Spark began by itself after so many lines would lack the header.
+    writer = ordered.select(_SLOT, "line_text").write.format("text").option("maxRecordsPerFile", 0)
+    return _land_slots(spark, writer, landing)
 
 
 def write_empty_snapshots(
@@ -151,7 +153,7 @@ def _escaped(name: str) -> str:
 
 
 def _with_slot(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_SLOT, F.hex("file_name")).drop("file_name")
+    return rows.withColumn(_SLOT, F.url_encode("file_name")).drop("file_name")
 
 
 def _land_slots(spark: SparkSession, writer: DataFrameWriter, landing: str) -> list[str]:
@@ -160,7 +162,8 @@ def _land_slots(spark: SparkSession, writer: DataFrameWriter, landing: str) -> l
     with files.staging(landing) as staged:
         writer.partitionBy(_SLOT).save(staged)
         for folder in files.names(staged, f"{_SLOT}="):
-            name = bytes.fromhex(folder.removeprefix(f"{_SLOT}=")).decode("utf-8")
+            # The writer has escaped the slot once more to make a folder name of it.
+            name = unquote_plus(unquote(folder.removeprefix(f"{_SLOT}=")))
             _put_in_place(files, f"{staged}/{folder}", landing, name)
             landed.append(name)
     return landed

@@ -18,6 +18,8 @@ CHAIN_NPI = "1234567893"
 NPIS = [CHAIN_NPI, "0000000001", *(f"90000000{number}" for number in range(10, 40))]
 BAD_NPIS = [None, "", "0000000000", "123", f"{CHAIN_NPI}\n", f" {CHAIN_NPI}", "１２３４５６７８９３"]
 BAD_DATES = [None, "", "00000000", "20230229", "2020-01-01", "199934", "99991231", "20200101\n"]
+# Days on which exclusions start or end, a year has passed, or a snapshot is dated.
+EDGE_DAYS = ["20230101", "20230601", "20240101", "20240115", "20240301", "20240501"]
 VOCABULARY = {
     "lastname": ["Ames", " AMES ", "AIMES", "Núñez", "NUÑEZ", "NA", "NULL", "B", " ", "", "", None],
     "firstname": ["Jo", "JO ", "OJ", "Joe", "Zoë", "C", "", None],
@@ -102,11 +104,8 @@ def _record(rng: random.Random) -> dict:
 
 
 def _day(rng: random.Random) -> date:
-    edges = [date(2023, 1, 1), date(2023, 6, 1), date(2024, 1, 1), date(2024, 1, 15)]
     if rng.random() < 0.4:
-        return rng.choice(
-            [*edges, date(2024, 3, 1), date(2024, 5, 1)]
-        ) + timedelta(rng.randint(-1, 1))
+        return date.fromisoformat(rng.choice(EDGE_DAYS)) + timedelta(rng.randint(-1, 1))
     return date(2021, 1, 1) + timedelta(rng.randrange(1600))
 
 

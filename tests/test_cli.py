@@ -1,4 +1,4 @@
-"""The command line."""
+"""The command line. The feed row and its provider number are made up."""
 
 import pytest
 
@@ -15,12 +15,11 @@ def run(command, *arguments, **options):
 
 
 def test_refresh_takes_its_lookup_and_date_columns_and_reports_failure(spark, tmp_path, caplog):
-    (tmp_path / "lookup.tsv").write_text("9(a)\tsecond citation\tprose\n")
+    lookup = tmp_path / "lookup.tsv"
+    lookup.write_text("9(a)\tsecond citation\tprose\n")
     (tmp_path / "list_20240101.csv").write_text(FEED)
     options = {"landing": tmp_path, "prefix": "list", "table": "from_command_line"}
-    assert run(
-        "refresh", "--date-columns", "dob", authorities=tmp_path / "lookup.tsv", **options
-    ) == 0
+    assert run("refresh", "--date-columns", "dob", authorities=lookup, **options) == 0
     (tmp_path / "list_20240201.csv").write_text("")
     assert run("refresh", **options) == 1
     assert "list_20240201.csv is empty" in caplog.text

@@ -11,7 +11,8 @@ HEADER = "Name,DOB,EXCLTYPE,EXCLDATE,REINDATE,WAIVERDATE,WVRSTATE"
 
 
 def inputs(spark, downloads, texts):
-    return frame(spark, "downloads", downloads), frame(spark, "download_lines", line_rows(texts))
+    last_line_first = line_rows(texts)[::-1]
+    return frame(spark, "downloads", downloads), frame(spark, "download_lines", last_line_first)
 
 
 def test_the_last_good_download_of_a_day_lands_byte_for_byte(spark, tmp_path):

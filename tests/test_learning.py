@@ -139,9 +139,8 @@ def test_agreement_counts_equal_those_of_all_pairs(spark):
 
 
 def test_links_agree_with_the_provider_numbers_kept_from_them(spark, data_dir):
-    regional, listed = regional_records(
-        *load_downloads(spark, data_dir)
-    ), load_list(spark, data_dir)
+    regional = regional_records(*load_downloads(spark, data_dir))
+    listed = load_list(spark, data_dir)
     links = link_to_national_list(regional.withColumn("npi", F.lit("")), listed)
     linked = dict(links.select("line_id", "record_id").collect())
     assert len(linked) == regional.count()

@@ -71,9 +71,8 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     links = [*pairwise(range(60)), *((999, leaf) for leaf in range(900, 950)), (-1, -1)]
     links += [(rng.randrange(100, 200), rng.randrange(100, 200)) for _ in range(60)]
     found = defaultdict(set)
-    for node, component in connected_components(
-        frame(spark, "a bigint, b bigint", links)
-    ).collect():
+    components = connected_components(frame(spark, "a bigint, b bigint", links))
+    for node, component in components.collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == clusters_of(links)
 

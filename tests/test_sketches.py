@@ -45,9 +45,8 @@ def test_age_quantiles_stand_within_half_a_percent_of_their_place(spark, data_di
         row = estimates[day, code]
         assert row.record_count == len(ages)
         for name, share in AGE_QUANTILES.items():
-            first, last = math.floor(
-                (share - 0.005) * len(ages)
-            ), math.ceil((share + 0.005) * len(ages))
+            first = math.floor((share - 0.005) * len(ages))
+            last = math.ceil((share + 0.005) * len(ages))
             assert row[name] in ages[max(first - 1, 0) : last + 1]
 
 
@@ -83,9 +82,8 @@ def test_the_prefilter_misses_no_listed_claim_and_keeps_few_others(spark, data_d
 def test_a_filter_is_small_and_works_without_a_broadcast(shuffling_spark, tmp_path):
     members, table = 100_000, StoredTable(shuffling_spark, str(tmp_path))
     store_filter(shuffling_spark.range(members), "id", table)
-    assert sum(
-        path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()
-    ) < 3.3 * members
+    stored_bytes = sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file())
+    assert stored_bytes < 3.3 * members
     tested = with_filter_verdict(shuffling_spark.range(3 * members), "id", table, "maybe")
     passed = dict(tested.where("maybe").groupBy(F.col("id") < members).count().collect())
     assert passed[True] == members
