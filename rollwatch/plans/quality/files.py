@@ -36,19 +36,14 @@ def release_verdicts(
         .groupBy("feed", "file_name", "snapshot_date")
         .agg(F.sum("row_count").alias("row_count"))
     )
-    of_feed = Window.partitionBy("feed")
-    preceding = of_feed.orderBy("date_no").rangeBetween(-BASELINE_DATES, -1)
     rows, baseline = F.col("row_count"), F.col("baseline_count")
     verdict = (
         F.when(rows == 0, "empty")
         .when(100 * rows < LEAST_PERCENT_OF_BASELINE * baseline, "shrunk")
         .otherwise("ok")
     )
-    return (
-        files.withColumn("date_no", F.dense_rank().over(of_feed.orderBy("snapshot_date")))
-        .withColumn("baseline_count", F.max(rows).over(preceding))
-        .select("file_name", "snapshot_date", rows, baseline, verdict.alias("verdict"))
-    )
+    compared = files.join(_baselines(files), ["feed", "snapshot_date"])
+    return compared.select("file_name", "snapshot_date", rows, baseline, verdict.alias("verdict"))
 
 
 def identical_files(records: DataFrame) -> DataFrame:
@@ -96,3 +91,11 @@ def mix_drift(series: SnapshotSeries, columns: Sequence[str] = DRIFT_FIELDS) ->
         F.count_if(F.col("old") == 0).alias("new_values"),
         F.count_if(F.col("new") == 0).alias("lost_values"),
     )
+
+
+def _baselines(files: DataFrame) -> DataFrame:
+    """``baseline_count`` per feed and date, from a window over one row per date."""
+    of_feed = Window.partitionBy("feed")
+    preceding = of_feed.orderBy("snapshot_date").rowsBetween(-BASELINE_DATES, -1)
+    dates = files.groupBy("feed", "snapshot_date").agg(F.max("row_count").alias("longest"))
+    return dates.withColumn("baseline_count", F.max("longest").over(preceding))

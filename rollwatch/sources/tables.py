@@ -36,9 +36,8 @@ class StoredTable:
         self.spark = spark
         self._files = FileSystem(spark, path)
         self.path = self._files.absolute(path)
-        pointers = self._files.names(f"{self.path}/versions", "v")
-        self._version = max((int(name[1:].removesuffix(".json")) for name in pointers), default=0)
-        self._pointer = self._read_pointer()
+        self._version = 0
+        self._pointer: dict[str, Any] = {"schema": None, "folders": {}, "notes": {}}
 
     @property
     def exists(self) -> bool:
@@ -108,16 +107,18 @@ class StoredTable:
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
 
     def _current(self) -> dict[str, Any]:
-        while self._files.exists(self._pointer_path(self._version + 1)):
-            self._version += 1
-            self._pointer = self._read_pointer()
+        # Versions are numbered without gaps, so doubling strides find the last without a listing.
+        newest, stride = self._version, 1
+        while stride:
+            if self._files.exists(self._pointer_path(newest + stride)):
+                newest, stride = newest + stride, 2 * stride
+            else:
+                stride //= 2
+        if newest > self._version:
+            self._pointer = json.loads("".join(self._files.lines(self._pointer_path(newest))))
+            self._version = newest
         return self._pointer
 
-    def _read_pointer(self) -> dict[str, Any]:
-        if self._version == 0:
-            return {"schema": None, "folders": {}, "notes": {}}
-        return json.loads("".join(self._files.lines(self._pointer_path(self._version))))
-
     def _pointer_path(self, version: int) -> str:
         return f"{self.path}/versions/v{version:09d}.json"
 

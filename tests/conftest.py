@@ -11,6 +11,7 @@ from tests.odd_tables import odd_tables, write_tables
 def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(root / "shared"),
         "spark.sql.warehouse.dir": str(root / "warehouse"),

@@ -35,6 +35,14 @@ def test_parts_change_alone_and_readers_keep_their_version(spark, tmp_path):
     assert_rows(first_version, [(0,), (1,), (2,)])
 
 
+def test_a_table_opens_at_its_last_version(spark, tmp_path):
+    writer, reader = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    for step in range(6):
+        writer.append(spark.range(0), notes={"step": step})
+        assert StoredTable(spark, str(tmp_path)).notes == {"step": step}
+    assert reader.notes == {"step": 5}
+
+
 def test_publishing_replaces_rows_and_columns_under_one_name(spark):
     publish_table(spark.range(3), "default.republished")
     publish_table(spark.range(1).selectExpr("'x' AS `42_name`"), "default.republished")
