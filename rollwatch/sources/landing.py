@@ -23,7 +23,8 @@ from rollwatch.sources.large_csv import read_large_csv
 from rollwatch.sources.text_csv import check_quoting, read_text_csv, text_csv_writer
 
 _SLOT = "slot"
-_MOST_BLOCKS_FOR_ONE_TASK = 16
+# Splitting a file with line breaks is over ten times the work, so it needs many blocks to pay.
+_MOST_BLOCKS_FOR_ONE_TASK = 32
 
 
 def snapshot_name(prefix: str, snapshot_date: date) -> str:

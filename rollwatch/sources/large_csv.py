@@ -1,81 +1,110 @@
-"""Reading one very large CSV file in parallel although its values hold line breaks.
+"""Reading a very large CSV file in parallel although its values hold line breaks.
 
 Spark gives such a file to a single task, since a task that starts in the middle cannot
-know whether it is inside quotes. That is only a matter of whether the number of quotes
-before it is odd. So the file is read as plain lines in blocks, the quotes of each block
-are counted, and the lines are then put back together into records.
+know whether it is inside quotes. But a record of several lines begins and ends on a line
+with an odd number of quotes, and those lines take turns at it. So they are found block
+by block, and only the lines between them are shuffled to be put back together.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollwatch.functions.csv_records import split_record
+from rollwatch.errors import SnapshotError
+from rollwatch.functions.csv_records import is_well_quoted
 from rollwatch.functions.rows import computed_once
 from rollwatch.functions.text import occurrences
 from rollwatch.functions.windows import total_before
-from rollwatch.sources.files import literal_path
-from rollwatch.sources.text_csv import read_header
+from rollwatch.sources.files import FileSystem, literal_path
+from rollwatch.sources.text_csv import QUOTING, read_header
+from rollwatch.sources.workspace import materialize
 
 _BLOCK = ["file_path", "file_block_start"]
 
 
 def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The same rows as ``read_text_csv``, for the price of a shuffle but with no file read whole.
+    """The same rows as ``read_text_csv``, with no file read whole by one task.
 
-    Lines must end in a line feed, and no record may be longer than a block. A misquoted
-    record, or one with too many or too few fields, fails the action that reads it.
+    Lines must end in a line feed, and no record may span a whole block. A misquoted record,
+    or one with too many or too few fields, fails the action that reads it.
     """
     names = read_header(spark, path)
-    is_header, values = F.col("is_header"), F.col("values")
-    parsed = _records(spark, path).withColumn("values", computed_once(split_record("text")))
-    fits = F.when(is_header, values == F.lit(names)).otherwise(F.size(values) == len(names))
-    refusal = F.raise_error(F.concat(F.lit("MALFORMED_RECORD in "), "file_path"))
-    rows = parsed.where(F.when(fits, ~is_header).otherwise(refusal))
-    return rows.select(*(F.get(values, index).alias(name) for index, name in enumerate(names)))
+    for file, _ in FileSystem(spark, path).data_files(path):
+        if read_header(spark, file) != names:
+            raise SnapshotError(f"The parts of {path} have different headers")
+    text = F.col("text")
+    is_sound = ~text.contains('"') | is_well_quoted(text)
+    checked = F.when(is_sound, text).otherwise(F.raise_error(f"MALFORMED_RECORD in {path}"))
+    schema = ", ".join(f"field_{index} string" for index in range(len(names)))
+    fields = computed_once(F.from_csv(checked, schema, {**QUOTING, "mode": "FAILFAST"}))
+    rows = _records(spark, path).select(fields.alias("fields"))
+    return rows.select("fields.*").na.fill("").toDF(*names)
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``is_header`` and the ``text`` of every record that is not a blank line."""
+    """The ``text`` of every record but the headers and blank lines."""
     lines = _numbered_lines(spark, path)
-    is_whole = F.col("opens_record") & (F.col("quotes") % 2 == 0)
-    # A block's last record may run on into the next block, where its lines have number 0.
-    runs_on = F.col("record_no") == F.greatest("record_count", F.lit(1))
-    record = F.when(runs_on, F.array("block_end", F.lit(0))).otherwise(
-        F.array("file_block_start", "record_no")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "value")))
+    fragments = materialize(_fragments(_blocks(lines)), "csv_fragments").frame
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
     reunited = (
-        lines.where(~is_whole)
-        .groupBy("file_path", record)
-        .agg(
-            F.bool_or("is_header").alias("is_header"),
-            F.array_join(in_order["value"], "\n").alias("value"),
-        )
+        lines.join(fragments, "line_no")
+        .groupBy("file_path", "record_no")
+        .agg(F.array_join(in_order["value"], "\n").alias("value"), F.every("is_data").alias("keep"))
+        .where("keep")
     )
-    columns = ["file_path", "is_header", F.regexp_replace("value", r"\r\z", "").alias("text")]
-    one_line = lines.where(is_whole & ~F.col("value").isin("", "\r"))
-    return one_line.select(*columns).union(reunited.select(*columns))
+    single = lines.join(fragments, "line_no", "left_anti").where(~F.col("is_blank"))
+    text = F.rtrim("value", F.lit("\r")).alias("text")
+    return single.select(text).union(reunited.select(text))
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its block, and the number within the block of the record it belongs to."""
+    # Stored, because Spark cuts blocks by the cores it has: a second scan might number otherwise.
     lines = spark.read.text(literal_path(path), lineSep="\n").select(
         "value",
         *(f"_metadata.{name}" for name in _BLOCK),
-        F.expr("_metadata.file_block_start + _metadata.file_block_length").alias("block_end"),
         F.monotonically_increasing_id().alias("line_no"),
-        occurrences("value", '"').alias("quotes"),
+        F.col("value").isin("", "\r").alias("is_blank"),
+        (occurrences("value", '"') % 2 == 1).alias("is_turn"),
+    )
+    return materialize(lines, "csv_lines").frame
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block its lines with an odd number of quotes (``turns``), and the turns before it."""
+    line_no = F.col("line_no")
+    may_be_header = (F.col("file_block_start") == 0) & ~F.col("is_blank")
+    summary = lines.groupBy(*_BLOCK).agg(
+        F.min(line_no).alias("first"),
+        F.max(line_no).alias("last"),
+        F.min(F.when(may_be_header, line_no)).alias("header"),
+        F.sort_array(F.collect_list(F.when(F.col("is_turn"), line_no))).alias("turns"),
     )
-    blocks = lines.groupBy(*_BLOCK).agg(F.sum("quotes").alias("quotes"))
+    blocks = materialize(summary, "csv_blocks").frame
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    carried = blocks.select(*_BLOCK, total_before("quotes", in_file).alias("carried"))
-    block = Window.partitionBy(*_BLOCK)
-    quotes_before = F.col("carried") + total_before("quotes", block.orderBy("line_no"))
-    has_text = F.col("opens_record") & ~F.col("value").isin("", "\r")
-    return (
-        lines.join(carried, _BLOCK)
-        .withColumn("opens_record", quotes_before % 2 == 0)
-        .withColumn("record_no", F.count_if(has_text).over(block.orderBy("line_no")))
-        .withColumn("record_count", F.count_if(has_text).over(block))
-        .withColumn("is_header", (F.col("file_block_start") == 0) & (F.col("record_no") == 1))
+    counts = blocks.select(*_BLOCK, F.size("turns").alias("own")).withColumns(
+        {"earlier": total_before("own", in_file), "following": F.lead("own", 1, 0).over(in_file)}
+    )
+    ends_quoted = (F.col("earlier") + F.col("own")) % 2 == 1
+    unclosed = counts.where(ends_quoted & (F.col("following") == 0)).first()
+    if unclosed:
+        raise SnapshotError(f"{unclosed.file_path} has a malformed record: a quote never closes")
+    return blocks.join(counts, _BLOCK)
+
+
+def _fragments(blocks: DataFrame) -> DataFrame:
+    """The lines that are no data record by themselves: headers, and parts of a ``record_no``."""
+    starts_quoted = F.col("earlier") % 2 == 1
+    turns, index, start = F.col("turns"), F.col("index"), F.col("start")
+    bounds = F.when(starts_quoted, F.array_prepend(turns, F.col("first"))).otherwise(turns)
+    end = F.coalesce(F.get("bounds", index + 1), "last")
+    parts = (
+        blocks.withColumn("bounds", bounds)
+        .select("*", F.posexplode("bounds").alias("index", "start"))
+        .where(index % 2 == 0)
+        .select(
+            F.explode(F.sequence(start, end)).alias("line_no"),
+            F.shiftright(F.col("earlier") + index, 1).alias("record_no"),
+            (~start.eqNullSafe(F.col("header"))).alias("is_data"),
+        )
     )
+    headed = blocks.where(F.isnotnull("header"))
+    return parts.union(headed.select("header", F.lit(-1), F.lit(False)))

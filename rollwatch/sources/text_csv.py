@@ -17,10 +17,10 @@ from rollwatch.functions.csv_records import is_well_quoted
 from rollwatch.functions.text import occurrences
 from rollwatch.sources.files import FileSystem, literal_path
 
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

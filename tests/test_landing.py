@@ -15,9 +15,10 @@ from rollwatch.functions.csv_records import field_count, split_record
 from rollwatch.plans.ingest.records import land_records, landed_records
 from rollwatch.plans.snapshots import dated_records
 from rollwatch.sources.datasets import load
+from rollwatch.sources.large_csv import read_large_csv
 from rollwatch.sources.text_csv import is_malformed_csv
 from tests.building import frame
-from tests.comparing import assert_rows, plan_of, rows_of
+from tests.comparing import assert_rows, rows_of
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 awkward_text = st.text(alphabet='",\\\r\n\t #0aé\x00\U0001f600', max_size=6)
@@ -79,7 +80,7 @@ def test_a_file_from_a_spreadsheet_reads_as_text(spark, tmp_path, multiline):
 
 @pytest.fixture(scope="module")
 def small_blocks(spark):
-    """A session for which a file of 20 KB is too large for one task."""
+    """A session for which a file of 40 KB is too large for one task."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     return session
@@ -90,22 +91,23 @@ def test_a_large_file_with_line_breaks_is_read_in_blocks(
     small_blocks, tmp_path, line_end, encoding
 ):
     texts = ["".join(text) for text in product('",\r\né', repeat=4)]
-    rows = [(text, text[::-1]) for text in [*texts, "", "\n" * 500] * 2]
+    header = ["A,", "B" if line_end == "\r\n" else "B\nC"]
+    rows = [(text, text[::-1]) for text in [*texts, "", "\n" * 500] * 4]
     with open(tmp_path / "feed_20240101.csv", "w", newline="", encoding=encoding) as file:
-        csv.writer(file, lineterminator=line_end).writerows([("A,", "B"), (), *rows, ()])
+        csv.writer(file, lineterminator=line_end).writerows([(), header, (), *rows, ()])
     read, _ = read_latest(small_blocks, str(tmp_path), "feed")
-    assert "FileScan text" in plan_of(read)
-    assert read.columns == ["A,", "B"]
+    assert read.select(F.spark_partition_id()).distinct().count() > 8
+    assert read.columns == header
     assert_rows(read, rows)
 
 
-@pytest.mark.parametrize("record", ['1,"open', 'stray",2', "1", "1,2,3"])
+@pytest.mark.parametrize("record", ['1,"open', 'stray",2', 'a"b"c,2', "1", "1,2,3"])
 def test_a_large_file_is_read_as_strictly_as_a_small_one(small_blocks, tmp_path, record):
     # The record is corrupted on purpose for this test.
-    good = "1,2\n" * 2500
+    good = "1,2\n" * 400
     (tmp_path / "feed_20240101.csv").write_text(f"a,b\n{good}{record}\n{good}")
-    with pytest.raises(Exception, check=is_malformed_csv):
-        read_latest(small_blocks, str(tmp_path), "feed")[0].count()
+    with pytest.raises(Exception, match="(?i)malformed.record"):
+        read_large_csv(small_blocks, str(tmp_path)).collect()
 
 
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
