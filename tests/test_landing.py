@@ -80,9 +80,9 @@ def test_a_file_from_a_spreadsheet_reads_as_text(spark, tmp_path, multiline):
 
 @pytest.fixture(scope="module")
 def small_blocks(spark):
-    """A session for which a file of 40 KB is too large for one task."""
+    """A session for which a file of 200 KB is too large for one task."""
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "6000")
     return session
 
 
@@ -92,19 +92,20 @@ def test_a_large_file_with_line_breaks_is_read_in_blocks(
 ):
     texts = ["".join(text) for text in product('",\r\né', repeat=4)]
     header = ["A,", "B" if line_end == "\r\n" else "B\nC"]
-    rows = [(text, text[::-1]) for text in [*texts, "", "\n" * 500] * 4]
+    rows = [(text, text[::-1]) for text in [*texts, "", "\n" * 500] * 20]
     with open(tmp_path / "feed_20240101.csv", "w", newline="", encoding=encoding) as file:
         csv.writer(file, lineterminator=line_end).writerows([(), header, (), *rows, ()])
     read, _ = read_latest(small_blocks, str(tmp_path), "feed")
-    assert read.select(F.spark_partition_id()).distinct().count() > 8
     assert read.columns == header
-    assert_rows(read, rows)
+    by_task = read.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in by_task}) > 8
+    assert sorted(row[:2] for row in by_task) == sorted(rows)
 
 
 @pytest.mark.parametrize("record", ['1,"open', 'stray",2', 'a"b"c,2', "1", "1,2,3"])
 def test_a_large_file_is_read_as_strictly_as_a_small_one(small_blocks, tmp_path, record):
     # The record is corrupted on purpose for this test.
-    good = "1,2\n" * 400
+    good = "1,2\n" * 2500
     (tmp_path / "feed_20240101.csv").write_text(f"a,b\n{good}{record}\n{good}")
     with pytest.raises(Exception, match="(?i)malformed.record"):
         read_large_csv(small_blocks, str(tmp_path)).collect()
