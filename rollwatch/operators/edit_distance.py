@@ -32,13 +32,15 @@ def edit_distance_pairs(
     probes, entries = _undivided(left, block, "left_text"), _undivided(right, block, "right_text")
     candidates = []
     for division in range(_MOST_DIVISIONS + 1):
-        entries, entry_bytes = materialize(entries, "entries")
+        stored = materialize(entries, "entries")
+        entries, entry_bytes = stored.frame, stored.byte_size
         large = entries.groupBy(*keys).count().where(F.col("count") > group_size).select(*keys)
         texts = entries.drop("rest")
         if division == _MOST_DIVISIONS or large.isEmpty():
             candidates.append(lookup_join(probes, texts, keys, byte_size=entry_bytes))
             break
-        large, size = materialize(large, "large_groups")
+        stored = materialize(large, "large_groups")
+        large, size = stored.frame, stored.byte_size
         in_small_groups = lookup_join(texts, large, keys, "left_anti", byte_size=size)
         candidates.append(lookup_join(probes, in_small_groups, keys, byte_size=entry_bytes))
         probes = materialize(lookup_join(probes, large, keys, byte_size=size), "probes").frame

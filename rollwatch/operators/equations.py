@@ -20,7 +20,8 @@ _SUMMARY_GROWTH = 4
 
 def first_terms(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """A term per edge that leads to no source. One that leaves a source is known, and names it."""
-    nodes, size = materialize(sources.select("node"), "sources")
+    stored = materialize(sources.select("node"), "sources")
+    nodes, size = stored.frame, stored.byte_size
     inward = lookup_join(edges, nodes, ["node"], "left_anti", byte_size=size)
     parents = nodes.select(F.col("node").alias("parent"), F.col("node").alias("source"))
     terms = lookup_join(inward, parents, ["parent"], "left", byte_size=2 * size)

@@ -1,5 +1,6 @@
 """Joins of many facts to a dimension, where one key may hold a large share of the facts."""
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -16,6 +17,7 @@ _HOT_KEY_SHARE = 0.005
 _HOT_KEY_SAMPLE = 0.02
 _SALTS_PER_TASK = 4
 _MOST_SALTS = 1024
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def enrich(frame: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -81,7 +83,8 @@ class Facts:
         else:
             # Unlike a random number this is the same when a task is retried, and thanks to
             # the partition id it also separates exact copies of a row.
-            origin = F.hash(F.spark_partition_id(), *map(quoted, facts.columns))
+            hashable = [name for name, kind in facts.dtypes if not _UNHASHABLE.search(kind)]
+            origin = F.hash(F.spark_partition_id(), *map(quoted, hashable))
             salt = F.pmod(origin, self._salt_count)
             every_salt = F.explode(F.sequence(F.lit(0), self._salt_count - 1))
             facts, keys = facts.withColumn("_salt", computed_once(salt)), [*keys, "_salt"]

@@ -129,7 +129,8 @@ def _solve_small_knots(terms: Materialized) -> DataFrame:
         return pd.DataFrame({"node": nodes, "flow": shares.clip(_SMALLEST_SHARE, 1)})[reached]
 
     links = terms.frame.where(is_open()).selectExpr("node AS a", "parent AS b")
-    members, size = materialize(connected_components(links), "knots")
+    stored = materialize(connected_components(links), "knots")
+    members, size = stored.frame, stored.byte_size
     placed = lookup_join(terms.frame, members, ["node"], "left", byte_size=size)
     small = placed.groupBy("component").count().where(F.col("count") <= _MOST_TERMS_TO_SOLVE)
     marked = lookup_join(placed, small, ["component"], "left")

@@ -114,7 +114,8 @@ def land_downloads(
     spread over several headed parts, so that no single task writes or later reads it all.
     Returns one row per snapshot that was landed.
     """
-    plan, plan_bytes = materialize(_plan_snapshots(downloads, lines, part_bytes), "landing_plan")
+    stored = materialize(_plan_snapshots(downloads, lines, part_bytes), "landing_plan")
+    plan, plan_bytes = stored.frame, stored.byte_size
     is_headless = F.isnull("header_line")
     most_parts, headless_count = plan.agg(F.max("part_count"), F.count_if(is_headless)).first()
     headed = plan.where(~is_headless)

@@ -1,13 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from posixpath import basename
+from secrets import token_hex
 
 from pyspark.sql import SparkSession
 
+_RUN = token_hex(8)
+
 
 def literal_path(path: str) -> str:
     """``path`` with its glob characters escaped, so that a reader takes it as it is."""
@@ -16,7 +18,7 @@ def literal_path(path: str) -> str:
 
 def unique_name(label: str) -> str:
     """A name that no other run has used; valid for both folders and tables."""
-    return f"{label}_{uuid.uuid4().hex}"
+    return f"{label}_{_RUN}{token_hex(8)}"
 
 
 class FileSystem:
@@ -62,8 +64,12 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
+        self.write_bytes(path, text.encode("utf-8"))
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
         with closing(self._hadoop.create(self._path(path), False)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder; fails rather than overwrite ``target``."""
@@ -81,4 +87,10 @@ class FileSystem:
         try:
             yield path
         finally:
-            self._hadoop.delete(self._path(path), True)
+            self.remove_own(path)
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder that this run made under a ``unique_name``; refuses any other."""
+        if not re.fullmatch(rf".*_{_RUN}[0-9a-f]{{16}}", basename(path)):
+            raise ValueError(f"{path} was not made by this run")
+        self._hadoop.delete(self._path(path), True)

@@ -4,19 +4,42 @@ A written table cuts the lineage, outlives any executor and has a known size.
 """
 
 import tempfile
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollwatch.functions.sizes import row_bytes
 from rollwatch.sources.files import FileSystem, literal_path, unique_name
 from rollwatch.sources.tables import StoredTable
 
+# Spark refuses to broadcast more than this, so larger files need no closer look.
+_NEVER_BROADCAST_BYTES = 8 * 1024**3
 
-class Materialized(NamedTuple):
-    """A written intermediate table and the size of its files."""
 
-    frame: DataFrame
-    byte_size: int
+class Materialized:
+    """An intermediate table that this run has written to a new folder; ``frame`` reads it."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        spark = rows.sparkSession
+        self._path = scratch_path(spark, label)
+        rows.write.parquet(self._path)
+        self.frame = spark.read.schema(rows.schema).parquet(literal_path(self._path))
+
+    @cached_property
+    def byte_size(self) -> int:
+        """About what the rows take in memory, which may be many times the size of the files."""
+        file_bytes = FileSystem(self.frame.sparkSession, self._path).size(self._path)
+        return file_bytes if file_bytes > _NEVER_BROADCAST_BYTES else memory_bytes(self.frame)
+
+    def discard(self) -> None:
+        """Remove the files, once all that was derived from them has been written elsewhere."""
+        FileSystem(self.frame.sparkSession, self._path).remove_own(self._path)
+
+
+def memory_bytes(frame: DataFrame) -> int:
+    """About what the rows take in the hash table of a join; reads only columns of varying size."""
+    return frame.agg(F.zeroifnull(F.sum(row_bytes(frame.schema)))).first()[0]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -41,8 +64,4 @@ def scratch_table(spark: SparkSession, label: str) -> StoredTable:
 
 def materialize(frame: DataFrame, label: str) -> Materialized:
     """Write ``frame`` to the shared folder and read it back."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, label)
-    frame.write.parquet(path)
-    written = spark.read.schema(frame.schema).parquet(literal_path(path))
-    return Materialized(written, FileSystem(spark, path).size(path))
+    return Materialized(frame, label)

@@ -78,7 +78,8 @@ def _current_alerts(batch: Batch, arrived: DataFrame, tables: AlertTables) -> Da
         return _alerts_for(arrived, index)
     kept = tables.alerts.read()
     from_this_batch = periods.where(F.col("batch") == batch.number)
-    changed, size = materialize(from_this_batch.select("npi").distinct(), "changed_npis")
+    stored = materialize(from_this_batch.select("npi").distinct(), "changed_npis")
+    changed, size = stored.frame, stored.byte_size
     if not changed.isEmpty():
         affected = lookup_join(tables.roles.read(), changed, ["npi"], "left_semi", byte_size=size)
         arrived = arrived.unionByName(affected)
