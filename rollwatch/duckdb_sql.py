@@ -1,10 +1,11 @@
 """DuckDB statements that say what the queries return, for checking them independently.
 
-A query's statement is the file ``<function name>.sql`` beside its module. Every statement
-can use the common table expressions of ``plans/shared_tables.sql``.
+A query's statement is the file ``<function name>.sql`` beside its module. A statement that
+names one of the common table expressions of ``plans/shared_tables.sql`` is given them all.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -19,4 +20,8 @@ def equivalent_sql(query: Callable) -> str | None:
 
 def with_shared_tables(statement: str) -> str:
     """``statement`` made complete with the common table expressions."""
-    return f"{_SHARED_TABLES.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+    shared = _SHARED_TABLES.read_text(encoding="utf-8")
+    names = re.findall(r"(\w+)(?: ?\([\w, ]+\))? AS (?:MATERIALIZED )?\(", shared)
+    if set(names).isdisjoint(re.findall(r"\w+", statement)):
+        return statement
+    return f"{shared}SELECT * FROM (\n{statement})"
