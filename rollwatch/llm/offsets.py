@@ -1,0 +1,22 @@
+"""Running totals over more rows than one task should sort."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rollwatch.functions.windows import total_before
+
+
+def with_start(
+    rows: DataFrame, size: str, groups: Sequence[str], band: str, order: Sequence[str]
+) -> DataFrame:
+    """Add ``start``: the total ``size`` of the group's earlier rows, by ``band`` and ``order``.
+
+    Each band is summed by itself, so only one row per band meets the rest of its group.
+    """
+    totals = rows.groupBy(*groups, band).agg(F.sum(size).alias(size))
+    earlier_bands = total_before(size, Window.partitionBy(*groups).orderBy(band))
+    band_starts = totals.select(*groups, band, earlier_bands.alias("start"))
+    inside = total_before(size, Window.partitionBy(*groups, band).orderBy(*order))
+    return rows.join(band_starts, [*groups, band]).withColumn("start", F.col("start") + inside)
