@@ -49,7 +49,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, reach: int
 def anchor_places(data: np.ndarray, window: int, reach: int) -> np.ndarray:
     """Where the anchor of each window of ``data`` starts."""
     sections = _sections(data, window)
-    return np.concatenate([base + _window_anchors(part, window, reach)[1] for base, part in sections])
+    places = [base + _window_anchors(section, window, reach)[1] for base, section in sections]
+    return np.concatenate(places)
 
 
 def _sections(data: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray]]:

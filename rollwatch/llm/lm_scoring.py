@@ -104,7 +104,8 @@ def score_documents(
     vocabulary = spark.sparkContext.broadcast(_vocabulary(counts, shape))
     state = spark.sparkContext.broadcast(_train(training, vocabulary, shape))
     scored = map_batches(texts, partial(_score_batches, vocabulary, state, shape), _SCORED)
-    scored = materialize(scored.withColumn("serial", F.monotonically_increasing_id()), "scores").frame
+    scored = scored.withColumn("serial", F.monotonically_increasing_id())
+    scored = materialize(scored, "scores").frame
 
     unlisted = scored.select("serial", F.explode("unlisted").alias("word"))
     log_count = F.log10(F.col("count") + 1)
@@ -145,9 +146,8 @@ def _count_words(batches: Batches) -> Batches:
 
 def _vocabulary(counts: DataFrame, shape: ModelShape) -> _Vocabulary:
     is_end = F.col("word") == ""
-    totals = counts.agg(
-        F.zeroifnull(F.sum(F.when(is_end, F.col("count")))), F.zeroifnull(F.sum("count")), F.count("*")
-    ).first()
+    n_texts, n_tokens = F.sum(F.when(is_end, F.col("count"))), F.sum("count")
+    totals = counts.agg(F.zeroifnull(n_texts), F.zeroifnull(n_tokens), F.count("*")).first()
     by_frequency = counts.where(~is_end).orderBy(F.desc("count"), "word")
     listed = by_frequency.limit(max(shape.listed_words, shape.vector_words)).toArrow()
     return _Vocabulary(listed["word"].combine_chunks(), listed["count"].to_numpy(), *totals)

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+from numpy.random import Generator
 
 from rollwatch.llm.batches import run_starts
 
@@ -55,16 +56,15 @@ class LogBilinear:
         n_values = rows[-1] * (dimensions + 1)
         self.state = np.zeros(n_values, np.float32) if state is None else state.astype(np.float32)
         squares, vectors = np.split(self.state, rows[-1:])
-        self._inputs, self._mixing, self._tokens, self._classes = map(
-            _Table, np.split(vectors.reshape(-1, dimensions), rows[:-1]), np.split(squares, rows[:-1])
-        )
+        parts = (np.split(each, rows[:-1]) for each in (vectors.reshape(-1, dimensions), squares))
+        self._inputs, self._mixing, self._tokens, self._classes = map(_Table, *parts)
         if state is None:
             squares[:] = _INITIAL_SQUARES
             inputs = self._inputs.vectors
             inputs[:] = np.random.default_rng(0).normal(0, 0.1, inputs.shape)
             self._mixing.vectors[:] = np.tile(np.eye(dimensions), (context, 1)) / context
 
-    def train(self, tokens: np.ndarray, random: np.random.Generator) -> None:
+    def train(self, tokens: np.ndarray, random: Generator) -> None:
         """One shuffled pass of Adagrad steps over whole texts, each closed by ``END``."""
         histories = self._histories(tokens)
         # The last group that shares a noise draw is filled up from the start of the pass.
@@ -109,12 +109,12 @@ class LogBilinear:
         predicted[:, -1] = 1
         return seen, predicted
 
-    def _step(self, histories: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> None:
-        seen, predicted = self._predict(histories)
+    def _step(self, histories: np.ndarray, targets: np.ndarray, random: Generator) -> None:
+        class_of, (seen, predicted) = self._class_of, self._predict(histories)
         draws = random.random((len(targets) // _TOKENS_PER_NOISE_DRAW, _NOISE_SAMPLES))
         noise = np.searchsorted(self._cumulative_shares[:-1], draws)
         gradient = self._tokens.contrast(predicted, targets, noise)
-        gradient += self._classes.contrast(predicted, self._class_of[targets], self._class_of[noise])
+        gradient += self._classes.contrast(predicted, class_of[targets], class_of[noise])
         gradient[:, -1] = 0
         self._inputs.ascend(histories.ravel(), gradient @ self._mixing.vectors.T)
         self._mixing.ascend(np.arange(seen.shape[1]), seen.T @ gradient, _LEARNING_RATE / 8)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.windows import total_before
 from rollwatch.llm.documents import WORD, whole_row, whole_text
-from rollwatch.llm.offsets import with_start
 from rollwatch.operators.joins import lookup_join
+from rollwatch.operators.offsets import with_start
 from rollwatch.sources.workspace import materialize
 
 _DEFAULT_FLATTENING = 0.75

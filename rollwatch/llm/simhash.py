@@ -26,6 +26,7 @@ from rollwatch.sources.workspace import materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 _BITS = 64
+_ALL_BITS = -1
 _SEED = 42
 _SHINGLES_AT_ONCE = 50_000
 
@@ -72,8 +73,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int = 2
     # With fewer free bits than blocks a bucket cannot be cut, but is small for the same reason.
     can_be_cut = F.bit_count("free") >= max_distance + 2
     crowded = ((F.col("count") > bucket_size) & can_be_cut).alias("crowded")
-    unsettled, masks = fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("free")), [-1]
-    settled = []
+    unsettled = fingerprints.select("fingerprint", F.lit(_ALL_BITS).cast("long").alias("free"))
+    settled, masks = [], [_ALL_BITS]
     while masks:
         members = _in_finer_buckets(unsettled, masks, max_distance)
         shared = members.groupBy(*bucket).count().where(F.col("count") > 1)
@@ -147,7 +148,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     n_shingles = len(words) - width + 1
     votes = np.zeros(_BITS, np.int64)
     for first in range(0, n_shingles, _SHINGLES_AT_ONCE):
-        columns = (words[start : start + _SHINGLES_AT_ONCE] for start in range(first, first + width))
+        columns = (words[at : at + _SHINGLES_AT_ONCE] for at in range(first, first + width))
         shingles = map(b" ".join, zip(*columns))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
         votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(0, np.uint16)

@@ -76,7 +76,7 @@ class StreamingEncoder:
         self._vocabulary = vocabulary
         self._sizes = np.array([len(token) for token in vocabulary.token_bytes])
         self.buffer_bytes = 2 * vocabulary.lookahead + int(self._sizes.max())
-        rules = sorted((left << 32 | right, made) for (left, right), made in vocabulary.merged.items())
+        rules = sorted((pair[0] << 32 | pair[1], made) for pair, made in vocabulary.merged.items())
         self._pairs, self._made = np.array([*rules, (2**63 - 1, NO_TOKEN)]).T.copy()
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
@@ -193,7 +193,8 @@ class StreamingDecoder:
     def decode(self, ids: np.ndarray) -> str:
         """The text of one whole document."""
         firsts = range(0, len(ids), _IDS_AT_ONCE)
-        return "".join(self.feed(ids[first : first + _IDS_AT_ONCE]) for first in firsts) + self.finish()
+        pieces = [self.feed(ids[first : first + _IDS_AT_ONCE]) for first in firsts]
+        return "".join(pieces) + self.finish()
 
 
 def _as_spelt(spelling: str, word_end: str) -> tuple[bytes, bool]:

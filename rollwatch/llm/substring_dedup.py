@@ -75,8 +75,8 @@ def remove_repeated_spans(
     if min_bytes < 1 or bucket_size < 2:
         raise ValueError("A repeat needs at least one byte, and a bucket room for two runs")
     reach = min_bytes - min_bytes // _ANCHORS_PER_WINDOW
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    corpus = packs = _packed(texts, min_bytes, reach)
+    text = whole_text().cast("binary").alias("text")
+    corpus = packs = _packed(documents.select(F.col("doc_id").cast("long"), text), min_bytes, reach)
     spans = []
     while True:
         runs = spread(_shared_runs(packs, bucket_size), "bucket")
@@ -163,8 +163,8 @@ def _fetch_runs(batches: Batches) -> Batches:
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    view = memoryview(data)
-    parts = [view[start : start + length] for start, length in zip(starts.tolist(), lengths.tolist())]
+    view, stops = memoryview(data), starts + lengths
+    parts = [view[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
     return binary_array(b"".join(parts), offsets_of(lengths))
 
 

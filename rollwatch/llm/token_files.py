@@ -33,9 +33,9 @@ from rollwatch.llm.batches import (
     text_slices,
 )
 from rollwatch.llm.documents import identified_texts
-from rollwatch.llm.offsets import with_start
 from rollwatch.llm.vocabulary import broadcast_tokenizer
 from rollwatch.llm.word_memo import library_encoder
+from rollwatch.operators.offsets import with_start
 from rollwatch.session import shuffle_partitions
 from rollwatch.sources.files import FileSystem, literal_path, unique_name
 from rollwatch.sources.workspace import materialize
@@ -90,7 +90,8 @@ def write_token_files(
     # The last key lets the copies of one row, however many, spread over several tasks.
     texts = identified_texts(documents, F.spark_partition_id().alias("origin"))
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"
-    ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    ranged = texts.repartitionByRange(shuffle_partitions(spark), *order)
+    ordered = ranged.sortWithinPartitions(*order)
     work = partial(_write_shards, files.absolute(folder), definition, end_id, layout)
     shards = materialize(map_batches(ordered, work, _SHARDS), "shards").frame
     starts = with_start(shards.select("task", "number", "n_ids"), "n_ids", [], "task", ["number"])

@@ -147,8 +147,8 @@ class Vocabulary:
     @cached_property
     def _front_end(self) -> Tokenizer:
         # Letters, case and composition depend on the Unicode version, so the library decides them.
-        no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        return Tokenizer.from_str(json.dumps(self.settings | {"model": no_model, "added_tokens": []}))
+        no_tokens = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        return Tokenizer.from_str(json.dumps(self.settings | no_tokens))
 
 
 def _require_supported(model: dict, settings: dict) -> None:

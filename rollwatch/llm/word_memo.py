@@ -100,8 +100,8 @@ def _encode_joined(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     """Plain words go in as long texts, which halves the cost; a digit marks the end of each."""
     is_plain = np.array([word[0] == " " and word[1:].isalpha() for word in words])
     plain = list(compress(words, is_plain))
-    ids = _encode_each(tokenizer, ["0".join(some) + "0" for some in batched(plain, _WORDS_PER_CALL)])
-    ids = ids.values.to_numpy()
+    texts = ["0".join(some) + "0" for some in batched(plain, _WORDS_PER_CALL)]
+    ids = _encode_each(tokenizer, texts).values.to_numpy()
     (ends,) = np.nonzero(ids == ids[-1:])
     plain_ids = list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
     other_ids = _encode_each(tokenizer, list(compress(words, ~is_plain)))

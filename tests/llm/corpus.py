@@ -34,8 +34,8 @@ _CLASHING_NAMES = "row key rank digest kept place serial lot block count lines r
 def prose(seed: int, n_words: int) -> str:
     """Random words; texts of different seeds have next to nothing in common."""
     chance = random.Random(seed)
-    letters = "etaoinshrdlué"
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    words = (chance.choices("etaoinshrdlué", k=chance.randint(2, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def odd_rows() -> list[tuple]:

@@ -45,7 +45,7 @@ def test_a_language_with_two_scripts_gets_centroids_for_both(spark):
 def test_odd_rows_can_be_learnt_and_predicted(spark):
     docs = documents(spark, odd_rows())
     predictions = predict_languages(docs, fit_languages(docs))
-    expected = [(doc_id, "en" if (text or "").strip() else "und") for doc_id, text, *_ in odd_rows()]
+    expected = [(row[0], "en" if (row[1] or "").strip() else "und") for row in odd_rows()]
     assert_rows(predictions.where("score BETWEEN 0 AND 1").select("doc_id", "lang_pred"), expected)
 
 

@@ -25,7 +25,9 @@ def brute_force(rows) -> tuple[list[tuple], list[tuple]]:
     contents, verdicts, staying = defaultdict(set), [], []
     for _, text, _, host in rows:
         contents[host].add(tuple(filter(None, map(normalized, (text or "").split("\n")))))
-    counts = Counter((host, line) for host in contents for each in contents[host] for line in set(each))
+    counts = Counter(
+        (host, line) for host in contents for each in contents[host] for line in set(each)
+    )
     for doc_id, text, _, host in rows:
         lines, limit = (text or "").split("\n"), max(4, len(contents[host]) / 100)
         removed = [line for line in lines if counts[host, normalized(line)] > limit]

@@ -30,7 +30,8 @@ def brute_force(rows) -> list[tuple]:
     for (doc_id, *_), each in zip(rows, group):
         if doc_id is not None:
             least[each] = min(doc_id, least.get(each, doc_id))
-    return [(row[0], f"{bits:016x}", least.get(each)) for row, bits, each in zip(rows, prints, group)]
+    judged = zip(rows, prints, group)
+    return [(row[0], f"{bits:016x}", least.get(each)) for row, bits, each in judged]
 
 
 def test_the_query_matches_brute_force(spark, sample_data):
@@ -55,7 +56,8 @@ def test_every_close_pair_is_found_however_crowded(spark, distance, bucket_size)
     centre = chance.getrandbits(64)
     flips = (chance.sample(range(64), chance.randint(0, 3)) for _ in range(500))
     values = sorted({(centre ^ sum(1 << bit for bit in bits)) - 2**63 for bits in flips})
-    expected = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(values, 2)
+    expected = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     prints = frame(spark, "fingerprint bigint", [(value,) for value in values])
     assert_rows(close_pairs(prints, distance, bucket_size), expected)
 

@@ -37,7 +37,8 @@ def test_planes_join_to_the_same_ids(ids, bits):
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_odd_rows_come_back_in_order(spark, tmp_path, byte_tokenizer, mixed_rows, plane_bits):
     folder, layout = tmp_path / "50% of [all]", ShardLayout(1001, plane_bits, shard_ids=8000)
-    write_token_files(documents(spark, mixed_rows), str(folder), byte_tokenizer.path, 70_000, layout)
+    docs = documents(spark, mixed_rows)
+    write_token_files(docs, str(folder), byte_tokenizer.path, 70_000, layout)
     stored = read_token_files(spark, str(folder)).orderBy("start").collect()
     expected = [(row[0], stored_ids(byte_tokenizer, row[1], 70_000)) for row in mixed_rows]
     assert in_order((row.doc_id, row.ids) for row in stored) == in_order(expected)
