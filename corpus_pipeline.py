@@ -44,9 +44,9 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row ``doc_id``, ``n_tokens``, the token ``ids`` and the text ``decoded`` from them."""
-    return round_trip_documents(docs, tokenizer_path(WORD_TOKENIZER)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("text").alias("decoded")
-    )
+    encoded = round_trip_documents(docs, tokenizer_path(WORD_TOKENIZER))
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", F.col("text").alias("decoded"))
 
 
 STAGES = [
