@@ -17,6 +17,13 @@ def row_bytes(schema: T.StructType) -> Column:
     return F.expr(" + ".join([f"{_HASH_TABLE_ENTRY}L", *sizes]))
 
 
+def fixed_row_bytes(schema: T.StructType) -> int:
+    """A bound for ``row_bytes`` without reading rows, if they hold only numbers and structs."""
+    kinds = (field.dataType for field in schema)
+    sizes = (fixed_row_bytes(kind) if isinstance(kind, T.StructType) else _WORD for kind in kinds)
+    return _HASH_TABLE_ENTRY + sum(sizes)
+
+
 def _value_bytes(value: str, kind: T.DataType) -> str:
     match kind:
         case T.StringType() | T.BinaryType():
@@ -28,7 +35,7 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
             parts = [f"zeroifnull(aggregate({value}, 0L, (total, item) -> total + {item}))"]
         case T.MapType():
             sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
-            parts = [_value_bytes(f"{side}({value})", T.ArrayType(of)) for side, of in sides.items()]
+            parts = [_value_bytes(f"{side}({value})", T.ArrayType(sides[side])) for side in sides]
         case T.DecimalType() if kind.precision > 18:
             parts = [str(_WORD)]
         case _:

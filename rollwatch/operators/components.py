@@ -19,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     other pass ranks by id instead, which collapses a star around its least node at once.
     """
     renamings = []
-    links = materialize(links.select("a", "b"), "links").frame
+    stored = materialize(links.select("a", "b"), "links")
     for step in count():
+        links = stored.frame
         names = materialize(_best_neighbours(links, step), "component_names")
         renamings.append(names)
         for end in ("a", "b"):
@@ -29,9 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         ordered = between_groups.select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
-        links = materialize(ordered.distinct(), "links").frame
-        if links.isEmpty():
+        superseded, stored = stored, materialize(ordered.distinct(), "links")
+        superseded.discard()
+        if stored.frame.isEmpty():
             break
+    stored.discard()
     later = renamings.pop()
     components = later.frame
     for names in reversed(renamings):

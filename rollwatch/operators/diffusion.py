@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.rows import one_row_each
 from rollwatch.operators.joins import Facts
-from rollwatch.sources.workspace import materialize
+from rollwatch.sources.workspace import materialize, memory_bytes
 
 _SWEEP_STEPS = 10
-_SCORE_ROW_BYTES = 16
 
 
 def diffuse(links: DataFrame, marked: DataFrame, tolerance: float = 1e-11) -> DataFrame:
@@ -37,12 +36,15 @@ def diffuse(links: DataFrame, marked: DataFrame, tolerance: float = 1e-11) -> Da
     in_order = materialize(all_arcs.orderBy("node", "neighbour"), "arcs").frame
     graph = Facts(in_order, ["neighbour"])
 
-    score_bytes = nodes.count() * _SCORE_ROW_BYTES
     scores = nodes.select("node", (F.col("mark") / 2).alias("score"))
+    score_bytes, sweep = memory_bytes(scores), None
     while True:
         for length in _step_lengths():
             scores = _step(graph, scores, length, score_bytes)
-        scores = materialize(scores, "scores").frame
+        superseded, sweep = sweep, materialize(scores, "scores")
+        scores = sweep.frame
+        if superseded:
+            superseded.discard()
         if scores.where(F.abs("change") > tolerance).isEmpty():
             break
     return nodes.join(scores, "node").select(

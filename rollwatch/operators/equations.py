@@ -5,39 +5,67 @@ They keep one equation per ``node``, as a table of *terms*. A term is either kno
 further. A parent with at most two open terms is also replaced by those terms, which
 doubles the length of path that a pass covers. Chains and simple cycles thus settle in a
 logarithmic number of passes, and no pair of nodes is ever enumerated. Passes go on until
-nothing changes; there is no limit on depth.
+nothing changes; there is no limit on depth. Nodes that no open term concerns any more are set
+aside, so a late pass costs only what is still open.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollwatch.functions.sizes import fixed_row_bytes
 from rollwatch.operators.joins import lookup_join
-from rollwatch.sources.workspace import Materialized, materialize
+from rollwatch.sources.workspace import materialize
+
+# An open term concerns two nodes, so setting the others aside then at least halves the table.
+_TERMS_PER_OPEN_TERM = 6
+
+
+class Terms(NamedTuple):
+    """The terms that go into pass number ``step``, and a bound for how many they are."""
 
-# A node's summary holds no more than this many of its terms' worth of bytes.
-_SUMMARY_GROWTH = 4
+    frame: DataFrame
+    most: int
+    step: int
 
 
 def first_terms(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """A term per edge that leads to no source. One that leaves a source is known, and names it."""
-    stored = materialize(sources.select("node"), "sources")
-    nodes, size = stored.frame, stored.byte_size
-    inward = lookup_join(edges, nodes, ["node"], "left_anti", byte_size=size)
-    parents = nodes.select(F.col("node").alias("parent"), F.col("node").alias("source"))
-    terms = lookup_join(inward, parents, ["parent"], "left", byte_size=2 * size)
+    nodes = materialize(sources.select("node"), "sources")
+    inward = lookup_join(edges, nodes.frame, ["node"], "left_anti", byte_size=nodes.byte_size)
+    parents = nodes.frame.select(F.col("node").alias("parent"), F.col("node").alias("source"))
+    terms = lookup_join(inward, parents, ["parent"], "left", byte_size=2 * nodes.byte_size)
     return terms.withColumn("parent", F.when(F.isnull("source"), F.col("parent")))
 
 
+def settle(terms: DataFrame, advance: Callable[[Terms], DataFrame]) -> DataFrame:
+    """All terms, once a pass of ``advance`` has ``changed`` none or has left none open."""
+    stored, finished = materialize(terms, "terms"), []
+    for step in count(1):
+        terms = stored.frame
+        counts = terms.agg(F.count("*"), F.count_if(is_open()), F.count_if("changed"))
+        n_terms, n_open, n_changed = counts.first()
+        if not n_open or not n_changed:
+            break
+        if n_terms > _TERMS_PER_OPEN_TERM * n_open:
+            unsettled, known = terms.where(is_open()), terms.where(~is_open())
+            busy = unsettled.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
+            finished.append(materialize(known.join(busy, "node", "left_anti"), "settled").frame)
+            terms = unsettled.unionByName(known.join(busy, "node", "left_semi"))
+        superseded, stored = stored, materialize(advance(Terms(terms, n_terms, step)), "terms")
+        superseded.discard()
+    return reduce(DataFrame.unionByName, finished, terms)
+
+
 def is_open() -> Column:
     """True for a term that still depends on a parent."""
     return F.isnotnull("parent")
 
 
-def is_settled(terms: DataFrame) -> bool:
-    """Whether the last pass ``changed`` no term, or left none open."""
-    return terms.where("changed").isEmpty() or terms.where(is_open()).isEmpty()
-
-
 def open_terms(*fields: str) -> list[Column]:
     """Aggregates for a node's number of open terms, and all of them if there are two at most."""
     term = F.when(is_open(), F.struct("parent", *fields))
@@ -54,11 +82,11 @@ def has_few_terms() -> Column:
     return F.col("open_count") <= 2
 
 
-def with_parents(terms: Materialized, summaries: DataFrame) -> DataFrame:
+def with_parents(terms: Terms, summaries: DataFrame) -> DataFrame:
     """Open terms beside their parent's summary. One whose parent has no terms leads nowhere."""
     return lookup_join(
         terms.frame.where(is_open()),
         summaries.withColumnRenamed("node", "parent"),
         ["parent"],
-        byte_size=_SUMMARY_GROWTH * terms.byte_size,
+        byte_size=terms.most * fixed_row_bytes(summaries.schema),
     )

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.operators.equations import (
+    Terms,
     first_terms,
     has_few_terms,
     is_open,
-    is_settled,
     open_terms,
+    settle,
     with_parents,
 )
-from rollwatch.sources.workspace import Materialized, materialize
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -21,10 +21,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Of several equally near sources the least is given.
     """
     terms = first_terms(edges, sources).withColumns({"hops": F.lit(1), "is_new": F.lit(True)})
-    stored = materialize(_shortest_terms(terms), "terms")
-    while not is_settled(stored.frame):
-        stored = materialize(_extend_paths(stored), "terms")
-    return stored.frame.where(~is_open()).select("node", "hops", "source")
+    settled = settle(_shortest_terms(terms), _extend_paths)
+    return settled.where(~is_open()).select("node", "hops", "source")
 
 
 def _shortest_terms(terms: DataFrame) -> DataFrame:
@@ -34,7 +32,7 @@ def _shortest_terms(terms: DataFrame) -> DataFrame:
     return merged.select("node", "parent", "best.hops", "best.source", changed)
 
 
-def _extend_paths(terms: Materialized) -> DataFrame:
+def _extend_paths(terms: Terms) -> DataFrame:
     known = F.min(F.when(~is_open(), F.struct("hops", "source"))).alias("known")
     summaries = terms.frame.groupBy("node").agg(known, *open_terms("hops"))
     substitute = has_few_terms()

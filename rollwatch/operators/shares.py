@@ -1,7 +1,5 @@
 """Shares that flow from sources through layers and cycles; ``equations`` describes the method."""
 
-from itertools import count
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -9,24 +7,26 @@ from pyspark.sql import functions as F
 
 from rollwatch.operators.components import connected_components
 from rollwatch.operators.equations import (
+    Terms,
     first_terms,
     has_few_terms,
     is_open,
-    is_settled,
     open_terms,
+    settle,
     with_parents,
 )
 from rollwatch.operators.joins import lookup_join
-from rollwatch.sources.workspace import Materialized, materialize
+from rollwatch.operators.knots import least_capped_solution
+from rollwatch.shipping import ship_library
+from rollwatch.sources.workspace import materialize
 
 _PRECISION = 1e-12
 # A share that is positive stays so, however many small stakes it has passed through.
 _SMALLEST_SHARE = 1e-300
 _PASSES_BETWEEN_SOLVING = 8
-_MOST_TERMS_TO_SOLVE = 1000
 
 
-def source_shares(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def source_shares(edges: DataFrame, sources: DataFrame, knot_terms: int = 2**20) -> DataFrame:
     """``node`` and ``share`` for every other node that a source can reach.
 
     ``edges`` also has a positive ``weight``. A source's share is 1. Any other share is the
@@ -34,17 +34,18 @@ def source_shares(edges: DataFrame, sources: DataFrame) -> DataFrame:
     allow, the least is taken.
 
     Nodes that hold nearly all of each other would need thousands of passes. So every few
-    passes the small knots that are still open are solved outright, each in some task.
+    passes the knots that are still open are solved outright, each in some task. ``knot_terms``
+    bounds that task's memory; a larger knot goes on by passes, to the same result.
     """
+
+    def advance(terms: Terms) -> DataFrame:
+        is_due = terms.step % _PASSES_BETWEEN_SOLVING == 0
+        return _solve_knots(terms.frame, knot_terms) if is_due else _extend_shares(terms)
+
     flow = F.when(is_open(), 0.0).otherwise(F.col("weight"))
     terms = first_terms(edges, sources).withColumns({"flow": flow, "changed": ~is_open()})
-    stored = materialize(_summed_terms(terms), "terms")
-    for step in count(1):
-        if is_settled(stored.frame):
-            break
-        advance = _extend_shares if step % _PASSES_BETWEEN_SOLVING else _solve_small_knots
-        stored = materialize(advance(stored), "terms")
-    return _share_summaries(stored.frame).where(F.col("share") > 0).select("node", "share")
+    settled = settle(_summed_terms(terms), advance)
+    return _share_summaries(settled).where(F.col("share") > 0).select("node", "share")
 
 
 def _summed_terms(terms: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def _share_summaries(terms: DataFrame) -> DataFrame:
     return sums.withColumns({"share": share, "is_final": is_final})
 
 
-def _extend_shares(terms: Materialized) -> DataFrame:
+def _extend_shares(terms: Terms) -> DataFrame:
     weight, share, is_final = F.col("weight"), F.col("share"), F.col("is_final")
     substitute = ~is_final & has_few_terms() & F.col("never_capped")
 
@@ -107,39 +108,56 @@ def _extend_shares(terms: Materialized) -> DataFrame:
     return _summed_terms(kept.unionByName(extended))
 
 
-def _solve_small_knots(terms: Materialized) -> DataFrame:
-    """Replace the terms of each small group of nodes that open terms connect by its shares."""
-
-    # Nested, so that it is sent to the executors as code and they need not have this package.
-    def solve(knot: pd.DataFrame) -> pd.DataFrame:
-        nodes = np.union1d(knot.node, knot.other)
-        rows, columns = np.searchsorted(nodes, knot.node), np.searchsorted(nodes, knot.other)
-        known = np.bincount(rows, knot.weight * ~knot.is_open, len(nodes))
-        weights = np.zeros((len(nodes), len(nodes)))
-        np.add.at(weights, (rows, columns), knot.weight * knot.is_open)
-        reached = known > 0
-        while (further := ~reached & (weights @ reached > 0)).any():
-            reached |= further
-        # Start with every reached node at its cap, and release those that fall short of it.
-        shares, free = reached.astype(float), np.zeros(len(nodes), bool)
-        while (short := reached & ~free & (known + weights @ shares < 1 - _PRECISION)).any():
-            free |= short
-            system = np.eye(free.sum()) - weights[np.ix_(free, free)]
-            shares[free] = np.linalg.solve(system, (known + weights @ (reached & ~free))[free])
-        return pd.DataFrame({"node": nodes, "flow": shares.clip(_SMALLEST_SHARE, 1)})[reached]
-
-    links = terms.frame.where(is_open()).selectExpr("node AS a", "parent AS b")
-    stored = materialize(connected_components(links), "knots")
-    members, size = stored.frame, stored.byte_size
-    placed = lookup_join(terms.frame, members, ["node"], "left", byte_size=size)
-    small = placed.groupBy("component").count().where(F.col("count") <= _MOST_TERMS_TO_SOLVE)
-    marked = lookup_join(placed, small, ["component"], "left")
+def _solve_knots(terms: DataFrame, most_terms: int) -> DataFrame:
+    """Replace the terms of each group of nodes that open terms connect by its shares.
+
+    A group that is too large is first stripped of the holdings that hang below its cycles. That
+    leaves its knots, which depend on none of them; later passes hand the result down.
+    """
+    links = terms.where(is_open()).selectExpr("node AS a", "parent AS b")
+    members = _small_groups(links, most_terms)
+    oversized = lookup_join(links, members.toDF("a", "component"), ["a"], "left_anti")
+    if not oversized.isEmpty():
+        members = members.union(_small_groups(_without_holdings(oversized), most_terms))
+    marked = lookup_join(terms, members, ["node"], "left")
+    ship_library(terms.sparkSession)
     solved = (
-        marked.where(F.isnotnull("count"))
+        marked.where(F.isnotnull("component"))
         .withColumns({"other": F.coalesce("parent", "node"), "is_open": is_open()})
         .groupBy("component")
-        .applyInPandas(solve, "node bigint, flow double")
-        .withColumn("weight", F.col("flow"))
+        .applyInPandas(_solve, "node bigint, flow double")
+        .withColumns({"weight": F.col("flow"), "changed": F.lit(True)})
     )
-    unsolved = marked.where(F.isnull("count")).select(*terms.frame.columns)
+    unsolved = marked.where(F.isnull("component")).select(*terms.columns)
     return unsolved.unionByName(solved, allowMissingColumns=True)
+
+
+def _small_groups(links: DataFrame, most_links: int) -> DataFrame:
+    """``node`` and ``component`` for the connected groups that have no more than so many links."""
+    degrees = links.groupBy(F.col("a").alias("node")).count()
+    members = materialize(connected_components(links).join(degrees, "node", "left"), "knots").frame
+    sizes = members.groupBy("component").agg(F.sum("count").alias("links"))
+    small = sizes.where(F.col("links") <= most_links)
+    return members.join(small, "component", "left_semi").select("node", "component")
+
+
+def _without_holdings(links: DataFrame) -> DataFrame:
+    """The links of the nodes that are in a cycle or lead to one."""
+    stored = materialize(links, "links")
+    while True:
+        owners = stored.frame.select(F.col("b").alias("a")).distinct()
+        trimmed = materialize(stored.frame.join(owners, "a", "left_semi"), "links")
+        is_stable = trimmed.frame.count() == stored.frame.count()
+        stored.discard()
+        if is_stable:
+            return trimmed.frame
+        stored = trimmed
+
+
+def _solve(knot: pd.DataFrame) -> pd.DataFrame:
+    names = np.union1d(knot.node, knot.other)
+    nodes, parents = np.searchsorted(names, knot.node), np.searchsorted(names, knot.other)
+    known = np.bincount(nodes, knot.weight * ~knot.is_open, len(names))
+    weights = (knot.weight * knot.is_open).to_numpy()
+    shares, reached = least_capped_solution(known, nodes, parents, weights)
+    return pd.DataFrame({"node": names, "flow": shares.clip(_SMALLEST_SHARE, 1)})[reached]

@@ -33,13 +33,8 @@ def party_ids(records: DataFrame) -> DataFrame:
         F.coalesce("party_id", "node").alias("party_id"),
         F.coalesce("cluster_size", "size").alias("cluster_size"),
     ).distinct()
-    resolved = lookup_join(
-        keyed.select("record_id", main_key),
-        clusters_by_key,
-        ["main_key"],
-        "left",
-        byte_size=profiles.byte_size,
-    )
+    records = keyed.select("record_id", main_key)
+    resolved = lookup_join(records, clusters_by_key, ["main_key"], "left")
     return resolved.select(
         "record_id",
         F.coalesce("party_id", "record_id").alias("party_id"),
@@ -61,5 +56,5 @@ def _clusters(profiles: Materialized) -> DataFrame:
     totals = sized.frame.groupBy("component").agg(
         F.min("node").alias("party_id"), F.sum("size").alias("cluster_size")
     )
-    members = lookup_join(sized.frame, totals, ["component"], byte_size=sized.byte_size)
+    members = lookup_join(sized.frame, totals, ["component"])
     return members.select("node", "party_id", "cluster_size")

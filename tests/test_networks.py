@@ -4,13 +4,15 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from rollwatch.operators import paths, shares
+from rollwatch.operators import equations, paths, shares
 from rollwatch.operators.components import connected_components
 from rollwatch.operators.diffusion import diffuse
+from rollwatch.operators.knots import least_capped_solution
 from rollwatch.plans.networks import queries
 from tests.building import frame
 from tests.comparing import assert_rows, sql_rows
@@ -54,16 +56,15 @@ def solved_scores(weights, marked):
 
 @pytest.fixture
 def few_passes(monkeypatch):
-    """Fails the test as soon as a path operator writes more than 15 tables."""
-    labels, write = [], paths.materialize
+    """Fails the test as soon as a path operator writes its terms more than 15 times."""
+    labels, write = [], equations.materialize
 
     def counted_write(rows, label):
         labels.append(label)
-        assert len(labels) <= 15
+        assert labels.count("terms") <= 15
         return write(rows, label)
 
-    for operator in (paths, shares):
-        monkeypatch.setattr(operator, "materialize", counted_write)
+    monkeypatch.setattr(equations, "materialize", counted_write)
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
@@ -116,6 +117,48 @@ def test_shares_reach_the_limit_of_slow_cycles_in_few_passes(spark, few_passes):
     assert_rows(found, least_shares(edges, {0}).items())
 
 
+def near_closed_knot(size: int, leak: float) -> list[tuple]:
+    """Nodes from 1, each held almost wholly by three others; node 0 holds a little of node 1."""
+    rng, nodes = random.Random(size), range(1, size + 1)
+    owners = {node: rng.sample([other for other in nodes if other != node], 3) for node in nodes}
+    stakes = [(owner, node, (1 - leak) / 3) for node in nodes for owner in owners[node]]
+    return [(0, 1, leak), *stakes]
+
+
+def solved_shares(edges) -> list[tuple]:
+    weights = np.zeros((max(node for _, node, _ in edges) + 1,) * 2)
+    for parent, node, weight in edges:
+        weights[node, parent] = weight
+    solution = np.linalg.solve(np.eye(len(weights)) - weights, np.eye(len(weights))[0])
+    return list(enumerate(solution.tolist()))[1:]
+
+
+def test_a_large_near_closed_knot_settles_in_few_passes_and_leaves_one(spark, few_passes):
+    def stored_passes() -> int:
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("terms_*")))
+
+    edges, before = near_closed_knot(600, leak=1e-4), stored_passes()
+    found = shares.source_shares(frame(spark, EDGE_SCHEMA, edges), spark.range(1).toDF("node"))
+    assert dict(found.collect()) == pytest.approx(dict(solved_shares(edges)), rel=1e-9)
+    assert stored_passes() == before + 1
+
+
+def test_a_knot_is_solved_apart_from_the_many_holdings_below_it(spark, few_passes):
+    edges = near_closed_knot(6, leak=1e-4) + [(1 + node % 6, node, 0.5) for node in range(7, 200)]
+    sources = spark.range(1).toDF("node")
+    found = shares.source_shares(frame(spark, EDGE_SCHEMA, edges), sources, knot_terms=30)
+    assert dict(found.collect()) == pytest.approx(dict(solved_shares(edges)), rel=1e-9)
+
+
+def test_the_solver_handles_a_long_ring_with_a_cap():
+    nodes = np.arange(400)
+    known, weights = np.where(nodes == 0, 1e-3, 0), np.where(nodes == 200, 0.99, 1.0)
+    solved, reached = least_capped_solution(known, nodes, nodes - 1, weights)
+    assert reached.all() and solved == pytest.approx(np.where(nodes < 200, 0.1, 0.099), rel=1e-10)
+    solved, _ = least_capped_solution(100 * known, nodes, nodes - 1, weights)
+    assert solved == pytest.approx(np.where(nodes < 200, 1, 0.99), rel=1e-10)
+
+
 def test_a_share_too_small_for_a_double_still_counts(spark):
     edges = frame(spark, EDGE_SCHEMA, [(*pair, 1e-100) for pair in pairwise(range(6))])
     found = shares.source_shares(edges, frame(spark, "node bigint", [(0,)])).collect()
