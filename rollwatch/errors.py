@@ -3,3 +3,7 @@
 
 class SnapshotError(ValueError):
     """A snapshot cannot be found or used, so nothing was published from it."""
+
+
+class ConvergenceWarning(RuntimeWarning):
+    """A model was still changing when its fit ran out of steps."""

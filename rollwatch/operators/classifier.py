@@ -1,5 +1,6 @@
 """Logistic regression on named numeric columns."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -8,20 +9,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollwatch.errors import ConvergenceWarning
+
 # Sums over partitions differ in their last bits from run to run; rounding hides that.
 _SCORE_DIGITS = 8
 
 
-def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> LogisticRegressionModel:
+def fit_classifier(
+    rows: DataFrame, features: Sequence[str], label: str, most_steps: int = 500
+) -> LogisticRegressionModel:
     """Learn the boolean ``label`` from ``features``, in which null counts as 0.
 
     One featureless example of each kind is added as a prior, so that a model comes out
-    even from rows of only one kind, or from none.
+    even from rows of only one kind, or from none. A fit that is not done within
+    ``most_steps`` gives a ``ConvergenceWarning``.
     """
     prior = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"))
     examples = rows.select(*features, F.col(label).cast("long").alias("label"))
     training = _assembled(examples.unionByName(prior, allowMissingColumns=True), features)
-    return LogisticRegression(regParam=0.003, maxIter=50, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=0.003, maxIter=most_steps, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= most_steps:
+        warnings.warn(f"{label} was not learnt in {most_steps} steps", ConvergenceWarning, 2)
+    return model
 
 
 def with_score(

@@ -4,63 +4,79 @@ The model needs to know, of all pairs of a left and a right row, how many agree
 which fields. The pairs that agree on *at least* a set of fields can be counted by grouping
 both sides on it and multiplying the group sizes; subtraction gives the rest. So every pair
 is accounted for, no blocking rule can miss a match, and a common surname costs one row.
+
+A field may have levels of agreement: several columns, from the exact value to ever coarser
+keys of it, such as a name and its sound. A *pattern* names the finest level of each field on
+which a pair agrees.
 """
 
 import math
+import warnings
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollwatch.errors import ConvergenceWarning
 from rollwatch.functions.rows import joined_text, one_row_each
 from rollwatch.operators.joins import lookup_join
 
+Field = str | tuple[str, ...]
 Pattern = tuple[str, ...]
 
-_MOST_FITTING_STEPS = 2000
 _FITTING_TOLERANCE = 1e-9
 _FIRST_GUESS_AT_AGREEMENT = 0.9
 
 
 def agreement_counts(
-    left: DataFrame, right: DataFrame, fields: Sequence[str]
+    left: DataFrame, right: DataFrame, fields: Sequence[Field]
 ) -> dict[Pattern, int]:
-    """For each set of text ``fields``, the pairs of distinct rows that agree on just those.
+    """For each pattern of the text ``fields``, the pairs of distinct rows that agree just so.
 
     A null agrees with nothing.
     """
-    patterns = [each for size in range(len(fields), -1, -1) for each in combinations(fields, size)]
-    lefts = left.select(*fields, F.lit(True).alias("is_left"))
-    sides = lefts.union(right.select(*fields, F.lit(False))).distinct()
+    patterns = [tuple(filter(None, choice)) for choice in _choices(fields)]
+    columns = [level for field in fields for level in _levels(field)]
+    lefts = left.select(*columns, F.lit(True).alias("is_left"))
+    sides = lefts.union(right.select(*columns, F.lit(False))).distinct()
     pair_count = F.count_if("is_left").cast("decimal(19)") * F.count_if(~F.col("is_left"))
     groups = _by_pattern(sides, patterns).groupBy("pattern", "key").agg(pair_count.alias("n"))
     at_least = dict(groups.groupBy("pattern").sum("n").collect())
     exactly: dict[Pattern, int] = {}
     for index, pattern in enumerate(patterns):
-        on_more = sum(pairs for wider, pairs in exactly.items() if set(pattern) < set(wider))
-        exactly[pattern] = int(at_least.get(index, 0)) - on_more
+        closer = (each for each in exactly if set(pattern) <= _implied(each, fields))
+        exactly[pattern] = int(at_least.get(index, 0)) - sum(map(exactly.get, closer))
     return exactly
 
 
-def match_probabilities(counts: Mapping[Pattern, int]) -> dict[Pattern, float]:
+def match_probabilities(
+    counts: Mapping[Pattern, int], fields: Sequence[Field], most_steps: int = 20_000
+) -> dict[Pattern, float]:
     """For each pattern of ``agreement_counts``, the chance that such a pair is a match.
 
-    Expectation-maximization fits how often each field agrees among matches and among other
-    pairs, taking the fields as independent within either kind.
+    Expectation-maximization fits how closely each field agrees among matches and among other
+    pairs, taking the fields as independent within either kind. A fit that is not done within
+    ``most_steps`` gives a ``ConvergenceWarning``.
+
+    The errors of true matches are not really independent, so the fit credits some weak patterns
+    with matches that they do not have. No chance is therefore above the share of the pattern's
+    pairs that coincidence leaves unexplained.
     """
-    fields = max(counts, key=len)
     chances = {
         pattern: _FIRST_GUESS_AT_AGREEMENT * (2 * len(pattern) > len(fields)) for pattern in counts
     }
-    for _ in range(_MOST_FITTING_STEPS):
+    for _ in range(most_steps):
         matches = _expected_pairs({p: counts[p] * chances[p] for p in counts}, fields)
         others = _expected_pairs({p: counts[p] * (1 - chances[p]) for p in counts}, fields)
         previous = chances
         chances = {p: matches[p] / (matches[p] + others[p]) if matches[p] else 0.0 for p in counts}
         if max(abs(chances[p] - previous[p]) for p in counts) < _FITTING_TOLERANCE:
             break
-    return chances
+    else:
+        warnings.warn(f"Match weights still moved after {most_steps} steps", ConvergenceWarning, 2)
+    unexplained = {p: max(0.0, 1 - others[p] / max(counts[p], 1)) for p in counts}
+    return {p: min(chances[p], unexplained[p]) for p in counts}
 
 
 def best_links(
@@ -106,15 +122,32 @@ def _by_pattern(rows: DataFrame, patterns: Iterable[Pattern]) -> DataFrame:
     return rows.select("*", one_row_each(*keys)).where(F.isnotnull("key"))
 
 
-def _expected_pairs(pairs: Mapping[Pattern, float], fields: Pattern) -> dict[Pattern, float]:
+def _levels(field: Field) -> tuple[str, ...]:
+    return (field,) if isinstance(field, str) else field
+
+
+def _choices(fields: Sequence[Field]) -> list[tuple[str | None, ...]]:
+    """Every choice of one level or none per field; closer agreement always comes first."""
+    return list(product(*([*_levels(field), None] for field in fields)))
+
+
+def _implied(pattern: Pattern, fields: Sequence[Field]) -> set[str]:
+    """The levels of ``pattern`` together with all the coarser ones of their fields."""
+    coarser = {each[at]: each[at:] for each in map(_levels, fields) for at in range(len(each))}
+    return {implied for level in pattern for implied in coarser[level]}
+
+
+def _expected_pairs(pairs: dict[Pattern, float], fields: Sequence[Field]) -> dict[Pattern, float]:
     """How the given pairs would spread over the patterns if their fields agreed independently."""
     total = sum(pairs.values())
-    # Half a pair on either side keeps a rate off 0 and 1, where the fit would stick.
-    rates = {
-        field: (sum(pairs[pattern] for pattern in pairs if field in pattern) + 0.5) / (total + 1)
-        for field in fields
-    }
+    patterns = {choice: tuple(filter(None, choice)) for choice in _choices(fields)}
+    # Half a pair at every level keeps a rate off 0 and 1, where the fit would stick.
+    tallies = [dict.fromkeys([*_levels(field), None], 0.5) for field in fields]
+    for choice, pattern in patterns.items():
+        for tally, level in zip(tallies, choice):
+            tally[level] += pairs[pattern]
+    scale = total / math.prod(sum(tally.values()) for tally in tallies)
     return {
-        pattern: total * math.prod(rates[f] if f in pattern else 1 - rates[f] for f in fields)
-        for pattern in pairs
+        pattern: scale * math.prod(map(dict.get, tallies, choice))
+        for choice, pattern in patterns.items()
     }

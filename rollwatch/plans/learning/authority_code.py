@@ -1,13 +1,13 @@
-"""Suggesting a legal basis for a record from its line of work."""
+"""Suggesting a legal basis for a record from its line of work, by naive Bayes.
+
+The model is a table of counts per trait and code, so it holds any number of traits.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.functions.text import folded
-from rollwatch.operators.joins import enrich
+from rollwatch.operators.joins import enrich, lookup_join
 from rollwatch.sources.workspace import materialize
 
 HOLD_OUT_ONE_IN = 5
@@ -34,18 +34,42 @@ def suggest_codes(listed: DataFrame, lookup: DataFrame) -> DataFrame:
     if training.isEmpty():
         least_key = lookup.agg(F.min("excltype")).scalar()
         return rows.drop("traits").withColumn("suggested_excltype", least_key)
-    seen = CountVectorizer(inputCol="traits").fit(training).vocabulary
-    stages = [
-        StringIndexer(inputCol="excltype", outputCol="label"),
-        # In a fixed order the traits add up to the same bits, so ties always fall the same way.
-        CountVectorizerModel.from_vocabulary(sorted(seen), "traits", "features"),
-        NaiveBayes(smoothing=_SMOOTHING),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    codes = model.stages[0].labels
-    naming = IndexToString(inputCol="prediction", outputCol="suggested_excltype", labels=codes)
-    suggested = naming.transform(model.transform(rows))
-    return suggested.select("record_id", "row_use", "excltype", "suggested_excltype")
+    suggestions = _likeliest_codes(rows.select("traits").distinct(), training)
+    return lookup_join(rows, suggestions, ["traits"]).drop("traits")
+
+
+def _likeliest_codes(profiles: DataFrame, training: DataFrame) -> DataFrame:
+    """``suggested_excltype`` for each distinct array of ``traits``; the least code wins a tie.
+
+    A code scores as if none of the traits had been seen with it, plus a gain for each that has.
+    So only the codes seen with a trait, and the best of the others, need to be considered.
+    """
+    trait = F.explode("traits").alias("trait")
+    counts = training.select("excltype", trait).groupBy("trait", "excltype").count()
+    counts = materialize(counts, "trait_counts")
+    n_traits = counts.frame.select("trait").distinct().count()
+    records, mentions = F.count("*"), F.sum(F.size("traits"))
+    unseen = F.log(records) - mentions / records * F.log(mentions / _SMOOTHING + n_traits)
+    codes = materialize(training.groupBy("excltype").agg(_exact(unseen).alias("base")), "codes")
+
+    gain = _exact(F.log1p(F.col("count") / _SMOOTHING)).alias("gain")
+    mentioned = profiles.select("traits", trait)
+    seen = lookup_join(mentioned, counts.frame, ["trait"], byte_size=counts.byte_size)
+    default = codes.frame.orderBy(F.desc("base"), "excltype").first().excltype
+    gains = (
+        seen.select("traits", "excltype", gain)
+        .union(profiles.select("traits", F.lit(default), F.lit(0)))
+        .groupBy("traits", "excltype")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    best = F.min(F.struct(-F.col("base") - F.col("gain"), "excltype")).excltype
+    scored = lookup_join(gains, codes.frame, ["excltype"], byte_size=codes.byte_size)
+    return scored.groupBy("traits").agg(best.alias("suggested_excltype"))
+
+
+def _exact(score: Column) -> Column:
+    # Decimals add up to the same value in any order, so ties always fall the same way.
+    return score.cast("decimal(18,10)")
 
 
 def _traits() -> Column:

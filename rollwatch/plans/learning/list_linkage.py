@@ -13,9 +13,10 @@ from rollwatch.plans.ingest.regional import align_records, newest_headers
 from rollwatch.plans.snapshots import listed_npis
 from rollwatch.sources.workspace import materialize
 
-# What is compared for each kind of party; each kind gets a model of its own.
+# What is compared for each kind of party; each kind gets a model of its own. A name that is
+# spelt differently but sounds the same agrees nearly, which gets a weight of its own.
 LINK_FIELDS = {
-    "person": ("lastname", "firstname", "dob", "address"),
+    "person": (("lastname", "last_sound"), ("firstname", "first_sound"), "dob", "address"),
     "business": ("name_start", "name_rest", "address"),
 }
 # The cleaned header names under which regional feeds deliver each field.
@@ -51,7 +52,8 @@ def link_to_national_list(regional: DataFrame, listed: DataFrame) -> DataFrame:
     for kind, fields in LINK_FIELDS.items():
         is_kind = F.col("party_kind") == kind
         open_cases, national = unnumbered.where(is_kind), theirs.where(is_kind)
-        chances = match_probabilities(agreement_counts(ours.where(is_kind), national, fields))
+        counts = agreement_counts(ours.where(is_kind), national, fields)
+        chances = match_probabilities(counts, fields)
         links.append(best_links(open_cases, national, "line_id", "record_id", chances))
     wanted = unnumbered.select("line_id", "feed_prefix", "party_kind")
     return wanted.join(reduce(DataFrame.union, links), "line_id", "left")
@@ -68,6 +70,8 @@ def _comparable(rows: DataFrame, *ids: str) -> DataFrame:
         "name_start": F.get(name, 0),
         "name_rest": F.get(name, 1),
     }
+    values["last_sound"] = F.soundex(values["lastname"])
+    values["first_sound"] = F.soundex(values["firstname"])
     party_kind = F.when(F.trim("busname") != "", "business").otherwise("person")
     compared = (blank_as_null(value).alias(field) for field, value in values.items())
     return rows.select(*ids, "npi", party_kind.alias("party_kind"), *compared)

@@ -1,25 +1,30 @@
 """Models are accurate on rows that they have not seen, and learn nothing from those rows."""
 
+import random
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rollwatch.errors import ConvergenceWarning
 from rollwatch.functions.npi import is_usable_npi
-from rollwatch.operators.linkage import agreement_counts
+from rollwatch.operators.classifier import fit_classifier
+from rollwatch.operators.linkage import agreement_counts, match_probabilities
 from rollwatch.plans.learning import queries
 from rollwatch.plans.learning.forecast import monthly_forecast
 from rollwatch.plans.learning.list_linkage import link_to_national_list, regional_records
 from rollwatch.plans.snapshots import current_list, load_list
 from rollwatch.query_index import queries_of
 from rollwatch.sources.datasets import load_downloads
-from tests.building import frame, record_rows
+from tests.building import download, frame, line_rows, record_rows
 from tests.comparing import sql_rows
 from tests.odd_tables import odd_tables, write_tables
 
+pytestmark = pytest.mark.filterwarnings("error::rollwatch.errors.ConvergenceWarning")
+
 
 @pytest.fixture(scope="module")
 def data_dir(sample_data):
@@ -138,6 +143,82 @@ def test_agreement_counts_equal_those_of_all_pairs(spark):
     assert Counter(agreement_counts(*sides, fields)) == expected
 
 
+def test_a_pair_counts_once_at_the_finest_level_on_which_it_agrees(spark):
+    rows = [(name, name[0], day) for name in ("ab", "ac", "bc") for day in "12"]
+    sides = [frame(spark, "name string, initial string, day string", rows)] * 2
+    assert agreement_counts(*sides, [("name", "initial"), "day"]) == {
+        ("name", "day"): 6,
+        ("name",): 6,
+        ("initial", "day"): 4,
+        ("initial",): 4,
+        ("day",): 8,
+        (): 8,
+    }
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    rows = spark.range(50).selectExpr("id * 1.0d AS x", "id % 7 * 1.0d AS y", "id > 20 AS large")
+    with pytest.warns(ConvergenceWarning):
+        fit_classifier(rows, ["x", "y"], "large", most_steps=2)
+    with pytest.warns(ConvergenceWarning):
+        match_probabilities({("a", "b"): 9, ("a",): 5, ("b",): 7, (): 900}, "ab", most_steps=2)
+
+
+def lists_with_known_links() -> tuple[list[dict], list[tuple[dict, int | None]]]:
+    """A national list, and regional records with the id of their true match. All are made up."""
+    rng = random.Random(11)
+
+    def name() -> str:
+        return "".join(rng.choice("BDKLMRST") + rng.choice("AEIO") for _ in range(4))
+
+    first_names = [name() for _ in range(40)]
+
+    def person(**fields) -> dict:
+        return {
+            "lastname": name(),
+            "firstname": rng.choice(first_names),
+            "dob": f"{date(1950, 1, 1) + timedelta(rng.randrange(5000)):%Y%m%d}",
+            "address": f"{rng.randrange(999)} {name()} ST",
+            "npi": "",
+        } | fields
+
+    def like(other: dict, *fields: str) -> dict:
+        return person(**{field: other[field] for field in fields})
+
+    def mistyped(other: dict, field: str) -> dict:
+        return other | {field: other[field][:3] + "U" + other[field][4:]}
+
+    national = [person(npi=str(9_000_000_000 + number)) for number in range(1500)]
+    regional = []
+    for record_id, listed in enumerate(national[:400], start=1):
+        same, moved = listed | {"npi": ""}, like(listed, "lastname", "firstname", "dob")
+        variants = [same] * 5 + [moved, mistyped(same, "firstname"), mistyped(same, "lastname")]
+        variants += [mistyped(moved, "lastname"), like(listed, "firstname", "dob", "address")]
+        regional.append((variants[record_id % 10], record_id))
+    for fields in (["lastname", "firstname"], ["firstname", "dob"]):
+        regional += [(like(listed, *fields), None) for listed in rng.sample(national[400:], 3)]
+    regional += [(person(), None) for _ in range(1200)]
+    return national, regional
+
+
+def test_known_links_are_found_despite_typos_and_namesakes(spark, tmp_path):
+    national, regional = lists_with_known_links()
+    numbered = national[-50:]
+    lines = [",".join(record.values()) for record in [*(each for each, _ in regional), *numbered]]
+    tables = {
+        "feed_records": record_rows({"feed_20240101.csv": national}),
+        "downloads": [download(1, "north", "2024-01-01", ",".join(national[0]))],
+        "download_lines": line_rows({1: lines}),
+    }
+    links = queries.link_lists_without_labels(spark, write_tables(tmp_path, tables)).collect()
+    truth = {line_id: record_id for line_id, (_, record_id) in enumerate(regional, start=1)}
+    assert sorted(link.line_id for link in links) == sorted(truth)
+    linked = [link for link in links if link.record_id]
+    right = sum(link.record_id == truth[link.line_id] for link in linked)
+    assert right >= 0.98 * len(linked)
+    assert right >= 0.95 * sum(map(bool, truth.values()))
+
+
 def test_links_agree_with_the_provider_numbers_kept_from_them(spark, data_dir):
     regional = regional_records(*load_downloads(spark, data_dir))
     listed = load_list(spark, data_dir)
