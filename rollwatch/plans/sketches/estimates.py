@@ -1,5 +1,7 @@
 """Distinct counts, quantiles and overlaps from mergeable sketches of fixed size."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,23 +63,25 @@ def age_quantiles(series: SnapshotSeries) -> DataFrame:
     )
 
 
-def file_overlaps(records: DataFrame) -> DataFrame:
+def file_overlaps(records: DataFrame, files_per_block: int = 256) -> DataFrame:
     """For every two files, the estimated share of their distinct records that both hold.
 
     The records are read once and never shuffled; only a theta sketch per file is. The
-    answer has a row per pair of files, so those sketches are what gets paired.
+    answer has a row per pair of files. So files are hashed into blocks, and each pair of blocks
+    meets in one task, to which a sketch travels once however many partners it finds there.
     """
     sketch = F.theta_sketch_agg(F.xxhash64(*FEED_FIELDS), _OVERLAP_SKETCH_BITS)
     stored = materialize(
         records.na.fill("").groupBy("file_name").agg(sketch.alias("sketch")), "file_sketches"
     )
-    names = stored.frame.agg(F.sort_array(F.collect_list("file_name")).alias("names"))
-    later_names = F.slice("names", F.col("index") + 2, F.size("names"))
-    firsts = names.select("names", F.posexplode("names").alias("index", "file_a"))
-    pairs = spread(firsts, "index").select("file_a", F.explode(later_names).alias("file_b"))
-    for side in ("a", "b"):
-        pairs = pairs.join(stored.frame.toDF(f"file_{side}", side), f"file_{side}")
+    block_count = max(1, math.ceil(stored.frame.count() / files_per_block))
+    own = F.pmod(F.hash("file_name"), block_count)
+    other = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1)))
+    first = stored.frame.select("*", own, other).toDF("file_a", "a", "block_a", "block_b")
+    second = stored.frame.select("*", other, own).toDF("file_b", "b", "block_a", "block_b")
+    blocks = ["block_a", "block_b"]
+    pairs = spread(first, *blocks).join(spread(second, *blocks).hint("merge"), blocks)
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _OVERLAP_SKETCH_BITS + 2))
     overlap = F.least(both / either, F.lit(1.0)).alias("overlap_estimate")
-    return pairs.select("file_a", "file_b", overlap)
+    return pairs.where(F.col("file_a") < F.col("file_b")).select("file_a", "file_b", overlap)

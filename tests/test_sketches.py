@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rollwatch import StoredTable
 from rollwatch.operators.bloom import store_filter, with_filter_verdict
 from rollwatch.plans.sketches import queries
+from rollwatch.plans.sketches.estimates import file_overlaps
+from rollwatch.sources.datasets import load
 from rollwatch.plans.sketches.estimates import AGE_QUANTILES
 from rollwatch.query_index import queries_of
 from tests.comparing import sql_rows
@@ -61,6 +63,8 @@ def test_every_pair_of_files_gets_a_close_overlap(spark, data_dir):
     estimates = queries.approx_snapshot_overlap(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     assert {row[:2]: row[2] for row in estimates} == pytest.approx(exact, abs=0.03)
+    in_small_blocks = file_overlaps(load(spark, data_dir, "feed_records"), files_per_block=4)
+    assert sorted(in_small_blocks.collect()) == sorted(estimates)
 
 
 def test_the_prefilter_misses_no_listed_claim_and_keeps_few_others(spark, data_dir):
