@@ -1,0 +1,29 @@
+"""Stream tables that are divided by provider number, so that a batch costs what it touches."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollwatch.sources.tables import Notes, StoredTable
+
+_BUCKETS = 32
+
+
+def npi_bucket() -> Column:
+    """The part of a table in which the rows of this ``npi`` lie."""
+    return F.pmod(F.xxhash64("npi"), _BUCKETS)
+
+
+def buckets_of(rows: DataFrame) -> set[int]:
+    """The buckets that any of ``rows`` belongs to."""
+    return set(rows.agg(F.collect_set(npi_bucket())).first()[0])
+
+
+def replace_buckets(
+    table: StoredTable, rows: DataFrame, buckets: Iterable[int], notes: Notes
+) -> None:
+    """Add ``rows`` to their buckets, in the place of all that the given ``buckets`` held."""
+    # Rebalancing gives a bucket few files, and still splits one that holds a hot number.
+    gathered = rows.withColumn("bucket", npi_bucket()).hint("rebalance", "bucket").drop("bucket")
+    table.replace_parts(gathered, npi_bucket(), buckets, notes)

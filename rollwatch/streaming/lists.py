@@ -8,6 +8,7 @@ from rollwatch.functions.npi import is_usable_npi
 from rollwatch.plans.ingest.refresh import clean_records
 from rollwatch.plans.snapshots import SnapshotSeries, dated_records
 from rollwatch.sources.tables import StoredTable
+from rollwatch.streaming.buckets import buckets_of, replace_buckets
 from rollwatch.streaming.sink import Batch
 
 
@@ -31,9 +32,8 @@ def follow_newest_snapshot(batch: Batch, lookup: DataFrame, published: StoredTab
 def update_watchlist(batch: Batch, watchlist: StoredTable) -> None:
     """Upsert every usable provider number of the batch into ``watchlist``.
 
-    All columns are minimums, maximums or sums, so the order of arrival cannot matter. A
-    snapshot repeats nearly every number, so there is nothing to gain from rewriting less
-    than the whole table.
+    All columns are minimums, maximums or sums, so the order of arrival cannot matter. Only
+    the buckets that hold the batch's numbers are read and rewritten.
     """
     if not batch.is_new_to(watchlist):
         return
@@ -50,8 +50,9 @@ def update_watchlist(batch: Batch, watchlist: StoredTable) -> None:
             F.col("record_id").alias("latest_record_id"),
         )
     )
-    if watchlist.exists:
-        rows = rows.unionByName(watchlist.read())
+    touched = buckets_of(rows) if watchlist.exists else set()
+    if touched:
+        rows = rows.unionByName(watchlist.read(touched))
     merged = rows.groupBy("npi").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
@@ -60,4 +61,4 @@ def update_watchlist(batch: Batch, watchlist: StoredTable) -> None:
         F.max(F.struct("last_seen", "latest_record_id", "latest_excltype")).alias("latest"),
     )
     flat = merged.select("*", "latest.latest_excltype", "latest.latest_record_id").drop("latest")
-    watchlist.replace(flat, notes=batch.notes())
+    replace_buckets(watchlist, flat, touched, batch.notes())

@@ -1,8 +1,8 @@
 """Alerts on claims that were received before the exclusion covering them was published.
 
 Feed records and claims arrive in any order, and a late older file can take an alert back.
-A stream-to-stream join can do neither, so both sides are stored and each batch works out
-only what it can have changed.
+A stream-to-stream join can do neither, so both sides are stored in buckets of provider
+numbers, and each batch reads and rewrites only the buckets that it can have changed.
 """
 
 from dataclasses import dataclass
@@ -18,6 +18,7 @@ from rollwatch.plans.screening.periods import exclusion_spans
 from rollwatch.plans.snapshots import dated_records
 from rollwatch.sources.tables import StoredTable
 from rollwatch.sources.workspace import materialize
+from rollwatch.streaming.buckets import buckets_of, replace_buckets
 from rollwatch.streaming.sink import Batch
 
 _ROLE_COLUMNS = ("claim_id", "claim_role", "npi", "received_day")
@@ -40,8 +41,8 @@ def both_streams(records: DataFrame, claims: DataFrame) -> DataFrame:
 def update_alerts(batch: Batch, tables: AlertTables) -> None:
     """Take in a batch of ``both_streams``.
 
-    New claims are checked against all periods. Earlier claims are checked again only for
-    the provider numbers whose periods this batch changed.
+    New claims are checked against the periods of their numbers. Earlier claims are checked
+    again only for the numbers whose periods this batch changed.
     """
     if batch.is_new_to(tables.periods):
         _store_periods(batch, tables.periods)
@@ -49,14 +50,17 @@ def update_alerts(batch: Batch, tables: AlertTables) -> None:
     dated_claims = batch.rows.where(F.isnotnull("service_date"))
     arrived = claim_roles(dated_claims, "service_date", received_day).where(is_usable_npi("npi"))
     if batch.is_new_to(tables.alerts):
-        tables.alerts.replace(_current_alerts(batch, arrived, tables), notes=batch.notes())
+        _store_alerts(batch, arrived, tables)
     if batch.is_new_to(tables.roles):
-        tables.roles.append(arrived, notes=batch.notes())
+        replace_buckets(tables.roles, arrived, [], batch.notes())
 
 
 def _store_periods(batch: Batch, periods: StoredTable) -> None:
     """Keep each distinct period once, with its first publication and the batch that brought it."""
     spans = exclusion_spans(dated_records(batch.rows), "snapshot_date")
+    touched = buckets_of(spans)
+    if periods.exists and not touched:
+        return
     rows = merge_spans(spans, ["npi", "snapshot_date"]).select(
         "npi",
         "span_start",
@@ -65,27 +69,35 @@ def _store_periods(batch: Batch, periods: StoredTable) -> None:
         F.lit(batch.number).cast("long").alias("batch"),
     )
     if periods.exists:
-        rows = rows.unionByName(periods.read())
+        rows = rows.unionByName(periods.read(touched))
     first = F.min(F.struct("published_on", "batch")).alias("first")
-    merged = rows.groupBy("npi", "span_start", "span_end").agg(first)
-    periods.replace(merged.select("*", "first.*").drop("first"), notes=batch.notes())
-
-
-def _current_alerts(batch: Batch, arrived: DataFrame, tables: AlertTables) -> DataFrame:
-    periods = tables.periods.read()
-    index = SpanIndex(periods.drop("batch"), ["npi"])
-    if not tables.alerts.exists:
-        return _alerts_for(arrived, index)
-    kept = tables.alerts.read()
-    from_this_batch = periods.where(F.col("batch") == batch.number)
-    stored = materialize(from_this_batch.select("npi").distinct(), "changed_npis")
-    changed, size = stored.frame, stored.byte_size
-    if not changed.isEmpty():
-        affected = lookup_join(tables.roles.read(), changed, ["npi"], "left_semi", byte_size=size)
-        arrived = arrived.unionByName(affected)
-        kept = lookup_join(kept, changed, ["npi"], "left_anti", byte_size=size)
-    # A claim that is delivered again gives the very alert that is already kept.
-    return _alerts_for(arrived, index).unionByName(kept).distinct()
+    merged = rows.groupBy("npi", "span_start", "span_end").agg(first).select("*", "first.*")
+    replace_buckets(periods, merged.drop("first"), touched, batch.notes(touched=sorted(touched)))
+
+
+def _store_alerts(batch: Batch, roles: DataFrame, tables: AlertTables) -> None:
+    notes = tables.periods.notes
+    rewritten = notes["touched"] if notes["batch"] == batch.number and tables.roles.exists else []
+    changed, stale = None, set()
+    if rewritten:
+        new_periods = tables.periods.read(rewritten).where(F.col("batch") == batch.number)
+        changed = materialize(new_periods.select("npi").distinct(), "changed_npis")
+        stale = buckets_of(changed.frame)
+
+    def by_change(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, changed.frame, ["npi"], how, byte_size=changed.byte_size)
+
+    index = SpanIndex(tables.periods.read(stale | buckets_of(roles)).drop("batch"), ["npi"])
+    if stale:
+        roles = roles.unionByName(by_change(tables.roles.read(stale), "left_semi"))
+    alerts, touched = _alerts_for(roles, index), set()
+    if tables.alerts.exists:
+        alerts = materialize(alerts, "new_alerts").frame
+        touched = stale | buckets_of(alerts)
+        kept = tables.alerts.read(touched)
+        # A claim that is delivered again gives the very alert that is already kept.
+        alerts = alerts.unionByName(by_change(kept, "left_anti") if stale else kept).distinct()
+    replace_buckets(tables.alerts, alerts, touched, batch.notes())
 
 
 def _alerts_for(roles: DataFrame, index: SpanIndex) -> DataFrame:

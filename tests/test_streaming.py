@@ -1,6 +1,7 @@
 """Streams end with the batch result however their rows arrive and wherever they are stopped."""
 
 import random
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from rollwatch.duckdb_sql import equivalent_sql
 from rollwatch.streaming import queries
 from rollwatch.streaming.sink import Batch
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import NPIS, odd_tables, write_tables
 
 STREAMED_TABLES = {
     queries.stream_refresh_newest: ["feed_records"],
@@ -70,6 +71,31 @@ def test_the_table_is_right_after_each_delivery_and_a_crash(
         assert_rows(quarantine.select("line_id"), sql_rows(data_dir, bad_lines))
 
 
+@pytest.mark.parametrize(
+    ("query", "names"),
+    [
+        (queries.stream_npi_watchlist, ["watchlist"]),
+        (queries.stream_retroactive_alerts, ["periods", "alerts", "roles"]),
+    ],
+)
+def test_a_batch_about_one_number_leaves_the_other_buckets_alone(spark, tmp_path, query, names):
+    data_dir, state_dir = write_tables(tmp_path / "data", odd_tables()), str(tmp_path / "state")
+    query(spark, data_dir, state_dir)
+    tables = [StoredTable(spark, f"{state_dir}/{name}") for name in names]
+    record = {"record_id": -1, "file_name": "feed_20250301.csv", "excldate": "20100101"}
+    claim = {"claim_id": -99, "service_date": date(2011, 1, 1), "received_at": datetime(2011, 2, 1)}
+    for arrived in (
+        {"feed_records": [{**record, "npi": NPIS[5]}]},
+        {"claims": [{**claim, "billing_npi": NPIS[5]}]},
+    ):
+        before = [set(table.folders()) for table in tables]
+        write_tables(tmp_path / "data", arrived, part="late")
+        assert_matches_sql(query(spark, data_dir, state_dir), equivalent_sql(query), data_dir)
+        for table, folders in zip(tables, before):
+            assert len(folders) > 8 and len(folders ^ set(table.folders())) <= 2
+    assert set(tables[0].folders()) == before[0]
+
+
 def test_a_table_refuses_a_stream_with_another_checkpoint(spark, tmp_path):
     table, rows = StoredTable(spark, str(tmp_path)), spark.range(1)
     table.replace(rows, notes=Batch(rows, "first", 3).notes())
