@@ -20,11 +20,16 @@ def identity_keys() -> list[Column]:
     """
     return [
         F.when(is_usable_npi("npi"), F.col("npi")),
-        F.concat(F.col("dob").cast("string"), F.lit("/"), _name_pair("lastname", "firstname")),
+        person_key(),
         _name_pair("busname", "statecode"),
     ]
 
 
+def person_key() -> Column:
+    """The date ``dob`` with both names, trimmed and in upper case; null if any is missing."""
+    return F.concat(F.col("dob").cast("string"), F.lit("/"), _name_pair("lastname", "firstname"))
+
+
 def place_keys() -> dict[str, Column]:
     """The ``PLACE_COLUMNS``: ``address`` and ``zip`` regardless of case, spaces and punctuation."""
     return dict(zip(PLACE_COLUMNS, (plain("address"), F.substring("zip", 1, 5))))

@@ -50,13 +50,17 @@ def store_filter(rows: DataFrame, column: str, table: StoredTable) -> None:
     table.replace(shards, notes={"shard_count": shard_count})
 
 
+def filter_bytes(table: StoredTable) -> int:
+    """What the stored filter takes in memory."""
+    return table.notes["shard_count"] * _SHARD_ROW_BYTES
+
+
 def with_filter_verdict(
     rows: DataFrame, column: str, table: StoredTable, verdict: str
 ) -> DataFrame:
     """Add ``verdict``: false if ``column`` is null or certainly not in the stored filter."""
-    shard_count = table.notes["shard_count"]
-    sharded = rows.withColumn("shard", _shard(column, shard_count))
-    joined = lookup_join(sharded, table.read(), ["shard"], byte_size=shard_count * _SHARD_ROW_BYTES)
+    sharded = rows.withColumn("shard", _shard(column, table.notes["shard_count"]))
+    joined = lookup_join(sharded, table.read(), ["shard"], byte_size=filter_bytes(table))
     bits = [
         F.getbit(F.get("words", F.shiftright(at, 6)), at % 64) == 1 for at in _positions(column)
     ]

@@ -6,13 +6,16 @@ third of all rows costs a window no more than the calendar has days.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwatch.functions.windows import greatest_before
-from rollwatch.operators.joins import lookup_join
-from rollwatch.sources.workspace import materialize
+from rollwatch.operators.bloom import filter_bytes, store_filter, with_filter_verdict
+from rollwatch.operators.joins import fits_broadcast, lookup_join
+from rollwatch.sources.tables import StoredTable
+from rollwatch.sources.workspace import materialize, scratch_table
 
 _ENDLESS = 2**31 - 1
 _MOST_SPANS_TO_SCAN = 32
@@ -67,6 +70,9 @@ class SpanIndex:
     A null start means "since always". While no key has more than a few spans, a row is
     compared with all of its key's. Beyond that the spans are filed by calendar year, and a
     row meets only those of its year: at most 366 if they do not overlap.
+
+    If the spans are too large to broadcast, a Bloom filter of their keys usually is not. It
+    drops the rows that cannot match before they are shuffled.
     """
 
     def __init__(self, spans: DataFrame, keys: Sequence[str]):
@@ -78,12 +84,19 @@ class SpanIndex:
         if not self._filed.frame.where(F.col("_spans") > _MOST_SPANS_TO_SCAN).isEmpty():
             self._file_by_year()
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether rows can be looked up without being shuffled."""
+        return fits_broadcast(self.spans.sparkSession, self._filed.byte_size)
+
     def lookup(self, rows: DataFrame, day: str, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the spans with their key that cover the date in column ``day``."""
         started = F.isnull("span_start") | (F.col("span_start") <= F.col(day))
         not_ended = F.isnull("span_end") | (F.col(day) < F.col("span_end"))
         covers = F.isnotnull(day) & started & not_ended
         keys, spans, years = self._keys, self._filed, self._years
+        if how == "inner" and not self.fits_broadcast:
+            rows = self._without_strangers(rows)
         if years:
             rows = lookup_join(rows, years.frame, keys, how, byte_size=years.byte_size)
             year = F.least(F.greatest(F.year(day), "_first_year"), "_last_year")
@@ -94,6 +107,19 @@ class SpanIndex:
         )
         return found.drop("_spans", "_year")
 
+    def _without_strangers(self, rows: DataFrame) -> DataFrame:
+        if not fits_broadcast(rows.sparkSession, filter_bytes(self._key_filter)):
+            return rows
+        hashed = rows.withColumn("_key", F.xxhash64(*self._keys))
+        tested = with_filter_verdict(hashed, "_key", self._key_filter, "_may_match")
+        return tested.where("_may_match").drop("_key", "_may_match")
+
+    @cached_property
+    def _key_filter(self) -> StoredTable:
+        table = scratch_table(self.spans.sparkSession, "span_keys")
+        store_filter(self.spans.select(F.xxhash64(*self._keys).alias("_key")), "_key", table)
+        return table
+
     def _file_by_year(self) -> None:
         # Open spans are filed only as far as their key's outermost dates; a day beyond
         # those is looked up in the outermost year.

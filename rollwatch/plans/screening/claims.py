@@ -8,15 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.functions.rows import one_row_each
-from rollwatch.operators.joins import enrich
+from rollwatch.functions.dates import feed_date
+from rollwatch.functions.identity import person_key
+from rollwatch.functions.npi import is_usable_npi
+from rollwatch.functions.rows import computed_once, one_row_each
+from rollwatch.functions.text import folded
+from rollwatch.operators.columns import coerce_dates
+from rollwatch.operators.joins import enrich, lookup_join
 from rollwatch.operators.ranking import with_overall_rank
 from rollwatch.operators.spans import SpanIndex, earliest_cover, merge_spans
-from rollwatch.plans.screening.periods import excluded_periods, exclusion_spans
+from rollwatch.plans.screening.periods import excluded_periods, exclusion_span, exclusion_spans
 from rollwatch.plans.snapshots import SnapshotSeries
 from rollwatch.sources.workspace import materialize
 
 CLAIM_ROLES = ("billing", "ordering", "rendering")
+_ROLE_COLUMNS = ("claim_id", "claim_role", "npi", "service_date", "paid_amount")
 
 
 def claim_roles(claims: DataFrame, *columns: Column | str) -> DataFrame:
@@ -27,7 +33,10 @@ def claim_roles(claims: DataFrame, *columns: Column | str) -> DataFrame:
 
 def excluded_roles(claims: DataFrame, index: SpanIndex, *columns: Column | str) -> DataFrame:
     """The ``claim_roles`` joined to the spans of ``index`` that cover their service date."""
-    return index.lookup(claim_roles(claims, "service_date", *columns), "service_date")
+    roles = claim_roles(claims, "service_date", *columns)
+    if not index.fits_broadcast:
+        roles = roles.where(is_usable_npi("npi"))
+    return index.lookup(roles, "service_date")
 
 
 def flag_claims(claims: DataFrame, periods: SpanIndex, columns: Sequence[str]) -> DataFrame:
@@ -59,16 +68,60 @@ def claims_with_basis(listed: DataFrame, lookup: DataFrame, claims: DataFrame) -
     covers = earliest_cover(exclusion_spans(listed, *values), ["npi"], values)
     cited = enrich(covers, lookup.select("excltype", "ssa_num"), "excltype").drop("excltype")
     hits = excluded_roles(claims, SpanIndex(cited, ["npi"]), "paid_amount")
-    return hits.select(
-        "claim_id",
-        "claim_role",
-        "npi",
-        "service_date",
-        "paid_amount",
-        "record_id",
-        F.col("since").alias("excldate"),
-        "ssa_num",
-    ).distinct()
+    basis = "record_id", F.col("since").alias("excldate"), "ssa_num"
+    return hits.select(*_ROLE_COLUMNS, *basis).distinct()
+
+
+def claims_by_identity(listed: DataFrame, providers: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each role of a claim whose provider is, by name and birth date, listed without a number.
+
+    The earliest exclusion in force is given, then the least record and the least provider.
+    Namesakes are reduced to their disjoint spans and their distinct numbers before they meet.
+    """
+    unnumbered = coerce_dates(listed.where(~is_usable_npi("npi")), ["dob"])
+    person = computed_once(person_key()).alias("person")
+    spans = unnumbered.select("*", person).select("person", "record_id", exclusion_span())
+    by_person = earliest_cover(spans.where(F.isnotnull("person")), ["person"], ["record_id"])
+    numbers = (
+        providers.where(is_usable_npi("npi"))
+        .select("provider_id", "npi", person)
+        .groupBy("person", "npi")
+        .agg(F.min("provider_id").alias("provider_id"))
+    )
+    matches = lookup_join(numbers, by_person, ["person"]).withColumn("span_start", F.col("since"))
+    by_number = earliest_cover(matches, ["npi"], ["record_id", "provider_id"])
+    hits = excluded_roles(claims, SpanIndex(by_number, ["npi"]), "paid_amount")
+    match = "provider_id", "record_id", F.col("since").alias("excldate")
+    return hits.select(*_ROLE_COLUMNS, *match).distinct()
+
+
+def unwaived_claims(listed: DataFrame, claims: DataFrame, details: DataFrame) -> DataFrame:
+    """Each excluded role of a claim, with the earliest exclusion that no waiver lifts for it.
+
+    From its date on, a waiver lifts its own record for services in its state. So such a record
+    counts twice: everywhere until the waiver, and in all other states throughout. Only the
+    claims that hit either are joined to ``details``, which says where the service was given.
+    """
+    waived_from = F.when(F.trim("wvrstate") != "", feed_date("waiverdate")).alias("waived_from")
+    spans = exclusion_spans(listed, "record_id", "wvrstate", waived_from)
+    scopes = one_row_each(
+        {"waived_in": F.lit(None).cast("string"), "span_end": F.least("span_end", "waived_from")},
+        {"waived_in": folded("wvrstate"), "span_end": F.col("span_end")},
+    )
+    scoped = spans.select("npi", "record_id", "waived_from", "span_start", scopes).where(
+        F.isnull("waived_in") | F.isnotnull("waived_from")
+    )
+    index = SpanIndex(earliest_cover(scoped, ["npi", "waived_in"], ["record_id"]), ["npi"])
+    is_waived = F.coalesce(F.col("waived_in") == folded("service_state"), F.lit(False))
+    columns = [*_ROLE_COLUMNS, "service_state", "paying_program"]
+    return (
+        excluded_roles(claims, index, "paid_amount")
+        .join(details, "claim_id", "left")
+        .where(~is_waived)
+        .groupBy(*columns)
+        .agg(F.min(F.struct(F.col("since").alias("excldate"), "record_id")).alias("first"))
+        .select(*columns, "first.record_id", "first.excldate")
+    )
 
 
 def flagged_then_and_now(series: SnapshotSeries, claims: DataFrame) -> DataFrame:

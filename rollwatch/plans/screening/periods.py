@@ -1,6 +1,6 @@
 """The days on which a provider number is excluded according to a list."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rollwatch.functions.dates import feed_date
 from rollwatch.functions.npi import is_usable_npi
@@ -8,14 +8,18 @@ from rollwatch.functions.rows import one_row_each
 from rollwatch.operators.spans import SpanIndex, merge_spans
 
 
-def exclusion_spans(rows: DataFrame, *columns: str) -> DataFrame:
+def exclusion_span() -> Column:
+    """A record's ``span_start`` and ``span_end``: its exclusion and its reinstatement."""
+    # As the output of a generator, the dates are parsed once however they are filtered later.
+    return one_row_each({"span_start": feed_date("excldate"), "span_end": feed_date("reindate")})
+
+
+def exclusion_spans(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Each record with a usable number as a span from its exclusion to its reinstatement.
 
     Waivers do not shorten a span: they hold for one state or program only.
     """
-    # As the output of a generator, the dates are parsed once however they are filtered later.
-    span = one_row_each({"span_start": feed_date("excldate"), "span_end": feed_date("reindate")})
-    return rows.where(is_usable_npi("npi")).select("npi", *columns, span)
+    return rows.where(is_usable_npi("npi")).select("npi", *columns, exclusion_span())
 
 
 def excluded_periods(listed: DataFrame) -> SpanIndex:

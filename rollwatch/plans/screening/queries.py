@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollwatch.plans.authorities import load_authorities
-from rollwatch.plans.screening import claims, enrollment, providers
-from rollwatch.plans.snapshots import load_list, load_series
+from rollwatch.plans.screening import claims, enrollment, providers, verdicts
+from rollwatch.plans.snapshots import current_list, load_list, load_series
 from rollwatch.sources.datasets import load
 
 
@@ -32,6 +32,12 @@ def rescreen_provider_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.changed_matches(load_series(spark, data_dir), roster)
 
 
+def carry_verdicts_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which reviewed alerts stay settled under the newest list, and which need another look."""
+    reviews, records = load(spark, data_dir, "match_reviews"), load(spark, data_dir, "feed_records")
+    return verdicts.standing_verdicts(reviews, records, current_list(records))
+
+
 def enrolled_while_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each provider was enrolled in the plan although excluded."""
     roster = load(spark, data_dir, "providers")
@@ -49,6 +55,18 @@ def screen_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.claims_with_basis(listed, lookup, load(spark, data_dir, "claims"))
 
 
+def screen_claims_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims of providers who are listed by name and birth date, but without a number."""
+    listed, roster = load_list(spark, data_dir), load(spark, data_dir, "providers")
+    return claims.claims_by_identity(listed, roster, load(spark, data_dir, "claims"))
+
+
+def screen_claims_with_waivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims of excluded providers that no waiver covers by its date and state."""
+    listed, details = load_list(spark, data_dir), load(spark, data_dir, "claim_details")
+    return claims.unwaived_claims(listed, load(spark, data_dir, "claims"), details)
+
+
 def screen_claims_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which claims the list of their day would have stopped, and which only today's list shows."""
     series = load_series(spark, data_dir)

@@ -23,8 +23,7 @@ from rollwatch.functions.text import folded
 from rollwatch.operators.joins import broadcast_if_small
 from rollwatch.sources.datasets import load
 
-_MOST_NAMES_IN_A_FILTER = 10
-_CALENDAR_ROW_BYTES = 48
+_CALENDAR_ROW_BYTES = 72
 
 
 class Snapshot(NamedTuple):
@@ -115,11 +114,8 @@ class SnapshotSeries:
     def rows(self) -> DataFrame:
         """The snapshots' records with null text as ``''``, and the dates of ``calendar``."""
         names = [snapshot.file_name for snapshot in self.snapshots]
-        records = self.records
-        if len(names) <= _MOST_NAMES_IN_A_FILTER:
-            # The filter reaches the scan, which then skips the other files' row groups.
-            records = records.where(F.col("file_name").isin(names))
-        records = records.na.fill("")
+        # The filter reaches the scan, which then skips the other files' row groups.
+        records = self.records.where(F.col("file_name").isin(names)).na.fill("")
         if len(names) == 1:
             none = date_literal(None)
             return records.withColumns(

@@ -25,6 +25,7 @@ SCHEMAS = {
         "ordering_npi string, service_code string, service_date date, "
         "received_at timestamp_ntz, paid_amount decimal(12,2)"
     ),
+    "claim_details": "claim_id bigint, service_state string, paying_program string",
     "ownerships": (
         "filing_id bigint, owner_id bigint, owned_id bigint, share_pct decimal(5,2), filed_on date"
     ),

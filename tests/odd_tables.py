@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from rollwatch.feed import DETAIL_FIELDS, FEED_FIELDS
+from rollwatch.feed import DETAIL_FIELDS, FEED_FIELDS, LISTING_FIELDS
 from rollwatch.sources.datasets import SCHEMAS
 from tests.building import arrow_table, download, line_rows, record_rows
 
@@ -84,6 +84,11 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "match_reviews": [
             (n, rng.randrange(330), rng.randrange(len(records) + 50), _moment(rng), _verdict(rng))
             for n in range(200)
+        ]
+        + _repeated_reviews(rng, records),
+        "claim_details": [
+            (n, rng.choice(["TX", " tx ", "NA", " ", "", None]), rng.choice(["A", None]))
+            for n in rng.sample(range(-10, 420), 380)
         ],
     }
 
@@ -242,6 +247,17 @@ def _claims(rng: random.Random) -> list[tuple]:
     return claims + rng.choices(claims, k=60)
 
 
+def _repeated_reviews(rng: random.Random, records: list[dict]) -> list[tuple]:
+    listings = [tuple(map(record.get, LISTING_FIELDS)) for record in records]
+    chosen = set(rng.sample(listings, 60))
+    ids = [record["record_id"] for record, listing in zip(records, listings) if listing in chosen]
+    moments = [_moment(rng) for _ in range(3)]
+    return [
+        (n, rng.randrange(2), rng.choice(ids), rng.choice(moments), _verdict(rng))
+        for n in range(200, 400)
+    ]
+
+
 def _ownerships(rng: random.Random) -> list[tuple]:
     shares = [None, *map(Decimal, ["0", "-5", "0.01", "25", "50", "50", "100", "150"])]
     days = [date(2020, 1, 1), date(2021, 1, 1)]

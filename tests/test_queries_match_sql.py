@@ -8,6 +8,7 @@ import pytest
 from rollwatch import SnapshotError
 from rollwatch.duckdb_sql import equivalent_sql
 from rollwatch.plans.screening import queries as screening
+from rollwatch.plans.snapshots import load_series
 from rollwatch.query_index import AREAS, queries_of
 from tests.comparing import assert_matches_sql, plan_of
 
@@ -65,3 +66,19 @@ def test_a_report_scans_only_the_newest_file_and_its_own_columns(spark, sample_d
     plan = plan_of(QUERIES["exclusions_by_authority"](session, str(sample_data / "sf0.001")))
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(file_name,feed", plan)
     assert "struct<file_name:string,busname:string,excltype:string,excldate:string>" in plan
+
+
+def test_a_step_of_many_dates_still_filters_the_scan(spark, sample_data):
+    series = load_series(spark, str(sample_data / "sf0.001"))
+    assert len(series.snapshots) > 12
+    assert "PushedFilters: [In(file_name" in plan_of(series.rows())
+
+
+def test_claims_are_filtered_before_a_shuffle_with_large_periods(spark, sample_data):
+    session, data_dir = spark.newSession(), str(sample_data / "sf0.01")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    flagged = screening.screen_claims(session, data_dir)
+    above_the_scan = plan_of(flagged).split("FileScan parquet [claim_id")[0]
+    assert "SortMergeJoin" in above_the_scan
+    assert "getbit" in above_the_scan.rpartition("Exchange hashpartitioning")[2]
+    assert assert_matches_sql(flagged, equivalent_sql(screening.screen_claims), data_dir)
