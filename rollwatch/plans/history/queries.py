@@ -1,5 +1,8 @@
 """The history jobs on a data folder. What they store goes to new paths in the shared folder."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollwatch.feed import LISTING_FIELDS
@@ -7,6 +10,16 @@ from rollwatch.plans.history import change_files, changes, durations, versions
 from rollwatch.plans.snapshots import load_series
 from rollwatch.sources.workspace import scratch_path, scratch_table
 
+AUDIT_DAYS = (
+    date(2023, 12, 31),
+    date(2024, 5, 13),
+    date(2024, 6, 30),
+    date(2024, 8, 31),
+    date(2024, 9, 30),
+    date(2025, 2, 9),
+    date(2025, 3, 1),
+)
+
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exclusions that the newest refresh adds, removes and changes."""
@@ -33,6 +46,15 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def list_as_of_day(
+    spark: SparkSession, data_dir: str, days: Iterable[date] = AUDIT_DAYS
+) -> DataFrame:
+    """Store the history, and read from it alone the whole list as it stood on each day."""
+    history = scratch_table(spark, "history")
+    versions.update_history(load_series(spark, data_dir), history)
+    return versions.lists_as_of(history.read(), days)
+
+
 def export_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a change file per snapshot, and return what a subscriber reads from them."""
     folder = scratch_path(spark, "changes")

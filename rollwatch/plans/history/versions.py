@@ -1,8 +1,9 @@
 """The history table: one row per unbroken, unchanged run of a listing through the snapshots."""
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwatch.feed import DETAIL_FIELDS, FEED_FIELDS, LISTING_FIELDS
@@ -36,8 +37,23 @@ def update_history(series: SnapshotSeries, history: StoredTable) -> None:
 
 def list_as_of(history: DataFrame, day: date) -> DataFrame:
     """The versions that made up the published list on ``day``."""
-    not_ended = F.isnull("valid_to") | (F.col("valid_to") > date_literal(day))
-    return history.where((F.col("valid_from") <= date_literal(day)) & not_ended)
+    return history.where(_is_valid_between(date_literal(day), date_literal(day)))
+
+
+def lists_as_of(history: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The list of each distinct day (``as_of_day``), from one scan of the history.
+
+    Each listing has its feed fields and ``valid_from``, since when it has stood unchanged.
+    Nothing that was published after a day shows in its rows.
+    """
+    distinct = F.array(*map(date_literal, sorted(set(days)))).cast("array<date>")
+    covered = F.filter(distinct, lambda day: _is_valid_between(day, day))
+    relevant = history.where(_is_valid_between(F.array_min(distinct), F.array_max(distinct)))
+    return relevant.select(F.explode(covered).alias("as_of_day"), *FEED_FIELDS, "valid_from")
+
+
+def _is_valid_between(first: Column, last: Column) -> Column:
+    return (F.col("valid_from") <= last) & (F.isnull("valid_to") | (F.col("valid_to") > first))
 
 
 def _spans(series: SnapshotSeries) -> DataFrame:
