@@ -12,7 +12,8 @@ from rollwatch.plans.ingest.refresh import refresh
 from rollwatch.session import build_session
 from rollwatch.sources.landing import latest_snapshot, list_snapshots, read_latest, write_snapshot
 from rollwatch.sources.lookup_text import lookup_from_text
-from rollwatch.sources.tables import StoredTable, publish_table
+from rollwatch.sources.publishing import open_table, publish_table
+from rollwatch.sources.tables import StoredTable
 from rollwatch.sources.text_csv import read_text_csv
 
 __all__ = [
@@ -27,6 +28,7 @@ __all__ = [
     "list_snapshots",
     "lookup_from_text",
     "normalize_columns",
+    "open_table",
     "publish_table",
     "read_latest",
     "read_text_csv",

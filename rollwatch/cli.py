@@ -5,6 +5,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -13,9 +14,10 @@ from rollwatch.errors import SnapshotError
 from rollwatch.feed import DATE_FIELDS, NATIONAL_PREFIX
 from rollwatch.plans.authorities import authority_table, load_authorities
 from rollwatch.plans.history.change_files import export_changes
-from rollwatch.plans.history.versions import update_history
+from rollwatch.plans.history.versions import lists_as_of, update_history
 from rollwatch.plans.ingest.archive import backfill_archive
 from rollwatch.plans.ingest.downloads import land_downloads, load_lines
+from rollwatch.plans.ingest.feed_archive import archive_downloads
 from rollwatch.plans.ingest.records import landed_records
 from rollwatch.plans.ingest.refresh import reenrich, refresh
 from rollwatch.plans.ingest.regional import consolidate_lists, refresh_feeds
@@ -26,6 +28,7 @@ from rollwatch.plans.snapshots import SnapshotSeries
 from rollwatch.query_index import AREAS, queries_of
 from rollwatch.session import build_session
 from rollwatch.sources.datasets import load, load_downloads
+from rollwatch.sources.publishing import FORMATS
 from rollwatch.sources.tables import StoredTable
 from rollwatch.streaming import queries as streams
 
@@ -37,6 +40,7 @@ _OPTION_HELP = {
     "table": "catalog name of the published table",
     "table-prefix": "start of the catalog names; the feed's prefix is appended",
     "path": "folder in which the result is kept",
+    "output": "new folder for the result as Parquet",
     "quarantine": "folder in which the bad lines are kept",
     "state": "folder for the stream's tables and checkpoint",
 }
@@ -63,7 +67,6 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         args.prefix,
         authority_table(spark, text),
         date_columns=args.date_columns,
-        multiline=not args.single_line,
         table=args.table,
         location=args.location,
         format=args.format,
@@ -72,7 +75,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _reenrich(spark: SparkSession, args: Namespace) -> None:
     """Bring a published table up to the current edition of the lookup."""
-    reenrich(load_authorities(spark, args.data, unique_keys=True), args.table, args.location)
+    lookup = load_authorities(spark, args.data, unique_keys=True)
+    reenrich(lookup, args.table, args.location, args.format)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -101,6 +105,14 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
     consolidate_lists(*load_downloads(spark, args.data), StoredTable(spark, args.path))
 
 
+def _archive_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Land the downloads and add them to one archive, whatever their columns."""
+    archive = StoredTable(spark, args.path)
+    refused = archive_downloads(*load_downloads(spark, args.data), args.landing, archive)
+    if refused:
+        raise SnapshotError(f"{len(refused)} snapshots were left out: {sorted(refused)}")
+
+
 def _collect_records(spark: SparkSession, args: Namespace) -> None:
     """Write the records of all landed snapshots as feed_records into a new data folder."""
     records = landed_records(spark, args.landing, args.prefix)
@@ -123,6 +135,11 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     update_history(_series(spark, args), StoredTable(spark, args.path))
 
 
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Write the list as it stood on the given days, from a stored history."""
+    lists_as_of(StoredTable(spark, args.path).read(), args.days).write.parquet(args.output)
+
+
 def _export_changes(spark: SparkSession, args: Namespace) -> None:
     """Write a change file for every snapshot."""
     export_changes(_series(spark, args), args.path)
@@ -176,20 +193,22 @@ def _parser() -> ArgumentParser:
     publish = command(_refresh, "landing", "table", by_prefix=True)
     publish.add_argument("--authorities", type=Path, help="tab-separated lookup of legal bases")
     publish.add_argument("--date-columns", nargs="*", default=DATE_FIELDS, metavar="COLUMN")
-    publish.add_argument("--single-line", action="store_true", help="no value has a line break")
-    publish.add_argument("--format", default="parquet", choices=["parquet", "delta", "iceberg"])
-    command(_reenrich, "data", "table")
+    for options in (publish, command(_reenrich, "data", "table")):
+        options.add_argument("--format", default="parquet", choices=FORMATS)
     command(_land, "data", "landing")
     command(_refresh_feeds, "data", "landing", "table-prefix")
     command(_load_lines, "data", "path", "quarantine")
     command(_consolidate, "data", "path")
-    command(_collect_records, "landing", "data", by_prefix=True)
+    command(_archive_feeds, "data", "landing", "path")
+    command(_collect_records, "landing", "data", by_prefix=True).set_defaults(prefix="")
     for run in (_archive, _register, _history, _export_changes, _party_sketches, _prefilter):
         command(run, "data", "path", by_prefix=True)
+    as_of = command(_as_of, "path", "output")
+    as_of.add_argument("days", nargs="+", type=date.fromisoformat, help="days such as 2024-06-30")
     stream = _with_names(command(_stream, "data", "state"), queries_of(streams))
     stream.add_argument("--interval", help="keep running and poll this often, e.g. '5 minutes'")
     query = _with_names(command(_query, "data"), queries_of(*AREAS))
-    query.add_argument("--output", help="new folder for the result as Parquet")
+    query.add_argument("--output", help=_OPTION_HELP["output"])
     return parser
 
 

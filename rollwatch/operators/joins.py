@@ -17,6 +17,7 @@ _HOT_KEY_SHARE = 0.005
 _HOT_KEY_SAMPLE = 0.02
 _SALTS_PER_TASK = 4
 _MOST_SALTS = 1024
+_SALT = "join-salt"
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
@@ -87,14 +88,14 @@ class Facts:
             origin = F.hash(F.spark_partition_id(), *map(quoted, hashable))
             salt = F.pmod(origin, self._salt_count)
             every_salt = F.explode(F.sequence(F.lit(0), self._salt_count - 1))
-            facts, keys = facts.withColumn("_salt", computed_once(salt)), [*keys, "_salt"]
-            dimension = dimension.withColumn("_salt", every_salt)
+            facts, keys = facts.withColumn(_SALT, computed_once(salt)), [*keys, _SALT]
+            dimension = dimension.withColumn(_SALT, every_salt)
         aliases = {key: f"_dimension_{key}" for key in keys}
         conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
         if condition is not None:
             conditions.append(condition)
         joined = facts.join(dimension.withColumnsRenamed(aliases), conditions, how)
-        return joined.drop("_salt", *aliases.values())
+        return joined.drop(_SALT, *aliases.values())
 
     @cached_property
     def _salt_count(self) -> Column:

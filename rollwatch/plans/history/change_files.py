@@ -11,13 +11,13 @@ from rollwatch.functions.rows import one_row_each
 from rollwatch.plans.snapshots import SnapshotSeries
 from rollwatch.sources.files import literal_path
 from rollwatch.sources.landing import (
-    list_snapshots,
     snapshot_name,
     snapshot_name_column,
+    snapshot_paths,
     write_empty_snapshots,
     write_snapshots,
 )
-from rollwatch.sources.text_csv import text_csv_reader
+from rollwatch.sources.text_csv import Header, text_csv_reader
 
 CHANGE_PREFIX = "changes"
 CHANGE_COLUMNS = ("snapshot_date", *FEED_FIELDS, "copies_change")
@@ -59,9 +59,8 @@ def export_changes(series: SnapshotSeries, folder: str) -> None:
 
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all change files in ``folder``, typed as ``record_changes`` gave them."""
-    files = list_snapshots(spark, folder, CHANGE_PREFIX).select("path").collect()
-    reader = text_csv_reader(spark, list(CHANGE_COLUMNS), multiline=True)
-    text = reader.load([literal_path(path) for (path,) in files]).na.fill("")
+    paths = list(map(literal_path, snapshot_paths(spark, folder, CHANGE_PREFIX)))
+    text = text_csv_reader(spark, Header(CHANGE_COLUMNS), multiline=True).load(paths).na.fill("")
     types = {"snapshot_date": "date", "copies_change": "long"}
     return text.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 

@@ -4,13 +4,16 @@
 each one's header line.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.feed import AUTHORITY_KEY, DATE_FIELDS
 from rollwatch.functions.csv_records import field_count, split_record
 from rollwatch.functions.headers import clean_names, distinct_names
 from rollwatch.functions.rows import computed_once
+from rollwatch.functions.sizes import row_bytes
 from rollwatch.functions.text import blank_as_null
 from rollwatch.operators.joins import lookup_join
 from rollwatch.sources.landing import (
@@ -22,6 +25,8 @@ from rollwatch.sources.tables import StoredTable
 from rollwatch.sources.workspace import materialize
 
 PART_BYTES = 32 * 1024**2
+# A cut between parts is off by at most one part in this many.
+_QUANTILE_ACCURACY = 10
 
 
 def successful(downloads: DataFrame) -> DataFrame:
@@ -39,6 +44,12 @@ def latest_downloads(downloads: DataFrame, per: str) -> DataFrame:
     return latest.select(per, "download.*", "replaced")
 
 
+def daily_downloads(downloads: DataFrame) -> DataFrame:
+    """Each feed's last successful download of each day, with the ``file_name`` it lands under."""
+    file_name = snapshot_name_column(F.col("feed_prefix"), F.to_date("started_at"))
+    return latest_downloads(successful(downloads).withColumn("file_name", file_name), "file_name")
+
+
 def with_header_names(downloads: DataFrame) -> DataFrame:
     """Add ``raw_names`` and their cleaned ``names``; null if the header is missing or misquoted."""
     parsed = downloads.withColumn("raw_names", split_record(blank_as_null("header_line")))
@@ -77,7 +88,9 @@ def check_lines(lines: DataFrame, downloads: DataFrame) -> DataFrame:
     return counted.select(*lines.columns, "field_count", problem.alias("problem"))
 
 
-def download_verdicts(downloads: DataFrame, lines: DataFrame) -> DataFrame:
+def download_verdicts(
+    downloads: DataFrame, lines: DataFrame, required: Sequence[str] = (AUTHORITY_KEY, *DATE_FIELDS)
+) -> DataFrame:
     """For each download its record counts, and 'ok' or the first reason to refuse it."""
     counts = (
         check_lines(lines, downloads)
@@ -87,7 +100,7 @@ def download_verdicts(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     )
     names = F.col("names")
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    missing = F.array_except(F.lit([AUTHORITY_KEY, *DATE_FIELDS]), names)
+    missing = F.array_except(F.lit(list(required)), names)
     verdict = (
         F.when(F.isnull("http_status") | (F.col("http_status") >= 400), "http_error")
         .when(~F.col("completed"), "incomplete")
@@ -111,13 +124,16 @@ def land_downloads(
     """Land each feed's last successful download of a day as that day's snapshot.
 
     Lines are written as they came, good or bad. A download larger than ``part_bytes`` is
-    spread over several headed parts, so that no single task writes or later reads it all.
+    cut into consecutive headed parts, so that no single task writes or later reads it all.
     Returns one row per snapshot that was landed.
     """
-    stored = materialize(_plan_snapshots(downloads, lines, part_bytes), "landing_plan")
-    plan, plan_bytes = stored.frame, stored.byte_size
+    plan = materialize(_plan_snapshots(downloads, lines, part_bytes), "landing_plan").frame
     is_headless = F.isnull("header_line")
-    most_parts, headless_count = plan.agg(F.max("part_count"), F.count_if(is_headless)).first()
+    most_parts, headless_count, plan_bytes = plan.agg(
+        F.coalesce(F.max("part_count"), F.lit(1)),
+        F.count_if(is_headless),
+        F.zeroifnull(F.sum(row_bytes(plan.schema))),
+    ).first()
     headed = plan.where(~is_headless)
     header_lines = headed.select(
         "file_name",
@@ -126,13 +142,11 @@ def land_downloads(
         F.col("header_line").alias("line_text"),
     )
     targets = headed.select("download_id", "file_name", "part_count")
-    record_lines = lookup_join(lines, targets, ["download_id"], byte_size=plan_bytes).select(
-        "file_name",
-        F.pmod(F.xxhash64("line_id"), "part_count").alias("part"),
-        F.col("line_id").alias("position"),
-        "line_text",
+    targeted = lookup_join(lines, targets, ["download_id"], byte_size=plan_bytes)
+    record_lines = _with_part(targeted, most_parts).select(
+        "file_name", "part", F.col("line_id").alias("position"), "line_text"
     )
-    write_raw_snapshots(header_lines.unionByName(record_lines), landing, most_parts or 1)
+    write_raw_snapshots(header_lines.unionByName(record_lines), landing, most_parts)
     if headless_count:
         headless = plan.where(is_headless).select("file_name").toLocalIterator()
         write_empty_snapshots(plan.sparkSession, landing, (row.file_name for row in headless))
@@ -160,21 +174,35 @@ def load_lines(
     quarantine.replace(bad.select("line_id", "download_id", reason, "field_count", "line_text"))
 
 
+def _with_part(lines: DataFrame, most_parts: int) -> DataFrame:
+    """Add ``part``, which rises with ``line_id``. Quantiles make up for any gaps in the ids."""
+    if most_parts == 1:
+        return lines.withColumn("part", F.lit(0))
+    shares = [number / most_parts for number in range(1, most_parts)]
+    quantiles = F.percentile_approx("line_id", shares, _QUANTILE_ACCURACY * most_parts)
+    cuts = lines.where(F.col("part_count") > 1).groupBy("download_id").agg(quantiles.alias("cuts"))
+
+    def skip(passed: Column, stride: Column) -> Column:
+        is_beyond = F.get("cuts", passed + stride - 1) < F.col("line_id")
+        return F.when(is_beyond, passed + stride).otherwise(passed)
+
+    strides = F.lit([2**power for power in reversed(range(most_parts.bit_length()))])
+    part = F.floor(F.aggregate(strides, F.lit(0), skip) * F.col("part_count") / most_parts)
+    return lookup_join(lines, cuts, ["download_id"], "left").withColumn("part", part)
+
+
 def _plan_snapshots(downloads: DataFrame, lines: DataFrame, part_bytes: int) -> DataFrame:
-    day = F.to_date("started_at")
-    file_name = snapshot_name_column(F.col("feed_prefix"), day)
-    named = successful(downloads).withColumn("file_name", file_name)
     sizes = lines.groupBy("download_id").agg(
         F.count("*").alias("line_count"),
         F.sum(F.octet_length("line_text") + 1).alias("byte_count"),
     )
     has_lines = F.isnotnull("header_line") & F.isnotnull("line_count")
     snapshots = (
-        latest_downloads(named, "file_name")
+        daily_downloads(downloads)
         .join(sizes, "download_id", "left")
         .select(
             "file_name",
-            day.alias("snapshot_date"),
+            F.to_date("started_at").alias("snapshot_date"),
             "download_id",
             F.when(has_lines, F.col("line_count")).otherwise(0).alias("line_count"),
             F.when(has_lines, F.col("byte_count")).otherwise(0).alias("byte_count"),

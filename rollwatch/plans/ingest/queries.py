@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollwatch.feed import NATIONAL_PREFIX, TRUE_DATE_FIELDS
 from rollwatch.plans.authorities import authority_edition, load_authorities
-from rollwatch.plans.ingest import archive, catalog, downloads, regional
+from rollwatch.plans.ingest import archive, catalog, downloads, feed_archive, regional
 from rollwatch.plans.ingest.records import land_records
 from rollwatch.plans.ingest.refresh import clean_records, reenrich, refresh, waived_exclusions
 from rollwatch.plans.ingest.register import merge_into_register
 from rollwatch.plans.snapshots import load_list, load_series
 from rollwatch.sources.datasets import load, load_downloads
 from rollwatch.sources.files import unique_name
-from rollwatch.sources.tables import publish_table
+from rollwatch.sources.publishing import publish_table
 from rollwatch.sources.workspace import scratch_path, scratch_table
 
 
@@ -97,6 +97,13 @@ def backfill_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.archive_summary(table.read())
 
 
+def archive_changing_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every sound regional snapshot into one widening table, and return its records."""
+    landing, table = scratch_path(spark, "landing"), scratch_table(spark, "feed_archive")
+    feed_archive.archive_downloads(*load_downloads(spark, data_dir), landing, table)
+    return feed_archive.records_by_name(table.read())
+
+
 def merge_snapshots_into_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the register from the earlier snapshots, upsert the newest, and return it."""
     series, register = load_series(spark, data_dir), scratch_table(spark, "register")

@@ -3,14 +3,32 @@
 The refresh works on the folder; history, screening and reports work on the table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from posixpath import basename
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollwatch.feed import FEED_FIELDS
 from rollwatch.functions.dates import date_in_name
-from rollwatch.operators.columns import normalize_columns, stack_by_name
+from rollwatch.functions.text import quoted
+from rollwatch.operators.columns import normalize_columns
+from rollwatch.operators.joins import lookup_join
+from rollwatch.operators.offsets import with_start
 from rollwatch.sources.files import FileSystem
-from rollwatch.sources.landing import list_snapshots, read_snapshot, write_snapshots
+from rollwatch.sources.landing import snapshot_paths, write_snapshots
+from rollwatch.sources.text_csv import Header, read_header, scan_text_csv
+from rollwatch.sources.workspace import materialize
+
+# No cleaned name has a hyphen, so these columns cannot clash with those of a feed.
+PLACE = "record-place"
+_BLOCK, _SERIAL, _START = "record-block", "record-serial", "block-start"
+_HEADERS_AT_ONCE = 16
 
 
 def land_records(records: DataFrame, landing: str) -> list[str]:
@@ -20,17 +38,88 @@ def land_records(records: DataFrame, landing: str) -> list[str]:
     return write_snapshots(dated.withColumnsRenamed(headers), landing)
 
 
-def landed_records(spark: SparkSession, landing: str, prefix: str) -> DataFrame:
+def landed_records(spark: SparkSession, landing: str, prefix: str = "") -> DataFrame:
     """The record table of every snapshot under ``prefix``; a field it lacks is null.
 
-    An empty file has no records, and a malformed one fails the job. ``record_id`` is unique,
-    but stable only once the result has been stored.
+    ``record_id`` counts from 1 through the files by name and through each file in order. Other
+    columns of any header follow the usual fields; one called ``record_id`` or ``file_name``
+    gets the suffix ``-field``. An empty file has no records, and a malformed one fails the job.
     """
-    files = FileSystem(spark, landing)
-    snapshots = (
-        normalize_columns(read_snapshot(spark, path)).withColumn("file_name", F.lit(name))
-        for name, path, _ in list_snapshots(spark, landing, prefix).collect()
-        if any(files.data_files(path))
+    records = numbered_records(spark, landing, snapshot_paths(spark, landing, prefix))
+    own = ("record_id", "file_name")
+    records = records.withColumnsRenamed({name: f"{name}-field" for name in own})
+    lacking = {name: F.lit(None).cast("string") for name in set(FEED_FIELDS) - {*records.columns}}
+    others = sorted({*records.columns} - {PLACE, *FEED_FIELDS})
+    places = (F.col(PLACE)[name].alias(name) for name in own)
+    return records.withColumns(lacking).select(*places, *FEED_FIELDS, *map(quoted, others))
+
+
+def numbered_records(spark: SparkSession, landing: str, paths: Sequence[str]) -> DataFrame:
+    """The records of these snapshots under all their cleaned names, null where one lacks a name.
+
+    The struct ``PLACE`` has ``file_name``, ``record_no`` (from 1 in each snapshot) and
+    ``record_id`` (from 1 in all). Snapshots with the same header share one scan. Only the counts
+    of each block of a file are put in order, so no record is sorted.
+    """
+    nothing = spark.range(0).select(_block(F.lit(""), F.col("id")), F.col("id").alias(_SERIAL))
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    records = materialize(reduce(stack, _scans(spark, landing, paths), nothing), "records").frame
+    blocks = (
+        records.groupBy(_BLOCK)
+        .agg(F.min(_SERIAL).alias("serial"), F.count("*").alias("size"))
+        .withColumn("entry", _entry(F.col(_BLOCK).path, FileSystem(spark, landing).depth(landing)))
+        .withColumn("part", _in_natural_order(F.col(_BLOCK).path))
+        .join(_names(spark, paths), "entry")
+    )
+    in_snapshot = F.col("start") - F.min("start").over(Window.partitionBy("file_name"))
+    starts = (
+        with_start(blocks, "size", [], "file_name", ["part", _BLOCK])
+        .withColumns({"record_no": in_snapshot + 1, "record_id": F.col("start") + 1})
+        .select(_BLOCK, F.struct("file_name", "serial", "record_no", "record_id").alias(_START))
     )
-    records = stack_by_name(spark, snapshots, dict.fromkeys(["file_name", *FEED_FIELDS], "string"))
-    return records.select(F.monotonically_increasing_id().alias("record_id"), "*")
+    start, further = F.col(_START), F.col(_SERIAL) - F.col(_START).serial
+    numbers = ((start[name] + further).alias(name) for name in ("record_no", "record_id"))
+    place = F.struct(start.file_name.alias("file_name"), *numbers)
+    placed = lookup_join(records, starts, [_BLOCK]).withColumn(PLACE, place)
+    return placed.drop(_BLOCK, _SERIAL, _START)
+
+
+def _scans(spark: SparkSession, landing: str, paths: Sequence[str]) -> Iterator[DataFrame]:
+    files = FileSystem(spark, landing)
+
+    def header_of(path: str) -> Header | None:
+        return read_header(spark, path) if any(files.data_files(path)) else None
+
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for path, header in zip(paths, pool.map(header_of, paths)):
+            if header:
+                layouts[header].append(path)
+    for header, alike in layouts.items():
+        scan = scan_text_csv(spark, alike, header)
+        file = scan.metadataColumn("_metadata")
+        block = _block(file.file_path, file.file_block_start)
+        marked = scan.select("*", block, F.monotonically_increasing_id())
+        yield marked.toDF(*normalize_columns(scan).columns, _BLOCK, _SERIAL).na.fill("")
+
+
+def _block(path: Column, offset: Column) -> Column:
+    return F.struct(path.alias("path"), offset.alias("offset")).alias(_BLOCK)
+
+
+def _names(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    entries = list(map(basename, paths))
+    columns = {"entry": entries, "file_name": list(map(unquote, entries))}
+    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+
+
+def _entry(uri: Column, depth: int) -> Column:
+    """The step of a file's address that follows the first ``depth`` folders."""
+    step = F.get(F.split(F.regexp_replace(uri, "^[^/]*(//[^/]*)?/", ""), "/"), depth)
+    return F.url_decode(F.replace(step, F.lit("+"), F.lit("%2B")))
+
+
+def _in_natural_order(name: Column) -> Column:
+    """``name`` with its numbers padded to twelve digits, so that part 10 follows part 9."""
+    padded = F.regexp_replace(name, "[0-9]+", "0" * 11 + "$0")
+    return F.regexp_replace(padded, "0*([0-9]{12,})", "$1")

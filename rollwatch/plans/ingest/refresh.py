@@ -19,8 +19,9 @@ from rollwatch.operators.columns import (
 from rollwatch.operators.joins import enrich
 from rollwatch.plans.authorities import authority_table
 from rollwatch.sources.landing import read_latest
-from rollwatch.sources.tables import publish_table
+from rollwatch.sources.publishing import open_table, publish_table
 from rollwatch.sources.text_csv import is_malformed_csv
+from rollwatch.sources.workspace import materialize
 
 
 def clean_snapshot(
@@ -60,7 +61,6 @@ def refresh(
     *,
     key: str = AUTHORITY_KEY,
     date_columns: Sequence[str] = DATE_FIELDS,
-    multiline: bool = True,
     exact: bool = False,
     table: str | None = None,
     location: str | None = None,
@@ -69,14 +69,14 @@ def refresh(
     """Clean the newest snapshot under ``prefix`` and, if ``table`` is given, publish it there.
 
     Returns the published table, or the unpublished rows if there is no ``table``. The
-    lookup defaults to the statutory authorities. ``multiline`` and ``exact`` are those of
-    ``read_latest``; ``location`` and ``format`` those of ``publish_table``.
+    lookup defaults to the statutory authorities. ``exact`` is that of ``read_latest``;
+    ``location`` and ``format`` are those of ``publish_table``.
 
     Raises ``SnapshotError``, leaving the table as it was, if no snapshot exists, a name
     under the prefix has no date, or the newest snapshot is empty, has a malformed record,
     has unusable column names or lacks the key or a date column.
     """
-    raw, snapshot_date = read_latest(spark, landing, prefix, multiline, exact)
+    raw, snapshot_date = read_latest(spark, landing, prefix, exact)
     lookup = authority_table(spark) if lookup is None else lookup
     rows = clean_snapshot(raw, snapshot_date, lookup, key, date_columns)
     if table is None:
@@ -88,7 +88,7 @@ def refresh(
             message = f"The {prefix} snapshot of {snapshot_date} has a malformed record"
             raise SnapshotError(message) from error
         raise
-    return spark.table(table)
+    return open_table(spark, table, location)
 
 
 def waived_exclusions(published: DataFrame) -> DataFrame:
@@ -108,19 +108,20 @@ def waived_exclusions(published: DataFrame) -> DataFrame:
     )
 
 
-def reenrich(lookup: DataFrame, table: str, location: str | None = None) -> DataFrame:
+def reenrich(
+    lookup: DataFrame, table: str, location: str | None = None, format: str = "parquet"
+) -> DataFrame:
     """Bring a published list up to a new lookup without reading its snapshot again.
 
     Both lookups must have unique keys. Feed columns and stamp stay as they are. Returns
     the old rows whose legal basis was 'gained', 'lost' or 'reworded' (``change_kind``),
     with ``old_description`` and ``new_description``.
     """
-    published = lookup.sparkSession.table(table)
+    published = open_table(lookup.sparkSession, table, location)
     old_basis = F.when(F.col("ssa_num").isNotNull(), F.struct(*AUTHORITY_FIELDS))
     both = enrich(
         published.withColumn("_old", old_basis).drop(*AUTHORITY_FIELDS), lookup, AUTHORITY_KEY
     )
-    publish_table(both.select(*published.columns), table, location=location)
     had_basis, has_basis = F.col("_old").isNotNull(), F.col("ssa_num").isNotNull()
     change_kind = (
         F.when(has_basis & ~had_basis, "gained")
@@ -133,4 +134,7 @@ def reenrich(lookup: DataFrame, table: str, location: str | None = None) -> Data
         F.col("_old.excl_description").alias("old_description"),
         F.col("excl_description").alias("new_description"),
     )
-    return changes.where(F.col("change_kind").isNotNull())
+    # Stored first, because a transactional table shows its new rows to earlier readers too.
+    changes = materialize(changes.where(F.col("change_kind").isNotNull()), "changes").frame
+    publish_table(both.select(*published.columns), table, format, location)
+    return changes

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rollwatch.errors import SnapshotError
 from rollwatch.feed import STAMP_COLUMN
 from rollwatch.functions.csv_records import split_record
 from rollwatch.functions.dates import feed_date
@@ -75,9 +76,10 @@ def refresh_feeds(
 ) -> list[FeedOutcome]:
     """Land all successful downloads, then replace one table per feed from its newest snapshot.
 
-    A feed that fails is logged and returned with its reason; it keeps its old table and
+    A feed that is refused is logged and returned with its reason; it keeps its old table and
     stops no other. Its newest download is judged line by line first, because in the landed
-    file two broken lines can read as one good record.
+    file two broken lines can read as one good record. A fault of the cluster or of storage is
+    raised once the other feeds have finished.
     """
     spark = downloads.sparkSession
     land_downloads(downloads, lines, landing)
@@ -91,13 +93,15 @@ def refresh_feeds(
         folder = f"{location}/{table}" if location else None
         try:
             refresh(spark, landing, prefix, lookup, exact=True, table=table, location=folder)
-        except Exception as error:
-            return FeedOutcome(prefix, table, f"{type(error).__name__}: {error}")
+        except SnapshotError as error:
+            return FeedOutcome(prefix, table, str(error))
         return FeedOutcome(prefix, table, None)
 
     with ThreadPoolExecutor(feeds_at_once) as pool:
         pending = sorted(feeds.select("feed_prefix", "verdict").collect())
-        outcomes = list(pool.map(inheritable_thread_target(spark)(refresh_feed), pending))
+        work = inheritable_thread_target(spark)(refresh_feed)
+        refreshes = [pool.submit(work, feed) for feed in pending]
+    outcomes = [each.result() for each in refreshes]
     for outcome in outcomes:
         if outcome.failure:
             _log.warning("Feed %r was not refreshed: %s", outcome.feed_prefix, outcome.failure)

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import io
 import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -21,6 +22,19 @@ def unique_name(label: str) -> str:
     return f"{label}_{_RUN}{token_hex(8)}"
 
 
+class _JavaStream(io.RawIOBase):
+    def __init__(self, stream):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        content = self._stream.readNBytes(len(buffer))
+        buffer[: len(content)] = content
+        return len(content)
+
+
 class FileSystem:
     """The file system that holds ``root``. All methods take full paths."""
 
@@ -42,6 +56,10 @@ class FileSystem:
         """``path`` with its scheme, independent of the working directory."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def depth(self, path: str) -> int:
+        """The number of steps from the root of the file system to ``path``."""
+        return self._hadoop.makeQualified(self._path(path)).depth()
+
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The names directly inside ``folder`` that start with ``prefix``."""
         found = self._hadoop.globStatus(self._path(literal_path(f"{folder}/{prefix}") + "*"))
@@ -55,12 +73,9 @@ class FileSystem:
                 yield file, size
 
     def lines(self, path: str) -> Iterator[str]:
-        """The lines of a UTF-8 file, read only as far as they are consumed."""
-        io = self._jvm.java.io
-        text = io.InputStreamReader(self._hadoop.open(self._path(path)), "UTF-8")
-        with closing(io.BufferedReader(text)) as reader:
-            while (line := reader.readLine()) is not None:
-                yield line + "\n"
+        """The lines of a UTF-8 file with their own line ends, read as far as they are consumed."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            yield from io.TextIOWrapper(_JavaStream(stream), "utf-8-sig", "replace", newline="")
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""

@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 
 from rollwatch.errors import SnapshotError
 from rollwatch.functions.dates import date_in_name
-from rollwatch.session import byte_setting, shuffle_partitions
+from rollwatch.session import shuffle_partitions
 from rollwatch.sources.files import FileSystem, unique_name
-from rollwatch.sources.large_csv import read_large_csv
-from rollwatch.sources.text_csv import check_quoting, read_text_csv, text_csv_writer
+from rollwatch.sources.text_csv import read_text_csv, text_csv_writer
 
 _SLOT = "slot"
-# Splitting a file with line breaks is over ten times the work, so it needs many blocks to pay.
-_MOST_BLOCKS_FOR_ONE_TASK = 32
+_REPLACED = "_replaced"
 
 
 def snapshot_name(prefix: str, snapshot_date: date) -> str:
@@ -55,24 +53,30 @@ def write_snapshot(
     return snapshot_path(landing, name)
 
 
-def write_snapshots(rows: DataFrame, landing: str) -> list[str]:
-    """Land each row in the snapshot that its ``file_name`` names, all in one job.
+def write_snapshots(rows: DataFrame, landing: str, order: str | None = None) -> list[str]:
+    """Land each row in the snapshot that its ``file_name`` names; returns the names landed.
 
-    The rows are not shuffled. Returns the names that were landed.
+    The rows are not shuffled, unless they are to lie in the ``order`` of a column, which
+    is then not written.
     """
-    return _land_slots(rows.sparkSession, text_csv_writer(_with_slot(rows)), landing)
+    slotted = _with_slot(rows)
+    if order:
+        slotted = slotted.orderBy(_SLOT, order).drop(order)
+    return _land_slots(rows.sparkSession, text_csv_writer(slotted), landing)
 
 
 def write_raw_snapshots(lines: DataFrame, landing: str, most_parts: int) -> list[str]:
     """Land text lines unchanged, all in one job; returns the names that were landed.
 
     ``lines`` has ``file_name``, ``part`` (from 0, below ``most_parts``), ``position`` and
-    ``line_text``. Each part becomes one file, in order of position with nulls first.
+    ``line_text``. Each part becomes one file, in order of position with nulls first, and the
+    files of a snapshot are numbered in the order of its parts.
     """
     spark = lines.sparkSession
-    tasks = max(most_parts, shuffle_partitions(spark))
+    first_tasks = shuffle_partitions(spark)
+    tasks = first_tasks + most_parts - 1
     # Hashing could send two parts of one snapshot to the same task, and so into one file.
-    task = F.pmod(F.hash("file_name").cast("long") + F.col("part"), tasks).cast("int")
+    task = (F.pmod(F.hash("file_name"), first_tasks) + F.col("part")).cast("int")
     ordered = _with_slot(lines.repartitionById(tasks, task)).sortWithinPartitions(_SLOT, "position")
     # A file that Spark began by itself after so many lines would lack the header.
     writer = ordered.select(_SLOT, "line_text").write.format("text").option("maxRecordsPerFile", 0)
@@ -93,22 +97,29 @@ def write_empty_snapshots(
 def list_snapshots(spark: SparkSession, landing: str, prefix: str) -> DataFrame:
     """``name``, ``path`` and ``snapshot_date`` of all entries that start with ``prefix``.
 
-    The date comes from the name and is null if that has none. No snapshot is opened, and
-    empty ones are listed too.
+    The date comes from the name and is null if that has none. The path is null if a rerun
+    set the snapshot aside and stopped before its successor was in place. No snapshot is
+    opened, and empty ones are listed too.
     """
-    files = FileSystem(spark, landing)
-    spellings = {prefix, _escaped(prefix)}
-    entries = sorted({entry for start in spellings for entry in files.names(landing, start)})
-    visible = [entry for entry in entries if not entry.startswith(("_", "."))]
+    entries = _entries(spark, landing, prefix)
     listing = pa.table(
         {
-            "name": pa.array([unquote(entry) for entry in visible], pa.string()),
-            "path": pa.array([f"{landing}/{entry}" for entry in visible], pa.string()),
+            "name": pa.array([unquote(entry) for entry in entries], pa.string()),
+            "path": pa.array(list(entries.values()), pa.string()),
         }
     )
     return spark.createDataFrame(listing).withColumn("snapshot_date", date_in_name("name"))
 
 
+def snapshot_paths(spark: SparkSession, landing: str, prefix: str) -> list[str]:
+    """The paths of ``list_snapshots``; raises ``SnapshotError`` if a rerun left one missing."""
+    entries = _entries(spark, landing, prefix)
+    for entry, path in entries.items():
+        if path is None:
+            raise _interrupted(landing, unquote(entry))
+    return list(entries.values())
+
+
 def latest_snapshot(catalog: DataFrame) -> DataFrame:
     """The entry of ``list_snapshots`` with the greatest date, then the greatest name.
 
@@ -117,25 +128,14 @@ def latest_snapshot(catalog: DataFrame) -> DataFrame:
     return catalog.orderBy(F.desc_nulls_first("snapshot_date"), F.desc("name")).limit(1)
 
 
-def read_snapshot(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """One snapshot as text, strictly, by the reader that suits the size of its files."""
-    largest_file = max((size for _, size in FileSystem(spark, path).data_files(path)), default=0)
-    block_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if multiline and largest_file > _MOST_BLOCKS_FOR_ONE_TASK * block_bytes:
-        return read_large_csv(spark, path)
-    rows = read_text_csv(spark, path, multiline)
-    check_quoting(spark, path)
-    return rows
-
-
 def read_latest(
-    spark: SparkSession, landing: str, prefix: str, multiline: bool = True, exact: bool = False
+    spark: SparkSession, landing: str, prefix: str, exact: bool = False
 ) -> tuple[DataFrame, date]:
     """The newest snapshot under ``prefix`` as text, and its date. Older ones stay unopened.
 
     With ``exact``, only names of the form ``<prefix>_<date>.csv`` count, which keeps a
     feed apart from others whose prefix merely starts the same. There is no fallback: a
-    missing, undated or empty newest snapshot raises ``SnapshotError``.
+    missing, undated, half replaced or empty newest snapshot raises ``SnapshotError``.
     """
     catalog = list_snapshots(spark, landing, f"{prefix}_" if exact else prefix)
     if exact:
@@ -145,7 +145,26 @@ def read_latest(
         raise SnapshotError(f"No snapshot in {landing} starts with {prefix!r}")
     if newest.snapshot_date is None:
         raise SnapshotError(f"{newest.path} does not end in a real yyyyMMdd date and .csv")
-    return read_snapshot(spark, newest.path, multiline), newest.snapshot_date
+    if newest.path is None:
+        raise _interrupted(landing, newest.name)
+    return read_text_csv(spark, newest.path), newest.snapshot_date
+
+
+def _entries(spark: SparkSession, landing: str, prefix: str) -> dict[str, str | None]:
+    files, spellings = FileSystem(spark, landing), {prefix, _escaped(prefix)}
+
+    def visible(folder: str) -> set[str]:
+        found = (name for start in spellings for name in files.names(folder, start))
+        return {name for name in found if not name.startswith(("_", "."))}
+
+    present = visible(landing)
+    set_aside = {name.rpartition("_")[0] for name in visible(f"{landing}/{_REPLACED}")}
+    entries = sorted(present | set_aside)
+    return {entry: f"{landing}/{entry}" if entry in present else None for entry in entries}
+
+
+def _interrupted(landing: str, name: str) -> SnapshotError:
+    return SnapshotError(f"{name} is only in {landing}/{_REPLACED}; land it again")
 
 
 def _escaped(name: str) -> str:
@@ -175,7 +194,7 @@ def _put_in_place(files: FileSystem, staged: str, landing: str, name: str) -> No
     if not files.exists(target):
         files.move(staged, target)
         return
-    kept = f"{landing}/_replaced/{unique_name(_escaped(name))}"
+    kept = f"{landing}/{_REPLACED}/{unique_name(_escaped(name))}"
     files.move(target, kept)
     try:
         files.move(staged, target)

@@ -13,27 +13,26 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollwatch.functions.text import quoted
 from rollwatch.sources.files import FileSystem, literal_path, unique_name
 
-_PART = "table_part"
+_PART = "table-part"
 _WHOLE = ""
-_TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
 Notes = Mapping[str, Any]
 Folders = dict[str, list[str]]
 
 
 class StoredTable:
-    """A Parquet table at ``path`` that changes in all-or-nothing steps.
+    """A table of files at ``path`` that changes in all-or-nothing steps.
 
     A ``part`` expression (a date or a number) divides the rows into parts that can be read
     or replaced alone. ``notes`` are saved in the same step as the rows, so a job can record
     how far it got.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, format: str = "parquet"):
         self.spark = spark
+        self._format = format
         self._files = FileSystem(spark, path)
         self.path = self._files.absolute(path)
         self._version = 0
@@ -61,7 +60,7 @@ class StoredTable:
         if schema is None:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
         reader = self.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*map(literal_path, self.folders(parts)))
+        return reader.load(list(map(literal_path, self.folders(parts))), self._format)
 
     def replace(
         self, rows: DataFrame, part: Column | None = None, notes: Notes | None = None
@@ -99,11 +98,12 @@ class StoredTable:
 
     def _write_rows(self, rows: DataFrame, part: Column | None) -> dict[str, str]:
         folder = unique_name("rows")
+        path = f"{self.path}/{folder}"
         if part is None:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.save(path, self._format)
             return {_WHOLE: folder}
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
-        written = self._files.names(f"{self.path}/{folder}", f"{_PART}=")
+        rows.withColumn(_PART, part).write.partitionBy(_PART).save(path, self._format)
+        written = self._files.names(path, f"{_PART}=")
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
 
     def _current(self) -> dict[str, Any]:
@@ -121,34 +121,3 @@ class StoredTable:
 
     def _pointer_path(self, version: int) -> str:
         return f"{self.path}/versions/v{version:09d}.json"
-
-
-def table_location(spark: SparkSession, name: str) -> str:
-    """Where ``publish_table`` keeps the rows of ``name`` unless told otherwise."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{name.lower()}"
-
-
-def publish_table(
-    frame: DataFrame, name: str, format: str = "parquet", location: str | None = None
-) -> None:
-    """Create the catalog table ``name`` or replace all its rows; a failure leaves the old ones.
-
-    For Parquet, ``name`` is a view that moves to the new rows once they are complete, and
-    ``StoredTable(spark, location)`` reads them without a catalog. Delta and Iceberg replace
-    rows safely by themselves and need their own packages on the cluster.
-    """
-    spark = frame.sparkSession
-    if format in _TRANSACTIONAL_FORMATS:
-        options = {"path": location} if location else {}
-        frame.write.saveAsTable(name, format=format, mode="overwrite", **options)
-        return
-    if format != "parquet":
-        raise ValueError(f"A {format} table cannot be replaced safely")
-    table = StoredTable(spark, location or table_location(spark, name))
-    table.replace(frame)
-    (folder,) = table.folders()
-    view = ".".join(map(quoted, name.split(".")))
-    rows = f"parquet.{quoted(literal_path(folder))}"
-    # CREATE OR REPLACE would drop the view first, and leave readers without it for a moment.
-    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
-    spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {rows}")

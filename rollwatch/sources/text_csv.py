@@ -5,16 +5,19 @@ blanks into nulls, split quoted line breaks and trim on writing. These settings
 """
 
 import csv
+import re
+from collections.abc import Sequence
 from contextlib import closing
-from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollwatch.errors import SnapshotError
 from rollwatch.functions.csv_records import is_well_quoted
 from rollwatch.functions.text import occurrences
+from rollwatch.functions.windows import total_before
 from rollwatch.sources.files import FileSystem, literal_path
 
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -24,81 +27,75 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Keeps parts small enough for one task each when they are read back.
 _RECORDS_PER_PART = 250_000
 _MALFORMED_SIGNS = ("MALFORMED_", "TextParsingException", "CSV header")
 
 
-def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A CSV file, or a folder of parts with one header each, with every column as text.
-
-    Leading zeros, ``NA``, ``NULL`` and outer spaces survive; an empty field is ``''``. A
-    record with too many or too few fields fails the action that reads it in full.
+class Header(NamedTuple):
+    """The column names as written, and the line end that follows them."""
 
-    Quoted line breaks make a file unsplittable, so it is the parts of a folder that are
-    read in parallel. ``multiline=False`` splits a huge file that is known to have none, and
-    ``read_large_csv`` one that may.
-    """
-    reader = text_csv_reader(spark, read_header(spark, path), multiline)
-    return reader.load(literal_path(path)).na.fill("")
+    names: tuple[str, ...]
+    line_end: str = "\n"
 
 
-def check_quoting(spark: SparkSession, path: str) -> None:
-    """Raise ``SnapshotError`` for a stray or unclosed quote, both of which Spark lets pass.
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or a folder of parts with one header each, with every column as text.
 
-    An unclosed quote in the last column would swallow the rest of its file unnoticed. This
-    is one plain text scan, of which only the lines that are no record by themselves go on
-    to be put in order.
+    Leading zeros, ``NA``, ``NULL``, outer spaces and quoted line breaks survive exactly; an
+    empty field is ``''``. A stray or unclosed quote raises ``SnapshotError``, and a record with
+    too many or too few fields fails the action that reads it in full.
     """
-    line = F.col("value")
-    lines = spark.read.text(literal_path(path)).select(
-        line,
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-    )
-    in_order = Window.partitionBy("file_path").orderBy("position")
-    quotes = occurrences(line, '"')
-    fragments = lines.where(line.contains('"') & ~is_well_quoted(line)).withColumns(
-        {
-            "starts_quoted": (F.sum(quotes).over(in_order) - quotes) % 2 == 1,
-            "ends_quoted": F.sum(quotes).over(in_order) % 2 == 1,
-            "is_last": F.isnull(F.lead(line).over(in_order)),
-        }
-    )
-    opening, closing = (F.when(F.col(side), '"') for side in ("starts_quoted", "ends_quoted"))
-    is_stray = ~is_well_quoted(F.concat_ws("", opening, line, closing))
-    broken = fragments.where(is_stray | (F.col("ends_quoted") & F.col("is_last"))).first()
-    if broken:
-        raise SnapshotError(f"{broken.file_path} has a malformed record: a stray or unclosed quote")
+    return scan_text_csv(spark, [path], read_header(spark, path)).na.fill("")
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names as written. Spark itself would rename blank and repeated ones."""
+def scan_text_csv(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFrame:
+    """One scan of all ``paths``, which have the same header; an empty field is null.
+
+    If every line is a record, large files are split among tasks. Otherwise each file is parsed
+    by one task, so a large feed with quoted line breaks should be landed in parts. The rows
+    are the same either way.
+    """
+    literal_paths = list(map(literal_path, paths))
+    worst = _irregular_blocks(spark, literal_paths, header.line_end).first()
+    if worst and worst.is_broken:
+        # Line ends may be mixed, as long as none of them could be part of a value.
+        if not _irregular_blocks(spark, literal_paths, None).isEmpty():
+            problem = "a stray or unclosed quote, or a stray line end"
+            raise SnapshotError(f"{worst.file_path} has a malformed record: {problem}")
+        worst = None
+    return text_csv_reader(spark, header, multiline=worst is not None).load(literal_paths)
+
+
+def read_header(spark: SparkSession, path: str) -> Header:
+    """The header of a file or of a folder's first part. Spark would rename unusable names."""
     files = FileSystem(spark, path)
     first_file, _ = next(files.data_files(path), (None, 0))
     if first_file is None:
         raise SnapshotError(f"{path} is empty")
+    last_line = ""
     with closing(files.lines(first_file)) as lines:
-        first_line = next(lines).removeprefix(_BYTE_ORDER_MARK)
+        records = csv.reader((last_line := line for line in lines), strict=True)
         try:
-            names = next(filter(None, csv.reader(chain([first_line], lines), strict=True)), None)
+            names = next(filter(None, records), None)
         except csv.Error as error:
             raise SnapshotError(f"{path} has a misquoted header") from error
     if names is None:
         raise SnapshotError(f"{path} is empty")
     if "" in names or len({name.lower() for name in names}) < len(names):
         raise SnapshotError(f"{path} has an empty or repeated column name: {names}")
-    return names
+    return Header(tuple(names), re.search(r"\r?\n?\Z", last_line)[0] or "\n")
 
 
-def text_csv_reader(spark: SparkSession, names: list[str], multiline: bool) -> DataFrameReader:
-    """A strict reader for files whose header is exactly ``names``."""
-    schema = StructType([StructField(name, StringType()) for name in names])
+def text_csv_reader(spark: SparkSession, header: Header, multiline: bool) -> DataFrameReader:
+    """A strict reader for files with exactly that header."""
+    schema = StructType([StructField(name, StringType()) for name in header.names])
+    # Left to find the line end by itself, the parser would also rewrite those inside quotes.
+    lines = {"multiLine": True, "lineSep": header.line_end} if multiline else {}
     return (
         spark.read.format("csv")
         .schema(schema)
-        .options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+        .options(**_DIALECT, **lines, enforceSchema=False)
         .options(mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
     )
 
@@ -115,3 +112,44 @@ def is_malformed_csv(error: Exception) -> bool:
     """Whether a Spark job failed on the content of a CSV file, rather than on the cluster."""
     message = str(error)
     return any(sign in message for sign in _MALFORMED_SIGNS)
+
+
+def _irregular_blocks(spark: SparkSession, paths: list[str], line_end: str | None) -> DataFrame:
+    """The blocks of files that have lines which are no record by themselves, broken ones first.
+
+    Spark lets stray quotes pass, and an unclosed one would swallow the rest of its file. Each
+    block is judged both as if it began inside a quoted value and as if not; the quotes of the
+    blocks before it then say which verdict holds.
+    """
+    line = F.col("value")
+    lines = spark.read.text(paths, lineSep=line_end).select(
+        line, "_metadata.file_path", "_metadata.file_block_start"
+    )
+    # The splitting reader would skip a line of only spaces, which is a record of one field.
+    is_irregular = (
+        line.contains('"') & ~is_well_quoted(line)
+        | line.contains("\r")
+        | line.contains("\n")
+        | (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
+    )
+    block, quotes = ["file_path", "file_block_start"], occurrences(line, '"')
+    earlier_quotes = total_before(quotes, Window.partitionBy(*block).orderBy("position"))
+
+    def has_stray(quotes_before: Column) -> Column:
+        opener, closer = (F.when(n % 2 == 1, '"') for n in (quotes_before, quotes_before + quotes))
+        return F.bool_or(~is_well_quoted(F.concat_ws("", opener, line, closer)))
+
+    blocks = (
+        lines.where(is_irregular)
+        .withColumn("position", F.monotonically_increasing_id())
+        .withColumn("earlier", earlier_quotes)
+        .groupBy(*block)
+        .agg(
+            F.sum(quotes).alias("quotes"),
+            F.array(has_stray(F.col("earlier")), has_stray(F.col("earlier") + 1)).alias("strays"),
+        )
+    )
+    in_file = Window.partitionBy("file_path")
+    starts_quoted = (total_before("quotes", in_file.orderBy("file_block_start")) % 2).cast("int")
+    is_broken = F.get("strays", starts_quoted) | (F.sum("quotes").over(in_file) % 2 == 1)
+    return blocks.select("file_path", is_broken.alias("is_broken")).orderBy(F.desc("is_broken"))

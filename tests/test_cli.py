@@ -26,6 +26,15 @@ def test_refresh_takes_its_lookup_and_date_columns_and_reports_failure(spark, tm
     assert_rows(spark.table("from_command_line").select("wvrstate", "ssa_num"), [("TX", "9(a)")])
 
 
+def test_reenrich_follows_a_refresh_in_a_fresh_catalog(spark, odd_dir, tmp_path):
+    (tmp_path / "feed_20240101.csv").write_text(FEED.replace("9a", "9b"))
+    target = {"table": "compliance.exclusions", "format": "orc"}
+    assert run("refresh", landing=tmp_path, **target) == 0
+    spark.sql("DROP SCHEMA compliance CASCADE")
+    assert run("reenrich", data=odd_dir, **target) == 0
+    assert_rows(spark.table("compliance.exclusions").select("ssa_num"), [("9(b)",)])
+
+
 def test_landed_files_become_a_data_folder_for_queries_and_streams(spark, tmp_path):
     (tmp_path / "feed_20240101.csv").write_text(FEED)
     data, output, state = (tmp_path / name for name in ("data", "output", "state"))
@@ -46,6 +55,14 @@ def test_commands_that_keep_a_table(spark, odd_dir, tmp_path, command):
     assert not StoredTable(spark, str(tmp_path)).read().isEmpty()
 
 
+def test_a_day_given_twice_is_read_once_from_the_history(spark, odd_dir, tmp_path):
+    history, output = tmp_path / "history", tmp_path / "output"
+    assert run("history", data=odd_dir, path=history) == 0
+    assert run("as-of", "2024-01-31", "2024-01-31", "2020-01-01", path=history, output=output) == 0
+    first_versions = StoredTable(spark, str(history)).read().where("valid_from = '2024-01-01'")
+    assert spark.read.parquet(str(output)).count() == first_versions.count() > 0
+
+
 def test_landing_downloads(spark, odd_dir, tmp_path):
     assert run("land", data=odd_dir, landing=tmp_path) == 0
     assert (tmp_path / "north_20240101.csv").is_dir()

@@ -1,7 +1,14 @@
 """Landing, loading and refreshing downloads. Lines are made up, and some broken on purpose."""
 
-from rollwatch import StoredTable, authority_table, read_text_csv
+from datetime import date
+
+import pytest
+
+from rollwatch import StoredTable, authority_table, read_text_csv, refresh
+from rollwatch.plans.ingest import regional
 from rollwatch.plans.ingest.downloads import land_downloads, load_lines
+from rollwatch.plans.ingest.feed_archive import archive_downloads, records_by_name
+from rollwatch.plans.ingest.records import PLACE, landed_records
 from rollwatch.plans.ingest.regional import consolidate_lists, refresh_feeds
 from rollwatch.sources.files import unique_name
 from tests.building import download, frame, line_rows
@@ -43,6 +50,16 @@ def test_a_large_download_lands_in_headed_parts(spark, tmp_path):
     assert_rows(read_text_csv(spark, str(parts[0].parent)), [(str(n), "x") for n in range(300)])
 
 
+def test_the_parts_of_a_download_keep_its_order_whatever_the_gaps_in_ids(spark, tmp_path):
+    downloads = [download(1, "north", "2024-01-01", "NPI"), download(2, "x", "2024-01-01", "NPI")]
+    lines = [(n**6, 1 if n <= 400 else 2, str(n)) for n in range(480, 0, -1)]
+    tables = frame(spark, "downloads", downloads), frame(spark, "download_lines", lines)
+    land_downloads(*tables, str(tmp_path), part_bytes=130)
+    assert max(part.stat().st_size for part in tmp_path.glob("*/part-*")) < 200
+    records = landed_records(spark, str(tmp_path)).select("record_id", "npi")
+    assert_rows(records, [(number, str(number)) for number in range(1, 481)])
+
+
 def test_each_line_is_loaded_or_quarantined_once_even_after_a_rerun(spark, tmp_path):
     texts = {1: ['"open,,', '1,"x,y",', "", "1,2", "1,2,3,4"]}
     tables = inputs(spark, [download(1, "north", "2024-01-01", "Id,Name,NAME")], texts)
@@ -82,6 +99,49 @@ def test_a_failing_feed_keeps_its_table_and_stops_no_other(spark, tmp_path):
     assert south.count() == 1
 
 
+def test_a_storage_fault_fails_the_run_after_the_other_feeds(spark, tmp_path, monkeypatch):
+    def unreliable(spark, landing, prefix, *arguments, **options):
+        if prefix == "east":
+            raise OSError("made to fail for the test")
+        return refresh(spark, landing, prefix, *arguments, **options)
+
+    monkeypatch.setattr(regional, "refresh", unreliable)
+    downloads = [download(n, name, "2024-01-01", HEADER) for n, name in enumerate(["east", "west"])]
+    tables, prefix = inputs(spark, downloads, {1: ["fine,,,,,,"]}), unique_name("list")
+    with pytest.raises(OSError, match="made to fail"):
+        refresh_feeds(*tables, authority_table(spark), str(tmp_path), prefix, feeds_at_once=1)
+    assert spark.table(f"{prefix}_west").count() == 1
+
+
+def test_the_feed_archive_widens_without_rewriting_and_ignores_reruns(spark, tmp_path):
+    downloads = [
+        download(1, "north", "2024-01-01", "EXCLTYPE,Name"),
+        download(2, "south", "2024-01-01 08:00", "EXCLTYPE"),
+        download(3, "north", "2024-02-01", "Table Part,ExclType"),
+        download(4, "south", "2024-01-01 09:00", "Name"),
+    ]
+    texts = {1: ["a,", "", 'a,"x\r\ny"'], 2: ["replaced"], 3: [" new ,b"], 4: ["refused"]}
+    archive = StoredTable(spark, str(tmp_path / "archive"))
+
+    def load(some: list) -> dict:
+        return archive_downloads(*inputs(spark, some, texts), str(tmp_path / "landing"), archive)
+
+    assert load(downloads[:2]) == {}
+    first_folders = set(archive.folders())
+    assert load(downloads[2:]) == {"south_20240101.csv": "missing_column"}
+    assert load(downloads[:3]) == {}
+    assert len(first_folders & set(archive.folders())) == 1
+    assert archive.read().drop(PLACE).columns == ["excltype", "name", "table_part"]
+    assert_rows(
+        records_by_name(archive.read()),
+        [
+            ("north", date(2024, 1, 1), 1, ["excltype", "name"], ["a", ""]),
+            ("north", date(2024, 1, 1), 2, ["excltype", "name"], ["a", "x\r\ny"]),
+            ("north", date(2024, 2, 1), 1, ["excltype", "table_part"], ["b", " new "]),
+        ],
+    )
+
+
 def test_consolidation_aligns_columns_by_cleaned_name(spark, tmp_path):
     downloads = [
         download(1, "north", "2024-01-01", "NPI,Zip,ZIP"),

@@ -9,13 +9,13 @@ from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rollwatch import list_snapshots, read_latest, read_text_csv, write_snapshot
+from rollwatch import SnapshotError, list_snapshots, read_latest, read_text_csv, write_snapshot
 from rollwatch.feed import FEED_FIELDS
 from rollwatch.functions.csv_records import field_count, split_record
 from rollwatch.plans.ingest.records import land_records, landed_records
 from rollwatch.plans.snapshots import dated_records
 from rollwatch.sources.datasets import load
-from rollwatch.sources.large_csv import read_large_csv
+from rollwatch.sources.files import FileSystem
 from rollwatch.sources.text_csv import is_malformed_csv
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
@@ -69,46 +69,73 @@ def test_a_single_column_keeps_its_blank_rows(spark, tmp_path):
     assert_rows(read_text_csv(spark, path), [("",), ("",), ("x",)])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_file_from_a_spreadsheet_reads_as_text(spark, tmp_path, multiline):
+@pytest.mark.parametrize("gap", [" ", "\r\n"])
+def test_a_file_from_a_spreadsheet_reads_as_text(spark, tmp_path, gap):
     path = tmp_path / "feed_20240101.csv"
-    path.write_bytes('"Id.No",Año\r\n007,\r\n\r\nNA,"a ""b"""\r\n'.encode("utf-8-sig"))
-    rows, _ = read_latest(spark, str(tmp_path), "feed", multiline)
+    path.write_bytes(f'"Id.No",Año\r\n007,\r\n\r\nNA,"a{gap}""b"""\r\n'.encode("utf-8-sig"))
+    rows, _ = read_latest(spark, str(tmp_path), "feed")
     assert rows.columns == ["Id.No", "Año"]
-    assert_rows(rows, [("007", ""), ("NA", 'a "b"')])
+    assert_rows(rows, [("007", ""), ("NA", f'a{gap}"b"')])
 
 
 @pytest.fixture(scope="module")
 def small_blocks(spark):
-    """A session for which a file of 200 KB is too large for one task."""
+    """A session for which a file of 200 KB has many blocks."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "6000")
     return session
 
 
-@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_a_large_file_with_line_breaks_is_read_in_blocks(
-    small_blocks, tmp_path, line_end, encoding
+def write_csv(path, rows, line_end="\n", encoding="utf-8") -> None:
+    with open(path, "w", newline="", encoding=encoding) as file:
+        csv.writer(file, lineterminator=line_end).writerows(rows)
+
+
+LINE_ENDS = [("\n", "utf-8"), ("\r\n", "utf-8-sig"), ("\r", "utf-8")]
+
+
+@pytest.mark.parametrize(("line_end", "encoding"), LINE_ENDS)
+def test_quoted_line_breaks_stay_exact_at_any_size(
+    spark, small_blocks, tmp_path, line_end, encoding
 ):
     texts = ["".join(text) for text in product('",\r\né', repeat=4)]
     header = ["A,", "B" if line_end == "\r\n" else "B\nC"]
     rows = [(text, text[::-1]) for text in [*texts, "", "\n" * 500] * 20]
-    with open(tmp_path / "feed_20240101.csv", "w", newline="", encoding=encoding) as file:
-        csv.writer(file, lineterminator=line_end).writerows([(), header, (), *rows, ()])
-    read, _ = read_latest(small_blocks, str(tmp_path), "feed")
-    assert read.columns == header
-    by_task = read.withColumn("task", F.spark_partition_id()).collect()
-    assert len({row.task for row in by_task}) > 8
-    assert sorted(row[:2] for row in by_task) == sorted(rows)
+    rows.append((f"longer than a block{line_end}" * 1000, ""))
+    write_csv(tmp_path / "feed_20240101.csv", [(), header, (), *rows, ()], line_end, encoding)
+    for session in (spark, small_blocks):
+        read, _ = read_latest(session, str(tmp_path), "feed")
+        assert read.columns == header
+        assert read.collect() == rows
+
 
+@pytest.mark.parametrize(("line_end", "encoding"), LINE_ENDS)
+def test_a_file_without_quoted_line_breaks_is_split(
+    spark, small_blocks, tmp_path, line_end, encoding
+):
+    rows = [("A", "B"), *((str(number), ' "x", é') for number in range(8000))]
+    write_csv(tmp_path / "feed.csv", [("A", "B"), *rows], line_end, encoding)
+    assert read_text_csv(spark, str(tmp_path)).collect() == rows
+    split = read_text_csv(small_blocks, str(tmp_path)).select("*", F.spark_partition_id()).collect()
+    assert [row[:2] for row in split] == rows
+    assert len({row[2] for row in split}) > 8
+
+
+def test_mixed_line_ends_are_read_unless_a_value_has_one(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes(b"a,b\n1,2\r\n3,4\r5,6")
+    assert_rows(read_text_csv(spark, str(tmp_path)), ["12", "34", "56"])
+    (tmp_path / "feed.csv").write_bytes(b'a,b\n1,2\r\n3,"4\n"\n')
+    with pytest.raises(SnapshotError, match="line end"):
+        read_text_csv(spark, str(tmp_path))
 
-@pytest.mark.parametrize("record", ['1,"open', 'stray",2', 'a"b"c,2', "1", "1,2,3"])
+
+@pytest.mark.parametrize("record", ['1,"open', 'stray",2', 'a"b"c,2', "1", "1,2,3", " "])
 def test_a_large_file_is_read_as_strictly_as_a_small_one(small_blocks, tmp_path, record):
     # The record is corrupted on purpose for this test.
     good = "1,2\n" * 2500
     (tmp_path / "feed_20240101.csv").write_text(f"a,b\n{good}{record}\n{good}")
     with pytest.raises(Exception, match="(?i)malformed.record"):
-        read_large_csv(small_blocks, str(tmp_path)).collect()
+        read_text_csv(small_blocks, str(tmp_path)).collect()
 
 
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
@@ -157,6 +184,26 @@ def test_a_rerun_replaces_its_own_day_and_a_failed_one_nothing(spark, tmp_path):
     assert len(list(tmp_path.glob("_replaced/feed_20240201.csv*"))) == 1
 
 
+def test_a_rerun_that_dies_between_its_renames_lets_no_older_day_win(spark, tmp_path, monkeypatch):
+    landing, move = str(tmp_path), FileSystem.move
+    for day in (JANUARY, FEBRUARY):
+        write_snapshot(spark.range(1), landing, "feed", day)
+
+    def only_set_aside(files, source, target):
+        if "_replaced" not in target:
+            raise ConnectionError("stopped for the test")
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(FileSystem, "move", only_set_aside)
+        write_snapshot(spark.range(2), landing, "feed", FEBRUARY)
+    for read in (read_latest, landed_records):
+        with pytest.raises(SnapshotError, match="feed_20240201.csv is only in"):
+            read(spark, landing, "feed")
+    write_snapshot(spark.range(2), landing, "feed", FEBRUARY)
+    assert read_latest(spark, landing, "feed")[0].count() == 2
+
+
 def test_landed_records_come_back_under_their_file_names(spark, odd_dir, tmp_path):
     records, landing = load(spark, odd_dir, "feed_records"), str(tmp_path / "a b+c%")
     land_records(records, landing)
@@ -175,3 +222,33 @@ def test_landed_records_are_aligned_by_cleaned_name(spark, tmp_path):
         landed_records(spark, str(tmp_path), "feed").select("file_name", "npi", "zip", "dob"),
         [("feed_20240101.csv", "1", "", None), ("feed_20240201.csv", "3", None, "2")],
     )
+
+
+def test_landed_records_keep_columns_of_any_name(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("STATE,Record ID,_metadata\nTX,9,x\n")
+    records = landed_records(spark, str(tmp_path)).drop(*FEED_FIELDS)
+    assert records.columns == ["record_id", "file_name", "_metadata", "record_id-field", "state"]
+    assert_rows(records, [(1, "other.csv", "x", "9", "TX")])
+
+
+def test_record_ids_follow_files_parts_and_blocks(small_blocks, tmp_path):
+    (tmp_path / "b").mkdir()
+    sizes = {"a": 3, "b/part-9": 10, "b/part-10": 5000, "c": 2000}
+    numbers = iter(range(1, 10_000))
+    for name, size in sizes.items():
+        write_csv(tmp_path / name, [["NPI"], *([next(numbers)] for _ in range(size))])
+    records = landed_records(small_blocks, str(tmp_path)).select("record_id", "npi")
+    assert_rows(records, [(number, str(number)) for number in range(1, 7014)])
+
+
+def test_more_landed_files_take_no_more_jobs(spark, tmp_path):
+    def jobs_for(file_count: int) -> int:
+        for number in range(file_count):
+            (tmp_path / f"feed_{number}.csv").write_text("NPI\n1\n")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := f"{file_count} files")
+        assert len(landed_records(spark, str(tmp_path)).collect()) == file_count
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive execution may add a job or two, depending on which stage ends first.
+    assert jobs_for(2) + 3 >= jobs_for(30)

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rollwatch import StoredTable, publish_table
+from rollwatch import StoredTable
+from rollwatch.sources.files import FileSystem
 from rollwatch.sources.workspace import materialize, scratch_path
 from tests.comparing import assert_rows
 
@@ -43,23 +44,27 @@ def test_a_table_opens_at_its_last_version(spark, tmp_path):
     assert reader.notes == {"step": 5}
 
 
-def test_publishing_replaces_rows_and_columns_under_one_name(spark):
-    publish_table(spark.range(3), "default.republished")
-    publish_table(spark.range(1).selectExpr("'x' AS `42_name`"), "default.republished")
-    assert_rows(spark.sql("SELECT `42_name` FROM republished"), [("x",)])
-
-
-def test_a_format_that_cannot_be_replaced_safely_is_refused(spark):
-    with pytest.raises(ValueError, match="orc"):
-        publish_table(spark.range(1), "unsafe", format="orc")
-
-
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert stored.byte_size > 0
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.frame.inputFiles())
 
 
+def test_a_table_is_measured_as_it_would_lie_in_memory(spark):
+    texts = "repeat('x', 300) AS `a.b`", "map(1, array(named_struct('c', repeat('y', 700)))) AS d"
+    stored = materialize(spark.range(10_000).selectExpr(*texts), "repetitive")
+    assert 10_000 * 1000 < stored.byte_size < 10_000 * 1300
+
+
+def test_only_tables_of_this_run_can_be_removed(spark, tmp_path):
+    stored = materialize(spark.range(3), "superseded")
+    stored.discard()
+    files = FileSystem(spark, str(tmp_path))
+    assert not any(map(files.exists, stored.frame.inputFiles()))
+    with pytest.raises(ValueError, match="not made by this run"):
+        files.remove_own(str(tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
