@@ -16,13 +16,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollwatch.llm.batches import Batches, map_batches
+from rollwatch.llm.batches import Batches, map_batches, text_slices
 from rollwatch.llm.documents import identified_texts, whole_text
 from rollwatch.operators.joins import lookup_join
 from rollwatch.sources.workspace import materialize
 
 UNDETERMINED = "und"
 
+_VECTORS = "lang string, lot long, features array<int>, weights array<float>"
+_CENTROIDS = "lang string, number long, centroid array<float>, radius double"
+_SLICE_BYTES = 2**21
 _SPACE = ord(" ")
 _K_MEANS_STEPS = 30
 # Two odd multipliers whose bits look random: the first two primes of the 32-bit xxHash.
@@ -76,13 +79,11 @@ def fit_languages(
     if drawn.frame.where(F.col("place") == 1).count() > settings.max_languages:
         raise ValueError(f"The labels name more than {settings.max_languages} languages")
     sample = lookup_join(lots, drawn.frame, ["lang", "lot"], "left_semi", byte_size=drawn.byte_size)
+    # Unlike its text, a vector has a bounded size, and so has each language's group of them.
     centroids = (
-        sample.dropDuplicates(["lang", "lot"])
+        map_batches(sample.dropDuplicates(["lang", "lot"]), partial(_vectorize, idf), _VECTORS)
         .groupBy("lang")
-        .applyInArrow(
-            lambda texts: _fit_language(texts, idf, settings),
-            "lang string, number long, centroid array<float>, radius double",
-        )
+        .applyInArrow(lambda group: _fit_language(group, settings), _CENTROIDS)
         .toArrow()
         .sort_by([("lang", "ascending"), ("number", "ascending")])
     )
@@ -114,7 +115,7 @@ def _gram_counts(text: str, n_features: int) -> _Vector:
     pairs = (points[:-1] * _MIXERS[0] + points[1:]) * _MIXERS[1]
     triples = (pairs[:-1] + points[2:]) * _MIXERS[0]
     features = np.concatenate([pairs, triples]) >> 33 - n_features.bit_length()
-    return np.unique(features, return_counts=True)
+    return np.unique(features.view(np.int32), return_counts=True)
 
 
 def _unit_vector(text: str, idf: np.ndarray) -> _Vector:
@@ -143,12 +144,20 @@ def _inverse_document_frequencies(texts: DataFrame, feature_bits: int) -> np.nda
     return (1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))).astype(np.float32)
 
 
-def _fit_language(sample: pa.Table, idf: np.ndarray, settings: CentroidSettings) -> pa.Table:
+def _vectorize(idf: np.ndarray, batches: Batches) -> Batches:
+    for rows in text_slices(batches, _SLICE_BYTES):
+        features, weights = zip(*(_unit_vector(text, idf) for text in rows["text"].to_pylist()))
+        columns = {"features": pa.array(features), "weights": pa.array(weights)}
+        yield pa.record_batch({"lang": rows["lang"], "lot": rows["lot"], **columns})
+
+
+def _fit_language(sample: pa.Table, settings: CentroidSettings) -> pa.Table:
     """Spherical k-means, started from the first texts in the order of their hashes."""
-    vectors = [_unit_vector(text.as_py(), idf) for text in sample.sort_by("lot")["text"]]
+    rows = zip(*sample.sort_by("lot").select(["features", "weights"]).columns)
+    vectors = [tuple(column.values.to_numpy() for column in row) for row in rows]
     nearest = np.arange(min(settings.centroids, len(vectors)))
     for _ in range(_K_MEANS_STEPS):
-        sums = np.zeros((len(idf), nearest.max() + 1), np.float32)
+        sums = np.zeros((2**settings.feature_bits, nearest.max() + 1), np.float32)
         for (features, weights), cluster in zip(vectors, nearest):
             sums[features, cluster] += weights
         lengths = np.linalg.norm(sums, axis=0)

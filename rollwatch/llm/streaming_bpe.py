@@ -1,8 +1,8 @@
 """BPE as a streaming transducer with bounded lookahead, and its incremental decoder.
 
 The merge list fixes how far to the left further text can change tokens. The encoder reads a
-word through a buffer of twice that lookahead, merges the buffer, and emits the tokens that lie
-before the lookahead, or all of them at the end of the word. So the memory that merging takes
+word through a buffer of a few times that lookahead, merges the buffer, and emits the tokens that
+lie before the lookahead, or all of them at the end of the word. So the memory that merging takes
 does not depend on the length of a word. Many words pass through their buffers side by side.
 """
 
@@ -70,12 +70,12 @@ def round_trip_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame
 
 
 class StreamingEncoder:
-    """Turns texts into ids with at most ``buffer_bytes`` of any word in hand."""
+    """Turns texts into ids; of any word it holds so many ``lookaheads`` and a token at most."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, lookaheads: int = 8):
         self._vocabulary = vocabulary
         self._sizes = np.array([len(token) for token in vocabulary.token_bytes])
-        self.buffer_bytes = 2 * vocabulary.lookahead + int(self._sizes.max())
+        self._buffer_bytes = lookaheads * vocabulary.lookahead + int(self._sizes.max())
         rules = sorted((pair[0] << 32 | pair[1], made) for pair, made in vocabulary.merged.items())
         self._pairs, self._made = np.array([*rules, (2**63 - 1, NO_TOKEN)]).T.copy()
 
@@ -104,7 +104,7 @@ class StreamingEncoder:
         vocabulary, id_at = self._vocabulary, np.full(len(data), -1, np.int32)
         cursors, ends = offsets[:-1], offsets[1:]
         while len(cursors):
-            filled = np.minimum(ends - cursors, self.buffer_bytes)
+            filled = np.minimum(ends - cursors, self._buffer_bytes)
             is_last = cursors + filled == ends
             places = ranges(cursors, filled)
             symbols = data[places].astype(np.int64)

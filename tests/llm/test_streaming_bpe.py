@@ -80,7 +80,8 @@ def test_the_lookahead_suffices_for_random_merge_lists(byte_tokenizer, seed):
     definition = with_merges(byte_tokenizer, merges)
     words = ["".join(chance.choices(tokens, k=100)) for _ in range(30)]
     expected = [encoding.ids for encoding in map(Tokenizer.from_str(definition).encode, words)]
-    assert StreamingEncoder(Vocabulary(definition)).encode(words).to_pylist() == expected
+    tightest = StreamingEncoder(Vocabulary(definition), lookaheads=1)
+    assert tightest.encode(words).to_pylist() == expected
 
 
 def test_a_merge_of_tokens_that_do_not_exist_yet_is_refused(byte_tokenizer):
