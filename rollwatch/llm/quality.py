@@ -6,6 +6,7 @@ A document of which too little is left is rejected. Copies of one text count as
 so that a text is not lost here for having been copied; that is the work of deduplication.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,8 @@ from rollwatch.operators.joins import lookup_join
 from rollwatch.sources.workspace import materialize
 
 _SYMBOL = "[#*$%&|<>]"
-_UNUSUAL_GAP = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
+_OTHER_BLANKS = "\t\v\f\r"
+_PLACE_BITS = 31
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -123,14 +125,16 @@ def _frequent_lines(lines: DataFrame, contents: DataFrame, rules: QualityRules)
 def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
     """All that the rules need of a text, so that it is read once and never shuffled."""
     text = whole_text()
-    normalized = F.regexp_replace(F.regexp_replace(F.lower(text), _UNUSUAL_GAP, " "), "[0-9]+", "0")
     parts = documents.select(
         _key(rules),
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("worded"),
         F.regexp_count(text, F.lit(_SYMBOL)).alias("n_symbols"),
-        _hashed_lines(normalized).alias("lines"),
-    ).withColumn("windows", _sorted_windows(F.col("words")))
+        _hashed_lines(text).alias("lines"),
+    )
+    # Each array is a column of its own, or a lambda would compute it again for every element.
+    parts = parts.withColumn("hashes", _window_hashes(F.col("words")))
+    parts = parts.withColumn("windows", _suspect_windows(F.col("words"), F.col("hashes")))
     measures = (
         F.size("words"),
         F.length(F.array_join("words", "")),
@@ -147,7 +151,7 @@ def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _hashed_lines(normalized: Column) -> Column:
+def _hashed_lines(text: Column) -> Column:
     def describe(line: Column, number: Column) -> Column:
         described = F.struct(
             F.xxhash64(line).alias("line_hash"),
@@ -156,26 +160,45 @@ def _hashed_lines(normalized: Column) -> Column:
         )
         return F.when(line != "", described)
 
+    normalized = F.lower(text)
+    for blank in _OTHER_BLANKS:
+        normalized = F.replace(normalized, F.lit(blank), F.lit(" "))
+    normalized = F.regexp_replace(F.regexp_replace(normalized, "  +", " "), "[0-9]+", "0")
     lines = F.transform(F.split(normalized, "\n"), lambda line: F.trim(line))
     return F.array_compact(F.transform(lines, describe))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three-word window with its place, sorted so that equal ones are neighbours."""
+def _window_hashes(words: Column) -> Column:
+    """One number per three-word window, sorted: its hash above, and its place below."""
 
-    def window(first: Column, place: Column) -> Column:
-        spelt = F.concat_ws(" ", first, F.get(words, place + 1), F.get(words, place + 2))
-        return F.struct(spelt.alias("spelt"), place.alias("place"))
+    def number(first: Column, place: Column) -> Column:
+        hashed = F.xxhash64(first, F.get(words, place + 1), F.get(words, place + 2))
+        return F.shiftleft(hashed, _PLACE_BITS).bitwiseOR(place)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(first_words, window))
+    return F.sort_array(F.transform(first_words, number))
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    def has_equal_neighbour(window: Column, index: Column) -> Column:
-        before, after = F.get(windows, index - 1), F.get(windows, index + 1)
-        return (window.spelt == before.spelt) | (window.spelt == after.spelt)
+def _suspect_windows(words: Column, hashes: Column) -> Column:
+    """The windows that share their hash, spelt out and sorted so that equal ones are neighbours."""
+
+    def window(number: Column) -> Column:
+        place = number.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        spelt = F.array_join(F.slice(words, place + 1, 3), " ")
+        return F.struct(spelt.alias("spelt"), place.alias("place"))
+
+    suspects = _like_a_neighbour(hashes, lambda number: F.shiftright(number, _PLACE_BITS))
+    return F.sort_array(F.transform(suspects, window))
 
-    repeated = F.filter(windows, has_equal_neighbour)
+
+def _words_in_repeats(windows: Column) -> Column:
+    repeated = _like_a_neighbour(windows, lambda window: window.spelt)
     covered = F.transform(repeated, lambda window: F.sequence(window.place, window.place + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _like_a_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
+    def is_alike(item: Column, index: Column) -> Column:
+        return key(item).isin(key(F.get(items, index - 1)), key(F.get(items, index + 1)))
+
+    return F.filter(items, is_alike)
