@@ -157,7 +157,8 @@ def _schedule(lots: DataFrame, seed: int) -> DataFrame:
     readings = materialize(readings.select(*reading, is_whole), "readings").frame
     whole = readings.where("is_whole").select(*reading, F.lit(2**63 - 1).alias("last_lot"))
     # Only the block in which a source's quota ends is opened, to find the document that ends it.
-    opened = lookup_join(lots, readings.where(~F.col("is_whole")), ["source", "block"])
+    worded = lots.where(F.col("n_tokens") > 0)
+    opened = lookup_join(worded, readings.where(~F.col("is_whole")), ["source", "block"])
     opened = opened.groupBy(*reading, "lot").agg(F.sum("n_tokens").alias("tokens"))
     before = total_before("tokens", Window.partitionBy("source").orderBy("lot"))
     fitting = opened.withColumn("middle", before + F.col("tokens") / 2).where("middle <= room")

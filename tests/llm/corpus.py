@@ -2,14 +2,16 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.building import frame
+from rollwatch.duckdb_sql import equivalent_sql
+from tests.building import arrow_table, frame
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
@@ -68,6 +70,13 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, SCHEMA, rows).coalesce(3).withColumns(extras)
 
 
+def statement_rows(query: Callable, rows: Iterable[tuple]) -> list[tuple]:
+    """What the DuckDB statement of ``query`` returns for these documents."""
+    with duckdb.connect() as connection:
+        connection.register("documents", arrow_table(SCHEMA, rows))
+        return connection.sql(equivalent_sql(query)).fetchall()
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", text or "")
 

@@ -1,22 +1,17 @@
 import re
 
-import duckdb
 import pytest
 
-from rollwatch.duckdb_sql import equivalent_sql
 from rollwatch.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from rollwatch.llm.queries import exact_duplicate_groups
-from tests.building import arrow_table
 from tests.comparing import assert_rows, plan_of
-from tests.llm.corpus import SCHEMA, documents, sample_rows
+from tests.llm.corpus import documents, sample_rows, statement_rows
 
 COPIES = [(5000 + number, "the  same" + " " * (number % 3)) for number in range(120)]
 
 
 def expected_groups(rows) -> list[tuple]:
-    with duckdb.connect() as connection:
-        connection.register("documents", arrow_table(SCHEMA, rows))
-        return connection.sql(equivalent_sql(exact_duplicate_groups)).fetchall()
+    return statement_rows(exact_duplicate_groups, rows)
 
 
 def test_the_query_matches_its_statement_without_python(spark, sample_data):

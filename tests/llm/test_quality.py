@@ -3,8 +3,8 @@ from collections import Counter, defaultdict
 
 from rollwatch.llm.quality import QualityRules, filter_by_quality, judge_quality
 from rollwatch.llm.queries import quality_verdicts
-from tests.comparing import assert_rows, plan_of
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, words_of
+from tests.comparing import assert_rows, in_order, plan_of
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, statement_rows, words_of
 
 
 def measures(text: str) -> tuple:
@@ -44,6 +44,7 @@ def brute_force(rows) -> tuple[list[tuple], list[tuple]]:
 def test_the_query_matches_brute_force_without_python(spark, sample_data):
     verdicts = quality_verdicts(spark, str(sample_data / "sf0.01"))
     assert_rows(verdicts, brute_force(sample_rows(sample_data, "sf0.01"))[0])
+    assert_rows(verdicts, statement_rows(quality_verdicts, sample_rows(sample_data, "sf0.01")))
     assert not re.search("Python|Arrow|Pandas", plan_of(verdicts))
 
 
@@ -56,6 +57,7 @@ def test_odd_rows_and_boilerplate_match_brute_force(shuffling_spark):
     rows.append((300, "one two three " * 30 + "\n \n \nx#\nx#\nx# ", "en", "web"))
     docs, (verdicts, staying) = documents(shuffling_spark, rows), brute_force(rows)
     assert_rows(judge_quality(docs), verdicts)
+    assert in_order(statement_rows(quality_verdicts, rows)) == in_order(verdicts)
     kept = filter_by_quality(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), staying)
