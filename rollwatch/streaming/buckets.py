@@ -2,28 +2,34 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.sources.tables import Notes, StoredTable
 
-_BUCKETS = 32
+BUCKETS_SETTING = "spark.rollwatch.streamBuckets"
+_DEFAULT_BUCKETS = "32"
 
 
-def npi_bucket() -> Column:
-    """The part of a table in which the rows of this ``npi`` lie."""
-    return F.pmod(F.xxhash64("npi"), _BUCKETS)
+class NpiBuckets:
+    """The buckets of ``table``: those it was made with, or for a new one as many as are set."""
 
+    def __init__(self, table: StoredTable):
+        if table.exists and "buckets" not in table.notes:
+            raise RuntimeError(f"{table.path} is not divided into buckets; start the stream afresh")
+        wanted = int(table.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+        self._count = table.notes.get("buckets", wanted)
+        self._bucket = F.pmod(F.xxhash64("npi"), self._count)
 
-def buckets_of(rows: DataFrame) -> set[int]:
-    """The buckets that any of ``rows`` belongs to."""
-    return set(rows.agg(F.collect_set(npi_bucket())).first()[0])
+    def of(self, rows: DataFrame) -> set[int]:
+        """The buckets that any of ``rows`` belongs to."""
+        return set(rows.agg(F.collect_set(self._bucket)).first()[0])
 
-
-def replace_buckets(
-    table: StoredTable, rows: DataFrame, buckets: Iterable[int], notes: Notes
-) -> None:
-    """Add ``rows`` to their buckets, in the place of all that the given ``buckets`` held."""
-    # Rebalancing gives a bucket few files, and still splits one that holds a hot number.
-    gathered = rows.withColumn("bucket", npi_bucket()).hint("rebalance", "bucket").drop("bucket")
-    table.replace_parts(gathered, npi_bucket(), buckets, notes)
+    def write(
+        self, table: StoredTable, rows: DataFrame, replacing: Iterable[int], notes: Notes
+    ) -> None:
+        """Add ``rows`` to their buckets, in the place of all that those in ``replacing`` held."""
+        # Rebalancing gives a bucket few files, and still splits one that holds a hot number.
+        gathered = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        notes = {**notes, "buckets": self._count}
+        table.replace_parts(gathered.drop("bucket"), self._bucket, replacing, notes)

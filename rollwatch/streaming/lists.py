@@ -8,7 +8,7 @@ from rollwatch.functions.npi import is_usable_npi
 from rollwatch.plans.ingest.refresh import clean_records
 from rollwatch.plans.snapshots import SnapshotSeries, dated_records
 from rollwatch.sources.tables import StoredTable
-from rollwatch.streaming.buckets import buckets_of, replace_buckets
+from rollwatch.streaming.buckets import NpiBuckets
 from rollwatch.streaming.sink import Batch
 
 
@@ -50,7 +50,8 @@ def update_watchlist(batch: Batch, watchlist: StoredTable) -> None:
             F.col("record_id").alias("latest_record_id"),
         )
     )
-    touched = buckets_of(rows) if watchlist.exists else set()
+    buckets = NpiBuckets(watchlist)
+    touched = buckets.of(rows) if watchlist.exists else set()
     if touched:
         rows = rows.unionByName(watchlist.read(touched))
     merged = rows.groupBy("npi").agg(
@@ -61,4 +62,4 @@ def update_watchlist(batch: Batch, watchlist: StoredTable) -> None:
         F.max(F.struct("last_seen", "latest_record_id", "latest_excltype")).alias("latest"),
     )
     flat = merged.select("*", "latest.latest_excltype", "latest.latest_record_id").drop("latest")
-    replace_buckets(watchlist, flat, touched, batch.notes())
+    buckets.write(watchlist, flat, touched, batch.notes())

@@ -18,7 +18,7 @@ from rollwatch.plans.screening.periods import exclusion_spans
 from rollwatch.plans.snapshots import dated_records
 from rollwatch.sources.tables import StoredTable
 from rollwatch.sources.workspace import materialize
-from rollwatch.streaming.buckets import buckets_of, replace_buckets
+from rollwatch.streaming.buckets import NpiBuckets
 from rollwatch.streaming.sink import Batch
 
 _ROLE_COLUMNS = ("claim_id", "claim_role", "npi", "received_day")
@@ -52,13 +52,14 @@ def update_alerts(batch: Batch, tables: AlertTables) -> None:
     if batch.is_new_to(tables.alerts):
         _store_alerts(batch, arrived, tables)
     if batch.is_new_to(tables.roles):
-        replace_buckets(tables.roles, arrived, [], batch.notes())
+        NpiBuckets(tables.periods).write(tables.roles, arrived, [], batch.notes())
 
 
 def _store_periods(batch: Batch, periods: StoredTable) -> None:
     """Keep each distinct period once, with its first publication and the batch that brought it."""
     spans = exclusion_spans(dated_records(batch.rows), "snapshot_date")
-    touched = buckets_of(spans)
+    buckets = NpiBuckets(periods)
+    touched = buckets.of(spans)
     if periods.exists and not touched:
         return
     rows = merge_spans(spans, ["npi", "snapshot_date"]).select(
@@ -72,32 +73,32 @@ def _store_periods(batch: Batch, periods: StoredTable) -> None:
         rows = rows.unionByName(periods.read(touched))
     first = F.min(F.struct("published_on", "batch")).alias("first")
     merged = rows.groupBy("npi", "span_start", "span_end").agg(first).select("*", "first.*")
-    replace_buckets(periods, merged.drop("first"), touched, batch.notes(touched=sorted(touched)))
+    buckets.write(periods, merged.drop("first"), touched, batch.notes(touched=sorted(touched)))
 
 
 def _store_alerts(batch: Batch, roles: DataFrame, tables: AlertTables) -> None:
-    notes = tables.periods.notes
+    buckets, notes = NpiBuckets(tables.periods), tables.periods.notes
     rewritten = notes["touched"] if notes["batch"] == batch.number and tables.roles.exists else []
     changed, stale = None, set()
     if rewritten:
         new_periods = tables.periods.read(rewritten).where(F.col("batch") == batch.number)
         changed = materialize(new_periods.select("npi").distinct(), "changed_npis")
-        stale = buckets_of(changed.frame)
+        stale = buckets.of(changed.frame)
 
     def by_change(rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, changed.frame, ["npi"], how, byte_size=changed.byte_size)
 
-    index = SpanIndex(tables.periods.read(stale | buckets_of(roles)).drop("batch"), ["npi"])
+    index = SpanIndex(tables.periods.read(stale | buckets.of(roles)).drop("batch"), ["npi"])
     if stale:
         roles = roles.unionByName(by_change(tables.roles.read(stale), "left_semi"))
     alerts, touched = _alerts_for(roles, index), set()
     if tables.alerts.exists:
         alerts = materialize(alerts, "new_alerts").frame
-        touched = stale | buckets_of(alerts)
+        touched = stale | buckets.of(alerts)
         kept = tables.alerts.read(touched)
         # A claim that is delivered again gives the very alert that is already kept.
         alerts = alerts.unionByName(by_change(kept, "left_anti") if stale else kept).distinct()
-    replace_buckets(tables.alerts, alerts, touched, batch.notes())
+    buckets.write(tables.alerts, alerts, touched, batch.notes())
 
 
 def _alerts_for(roles: DataFrame, index: SpanIndex) -> DataFrame:
