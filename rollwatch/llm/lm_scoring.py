@@ -32,6 +32,7 @@ from rollwatch.sources.workspace import materialize
 _RARE = 1
 _FIRST_WORD = 2
 _SLICE_BYTES = 2**22
+_BANDS_PER_DOUBLING = 8
 _COPIES_PER_MERGE = 16
 _COPY = "tokens long, state binary"
 _SCORED = (
@@ -100,8 +101,8 @@ def score_documents(
     training = texts.where(~F.col("held_out"))
     partial_counts = map_batches(training.select("text"), _count_words, "word string, count long")
     counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
-    counts = materialize(counts, "word_counts").frame
-    vocabulary = spark.sparkContext.broadcast(_vocabulary(counts, shape))
+    counts = materialize(counts, "word_counts")
+    vocabulary = spark.sparkContext.broadcast(_vocabulary(counts.frame, shape))
     state = spark.sparkContext.broadcast(_train(training, vocabulary, shape))
     scored = map_batches(texts, partial(_score_batches, vocabulary, state, shape), _SCORED)
     scored = scored.withColumn("serial", F.monotonically_increasing_id())
@@ -110,7 +111,7 @@ def score_documents(
     unlisted = scored.select("serial", F.explode("unlisted").alias("word"))
     log_count = F.log10(F.col("count") + 1)
     looked_up = (
-        lookup_join(unlisted, counts, ["word"])
+        lookup_join(unlisted, counts.frame, ["word"], byte_size=counts.byte_size)
         .groupBy("serial")
         .agg(F.count("*").alias("more_known"), F.sum(log_count).alias("more_logs"))
     )
@@ -145,12 +146,20 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _vocabulary(counts: DataFrame, shape: ModelShape) -> _Vocabulary:
-    is_end = F.col("word") == ""
-    n_texts, n_tokens = F.sum(F.when(is_end, F.col("count"))), F.sum("count")
-    totals = counts.agg(F.zeroifnull(n_texts), F.zeroifnull(n_tokens), F.count("*")).first()
-    by_frequency = counts.where(~is_end).orderBy(F.desc("count"), "word")
-    listed = by_frequency.limit(max(shape.listed_words, shape.vector_words)).toArrow()
-    return _Vocabulary(listed["word"].combine_chunks(), listed["count"].to_numpy(), *totals)
+    """A histogram of the counts says how far down the list reaches, so few words are sorted."""
+    is_end, size = F.col("word") == "", max(shape.listed_words, shape.vector_words)
+    banded = counts.withColumn("band", F.floor(F.log2("count") * _BANDS_PER_DOUBLING))
+    n_texts, n_tokens = F.sum(F.when(is_end, F.col("count")).otherwise(0)), F.sum("count")
+    histogram = banded.groupBy("band").agg(n_texts, n_tokens, F.count("*")).collect()
+    totals, lowest_band = np.zeros(3, np.int64), 0
+    for band, *amounts in sorted(histogram, reverse=True):
+        if totals[-1] <= size:
+            lowest_band = band
+        totals += amounts
+    frequent = banded.where(~is_end & (F.col("band") >= lowest_band))
+    listed = frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
+    words = listed["word"].combine_chunks()
+    return _Vocabulary(words, listed["count"].to_numpy(), *totals.tolist())
 
 
 def _ranks(words: pa.Array, listed: pa.Array) -> np.ndarray:
