@@ -14,6 +14,7 @@ from rollwatch.sources.tables import StoredTable
 _FILE_FORMATS = ("parquet", "orc")
 _TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 FORMATS = (*_FILE_FORMATS, *_TRANSACTIONAL_FORMATS)
+_DESCRIPTION = "Published by rollwatch"
 
 
 def publish_table(
@@ -82,7 +83,7 @@ def _attach(spark: SparkSession, name: str, stored: StoredTable, schema: StructT
     table, format, (folder,) = _identifier(name), stored.notes["format"], stored.folders()
 
     def create(identifier: str) -> None:
-        spark.catalog.createTable(identifier, literal_path(folder), format, schema)
+        spark.catalog.createTable(identifier, literal_path(folder), format, schema, _DESCRIPTION)
 
     if not spark.catalog.tableExists(table):
         create(table)
@@ -93,16 +94,20 @@ def _attach(spark: SparkSession, name: str, stored: StoredTable, schema: StructT
     if details.get("Provider", "").lower() == format and is_flat and has_same_columns:
         spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": literal_path(folder)})
         return
-    successor = _identifier(unique_name(f"{name}_next"))
-    create(successor)
-    if details["Type"] == "MANAGED":
-        # Dropping a managed table would delete its files.
-        spark.sql(f"ALTER TABLE {table} RENAME TO {_renamed(unique_name(f'{name}_replaced'))}")
-    else:
-        spark.sql(f"DROP {'VIEW' if details['Type'] == 'VIEW' else 'TABLE'} {table}")
-    spark.sql(f"ALTER TABLE {successor} RENAME TO {_renamed(name)}")
-
-
-def _renamed(name: str) -> str:
-    """The target of a rename, which may not name the catalog."""
-    return ".".join(map(quoted, name.split(".")[-2:]))
+    successor, predecessor = unique_name(f"{name}_next"), unique_name(f"{name}_replaced")
+    kind = "VIEW" if details["Type"] == "VIEW" else "TABLE"
+    create(_identifier(successor))
+    _rename(spark, kind, name, predecessor)
+    try:
+        _rename(spark, "TABLE", successor, name)
+    except BaseException:
+        _rename(spark, kind, predecessor, name)
+        raise
+    # Dropping any other table could delete its files.
+    if details["Type"] == "EXTERNAL" and details.get("Comment") == _DESCRIPTION:
+        spark.sql(f"DROP TABLE {_identifier(predecessor)}")
+
+
+def _rename(spark: SparkSession, kind: str, name: str, new_name: str) -> None:
+    without_catalog = ".".join(new_name.split(".")[-2:])
+    spark.sql(f"ALTER {kind} {_identifier(name)} RENAME TO {_identifier(without_catalog)}")

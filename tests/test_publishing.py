@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rollwatch import open_table, publish_table
+from rollwatch.sources import publishing
 from rollwatch.sources.files import unique_name
 from rollwatch.sources.publishing import table_location
 from tests.comparing import assert_rows
@@ -24,6 +25,22 @@ def test_publishing_replaces_rows_and_columns_under_one_name(spark):
     publish_table(spark.range(3), "default.republished")
     publish_table(spark.range(1).selectExpr("'x' AS `42_name`"), "default.republished")
     assert_rows(spark.sql("SELECT `42_name` FROM republished"), [("x",)])
+    assert [table.name for table in spark.catalog.listTables(pattern="republ*")] == ["republished"]
+
+
+def test_a_swap_that_fails_puts_the_old_table_back(spark, monkeypatch):
+    spark.range(7, 8).write.saveAsTable("contested")
+    rename = publishing._rename
+
+    def unreliable(session, kind, name, new_name):
+        if "_next_" in name:
+            raise ConnectionError("stopped for the test")
+        rename(session, kind, name, new_name)
+
+    monkeypatch.setattr(publishing, "_rename", unreliable)
+    with pytest.raises(ConnectionError):
+        publish_table(spark.range(1), "contested", "orc")
+    assert_rows(spark.table("contested"), [(7,)])
 
 
 @pytest.mark.parametrize("kind", FOREIGN_TABLES)
