@@ -76,10 +76,11 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int = 2
     unsettled = fingerprints.select("fingerprint", F.lit(_ALL_BITS).cast("long").alias("free"))
     settled, masks = [], [_ALL_BITS]
     while masks:
-        members = _in_finer_buckets(unsettled, masks, max_distance)
-        shared = members.groupBy(*bucket).count().where(F.col("count") > 1)
-        members = lookup_join(members, shared.select(*bucket, crowded), bucket)
+        filed = materialize(_in_finer_buckets(unsettled, masks, max_distance), "simhash_blocks")
+        shared = filed.frame.groupBy(*bucket).count().where(F.col("count") > 1)
+        members = lookup_join(filed.frame, shared.select(*bucket, crowded), bucket)
         members = materialize(members, "simhash_buckets").frame
+        filed.discard()
         settled.append(members.where(~F.col("crowded")))
         unsettled = members.where("crowded")
         masks = [mask for (mask,) in unsettled.select("free").distinct().collect()]
