@@ -57,7 +57,9 @@ def drop_near_duplicates(
     """
     judged = _with_leaders(documents, shingle_words, max_distance)
     followers = judged.where(F.col("key") != F.col("leader")).select("key").distinct()
-    rows = first_of_each(documents.select(whole_row(), row_key()), "key", F.isnull("row.text"))
+    # With exactly the stored type, the key lets the join reuse the shuffle of the window.
+    key = row_key().cast(followers.schema["key"].dataType).alias("key")
+    rows = first_of_each(documents.select(whole_row(), key), "key", F.isnull("row.text"))
     return rows.join(followers, "key", "left_anti").select("row.*")
 
 
