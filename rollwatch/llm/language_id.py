@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollwatch.functions.windows import total_before
 from rollwatch.llm.batches import Batches, map_batches, text_slices
 from rollwatch.llm.documents import identified_texts, whole_text
 from rollwatch.operators.joins import lookup_join
@@ -26,6 +27,7 @@ UNDETERMINED = "und"
 _VECTORS = "lang string, lot long, features array<int>, weights array<float>"
 _CENTROIDS = "lang string, number long, centroid array<float>, radius double"
 _SLICE_BYTES = 2**21
+_BANDS_PER_UNIT = 12
 _SPACE = ord(" ")
 _K_MEANS_STEPS = 30
 # Two odd multipliers whose bits look random: the first two primes of the 32-bit xxHash.
@@ -72,10 +74,8 @@ def fit_languages(
     usable = usable.select(F.col("lang").cast("string"), text.alias("text"))
     idf = _inverse_document_frequencies(usable, settings.feature_bits)
 
-    lots = usable.withColumn("lot", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    drawn = lots.select("lang", "lot").distinct().withColumn("place", place)
-    drawn = materialize(drawn.where(F.col("place") <= settings.sample_size), "language_sample")
+    lots = usable.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    drawn = materialize(_least_lots(lots, settings.sample_size), "language_sample")
     if drawn.frame.where(F.col("place") == 1).count() > settings.max_languages:
         raise ValueError(f"The labels name more than {settings.max_languages} languages")
     sample = lookup_join(lots, drawn.frame, ["lang", "lot"], "left_semi", byte_size=drawn.byte_size)
@@ -104,6 +104,20 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(identified_texts(documents), partial(_predict_batches, shared), schema)
 
 
+def _least_lots(rows: DataFrame, count: int) -> DataFrame:
+    """So many least distinct values of ``lot`` per language, with their ``place`` from 1.
+
+    A histogram of their logarithms shows where they end, so little more than these are sorted.
+    """
+    lots = materialize(rows.select("lang", "lot").distinct(), "language_lots").frame
+    banded = lots.withColumn("band", F.floor(F.log1p("lot") * _BANDS_PER_UNIT))
+    earlier = total_before("count", Window.partitionBy("lang").orderBy("band"))
+    bands = banded.groupBy("lang", "band").count().select("lang", "band", earlier.alias("earlier"))
+    low = lookup_join(banded, bands.where(F.col("earlier") < count), ["lang", "band"], "left_semi")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    return low.select("lang", "lot", place.alias("place")).where(F.col("place") <= count)
+
+
 def _gram_counts(text: str, n_features: int) -> _Vector:
     """The hashed pairs and triples of a text with their counts; all but letters are spaces."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
