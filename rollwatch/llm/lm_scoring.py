@@ -33,7 +33,7 @@ _RARE = 1
 _FIRST_WORD = 2
 _SLICE_BYTES = 2**22
 _BANDS_PER_DOUBLING = 8
-_COPIES_PER_MERGE = 16
+_COPIES_PER_MERGE = 8
 _COPY = "tokens long, state binary"
 _SCORED = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
