@@ -61,7 +61,7 @@ _REACH_DIVISOR = 8
 
 
 def remove_repeated_spans(
-    documents: DataFrame, min_bytes: int = 400, bucket_size: int = 1024
+    documents: DataFrame, min_bytes: int = 400, bucket_size: int = 256
 ) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_bytes`` which also starts elsewhere.
 
