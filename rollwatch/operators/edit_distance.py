@@ -4,7 +4,8 @@ Cut a text into one piece more than there are edits, and one piece survives in e
 close to it, at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). A large
 block can therefore be divided by piece. What is left of two close texts without that piece
 is just as close, so a group that is still large, such as all Johns born on one day, can be
-divided again.
+divided again. If that does not help either, the texts differ only in a short rest, and they meet
+on what deletions leave of it (Bocek, Hunt and Stiller, "Fast similarity search", 2007).
 """
 
 from collections.abc import Sequence
@@ -13,10 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.operators.joins import lookup_join
+from rollwatch.operators.joins import lookup_join, spread
 from rollwatch.sources.workspace import materialize
 
-# Each division multiplies the rows, and after three a group shares 70% of its text anyway.
+# Each division multiplies the rows, and after three only 30% of a text is left to divide by.
 _MOST_DIVISIONS = 3
 
 
@@ -34,9 +35,13 @@ def edit_distance_pairs(
     for division in range(_MOST_DIVISIONS + 1):
         stored = materialize(entries, "entries")
         entries, entry_bytes = stored.frame, stored.byte_size
-        large = entries.groupBy(*keys).count().where(F.col("count") > group_size).select(*keys)
+        is_last = division == _MOST_DIVISIONS
+        # Deletions pay off only where a text has fewer of them than it has partners.
+        deletions = _deletion_count(F.max(F.length("rest")), max_edits) if is_last else F.lit(0)
+        is_large = F.count("*") > F.greatest(F.lit(group_size), deletions)
+        large = entries.groupBy(*keys).agg(is_large.alias("large")).where("large").select(*keys)
         texts = entries.drop("rest")
-        if division == _MOST_DIVISIONS or large.isEmpty():
+        if large.isEmpty():
             candidates.append(lookup_join(probes, texts, keys, byte_size=entry_bytes))
             break
         stored = materialize(large, "large_groups")
@@ -44,12 +49,16 @@ def edit_distance_pairs(
         in_small_groups = lookup_join(texts, large, keys, "left_anti", byte_size=size)
         candidates.append(lookup_join(probes, in_small_groups, keys, byte_size=entry_bytes))
         probes = materialize(lookup_join(probes, large, keys, byte_size=size), "probes").frame
-        probes = _cut(probes, _placements(max_edits), max_edits)
         entries = lookup_join(entries, large, keys, byte_size=size)
-        entries = _cut(entries, [(0, piece, 0) for piece in range(max_edits + 1)], max_edits)
+        if is_last:
+            probes, entries = (_by_deletions(side, max_edits) for side in (probes, entries))
+            candidates.append(lookup_join(probes, entries, keys))
+        else:
+            probes = _cut(probes, _placements(max_edits), max_edits)
+            entries = _cut(entries, [(0, piece, 0) for piece in range(max_edits + 1)], max_edits)
+    pairs = (each.select(*block, "left_text", "right_text") for each in candidates)
     return (
-        reduce(DataFrame.unionByName, candidates)
-        .select(*block, "left_text", "right_text")
+        reduce(DataFrame.union, pairs)
         .withColumn("edit_distance", F.levenshtein("left_text", "right_text", max_edits))
         .where(F.col("edit_distance") >= 0)
         .distinct()
@@ -91,3 +100,30 @@ def _cut(texts: DataFrame, placements: list[tuple[int, int, int]], max_edits: in
     }
     placed = texts.select("*", each.alias("growth", "piece", "shift"))
     return placed.withColumns(moved).select(*texts.columns)
+
+
+def _deletion_count(length: Column, max_edits: int) -> Column:
+    """The number of ways to delete at most ``max_edits`` of so many code points."""
+    ways = total = F.lit(1.0)
+    for deleted in range(max_edits):
+        ways = ways * (length - deleted) / (deleted + 1)
+        total = total + ways
+    return total
+
+
+def _by_deletions(texts: DataFrame, max_edits: int) -> DataFrame:
+    """One row per text and result of at most ``max_edits`` deletions from its ``rest``.
+
+    That result joins the ``group``. Close texts share one: both without the edited places.
+    """
+
+    def without_one(text: Column) -> Column:
+        # The place behind the end deletes nothing, so the text itself stays among the results.
+        places = F.sequence(F.lit(0), F.length(text))
+        return F.transform(places, lambda at: F.concat(F.left(text, at), F.substr(text, at + 2)))
+
+    remains = F.array("rest")
+    for _ in range(max_edits):
+        remains = F.array_distinct(F.flatten(F.transform(remains, without_one)))
+    shortened = spread(texts, "group", "rest").withColumn("rest", F.explode(remains))
+    return shortened.withColumn("group", F.xxhash64("group", "rest")).drop("rest")

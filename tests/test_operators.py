@@ -152,6 +152,29 @@ def test_no_pair_within_the_edit_distance_is_missed(spark, max_edits, group_size
     assert_rows(edit_distance_pairs(left, right, ["block"], max_edits, group_size), expected)
 
 
+def test_texts_that_differ_only_in_a_short_ending_are_not_all_compared(spark, monkeypatch):
+    rng, letters = random.Random(3), [chr(0x4E00 + number) for number in range(60)]
+    endings = [{"".join(rng.choices(letters, k=4)) for _ in range(400)} for _ in range(2)]
+    stem = "THE SAME LONG START "
+    left, right = (
+        frame(spark, "block int, text string", [(1, stem + ending) for ending in side])
+        for side in endings
+    )
+    compared = []
+
+    def counting_join(*arguments, **options):
+        joined = lookup_join(*arguments, **options)
+        if {"left_text", "right_text"} <= set(joined.columns):
+            compared.append(joined.count())
+        return joined
+
+    monkeypatch.setattr("rollwatch.operators.edit_distance.lookup_join", counting_join)
+    distances = ((1, stem + a, stem + b, edit_distance(a, b)) for a, b in product(*endings))
+    expected = [pair for pair in distances if pair[-1] <= 2]
+    assert_rows(edit_distance_pairs(left, right, ["block"], 2, group_size=1), expected)
+    assert 0 < len(expected) < sum(compared) < len(endings[0]) * len(endings[1]) / 4
+
+
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(11, 20)])
 def test_no_pair_of_similar_trigrams_is_missed(spark, threshold):
     lengths = [*range(2, 40), *range(80, 200, 4), 3000]
