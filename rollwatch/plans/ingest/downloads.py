@@ -22,7 +22,7 @@ from rollwatch.sources.landing import (
     write_raw_snapshots,
 )
 from rollwatch.sources.tables import StoredTable
-from rollwatch.sources.workspace import materialize
+from rollwatch.sources.workspace import materialize, memory_bytes
 
 PART_BYTES = 32 * 1024**2
 # A cut between parts is off by at most one part in this many.
@@ -56,6 +56,11 @@ def with_header_names(downloads: DataFrame) -> DataFrame:
     return parsed.withColumn("names", clean_names("raw_names"))
 
 
+def join_downloads(lines: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
+    """``lines`` with the ``details`` of their download, which may hold most of all lines."""
+    return lookup_join(lines, details, ["download_id"], how, byte_size=memory_bytes(details))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The well-quoted lines, each with its ``field_values`` as exact text."""
     records = lines.where(F.col("line_text") != "")
@@ -74,7 +79,7 @@ def check_lines(lines: DataFrame, downloads: DataFrame) -> DataFrame:
         F.coalesce(field_count(blank_as_null("header_line")), F.lit(0)).alias("header_count"),
     )
     expected, found = F.col("header_count"), F.col("field_count")
-    counted = lines.join(headers, "download_id", "left").withColumn(
+    counted = join_downloads(lines, headers, "left").withColumn(
         "field_count", computed_once(F.when(expected > 0, field_count("line_text")))
     )
     problem = (
@@ -167,7 +172,7 @@ def load_lines(
         "download_id", distinct_names("names").alias("names")
     )
     record = F.map_from_arrays("names", split_record("line_text")).alias("record")
-    good = checked.where(F.isnull("problem")).join(headers, "download_id")
+    good = join_downloads(checked.where(F.isnull("problem")), headers)
     loaded.replace(good.select("line_id", "download_id", record))
     bad = checked.where(~F.col("problem").isin("unknown_download", "empty"))
     reason = F.col("problem").alias("reason")

@@ -20,6 +20,7 @@ from rollwatch.functions.rows import computed_once
 from rollwatch.operators.columns import stack_by_name
 from rollwatch.plans.ingest.downloads import (
     download_verdicts,
+    join_downloads,
     land_downloads,
     latest_downloads,
     successful,
@@ -146,7 +147,7 @@ def align_records(headers: DataFrame, lines: DataFrame, columns: tuple[str, ...]
         positions.cast("array<int>").alias("positions"),
     )
     records = (
-        lines.join(layouts, "download_id")
+        join_downloads(lines, layouts)
         .where(F.col("line_text") != "")
         .withColumn("values", computed_once(split_record("line_text")))
         .where(F.size("values") == F.col("header_count"))

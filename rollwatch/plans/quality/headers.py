@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwatch.functions.csv_records import split_record
-from rollwatch.plans.ingest.downloads import successful, with_header_names
+from rollwatch.plans.ingest.downloads import join_downloads, successful, with_header_names
 
 
 def header_columns(downloads: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def column_changes(downloads: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _filled_counts(headers: DataFrame, lines: DataFrame) -> DataFrame:
     widths = headers.select("download_id", F.size("names").alias("width"))
-    records = lines.where(F.col("line_text") != "").join(widths, "download_id")
+    records = join_downloads(lines.where(F.col("line_text") != ""), widths)
     parsed = records.withColumn("values", split_record("line_text"))
     fitting = F.when(F.size("values") == F.col("width"), F.col("values"))
     return (

@@ -1,12 +1,14 @@
 """Landing, loading and refreshing downloads. Lines are made up, and some broken on purpose."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollwatch import StoredTable, authority_table, read_text_csv, refresh
 from rollwatch.plans.ingest import regional
-from rollwatch.plans.ingest.downloads import land_downloads, load_lines
+from rollwatch.plans.ingest.downloads import check_lines, land_downloads, load_lines
 from rollwatch.plans.ingest.feed_archive import archive_downloads, records_by_name
 from rollwatch.plans.ingest.records import PLACE, landed_records
 from rollwatch.plans.ingest.regional import consolidate_lists, refresh_feeds
@@ -22,6 +24,18 @@ def inputs(spark, downloads, texts):
     return frame(spark, "downloads", downloads), frame(spark, "download_lines", last_line_first)
 
 
+def test_the_lines_of_one_large_download_are_checked_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = {1: [f"{number},x" for number in range(4000)], 2: ["a,b"]}
+    downloads, lines = inputs(session, [download(1, "north", "2024-01-01 09:00", "A,B")], texts)
+    checked = check_lines(lines, downloads)
+    assert_rows(checked.groupBy("problem").count(), [(None, 4000), ("unknown_download", 1)])
+    per_task = checked.select("problem", F.spark_partition_id().alias("task")).collect()
+    assert max(Counter(row.task for row in per_task).values()) < 4000 / 3
+
+
 def test_the_last_good_download_of_a_day_lands_byte_for_byte(spark, tmp_path):
     kept = [' a ,"b"', "", '"open', "x\r\ny", "é", "é"]
     downloads = [

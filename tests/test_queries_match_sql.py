@@ -13,7 +13,15 @@ from rollwatch.query_index import AREAS, queries_of
 from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = {name: query for name, query in queries_of(*AREAS).items() if equivalent_sql(query)}
-JOIN_HEAVY = [*queries_of(screening), "duplicate_records", "land_dated_snapshots"]
+JOIN_HEAVY = [
+    *queries_of(screening),
+    "duplicate_records",
+    "land_dated_snapshots",
+    "validate_downloads",
+    "load_with_quarantine",
+    "consolidate_regional_lists",
+    "schema_drift",
+]
 CASES = [
     *((name, "odd") for name in QUERIES),
     *((name, "sample") for name in QUERIES),
