@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it does on a cluster.
+    session = build_session("local[*, 2]", settings)
     yield session
     session.stop()
 
