@@ -10,6 +10,7 @@ import codecs
 from collections.abc import Sequence
 from copy import copy
 from functools import lru_cache, partial
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,8 @@ _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
 _SLICE_BYTES = 2**23
 _IDS_AT_ONCE = 2**16
+# Side by side, each different pair costs a pass over its buffer; beyond so many a heap is cheaper.
+_FEW_PAIRS = 100
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -121,6 +124,39 @@ class StreamingEncoder:
 
     def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge all buffers, each by its earliest rule first; the token at each byte, or -1."""
+        token_at, offsets = np.empty_like(symbols), offsets_of(lengths)
+        is_plain = np.ones(len(lengths), bool)
+        for number in np.flatnonzero(lengths > _FEW_PAIRS):
+            first, stop = offsets[number : number + 2]
+            buffer = symbols[first:stop].tolist()
+            if len(set(pairwise(buffer))) > _FEW_PAIRS:
+                token_at[first:stop], is_plain[number] = self._merge_by_heap(buffer), False
+        in_plain = np.repeat(is_plain, lengths)
+        token_at[in_plain] = self._merge_side_by_side(symbols[in_plain], lengths[is_plain])
+        return token_at
+
+    def _merge_by_heap(self, symbols: list[int]) -> list[int]:
+        rule_for, token_bytes = self._vocabulary.merged.get, self._vocabulary.token_bytes
+        waiting = [(made, at) for at, made in enumerate(map(rule_for, pairwise(symbols))) if made]
+        heapify(waiting)
+        # The extra place is the neighbour of both ends, and merges with nothing.
+        token_at, previous = [*symbols, -1], list(range(-1, len(symbols)))
+        while waiting:
+            made, left = heappop(waiting)
+            if token_at[left] < 0:
+                continue
+            right = left + len(token_bytes[token_at[left]])
+            if rule_for((token_at[left], token_at[right])) != made:
+                continue
+            after = left + len(token_bytes[made])
+            token_at[left], token_at[right], previous[after] = made, -1, left
+            if grown := rule_for((token_at[previous[left]], made)):
+                heappush(waiting, (grown, previous[left]))
+            if grown := rule_for((made, token_at[after])):
+                heappush(waiting, (grown, left))
+        return token_at[:-1]
+
+    def _merge_side_by_side(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         token_at, places = np.full(len(symbols), -1), np.arange(len(symbols))
         made = self._made_of(symbols, np.roll(symbols, -1))
         while len(symbols):

@@ -11,7 +11,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rollwatch.llm import word_memo
+from rollwatch.llm import streaming_bpe, word_memo
 from rollwatch.llm.queries import token_round_trip
 from rollwatch.llm.streaming_bpe import (
     StreamingDecoder,
@@ -49,6 +49,7 @@ def with_merges(byte_tokenizer, merges) -> str:
 @example(AWKWARD_TEXTS)
 @example(strategies.EVERY_EARLY_CHARACTER)
 @example([prose(1, 600).replace(" ", "")])
+@example([prose(length, length).replace(" ", "") for length in (*range(20, 50), 20_000)])
 def test_ids_equal_those_of_the_library(tokenizer, encoders, texts):
     for encoder in encoders:
         ids = encoder.encode(pa.array(texts, pa.string()))
@@ -69,8 +70,10 @@ def test_the_lookahead_is_the_longest_chain_of_merges(byte_tokenizer):
     assert Vocabulary(with_merges(byte_tokenizer, chain)).lookahead == 1
 
 
+@pytest.mark.parametrize("few_pairs", [0, 10**6], ids=["by_heap", "side_by_side"])
 @pytest.mark.parametrize("seed", range(20))
-def test_the_lookahead_suffices_for_random_merge_lists(byte_tokenizer, seed):
+def test_the_lookahead_suffices_for_random_merge_lists(byte_tokenizer, seed, few_pairs, monkeypatch):
+    monkeypatch.setattr(streaming_bpe, "_FEW_PAIRS", few_pairs)
     chance, tokens, merges = random.Random(seed), list("abc"), []
     while len(merges) < 4 + seed:
         left, right = chance.choices(tokens[: 3 + seed // 2], k=2)
