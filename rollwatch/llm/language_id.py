@@ -6,6 +6,7 @@ The centroid with the greatest cosine names the language. A text is rejected if
 farther from that centroid than nearly all training texts of the language lay from theirs.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +28,7 @@ UNDETERMINED = "und"
 _VECTORS = "lang string, lot long, features array<int>, weights array<float>"
 _CENTROIDS = "lang string, number long, centroid array<float>, radius double"
 _SLICE_BYTES = 2**21
+_POINTS_AT_ONCE = 2**18
 _BANDS_PER_UNIT = 12
 _SPACE = ord(" ")
 _K_MEANS_STEPS = 30
@@ -120,16 +122,28 @@ def _least_lots(rows: DataFrame, count: int) -> DataFrame:
 
 def _gram_counts(text: str, n_features: int) -> _Vector:
     """The hashed pairs and triples of a text with their counts; all but letters are spaces."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    is_letter = np.strings.isalpha(points.view("<U1"))
-    stays = is_letter.copy()
-    stays[1:] |= is_letter[:-1]
-    stays[0] = True
-    points = np.where(is_letter, points, _SPACE)[stays]
-    pairs = (points[:-1] * _MIXERS[0] + points[1:]) * _MIXERS[1]
-    triples = (pairs[:-1] + points[2:]) * _MIXERS[0]
-    features = np.concatenate([pairs, triples]) >> 33 - n_features.bit_length()
-    return np.unique(features.view(np.int32), return_counts=True)
+    pieces = _hashed_grams(text, n_features)
+    if len(text) < _POINTS_AT_ONCE:
+        return np.unique(np.concatenate(list(pieces)), return_counts=True)
+    counts = sum(np.bincount(features, minlength=n_features) for features in pieces)
+    return np.flatnonzero(counts).astype(np.int32), counts[counts > 0]
+
+
+def _hashed_grams(text: str, n_features: int) -> Iterator[np.ndarray]:
+    """The feature of every pair and triple, in pieces whose size does not grow with the text."""
+    folded, tail = f"{text.lower()} ", np.array([_SPACE], np.uint32)
+    for first in range(0, len(folded), _POINTS_AT_ONCE):
+        points = np.frombuffer(folded[first : first + _POINTS_AT_ONCE].encode("utf-32-le"), "<u4")
+        is_letter = np.strings.isalpha(points.view("<U1"))
+        stays = is_letter.copy()
+        stays[1:] |= is_letter[:-1]
+        stays[0] |= tail[-1] != _SPACE
+        points = np.concatenate([tail, np.where(is_letter, points, _SPACE)[stays]])
+        pairs = (points[:-1] * _MIXERS[0] + points[1:]) * _MIXERS[1]
+        triples = (pairs[:-1] + points[2:]) * _MIXERS[0]
+        hashes = np.concatenate([pairs[len(tail) - 1 :], triples])
+        yield (hashes >> 33 - n_features.bit_length()).view(np.int32)
+        tail = points[-2:]
 
 
 def _unit_vector(text: str, idf: np.ndarray) -> _Vector:

@@ -3,10 +3,11 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from rollwatch.llm import language_id
 from rollwatch.llm.language_id import CentroidSettings, fit_languages, predict_languages
 from rollwatch.llm.queries import language_predictions
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows
+from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows, prose, sample_rows
 
 TO_CYRILLIC = str.maketrans("etaoinshrdlué", "етаоинсхрдлуэ")
 TO_GREEK = str.maketrans("etaoinshrdlué", "εταοινσηρδλυω")
@@ -59,3 +60,15 @@ def test_a_model_of_an_empty_table_determines_nothing(spark):
     model = fit_languages(documents(spark, []))
     assert_rows(predict_languages(documents(spark, [(1, "text")]), model), [(1, "und", 0.0, True)])
     assert predict_languages(documents(spark, []), model).isEmpty()
+
+
+@pytest.mark.parametrize("points_at_once", [1, 2, 3, 50])
+def test_gram_counts_do_not_depend_on_the_pieces_of_a_text(monkeypatch, points_at_once):
+    def counted(text: str) -> dict[int, int]:
+        return dict(zip(*language_id._gram_counts(text, 2**15)))
+
+    texts = [*AWKWARD_TEXTS, "a", "Ab, c"]
+    whole = list(map(counted, texts))
+    assert sum(whole[-1].values()) == len([" a", "ab", "b ", " c", "c "]) * 2 - 1
+    monkeypatch.setattr(language_id, "_POINTS_AT_ONCE", points_at_once)
+    assert list(map(counted, texts)) == whole
