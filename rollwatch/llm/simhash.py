@@ -7,7 +7,8 @@ A crowded bucket is not joined. Its remaining bits are cut into blocks in the sa
 the buckets are small, so no link is lost and no large group is compared in pairs.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import combinations, repeat
 
@@ -28,7 +29,9 @@ MAX_DISTANCE = 2
 _BITS = 64
 _ALL_BITS = -1
 _SEED = 42
-_SHINGLES_AT_ONCE = 50_000
+# So many bytes hold few enough shingles to count their votes in 16 bits.
+_BYTES_AT_ONCE = 2**16
+_WORD_END = re.compile(rb"\s|\Z")
 
 
 def near_duplicates(
@@ -143,16 +146,23 @@ def _fingerprint_batches(shingle_words: int, batches: Batches) -> Batches:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    # On bytes, these two methods know only the ASCII letters and the ASCII white space.
-    words = text.lower().split()
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    n_shingles = len(words) - width + 1
-    votes = np.zeros(_BITS, np.int64)
-    for first in range(0, n_shingles, _SHINGLES_AT_ONCE):
-        columns = (words[at : at + _SHINGLES_AT_ONCE] for at in range(first, first + width))
-        shingles = map(b" ".join, zip(*columns))
+    votes, n_shingles = np.zeros(_BITS, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
         votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(0, np.uint16)
+        n_shingles += len(hashes)
     return int(np.packbits(2 * votes > n_shingles).view("<i8")[0])
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles, piece by piece, so that a long text is never held as a list of its words."""
+    words, stop, is_short = [], 0, True
+    while stop < len(text):
+        first, stop = stop, _WORD_END.search(text, stop + _BYTES_AT_ONCE).end()
+        # On bytes, these two methods know only the ASCII letters and the ASCII white space.
+        words += text[first:stop].lower().split()
+        if len(words) >= shingle_words:
+            yield map(b" ".join, zip(*(words[at:] for at in range(shingle_words))))
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if words and is_short:
+        yield [b" ".join(words)]

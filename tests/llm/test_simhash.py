@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64
 
+from rollwatch.llm import simhash
 from rollwatch.llm.queries import near_duplicate_components
 from rollwatch.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
 from tests.building import frame
@@ -50,6 +51,18 @@ def test_odd_rows_and_a_chain_of_near_copies(shuffling_spark):
     assert_rows(kept.select("doc_id"), [(3,), *{(leader,) for *_, leader in expected}])
 
 
+@pytest.mark.parametrize("bytes_at_once", [1, 7, 100])
+def test_a_fingerprint_does_not_depend_on_the_pieces_of_its_text(monkeypatch, bytes_at_once):
+    monkeypatch.setattr(simhash, "_BYTES_AT_ONCE", bytes_at_once)
+    short = [prose(5, n_words).replace(" ", " " * 150) for n_words in range(6)]
+    for text in [*short, *(text or "" for _, text, *_ in odd_rows())]:
+        assert simhash._fingerprint(text.encode(), 3) % 2**64 == fingerprint(text)
+
+
+def test_the_votes_of_very_many_short_words_do_not_overflow():
+    assert simhash._fingerprint(b"a " * 200_000, 3) % 2**64 == fingerprint("a a a")
+
+
 @pytest.mark.parametrize(("distance", "bucket_size"), [(0, 256), (2, 256), (2, 3), (3, 60)])
 def test_every_close_pair_is_found_however_crowded(spark, distance, bucket_size):
     chance = random.Random(distance)
