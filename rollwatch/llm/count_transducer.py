@@ -1,9 +1,9 @@
 """A tokenizer compiled into a deterministic transducer that counts its tokens.
 
-The transducer reads composed text one code point at a time. It is the product of two machines.
-The *splitter* folds case and finds the ends of words. The *merger* holds the bytes of the word
-whose tokens are still undecided; BPE has a bounded lookahead, so it has finitely many states.
-Each transition is annotated with the number of tokens that it makes final.
+The transducer reads text one code point at a time. It is the product of two machines. The
+*splitter* finds the ends of words, and folds case if the tokenizer does. The *merger* holds the
+bytes of the word whose tokens are still undecided; BPE has a bounded lookahead, so it has finitely
+many states. Each transition is annotated with the number of tokens that it makes final.
 
 The full table would be far larger than the part that any corpus uses, so a transition is
 compiled when it is first taken, as lazy regular expression engines do.
@@ -18,8 +18,8 @@ import numpy as np
 from rollwatch.llm.vocabulary import NO_TOKEN, Vocabulary
 
 START = 0
-# A surrogate, which no text holds, stands for any special token.
-SPECIAL = "\ud800"
+# Two surrogates, which no text holds, stand for any special token and for the end of a text.
+SPECIAL, END = "\ud800", "\ud801"
 
 _POINT_BITS = 21
 _VACANT = -1
@@ -31,9 +31,12 @@ _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
 
 class _Kind(IntEnum):
-    """The kinds of characters, and of the words in progress that are the splitter's states."""
+    """The kinds of characters, and of the words in progress that are the splitter's states.
 
-    SPACE, LETTER, DIGIT, MARK, CONTRACTION = range(5)
+    A ``BREAK`` belongs to no word, and a ``LONE`` character is a word by itself.
+    """
+
+    BREAK, LONE, SPACE, LETTER, DIGIT, MARK, CONTRACTION = range(7)
 
 
 class _Merger:
@@ -101,11 +104,11 @@ class _Merger:
 class CountTransducer:
     """The transition table of one tokenizer; ``step`` advances many readers at once.
 
-    Raises ``ValueError`` unless the tokenizer folds and splits text as those with word ends do.
+    Raises ``ValueError`` unless the tokenizer either ``folds_words`` or ``keeps_spaces``.
     """
 
     def __init__(self, vocabulary: Vocabulary, max_transitions: int = 1_500_000):
-        if not vocabulary.folds_words:
+        if not (vocabulary.folds_words or vocabulary.keeps_spaces):
             raise ValueError("The tokenizer's normalizer or split pattern cannot be compiled")
         self.vocabulary = vocabulary
         self._merger = _Merger(vocabulary)
@@ -138,7 +141,7 @@ class CountTransducer:
         self._numbers: dict[bytes, int] = {}
         self._names: list[bytes] = []
         self._lasts, self._lasts_end = array("i"), array("q", [0])
-        self._number(_Kind.SPACE, b"", [])
+        self._number(_Kind.BREAK, b"", [])
 
     def _number(self, kind: int, pending: bytes, lasts: list[int]) -> int:
         name = b"%c%b" % (kind, pending)
@@ -164,11 +167,15 @@ class CountTransducer:
     def _read(
         self, word: int, pending: bytes, lasts: list[int], kind: int, character: bytes
     ) -> tuple[int, bytes, list[int], int]:
-        """One move of the splitter. It keeps the start of a contraction from the merger."""
+        """One move of the splitter.
+
+        It keeps from the merger the start of a contraction and the latest white space, because
+        only what follows decides to which word they belong.
+        """
         merger, count = self._merger, 0
         if word == _Kind.CONTRACTION:
             if pending + character in _CONTRACTIONS:
-                return _Kind.SPACE, b"", [], self._whole_word(pending + character)
+                return _Kind.BREAK, b"", [], self._whole_word(pending + character)
             if any(each.startswith(pending + character) for each in _CONTRACTIONS):
                 return word, pending + character, [], 0
             if pending == b"'":
@@ -176,17 +183,25 @@ class CountTransducer:
             else:
                 word, pending, count = _Kind.LETTER, pending[1:], self._whole_word(b"'")
             pending, lasts, _ = merger.extend(b"", [], pending)
+        elif word == _Kind.SPACE:
+            pending, held = pending[: len(lasts)], pending[len(lasts) :]
+            if kind not in (_Kind.SPACE, _Kind.BREAK):
+                # White space before a word leaves its run, and joins the word if it is a space.
+                count, pending, lasts = merger.finish(pending, lasts), b"", []
+                word = kind if held == b" " else word
+            pending, lasts, emitted = merger.extend(pending, lasts, held)
+            count += emitted
         if kind != word:
             count += merger.finish(pending, lasts)
             pending, lasts = b"", []
-            if kind == _Kind.SPACE:
-                return kind, pending, lasts, count
-            if kind == _Kind.DIGIT:
-                return _Kind.SPACE, pending, lasts, count + self._whole_word(character)
             if character == b"'":
                 return _Kind.CONTRACTION, character, lasts, count
-        elif kind == _Kind.SPACE:
+        if kind == _Kind.BREAK:
             return kind, pending, lasts, count
+        if kind == _Kind.LONE:
+            return _Kind.BREAK, pending, lasts, count + self._whole_word(character)
+        if kind == _Kind.SPACE:
+            return kind, pending + character, lasts, count
         pending, lasts, emitted = merger.extend(pending, lasts, character)
         return kind, pending, lasts, count + emitted
 
@@ -195,17 +210,20 @@ class CountTransducer:
         return emitted + self._merger.finish(pending, lasts)
 
     def _fold(self, point: int) -> list[tuple[_Kind, bytes]]:
-        text = " " if point == ord(SPECIAL) else self.vocabulary.normalize(chr(point))
+        if chr(point) in (SPECIAL, END):
+            return [(_Kind.BREAK, b" ")]
+        text = self.vocabulary.normalize(chr(point))
         return [(self._kind_of(character), character.encode()) for character in text]
 
     def _kind_of(self, character: str) -> _Kind:
         """Asks the tokenizer's own splitter which neighbours the character stays with."""
         words = self.vocabulary.split
         if not words(character):
-            return _Kind.SPACE
-        if len(words(f"a{character}")) == 1:
-            return _Kind.LETTER
-        return _Kind.MARK if len(words(f".{character}")) == 1 else _Kind.DIGIT
+            return _Kind.BREAK
+        for neighbour, kind in (("a", _Kind.LETTER), (".", _Kind.MARK), ("0", _Kind.DIGIT)):
+            if len(words(neighbour + character)) == 1:
+                return kind
+        return _Kind.SPACE if len(words(2 * character)) == 1 else _Kind.LONE
 
     def _claim_slots(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slot of each key, by linear probing, and the slots that were vacant until now."""

@@ -8,6 +8,7 @@ finite-state machines", 2014). No token id is ever produced.
 """
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.normalizers import NFC
 
-from rollwatch.llm.batches import Batches, map_batches, offsets_of, text_slices
-from rollwatch.llm.count_transducer import SPECIAL, START, CountTransducer
+from rollwatch.llm.batches import Batches, map_batches, offsets_of, ranges, text_slices
+from rollwatch.llm.count_transducer import END, SPECIAL, START, CountTransducer
 from rollwatch.llm.documents import identified_texts, whole_text
 from rollwatch.llm.vocabulary import Vocabulary, broadcast_tokenizer
 
@@ -33,8 +34,9 @@ _COMPOSABLE = re.compile(r"[\x00-\xff]?[^\x00-\xff]+")
 def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per row ``doc_id``, ``n_bytes`` and ``n_tokens``, as the ``tokenizers`` library counts.
 
-    No special token is added, but one that is spelt out in a text counts as one. A null, empty
-    or blank text has no tokens. No row is shuffled.
+    No special token is added, but one that is spelt out in a text counts as one. A null or
+    empty text has no tokens, nor has a blank one if the tokenizer drops white space. A repeated
+    row is counted each time, and no row is shuffled.
     """
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_file)
     texts = identified_texts(documents, F.octet_length(whole_text()).cast("long").alias("n_bytes"))
@@ -46,23 +48,31 @@ def count_texts(
     transducer: CountTransducer, texts: list[str], chunk_points: int = _CHUNK_POINTS
 ) -> np.ndarray:
     """The number of tokens of each text; it does not depend on ``chunk_points``."""
-    # Spaces end the last word of a text and fill its last chunk, and lead back to the start.
     symbols = [_symbols(text, transducer.vocabulary) for text in texts]
-    n_chunks = [len(text) // chunk_points + 1 for text in symbols]
-    stream = "".join(text.ljust(count * chunk_points) for text, count in zip(symbols, n_chunks))
-    running, state, section_points = [np.zeros(1, np.int64)], START, _CHUNKS_AT_ONCE * chunk_points
-    for first in range(0, len(stream), section_points):
-        section = stream[first : first + section_points].encode("utf-32-le", "surrogatepass")
-        chunks = np.frombuffer(section, "<u4").reshape(-1, chunk_points)
+    n_chunks = np.fromiter(map(len, symbols), np.int64) // chunk_points + 1
+    running, state = [np.zeros(1, np.int64)], START
+    for chunks in _sections(symbols, n_chunks, chunk_points):
         state, counts = _scan(*_state_maps(transducer, chunks, transducer.make_room(state)))
         running.append(running[-1][-1] + counts)
-    return np.diff(np.concatenate(running)[offsets_of(np.array(n_chunks, np.int64))])
+    return np.diff(np.concatenate(running)[offsets_of(n_chunks)])
+
+
+def _sections(texts: list[str], n_chunks: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Tables of chunks. ``END`` fills the last chunk of each text, and leads back to the start."""
+    stream = "".join(map(str.ljust, texts, n_chunks * width))
+    lengths = np.repeat(np.fromiter(map(len, texts), np.int64), n_chunks)
+    remaining = lengths - width * ranges(np.zeros_like(n_chunks), n_chunks)
+    for first in range(0, len(remaining), _CHUNKS_AT_ONCE):
+        stop = first + _CHUNKS_AT_ONCE
+        section = stream[first * width : stop * width].encode("utf-32-le", "surrogatepass")
+        chunks = np.frombuffer(section, "<u4").reshape(-1, width)
+        yield np.where(np.arange(width) < remaining[first:stop, None], chunks, ord(END))
 
 
 def _symbols(text: str, vocabulary: Vocabulary) -> str:
-    """The text composed, and with one symbol for each special token."""
+    """The text with one symbol for each special token, and composed if the tokenizer does that."""
     parts = vocabulary.split_specials(text)[::2]
-    if len(text.encode("latin-1", "ignore")) < len(text):
+    if vocabulary.composes and len(text.encode("latin-1", "ignore")) < len(text):
         compose = NFC().normalize_str
         parts = [_COMPOSABLE.sub(lambda found: compose(found[0]), part) for part in parts]
     return SPECIAL.join(parts)

@@ -23,8 +23,9 @@ NO_TOKEN = 2**31 - 1
 
 # How tokenizers with word ends prepare a text, in the terms of their files: they compose it,
 # fold its case, and keep contractions, letters, single digits and other marks as words.
+COMPOSING_STEP = {"type": "NFC"}
 FOLDING_STEPS = [
-    {"type": "NFC"},
+    COMPOSING_STEP,
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
@@ -139,6 +140,22 @@ class Vocabulary:
             and not (spelling["use_regex"] or spelling["add_prefix_space"])
         )
 
+    @cached_property
+    def keeps_spaces(self) -> bool:
+        """Whether texts are at most composed, and then split by the byte-level step alone."""
+        *splitting, spelling = steps_of(self.settings["pre_tokenizer"])
+        return (
+            steps_of(self.settings["normalizer"]) in ([], [COMPOSING_STEP])
+            and not splitting
+            and spelling.get("use_regex", True)
+            and not spelling["add_prefix_space"]
+        )
+
+    @cached_property
+    def composes(self) -> bool:
+        """Whether letters and their combining marks become single characters."""
+        return COMPOSING_STEP in steps_of(self.settings["normalizer"])
+
     @cached_property
     def _special_pattern(self) -> re.Pattern:
         longest_first = sorted(self.special_ids, key=len, reverse=True)

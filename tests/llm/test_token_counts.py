@@ -1,19 +1,28 @@
+import json
+from itertools import product
+
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from rollwatch.llm import token_counts
 from rollwatch.llm.count_transducer import CountTransducer
 from rollwatch.llm.queries import document_token_counts
 from rollwatch.llm.token_counts import count_texts, count_tokens
+from rollwatch.llm.vocabulary import Vocabulary
 from tests.comparing import assert_rows, plan_of
 from tests.llm import strategies
 from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows, prose, sample_rows
 
 
 @pytest.fixture(scope="module")
-def transducer(word_tokenizer):
-    return CountTransducer(word_tokenizer.vocabulary)
+def transducer(tokenizer):
+    return CountTransducer(tokenizer.vocabulary)
+
+
+def with_normalizer(tokenizer, kind: str) -> str:
+    return json.dumps(json.loads(tokenizer.definition) | {"normalizer": {"type": kind}})
 
 
 def expected_counts(tokenizer, rows) -> list[tuple]:
@@ -25,22 +34,29 @@ def expected_counts(tokenizer, rows) -> list[tuple]:
 @example(AWKWARD_TEXTS, 7)
 @example(strategies.EVERY_EARLY_CHARACTER, 128)
 @example([prose(1, 600).replace(" ", "")], 32)
-def test_counts_equal_the_library_wherever_chunks_end(word_tokenizer, transducer, texts, chunk):
-    expected = [len(word_tokenizer.ids(text)) for text in texts]
+def test_counts_equal_the_library_wherever_chunks_end(tokenizer, transducer, texts, chunk):
+    expected = [len(tokenizer.ids(text)) for text in texts]
     assert count_texts(transducer, texts, chunk).tolist() == expected
 
 
-def test_the_state_survives_sections_and_forgotten_transitions(word_tokenizer, monkeypatch):
+def test_every_short_sequence_of_kinds_is_counted_as_the_library_does(tokenizer, transducer):
+    kinds = [*" \n\N{EM SPACE}'sl1.", "<|endoftext|>"]
+    texts = list(map("".join, product(kinds, repeat=5)))
+    expected = [len(tokenizer.ids(text)) for text in texts]
+    assert count_texts(transducer, texts, 4).tolist() == expected
+
+
+def test_the_state_survives_sections_and_forgotten_transitions(tokenizer, monkeypatch):
     monkeypatch.setattr(token_counts, "_CHUNKS_AT_ONCE", 3)
-    forgetful = CountTransducer(word_tokenizer.vocabulary, max_transitions=20)
+    forgetful = CountTransducer(tokenizer.vocabulary, max_transitions=20)
     texts = [prose(3, 200).replace(" ", ""), *AWKWARD_TEXTS]
-    expected = [len(word_tokenizer.ids(text)) for text in texts]
+    expected = [len(tokenizer.ids(text)) for text in texts]
     assert count_texts(forgetful, texts, 11).tolist() == expected
 
 
-def test_odd_rows_are_counted_without_a_shuffle(spark, word_tokenizer):
-    counts = count_tokens(documents(spark, odd_rows()), word_tokenizer.path)
-    assert_rows(counts, expected_counts(word_tokenizer, odd_rows()))
+def test_odd_rows_are_counted_without_a_shuffle(spark, tokenizer):
+    counts = count_tokens(documents(spark, odd_rows()), tokenizer.path)
+    assert_rows(counts, expected_counts(tokenizer, odd_rows()))
     assert "Exchange" not in plan_of(counts)
 
 
@@ -50,9 +66,16 @@ def test_the_query_matches_the_library(spark, sample_data, word_tokenizer):
     assert_rows(counts, [(*row, row[2] > 2048) for row in expected])
 
 
-def test_a_tokenizer_that_splits_differently_is_refused(byte_tokenizer):
+def test_a_tokenizer_may_compose_without_folding(byte_tokenizer):
+    definition = with_normalizer(byte_tokenizer, "NFC")
+    encoded = Tokenizer.from_str(definition).encode_batch(AWKWARD_TEXTS, add_special_tokens=False)
+    counts = count_texts(CountTransducer(Vocabulary(definition)), AWKWARD_TEXTS)
+    assert counts.tolist() == list(map(len, encoded))
+
+
+def test_a_tokenizer_that_prepares_text_differently_is_refused(byte_tokenizer):
     with pytest.raises(ValueError, match="cannot be compiled"):
-        CountTransducer(byte_tokenizer.vocabulary)
+        CountTransducer(Vocabulary(with_normalizer(byte_tokenizer, "NFKC")))
 
 
 def test_an_empty_table_has_no_counts(spark, word_tokenizer):
