@@ -9,12 +9,15 @@ from rollwatch import SnapshotError, StoredTable, authority_table
 from rollwatch.feed import FEED_FIELDS, LISTING_FIELDS
 from rollwatch.plans.history.change_files import export_changes, read_changes, rebuild_list
 from rollwatch.plans.history.changes import sightings
+from rollwatch.plans.history.queries import list_as_of_day
 from rollwatch.plans.history.versions import list_as_of, update_history
 from rollwatch.plans.ingest.archive import backfill_archive
 from rollwatch.plans.ingest.register import merge_into_register
 from rollwatch.plans.sketches.estimates import distinct_parties, update_party_sketches
 from rollwatch.plans.snapshots import SnapshotSeries, load_series
+from tests.building import record_rows
 from tests.comparing import assert_rows, rows_of
+from tests.odd_tables import write_tables
 
 NEWEST, LATE, GREATER_NAME = "20240501", "20240205", "feed_b_"
 
@@ -94,6 +97,31 @@ def test_the_history_shows_the_list_of_any_day(spark, series, tmp_path):
         assert_rows(list_as_of(history.read(), day).select(expected.columns), expected.collect())
 
 
+def test_a_listing_is_valid_from_its_last_change_or_return(spark, tmp_path):
+    roe, poe = {"lastname": "ROE", "city": "ASH"}, {"lastname": "POE"}
+    moved = roe | {"city": "ELM"}
+    files = {
+        "feed_20240110.csv": [roe, poe],
+        "feed_20240210.csv": [roe, moved],
+        "feed_20240310.csv": [moved, poe],
+        "other_20240220.csv": [poe],
+    }
+    january, february, march = (date(2024, month, 10) for month in (1, 2, 3))
+    leap_day = date(2024, 2, 29)
+    days = [date(2024, 1, 9), january, leap_day, leap_day, march]
+    data_dir = write_tables(tmp_path, {"feed_records": record_rows(files)})
+    assert_rows(
+        list_as_of_day(spark, data_dir, days).select("as_of_day", "lastname", "city", "valid_from"),
+        [
+            (january, "ROE", "ASH", january),
+            (january, "POE", "", january),
+            (leap_day, "ROE", "ELM", february),
+            (march, "ROE", "ELM", february),
+            (march, "POE", "", march),
+        ],
+    )
+
+
 def test_change_files_rebuild_the_snapshots_even_after_a_rerun(spark, series, tmp_path):
     export_changes(without(series, GREATER_NAME), str(tmp_path))
     export_changes(series, str(tmp_path))
