@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollwatch.functions.text import quoted
-from rollwatch.sources.files import literal_path, unique_name
+from rollwatch.sources.files import FileSystem, literal_path, unique_name
 from rollwatch.sources.tables import StoredTable
 
 _FILE_FORMATS = ("parquet", "orc")
@@ -42,22 +42,34 @@ def publish_table(
 
 
 def open_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
-    """The published table ``name``. If this session's catalog lacks it, it is entered first."""
-    if not spark.catalog.tableExists(_identifier(name)):
-        stored = StoredTable(spark, location or table_location(spark, name))
+    """The table ``name`` as it was last published, by whichever process.
+
+    If this session's catalog lacks it or still names an earlier version, it is entered first.
+    """
+    table = _identifier(name)
+    stored = StoredTable(spark, location or _in_warehouse(spark, name))
+    if not spark.catalog.tableExists(table) or _names_earlier_version(table, stored):
         schema = stored.read([]).schema
         _ensure_schema(spark, name)
         _attach(spark, name, stored, schema)
-    return spark.table(_identifier(name))
+    return spark.table(table)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
     """Where the rows of ``name`` are kept by default, however many of its parts are spelt out."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = _warehouse(spark)
     is_default = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
     if is_default and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Give a location, or set spark.sql.warehouse.dir to a shared folder")
-    return f"{warehouse}/published.tables/{'.'.join(_full_name(spark, name)).lower()}"
+    return _in_warehouse(spark, name)
+
+
+def _in_warehouse(spark: SparkSession, name: str) -> str:
+    return f"{_warehouse(spark)}/published.tables/{'.'.join(_full_name(spark, name)).lower()}"
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def _full_name(spark: SparkSession, name: str) -> list[str]:
@@ -78,6 +90,18 @@ def _ensure_schema(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
 
 
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
+def _names_earlier_version(table: str, stored: StoredTable) -> bool:
+    location = stored.exists and _details(stored.spark, table).get("Location")
+    if not location:
+        return False
+    folder = f"{stored.path}/{location.rpartition('/')[-1]}"
+    return folder not in stored.folders() and FileSystem(stored.spark, folder).exists(folder)
+
+
 def _attach(spark: SparkSession, name: str, stored: StoredTable, schema: StructType) -> None:
     """Point ``name`` at the stored rows: in one step, unless its columns or format change."""
     table, format, (folder,) = _identifier(name), stored.notes["format"], stored.folders()
@@ -88,7 +112,7 @@ def _attach(spark: SparkSession, name: str, stored: StoredTable, schema: StructT
     if not spark.catalog.tableExists(table):
         create(table)
         return
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    details = _details(spark, table)
     is_flat = details.keys().isdisjoint(["# Partition Information", "Num Buckets"])
     has_same_columns = spark.table(table).schema.simpleString() == schema.simpleString()
     if details.get("Provider", "").lower() == format and is_flat and has_same_columns:

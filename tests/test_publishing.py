@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from rollwatch import open_table, publish_table
+from rollwatch import StoredTable, open_table, publish_table
 from rollwatch.sources import publishing
 from rollwatch.sources.files import unique_name
 from rollwatch.sources.publishing import table_location
@@ -69,6 +69,22 @@ def test_a_fresh_catalog_finds_the_table_and_its_format(spark):
         open_table(spark, "forgotten.never_published")
 
 
+@pytest.mark.parametrize("format", ["orc", "parquet"])
+def test_a_reader_sees_what_a_job_with_another_catalog_has_published(spark, tmp_path, format):
+    name, location = unique_name("followed"), str(tmp_path / "the list")
+    publish_table(spark.range(1), name, "orc", location)
+    StoredTable(spark, location, format).replace(spark.range(5, 6), notes={"format": format})
+    assert_rows(open_table(spark, name, location), [(5,)])
+
+
+def test_opening_leaves_a_name_alone_that_another_job_has_taken_since(spark, tmp_path):
+    name = unique_name("reused")
+    publish_table(spark.range(1), name, location=str(tmp_path))
+    spark.sql(f"DROP TABLE {name}")
+    spark.range(7, 8).write.saveAsTable(name)
+    assert_rows(open_table(spark, name, str(tmp_path)), [(7,)])
+
+
 def test_a_transactional_format_overwrites_by_itself(spark, monkeypatch):
     calls = []
     monkeypatch.setattr(DataFrameWriter, "saveAsTable", lambda _, *a, **b: calls.append((*a, b)))
