@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.functions.dates import feed_date
+from rollwatch.functions.rows import one_row_each
 from rollwatch.functions.text import blank_as_null, plain
+from rollwatch.operators.edit_distance import edit_distance_pairs
 from rollwatch.operators.joins import lookup_join
 from rollwatch.operators.linkage import agreement_counts, best_links, match_probabilities
 from rollwatch.plans.ingest.regional import align_records, newest_headers
@@ -14,7 +16,7 @@ from rollwatch.plans.snapshots import listed_npis
 from rollwatch.sources.workspace import materialize
 
 # What is compared for each kind of party; each kind gets a model of its own. A name that is
-# spelt differently but sounds the same agrees nearly, which gets a weight of its own.
+# spelt differently but sounds the same, a typo aside, agrees nearly, which has its own weight.
 LINK_FIELDS = {
     "person": (("lastname", "last_sound"), ("firstname", "first_sound"), "dob", "address"),
     "business": ("name_start", "name_rest", "address"),
@@ -28,6 +30,7 @@ FIELD_SPELLINGS = {
     "dob": ("dob", "date_of_birth"),
     "address": ("address", "street_address"),
 }
+_SOUND_OF = {"lastname": "last_sound", "firstname": "first_sound"}
 _FILLER_WORDS = r"\b(?:THE|AND|CO|CORP|INC|LLC|LTD)\b"
 
 
@@ -47,6 +50,7 @@ def link_to_national_list(regional: DataFrame, listed: DataFrame) -> DataFrame:
     """
     ours = materialize(_comparable(regional, "feed_prefix", "line_id"), "regional_parties").frame
     theirs = materialize(_comparable(listed, "record_id"), "national_parties").frame
+    ours = materialize(_with_intended_sounds(ours, theirs), "respelt_parties").frame
     unnumbered = lookup_join(ours, listed_npis(theirs), ["npi"], "left_anti")
     links = []
     for kind, fields in LINK_FIELDS.items():
@@ -59,6 +63,36 @@ def link_to_national_list(regional: DataFrame, listed: DataFrame) -> DataFrame:
     return wanted.join(reduce(DataFrame.union, links), "line_id", "left")
 
 
+def _with_intended_sounds(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Give a name that the national list lacks the sound of a listed name one edit away.
+
+    One that sounds the same anyway is preferred, then the commonest. No other field is looked
+    at, so the fields stay as independent as the model takes them to be.
+    """
+    known = materialize(_names(theirs).groupBy("field", "text").count(), "national_names").frame
+    unknown = _names(ours).distinct().join(known, ["field", "text"], "left_anti")
+    close = edit_distance_pairs(unknown, known, ["field"], max_edits=1)
+    sound = F.soundex("text")
+    preference = F.struct(sound == F.soundex("left_text"), "count", "text")
+    intended = materialize(
+        close.withColumnRenamed("right_text", "text")
+        .join(known, ["field", "text"])
+        .groupBy("field", "left_text")
+        .agg(F.max_by(sound, preference).alias("intended")),
+        "intended_sounds",
+    )
+    for field, column in _SOUND_OF.items():
+        sounds = intended.frame.where(F.col("field") == field).drop("field").toDF(field, "intended")
+        ours = lookup_join(ours, sounds, [field], "left", byte_size=intended.byte_size)
+        ours = ours.withColumn(column, F.coalesce("intended", column)).drop("intended")
+    return ours
+
+
+def _names(parties: DataFrame) -> DataFrame:
+    names = ({"field": F.lit(field), "text": F.col(field)} for field in _SOUND_OF)
+    return parties.select(one_row_each(*names)).where(F.isnotnull("text"))
+
+
 def _comparable(rows: DataFrame, *ids: str) -> DataFrame:
     words = F.regexp_replace(F.upper("busname"), rf"(?U)(?:{_FILLER_WORDS}|\W)+", " ")
     name = F.split(F.trim(words), " ", 2)
@@ -70,8 +104,7 @@ def _comparable(rows: DataFrame, *ids: str) -> DataFrame:
         "name_start": F.get(name, 0),
         "name_rest": F.get(name, 1),
     }
-    values["last_sound"] = F.soundex(values["lastname"])
-    values["first_sound"] = F.soundex(values["firstname"])
+    values |= {column: F.soundex(values[field]) for field, column in _SOUND_OF.items()}
     party_kind = F.when(F.trim("busname") != "", "business").otherwise("person")
     compared = (blank_as_null(value).alias(field) for field, value in values.items())
     return rows.select(*ids, "npi", party_kind.alias("party_kind"), *compared)

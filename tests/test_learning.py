@@ -164,8 +164,11 @@ def test_a_fit_that_runs_out_of_steps_says_so(spark):
         match_probabilities({("a", "b"): 9, ("a",): 5, ("b",): 7, (): 900}, "ab", most_steps=2)
 
 
-def lists_with_known_links() -> tuple[list[dict], list[tuple[dict, int | None]]]:
-    """A national list, and regional records with the id of their true match. All are made up."""
+def lists_with_known_links(typo: str) -> tuple[list[dict], list[tuple[dict, int | None]]]:
+    """A national list, and regional records with the id of their true match. All are made up.
+
+    A mistyped name has ``typo`` in the place of its second vowel.
+    """
     rng = random.Random(11)
 
     def name() -> str:
@@ -186,7 +189,7 @@ def lists_with_known_links() -> tuple[list[dict], list[tuple[dict, int | None]]]
         return person(**{field: other[field] for field in fields})
 
     def mistyped(other: dict, field: str) -> dict:
-        return other | {field: other[field][:3] + "U" + other[field][4:]}
+        return other | {field: other[field][:3] + typo + other[field][4:]}
 
     national = [person(npi=str(9_000_000_000 + number)) for number in range(1500)]
     regional = []
@@ -201,8 +204,9 @@ def lists_with_known_links() -> tuple[list[dict], list[tuple[dict, int | None]]]
     return national, regional
 
 
-def test_known_links_are_found_despite_typos_and_namesakes(spark, tmp_path):
-    national, regional = lists_with_known_links()
+@pytest.mark.parametrize("typo", ["U", "X"], ids=["same_sound", "other_sound"])
+def test_known_links_are_found_despite_typos_and_namesakes(spark, tmp_path, typo):
+    national, regional = lists_with_known_links(typo)
     numbered = national[-50:]
     lines = [",".join(record.values()) for record in [*(each for each, _ in regional), *numbered]]
     tables = {
