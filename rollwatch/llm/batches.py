@@ -13,11 +13,20 @@ Batches = Iterable[pa.RecordBatch]
 
 # What a row costs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
 
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for work that needs this library on the executors."""
-    ship_library(frame.sparkSession)
+    """``mapInArrow`` for work that needs this library on the executors.
+
+    A batch is held several times over outside the heap, and Spark's default size suits short
+    rows. So a session that has set no limit in bytes gets one, and keeps it.
+    """
+    spark = frame.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return frame.mapInArrow(work, schema)
 
 

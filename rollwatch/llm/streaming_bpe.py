@@ -33,6 +33,7 @@ from rollwatch.llm.word_memo import WordMemo
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
 _SLICE_BYTES = 2**23
+_MEMO_BYTES = 20 * 2**20
 _IDS_AT_ONCE = 2**16
 # Side by side, each different pair costs a pass over its buffer; beyond so many a heap is cheaper.
 _FEW_PAIRS = 100
@@ -252,7 +253,7 @@ def _worker_vocabulary(definition: str) -> Vocabulary:
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> WordMemo:
     vocabulary = _worker_vocabulary(definition)
-    return WordMemo(vocabulary.settings, StreamingEncoder(vocabulary).encode)
+    return WordMemo(vocabulary.settings, StreamingEncoder(vocabulary).encode, _MEMO_BYTES)
 
 
 @lru_cache(maxsize=1)
@@ -263,7 +264,10 @@ def _worker_decoder(definition: str, readable: bool) -> StreamingDecoder:
 def _encode_batches(definition: Broadcast, batches: Batches) -> Batches:
     encoder = _worker_encoder(definition.value)
     for rows in text_slices(batches, _SLICE_BYTES):
-        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": encoder.encode(rows["text"])})
+        ids = encoder.encode(rows["text"])
+        # Arrow's allocator would hold on to the pages of every discarded copy of the memo.
+        pa.default_memory_pool().release_unused()
+        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
 
 
 def _decode_batches(definition: Broadcast, readable: bool, batches: Batches) -> Batches:

@@ -16,7 +16,8 @@ from rollwatch.llm.batches import binary_array, flat_bytes, list_array, offsets_
 from rollwatch.llm.documents import WHITE_SPACE
 from rollwatch.llm.vocabulary import FOLDING_STEPS, WORD_SPLIT, steps_of
 
-_MEMO_BYTES = 40 * 2**20
+_Encoder = Callable[[list[str]], pa.ListArray]
+
 _WORDS_AT_ONCE = 2**20
 _NEW_WORDS_AT_ONCE = 2**13
 _WORDS_PER_CALL = 256
@@ -39,7 +40,8 @@ class WordMemo:
     might look past the end of such a word, texts are not cut but encoded whole.
     """
 
-    def __init__(self, settings: dict, encode: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, settings: dict, encode: _Encoder, max_bytes: int = 40 * 2**20):
+        self.max_bytes = max_bytes
         self._encode = encode
         self._cuts_texts = stops_at_word_ends(settings)
         self._memo = pa.table(
@@ -71,10 +73,12 @@ class WordMemo:
             some = new_words[first : first + _NEW_WORDS_AT_ONCE]
             ids = self._encode(some.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
             used.append(pa.table({"word": some, "ids": ids}))
-        memo = pa.concat_tables([*used, self._memo.filter(codes.is_null())]).combine_chunks()
+        # In two steps, so that the old table is freed before the new one is allocated.
+        self._memo = pa.concat_tables([*used, self._memo.filter(codes.is_null())])
+        memo = self._memo = self._memo.combine_chunks()
         sizes = pc.binary_length(memo["word"]).to_numpy()
         sizes = sizes + 4 * (pc.list_value_length(memo["ids"]).to_numpy() + 2)
-        self._memo = memo[: np.searchsorted(offsets_of(sizes)[1:], _MEMO_BYTES)]
+        self._memo = memo[: np.searchsorted(offsets_of(sizes)[1:], self.max_bytes)]
         row_of_code = np.empty(len(is_new), np.int32)
         row_of_code[np.concatenate([known_codes, np.flatnonzero(is_new)])] = np.arange(len(is_new))
         return memo["ids"].take(row_of_code[coded.indices.to_numpy()]).combine_chunks()

@@ -57,7 +57,9 @@ def test_ids_equal_those_of_the_library(tokenizer, encoders, texts):
 
 
 def test_a_memo_that_forgets_gives_the_same_ids(tokenizer, encoders, monkeypatch):
-    for name in ("_MEMO_BYTES", "_WORDS_AT_ONCE", "_NEW_WORDS_AT_ONCE"):
+    for encoder in encoders:
+        monkeypatch.setattr(encoder, "max_bytes", 100)
+    for name in ("_WORDS_AT_ONCE", "_NEW_WORDS_AT_ONCE"):
         monkeypatch.setattr(word_memo, name, 100)
     for text in (prose(1, 300), prose(1, 500), prose(2, 10)):
         assert encoders[0].encode(pa.array([text])).to_pylist() == [tokenizer.ids(text)]
