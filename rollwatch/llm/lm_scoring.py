@@ -2,85 +2,80 @@
 
 Tokens are the words of a text, with A-Z in lower case, and then one end token.
 
-1. All training tokens are counted exactly, in a table that stays distributed.
-2. The most frequent words get vectors, and all others share those of one *rare* token.
-3. Every task trains a copy of the model on its texts, and the copies are averaged. This happens
-   several times, each time on another part of the texts, until all have been used.
-4. Every text is scored. A rare word takes its share of the rare token's probability by its
-   count, which a join supplies unless it is among the counts that are broadcast.
+1. The texts are cut into *lots* of bounded size, each spelt in codes for its own distinct words.
+2. All training tokens are counted exactly. Every word with a small least count gets vectors of
+   its own. The others get those of a hashed token, of which there are more the more such words
+   there are, and share its probability by their counts.
+3. The model is a table of *stripes*, over which its rows are dealt in turn. A lot is sent only
+   the rows that its words need, so no process holds the whole vocabulary.
+4. Every lot trains a copy of its rows, and the copies are averaged row by row. This happens
+   several times, each time on other lots, until all have been used. Then every lot is scored.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwatch.llm.batches import Batches, list_array, map_batches, offsets_of, text_slices
+from rollwatch.llm.batches import Batches, list_array, map_batches, run_starts, text_slices
 from rollwatch.llm.documents import identified_texts
-from rollwatch.llm.log_bilinear import END, LogBilinear
-from rollwatch.operators.joins import lookup_join
+from rollwatch.llm.log_bilinear import END, Layout, ModelPart
 from rollwatch.sources.workspace import materialize
 
-_RARE = 1
-_FIRST_WORD = 2
 _SLICE_BYTES = 2**22
-_BANDS_PER_DOUBLING = 8
-_COPIES_PER_MERGE = 8
-_COPY = "tokens long, state binary"
+_LOT_BYTES = 48 * 2**20
+_STRIPE_ROWS = 2**16
+_PLACE_BITS = 33
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LOTS = (
+    "lot long, piece long, doc_ids array<long>, held_out array<boolean>, codes binary, "
+    "words array<struct<code: int, word: string, uses: int>>"
+)
+_LEXICONS = "lot long, tokens binary, counts binary, uses binary"
+_STRIPES = "stripe long, records binary"
+_REQUESTS = "lot long, stripe long, rows binary"
+_PARCELS = f"{_REQUESTS}, records binary"
 _SCORED = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
-    "score double, unlisted array<string>"
+    "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"
 )
 
+_Row = dict[str, pa.Scalar]
+
 
 @dataclass(frozen=True)
 class ModelShape:
     """The size of the model and of its training.
 
-    ``vector_words`` words get vectors of ``dimensions`` values. The counts of ``listed_words``
-    words are broadcast, which changes no result. A token is predicted from ``context`` earlier
-    ones. The copies are averaged ``averagings`` times in each of the ``epochs``.
+    Every word seen ``min_count`` times gets vectors of ``dimensions`` values, and on average
+    ``words_per_hash`` rarer ones share theirs. A token is predicted from ``context`` earlier
+    ones. The copies are averaged up to ``averagings`` times in each of the ``epochs``.
     """
 
-    vector_words: int = 2**13
-    listed_words: int = 2**18
+    min_count: int = 5
+    words_per_hash: int = 16
     dimensions: int = 16
     context: int = 2
     averagings: int = 3
     epochs: int = 1
 
 
-class _Vocabulary(NamedTuple):
-    """The most frequent words with their counts, and the totals over all training tokens."""
-
-    words: pa.Array
-    counts: np.ndarray
-    n_texts: int
-    n_tokens: int
-    n_distinct: int
-
-    @property
-    def smoothed_total(self) -> int:
-        """All counts with 1 added to each, and 1 more that stands for any unseen token."""
-        return self.n_tokens + self.n_distinct + 1
-
-    def model_counts(self, shape: ModelShape) -> np.ndarray:
-        """The smoothed counts of the end token, the rare token and the words with vectors."""
-        counts = np.concatenate([[self.n_texts + 1, 0], self.counts[: shape.vector_words] + 1])
-        counts[_RARE] = max(1, self.smoothed_total - counts.sum())
-        return counts
+class _Turn(NamedTuple):
+    """The lots that are worked on side by side, and the task that each goes to."""
 
-    def model(self, shape: ModelShape, state: np.ndarray | None = None) -> LogBilinear:
-        """A model of these words: a new one, or the one with that ``state``."""
-        return LogBilinear(self.model_counts(shape), shape.dimensions, shape.context, state)
+    pieces: DataFrame
+    lexicons: DataFrame
+    n_tasks: int
+    task: Column
 
 
 def score_documents(
@@ -96,38 +91,62 @@ def score_documents(
     nothing to learn from, all base scores are 0. ``score`` varies a little with the way in
     which the input is partitioned; the other columns do not.
     """
-    spark = documents.sparkSession
     texts = identified_texts(documents, held_out.eqNullSafe(True).alias("held_out"))
-    training = texts.where(~F.col("held_out"))
-    partial_counts = map_batches(training.select("text"), _count_words, "word string, count long")
-    counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
-    counts = materialize(counts, "word_counts")
-    vocabulary = spark.sparkContext.broadcast(_vocabulary(counts.frame, shape))
-    state = spark.sparkContext.broadcast(_train(training, vocabulary, shape))
-    scored = map_batches(texts, partial(_score_batches, vocabulary, state, shape), _SCORED)
-    scored = scored.withColumn("serial", F.monotonically_increasing_id())
-    scored = materialize(scored, "scores").frame
-
-    unlisted = scored.select("serial", F.explode("unlisted").alias("word"))
-    log_count = F.log10(F.col("count") + 1)
-    looked_up = (
-        lookup_join(unlisted, counts.frame, ["word"], byte_size=counts.byte_size)
-        .groupBy("serial")
-        .agg(F.count("*").alias("more_known"), F.sum(log_count).alias("more_logs"))
-    )
-    more_logs = F.zeroifnull("more_logs")
-    log_total = math.log10(vocabulary.value.smoothed_total)
-    return scored.join(looked_up, "serial", "left").select(
+    with _short_lived_shuffles(documents.sparkSession):
+        lots = materialize(map_batches(texts, _spell_lots, _LOTS), "lots")
+        words = lots.frame.select("lot", F.inline("words"))
+        seen = words.where(F.col("uses") > 0).groupBy("word").agg(F.sum("uses").alias("count"))
+        counts = materialize(seen, "word_counts")
+        n_tokens, n_distinct, n_rare = counts.frame.agg(
+            F.zeroifnull(F.sum("count")), F.count("*"), F.count_if(F.col("count") < shape.min_count)
+        ).first()
+        n_hashes = 1 + n_rare // shape.words_per_hash
+        tokens, n_numbered = _numbered_tokens(counts.frame, shape, n_hashes)
+        layout = Layout(n_numbered, shape.dimensions, shape.context)
+        lexicons = materialize(_lexicons(words, counts.frame, tokens, shape, n_hashes), "lexicons")
+        counts.discard()
+
+        turns = _turns(lots.frame, lexicons.frame, shape)
+        model = materialize(_untrained_model(tokens, layout), "model")
+        for step, turn in enumerate(turns * shape.epochs):
+            supplied = _with_model_rows(turn, model.frame, layout, _rows_to_train)
+            copies = map_batches(supplied, partial(_train_lots, layout, step), _PARCELS)
+            averaged = _at_stripes(model.frame, copies, layout, _average_copies, _STRIPES)
+            superseded, model = model, materialize(averaged, "model")
+            superseded.discard()
+
+        scored = []
+        for turn in turns:
+            supplied = _with_model_rows(turn, model.frame, layout, _rows_to_score)
+            scores = map_batches(supplied, partial(_score_lots, layout), _SCORED)
+            scored.append(materialize(scores, "scores").frame)
+        for table in (lots, lexicons, model):
+            table.discard()
+
+    # All counts with 1 added to each, and 1 more that stands for any unseen token.
+    log_total = math.log10(n_tokens + n_distinct + 1)
+    return reduce(DataFrame.unionByName, scored).select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
-        F.lit(vocabulary.value.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + more_logs - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("score") + more_logs).alias("score"),
+        "n_known",
+        F.lit(n_tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        "score",
     )
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Every step ends in a table, so Spark need not keep its shuffles for later ones."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts end to end, and the offsets between which each text's lie."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -137,114 +156,315 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.filter(is_word), offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
 
 
-def _count_words(batches: Batches) -> Batches:
-    """Partial counts; the end token appears as the empty word, which no text can hold."""
-    for rows in text_slices(batches, _SLICE_BYTES):
-        words, _ = _words(rows["text"])
-        yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
-        yield pa.record_batch({"word": pa.array([""], words.type), "count": [len(rows)]})
-
-
-def _vocabulary(counts: DataFrame, shape: ModelShape) -> _Vocabulary:
-    """A histogram of the counts says how far down the list reaches, so few words are sorted."""
-    is_end, size = F.col("word") == "", max(shape.listed_words, shape.vector_words)
-    banded = counts.withColumn("band", F.floor(F.log2("count") * _BANDS_PER_DOUBLING))
-    n_texts, n_tokens = F.sum(F.when(is_end, F.col("count")).otherwise(0)), F.sum("count")
-    histogram = banded.groupBy("band").agg(n_texts, n_tokens, F.count("*")).collect()
-    totals, lowest_band = np.zeros(3, np.int64), 0
-    for band, *amounts in sorted(histogram, reverse=True):
-        if totals[-1] <= size:
-            lowest_band = band
-        totals += amounts
-    frequent = banded.where(~is_end & (F.col("band") >= lowest_band))
-    listed = frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
-    words = listed["word"].combine_chunks()
-    return _Vocabulary(words, listed["count"].to_numpy(), *totals.tolist())
-
-
-def _ranks(words: pa.Array, listed: pa.Array) -> np.ndarray:
-    """The place of each word in the list, or -1."""
-    return pc.index_in(words, listed).fill_null(-1).to_numpy()
-
-
-def _model_tokens(ranks: np.ndarray, offsets: np.ndarray, shape: ModelShape) -> np.ndarray:
-    has_vector = (ranks >= 0) & (ranks < shape.vector_words)
-    return np.insert(np.where(has_vector, ranks + _FIRST_WORD, _RARE), offsets[1:], END)
-
-
-def _train(training: DataFrame, vocabulary: Broadcast, shape: ModelShape) -> np.ndarray:
-    state = vocabulary.value.model(shape).state
-    turn = F.pmod(F.xxhash64("doc_id", "text"), shape.averagings)
-    for step in range(shape.epochs * shape.averagings):
-        shared = training.sparkSession.sparkContext.broadcast(state)
-        texts = training.where(turn == step % shape.averagings).select("text")
-        copies = map_batches(texts, partial(_train_copy, vocabulary, shared, shape, step), _COPY)
-        tasks = texts.rdd.getNumPartitions()
-        while tasks > _COPIES_PER_MERGE:
-            tasks = math.ceil(tasks / _COPIES_PER_MERGE)
-            merger = F.spark_partition_id() % tasks
-            merging = copies.withColumn("merger", merger).repartitionById(tasks, "merger")
-            copies = map_batches(merging, _average_copies, _COPY)
-        for average in _average_copies(copies.toArrow().to_batches()):
-            state = np.frombuffer(average["state"][0].as_py(), np.float32)
-        shared.destroy()
-    return state
-
-
-def _train_copy(
-    vocabulary: Broadcast, state: Broadcast, shape: ModelShape, step: int, batches: Batches
-) -> Batches:
-    model, n_tokens = vocabulary.value.model(shape, state.value), 0
-    random = np.random.default_rng([step, TaskContext.get().partitionId()])
+def _spell_lots(batches: Batches) -> Batches:
+    lot, pieces, size = TaskContext.get().partitionId() << _PLACE_BITS, [], 0
     for rows in text_slices(batches, _SLICE_BYTES):
         words, offsets = _words(rows["text"])
-        ranks = _ranks(words, vocabulary.value.words[: shape.vector_words])
-        tokens = _model_tokens(ranks, offsets, shape)
-        model.train(tokens, random)
-        n_tokens += len(tokens)
-    yield from _copy(n_tokens, model.state)
-
-
-def _average_copies(batches: Batches) -> Batches:
-    """One copy: the mean of all, weighted by the tokens that each has seen."""
-    n_tokens, total = 0, np.zeros(1)
-    for batch in batches:
-        for tokens, state in zip(batch["tokens"].to_pylist(), batch["state"]):
-            total = total + np.frombuffer(state.as_buffer(), np.float32) * np.float64(tokens)
-            n_tokens += tokens
-    yield from _copy(n_tokens, total / max(1, n_tokens))
-
-
-def _copy(n_tokens: int, state: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if n_tokens:
-        yield pa.record_batch({"tokens": [n_tokens], "state": [state.astype(np.float32).tobytes()]})
-
-
-def _score_batches(
-    shared: Broadcast, state: Broadcast, shape: ModelShape, batches: Batches
-) -> Batches:
-    """Scores that treat unlisted words as unseen; their counts are added afterwards."""
-    vocabulary = shared.value
-    model = vocabulary.model(shape, state.value)
-    log_counts = np.log10(np.append(vocabulary.counts, 0) + 1)
-    log_rare_total = math.log10(vocabulary.model_counts(shape)[_RARE])
-    for rows in text_slices(batches, _SLICE_BYTES):
-        words, offsets = _words(rows["text"])
-        ranks = _ranks(words, vocabulary.words)
-        tokens = _model_tokens(ranks, offsets, shape)
-        log_count = np.insert(log_counts[ranks], offsets[1:], math.log10(vocabulary.n_texts + 1))
-        scores = model.log_probabilities(tokens) / math.log(10)
-        scores += np.where(tokens == _RARE, log_count - log_rare_total, 0)
-        firsts = offsets[:-1] + np.arange(len(rows))
-        unlisted_offsets = offsets_of(ranks < 0)[offsets]
+        # Copied, because a view would keep the texts of the whole batch alive.
+        labels = rows.drop_columns("text").take(np.arange(len(rows)))
+        pieces.append((labels, words, offsets))
+        size += labels.nbytes + words.nbytes + offsets.nbytes
+        if size >= _LOT_BYTES:
+            yield from _spell_lot(lot, pieces)
+            lot, pieces, size = lot + 1, [], 0
+    if pieces:
+        yield from _spell_lot(lot, pieces)
+    pieces.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def _spell_lot(lot: int, pieces: list[tuple[pa.RecordBatch, pa.Array, np.ndarray]]) -> Batches:
+    """A row per piece, with its texts in codes and a share of the lot's distinct words.
+
+    The end token is the empty word, which no text can hold. ``uses`` counts training texts only.
+    """
+    end = pa.array([""], pieces[0][1].type)
+    encoded = pa.chunked_array([end, *(words for _, words, _ in pieces)]).dictionary_encode()
+    distinct = encoded.chunks[-1].dictionary
+    remaining = pa.chunked_array([chunk.indices for chunk in encoded.chunks])[1:]
+    uses, spelt = np.zeros(len(distinct), np.int32), []
+    for labels, words, offsets in pieces:
+        codes = np.insert(remaining[: len(words)].to_numpy(), offsets[1:], END)
+        remaining = remaining[len(words) :]
+        uses += np.bincount(_training_codes(codes, labels["held_out"]), minlength=len(uses))
+        spelt.append(_pack(codes))
+    every_code = np.arange(len(distinct), dtype=np.int32)
+    entries = pa.StructArray.from_arrays([every_code, distinct, uses], ["code", "word", "uses"])
+    for piece, share in enumerate(np.array_split(every_code, len(pieces))):
+        labels = pieces[piece][0]
+        yield _one_row(
+            lot=lot,
+            piece=piece,
+            doc_ids=labels["doc_id"],
+            held_out=labels["held_out"],
+            codes=spelt[piece],
+            words=entries.take(share),
+        )
+
+
+def _training_codes(codes: np.ndarray, held_out: pa.Array) -> np.ndarray:
+    lengths = np.diff(np.flatnonzero(codes == END), prepend=-1)
+    return codes[np.repeat(~held_out.to_numpy(zero_copy_only=False), lengths)].astype(np.int32)
+
+
+def _symbol(shape: ModelShape, n_hashes: int) -> Column:
+    """The name of a word's token: the word itself, or its hash after a space."""
+    is_own = (F.col("count") >= shape.min_count) | (F.col("word") == "")
+    hashed = _hash_symbol(F.pmod(F.xxhash64("word"), n_hashes))
+    return F.when(is_own, F.col("word")).otherwise(hashed)
+
+
+def _hash_symbol(number: Column) -> Column:
+    return F.concat(F.lit(" "), number.cast("string"))
+
+
+def _numbered_tokens(counts: DataFrame, shape: ModelShape, n_hashes: int) -> tuple[DataFrame, int]:
+    """``symbol``, smoothed ``weight`` and number of every ``token``, and how many there are.
+
+    The end token is first, and the others follow by falling weight. Every hashed token has 1
+    more for the unseen words that fall to it.
+    """
+    spark, symbol = counts.sparkSession, F.col("symbol")
+    smoothed = F.col("count") + (F.col("word") != "").cast("long")
+    ordered = (
+        counts.select(_symbol(shape, n_hashes).alias("symbol"), smoothed.alias("weight"))
+        .union(spark.range(n_hashes).select(_hash_symbol(F.col("id")), F.lit(1)))
+        .union(spark.range(0, 1, 1, 1).select(F.lit(""), F.lit(1)))
+        .groupBy(symbol)
+        .agg(F.sum("weight").alias("weight"))
+        .orderBy(symbol != "", F.desc("weight"), symbol)
+    )
+    stored = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()), "tokens")
+    partition, place = _partition_and_place("serial")
+    sizes = dict(stored.frame.groupBy(partition).count().collect())
+    firsts = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes) + 1))])
+    token = F.get(F.lit(firsts.tolist()), partition.cast("int")) + place
+    return stored.frame.select(symbol, "weight", token.alias("token")), int(firsts[-1])
+
+
+def _partition_and_place(serial: str) -> tuple[Column, Column]:
+    return F.shiftright(serial, _PLACE_BITS), F.col(serial) % 2**_PLACE_BITS
+
+
+def _lexicons(
+    words: DataFrame, counts: DataFrame, tokens: DataFrame, shape: ModelShape, n_hashes: int
+) -> DataFrame:
+    """A row per lot, with the token, the count in all training texts and the uses of each code."""
+
+    def pack_lexicon(entries: pa.Table) -> pa.Table:
+        by_code = np.argsort(entries["code"].to_numpy())
+        token, count, uses = (
+            _pack(entries[name].to_numpy()[by_code]) for name in ("token", "count", "uses")
+        )
+        lot = entries["lot"][0].as_py()
+        return pa.table(_one_row(lot=lot, tokens=token, counts=count, uses=uses))
+
+    # A lot names each word once, so frequent words are no hot keys.
+    return (
+        words.join(counts, "word", "left")
+        .withColumn("symbol", _symbol(shape, n_hashes))
+        .join(tokens, "symbol")
+        .select("lot", "code", "token", F.zeroifnull("count").alias("count"), "uses")
+        .groupBy("lot")
+        .applyInArrow(pack_lexicon, _LEXICONS)
+    )
+
+
+def _turns(lots: DataFrame, lexicons: DataFrame, shape: ModelShape) -> list[_Turn]:
+    partition, place = _partition_and_place("lot")
+    turn = (partition + place) % shape.averagings
+    task = F.floor((partition + place) / shape.averagings).cast("int")
+    last_tasks = sorted(lexicons.groupBy(turn).agg(F.max(task)).collect()) or [(0, 0)]
+    pieces = lots.drop("words")
+    return [
+        _Turn(pieces.where(turn == number), lexicons.where(turn == number), last_task + 1, task)
+        for number, last_task in last_tasks
+    ]
+
+
+def _n_stripes(layout: Layout) -> int:
+    """No more than there are tokens, so that each stripe has a row with a weight."""
+    return min(math.ceil(layout.n_rows / _STRIPE_ROWS), layout.n_tokens)
+
+
+def _untrained_model(tokens: DataFrame, layout: Layout) -> DataFrame:
+    n_stripes = _n_stripes(layout)
+
+    def new_stripe(weights: pa.Table) -> pa.Table:
+        stripe = weights["stripe"][0].as_py()
+        rows = np.arange(stripe, layout.n_rows, n_stripes)
+        records = layout.untrained(rows, np.random.default_rng(stripe))
+        records["weight"][weights["row"].to_numpy() // n_stripes] = weights["weight"].to_numpy()
+        return pa.table(_one_row(stripe=stripe, records=records.tobytes()))
+
+    candidates = F.array(*(F.expr(f"{first} + token DIV {span}") for first, span in layout.levels))
+    return (
+        tokens.select(F.explode(candidates).alias("row"), "weight")
+        .groupBy("row")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("stripe", F.col("row") % n_stripes)
+        .groupBy("stripe")
+        .applyInArrow(new_stripe, _STRIPES)
+    )
+
+
+def _with_model_rows(turn: _Turn, model: DataFrame, layout: Layout, needed: Callable) -> DataFrame:
+    """Lot after lot: the parcels with its ``needed`` rows, then its lexicon, then its pieces."""
+    requests = map_batches(turn.lexicons, partial(_request_rows, layout, needed), _REQUESTS)
+    parcels = _at_stripes(model, requests, layout, _send_rows, _PARCELS)
+    return (
+        parcels.unionByName(turn.lexicons, allowMissingColumns=True)
+        .unionByName(turn.pieces, allowMissingColumns=True)
+        .repartitionById(turn.n_tasks, turn.task)
+        .sortWithinPartitions("lot", "piece", F.asc_nulls_last("stripe"))
+    )
+
+
+def _at_stripes(
+    model: DataFrame, messages: DataFrame, layout: Layout, work: Callable, schema: str
+) -> DataFrame:
+    """Run ``work`` on each stripe followed by the messages that lots have sent to it."""
+    gathered = (
+        model.unionByName(messages, allowMissingColumns=True)
+        .repartitionById(_n_stripes(layout), F.col("stripe").cast("int"))
+        .sortWithinPartitions("stripe", "lot")
+    )
+    return map_batches(gathered, partial(work, layout), schema)
+
+
+def _rows_to_train(layout: Layout, lexicon: _Row) -> np.ndarray:
+    return layout.rows_to_train(_unpack(lexicon["tokens"])[_unpack(lexicon["uses"]) > 0])
+
+
+def _rows_to_score(layout: Layout, lexicon: _Row) -> np.ndarray:
+    return layout.rows_to_score(_unpack(lexicon["tokens"]))
+
+
+def _by_stripe(layout: Layout, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each stripe that has any of ``rows``, with their places."""
+    stripes = rows % _n_stripes(layout)
+    order = np.argsort(stripes.astype(np.min_scalar_type(_n_stripes(layout))), kind="stable")
+    for places in np.split(order, np.flatnonzero(run_starts(stripes[order]))[1:]):
+        yield int(stripes[places[0]]), places
+
+
+def _request_rows(layout: Layout, needed: Callable, batches: Batches) -> Batches:
+    for lot, (lexicon,) in _groups(batches, "lot"):
+        rows = needed(layout, lexicon)
+        for stripe, places in _by_stripe(layout, rows):
+            yield _one_row(lot=lot, stripe=stripe, rows=_pack(rows[places]))
+
+
+def _send_rows(layout: Layout, batches: Batches) -> Batches:
+    for stripe, messages in _groups(batches, "stripe"):
+        records = _records(layout, next(messages))
+        for request in messages:
+            asked = records.take(_unpack(request["rows"]) // _n_stripes(layout))
+            lot, rows = request["lot"].as_py(), request["rows"].as_py()
+            yield _one_row(lot=lot, stripe=stripe, rows=rows, records=asked.tobytes())
+
+
+def _receive_rows(layout: Layout, messages: Iterator[_Row]) -> tuple[ModelPart, np.ndarray, _Row]:
+    """A lot's part of the model, its rows and the lexicon; the pieces are left in ``messages``."""
+    parcels = []
+    while (message := next(messages))["stripe"].is_valid:
+        parcels.append((_unpack(message["rows"]), _records(layout, message)))
+    rows, records = map(np.concatenate, zip(*parcels))
+    parcels.clear()
+    order = np.argsort(rows)
+    rows, records = rows[order], records.take(order)
+    return ModelPart(layout, _unpack(message["tokens"]), rows, records), rows, message
+
+
+def _train_lots(layout: Layout, step: int, batches: Batches) -> Batches:
+    for lot, messages in _groups(batches, "lot"):
+        yield from _train_lot(layout, step, lot, messages)
+
+
+def _train_lot(layout: Layout, step: int, lot: int, messages: Iterator[_Row]) -> Batches:
+    model, rows, lexicon = _receive_rows(layout, messages)
+    codes = np.concatenate(
+        [_training_codes(_unpack(piece["codes"]), piece["held_out"].values) for piece in messages]
+    )
+    if not len(codes):
+        return
+    model.train(codes, np.random.default_rng([step, lot]))
+    records = model.records(_unpack(lexicon["uses"]))
+    for stripe, places in _by_stripe(layout, rows):
+        copy = records.take(places).tobytes()
+        yield _one_row(lot=lot, stripe=stripe, rows=_pack(rows[places]), records=copy)
+
+
+def _average_copies(layout: Layout, batches: Batches) -> Batches:
+    """Each row becomes the mean of its copies, weighted by how often each lot has used it."""
+    for stripe, messages in _groups(batches, "stripe"):
+        records = _records(layout, next(messages)).copy()
+        vectors = np.zeros(records["vector"].shape)
+        squares, uses = np.zeros((2, len(records)))
+        for parcel in messages:
+            places, copy = _unpack(parcel["rows"]) // _n_stripes(layout), _records(layout, parcel)
+            vectors[places] += copy["vector"] * copy["weight"][:, None]
+            squares[places] += copy["squares"] * copy["weight"]
+            uses[places] += copy["weight"]
+        used = uses > 0
+        records["vector"][used] = vectors[used] / uses[used, None]
+        records["squares"][used] = squares[used] / uses[used]
+        yield _one_row(stripe=stripe, records=records.tobytes())
+
+
+def _score_lots(layout: Layout, batches: Batches) -> Batches:
+    for _, messages in _groups(batches, "lot"):
+        yield from _score_lot(layout, messages)
+
+
+def _score_lot(layout: Layout, messages: Iterator[_Row]) -> Batches:
+    model, _, lexicon = _receive_rows(layout, messages)
+    counts = _unpack(lexicon["counts"])
+    log_counts, is_known = np.log10(counts + 1), counts > 0
+    log_shares = np.log10((counts + 1) / model.token_weights())
+    for piece in messages:
+        codes = _unpack(piece["codes"])
+        bounds = np.append(0, np.flatnonzero(codes == END) + 1)
+        scores = model.log_probabilities(codes) / math.log(10) + log_shares[codes]
         yield pa.record_batch(
             {
-                "doc_id": rows["doc_id"],
-                "held_out": rows["held_out"],
-                "n_tokens": np.diff(offsets) + 1,
-                "n_known": np.diff(offsets - unlisted_offsets) + (vocabulary.n_texts > 0),
-                "log_counts": np.add.reduceat(log_count, firsts),
-                "score": np.add.reduceat(scores, firsts),
-                "unlisted": list_array(words.filter(ranks < 0), unlisted_offsets),
+                "doc_id": piece["doc_ids"].values,
+                "held_out": piece["held_out"].values,
+                "n_tokens": np.diff(bounds),
+                "n_known": np.add.reduceat(is_known[codes], bounds[:-1], dtype=np.int64),
+                "log_counts": np.add.reduceat(log_counts[codes], bounds[:-1]),
+                "score": np.add.reduceat(scores, bounds[:-1]),
             }
         )
+
+
+def _groups(batches: Batches, key: str) -> Iterator[tuple[int, Iterator[_Row]]]:
+    """The runs of rows with the same ``key``, which are read only as they are needed."""
+    rows = (dict(zip(each.column_names, row)) for each in batches for row in zip(*each.columns))
+    return groupby(rows, lambda row: row[key].as_py())
+
+
+def _one_row(**values: int | bytes | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            name: list_array(value, [0, len(value)]) if isinstance(value, pa.Array) else [value]
+            for name, value in values.items()
+        }
+    )
+
+
+def _records(layout: Layout, row: _Row) -> np.ndarray:
+    return np.frombuffer(row["records"].as_buffer(), layout.record)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """The width of these natural numbers, then all their first bytes, second bytes and so on."""
+    width = max(1, math.ceil(int(numbers.max()).bit_length() / 8))
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return bytes([width]) + np.ascontiguousarray(planes[:width]).tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    data = np.frombuffer(packed.as_buffer(), np.uint8)
+    planes = data[1:].reshape(data[0], -1)
+    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))

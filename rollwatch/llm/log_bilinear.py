@@ -1,160 +1,218 @@
 """A log-bilinear language model (Mnih and Hinton, 2007) over numbered tokens.
 
 The vectors of the previous tokens are mapped linearly to a predicted vector, and a candidate
-scores by its dot product with that. Tokens are grouped into classes by frequency, so a
-probability is the product of two small softmaxes. Training needs neither of them: by
-noise-contrastive estimation (Mnih and Teh, 2012) it learns to tell the true token and class
-from ones drawn by frequency. Scores are relative to those frequencies, so an untrained model
-is the unigram model.
+scores by its dot product with that. Tokens are grouped into classes, and those again until few
+are left, so a probability is a product of small softmaxes and needs only a part of the model.
+Training needs none of them: by noise-contrastive estimation (Mnih and Teh, 2012) it learns to
+tell the true token and classes from ones drawn by frequency. Scores are relative to those
+frequencies, so an untrained model is the unigram model.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 from numpy.random import Generator
 
-from rollwatch.llm.batches import run_starts
+from rollwatch.llm.batches import offsets_of, ranges, run_starts
 
 END = 0
 
-_CLASSES = 48
-_TOKENS_PER_NOISE_DRAW = 64
+_CLASS_SIZE = 32
 _NOISE_SAMPLES = 8
 _TOKENS_PER_STEP = 2048
-_TOKENS_SCORED_AT_ONCE = 2**15
-_SCORES_AT_ONCE = 2**17
+_TOKENS_SCORED_AT_ONCE = 2**17
+_SOFTMAXES_AT_ONCE = 2**11
+_LARGEST_TILE = 128
 _LEARNING_RATE = np.float32(0.25)
 _INITIAL_SQUARES = 0.02
+_NO_WEIGHT = np.float32(1e-20)
 
 
-class LogBilinear:
-    """The parameters for tokens with these positive ``counts``; token 0 ends a text.
+class Layout:
+    """Numbers the rows of parameters of a model with ``n_tokens`` tokens.
 
-    All of them, with the optimizer's state, are views of the one vector ``state``, so that
-    copies trained on different texts can be averaged.
+    The levels of candidates come first, from the tokens up to the widest classes, each filled
+    up to whole classes. Then follow the tokens as context, and last the linear map.
+
+    A row is stored as a ``record``: its vector, Adagrad's sum of squares, and as its weight how
+    often the candidate occurs.
     """
 
-    def __init__(
-        self, counts: np.ndarray, dimensions: int, context: int, state: np.ndarray | None = None
-    ):
+    def __init__(self, n_tokens: int, dimensions: int, context: int):
         if dimensions % 2:
             raise ValueError("The vectors need an even number of dimensions")
-        self._context = context
-        shares = counts / counts.sum()
-        self._cumulative_shares = np.cumsum(shares)
-        # Equal sums of square roots give the frequent tokens small classes.
-        mass = np.cumsum(np.sqrt(shares))
-        opens_class = run_starts(np.ceil(_CLASSES * mass / mass[-1]))
-        self._class_of = np.cumsum(opens_class) - 1
-        self._class_bounds = np.append(np.flatnonzero(opens_class), len(counts))
-        class_shares = np.bincount(self._class_of, shares)
-        self._token_prior = np.log(shares).astype(np.float32)
-        self._class_prior = np.log(class_shares).astype(np.float32)
-
-        rows = np.cumsum([len(counts), context * dimensions, len(counts), len(class_shares)])
-        n_values = rows[-1] * (dimensions + 1)
-        self.state = np.zeros(n_values, np.float32) if state is None else state.astype(np.float32)
-        squares, vectors = np.split(self.state, rows[-1:])
-        parts = (np.split(each, rows[:-1]) for each in (vectors.reshape(-1, dimensions), squares))
-        self._inputs, self._mixing, self._tokens, self._classes = map(_Table, *parts)
-        if state is None:
-            squares[:] = _INITIAL_SQUARES
-            inputs = self._inputs.vectors
-            inputs[:] = np.random.default_rng(0).normal(0, 0.1, inputs.shape)
-            self._mixing.vectors[:] = np.tile(np.eye(dimensions), (context, 1)) / context
-
-    def train(self, tokens: np.ndarray, random: Generator) -> None:
+        self.n_tokens, self.dimensions, self.context = n_tokens, dimensions, context
+        self.record = np.dtype([("vector", "f2", dimensions), ("squares", "f4"), ("weight", "f4")])
+        # Per level its first row, and the number of tokens that one of its rows stands for.
+        self.levels: list[tuple[int, int]] = []
+        first, span = 0, 1
+        while span < n_tokens or not self.levels:
+            self.levels.append((first, span))
+            first, span = first + _in_whole_classes(-(-n_tokens // span)), span * _CLASS_SIZE
+        self.first_input_row, self.first_mixing_row = first, first + n_tokens
+        self.n_rows = self.first_mixing_row + context * dimensions
+
+    def rows_to_train(self, tokens: np.ndarray) -> np.ndarray:
+        """The rows, ascending, that training on texts of these tokens reads and changes."""
+        return self._rows(tokens, 1)
+
+    def rows_to_score(self, tokens: np.ndarray) -> np.ndarray:
+        """The same rows, and those with which they share a softmax."""
+        return self._rows(tokens, _CLASS_SIZE)
+
+    def untrained(self, rows: np.ndarray, random: Generator) -> np.ndarray:
+        """The first records of ``rows``, still without weights."""
+        records = np.zeros(len(rows), self.record)
+        records["squares"] = _INITIAL_SQUARES
+        is_mixing = rows >= self.first_mixing_row
+        is_input = (rows >= self.first_input_row) & ~is_mixing
+        records["vector"][is_input] = random.normal(0, 0.1, (is_input.sum(), self.dimensions))
+        axes = (rows[is_mixing] - self.first_mixing_row) % self.dimensions
+        records["vector"][is_mixing] = np.eye(self.dimensions)[axes] / self.context
+        return records
+
+    def _rows(self, tokens: np.ndarray, together: int) -> np.ndarray:
+        tokens, rows = _distinct(np.sort(tokens).astype(np.int64)), []
+        for first, span in self.levels:
+            starts = first + _distinct(tokens // (span * together)) * together
+            rows.append((starts[:, None] + np.arange(together)).ravel())
+        rows.append(self.first_input_row + tokens)
+        return np.concatenate([*rows, np.arange(self.first_mixing_row, self.n_rows)])
+
+
+class ModelPart:
+    """The ``records`` of those ``rows`` that some texts need.
+
+    The texts are given as codes, which are places in ``tokens``; code 0 ends a text.
+    """
+
+    def __init__(self, layout: Layout, tokens: np.ndarray, rows: np.ndarray, records: np.ndarray):
+        self._record, self._context = layout.record, layout.context
+        self._table = _Table(records["vector"].astype(np.float32), records["squares"].copy())
+        self._weights = records["weight"].copy()
+        distinct, places = np.unique(tokens.astype(np.int64), return_inverse=True)
+        self._input_of = np.searchsorted(rows, layout.first_input_row + distinct)[places]
+        self._levels = [
+            np.searchsorted(rows, first + distinct // span)[places] for first, span in layout.levels
+        ]
+        self._candidates = slice(np.searchsorted(rows, layout.first_input_row))
+        mixing = slice(np.searchsorted(rows, layout.first_mixing_row), None)
+        self._mixing = _Table(self._table.vectors[mixing], self._table.squares[mixing])
+
+    def token_weights(self) -> np.ndarray:
+        """The weight of each code's token."""
+        return self._weights[self._levels[0]]
+
+    def records(self, uses: np.ndarray) -> np.ndarray:
+        """The rows as they are now, each weighted by the ``uses`` of the codes that reach it."""
+        records = np.zeros(len(self._weights), self._record)
+        records["vector"], records["squares"] = self._table.vectors, self._table.squares
+        for row_of in (self._input_of, *self._levels):
+            records["weight"] += np.bincount(row_of, uses, len(records))
+        records["weight"][-len(self._mixing.vectors) :] = uses.sum()
+        return records
+
+    def train(self, codes: np.ndarray, random: Generator) -> None:
         """One shuffled pass of Adagrad steps over whole texts, each closed by ``END``."""
-        histories = self._histories(tokens)
-        # The last group that shares a noise draw is filled up from the start of the pass.
-        padded_length = len(tokens) + -len(tokens) % _TOKENS_PER_NOISE_DRAW
-        shuffled = np.resize(random.permutation(len(tokens)), padded_length)
+        examples = np.column_stack([self._histories(codes), codes.astype(np.int32, copy=False)])
+        # A step needs two whole groups of targets; the last is filled up from the start.
+        padded_length = len(codes) + -len(codes) % (2 * _NOISE_SAMPLES)
+        shuffled = random.permutation(np.arange(len(codes), dtype=np.int32))
+        shuffled = np.pad(shuffled, (0, padded_length - len(codes)), "wrap")
         for part in _parts(padded_length, _TOKENS_PER_STEP):
-            self._step(histories.take(shuffled[part], 0), tokens[shuffled[part]], random)
+            chosen = examples.take(shuffled[part], 0).astype(np.int64)
+            self._step(chosen[:, :-1], chosen[:, -1].copy())
 
-    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability, normalised over all tokens."""
-        histories, result = self._histories(tokens), np.empty(len(tokens))
-        for part in _parts(len(tokens), _TOKENS_SCORED_AT_ONCE):
-            classes = self._class_of[tokens[part]].astype(np.uint8)
-            by_class = np.argsort(classes, kind="stable")
-            classes, targets = classes[by_class], tokens[part][by_class]
-            _, predicted = self._predict(histories[part].take(by_class, 0))
-            scores = _log_softmax(self._classes.vectors, self._class_prior, predicted, classes)
-            for first, stop in pairwise([*np.flatnonzero(run_starts(classes)), len(classes)]):
-                low, high = self._class_bounds[classes[first] :][:2]
-                scores[first:stop] += _log_softmax(
-                    self._tokens.vectors[low:high],
-                    self._token_prior[low:high],
-                    predicted[first:stop],
-                    targets[first:stop] - low,
-                )
-            result[part][by_class] = scores
+        histories, result = self._histories(codes), np.empty(len(codes))
+        vectors, weights = self._table.vectors[self._candidates], self._weights[self._candidates]
+        classes = vectors.reshape(-1, _CLASS_SIZE, vectors.shape[1])
+        priors = np.log(np.maximum(weights, _NO_WEIGHT)).reshape(-1, _CLASS_SIZE)
+        for part in _parts(len(codes), _TOKENS_SCORED_AT_ONCE):
+            by_token = np.argsort(self._input_of[codes[part]])
+            targets = codes[part][by_token]
+            _, predicted = self._predict(self._input_of[histories[part].take(by_token, 0)])
+            result[part][by_token] = sum(
+                _log_softmax(classes, priors, predicted, row_of[targets]) for row_of in self._levels
+            )
         return result
 
-    def _histories(self, tokens: np.ndarray) -> np.ndarray:
-        """The tokens before each one, nearest first; ``END`` stands for all before its text."""
-        histories = np.full((len(tokens), self._context), END, np.int32)
-        in_same_text = np.ones(len(tokens), bool)
+    def _histories(self, codes: np.ndarray) -> np.ndarray:
+        """The codes before each one, nearest first; ``END`` stands for all before its text."""
+        histories = np.full((len(codes), self._context), END, np.int32)
+        in_same_text = np.ones(len(codes), bool)
         for back, column in enumerate(histories.T, start=1):
-            column[back:] = np.where(in_same_text[back:], tokens[:-back], END)
+            column[back:] = np.where(in_same_text[back:], codes[:-back], END)
             in_same_text = column != END
         return histories
 
-    def _predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        seen = self._inputs.vectors.take(histories, 0).reshape(len(histories), -1)
+    def _predict(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seen = self._table.vectors.take(inputs, 0).reshape(len(inputs), -1)
         predicted = seen @ self._mixing.vectors
         # A constant last coordinate makes that of every candidate its bias.
         predicted[:, -1] = 1
         return seen, predicted
 
-    def _step(self, histories: np.ndarray, targets: np.ndarray, random: Generator) -> None:
-        class_of, (seen, predicted) = self._class_of, self._predict(histories)
-        draws = random.random((len(targets) // _TOKENS_PER_NOISE_DRAW, _NOISE_SAMPLES))
-        noise = np.searchsorted(self._cumulative_shares[:-1], draws)
-        gradient = self._tokens.contrast(predicted, targets, noise)
-        gradient += self._classes.contrast(predicted, class_of[targets], class_of[noise])
+    def _step(self, histories: np.ndarray, targets: np.ndarray) -> None:
+        inputs = self._input_of[histories]
+        seen, predicted = self._predict(inputs)
+        gradient = np.zeros_like(predicted)
+        for row_of in self._levels:
+            gradient += self._table.contrast(predicted, row_of[targets])
         gradient[:, -1] = 0
-        self._inputs.ascend(histories.ravel(), gradient @ self._mixing.vectors.T)
+        self._table.ascend(inputs.ravel(), gradient @ self._mixing.vectors.T)
         self._mixing.ascend(np.arange(seen.shape[1]), seen.T @ gradient, _LEARNING_RATE / 8)
 
 
+class LogBilinear(ModelPart):
+    """A whole new model in memory, for tokens with these positive ``counts``; codes are tokens."""
+
+    def __init__(self, counts: np.ndarray, dimensions: int, context: int):
+        layout = Layout(len(counts), dimensions, context)
+        tokens, rows = np.arange(len(counts)), np.arange(layout.n_rows)
+        records = layout.untrained(rows, np.random.default_rng(0))
+        for first, span in layout.levels:
+            records["weight"] += np.bincount(first + tokens // span, counts, len(rows))
+        super().__init__(layout, tokens, rows, records)
+
+
 class _Table:
     """Rows of parameters, each with Adagrad's running sum of squared gradients."""
 
     def __init__(self, vectors: np.ndarray, squares: np.ndarray):
-        self.vectors, self._squares = vectors, squares
+        self.vectors, self.squares = vectors, squares
+        self._number = np.empty(len(vectors), np.int32)
 
-    def contrast(self, predicted: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    def contrast(self, predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Learn to tell target rows from noise rows; returns the gradient of ``predicted``.
 
-        Each row of ``noise`` serves a group of consecutive targets.
+        The targets are in random order, and each group of them is the noise for the next. So a
+        row is pushed as often as it is pulled, which separate draws achieve only for frequent ones.
         """
-        true_vectors, noise_vectors = self.vectors.take(targets, 0), self.vectors.take(noise, 0)
-        grouped = predicted.reshape(len(noise), -1, predicted.shape[1])
+        true_vectors = self.vectors.take(targets, 0)
+        grouped = predicted.reshape(-1, _NOISE_SAMPLES, predicted.shape[1])
+        noise_vectors = np.roll(true_vectors.reshape(grouped.shape), 1, 0)
         pull = 1 - _chance_of_truth(np.einsum("ij,ij->i", predicted, true_vectors))[:, None]
         push = -_chance_of_truth(grouped @ np.ascontiguousarray(noise_vectors.mT))
-        self.ascend(
-            np.concatenate([targets, noise], axis=None),
-            np.concatenate([pull * predicted, push.mT @ grouped], axis=None),
-        )
+        pushed = np.roll(push.mT @ grouped, -1, 0).reshape(predicted.shape)
+        self.ascend(targets, pull * predicted + pushed)
         return pull * true_vectors + (push @ noise_vectors).reshape(predicted.shape)
 
     def ascend(self, rows: np.ndarray, gradients: np.ndarray, rate: float = _LEARNING_RATE) -> None:
         """Move each of ``rows`` along the sum of its gradients."""
-        n_rows, dimensions = self.vectors.shape
-        is_touched, number = np.zeros(n_rows, bool), np.empty(n_rows, np.int64)
-        is_touched[rows] = True
-        touched = np.flatnonzero(is_touched)
+        dimensions, number, places = self.vectors.shape[1], self._number, np.arange(len(rows))
+        # Of the places that name a row one is left standing, so each row is found once.
+        number[rows] = places
+        touched = rows[number[rows] == places]
         number[touched] = np.arange(len(touched))
         sums = np.zeros((len(touched), dimensions), np.float32)
         # Scattered addition is fast only on flat arrays, and adds two values at once as complex.
         flat_sums, terms = (each.ravel().view(np.complex64) for each in (sums, gradients))
         cells = np.arange(len(flat_sums)).reshape(len(touched), -1).take(number[rows], 0)
         np.add.at(flat_sums, cells.ravel(), terms)
-        squares = self._squares[touched] + np.einsum("ij,ij->i", sums, sums) / dimensions
-        self._squares[touched] = squares
+        squares = self.squares[touched] + np.einsum("ij,ij->i", sums, sums) / dimensions
+        self.squares[touched] = squares
         sums *= (rate / np.sqrt(squares))[:, None]
         self.vectors[touched] = self.vectors.take(touched, 0) + sums
 
@@ -165,17 +223,41 @@ def _chance_of_truth(scores: np.ndarray) -> np.ndarray:
 
 
 def _log_softmax(
-    candidates: np.ndarray, priors: np.ndarray, predicted: np.ndarray, chosen: np.ndarray
+    classes: np.ndarray, priors: np.ndarray, predicted: np.ndarray, rows: np.ndarray
 ) -> np.ndarray:
-    biased = candidates.copy()
-    biased[:, -1] += priors
-    result = np.empty(len(chosen), np.float32)
-    for part in _parts(len(chosen), 1 + _SCORES_AT_ONCE // len(candidates)):
-        scores = biased @ predicted[part].T
+    """The log probability of each of the ascending ``rows`` within its class.
+
+    Most classes are met a few times only, so predictions are laid out in tiles of one size,
+    each for one class, and many tiles are multiplied at once.
+    """
+    class_of, members = np.divmod(rows, _CLASS_SIZE)
+    firsts = np.flatnonzero(run_starts(class_of))
+    lengths = np.diff(firsts, append=len(rows))
+    tile = min(1 + len(rows) // (2 * len(firsts)), _LARGEST_TILE)
+    n_tiles = -(-lengths // tile)
+    tile_classes = np.repeat(class_of[firsts], n_tiles)
+    slots = ranges(offsets_of(n_tiles)[:-1] * tile, lengths)
+    tiles = np.zeros((len(tile_classes), tile), np.int64)
+    tiles.ravel()[slots] = np.arange(len(rows))
+    result = np.empty(tiles.shape, np.float32)
+    for part in _parts(len(tiles), _SOFTMAXES_AT_ONCE // tile):
+        biased = classes.take(tile_classes[part], 0)
+        biased[:, :, -1] += priors.take(tile_classes[part], 0)
+        scores = np.empty((_CLASS_SIZE, len(biased), tile), np.float32)
+        np.matmul(biased, predicted.take(tiles[part], 0).mT, out=scores.swapaxes(0, 1))
+        scores = scores.reshape(_CLASS_SIZE, -1)
         scores -= scores.max(0)
-        own = scores[chosen[part], np.arange(scores.shape[1])]
-        result[part] = own - np.log(np.exp(scores, out=scores).sum(0))
-    return result
+        own = scores[members[tiles[part].ravel()], np.arange(scores.shape[1])]
+        result[part] = (own - np.log(np.exp(scores, out=scores).sum(0))).reshape(-1, tile)
+    return result.ravel()[slots]
+
+
+def _distinct(ascending: np.ndarray) -> np.ndarray:
+    return ascending[run_starts(ascending)]
+
+
+def _in_whole_classes(n_rows: int) -> int:
+    return n_rows + -n_rows % _CLASS_SIZE
 
 
 def _parts(length: int, size: int) -> Iterator[slice]:

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollwatch.llm.documents import in_fold
-from rollwatch.llm.lm_scoring import ModelShape, score_documents
-from rollwatch.llm.log_bilinear import END, LogBilinear
+from rollwatch.llm.lm_scoring import score_documents
+from rollwatch.llm.log_bilinear import END, Layout, LogBilinear, ModelPart
 from rollwatch.llm.queries import language_model_scores
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, lower_ascii, sample_rows, words_of
@@ -38,11 +38,12 @@ def test_the_query_counts_exactly_and_beats_the_counts_on_held_out_texts(spark,
     assert all(row.score < 0 for row in held_out)
 
 
-def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(spark, mixed_rows):
-    docs = documents(spark, mixed_rows)
+def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(
+    spark, shuffling_spark, mixed_rows
+):
     joined, broadcast = (
-        score_documents(docs, in_fold(2, 7), ModelShape(vector_words=50, listed_words=listed))
-        for listed in (60, 10**6)
+        score_documents(documents(session, mixed_rows), in_fold(2, 7))
+        for session in (shuffling_spark, spark)
     )
     assert_rows(joined.drop("score"), unigram_scores(mixed_rows))
     assert_rows(joined, broadcast.collect())
@@ -57,6 +58,19 @@ def test_word_order_is_learnt_from_many_partitions(spark):
     assert shuffled.score < ordered.base_score < 2 * ordered.score
 
 
+def test_words_far_down_the_vocabulary_are_scored_in_context(spark):
+    pairs = [f"a{number} b{number}" for number in range(10_000)]
+    crossed = [f"a{number} b{9000 + (number + 500) % 1000}" for number in range(9000, 10_000)]
+    seen_once = [f"once{number}" for number in range(800)]
+    rows = [(seed, " ".join(random.Random(seed).sample(pairs, len(pairs)))) for seed in range(30)]
+    rows += [(30, " ".join(seen_once)), (-1, " ".join(pairs[9000:])), (-2, " ".join(crossed))]
+    rows += [(-3, " ".join(seen_once)), (-4, " ".join(reversed(seen_once)))]
+    scores = score_documents(documents(spark, rows), F.col("doc_id") < 0).where("held_out")
+    totals = dict(scores.groupBy("doc_id").sum("score").collect())
+    assert (totals[-1] - totals[-2]) / len(crossed) > math.log10(2)
+    assert abs(totals[-3] - totals[-4]) > 0.01
+
+
 def test_probabilities_sum_to_one_and_ignore_earlier_texts():
     chance = np.random.default_rng(0)
     model = LogBilinear(1000 // np.arange(1, 301), dimensions=8, context=3)
@@ -67,6 +81,19 @@ def test_probabilities_sum_to_one_and_ignore_earlier_texts():
     assert np.allclose(scores[:, :2], scores[0, :2], atol=1e-5)
 
 
+def test_a_part_of_the_model_scores_as_the_whole_does():
+    chance, layout = np.random.default_rng(0), Layout(40_000, dimensions=8, context=2)
+    records = np.ones(layout.n_rows, layout.record)
+    records["vector"] = chance.normal(0, 0.5, records["vector"].shape)
+    tokens, codes = np.array([END, 39_999, 7, 20_000, 7]), chance.integers(0, 5, 200)
+    rows = layout.rows_to_score(tokens)
+    part = ModelPart(layout, tokens, rows, records[rows])
+    whole = ModelPart(layout, np.arange(layout.n_tokens), np.arange(layout.n_rows), records)
+    assert len(rows) < 400
+    expected = whole.log_probabilities(tokens[codes])
+    assert np.allclose(part.log_probabilities(codes), expected, atol=1e-4)
+
+
 def test_without_training_texts_nothing_is_known(spark):
     scores = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(True))
     assert_rows(scores.drop("score"), [(1, True, 3, 0, 0, 0.0), (2, True, 1, 0, 0, 0.0)])
