@@ -82,5 +82,21 @@ def test_the_limit_follows_the_size_of_the_host_up_to_the_ceiling(spark):
     assert_rows(removed, [(6, 4), (12, 0), (40, 9)])
 
 
+def test_a_passage_in_hundreds_of_texts_of_a_large_host_is_judged_by_its_share(spark):
+    quoted, notice = prose(-1, 200), prose(-2, 200)
+    groups = [("large", quoted, 400), ("large", notice, 401), ("small", quoted, 5)]
+    rows = [
+        (group, f"{prose(1000 * group + number, 60)}\n{passage}", "en", host)
+        for group, (host, passage, sharing) in enumerate(groups, start=1)
+        for number in range(sharing)
+    ]
+    rows += [(0, prose(number, 5), "en", "large") for number in range(40_000 - 801)]
+    verdicts = judge_quality(documents(spark, rows)).where("doc_id > 0")
+    assert_rows(
+        verdicts.groupBy("doc_id", "base_failed", "kept", "n_removed_words").count(),
+        [(1, False, True, 0, 400), (2, False, False, 200, 401), (3, False, False, 200, 5)],
+    )
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
