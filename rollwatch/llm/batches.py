@@ -1,6 +1,7 @@
 """Running numpy code on Arrow batches inside Spark tasks, in slices of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+import struct
+from collections.abc import Buffer, Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +14,12 @@ Batches = Iterable[pa.RecordBatch]
 
 # What a row costs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2**22
+_COUNT_AND_WIDTH = struct.Struct("<IB")
 
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for work that needs this library on the executors.
-
-    A batch is held several times over outside the heap, and Spark's default size suits short
-    rows. So a session that has set no limit in bytes gets one, and keeps it.
-    """
-    spark = frame.sparkSession
-    ship_library(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    """``mapInArrow`` for work that needs this library on the executors."""
+    ship_library(frame.sparkSession)
     return frame.mapInArrow(work, schema)
 
 
@@ -41,6 +34,15 @@ def text_slices(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
             first = stop
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts end to end, and the offsets between which each text's lie."""
+    split = pc.ascii_split_whitespace(texts)
+    pieces = split.flatten()
+    is_word = pc.binary_length(pieces).to_numpy() > 0
+    offsets = split.offsets.to_numpy()
+    return pieces.filter(is_word), offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between which each one lies."""
     texts = texts.cast(pa.large_binary())
@@ -78,3 +80,28 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     changes = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=changes[1:])
     return changes
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Natural numbers, each in as many bits as the greatest needs: byte planes, then bit planes."""
+    width = int(numbers.max(initial=0)).bit_length()
+    size = 4 if width <= 32 else 8
+    planes = np.ascontiguousarray(numbers, f"<u{size}").view(np.uint8).reshape(-1, size).T
+    parts = [np.ascontiguousarray(plane) for plane in planes[: -(-width // 8)]]
+    if width % 8:
+        parts[-1:] = [np.packbits(parts[-1] & 1 << bit) for bit in range(width % 8)]
+    return b"".join([_COUNT_AND_WIDTH.pack(len(numbers), width), *parts])
+
+
+def unpack_numbers(packed: Buffer, kind: type = np.int64) -> np.ndarray:
+    """The inverse of ``pack_numbers``; ``kind`` must be wide enough."""
+    count, width = _COUNT_AND_WIDTH.unpack_from(packed)
+    data, whole = np.frombuffer(packed, np.uint8)[_COUNT_AND_WIDTH.size :], width // 8
+    numbers = np.zeros(count, np.dtype(kind).newbyteorder("<"))
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
+    for place in range(whole):
+        planes[place] = data[place * count : (place + 1) * count]
+    if width % 8:
+        bit_planes = enumerate(data[whole * count :].reshape(width % 8, -1))
+        planes[whole] = sum(np.unpackbits(plane, count=count) << bit for bit, plane in bit_planes)
+    return numbers

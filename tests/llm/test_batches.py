@@ -1,7 +1,11 @@
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from rollwatch.llm.batches import map_batches
+from rollwatch.llm.batches import map_batches, pack_numbers, unpack_numbers
+from rollwatch.llm.session import moved_to, side_session, tune_for_texts
 
 
 @pytest.mark.parametrize("own_limit, limit", [(None, 2**22), ("1m", 2**20)])
@@ -9,10 +13,27 @@ def test_long_texts_reach_python_in_batches_of_bounded_size(spark, own_limit, li
     session, text_bytes = spark.newSession(), 2**16
     if own_limit:
         session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
-    texts = session.range(0, 200, 1, 1).selectExpr(f"repeat('a', {text_bytes}) AS text")
+    texts = tune_for_texts(session).range(0, 200, 1, 1).selectExpr(f"repeat('a', {text_bytes})")
 
     def count_rows(batches):
         return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
 
     sizes = [rows for (rows,) in map_batches(texts, count_rows, "rows long").collect()]
     assert sum(sizes) == 200 and max(sizes) <= limit // text_bytes
+
+
+def test_a_side_session_inherits_settings_and_changes_none_of_the_callers(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    before, side = session.conf.getAll, side_session(session)
+    moved = map_batches(moved_to(side, session.range(4)), lambda batches: batches, "id long")
+    assert moved.sparkSession is side and moved_to(session, moved).count() == 4
+    assert side.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert session.conf.getAll == before
+
+
+@given(st.integers(0, 64).flatmap(lambda bits: st.lists(st.integers(0, 2**bits - 1))))
+def test_numbers_of_any_width_are_packed_tightly_and_come_back(numbers):
+    packed = pack_numbers(np.array(numbers, np.uint64))
+    assert unpack_numbers(packed, np.uint64).tolist() == numbers
+    assert len(packed) <= 12 + len(numbers) * max(numbers, default=0).bit_length() / 8
