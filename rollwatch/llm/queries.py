@@ -1,14 +1,21 @@
-"""Each corpus operator applied to all ``documents`` of a data folder, as a report per document."""
+"""Each corpus operator applied to all ``documents`` of a data folder, as a report.
 
-from pyspark.sql import DataFrame, SparkSession
+These are entry points, so each prepares its session with ``tune_for_texts``.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwatch.llm.collocations import best_per_language, find_collocations
 from rollwatch.llm.documents import in_fold, load_documents
 from rollwatch.llm.exact_dedup import exact_duplicates
 from rollwatch.llm.language_id import fit_languages, predict_languages
 from rollwatch.llm.lm_scoring import score_documents
 from rollwatch.llm.mixing import mix_sources
+from rollwatch.llm.periodic_runs import find_runs, summarize_runs
+from rollwatch.llm.prefix_bpe import round_trip_bytes
 from rollwatch.llm.quality import judge_quality
+from rollwatch.llm.session import tune_for_texts
 from rollwatch.llm.simhash import near_duplicates
 from rollwatch.llm.streaming_bpe import round_trip_documents
 from rollwatch.llm.substring_dedup import remove_repeated_spans
@@ -19,17 +26,19 @@ from rollwatch.sources.workspace import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
+PHRASES_PER_LANGUAGE = 2000
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of those that are equal but for white space."""
-    return exact_duplicates(load_documents(spark, data_dir))
+    return exact_duplicates(_documents(spark, data_dir))
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
-    return remove_repeated_spans(load_documents(spark, data_dir)).select(
+    return remove_repeated_spans(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -40,52 +49,75 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a model that has learnt six sevenths of them."""
-    return score_documents(load_documents(spark, data_dir), held_out=in_fold(2, 7))
+    return score_documents(_documents(spark, data_dir), held_out=in_fold(2, 7))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of each document, and the group of near copies that it belongs to."""
-    return near_duplicates(load_documents(spark, data_dir))
+    return near_duplicates(_documents(spark, data_dir))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a mix as large as the corpus, in which the sources weigh more evenly."""
-    draws = mix_sources(load_documents(spark, data_dir))
+    draws = mix_sources(_documents(spark, data_dir))
     return draws.select("document.doc_id", "document.source", "*").drop("document")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    documents = load_documents(spark, data_dir)
-    return round_trip_documents(documents, tokenizer_path(WORD_TOKENIZER)).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    encoded = round_trip_documents(_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER))
+    return encoded.select("doc_id", *_token_digests("text"))
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards, and read back where each document lies and its checksum."""
     folder = scratch_path(spark, "tokens")
-    write_token_files(load_documents(spark, data_dir), folder, tokenizer_path(BYTE_TOKENIZER))
+    write_token_files(_documents(spark, data_dir), folder, tokenizer_path(BYTE_TOKENIZER))
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of each document, and whether it is worth keeping."""
-    return judge_quality(load_documents(spark, data_dir))
+    return judge_quality(_documents(spark, data_dir))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by centroids learnt from four fifths of them."""
-    documents, held_out = load_documents(spark, data_dir), in_fold(0, 5)
+    documents, held_out = _documents(spark, data_dir), in_fold(0, 5)
     predicted = predict_languages(documents, fit_languages(documents.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it overflows a context."""
-    counts = count_tokens(load_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER))
+    counts = count_tokens(_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def byte_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the bytes that they decode to."""
+    encoded = round_trip_bytes(_documents(spark, data_dir), tokenizer_path(BYTE_RANKS))
+    return encoded.select("doc_id", *_token_digests("decoded"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most firmly."""
+    return best_per_language(find_collocations(_documents(spark, data_dir)), PHRASES_PER_LANGUAGE)
+
+
+def periodic_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document repeats itself over and over, and a digest of it without the repeats."""
+    return summarize_runs(find_runs(_documents(spark, data_dir)))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_documents(tune_for_texts(spark), data_dir)
+
+
+def _token_digests(decoded: str) -> list[Column]:
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded, 256).alias("decoded_sha256"),
+    ]
