@@ -13,6 +13,7 @@ from rollwatch.llm.exact_dedup import drop_exact_duplicates
 from rollwatch.llm.mixing import mix_sources
 from rollwatch.llm.quality import filter_by_quality
 from rollwatch.llm.queries import WORD_TOKENIZER
+from rollwatch.llm.session import tune_for_texts
 from rollwatch.llm.simhash import drop_near_duplicates
 from rollwatch.llm.streaming_bpe import round_trip_documents
 from rollwatch.llm.vocabulary import tokenizer_path
@@ -34,6 +35,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents whose SimHash fingerprints are linked."""
+    tune_for_texts(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +46,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row ``doc_id``, ``n_tokens``, the token ``ids`` and the text ``decoded`` from them."""
+    tune_for_texts(spark)
     encoded = round_trip_documents(docs, tokenizer_path(WORD_TOKENIZER))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", F.col("text").alias("decoded"))
