@@ -1,12 +1,19 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack.
+
+The session reaches any Hadoop file system through its JVM. A Python task has no JVM, and reads
+through Arrow instead, which knows shared mounts, HDFS, S3, GCS and Azure.
+"""
 
 import io
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from posixpath import basename
 from secrets import token_hex
+from typing import BinaryIO, NamedTuple
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 _RUN = token_hex(8)
@@ -22,6 +29,76 @@ def unique_name(label: str) -> str:
     return f"{label}_{_RUN}{token_hex(8)}"
 
 
+def is_hidden(name: str) -> bool:
+    """Whether readers skip a file or folder of that name."""
+    return name.startswith(("_", "."))
+
+
+class FileStatus(NamedTuple):
+    """A file or folder, with the time of its last change in milliseconds since 1970."""
+
+    path: str
+    is_file: bool
+    size: int
+    modified: int
+
+
+class ReadableFiles(ABC):
+    """Listing and reading. All methods take full paths."""
+
+    @abstractmethod
+    def children(self, path: str) -> Iterator[FileStatus]:
+        """What is directly inside the folder at ``path``, or the file at ``path`` itself."""
+
+    @abstractmethod
+    def _open(self, path: str) -> BinaryIO:
+        """The bytes of a file as they are stored."""
+
+    def walk(self, path: str) -> Iterator[FileStatus]:
+        """Every file at or below ``path``, also hidden and empty ones."""
+        for child in self.children(path):
+            yield from [child] if child.is_file else self.walk(child.path)
+
+    def data_files(self, path: str) -> Iterator[str]:
+        """The file at ``path`` or the folder's visible files, as far as they are not empty."""
+        for child in self.children(path):
+            if child.is_file and child.size and not is_hidden(basename(child.path)):
+                yield child.path
+
+    def lines(self, path: str) -> Iterator[str]:
+        """The lines of a UTF-8 file with their own line ends, read as far as they are consumed."""
+        with io.TextIOWrapper(self._open(path), "utf-8-sig", "replace", newline="") as text:
+            yield from text
+
+
+class ArrowFiles(ReadableFiles):
+    """The storage that holds the absolute path ``root``, as a Python task can read it."""
+
+    def __init__(self, root: str):
+        self._origin = re.match("[^:]+:(//[^/]*)?", root)[0]
+        address = re.sub("^s3[an]:", "s3:", self._origin)
+        self._arrow, top = pyarrow.fs.FileSystem.from_uri(f"{address}/")
+        self._top = top.rstrip("/")
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is at ``path``."""
+        return self._arrow.get_file_info(self._own(path)).type != pyarrow.fs.FileType.NotFound
+
+    def children(self, path: str) -> Iterator[FileStatus]:
+        found = [self._arrow.get_file_info(self._own(path))]
+        if not found[0].is_file:
+            found = self._arrow.get_file_info(pyarrow.fs.FileSelector(self._own(path)))
+        for info in found:
+            full_path = self._origin + info.path.removeprefix(self._top)
+            yield FileStatus(full_path, info.is_file, info.size or 0, (info.mtime_ns or 0) // 10**6)
+
+    def _open(self, path: str) -> BinaryIO:
+        return self._arrow.open_input_stream(self._own(path), compression=None)
+
+    def _own(self, path: str) -> str:
+        return self._top + path.removeprefix(self._origin)
+
+
 class _JavaStream(io.RawIOBase):
     def __init__(self, stream):
         self._stream = stream
@@ -34,9 +111,13 @@ class _JavaStream(io.RawIOBase):
         buffer[: len(content)] = content
         return len(content)
 
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
+
 
-class FileSystem:
-    """The file system that holds ``root``. All methods take full paths."""
+class FileSystem(ReadableFiles):
+    """The Hadoop file system that holds ``root``, as the session sees it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
@@ -60,22 +141,25 @@ class FileSystem:
         """The number of steps from the root of the file system to ``path``."""
         return self._hadoop.makeQualified(self._path(path)).depth()
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match; they leave the JVM in one call, however many there are."""
+        found = self._hadoop.globStatus(self._path(pattern))
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The names directly inside ``folder`` that start with ``prefix``."""
-        found = self._hadoop.globStatus(self._path(literal_path(f"{folder}/{prefix}") + "*"))
-        return [status.getPath().getName() for status in found or ()]
+        return list(map(basename, self.glob(literal_path(f"{folder}/{prefix}") + "*")))
 
-    def data_files(self, path: str) -> Iterator[tuple[str, int]]:
-        """Path and size of the file at ``path`` or the folder's visible files, if not empty."""
+    def children(self, path: str) -> Iterator[FileStatus]:
         for status in self._hadoop.listStatus(self._path(path)):
-            size, file = status.getLen(), status.getPath().toString()
-            if size > 0 and not basename(file).startswith(("_", ".")) and status.isFile():
-                yield file, size
+            full_path, modified = status.getPath().toString(), status.getModificationTime()
+            yield FileStatus(full_path, status.isFile(), status.getLen(), modified)
 
-    def lines(self, path: str) -> Iterator[str]:
-        """The lines of a UTF-8 file with their own line ends, read as far as they are consumed."""
-        with closing(self._hadoop.open(self._path(path))) as stream:
-            yield from io.TextIOWrapper(_JavaStream(stream), "utf-8-sig", "replace", newline="")
+    def _open(self, path: str) -> BinaryIO:
+        return _JavaStream(self._hadoop.open(self._path(path)))
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""

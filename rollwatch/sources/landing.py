@@ -2,8 +2,8 @@
 
 A snapshot is named ``<prefix>_yyyyMMdd.csv`` and is either one file or a folder of parts
 that each start with the header. Snapshots are written under a hidden name and renamed
-when complete, so a write that stops midway is never taken for the newest list. A snapshot
-that a rerun replaces is kept under ``_replaced`` as a record of what was there.
+when complete, many at once, so a write that stops midway is never taken for the newest list. A
+snapshot that a rerun replaces is kept under ``_replaced`` as a record of what was there.
 """
 
 import re
@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from rollwatch.errors import SnapshotError
 from rollwatch.functions.dates import date_in_name
 from rollwatch.session import shuffle_partitions
-from rollwatch.sources.files import FileSystem, unique_name
+from rollwatch.sources.folders import REPLACING, Folder
 from rollwatch.sources.text_csv import read_text_csv, text_csv_writer
 
 _SLOT = "slot"
-_REPLACED = "_replaced"
 
 
 def snapshot_name(prefix: str, snapshot_date: date) -> str:
@@ -46,10 +45,10 @@ def write_snapshot(
 ) -> str:
     """Land ``frame`` as the feed's snapshot of a day (today by default); returns its path."""
     name = snapshot_name(prefix, snapshot_date or date.today())
-    files = FileSystem(frame.sparkSession, landing)
-    with files.staging(landing) as staged:
+    folder = Folder(frame.sparkSession, landing)
+    with folder.staging() as staged:
         text_csv_writer(frame).save(staged)
-        _put_in_place(files, staged, landing, name)
+        folder.put({_escaped(name): staged})
     return snapshot_path(landing, name)
 
 
@@ -87,11 +86,12 @@ def write_empty_snapshots(
     spark: SparkSession, landing: str, names: Iterable[str], header: str | None = None
 ) -> None:
     """Land snapshots without records: only a header line, or no bytes at all."""
-    files = FileSystem(spark, landing)
-    for name in names:
-        with files.staging(landing) as staged:
-            files.write_text(f"{staged}/part-00000.csv", "" if header is None else f"{header}\n")
-            _put_in_place(files, staged, landing, name)
+    folder, text = Folder(spark, landing), "" if header is None else f"{header}\n"
+    with folder.staging() as staged:
+        paths = {entry: f"{staged}/{entry}" for entry in map(_escaped, names)}
+        parts = (f"{path}/part-00000.csv" for path in paths.values())
+        folder.for_each(parts, lambda part: folder.files.write_text(part, text))
+        folder.put(paths)
 
 
 def list_snapshots(spark: SparkSession, landing: str, prefix: str) -> DataFrame:
@@ -151,20 +151,16 @@ def read_latest(
 
 
 def _entries(spark: SparkSession, landing: str, prefix: str) -> dict[str, str | None]:
-    files, spellings = FileSystem(spark, landing), {prefix, _escaped(prefix)}
-
-    def visible(folder: str) -> set[str]:
-        found = (name for start in spellings for name in files.names(folder, start))
-        return {name for name in found if not name.startswith(("_", "."))}
-
-    present = visible(landing)
-    set_aside = {name.rpartition("_")[0] for name in visible(f"{landing}/{_REPLACED}")}
-    entries = sorted(present | set_aside)
+    folder, spellings = Folder(spark, landing), {prefix, _escaped(prefix)}
+    # Asked before and after, so that no entry slips through while a rerun is replacing it.
+    waiting = set().union(*map(folder.being_replaced, spellings))
+    present = set().union(*map(folder.names, spellings))
+    entries = sorted(present.union(waiting, *map(folder.being_replaced, spellings)))
     return {entry: f"{landing}/{entry}" if entry in present else None for entry in entries}
 
 
 def _interrupted(landing: str, name: str) -> SnapshotError:
-    return SnapshotError(f"{name} is only in {landing}/{_REPLACED}; land it again")
+    return SnapshotError(f"{name} is only in {landing}/{REPLACING}; land it again")
 
 
 def _escaped(name: str) -> str:
@@ -177,27 +173,11 @@ def _with_slot(rows: DataFrame) -> DataFrame:
 
 
 def _land_slots(spark: SparkSession, writer: DataFrameWriter, landing: str) -> list[str]:
-    files = FileSystem(spark, landing)
-    landed = []
-    with files.staging(landing) as staged:
+    folder = Folder(spark, landing)
+    with folder.staging() as staged:
         writer.partitionBy(_SLOT).save(staged)
-        for folder in files.names(staged, f"{_SLOT}="):
-            # The writer has escaped the slot once more to make a folder name of it.
-            name = unquote_plus(unquote(folder.removeprefix(f"{_SLOT}=")))
-            _put_in_place(files, f"{staged}/{folder}", landing, name)
-            landed.append(name)
-    return landed
-
-
-def _put_in_place(files: FileSystem, staged: str, landing: str, name: str) -> None:
-    target = snapshot_path(landing, name)
-    if not files.exists(target):
-        files.move(staged, target)
-        return
-    kept = f"{landing}/{_REPLACED}/{unique_name(_escaped(name))}"
-    files.move(target, kept)
-    try:
-        files.move(staged, target)
-    except BaseException:
-        files.move(kept, target)
-        raise
+        # The writer has escaped each slot once more to make a folder name of it.
+        slots = folder.files.names(staged, f"{_SLOT}=")
+        names = [unquote_plus(unquote(slot.removeprefix(f"{_SLOT}="))) for slot in slots]
+        folder.put({_escaped(name): f"{staged}/{slot}" for name, slot in zip(names, slots)})
+    return names

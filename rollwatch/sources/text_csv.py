@@ -6,7 +6,7 @@ blanks into nulls, split quoted line breaks and trim on writing. These settings
 
 import csv
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from typing import NamedTuple
 
@@ -70,20 +70,25 @@ def scan_text_csv(spark: SparkSession, paths: Sequence[str], header: Header) ->
 def read_header(spark: SparkSession, path: str) -> Header:
     """The header of a file or of a folder's first part. Spark would rename unusable names."""
     files = FileSystem(spark, path)
-    first_file, _ = next(files.data_files(path), (None, 0))
+    first_file = next(files.data_files(path), None)
     if first_file is None:
         raise SnapshotError(f"{path} is empty")
+    return header_in(files.lines(first_file), path)
+
+
+def header_in(lines: Iterator[str], snapshot: str) -> Header:
+    """The first record of ``lines``, which are then closed; errors name the ``snapshot``."""
     last_line = ""
-    with closing(files.lines(first_file)) as lines:
+    with closing(lines):
         records = csv.reader((last_line := line for line in lines), strict=True)
         try:
             names = next(filter(None, records), None)
         except csv.Error as error:
-            raise SnapshotError(f"{path} has a misquoted header") from error
+            raise SnapshotError(f"{snapshot} has a misquoted header") from error
     if names is None:
-        raise SnapshotError(f"{path} is empty")
+        raise SnapshotError(f"{snapshot} is empty")
     if "" in names or len({name.lower() for name in names}) < len(names):
-        raise SnapshotError(f"{path} has an empty or repeated column name: {names}")
+        raise SnapshotError(f"{snapshot} has an empty or repeated column name: {names}")
     return Header(tuple(names), re.search(r"\r?\n?\Z", last_line)[0] or "\n")
 
 
