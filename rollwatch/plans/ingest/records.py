@@ -5,7 +5,6 @@ The refresh works on the folder; history, screening and reports work on the tabl
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from posixpath import basename
 from urllib.parse import unquote
@@ -14,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollwatch.errors import SnapshotError
 from rollwatch.feed import FEED_FIELDS
 from rollwatch.functions.dates import date_in_name
 from rollwatch.functions.text import quoted
@@ -21,14 +21,14 @@ from rollwatch.operators.columns import normalize_columns
 from rollwatch.operators.joins import lookup_join
 from rollwatch.operators.offsets import with_start
 from rollwatch.sources.files import FileSystem
+from rollwatch.sources.inventory import read_headers
 from rollwatch.sources.landing import snapshot_paths, write_snapshots
-from rollwatch.sources.text_csv import Header, read_header, scan_text_csv
+from rollwatch.sources.text_csv import Header, scan_text_csv
 from rollwatch.sources.workspace import materialize
 
 # No cleaned name has a hyphen, so these columns cannot clash with those of a feed.
 PLACE = "record-place"
 _BLOCK, _SERIAL, _START = "record-block", "record-serial", "block-start"
-_HEADERS_AT_ONCE = 16
 
 
 def land_records(records: DataFrame, landing: str) -> list[str]:
@@ -54,6 +54,22 @@ def landed_records(spark: SparkSession, landing: str, prefix: str = "") -> DataF
     return records.withColumns(lacking).select(*places, *FEED_FIELDS, *map(quoted, others))
 
 
+def landed_headers(spark: SparkSession, landing: str, prefix: str = "") -> DataFrame:
+    """Every snapshot under ``prefix`` with its header, for a look at the folder before a load.
+
+    The columns are ``file_name``, ``snapshot_date``, ``status`` ('empty', 'bad_header' or 'ok'),
+    and for the last, ``column_names`` as they are written. No record is read.
+    """
+    entries = list(map(basename, snapshot_paths(spark, landing, prefix)))
+    status = F.when(F.col("is_empty"), "empty").when(F.isnotnull("problem"), "bad_header")
+    return (
+        read_headers(spark, landing, entries)
+        .join(_names(spark, entries), F.col("entry_name") == F.col("entry"))
+        .withColumns({"snapshot_date": date_in_name("file_name"), "status": status.otherwise("ok")})
+        .select("file_name", "snapshot_date", "status", "column_names")
+    )
+
+
 def numbered_records(spark: SparkSession, landing: str, paths: Sequence[str]) -> DataFrame:
     """The records of these snapshots under all their cleaned names, null where one lacks a name.
 
@@ -85,16 +101,13 @@ def numbered_records(spark: SparkSession, landing: str, paths: Sequence[str]) ->
 
 
 def _scans(spark: SparkSession, landing: str, paths: Sequence[str]) -> Iterator[DataFrame]:
-    files = FileSystem(spark, landing)
-
-    def header_of(path: str) -> Header | None:
-        return read_header(spark, path) if any(files.data_files(path)) else None
-
     layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        for path, header in zip(paths, pool.map(header_of, paths)):
-            if header:
-                layouts[header].append(path)
+    for row in sorted(read_headers(spark, landing, list(map(basename, paths))).collect()):
+        if row.problem:
+            raise SnapshotError(row.problem)
+        if not row.is_empty:
+            header = Header(tuple(row.column_names), row.line_end)
+            layouts[header].append(f"{landing}/{row.entry_name}")
     for header, alike in layouts.items():
         scan = scan_text_csv(spark, alike, header)
         file = scan.metadataColumn("_metadata")
