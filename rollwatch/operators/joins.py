@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollwatch.functions.rows import computed_once
 from rollwatch.functions.text import quoted
 from rollwatch.session import byte_setting, shuffle_partitions
-from rollwatch.sources.workspace import materialize
+from rollwatch.sources.workspace import materialize, memory_bytes
 
 # Keys above this share of the facts are salted; there are at most 1 / share of them.
 _HOT_KEY_SHARE = 0.005
@@ -26,10 +26,15 @@ def enrich(frame: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
     Rows without a match stay, with nulls, and a repeated lookup key multiplies rows. The
     key keeps its place; other names on both sides get the suffixes ``_x`` and ``_y``.
+
+    A lookup that is not marked for broadcast is measured. If it is too large for one, the rows of
+    each frequent key are spread over many tasks.
     """
     shared = (set(frame.columns) & set(lookup.columns)) - {key}
     left = frame.withColumnsRenamed({name: f"{name}_x" for name in shared})
     right = lookup.withColumnsRenamed({name: f"{name}_y" for name in shared})
+    if not _is_marked_for_broadcast(lookup):
+        return lookup_join(left, right, [key], "left", byte_size=memory_bytes(lookup))
     order = left.columns + [name for name in right.columns if name != key]
     return left.join(right, key, "left").select(*map(quoted, order))
 
@@ -44,6 +49,13 @@ def broadcast_if_small(frame: DataFrame, byte_size: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame.sparkSession, byte_size) else frame
 
 
+def _is_marked_for_broadcast(frame: DataFrame) -> bool:
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "ResolvedHint" and "broadcast" in plan.hints().toString()
+
+
 def spread(frame: DataFrame, *columns: str) -> DataFrame:
     """Hash-partition rows that are about to multiply; by size they would get too few tasks."""
     return frame.repartition(shuffle_partitions(frame.sparkSession), *columns)
@@ -91,7 +103,7 @@ class Facts:
             facts, keys = facts.withColumn(_SALT, computed_once(salt)), [*keys, _SALT]
             dimension = dimension.withColumn(_SALT, every_salt)
         aliases = {key: f"_dimension_{key}" for key in keys}
-        conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+        conditions = [F.col(quoted(key)) == F.col(quoted(alias)) for key, alias in aliases.items()]
         if condition is not None:
             conditions.append(condition)
         joined = facts.join(dimension.withColumnsRenamed(aliases), conditions, how)
@@ -99,6 +111,8 @@ class Facts:
 
     @cached_property
     def _salt_count(self) -> Column:
+        if self._frame.isStreaming:
+            return F.lit(1)
         # The sample only decides which keys are spread; no result depends on it.
         key_hash = f"xxhash64({', '.join(map(quoted, self._keys))})"
         sample = self._frame.selectExpr(f"{key_hash} AS key_hash").sample(_HOT_KEY_SAMPLE, seed=0)

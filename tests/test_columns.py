@@ -88,7 +88,9 @@ def test_the_stamp_is_midnight_in_any_time_zone(spark):
     assert_rows(stamped, [(0, datetime(2011, 12, 30))])
 
 
-def test_enrich_matches_exactly_keeps_misses_and_multiplies_on_repeats(spark):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_enrich_matches_exactly_keeps_misses_and_multiplies_on_repeats(request, session):
+    spark = request.getfixturevalue(session)
     facts = frame(
         spark, "note string, key string", [("1", "a"), ("2", "A"), ("3", None), ("4", "b")]
     )
