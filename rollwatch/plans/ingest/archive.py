@@ -2,33 +2,40 @@
 
 from datetime import date
 from itertools import batched
+from urllib.parse import unquote_plus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.feed import STAMP_COLUMN
 from rollwatch.plans.ingest.refresh import clean_records
 from rollwatch.plans.snapshots import SnapshotSeries
-from rollwatch.sources.tables import StoredTable
+from rollwatch.sources.partitions import PartitionedTable
+
+SUMMARIZED_COLUMNS = f"{STAMP_COLUMN} timestamp_ntz, excltype string, ssa_num string, excldate date"
+
+
+def archive_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The archive at ``path``: Parquet under ``snapshot_date=<day>/source_file=<encoded name>``."""
+    return PartitionedTable(spark, path, "snapshot_date")
 
 
 def backfill_archive(
-    series: SnapshotSeries, lookup: DataFrame, archive: StoredTable, dates_per_step: int = 16
+    series: SnapshotSeries, lookup: DataFrame, path: str, dates_per_step: int = 16
 ) -> list[date]:
     """Load the snapshots that the archive lacks, and return their dates.
 
-    Each step stores its dates together with the note that they are complete, so a restart
-    repeats at most one step. A greater name for a stored date replaces that date, and no
-    other date is ever rewritten. ``archive.read([day])`` reads one date alone.
+    A date's folder appears only when it is complete, and names the file that it came from. So the
+    folders alone say what is loaded, and a restart repeats at most one step. A greater name for a
+    stored date replaces that date, and no other date is ever rewritten.
     """
-    pending = series.not_yet_in(archive.notes)
-    steps = list(batched(pending.snapshots, dates_per_step))
-    if not steps and not archive.exists:
-        steps = [()]
-    for step in map(series.only, steps):
-        rows = clean_records(step.rows(), lookup)
-        notes = {**archive.notes, **step.names_by_date}
-        archive.replace_parts(rows, F.to_date(STAMP_COLUMN), step.dates, notes)
+    archive = archive_table(lookup.sparkSession, path)
+    loaded = {day: unquote_plus(name) for day, name in archive.partitions("source_file")}
+    pending = series.not_yet_in(loaded)
+    for step in map(series.only, batched(pending.snapshots, dates_per_step)):
+        rows = step.rows().withColumn("source_file", F.url_encode("file_name"))
+        cleaned = clean_records(rows, lookup, keeping=["snapshot_date", "source_file"])
+        archive.write_partitions(cleaned, "source_file")
     return pending.dates
 
 

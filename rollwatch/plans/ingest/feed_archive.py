@@ -1,9 +1,12 @@
-"""One archive of all snapshots of all regional feeds, which gains a column when a header does."""
+"""One archive of all snapshots of all regional feeds, which gains a column when a header does.
+
+Its folder holds two Parquet tables. ``records`` has a partition per snapshot, and is read with
+``mergeSchema``. ``loads`` has a row for every download that was loaded or refused.
+"""
 
 import logging
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.feed import AUTHORITY_KEY
@@ -12,52 +15,61 @@ from rollwatch.functions.text import quoted
 from rollwatch.plans.ingest.downloads import daily_downloads, download_verdicts, land_downloads
 from rollwatch.plans.ingest.records import PLACE, numbered_records
 from rollwatch.sources.landing import snapshot_path
-from rollwatch.sources.tables import StoredTable
+from rollwatch.sources.partitions import PartitionedTable
+from rollwatch.sources.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
+# No cleaned name has a hyphen.
+_SNAPSHOT = "source-file"
+_LOAD = ("file_name", "started_at", "download_id")
+
 
-def archive_downloads(
-    downloads: DataFrame, lines: DataFrame, landing: str, archive: StoredTable
-) -> dict[str, str]:
-    """Land the snapshots that are new to ``archive``, and load the sound ones from their files.
+def archive_downloads(downloads: DataFrame, lines: DataFrame, landing: str, path: str) -> DataFrame:
+    """Land the snapshots that are new to the archive, and load the sound ones from their files.
 
-    The table has the struct ``PLACE`` (``file_name``, ``record_no``) and a text column for
-    every cleaned name ever accepted, null where a snapshot lacks it. A new column rewrites no
-    earlier row. A later download of the same day replaces that snapshot, even if it is
-    refused. Returns the reason for each file name that this run refused.
+    A new column rewrites no earlier row. A later download of the same day replaces that snapshot,
+    even if it is refused. A load is noted only when its records are in place, so a stopped run is
+    simply repeated. Returns ``file_name`` and ``verdict`` of the snapshots that this run refused.
     """
-    spark, versions = downloads.sparkSession, dict(archive.notes)
-    part = F.sha2("file_name", 256)
-    started = F.col("started_at").cast("string")
-    candidates = daily_downloads(downloads).select("file_name", part, started, "download_id")
-    pending = {}
-    for name, part_name, *version in candidates.toLocalIterator():
-        if version > versions.get(name, []):
-            versions[name], pending[version[-1]] = version, (name, part_name)
-    if archive.exists and not pending:
-        return {}
-
-    ids = spark.createDataFrame(pa.table({"download_id": pa.array(list(pending), pa.int64())}))
-    chosen = downloads.join(ids, "download_id", "left_semi")
-    land_downloads(chosen, lines, landing)
+    spark = downloads.sparkSession
+    records, loads = _records(spark, path), PartitionedTable(spark, f"{path}/loads", "run")
+    chosen = materialize(_not_loaded(downloads, loads), "new_downloads").frame
     # Judged line by line, because in the landed file two broken lines can read as one record.
-    judged = download_verdicts(chosen, lines, [AUTHORITY_KEY]).select("download_id", "verdict")
-    verdicts = {pending[download_id][0]: verdict for download_id, verdict in judged.collect()}
-    refused = {name: verdict for name, verdict in verdicts.items() if verdict != "ok"}
-    for name, verdict in sorted(refused.items()):
-        _log.warning("%s was not archived: %s", name, verdict)
+    verdicts = download_verdicts(chosen, lines, [AUTHORITY_KEY]).select("download_id", "verdict")
+    judged = chosen.select(*_LOAD).join(verdicts, "download_id")
+    if chosen.isEmpty():
+        return judged.select("file_name", "verdict").limit(0)
+    judged = materialize(judged, "download_verdicts").frame
+    refused = judged.where(F.col("verdict") != "ok").select("file_name", "verdict")
 
-    paths = [snapshot_path(landing, name) for name in sorted(verdicts.keys() - refused.keys())]
-    rows = numbered_records(spark, landing, paths)
-    rows = rows.withColumn(PLACE, F.col(PLACE).dropFields("record_id"))
-    if archive.exists:
-        rows = archive.read([]).unionByName(rows, allowMissingColumns=True)
-    replaced = (part_name for _, part_name in pending.values())
-    archive.replace_parts(rows, F.sha2(F.col(PLACE).file_name, 256), replaced, versions)
+    land_downloads(chosen.drop("file_name"), lines, landing)
+    accepted = judged.where(F.col("verdict") == "ok").select("file_name").toLocalIterator()
+    rows = numbered_records(spark, landing, [snapshot_path(landing, name) for (name,) in accepted])
+    place = F.col(PLACE).dropFields("record_id")
+    records.write_partitions(
+        rows.withColumns({PLACE: place, _SNAPSHOT: F.url_encode(place.file_name)})
+    )
+    withdrawn, refusals = [], refused.select("*", F.url_encode("file_name"))
+    for name, verdict, partition in refusals.toLocalIterator():
+        _log.warning("%s was not archived: %s", name, verdict)
+        withdrawn.append(partition)
+    records.set_aside(withdrawn)
+    loads.write_partition(judged.write, len(loads.partitions()))
     return refused
 
 
+def archived_records(spark: SparkSession, path: str) -> DataFrame:
+    """The struct ``PLACE`` (``file_name``, ``record_no``), and a text column per cleaned name.
+
+    A column is null where a snapshot lacks it.
+    """
+    records = _records(spark, path)
+    if not records.partitions():
+        return records.read(f"`{PLACE}` struct<file_name: string, record_no: bigint>")
+    return records.read(mergeSchema="true").drop(_SNAPSHOT)
+
+
 def records_by_name(archived: DataFrame) -> DataFrame:
     """Each archived record with just its own snapshot's names, ascending, and their values."""
     names = sorted(set(archived.columns) - {PLACE})
@@ -71,3 +83,15 @@ def records_by_name(archived: DataFrame) -> DataFrame:
         F.array_compact(present.cast("array<string>")).alias("column_names"),
         F.array_compact(values).alias("field_values"),
     )
+
+
+def _records(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{path}/records", _SNAPSHOT)
+
+
+def _not_loaded(downloads: DataFrame, loads: PartitionedTable) -> DataFrame:
+    """Each day's download with its ``file_name``, unless it or a later one is among the loads."""
+    daily, attempt = daily_downloads(downloads).drop("replaced"), F.struct(*_LOAD[1:])
+    loaded = loads.read(daily.select(*_LOAD).schema).select("file_name", attempt)
+    is_covered = [F.col("file_name") == F.col("loaded_name"), attempt <= F.col("loaded")]
+    return daily.join(loaded.toDF("loaded_name", "loaded"), is_covered, "left_anti")

@@ -1,6 +1,6 @@
 """Streams that keep stored tables current as records, lines and claims arrive.
 
-No row is ever too late for these jobs, so a watermark could never clear a state store.
-Their state is the stored tables themselves. Each write notes the batch that it came from,
-which lets a restarted stream tell what it has already done.
+The tables are plain Parquet with one partition per micro-batch, which holds only the rows that the
+batch added or changed. A batch reads earlier partitions and replaces its own, so repeating it after
+a failure counts nothing twice. No row is ever too late for these jobs, so none has a watermark.
 """

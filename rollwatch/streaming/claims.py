@@ -1,8 +1,7 @@
 """Screening claims against a fixed list as they arrive.
 
-A claim can be delivered again at any time, but always with the same time of receipt. So
-what has been seen is stored by month of receipt, and a batch is checked only against the
-months and the range of ids that it touches.
+A claim can be delivered again at any time, but always with the same time of receipt. So a batch is
+checked only against the stored claims of its own months of receipt and its own range of ids.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,51 +9,49 @@ from pyspark.sql import functions as F
 
 from rollwatch.operators.spans import SpanIndex
 from rollwatch.plans.screening.claims import excluded_roles, exposure_totals, flag_claims
-from rollwatch.sources.tables import StoredTable
 from rollwatch.sources.workspace import materialize
-from rollwatch.streaming.sink import Batch
+from rollwatch.streaming.sink import Batch, BatchTable
 
+ALERT_COLUMNS = ("claim_id", "claim_roles", "received_at", "paid_amount")
+_MONTH = "received_month"
 
-def raise_alerts(batch: Batch, periods: SpanIndex, alerts: StoredTable) -> None:
-    """Append one alert for each claim of the batch that has an excluded role and no alert yet."""
-    if not batch.is_new_to(alerts):
-        return
+
+def raise_alerts(batch: Batch, periods: SpanIndex, alerts: BatchTable) -> None:
+    """Add one alert for each claim of the batch that has an excluded role and no alert yet."""
     hits = (
         excluded_roles(batch.rows, periods, "received_at", "paid_amount")
         .groupBy("claim_id", "received_at", "paid_amount")
         .agg(F.sort_array(F.collect_set("claim_role")).alias("claim_roles"))
-        .select("claim_id", "claim_roles", "received_at", "paid_amount")
+        .select(*ALERT_COLUMNS, _received_month())
     )
-    alerts.append(_not_yet_in(alerts, hits, batch), _received_month(), batch.notes())
+    alerts.write(batch, _not_yet_in(alerts, hits, batch).sortWithinPartitions(_MONTH, "claim_id"))
 
 
 def add_daily_exposure(
-    batch: Batch, periods: SpanIndex, counted: StoredTable, totals: StoredTable
+    batch: Batch, periods: SpanIndex, counted: BatchTable, totals: BatchTable
 ) -> None:
     """Add the batch's new claims to the ``totals`` of their days, and their ids to ``counted``."""
-    if not batch.is_new_to(counted):
-        return
     flagged = flag_claims(batch.rows, periods, ["received_at", "paid_amount"])
-    new_claims = materialize(_not_yet_in(counted, flagged, batch), "new_claims").frame
-    # Totals go first: after a stop between the two writes, the same claims are still new.
-    if batch.is_new_to(totals):
-        days = new_claims.groupBy(F.to_date("received_at").alias("received_day"))
-        rows = days.agg(*exposure_totals())
-        if totals.exists:
-            sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes[1:]]
-            rows = rows.unionByName(totals.read()).groupBy("received_day").agg(*sums)
-        totals.replace(rows, notes=batch.notes())
-    counted.append(new_claims.select("claim_id", "received_at"), _received_month(), batch.notes())
+    new_claims = materialize(_not_yet_in(counted, flagged, batch), "new_claims")
+    by_day = new_claims.frame.groupBy(F.to_date("received_at").alias("received_day"))
+    days = by_day.agg(*exposure_totals())
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in days.dtypes[1:]]
+    totals.accumulate(batch, days, ["received_day"], sums)
+    ids = new_claims.frame.select("claim_id", _received_month())
+    counted.write_partition(ids.write.partitionBy(_MONTH), batch.number)
+    new_claims.discard()
 
 
 def _received_month() -> Column:
-    return F.year("received_at") * 100 + F.month("received_at")
+    return (F.year("received_at") * 100 + F.month("received_at")).alias(_MONTH)
 
 
-def _not_yet_in(table: StoredTable, claims: DataFrame, batch: Batch) -> DataFrame:
-    if not table.exists:
+def _not_yet_in(table: BatchTable, claims: DataFrame, batch: Batch) -> DataFrame:
+    if batch.number == 0:
         return claims
-    extent = batch.rows.agg(F.collect_set(_received_month()), F.min("claim_id"), F.max("claim_id"))
+    arrived = batch.rows.select("claim_id", _received_month())
+    extent = arrived.agg(F.collect_set(_MONTH), F.min("claim_id"), F.max("claim_id"))
     months, least_id, greatest_id = extent.first()
-    seen = table.read(months).where(F.col("claim_id").between(least_id, greatest_id))
+    could_match = F.col(_MONTH).isin(months) & F.col("claim_id").between(least_id, greatest_id)
+    seen = table.before(batch, arrived.schema).where(could_match)
     return claims.join(seen, "claim_id", "left_anti")

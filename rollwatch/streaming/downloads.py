@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.plans.ingest.downloads import check_lines
-from rollwatch.sources.tables import StoredTable
-from rollwatch.streaming.sink import Batch
+from rollwatch.streaming.sink import Batch, BatchTable
+
+COUNT_KEYS = ("download_id", "outcome")
 
 
 def track_line_quality(
-    batch: Batch, downloads: DataFrame, counts: StoredTable, quarantine: StoredTable
+    batch: Batch, downloads: DataFrame, counts: BatchTable, quarantine: BatchTable
 ) -> None:
     """Add a batch of lines to the running ``counts``, and its bad lines to ``quarantine``."""
     problem = F.col("problem")
@@ -17,21 +18,16 @@ def track_line_quality(
     checked = check_lines(batch.rows, downloads).select(
         *batch.rows.columns, F.coalesce(outcome, F.lit("ok")).alias("outcome")
     )
-    if batch.is_new_to(quarantine):
-        quarantine.append(checked.where(~F.col("outcome").isin("ok", "empty")), notes=batch.notes())
-    if batch.is_new_to(counts):
-        rows = checked.select(
-            "download_id",
-            "outcome",
-            F.lit(1).alias("line_count"),
-            F.col("line_id").alias("first_line_id"),
-            F.col("line_id").alias("last_line_id"),
-        )
-        if counts.exists:
-            rows = rows.unionByName(counts.read())
-        totals = rows.groupBy("download_id", "outcome").agg(
-            F.sum("line_count").alias("line_count"),
-            F.min("first_line_id").alias("first_line_id"),
-            F.max("last_line_id").alias("last_line_id"),
-        )
-        counts.replace(totals, notes=batch.notes())
+    quarantine.write(batch, checked.where(~F.col("outcome").isin("ok", "empty")))
+    rows = checked.select(
+        *COUNT_KEYS,
+        F.lit(1).cast("long").alias("line_count"),
+        F.col("line_id").alias("first_line_id"),
+        F.col("line_id").alias("last_line_id"),
+    )
+    totals = [
+        F.sum("line_count").alias("line_count"),
+        F.min("first_line_id").alias("first_line_id"),
+        F.max("last_line_id").alias("last_line_id"),
+    ]
+    counts.accumulate(batch, rows, COUNT_KEYS, totals)

@@ -1,65 +1,46 @@
-"""Tables that follow the feed's records. Each function takes in one batch of them."""
+"""Tables that follow the feed's records."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollwatch.feed import STAMP_COLUMN
 from rollwatch.functions.dates import feed_date
 from rollwatch.functions.npi import is_usable_npi
 from rollwatch.plans.ingest.refresh import clean_records
 from rollwatch.plans.snapshots import SnapshotSeries, dated_records
-from rollwatch.sources.tables import StoredTable
-from rollwatch.streaming.buckets import NpiBuckets
-from rollwatch.streaming.sink import Batch
+from rollwatch.streaming.sink import Batch, BatchTable
 
 
-def follow_newest_snapshot(batch: Batch, lookup: DataFrame, published: StoredTable) -> None:
+def follow_newest_snapshot(batch: Batch, lookup: DataFrame, published: BatchTable) -> None:
     """Keep ``published`` equal to the cleaned records of the newest file seen so far.
 
-    A newer file replaces the table, more of the same file is appended, and an older file
-    changes nothing.
+    A newer file replaces the table, more of the same file is added to it, and an older file
+    changes nothing. Each row has its ``file_name``.
     """
-    if not batch.is_new_to(published):
-        return
     newest = SnapshotSeries.newest_of(batch.rows)
-    arrived = max(newest.names_by_date.items(), default=())
-    current = tuple(published.notes.get("snapshot", ()))
-    if arrived < current:
-        return
-    write = published.append if arrived == current else published.replace
-    write(clean_records(newest.rows(), lookup), notes=batch.notes(snapshot=arrived))
+    rows = clean_records(newest.rows(), lookup, keeping=["file_name"])
+    earlier = published.before(batch, rows.schema).select(F.to_date(STAMP_COLUMN), "file_name")
+    arrived, current = newest.snapshots, tuple(earlier.take(1))
+    if arrived >= current:
+        published.write_partition(rows.write, batch.number, alone=arrived > current)
 
 
-def update_watchlist(batch: Batch, watchlist: StoredTable) -> None:
-    """Upsert every usable provider number of the batch into ``watchlist``.
+def watched_numbers(records: DataFrame) -> DataFrame:
+    """One row for every usable provider number of the records, which may be a stream.
 
-    All columns are minimums, maximums or sums, so the order of arrival cannot matter. Only
-    the buckets that hold the batch's numbers are read and rewritten.
+    All columns are minimums, maximums or counts, so the order of arrival cannot matter. As a
+    stream it gives, batch by batch, the new rows of just the numbers that the batch names.
     """
-    if not batch.is_new_to(watchlist):
-        return
-    rows = (
-        dated_records(batch.rows)
+    latest = F.max(F.struct("snapshot_date", "record_id", "excltype"))
+    return (
+        dated_records(records)
         .where(is_usable_npi("npi"))
-        .select(
-            "npi",
-            F.col("snapshot_date").alias("first_seen"),
-            F.col("snapshot_date").alias("last_seen"),
-            F.lit(1).alias("row_count"),
-            feed_date("excldate").alias("first_excldate"),
-            F.col("excltype").alias("latest_excltype"),
-            F.col("record_id").alias("latest_record_id"),
+        .groupBy("npi")
+        .agg(
+            F.min("snapshot_date").alias("first_seen"),
+            F.max("snapshot_date").alias("last_seen"),
+            F.count("*").alias("row_count"),
+            F.min(feed_date("excldate")).alias("first_excldate"),
+            latest.excltype.alias("latest_excltype"),
         )
     )
-    buckets = NpiBuckets(watchlist)
-    touched = buckets.of(rows) if watchlist.exists else set()
-    if touched:
-        rows = rows.unionByName(watchlist.read(touched))
-    merged = rows.groupBy("npi").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("row_count").alias("row_count"),
-        F.min("first_excldate").alias("first_excldate"),
-        F.max(F.struct("last_seen", "latest_record_id", "latest_excltype")).alias("latest"),
-    )
-    flat = merged.select("*", "latest.latest_excltype", "latest.latest_record_id").drop("latest")
-    buckets.write(watchlist, flat, touched, batch.notes())

@@ -15,7 +15,7 @@ from rollwatch.plans.screening.periods import excluded_periods
 from rollwatch.plans.snapshots import load_list
 from rollwatch.sources.datasets import load, load_stream
 from rollwatch.streaming import claims, downloads, lists, retroactive
-from rollwatch.streaming.sink import StreamState
+from rollwatch.streaming.sink import StreamState, latest_rows
 
 
 def stream_refresh_newest(
@@ -46,9 +46,9 @@ def stream_npi_watchlist(
     """Every provider number ever published, with when and how often it was seen."""
     state = StreamState(spark, state_dir)
     watchlist = state.table("watchlist")
-    apply = partial(lists.update_watchlist, watchlist=watchlist)
-    state.run(load_stream(spark, data_dir, "feed_records"), apply, interval)
-    return watchlist.read().drop("latest_record_id")
+    changes = lists.watched_numbers(load_stream(spark, data_dir, "feed_records"))
+    state.run(changes, lambda batch: watchlist.write(batch, batch.rows), interval)
+    return latest_rows(watchlist.read(), ["npi"])
 
 
 def stream_download_quality(
@@ -64,7 +64,7 @@ def stream_download_quality(
         quarantine=state.table("quarantine"),
     )
     state.run(load_stream(spark, data_dir, "download_lines"), apply, interval)
-    return counts.read()
+    return latest_rows(counts.read(), downloads.COUNT_KEYS)
 
 
 def stream_screen_claims(
@@ -75,7 +75,7 @@ def stream_screen_claims(
     alerts, periods = state.table("alerts"), excluded_periods(load_list(spark, data_dir))
     apply = partial(claims.raise_alerts, periods=periods, alerts=alerts)
     state.run(load_stream(spark, data_dir, "claims"), apply, interval)
-    return alerts.read()
+    return alerts.read().select(*claims.ALERT_COLUMNS)
 
 
 def stream_daily_exposure(
@@ -91,7 +91,7 @@ def stream_daily_exposure(
         totals=totals,
     )
     state.run(load_stream(spark, data_dir, "claims"), apply, interval)
-    return totals.read()
+    return latest_rows(totals.read(), ["received_day"])
 
 
 def stream_retroactive_alerts(
@@ -104,4 +104,4 @@ def stream_retroactive_alerts(
         load_stream(spark, data_dir, "feed_records"), load_stream(spark, data_dir, "claims")
     )
     state.run(stream, partial(retroactive.update_alerts, tables=tables), interval)
-    return tables.alerts.read()
+    return retroactive.standing_alerts(tables.alerts.read())

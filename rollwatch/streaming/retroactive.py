@@ -1,8 +1,8 @@
 """Alerts on claims that were received before the exclusion covering them was published.
 
-Feed records and claims arrive in any order, and a late older file can take an alert back.
-A stream-to-stream join can do neither, so both sides are stored in buckets of provider
-numbers, and each batch reads and rewrites only the buckets that it can have changed.
+Feed records and claims arrive in any order, and a late older file can take an alert back. A
+stream-to-stream join can do neither, so both sides are stored, sorted by provider number. A batch
+looks up only its own numbers there, and writes only the periods and alerts that it changes.
 """
 
 from dataclasses import dataclass
@@ -16,21 +16,22 @@ from rollwatch.operators.spans import SpanIndex, merge_spans
 from rollwatch.plans.screening.claims import claim_roles
 from rollwatch.plans.screening.periods import exclusion_spans
 from rollwatch.plans.snapshots import dated_records
-from rollwatch.sources.tables import StoredTable
 from rollwatch.sources.workspace import materialize
-from rollwatch.streaming.buckets import NpiBuckets
-from rollwatch.streaming.sink import Batch
+from rollwatch.streaming.sink import BATCH_ID, Batch, BatchTable, latest_rows
 
-_ROLE_COLUMNS = ("claim_id", "claim_role", "npi", "received_day")
+_ALERT_KEYS = ["claim_id", "claim_role"]
+_SPAN = ("npi", "span_start", "span_end")
+_MOST_NUMBERS_IN_A_FILTER = 5000
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
 class AlertTables:
-    """The published periods, the roles of all claims, and the alerts that follow from both."""
+    """The published periods, the roles of all claims, and the changes to the alerts."""
 
-    periods: StoredTable
-    roles: StoredTable
-    alerts: StoredTable
+    periods: BatchTable
+    roles: BatchTable
+    alerts: BatchTable
 
 
 def both_streams(records: DataFrame, claims: DataFrame) -> DataFrame:
@@ -38,75 +39,88 @@ def both_streams(records: DataFrame, claims: DataFrame) -> DataFrame:
     return records.unionByName(claims, allowMissingColumns=True)
 
 
+def standing_alerts(changes: DataFrame) -> DataFrame:
+    """The alerts in force. A later row corrects one, or withdraws it by having no unknown days."""
+    return latest_rows(changes, _ALERT_KEYS).where(F.col("days_unknown") > 0)
+
+
 def update_alerts(batch: Batch, tables: AlertTables) -> None:
     """Take in a batch of ``both_streams``.
 
     New claims are checked against the periods of their numbers. Earlier claims are checked
     again only for the numbers whose periods this batch changed.
     """
-    if batch.is_new_to(tables.periods):
-        _store_periods(batch, tables.periods)
+    roles, periods = _roles_in(batch), _periods_in(batch)
+    new_roles = _store_sorted(batch, roles, tables.roles, "claim_id")
+    named = NumberFilter(new_roles.select("npi").union(periods.select("npi")))
+    known_periods = named.apply(tables.periods.before(batch, periods.schema))
+    news = _first_published(batch, periods, known_periods)
+    new_periods = _store_sorted(batch, news, tables.periods, "span_start")
+
+    reopened = NumberFilter(new_periods).apply(tables.roles.before(batch, roles.schema))
+    index = SpanIndex(known_periods.union(new_periods).drop(BATCH_ID), ["npi"])
+    verdicts = _verdicts(new_roles.union(reopened), index)
+    standing = standing_alerts(named.apply(tables.alerts.before(batch, verdicts.schema)))
+    before = standing.select(*_ALERT_KEYS, F.col("days_unknown").alias("days_before"))
+    has_changed = F.greatest("days_unknown", F.lit(0)) != F.zeroifnull("days_before")
+    changes = verdicts.join(before, _ALERT_KEYS, "left").where(has_changed).drop("days_before")
+    tables.alerts.write(batch, changes.sortWithinPartitions("npi"))
+
+
+class NumberFilter:
+    """Keeps the rows with any of the usable provider numbers of ``rows``.
+
+    A few thousand numbers go into the scan itself, which then skips the row groups without them.
+    More are found in nearly every row group anyway, and are joined.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._numbers = materialize(rows.select("npi").distinct(), "batch_numbers")
+        self._first = self._numbers.frame.take(_MOST_NUMBERS_IN_A_FILTER + 1)
+
+    def apply(self, stored: DataFrame) -> DataFrame:
+        """The rows of ``stored`` that pass."""
+        if len(self._first) <= _MOST_NUMBERS_IN_A_FILTER:
+            listed = ", ".join(f"'{npi}'" for (npi,) in self._first)
+            return stored.where(f"npi IN ({listed})" if listed else "false")
+        numbers, byte_size = self._numbers.frame, self._numbers.byte_size
+        return lookup_join(stored, numbers, ["npi"], "left_semi", byte_size=byte_size)
+
+
+def _roles_in(batch: Batch) -> DataFrame:
     received_day = F.to_date("received_at").alias("received_day")
     dated_claims = batch.rows.where(F.isnotnull("service_date"))
-    arrived = claim_roles(dated_claims, "service_date", received_day).where(is_usable_npi("npi"))
-    if batch.is_new_to(tables.alerts):
-        _store_alerts(batch, arrived, tables)
-    if batch.is_new_to(tables.roles):
-        NpiBuckets(tables.periods).write(tables.roles, arrived, [], batch.notes())
-
-
-def _store_periods(batch: Batch, periods: StoredTable) -> None:
-    """Keep each distinct period once, with its first publication and the batch that brought it."""
-    spans = exclusion_spans(dated_records(batch.rows), "snapshot_date")
-    buckets = NpiBuckets(periods)
-    touched = buckets.of(spans)
-    if periods.exists and not touched:
-        return
-    rows = merge_spans(spans, ["npi", "snapshot_date"]).select(
-        "npi",
-        "span_start",
-        "span_end",
-        F.col("snapshot_date").alias("published_on"),
-        F.lit(batch.number).cast("long").alias("batch"),
-    )
-    if periods.exists:
-        rows = rows.unionByName(periods.read(touched))
-    first = F.min(F.struct("published_on", "batch")).alias("first")
-    merged = rows.groupBy("npi", "span_start", "span_end").agg(first).select("*", "first.*")
-    buckets.write(periods, merged.drop("first"), touched, batch.notes(touched=sorted(touched)))
-
-
-def _store_alerts(batch: Batch, roles: DataFrame, tables: AlertTables) -> None:
-    buckets, notes = NpiBuckets(tables.periods), tables.periods.notes
-    rewritten = notes["touched"] if notes["batch"] == batch.number and tables.roles.exists else []
-    changed, stale = None, set()
-    if rewritten:
-        new_periods = tables.periods.read(rewritten).where(F.col("batch") == batch.number)
-        changed = materialize(new_periods.select("npi").distinct(), "changed_npis")
-        stale = buckets.of(changed.frame)
-
-    def by_change(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, changed.frame, ["npi"], how, byte_size=changed.byte_size)
-
-    index = SpanIndex(tables.periods.read(stale | buckets.of(roles)).drop("batch"), ["npi"])
-    if stale:
-        roles = roles.unionByName(by_change(tables.roles.read(stale), "left_semi"))
-    alerts, touched = _alerts_for(roles, index), set()
-    if tables.alerts.exists:
-        alerts = materialize(alerts, "new_alerts").frame
-        touched = stale | buckets.of(alerts)
-        kept = tables.alerts.read(touched)
-        # A claim that is delivered again gives the very alert that is already kept.
-        alerts = alerts.unionByName(by_change(kept, "left_anti") if stale else kept).distinct()
-    buckets.write(tables.alerts, alerts, touched, batch.notes())
-
-
-def _alerts_for(roles: DataFrame, index: SpanIndex) -> DataFrame:
+    return claim_roles(dated_claims, "service_date", received_day).where(is_usable_npi("npi"))
+
+
+def _periods_in(batch: Batch) -> DataFrame:
+    spans = exclusion_spans(dated_records(batch.rows), F.col("snapshot_date").alias("published_on"))
+    merged = merge_spans(spans, ["npi", "published_on"])
+    periods = merged.groupBy(*_SPAN).agg(F.min("published_on").alias("published_on"))
+    return materialize(periods, "batch_periods").frame
+
+
+def _first_published(batch: Batch, periods: DataFrame, known: DataFrame) -> DataFrame:
+    """The periods that were unknown so far, or known only from a later file."""
+    both = known.unionByName(periods.withColumn(BATCH_ID, F.lit(batch.number)))
+    firsts = both.groupBy(*_SPAN).agg(F.min(F.struct("published_on", BATCH_ID)).alias("first"))
+    is_news = F.col("first")[BATCH_ID] == batch.number
+    return firsts.where(is_news).select(*_SPAN, "first.published_on")
+
+
+def _store_sorted(batch: Batch, rows: DataFrame, table: BatchTable, then_by: str) -> DataFrame:
+    """The second column lets the rows of a frequent number be spread over several tasks."""
+    writer = rows.orderBy("npi", then_by).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    table.write_partition(writer, batch.number)
+    return table.written_by(batch, rows.schema)
+
+
+def _verdicts(roles: DataFrame, index: SpanIndex) -> DataFrame:
+    """For each role that a period covers, when that was first published, in time or not."""
     return (
         index.lookup(roles, "service_date")
-        .groupBy(*_ROLE_COLUMNS)
+        .groupBy(*_ALERT_KEYS, "npi", "received_day")
         .agg(F.min("published_on").alias("published_on"))
         .withColumn("days_unknown", F.datediff("published_on", "received_day"))
-        .where(F.col("days_unknown") > 0)
         .drop("received_day")
     )

@@ -1,33 +1,63 @@
 """Applying each batch of a stream to stored tables exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from rollwatch.sources.tables import StoredTable
+from rollwatch.sources.folders import Folder
+from rollwatch.sources.partitions import PartitionedTable
 from rollwatch.sources.workspace import scratch_path
 
+BATCH_ID = "batch_id"
+_OWNER_FILE = "stream_id"
 
-@dataclass(frozen=True)
-class Batch:
+
+class Batch(NamedTuple):
     """One micro-batch. After a failure Spark repeats it with the same rows and number."""
 
     rows: DataFrame
-    stream_id: str
     number: int
 
-    def is_new_to(self, table: StoredTable) -> bool:
-        """Whether ``table`` has yet to take in this batch."""
-        notes = table.notes
-        if notes.get("stream_id", self.stream_id) != self.stream_id:
-            raise RuntimeError(f"{table.path} is kept by a stream with another checkpoint")
-        return notes.get("batch", -1) < self.number
 
-    def notes(self, **more: Any) -> dict[str, Any]:
-        """The notes to write with this batch's changes."""
-        return {"stream_id": self.stream_id, "batch": self.number, **more}
+class BatchTable(PartitionedTable):
+    """A Parquet table that is partitioned by ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, BATCH_ID)
+
+    def before(self, batch: Batch, schema: StructType) -> DataFrame:
+        """These columns and ``batch_id`` of what earlier batches wrote."""
+        return self._with(schema).where(F.col(BATCH_ID) < batch.number)
+
+    def written_by(self, batch: Batch, schema: StructType) -> DataFrame:
+        """These columns and ``batch_id`` of the batch's own partition."""
+        return self._with(schema).where(F.col(BATCH_ID) == batch.number)
+
+    def write(self, batch: Batch, rows: DataFrame) -> None:
+        """Make ``rows`` the batch's partition, in the place of any earlier attempt's."""
+        self.write_partition(rows.write, batch.number)
+
+    def accumulate(
+        self, batch: Batch, rows: DataFrame, keys: Sequence[str], totals: Sequence[Column]
+    ) -> None:
+        """Write, for the keys of ``rows`` only, the ``totals`` over them and the latest row."""
+        earlier = latest_rows(self.before(batch, rows.schema), keys)
+        both = rows.withColumn("is_new", F.lit(True)).unionByName(earlier, True)
+        merged = both.groupBy(*keys).agg(*totals, F.bool_or("is_new").alias("is_new"))
+        self.write(batch, merged.where("is_new").drop("is_new"))
+
+    def _with(self, schema: StructType) -> DataFrame:
+        return self.read(StructType([*schema, StructField(BATCH_ID, LongType())]))
+
+
+def latest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What a stream's upserts amount to: each key's row with the greatest ``batch_id``."""
+    values = F.struct(*changes.drop(BATCH_ID, *keys).columns)
+    latest = changes.groupBy(*keys).agg(F.max_by(values, BATCH_ID).alias("latest"))
+    return latest.select(*keys, "latest.*")
 
 
 class StreamState:
@@ -35,25 +65,36 @@ class StreamState:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self._spark = spark
-        self._folder = folder or scratch_path(spark, "stream")
+        self._folder = Folder(spark, folder or scratch_path(spark, "stream"))
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str) -> BatchTable:
         """The stream's table of that name."""
-        return StoredTable(self._spark, f"{self._folder}/{name}")
+        return BatchTable(self._spark, f"{self._folder.path}/{name}")
 
     def run(
         self, stream: DataFrame, apply: Callable[[Batch], None], interval: str | None = None
     ) -> None:
-        """Call ``apply`` on every batch that the checkpoint does not show as done.
+        """Call ``apply`` on the new or changed rows of every batch that is not yet done.
 
         Returns once the stream has caught up, unless an ``interval`` is given at which to
         look for more.
         """
 
         def apply_batch(rows: DataFrame, number: int) -> None:
-            stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            apply(Batch(rows, stream_id, number))
+            self._claim(self._spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+            apply(Batch(rows, number))
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-        writer.start(checkpointLocation=f"{self._folder}/checkpoint").awaitTermination()
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+        checkpoint = f"{self._folder.path}/checkpoint"
+        writer.trigger(**trigger).start(checkpointLocation=checkpoint).awaitTermination()
+
+    def _claim(self, stream_id: str) -> None:
+        """A new checkpoint numbers its batches from 0 again, and would replace those of the old."""
+        files, owner = self._folder.files, f"{self._folder.path}/{_OWNER_FILE}"
+        if not files.exists(owner):
+            with self._folder.staging() as staged:
+                files.write_text(staged, stream_id)
+                files.move(staged, owner)
+        elif "".join(files.lines(owner)) != stream_id:
+            raise RuntimeError(f"{self._folder.path} is kept by a stream with another checkpoint")

@@ -55,6 +55,12 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(with_shared_tables(statement)).fetchall()
 
 
+def table_files(folder: Path | str) -> set[Path]:
+    """The Parquet files below ``folder`` that a reader would see."""
+    files = (file.relative_to(folder) for file in Path(folder).rglob("part-*.parquet"))
+    return {file for file in files if not any(step.startswith("_") for step in file.parts)}
+
+
 def plan_of(frame: DataFrame) -> str:
     """What ``explain`` prints, without going through the standard output that threads share."""
     return frame._jdf.queryExecution().simpleString()

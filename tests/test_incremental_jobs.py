@@ -11,12 +11,13 @@ from rollwatch.plans.history.change_files import export_changes, read_changes, r
 from rollwatch.plans.history.changes import sightings
 from rollwatch.plans.history.queries import list_as_of_day
 from rollwatch.plans.history.versions import list_as_of, update_history
-from rollwatch.plans.ingest.archive import backfill_archive
+from rollwatch.plans.ingest.archive import archive_table, backfill_archive
 from rollwatch.plans.ingest.register import merge_into_register
 from rollwatch.plans.sketches.estimates import distinct_parties, update_party_sketches
 from rollwatch.plans.snapshots import SnapshotSeries, load_series
 from tests.building import record_rows
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of, table_files
+from tests.faults import RENAMES, failing_at
 from tests.odd_tables import write_tables
 
 NEWEST, LATE, GREATER_NAME = "20240501", "20240205", "feed_b_"
@@ -39,7 +40,7 @@ def failing_on(series, name_part):
 
 
 def archive_job(series, table):
-    backfill_archive(series, authority_table(table.spark), table)
+    backfill_archive(series, authority_table(table.spark), table.path)
 
 
 @pytest.mark.parametrize(
@@ -53,17 +54,18 @@ def archive_job(series, table):
 )
 def test_late_newer_and_superseding_snapshots_equal_one_load(spark, series, tmp_path, job, view):
     def content(table):
-        return rows_of(view(table.read()) if view else table.read())
+        rows = spark.read.parquet(table.path) if job is archive_job else table.read()
+        return rows_of(view(rows) if view else rows)
 
     at_once, stepwise = (StoredTable(spark, str(tmp_path / name)) for name in ("once", "steps"))
     job(series, at_once)
     for missing in ([GREATER_NAME, LATE, NEWEST], [LATE, NEWEST], [NEWEST]):
         job(without(series, *missing), stepwise)
     job(series.last(1), stepwise)
-    folders = stepwise.folders()
+    files = table_files(tmp_path / "steps")
     job(series, stepwise)
     job(without(series, GREATER_NAME), stepwise)
-    assert stepwise.folders() == folders
+    assert table_files(tmp_path / "steps") == files
     assert content(stepwise) == content(at_once)
 
 
@@ -71,22 +73,34 @@ def test_late_newer_and_superseding_snapshots_equal_one_load(spark, series, tmp_
 def test_a_failed_or_impossible_update_leaves_the_table(spark, series, tmp_path, job):
     table = StoredTable(spark, str(tmp_path))
     job(without(series, GREATER_NAME, NEWEST), table)
-    before = table.folders(), table.notes
+    before = table.current
     with pytest.raises(Exception, match="unreadable"):
         job(failing_on(series.last(1), NEWEST), table)
     with pytest.raises(SnapshotError, match="rebuild needs"):
         job(without(series, LATE), table)
-    assert (table.folders(), table.notes) == before
+    assert table.current == before
 
 
 def test_a_stopped_backfill_resumes_with_the_missing_dates(spark, series, tmp_path):
-    archive, lookup = StoredTable(spark, str(tmp_path)), authority_table(spark)
+    path, lookup = str(tmp_path), authority_table(spark)
     with pytest.raises(Exception, match="unreadable"):
-        backfill_archive(failing_on(series, NEWEST), lookup, archive, dates_per_step=4)
-    loaded_first = set(archive.folders())
-    assert backfill_archive(series, lookup, archive) == series.dates[4:]
-    assert set(archive.folders(series.dates[:4])) == loaded_first
-    assert archive.read(series.dates[-1:]).count() == series.last(1).rows().count()
+        backfill_archive(failing_on(series, NEWEST), lookup, path, dates_per_step=4)
+    loaded_first = table_files(path)
+    assert backfill_archive(series, lookup, path) == series.dates[4:]
+    assert loaded_first and loaded_first < table_files(path)
+    newest = archive_table(spark, path).read().where(F.col("snapshot_date") == series.newest_date())
+    assert "(snapshot_date" in plan_of(newest).partition("PartitionFilters")[2]
+    assert newest.count() == series.last(1).rows().count()
+
+
+def test_a_backfill_killed_while_it_replaces_a_date_is_made_good(spark, series, tmp_path):
+    path, lookup = str(tmp_path), authority_table(spark)
+    backfill_archive(without(series, GREATER_NAME), lookup, path)
+    with failing_at(1, RENAMES, for_good=True), pytest.raises(ConnectionError):
+        backfill_archive(series, lookup, path)
+    assert backfill_archive(series, lookup, path) == [date(2024, 2, 1)]
+    expected = series.rows().select("snapshot_date", "record_id")
+    assert_rows(spark.read.parquet(path).select(expected.columns), expected.collect())
 
 
 def test_the_history_shows_the_list_of_any_day(spark, series, tmp_path):

@@ -2,16 +2,17 @@
 
 import random
 from datetime import date, datetime
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollwatch import StoredTable
 from rollwatch.duckdb_sql import equivalent_sql
-from rollwatch.streaming import queries
-from rollwatch.streaming.sink import Batch
-from tests.comparing import assert_matches_sql, assert_rows, sql_rows
-from tests.odd_tables import NPIS, odd_tables, write_tables
+from rollwatch.sources.partitions import PartitionedTable
+from rollwatch.streaming import queries, retroactive
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, sql_rows, table_files
+from tests.faults import failing_at
+from tests.odd_tables import odd_tables, write_tables
 
 STREAMED_TABLES = {
     queries.stream_refresh_newest: ["feed_records"],
@@ -31,23 +32,19 @@ def delivery_of(rng, row) -> int:
     return rng.choice([1, 2] if "20240501" in name else [0, 1, 2])
 
 
-@pytest.fixture
-def stop_after_next_write(monkeypatch):
-    """Call it to make the next write succeed and the stream die before it does anything more."""
-    write = StoredTable._write
-
-    def write_and_stop(*arguments):
-        write(*arguments)
-        monkeypatch.undo()
-        raise ConnectionError("stopped for the test")
-
-    return lambda: monkeypatch.setattr(StoredTable, "_write", write_and_stop)
+def crash_after_each_write(run) -> int:
+    """Let a batch die after its first write, then after its second, until it has no further one."""
+    for write in count():
+        try:
+            with failing_at(write, [(PartitionedTable, "write_partition")], takes_effect=True):
+                run()
+            return write
+        except StreamingQueryException as error:
+            assert "stopped for the test" in str(error)
 
 
 @pytest.mark.parametrize("query", STREAMED_TABLES)
-def test_the_table_is_right_after_each_delivery_and_a_crash(
-    spark, tmp_path, stop_after_next_write, query
-):
+def test_the_table_is_right_after_each_delivery_and_a_crash_after_any_write(spark, tmp_path, query):
     rng, tables = random.Random(6), odd_tables()
     streamed = {
         name: [(delivery_of(rng, row), row) for row in tables.pop(name)]
@@ -60,14 +57,12 @@ def test_the_table_is_right_after_each_delivery_and_a_crash(
         }
         write_tables(tmp_path / "data", arrived, part=f"delivery-{delivery}")
         if delivery == 2:
-            stop_after_next_write()
-            with pytest.raises(StreamingQueryException, match="stopped for the test"):
-                query(spark, data_dir, state_dir)
+            assert crash_after_each_write(lambda: query(spark, data_dir, state_dir)) > 0
         assert_matches_sql(query(spark, data_dir, state_dir), equivalent_sql(query), data_dir)
     if query is queries.stream_download_quality:
         bad_lines = """SELECT line_id FROM checked_lines WHERE NOT fits
             UNION SELECT line_id FROM download_lines ANTI JOIN downloads USING (download_id)"""
-        quarantine = StoredTable(spark, f"{state_dir}/quarantine").read()
+        quarantine = spark.read.parquet(f"{state_dir}/quarantine")
         assert_rows(quarantine.select("line_id"), sql_rows(data_dir, bad_lines))
 
 
@@ -75,30 +70,47 @@ def test_the_table_is_right_after_each_delivery_and_a_crash(
     ("query", "names"),
     [
         (queries.stream_npi_watchlist, ["watchlist"]),
-        (queries.stream_retroactive_alerts, ["periods", "alerts", "roles"]),
+        (queries.stream_retroactive_alerts, ["periods", "alerts"]),
     ],
 )
-def test_a_batch_about_one_number_leaves_the_other_buckets_alone(spark, tmp_path, query, names):
-    data_dir, state_dir = write_tables(tmp_path / "data", odd_tables()), str(tmp_path / "state")
-    query(spark, data_dir, state_dir)
-    tables = [StoredTable(spark, f"{state_dir}/{name}") for name in names]
-    record = {"record_id": -1, "file_name": "feed_20250301.csv", "excldate": "20100101"}
-    claim = {"claim_id": -99, "service_date": date(2011, 1, 1), "received_at": datetime(2011, 2, 1)}
-    for arrived in (
-        {"feed_records": [{**record, "npi": NPIS[5]}]},
-        {"claims": [{**claim, "billing_npi": NPIS[5]}]},
-    ):
-        before = [set(table.folders()) for table in tables]
-        write_tables(tmp_path / "data", arrived, part="late")
-        assert_matches_sql(query(spark, data_dir, state_dir), equivalent_sql(query), data_dir)
-        for table, folders in zip(tables, before):
-            assert len(folders) > 8 and len(folders ^ set(table.folders())) <= 2
-    assert set(tables[0].folders()) == before[0]
-
-
-def test_a_table_refuses_a_stream_with_another_checkpoint(spark, tmp_path):
-    table, rows = StoredTable(spark, str(tmp_path)), spark.range(1)
-    table.replace(rows, notes=Batch(rows, "first", 3).notes())
-    assert [Batch(rows, "first", number).is_new_to(table) for number in (3, 4)] == [False, True]
-    with pytest.raises(RuntimeError, match="another checkpoint"):
-        Batch(rows, "second", 0).is_new_to(table)
+def test_a_batch_of_a_thousand_numbers_rewrites_no_other_rows(spark, tmp_path, query, names):
+    def records(day: str, numbers: list[str]) -> list[dict]:
+        shared = {"file_name": f"feed_{day}.csv", "excldate": "20100101"}
+        return [{**shared, "record_id": int(npi), "npi": npi} for npi in numbers]
+
+    # The numbers are made up for the test.
+    numbers = [str(9_000_000_000 + number) for number in range(3000)]
+    late, days = numbers[::3], [datetime(2020, 1, 1), datetime(2023, 1, 1)]
+    served = date(2019, 1, 1)
+    claims = [
+        {"claim_id": n, "billing_npi": npi, "service_date": served, "received_at": days[n % 2]}
+        for n, npi in enumerate(numbers)
+    ]
+    first = {"feed_records": records("20240101", numbers), "claims": claims}
+    data_dir, state = write_tables(tmp_path / "data", first), tmp_path / "state"
+    query(spark, data_dir, str(state))
+    before = table_files(state)
+    write_tables(tmp_path / "data", {"feed_records": records("20220101", late)}, part="late")
+    assert_matches_sql(query(spark, data_dir, str(state)), equivalent_sql(query), data_dir)
+    assert before < table_files(state)
+    for name in names:
+        written = spark.read.parquet(str(state / name)).where("batch_id = 1")
+        assert_rows(written.select("npi"), zip(late))
+
+
+def test_few_numbers_go_into_the_scan_and_many_are_joined(spark, tmp_path, monkeypatch):
+    spark.range(100).selectExpr("string(id) AS npi").write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    wanted = stored.where("npi LIKE '1%'")
+    for most, sign in [(11, "PushedFilters: [In(npi"), (10, "LeftSemi")]:
+        monkeypatch.setattr(retroactive, "_MOST_NUMBERS_IN_A_FILTER", most)
+        passed = retroactive.NumberFilter(wanted).apply(stored)
+        assert sign in plan_of(passed)
+        assert_rows(passed, wanted.collect())
+
+
+def test_the_tables_refuse_a_stream_with_another_checkpoint(spark, odd_dir, tmp_path):
+    (tmp_path / "stream_id").write_text("the id of an earlier stream")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        queries.stream_download_quality(spark, odd_dir, str(tmp_path))
+    assert not table_files(tmp_path)
