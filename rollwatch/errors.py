@@ -5,5 +5,9 @@ class SnapshotError(ValueError):
     """A snapshot cannot be found or used, so nothing was published from it."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job replaced a table while this one was writing, so nothing was committed."""
+
+
 class ConvergenceWarning(RuntimeWarning):
     """A model was still changing when its fit ran out of steps."""

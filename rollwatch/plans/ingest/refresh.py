@@ -1,6 +1,6 @@
 """The refresh: publish the newest landed snapshot as one clean, enriched table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +20,7 @@ from rollwatch.operators.joins import enrich
 from rollwatch.plans.authorities import authority_table
 from rollwatch.sources.landing import read_latest
 from rollwatch.sources.publishing import open_table, publish_table
+from rollwatch.sources.table_names import TableName
 from rollwatch.sources.text_csv import is_malformed_csv
 from rollwatch.sources.workspace import materialize
 
@@ -45,12 +46,18 @@ def clean_snapshot(
 
 
 def clean_records(
-    rows: DataFrame, lookup: DataFrame, date_columns: Sequence[str] = DATE_FIELDS
+    rows: DataFrame,
+    lookup: DataFrame,
+    date_columns: Sequence[str] = DATE_FIELDS,
+    keeping: Sequence[str] = (),
 ) -> DataFrame:
-    """``clean_snapshot`` for the rows of a ``SnapshotSeries``, which keep their ``record_id``."""
-    raw = rows.select("record_id", *FEED_FIELDS, "snapshot_date")
+    """``clean_snapshot`` for the rows of a ``SnapshotSeries``.
+
+    They keep their ``record_id``, and the other columns named in ``keeping``.
+    """
+    raw = rows.select("record_id", *FEED_FIELDS, *dict.fromkeys(["snapshot_date", *keeping]))
     cleaned = clean_snapshot(raw, F.col("snapshot_date"), lookup, date_columns=date_columns)
-    return cleaned.drop("snapshot_date")
+    return cleaned if "snapshot_date" in keeping else cleaned.drop("snapshot_date")
 
 
 def refresh(
@@ -64,7 +71,8 @@ def refresh(
     exact: bool = False,
     table: str | None = None,
     location: str | None = None,
-    format: str = "parquet",
+    format: str | None = None,
+    min_percent: int = 0,
 ) -> DataFrame:
     """Clean the newest snapshot under ``prefix`` and, if ``table`` is given, publish it there.
 
@@ -74,21 +82,38 @@ def refresh(
 
     Raises ``SnapshotError``, leaving the table as it was, if no snapshot exists, a name
     under the prefix has no date, or the newest snapshot is empty, has a malformed record,
-    has unusable column names or lacks the key or a date column.
+    has unusable column names or lacks the key or a date column. It does so too if the new list
+    has fewer than ``min_percent`` of the published rows: a transfer that broke at the end of a
+    record looks complete otherwise. Any other error also leaves the table as it was.
     """
     raw, snapshot_date = read_latest(spark, landing, prefix, exact)
     lookup = authority_table(spark) if lookup is None else lookup
-    rows = clean_snapshot(raw, snapshot_date, lookup, key, date_columns)
-    if table is None:
-        return rows
+    snapshot = f"The {prefix} snapshot of {snapshot_date}"
     try:
-        publish_table(rows, table, format, location)
+        rows = clean_snapshot(raw, snapshot_date, lookup, key, date_columns)
+        if table is None:
+            return rows
+        audit = _size_audit(snapshot, min_percent, table, location) if min_percent else None
+        publish_table(rows, table, format, location, audit)
     except (Py4JJavaError, PySparkException) as error:
         if is_malformed_csv(error):
-            message = f"The {prefix} snapshot of {snapshot_date} has a malformed record"
-            raise SnapshotError(message) from error
+            raise SnapshotError(f"{snapshot} has a malformed record") from error
         raise
-    return open_table(spark, table, location)
+    return spark.table(TableName(spark, table).identifier)
+
+
+def _size_audit(
+    snapshot: str, min_percent: int, table: str, location: str | None
+) -> Callable[[DataFrame], None]:
+    def audit(rows: DataFrame) -> None:
+        try:
+            published = open_table(rows.sparkSession, table, location).count()
+        except FileNotFoundError:
+            return
+        if 100 * (count := rows.count()) < min_percent * published:
+            raise SnapshotError(f"{snapshot} has only {count} rows, and the table {published}")
+
+    return audit
 
 
 def waived_exclusions(published: DataFrame) -> DataFrame:
@@ -109,13 +134,13 @@ def waived_exclusions(published: DataFrame) -> DataFrame:
 
 
 def reenrich(
-    lookup: DataFrame, table: str, location: str | None = None, format: str = "parquet"
+    lookup: DataFrame, table: str, location: str | None = None, format: str | None = None
 ) -> DataFrame:
     """Bring a published list up to a new lookup without reading its snapshot again.
 
-    Both lookups must have unique keys. Feed columns and stamp stay as they are. Returns
-    the old rows whose legal basis was 'gained', 'lost' or 'reworded' (``change_kind``),
-    with ``old_description`` and ``new_description``.
+    Both lookups must have unique keys. Feed columns and stamp stay as they are, and so does the
+    format unless another is given. Returns the old rows whose legal basis was 'gained', 'lost'
+    or 'reworded' (``change_kind``), with ``old_description`` and ``new_description``.
     """
     published = open_table(lookup.sparkSession, table, location)
     old_basis = F.when(F.col("ssa_num").isNotNull(), F.struct(*AUTHORITY_FIELDS))

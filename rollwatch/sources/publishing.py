@@ -1,58 +1,80 @@
-"""Published tables: catalog names that move to new rows only once those are complete.
+"""Published tables: catalog names that show new rows only once those are complete and committed.
 
-A name has one to three parts (catalog, schema, table). Its rows are a ``StoredTable``, so a
-session with a fresh catalog, as Spark has without a metastore, can find them again.
+Publishing writes the rows to a new folder, audits them, moves the name there, and records the
+folder last. That record is the one commit point. If anything fails up to and including it, the
+name is moved back, and after it nothing raises. A catalog that disagrees with the record, because
+it is fresh or because a job was killed, is corrected by ``open_table``.
 """
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from rollwatch.functions.text import quoted
-from rollwatch.sources.files import FileSystem, literal_path, unique_name
-from rollwatch.sources.tables import StoredTable
+from rollwatch.sources.table_names import Entry, TableName, only_logged
+from rollwatch.sources.tables import StoredTable, Version
 
 _FILE_FORMATS = ("parquet", "orc")
 _TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 FORMATS = (*_FILE_FORMATS, *_TRANSACTIONAL_FORMATS)
-_DESCRIPTION = "Published by rollwatch"
 
 
 def publish_table(
-    frame: DataFrame, name: str, format: str = "parquet", location: str | None = None
+    frame: DataFrame,
+    name: str,
+    format: str | None = None,
+    location: str | None = None,
+    audit: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Create the table ``name`` or replace all its rows; a failure leaves the old ones.
+    """Create the table ``name`` or replace all its rows. If this raises, the old rows stay.
 
     A missing schema is created. A table or view that another job made is taken over, and its
     files are never deleted. ``location`` is where the rows go, by default under the warehouse.
-    Delta and Iceberg replace rows safely by themselves and need their packages on the cluster.
+    ``format`` defaults to the one that the table has, or else Parquet. ``audit`` is shown the new
+    rows before any reader is, and refuses them by raising.
+
+    Of two jobs that publish at once, the second to finish gets a ``ConcurrentWriteError``. Delta
+    and Iceberg replace rows safely by themselves and need their packages on the cluster.
     """
-    spark, table = frame.sparkSession, _identifier(name)
-    if format not in FORMATS:
-        raise ValueError(f"A {format} table cannot be replaced safely")
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).isTemporary:
-        raise ValueError(f"{name} is a temporary view, which would hide the published table")
-    _ensure_schema(spark, name)
+    spark, table = frame.sparkSession, TableName(frame.sparkSession, name)
+    format = _checked_format(format, table.entry(), location or _in_warehouse(table), spark)
+    table.ensure_schema()
     if format in _TRANSACTIONAL_FORMATS:
+        if audit:
+            audit(frame)
         options = {"path": location} if location else {}
-        frame.write.saveAsTable(table, format=format, mode="overwrite", **options)
+        frame.write.saveAsTable(table.identifier, format=format, mode="overwrite", **options)
         return
-    stored = StoredTable(spark, location or table_location(spark, name), format)
-    stored.replace(frame, notes={"format": format})
-    _attach(spark, name, stored, frame.schema)
+
+    stored = StoredTable(spark, location or table_location(spark, name))
+    version = stored.stage(frame, format=format)
+    if audit:
+        try:
+            audit(stored.read(version))
+        except Exception:
+            stored.abandon(version)
+            raise
+    with _showing(table, table.entry(), stored, version):
+        stored.commit(version)
+    # A reader that came just before the commit has taken the move for that of a killed job.
+    with only_logged(f"{name} was published, but its catalog entry could not be confirmed"):
+        _follow(table, stored)
 
 
 def open_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
     """The table ``name`` as it was last published, by whichever process.
 
-    If this session's catalog lacks it or still names an earlier version, it is entered first.
+    If this session's catalog lacks it or shows another of its versions, the entry is corrected
+    first. A table that another job has put under the name is left alone and returned. Raises
+    ``FileNotFoundError`` if there is neither.
     """
-    table = _identifier(name)
-    stored = StoredTable(spark, location or _in_warehouse(spark, name))
-    if not spark.catalog.tableExists(table) or _names_earlier_version(table, stored):
-        schema = stored.read([]).schema
-        _ensure_schema(spark, name)
-        _attach(spark, name, stored, schema)
-    return spark.table(table)
+    table = TableName(spark, name)
+    _follow(table, StoredTable(spark, location or _in_warehouse(table)))
+    table.undo_broken_swap()
+    if not table.exists:
+        raise FileNotFoundError(f"{name} has never been published")
+    return spark.table(table.identifier)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -61,77 +83,46 @@ def table_location(spark: SparkSession, name: str) -> str:
     is_default = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
     if is_default and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Give a location, or set spark.sql.warehouse.dir to a shared folder")
-    return _in_warehouse(spark, name)
+    return _in_warehouse(TableName(spark, name))
 
 
-def _in_warehouse(spark: SparkSession, name: str) -> str:
-    return f"{_warehouse(spark)}/published.tables/{'.'.join(_full_name(spark, name)).lower()}"
+def _in_warehouse(table: TableName) -> str:
+    return f"{_warehouse(table.spark)}/published.tables/{'.'.join(table.parts).lower()}"
 
 
 def _warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def _full_name(spark: SparkSession, name: str) -> list[str]:
-    parts = name.split(".")
-    if len(parts) > 3 or not all(parts):
-        raise ValueError(f"{name!r} is no table name of one to three parts")
-    current = [spark.catalog.currentCatalog(), spark.catalog.currentDatabase()]
-    return current[: 3 - len(parts)] + parts
-
-
-def _identifier(name: str) -> str:
-    return ".".join(map(quoted, name.split(".")))
-
-
-def _ensure_schema(spark: SparkSession, name: str) -> None:
-    schema = ".".join(map(quoted, _full_name(spark, name)[:2]))
-    if not spark.catalog.databaseExists(schema):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-
-
-def _details(spark: SparkSession, table: str) -> dict[str, str]:
-    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-
-
-def _names_earlier_version(table: str, stored: StoredTable) -> bool:
-    location = stored.exists and _details(stored.spark, table).get("Location")
-    if not location:
-        return False
-    folder = f"{stored.path}/{location.rpartition('/')[-1]}"
-    return folder not in stored.folders() and FileSystem(stored.spark, folder).exists(folder)
-
-
-def _attach(spark: SparkSession, name: str, stored: StoredTable, schema: StructType) -> None:
-    """Point ``name`` at the stored rows: in one step, unless its columns or format change."""
-    table, format, (folder,) = _identifier(name), stored.notes["format"], stored.folders()
-
-    def create(identifier: str) -> None:
-        spark.catalog.createTable(identifier, literal_path(folder), format, schema, _DESCRIPTION)
-
-    if not spark.catalog.tableExists(table):
-        create(table)
-        return
-    details = _details(spark, table)
-    is_flat = details.keys().isdisjoint(["# Partition Information", "Num Buckets"])
-    has_same_columns = spark.table(table).schema.simpleString() == schema.simpleString()
-    if details.get("Provider", "").lower() == format and is_flat and has_same_columns:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": literal_path(folder)})
-        return
-    successor, predecessor = unique_name(f"{name}_next"), unique_name(f"{name}_replaced")
-    kind = "VIEW" if details["Type"] == "VIEW" else "TABLE"
-    create(_identifier(successor))
-    _rename(spark, kind, name, predecessor)
-    try:
-        _rename(spark, "TABLE", successor, name)
-    except BaseException:
-        _rename(spark, kind, predecessor, name)
-        raise
-    # Dropping any other table could delete its files.
-    if details["Type"] == "EXTERNAL" and details.get("Comment") == _DESCRIPTION:
-        spark.sql(f"DROP TABLE {_identifier(predecessor)}")
-
-
-def _rename(spark: SparkSession, kind: str, name: str, new_name: str) -> None:
-    without_catalog = ".".join(new_name.split(".")[-2:])
-    spark.sql(f"ALTER {kind} {_identifier(name)} RENAME TO {_identifier(without_catalog)}")
+def _checked_format(asked: str | None, entry: Entry | None, path: str, spark: SparkSession) -> str:
+    if asked is not None:
+        if asked not in FORMATS:
+            raise ValueError(f"A {asked} table cannot be replaced safely")
+        return asked
+    stored = StoredTable(spark, path)
+    if entry and entry.format in FORMATS and not stored.has_folder(entry.folder_name):
+        return entry.format
+    return version.format if (version := stored.current) else _FILE_FORMATS[0]
+
+
+def _showing(
+    table: TableName, entry: Entry | None, stored: StoredTable, version: Version
+) -> AbstractContextManager:
+    is_foreign = entry is not None and not stored.has_folder(entry.folder_name)
+    schema = stored.read(version).schema
+    return table.moved_to(version.folder, version.format, schema, entry, keep_old=is_foreign)
+
+
+def _follow(table: TableName, stored: StoredTable) -> None:
+    """Bring the name to the committed version, and again if another was committed meanwhile."""
+    shown = None
+    while (version := stored.current) != shown:
+        entry, shown = table.entry(), version
+        if entry is None:
+            table.ensure_schema()
+        elif entry.folder_name == basename(version.folder):
+            continue
+        elif not stored.has_folder(entry.folder_name):
+            return
+        with _showing(table, entry, stored, version):
+            pass

@@ -1,123 +1,123 @@
-"""Result tables that readers never see half written.
+"""Tables that are replaced as a whole, and that readers never see half written.
 
-Overwriting Parquet in place drops the old rows before the new ones exist. Here every
-write goes to a new folder, and only then does a small numbered pointer file name the
-folders that make up the table. A write that fails changes nothing, a reader keeps the
-version it opened, and earlier versions stay. Each table is meant to have one writer.
+Overwriting Parquet in place drops the old rows before the new ones exist. Here every write goes to
+a new folder of plain files, and only then does a small numbered pointer name that folder. A write
+that fails changes nothing, a reader keeps the folder that it opened, and earlier folders stay.
 """
 
 import json
-from collections.abc import Iterable, Mapping
-from typing import Any
+from collections.abc import Mapping
+from posixpath import basename
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollwatch.errors import ConcurrentWriteError
 from rollwatch.sources.files import FileSystem, literal_path, unique_name
 
-_PART = "table-part"
-_WHOLE = ""
-
 Notes = Mapping[str, Any]
-Folders = dict[str, list[str]]
 
 
-class StoredTable:
-    """A table of files at ``path`` that changes in all-or-nothing steps.
+class Version(NamedTuple):
+    """A complete folder of rows, with what its writer noted about them."""
+
+    number: int
+    folder: str
+    format: str
+    notes: Notes
 
-    A ``part`` expression (a date or a number) divides the rows into parts that can be read
-    or replaced alone. ``notes`` are saved in the same step as the rows, so a job can record
-    how far it got.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, format: str = "parquet"):
+class StoredTable:
+    """The table at ``path``. ``notes`` change in the same step as its rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._format = format
         self._files = FileSystem(spark, path)
         self.path = self._files.absolute(path)
-        self._version = 0
-        self._pointer: dict[str, Any] = {"schema": None, "folders": {}, "notes": {}}
+        self._last_seen: Version | None = None
+        self._schemas: dict[str, StructType] = {}
+
+    @property
+    def current(self) -> Version | None:
+        """The last version that was committed, by whichever process."""
+        # Versions are numbered without gaps, so doubling strides find the last without a listing.
+        seen = newest = self._last_seen.number if self._last_seen else 0
+        stride = 1
+        while stride:
+            if self._files.exists(self._pointer_path(newest + stride)):
+                newest, stride = newest + stride, 2 * stride
+            else:
+                stride //= 2
+        if newest > seen:
+            self._last_seen = self._committed(newest)
+        return self._last_seen
 
     @property
     def exists(self) -> bool:
         """Whether any write has succeeded."""
-        return self._current()["schema"] is not None
+        return self.current is not None
 
     @property
     def notes(self) -> Notes:
         """What the last write recorded."""
-        return self._current()["notes"]
-
-    def folders(self, parts: Iterable[object] | None = None) -> list[str]:
-        """The folders that hold the table now, or only the given parts of it."""
-        by_part = self._current()["folders"]
-        chosen = by_part if parts is None else {str(part) for part in parts}
-        return [f"{self.path}/{folder}" for part in chosen for folder in by_part.get(part, ())]
-
-    def read(self, parts: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, or only those of the given parts."""
-        schema = self._current()["schema"]
-        if schema is None:
+        return version.notes if (version := self.current) else {}
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The current rows, or those of a staged ``version``."""
+        if not (version := version or self.current):
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        return reader.load(list(map(literal_path, self.folders(parts))), self._format)
+        schema = self._schemas.get(version.folder)
+        return self.spark.read.load(literal_path(version.folder), version.format, schema)
 
-    def replace(
-        self, rows: DataFrame, part: Column | None = None, notes: Notes | None = None
-    ) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, part, {}, notes)
-
-    def append(
-        self, rows: DataFrame, part: Column | None = None, notes: Notes | None = None
-    ) -> None:
-        """Add ``rows`` without rewriting any others."""
-        self._write(rows, part, self._current()["folders"], notes)
-
-    def replace_parts(
-        self, rows: DataFrame, part: Column, parts: Iterable[object], notes: Notes | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the given parts; all other parts stay as they are."""
-        replaced = {str(name) for name in parts}
-        current = self._current()["folders"]
-        kept = {name: folders for name, folders in current.items() if name not in replaced}
-        self._write(rows, part, kept, notes)
-
-    def _write(
-        self, rows: DataFrame, part: Column | None, kept: Folders, notes: Notes | None
-    ) -> None:
-        self._current()
-        target = self._pointer_path(self._version + 1)
-        folders = dict(kept)
-        for name, folder in self._write_rows(rows, part).items():
-            folders[name] = [*folders.get(name, ()), folder]
-        pointer = {"schema": rows.schema.jsonValue(), "folders": folders, "notes": notes or {}}
-        with self._files.staging(self.path) as staged:
-            self._files.write_text(staged, json.dumps(pointer))
-            self._files.move(staged, target)
-
-    def _write_rows(self, rows: DataFrame, part: Column | None) -> dict[str, str]:
-        folder = unique_name("rows")
-        path = f"{self.path}/{folder}"
-        if part is None:
-            rows.write.save(path, self._format)
-            return {_WHOLE: folder}
-        rows.withColumn(_PART, part).write.partitionBy(_PART).save(path, self._format)
-        written = self._files.names(path, f"{_PART}=")
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
-
-    def _current(self) -> dict[str, Any]:
-        # Versions are numbered without gaps, so doubling strides find the last without a listing.
-        newest, stride = self._version, 1
-        while stride:
-            if self._files.exists(self._pointer_path(newest + stride)):
-                newest, stride = newest + stride, 2 * stride
-            else:
-                stride //= 2
-        if newest > self._version:
-            self._pointer = json.loads("".join(self._files.lines(self._pointer_path(newest))))
-            self._version = newest
-        return self._pointer
+    def has_folder(self, name: str) -> bool:
+        """Whether a folder of that name was written for this table, committed or not."""
+        return name.startswith("rows_") and self._files.exists(f"{self.path}/{name}")
 
-    def _pointer_path(self, version: int) -> str:
-        return f"{self.path}/versions/v{version:09d}.json"
+    def replace(self, rows: DataFrame, notes: Notes | None = None, format: str = "parquet") -> None:
+        """Make ``rows`` the whole table."""
+        self.commit(self.stage(rows, notes, format))
+
+    def stage(
+        self, rows: DataFrame, notes: Notes | None = None, format: str = "parquet"
+    ) -> Version:
+        """Write the version that is to follow the current one. No reader sees it yet."""
+        number = current.number + 1 if (current := self.current) else 1
+        folder = f"{self.path}/{unique_name('rows')}"
+        try:
+            rows.write.save(folder, format)
+        except Exception:
+            self._files.remove_own(folder)
+            raise
+        self._schemas[folder] = rows.schema
+        return Version(number, folder, format, notes or {})
+
+    def abandon(self, staged: Version) -> None:
+        """Remove a version that this run has staged and that nothing refers to."""
+        self._files.remove_own(staged.folder)
+
+    def commit(self, staged: Version) -> None:
+        """Make a staged version current. If this raises, the version is not current.
+
+        Raises ``ConcurrentWriteError`` if another one was committed since its staging began.
+        """
+        folder, target = basename(staged.folder), self._pointer_path(staged.number)
+        pointer = {"folder": folder, "format": staged.format, "notes": staged.notes}
+        try:
+            with self._files.staging(self.path) as draft:
+                self._files.write_text(draft, json.dumps(pointer))
+                self._files.move(draft, target)
+        except Exception as error:
+            # A rename can take effect although its answer is lost.
+            if not self._files.exists(target):
+                raise
+            if self._committed(staged.number).folder != staged.folder:
+                raise ConcurrentWriteError(f"Another job has replaced {self.path}") from error
+
+    def _committed(self, number: int) -> Version:
+        pointer = json.loads("".join(self._files.lines(self._pointer_path(number))))
+        folder = f"{self.path}/{pointer['folder']}"
+        return Version(number, folder, pointer["format"], pointer["notes"])
+
+    def _pointer_path(self, number: int) -> str:
+        return f"{self.path}/versions/v{number:09d}.json"

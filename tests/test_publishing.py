@@ -1,16 +1,17 @@
 """Publishing under catalog names, also where another job got there first."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from rollwatch import StoredTable, open_table, publish_table
-from rollwatch.sources import publishing
+from rollwatch import ConcurrentWriteError, StoredTable, open_table, publish_table
 from rollwatch.sources.files import unique_name
 from rollwatch.sources.publishing import table_location
 from tests.comparing import assert_rows
+from tests.faults import PUBLISHING_STEPS, failing_at
 
 FOREIGN_TABLES = {
     "managed": "CREATE TABLE {name} USING orc AS SELECT 7L AS id",
@@ -28,19 +29,117 @@ def test_publishing_replaces_rows_and_columns_under_one_name(spark):
     assert [table.name for table in spark.catalog.listTables(pattern="republ*")] == ["republished"]
 
 
-def test_a_swap_that_fails_puts_the_old_table_back(spark, monkeypatch):
-    spark.range(7, 8).write.saveAsTable("contested")
-    rename = publishing._rename
-
-    def unreliable(session, kind, name, new_name):
-        if "_next_" in name:
-            raise ConnectionError("stopped for the test")
-        rename(session, kind, name, new_name)
-
-    monkeypatch.setattr(publishing, "_rename", unreliable)
-    with pytest.raises(ConnectionError):
-        publish_table(spark.range(1), "contested", "orc")
-    assert_rows(spark.table("contested"), [(7,)])
+def assert_everyone_reads(spark, name: str, location: str, rows: list[tuple]) -> None:
+    """By name, through ``open_table``, in another session, and with a catalog that lacks it."""
+    assert_rows(spark.table(name).select("id"), rows)
+    assert_rows(open_table(spark, name, location).select("id"), rows)
+    assert_rows(spark.newSession().table(name).select("id"), rows)
+    if StoredTable(spark, location).exists:
+        assert_rows(open_table(spark, unique_name("unknown"), location).select("id"), rows)
+
+
+@pytest.mark.parametrize("takes_effect", [False, True])
+@pytest.mark.parametrize("start", ["same_columns", "other_columns", "managed", "external", "view"])
+def test_whichever_step_fails_readers_see_what_the_caller_was_told(
+    spark, tmp_path, start, takes_effect
+):
+    name, location = unique_name(start), str(tmp_path / "the list [1]")
+    if start in FOREIGN_TABLES:
+        spark.sql(FOREIGN_TABLES[start].format(name=name, folder=tmp_path / "foreign"))
+    else:
+        publish_table(spark.sql("SELECT 7L AS id, 1 AS Type"), name, "orc", location)
+    new = spark.range(2).selectExpr("id", "1 AS other" if start == "other_columns" else "1 AS Type")
+    for step in count():
+        try:
+            with failing_at(step, PUBLISHING_STEPS, takes_effect):
+                publish_table(new, name, location=location)
+            break
+        except ConnectionError:
+            assert_everyone_reads(spark, name, location, [(7,)])
+            assert [table.name for table in spark.catalog.listTables(pattern=f"{name}*")] == [name]
+    assert step >= 2
+    assert_everyone_reads(spark, name, location, [(0,), (1,)])
+
+
+def test_a_first_publish_that_cannot_commit_leaves_no_table(spark, tmp_path):
+    name = unique_name("stillborn")
+    with failing_at(2, PUBLISHING_STEPS), pytest.raises(ConnectionError):
+        publish_table(spark.range(1), name, location=str(tmp_path))
+    assert not spark.catalog.tableExists(name)
+    with pytest.raises(FileNotFoundError):
+        open_table(spark, name, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("start", "step"),
+    [("same_columns", 1), ("other_columns", 2), ("other_columns", 3), ("managed", 2)],
+)
+def test_opening_undoes_what_a_killed_job_left(spark, tmp_path, start, step):
+    name, location = unique_name(start), str(tmp_path)
+    if start in FOREIGN_TABLES:
+        spark.sql(FOREIGN_TABLES[start].format(name=name))
+    else:
+        publish_table(spark.range(7, 8), name, location=location)
+    new = spark.range(2) if start == "same_columns" else spark.range(2).selectExpr("id", "1 AS b")
+    with failing_at(step, PUBLISHING_STEPS, for_good=True), pytest.raises(ConnectionError):
+        publish_table(new, name, location=location)
+    assert_rows(open_table(spark, name, location), [(7,)])
+    assert_everyone_reads(spark, name, location, [(7,)])
+    publish_table(new, name, location=location)
+    assert_everyone_reads(spark, name, location, [(0,), (1,)])
+
+
+def test_a_reader_just_before_the_commit_gets_the_old_rows_and_spoils_nothing(
+    spark, tmp_path, monkeypatch
+):
+    name, location, commit = unique_name("watched"), str(tmp_path), StoredTable.commit
+    publish_table(spark.range(7, 8), name, location=location)
+
+    def read_and_commit(stored, version):
+        assert_rows(open_table(spark, name, location), [(7,)])
+        commit(stored, version)
+
+    monkeypatch.setattr(StoredTable, "commit", read_and_commit)
+    publish_table(spark.range(1), name, location=location)
+    assert_everyone_reads(spark, name, location, [(0,)])
+
+
+def test_a_job_that_is_overtaken_fails_and_leaves_the_winners_rows(spark, tmp_path):
+    name, location = unique_name("contested"), str(tmp_path)
+
+    def overtake(_):
+        publish_table(spark.range(7, 8), name, location=location)
+
+    with pytest.raises(ConcurrentWriteError):
+        publish_table(spark.range(3), name, location=location, audit=overtake)
+    assert_everyone_reads(spark, name, location, [(7,)])
+
+
+def test_an_audit_sees_the_new_rows_first_and_can_refuse_them(spark, tmp_path):
+    name, location = unique_name("audited"), str(tmp_path)
+    publish_table(spark.range(7, 8), name, location=location)
+
+    def audit(rows):
+        raise ValueError(f"{rows.count()} rows beside {spark.table(name).count()}")
+
+    with pytest.raises(ValueError, match="3 rows beside 1"):
+        publish_table(spark.range(3), name, location=location, audit=audit)
+    assert_everyone_reads(spark, name, location, [(7,)])
+    assert len(list(tmp_path.glob("rows_*"))) == 1
+
+
+def test_a_managed_table_becomes_external_and_survives_a_change_of_columns(spark):
+    name = unique_name("managed")
+    spark.sql(FOREIGN_TABLES["managed"].format(name=name))
+    publish_table(spark.range(1), name)
+    reader = spark.table(name)
+    publish_table(spark.range(5, 6).selectExpr("id", "'x' AS more"), name)
+    assert_rows(reader, [(0,)])
+    assert_rows(spark.table(name), [(5, "x")])
+    assert all(file.endswith(".orc") for file in spark.table(name).inputFiles())
+    own, inherited = sorted(spark.catalog.listTables(pattern=f"{name}*"))
+    assert (own.name, own.tableType) == (name, "EXTERNAL")
+    assert_rows(spark.table(inherited.name), [(7,)])
 
 
 @pytest.mark.parametrize("kind", FOREIGN_TABLES)
@@ -73,7 +172,7 @@ def test_a_fresh_catalog_finds_the_table_and_its_format(spark):
 def test_a_reader_sees_what_a_job_with_another_catalog_has_published(spark, tmp_path, format):
     name, location = unique_name("followed"), str(tmp_path / "the list")
     publish_table(spark.range(1), name, "orc", location)
-    StoredTable(spark, location, format).replace(spark.range(5, 6), notes={"format": format})
+    StoredTable(spark, location).replace(spark.range(5, 6), format=format)
     assert_rows(open_table(spark, name, location), [(5,)])
 
 

@@ -1,14 +1,17 @@
 """The refresh from landed files to the published table. All feed rows are made up."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from rollwatch import SnapshotError, StoredTable, authority_table, refresh
+from rollwatch import SnapshotError, StoredTable, authority_table, open_table, refresh
 from rollwatch.feed import TRUE_DATE_FIELDS
 from rollwatch.plans.ingest.refresh import reenrich
 from rollwatch.sources.files import unique_name
 from tests.comparing import assert_rows, plan_of, rows_of
+from tests.faults import PUBLISHING_STEPS, failing_at
 
 HEADER = "Record ID,Party Name,DOB,EXCLTYPE,EXCLDATE,REINDATE,WAIVERDATE,WVRSTATE\n"
 FEED = HEADER + (
@@ -60,6 +63,19 @@ def test_feed_rows_are_neither_shuffled_nor_passed_through_python(spark, landing
     assert "Python" not in plan
 
 
+def test_a_frequent_code_is_spread_over_tasks_if_the_lookup_cannot_be_broadcast(spark, landing):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    crowd = "".join(f"{number},,,1128a1,,,,\n" for number in range(6000))
+    (landing / "feed_20240301.csv").write_text(FEED + crowd)
+    rows = refresh(session, str(landing), "feed")
+    assert "Broadcast" not in plan_of(rows)
+    assert_rows(rows, refresh(spark, str(landing), "feed").collect())
+    per_task = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
+    assert len(per_task) > 5 and max(per_task.values()) < 6000 / 3
+
+
 def test_the_waiver_state_can_stay_text(spark, landing):
     rows = refresh(spark, str(landing), "feed", date_columns=TRUE_DATE_FIELDS)
     assert_rows(rows.select("wvrstate").distinct(), [("",), ("TX",)])
@@ -90,6 +106,35 @@ def test_bad_snapshots_leave_the_table_as_it_was(spark, landing):
     assert rows_of(spark.table(table)) == before
 
 
+@pytest.mark.parametrize(("extra_column", "n_steps"), [("", 3), (",More", 5)])
+def test_a_refresh_whose_catalog_or_commit_fails_shows_nobody_its_rows(
+    spark, landing, tmp_path, extra_column, n_steps
+):
+    table, location = unique_name("list"), str(tmp_path / "list")
+    target = {"table": table, "location": location}
+    before = rows_of(refresh(spark, str(landing), "feed", **target))
+    lines = [HEADER.strip(), "008,New,,1156,,,,"]
+    (landing / "feed_20240301.csv").write_text("".join(f"{each}{extra_column}\n" for each in lines))
+    for step in range(n_steps):
+        with failing_at(step, PUBLISHING_STEPS), pytest.raises(ConnectionError):
+            refresh(spark, str(landing), "feed", **target)
+        assert rows_of(spark.table(table)) == before
+        assert rows_of(open_table(spark.newSession(), table, location)) == before
+    assert_rows(refresh(spark, str(landing), "feed", **target).select("ssa_num"), [("1156",)])
+
+
+def test_a_list_that_has_shrunk_too_much_is_refused(spark, landing):
+    target = {"table": unique_name("list"), "min_percent": 80}
+    lines = FEED.splitlines(keepends=True)
+    assert refresh(spark, str(landing), "feed", **target).count() == 7
+    (landing / "feed_20240301.csv").write_text("".join(lines[:6]))
+    with pytest.raises(SnapshotError, match="only 5 rows, and the table 7"):
+        refresh(spark, str(landing), "feed", **target)
+    assert spark.table(target["table"]).count() == 7
+    (landing / "feed_20240301.csv").write_text("".join(lines[:7]))
+    assert refresh(spark, str(landing), "feed", **target).count() == 6
+
+
 @pytest.mark.parametrize("name", ["feed_notes.txt", "feed_20240230.csv"])
 def test_an_undated_name_under_the_prefix_stops_the_refresh(spark, landing, name):
     (landing / name).write_text(FEED)
@@ -121,3 +166,18 @@ def test_reenriching_equals_a_refresh_under_the_new_lookup(spark, landing):
         [("001", "reworded"), ("002", "lost"), ("003", "lost"), ("005", "gained")],
     )
     assert_rows(spark.table(table), refresh(spark, str(landing), "feed", lookup).collect())
+
+
+def test_reenriching_and_refreshing_keep_the_format_unless_told_otherwise(spark, landing):
+    def formats() -> set[str]:
+        return {file.rpartition(".")[2] for file in open_table(spark, table).inputFiles()}
+
+    table, lookup = unique_name("list"), authority_table(spark)
+    refresh(spark, str(landing), "feed", table=table, format="orc")
+    reenrich(lookup, table)
+    assert formats() == {"orc"}
+    spark.sql(f"DROP TABLE {table}")
+    refresh(spark, str(landing), "feed", table=table)
+    assert formats() == {"orc"}
+    reenrich(lookup, table, format="parquet")
+    assert formats() == {"parquet"}

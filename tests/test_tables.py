@@ -1,14 +1,14 @@
-"""Stored tables and the shared folder."""
+"""Stored tables, partitioned tables and the shared folder."""
 
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from rollwatch import StoredTable
+from rollwatch import ConcurrentWriteError, StoredTable
 from rollwatch.sources.files import FileSystem
+from rollwatch.sources.partitions import PartitionedTable
 from rollwatch.sources.workspace import materialize, scratch_path
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, table_files
 
 
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):
@@ -21,25 +21,44 @@ def test_a_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):
     reopened = StoredTable(spark, str(tmp_path))
     assert reopened.notes == {"step": 1}
     assert_rows(reopened.read(), [(0,), (1,)])
+    assert len(list(tmp_path.glob("rows_*"))) == 1
 
 
-def test_parts_change_alone_and_readers_keep_their_version(spark, tmp_path):
-    table, part = StoredTable(spark, str(tmp_path / "a [b]")), F.col("id") % 3
-    table.append(spark.range(3), part)
-    first_version, untouched = table.read(), table.folders([0])
-    table.append(spark.range(4, 5), part)
-    assert_rows(table.read([1, 7]), [(1,), (4,)])
-    table.replace_parts(spark.range(7, 8), part, [1, 2])
-    assert_rows(table.read(), [(0,), (7,)])
-    assert_rows(table.read([2]), [])
-    assert table.folders([0]) == untouched
-    assert_rows(first_version, [(0,), (1,), (2,)])
+def test_a_reader_keeps_its_version_and_a_late_writer_is_refused(spark, tmp_path):
+    table, rival = (StoredTable(spark, str(tmp_path / "a [b]")) for _ in range(2))
+    table.replace(spark.range(1))
+    first_version, late = table.read(), rival.stage(spark.range(9))
+    table.replace(spark.range(4, 5))
+    with pytest.raises(ConcurrentWriteError):
+        rival.commit(late)
+    assert_rows(rival.read(), [(4,)])
+    assert_rows(first_version, [(0,)])
+
+
+def test_partitions_change_alone_and_plain_spark_reads_them(spark, tmp_path):
+    def rows(*ids: int):
+        return spark.range(9).where(f"id IN {(*ids, -1)}").selectExpr("id", "'a/' || id % 3 AS p")
+
+    table = PartitionedTable(spark, str(tmp_path / "parts"), "p")
+    assert table.read("id bigint").isEmpty()
+    table.write_partitions(rows(0, 1, 2, 4))
+    before = table_files(table.path)
+    with pytest.raises(Exception, match="cut"):
+        table.write_partitions(rows(3, 7).where("if(id = 7, raise_error('cut'), true)"))
+    assert table_files(table.path) == before
+    table.write_partitions(rows(7))
+    table.set_aside(["a/2", "never written"])
+    assert_rows(spark.read.parquet(table.path), [(0, "a/0"), (7, "a/1")])
+    assert spark.read.parquet(table.path, recursiveFileLookup=True).count() == 2
+    assert sorted(table.partitions()) == [("a/0",), ("a/1",)]
+    assert len(before & table_files(table.path)) == 1
+    assert all(any(tmp_path.rglob(file.name)) for file in before)
 
 
 def test_a_table_opens_at_its_last_version(spark, tmp_path):
     writer, reader = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
     for step in range(6):
-        writer.append(spark.range(0), notes={"step": step})
+        writer.replace(spark.range(0), notes={"step": step})
         assert StoredTable(spark, str(tmp_path)).notes == {"step": step}
     assert reader.notes == {"step": 5}
 
