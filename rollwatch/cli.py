@@ -16,18 +16,21 @@ from rollwatch.plans.authorities import authority_table, load_authorities
 from rollwatch.plans.history.change_files import export_changes
 from rollwatch.plans.history.versions import lists_as_of, update_history
 from rollwatch.plans.ingest.archive import backfill_archive
-from rollwatch.plans.ingest.downloads import land_downloads, load_lines
+from rollwatch.plans.ingest.downloads import land_downloads
 from rollwatch.plans.ingest.feed_archive import archive_downloads
-from rollwatch.plans.ingest.records import landed_records
+from rollwatch.plans.ingest.quarantine import load_lines, recover_records
+from rollwatch.plans.ingest.records import landed_headers, landed_records
 from rollwatch.plans.ingest.refresh import reenrich, refresh
 from rollwatch.plans.ingest.regional import consolidate_lists, refresh_feeds
 from rollwatch.plans.ingest.register import merge_into_register
+from rollwatch.plans.ingest.retention import KEEP_DAYS, expire_snapshots
 from rollwatch.plans.sketches.estimates import update_party_sketches
 from rollwatch.plans.sketches.prefilter import publish_prefilter
 from rollwatch.plans.snapshots import SnapshotSeries
 from rollwatch.query_index import AREAS, queries_of
 from rollwatch.session import build_session
 from rollwatch.sources.datasets import load, load_downloads
+from rollwatch.sources.inventory import list_files
 from rollwatch.sources.publishing import FORMATS
 from rollwatch.sources.tables import StoredTable
 from rollwatch.streaming import queries as streams
@@ -70,6 +73,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         table=args.table,
         location=args.location,
         format=args.format,
+        min_percent=args.min_percent,
     )
 
 
@@ -96,8 +100,24 @@ def _refresh_feeds(spark: SparkSession, args: Namespace) -> None:
 
 def _load_lines(spark: SparkSession, args: Namespace) -> None:
     """Store the good records of the downloads, and set the bad lines aside."""
-    loaded, quarantine = StoredTable(spark, args.path), StoredTable(spark, args.quarantine)
-    load_lines(*load_downloads(spark, args.data), loaded, quarantine)
+    load_lines(*load_downloads(spark, args.data), args.path, StoredTable(spark, args.quarantine))
+
+
+def _recover_lines(spark: SparkSession, args: Namespace) -> None:
+    """Move the short and oddly quoted records from the quarantine to the stored ones."""
+    downloads = load(spark, args.data, "downloads")
+    recover_records(downloads, args.path, StoredTable(spark, args.quarantine))
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Move all but each feed's newest, recent and monthly snapshots to the folder _expired."""
+    expire_snapshots(spark, args.landing, args.keep_days)
+
+
+def _inventory(spark: SparkSession, args: Namespace) -> None:
+    """Write landing_files and snapshot_headers for a landing folder into a data folder."""
+    list_files(spark, args.landing).write.parquet(f"{args.data}/landing_files.parquet")
+    landed_headers(spark, args.landing).write.parquet(f"{args.data}/snapshot_headers.parquet")
 
 
 def _consolidate(spark: SparkSession, args: Namespace) -> None:
@@ -107,10 +127,9 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
 
 def _archive_feeds(spark: SparkSession, args: Namespace) -> None:
     """Land the downloads and add them to one archive, whatever their columns."""
-    archive = StoredTable(spark, args.path)
-    refused = archive_downloads(*load_downloads(spark, args.data), args.landing, archive)
-    if refused:
-        raise SnapshotError(f"{len(refused)} snapshots were left out: {sorted(refused)}")
+    refused = archive_downloads(*load_downloads(spark, args.data), args.landing, args.path)
+    if count := refused.count():
+        raise SnapshotError(f"{count} snapshots were left out")
 
 
 def _collect_records(spark: SparkSession, args: Namespace) -> None:
@@ -122,7 +141,7 @@ def _collect_records(spark: SparkSession, args: Namespace) -> None:
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Add the snapshots that the archive lacks."""
     lookup = load_authorities(spark, args.data)
-    backfill_archive(_series(spark, args), lookup, StoredTable(spark, args.path))
+    backfill_archive(_series(spark, args), lookup, args.path)
 
 
 def _register(spark: SparkSession, args: Namespace) -> None:
@@ -193,11 +212,18 @@ def _parser() -> ArgumentParser:
     publish = command(_refresh, "landing", "table", by_prefix=True)
     publish.add_argument("--authorities", type=Path, help="tab-separated lookup of legal bases")
     publish.add_argument("--date-columns", nargs="*", default=DATE_FIELDS, metavar="COLUMN")
+    publish.add_argument(
+        "--min-percent", type=int, default=0, help="refuse a list with less of the published rows"
+    )
     for options in (publish, command(_reenrich, "data", "table")):
-        options.add_argument("--format", default="parquet", choices=FORMATS)
+        options.add_argument("--format", choices=FORMATS, help="default: the table's own")
     command(_land, "data", "landing")
     command(_refresh_feeds, "data", "landing", "table-prefix")
-    command(_load_lines, "data", "path", "quarantine")
+    for run in (_load_lines, _recover_lines):
+        command(run, "data", "path", "quarantine")
+    expire = command(_expire, "landing")
+    expire.add_argument("--keep-days", type=int, default=KEEP_DAYS, help="days before the newest")
+    command(_inventory, "landing", "data")
     command(_consolidate, "data", "path")
     command(_archive_feeds, "data", "landing", "path")
     command(_collect_records, "landing", "data", by_prefix=True).set_defaults(prefix="")

@@ -1,4 +1,4 @@
-"""Strict RFC 4180 handling of a column that holds one CSV record per row.
+"""A column that holds one CSV record per row, read strictly by RFC 4180 or leniently.
 
 ``from_csv`` needs a fixed schema and repairs bad quoting silently. Checking raw lines
 calls for the opposite: any number of fields, and a clear no for a misquoted record.
@@ -12,6 +12,8 @@ from rollwatch.functions.text import as_column, occurrences
 # Possessive quantifiers keep the match linear and off the stack, however long a record is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_LENIENT_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|(?!"))([^,]*+)'
+_LENIENT_RECORD = rf"\A{_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+\z"
 
 
 def is_well_quoted(record: Column) -> Column:
@@ -35,10 +37,29 @@ def split_record(record: Column | str) -> Column:
     return values.when(is_well_quoted(record), F.transform(fields, _unquote))
 
 
+def split_leniently(record: Column | str) -> Column:
+    """The values of a record whatever its stray quotes; null only if a quoted part never closes.
+
+    Only a field's first character can open a quoted part, and what follows that part is appended
+    to it. Other quotes and line breaks are text, so ``"A "B" C"`` gives ``A B" C"``.
+    """
+    record = as_column(record)
+    quoted_parts, rests = (
+        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{_LENIENT_FIELD}"), group)
+        for group in (1, 2)
+    )
+    values = F.zip_with(quoted_parts, rests, lambda part, rest: F.concat(_undouble(part), rest))
+    return F.when(record.rlike(_LENIENT_RECORD), values)
+
+
 def _is_plain(record: Column) -> Column:
     return ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
 
 
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.startswith('"'), _undouble(inner)).otherwise(field)
+
+
+def _undouble(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))

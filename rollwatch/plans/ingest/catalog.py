@@ -1,7 +1,8 @@
 """What a recursive listing of a shared landing folder says about all its feeds at once.
 
 The listing is a table (``file_path``, ``size_bytes``, ``modified_at``), such as a storage
-inventory, so these jobs never walk the folder. Dates come from names, never from file times.
+inventory or the result of ``list_files``, so these jobs never walk the folder. Dates come from
+names, never from file times.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,22 +16,29 @@ def entry_name() -> Column:
     return F.substring_index("file_path", "/", 1)
 
 
+def holds_data() -> Column:
+    """False for a marker: a file that lies in a folder and has a name with ``_`` or a dot first."""
+    return ~F.col("file_path").rlike(r"/[_.][^/]*\z")
+
+
+def entry_identity() -> list[Column]:
+    """``entry_name``, and the ``feed_prefix`` and ``snapshot_date`` that it spells."""
+    return [
+        F.col("entry_name"),
+        F.substring_index("entry_name", "_", 1).alias("feed_prefix"),
+        date_in_name("entry_name").alias("snapshot_date"),
+    ]
+
+
 def catalog_entries(listing: DataFrame) -> DataFrame:
     """One row per file or folder in the landing folder, not counting markers inside folders."""
-    is_data = ~F.col("file_path").rlike(r"/[_.][^/]*\z")
+    is_data = holds_data()
     entries = listing.groupBy(entry_name().alias("entry_name")).agg(
         F.count_if(is_data).alias("file_count"),
         F.sum(F.when(is_data, F.col("size_bytes")).otherwise(0)).alias("size_bytes"),
         F.max(F.when(is_data, F.col("modified_at"))).alias("modified_at"),
     )
-    return entries.select(
-        "entry_name",
-        F.substring_index("entry_name", "_", 1).alias("feed_prefix"),
-        date_in_name("entry_name").alias("snapshot_date"),
-        "file_count",
-        "size_bytes",
-        "modified_at",
-    )
+    return entries.select(*entry_identity(), "file_count", "size_bytes", "modified_at")
 
 
 def newest_entries(entries: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Downloads and their raw CSV lines: checking them, landing them and loading what is good.
+"""Downloads and their raw CSV lines: checking them and landing them.
 
 ``downloads`` has one row per attempted transfer, and ``lines`` the records that came after
 each one's header line.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.feed import AUTHORITY_KEY, DATE_FIELDS
 from rollwatch.functions.csv_records import field_count, split_record
-from rollwatch.functions.headers import clean_names, distinct_names
+from rollwatch.functions.headers import clean_names
 from rollwatch.functions.rows import computed_once
 from rollwatch.functions.sizes import row_bytes
 from rollwatch.functions.text import blank_as_null
@@ -21,7 +21,6 @@ from rollwatch.sources.landing import (
     write_empty_snapshots,
     write_raw_snapshots,
 )
-from rollwatch.sources.tables import StoredTable
 from rollwatch.sources.workspace import materialize, memory_bytes
 
 PART_BYTES = 32 * 1024**2
@@ -158,27 +157,6 @@ def land_downloads(
     return plan.drop("header_line", "part_count")
 
 
-def load_lines(
-    downloads: DataFrame, lines: DataFrame, loaded: StoredTable, quarantine: StoredTable
-) -> None:
-    """Store the good records of all successful downloads, and each bad line with its reason.
-
-    A loaded record maps its header's cleaned names to its values. Both tables are replaced
-    whole, so a rerun duplicates nothing.
-    """
-    accepted = successful(downloads)
-    checked = check_lines(lines, accepted)
-    headers = with_header_names(accepted).select(
-        "download_id", distinct_names("names").alias("names")
-    )
-    record = F.map_from_arrays("names", split_record("line_text")).alias("record")
-    good = join_downloads(checked.where(F.isnull("problem")), headers)
-    loaded.replace(good.select("line_id", "download_id", record))
-    bad = checked.where(~F.col("problem").isin("unknown_download", "empty"))
-    reason = F.col("problem").alias("reason")
-    quarantine.replace(bad.select("line_id", "download_id", reason, "field_count", "line_text"))
-
-
 def _with_part(lines: DataFrame, most_parts: int) -> DataFrame:
     """Add ``part``, which rises with ``line_id``. Quantiles make up for any gaps in the ids."""
     if most_parts == 1:

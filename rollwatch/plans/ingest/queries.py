@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollwatch.feed import NATIONAL_PREFIX, TRUE_DATE_FIELDS
 from rollwatch.plans.authorities import authority_edition, load_authorities
-from rollwatch.plans.ingest import archive, catalog, downloads, feed_archive, regional
+from rollwatch.plans.ingest import archive, catalog, downloads, feed_archive, quarantine, regional
 from rollwatch.plans.ingest.records import land_records
 from rollwatch.plans.ingest.refresh import clean_records, reenrich, refresh, waived_exclusions
 from rollwatch.plans.ingest.register import merge_into_register
+from rollwatch.plans.ingest.retention import retention_verdicts
 from rollwatch.plans.snapshots import load_list, load_series
 from rollwatch.sources.datasets import load, load_downloads
 from rollwatch.sources.files import unique_name
@@ -66,9 +67,17 @@ def validate_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good records of all successful downloads, and return the lines set aside."""
-    loaded, quarantine = scratch_table(spark, "loaded"), scratch_table(spark, "quarantine")
-    downloads.load_lines(*load_downloads(spark, data_dir), loaded, quarantine)
-    return quarantine.read()
+    loaded, set_aside = scratch_path(spark, "loaded"), scratch_table(spark, "quarantine")
+    quarantine.load_lines(*load_downloads(spark, data_dir), loaded, set_aside)
+    return set_aside.read()
+
+
+def recover_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load strictly, win back short and oddly quoted records, and say how each bad line fared."""
+    attempts, lines = load_downloads(spark, data_dir)
+    loaded, set_aside = scratch_path(spark, "loaded"), scratch_table(spark, "quarantine")
+    quarantine.load_lines(attempts, lines, loaded, set_aside)
+    return quarantine.recover_records(attempts, loaded, set_aside)
 
 
 def land_and_refresh_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +101,17 @@ def consolidate_regional_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every snapshot into the archive, and return the archive's control totals."""
-    table = scratch_table(spark, "archive")
-    archive.backfill_archive(load_series(spark, data_dir), load_authorities(spark, data_dir), table)
-    return archive.archive_summary(table.read())
+    path = scratch_path(spark, "archive")
+    archive.backfill_archive(load_series(spark, data_dir), load_authorities(spark, data_dir), path)
+    archived = archive.archive_table(spark, path).read(archive.SUMMARIZED_COLUMNS)
+    return archive.archive_summary(archived)
 
 
 def archive_changing_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every sound regional snapshot into one widening table, and return its records."""
-    landing, table = scratch_path(spark, "landing"), scratch_table(spark, "feed_archive")
-    feed_archive.archive_downloads(*load_downloads(spark, data_dir), landing, table)
-    return feed_archive.records_by_name(table.read())
+    landing, path = scratch_path(spark, "landing"), scratch_path(spark, "feed_archive")
+    feed_archive.archive_downloads(*load_downloads(spark, data_dir), landing, path)
+    return feed_archive.records_by_name(feed_archive.archived_records(spark, path))
 
 
 def merge_snapshots_into_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,5 +137,10 @@ def late_and_missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.arrival_gaps(snapshot_catalog(spark, data_dir))
 
 
+def expire_landed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entries stay as their feed's newest, recent or monthly ones, and which expire."""
+    return retention_verdicts(load(spark, data_dir, "landing_files"))
+
+
 def _new_table(spark: SparkSession) -> tuple[str, str]:
     return unique_name("exclusions"), scratch_path(spark, "exclusions")

@@ -28,11 +28,12 @@ def test_refresh_takes_its_lookup_and_date_columns_and_reports_failure(spark, tm
 
 def test_reenrich_follows_a_refresh_in_a_fresh_catalog(spark, odd_dir, tmp_path):
     (tmp_path / "feed_20240101.csv").write_text(FEED.replace("9a", "9b"))
-    target = {"table": "compliance.exclusions", "format": "orc"}
-    assert run("refresh", landing=tmp_path, **target) == 0
+    target = {"table": "compliance.exclusions"}
+    assert run("refresh", landing=tmp_path, format="orc", **target) == 0
     spark.sql("DROP SCHEMA compliance CASCADE")
     assert run("reenrich", data=odd_dir, **target) == 0
     assert_rows(spark.table("compliance.exclusions").select("ssa_num"), [("9(b)",)])
+    assert all(file.endswith(".orc") for file in spark.table(target["table"]).inputFiles())
 
 
 def test_landed_files_become_a_data_folder_for_queries_and_streams(spark, tmp_path):
@@ -42,13 +43,34 @@ def test_landed_files_become_a_data_folder_for_queries_and_streams(spark, tmp_pa
     assert run("query", "snapshot_diff", data=data, output=output) == 0
     assert_rows(spark.read.parquet(str(output)).select("change_kind"), [("added",)])
     assert run("stream", "stream_npi_watchlist", data=data, state=state) == 0
-    watchlist = StoredTable(spark, str(state / "watchlist"))
-    assert_rows(watchlist.read().select("npi"), [("1234567893",)])
-    assert watchlist.notes["stream_id"] in (state / "checkpoint" / "metadata").read_text()
+    assert_rows(spark.read.parquet(str(state / "watchlist")).select("npi"), [("1234567893",)])
+    assert (state / "stream_id").read_text() in (state / "checkpoint" / "metadata").read_text()
+
+
+def test_a_landing_folder_is_thinned_out_and_catalogued(spark, tmp_path):
+    landing, data, output = (tmp_path / name for name in ("landing", "data", "output"))
+    landing.mkdir()
+    for day in ("01", "02", "03"):
+        (landing / f"feed_202401{day}.csv").write_text(FEED)
+    assert run("expire", landing=landing, keep_days=1) == 0
+    assert run("inventory", landing=landing, data=data) == 0
+    assert run("query", "snapshot_catalog", data=data, output=output) == 0
+    left = [("feed_20240102.csv",), ("feed_20240103.csv",)]
+    assert_rows(spark.read.parquet(str(output)).select("entry_name"), left)
+    assert_rows(spark.read.parquet(f"{data}/snapshot_headers.parquet").select("file_name"), left)
+
+
+def test_commands_that_keep_a_partitioned_table(spark, odd_dir, tmp_path):
+    assert run("archive", data=odd_dir, path=tmp_path / "archive") == 0
+    assert not spark.read.parquet(str(tmp_path / "archive")).isEmpty()
+    for command in ("load-lines", "recover-lines"):
+        assert run(command, data=odd_dir, path=tmp_path / "good", quarantine=tmp_path / "bad") == 0
+    recovered = spark.read.parquet(str(tmp_path / "good")).select("recovered").distinct()
+    assert_rows(recovered, [(0,), (1,)])
 
 
 @pytest.mark.parametrize(
-    "command", ["archive", "register", "history", "consolidate", "party-sketches", "prefilter"]
+    "command", ["register", "history", "consolidate", "party-sketches", "prefilter"]
 )
 def test_commands_that_keep_a_table(spark, odd_dir, tmp_path, command):
     assert run(command, data=odd_dir, path=tmp_path) == 0

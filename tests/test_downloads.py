@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from rollwatch import StoredTable, authority_table, read_text_csv, refresh
 from rollwatch.plans.ingest import regional
-from rollwatch.plans.ingest.downloads import check_lines, land_downloads, load_lines
-from rollwatch.plans.ingest.feed_archive import archive_downloads, records_by_name
+from rollwatch.plans.ingest.downloads import check_lines, land_downloads
+from rollwatch.plans.ingest.feed_archive import archive_downloads, archived_records, records_by_name
+from rollwatch.plans.ingest.quarantine import load_lines, recover_records
 from rollwatch.plans.ingest.records import PLACE, landed_records
 from rollwatch.plans.ingest.regional import consolidate_lists, refresh_feeds
 from rollwatch.sources.files import unique_name
 from tests.building import download, frame, line_rows
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, table_files
+from tests.faults import RENAMES, failing_at
 
 HEADER = "Name,DOB,EXCLTYPE,EXCLDATE,REINDATE,WAIVERDATE,WVRSTATE"
 
@@ -77,17 +79,54 @@ def test_the_parts_of_a_download_keep_its_order_whatever_the_gaps_in_ids(spark,
 def test_each_line_is_loaded_or_quarantined_once_even_after_a_rerun(spark, tmp_path):
     texts = {1: ['"open,,', '1,"x,y",', "", "1,2", "1,2,3,4"]}
     tables = inputs(spark, [download(1, "north", "2024-01-01", "Id,Name,NAME")], texts)
-    loaded, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("good", "bad"))
+    loaded, quarantine = str(tmp_path / "good"), StoredTable(spark, str(tmp_path / "bad"))
     for _ in range(2):
         load_lines(*tables, loaded, quarantine)
-    (good,) = loaded.read().collect()
-    assert tuple(good) == (2, 1, {"id": "1", "name": "x,y", "name-3": ""})
+    (good,) = spark.read.parquet(loaded).collect()
+    assert tuple(good) == (2, 1, {"id": "1", "name": "x,y", "name-3": ""}, 0)
     assert_rows(
         quarantine.read().select("line_id", "reason", "field_count"),
         [(1, "bad_quoting", None), (4, "too_few_fields", 2), (5, "too_many_fields", 4)],
     )
 
 
+def test_recovery_moves_readable_lines_once_however_often_it_stops(spark, tmp_path):
+    texts = {1: ["1,2", '"A "B" C",x"y', "short", " \t", '1,"open""', "1,2,3"], 2: ["headless"]}
+    attempts = [download(1, "north", "2024-01-01", "A,B"), download(2, "south", "2024-01-01", None)]
+    downloads, lines = inputs(spark, attempts, texts)
+    loaded, quarantine = str(tmp_path / "good"), StoredTable(spark, str(tmp_path / "bad"))
+
+    def assert_recovered() -> None:
+        assert_rows(
+            spark.read.parquet(loaded).select("line_id", "record.a", "record.b", "recovered"),
+            [(1, "1", "2", 0), (2, 'A B" C"', 'x"y', 1), (3, "short", "", 1)],
+        )
+        expected = [*enumerate(texts[1][3:], start=4), (7, "headless")]
+        assert_rows(quarantine.read().select("line_id", "line_text"), expected)
+
+    load_lines(downloads, lines, loaded, quarantine)
+    good_files = table_files(loaded)
+    with failing_at(1, RENAMES, for_good=True), pytest.raises(ConnectionError):
+        recover_records(downloads, loaded, quarantine)
+    assert_rows(
+        recover_records(downloads, loaded, quarantine).drop("download_id"),
+        [
+            (2, "complete", ['A B" C"', 'x"y']),
+            (3, "padded", ["short", ""]),
+            (4, "blank", None),
+            (5, "unclosed", None),
+            (6, "too_long", ["1", "2", "3"]),
+        ],
+    )
+    recover_records(downloads, loaded, quarantine)
+    assert_recovered()
+    assert good_files < table_files(loaded)
+    load_lines(downloads, lines, loaded, quarantine)
+    assert spark.read.parquet(loaded).count() == 1
+    recover_records(downloads, loaded, quarantine)
+    assert_recovered()
+
+
 def test_a_failing_feed_keeps_its_table_and_stops_no_other(spark, tmp_path):
     prefix, lookup = unique_name("list"), authority_table(spark)
     downloads = [download(1, "north", "2024-01-01", HEADER)]
@@ -135,19 +174,25 @@ def test_the_feed_archive_widens_without_rewriting_and_ignores_reruns(spark, tmp
         download(4, "south", "2024-01-01 09:00", "Name"),
     ]
     texts = {1: ["a,", "", 'a,"x\r\ny"'], 2: ["replaced"], 3: [" new ,b"], 4: ["refused"]}
-    archive = StoredTable(spark, str(tmp_path / "archive"))
+    landing, archive = str(tmp_path / "landing"), str(tmp_path / "archive")
 
     def load(some: list) -> dict:
-        return archive_downloads(*inputs(spark, some, texts), str(tmp_path / "landing"), archive)
+        return dict(archive_downloads(*inputs(spark, some, texts), landing, archive).collect())
 
+    # Two snapshots are landed and one is archived before the stop.
+    with failing_at(3, RENAMES, for_good=True), pytest.raises(ConnectionError):
+        load(downloads[:2])
     assert load(downloads[:2]) == {}
-    first_folders = set(archive.folders())
+    first_files = table_files(f"{archive}/records")
     assert load(downloads[2:]) == {"south_20240101.csv": "missing_column"}
     assert load(downloads[:3]) == {}
-    assert len(first_folders & set(archive.folders())) == 1
-    assert archive.read().drop(PLACE).columns == ["excltype", "name", "table_part"]
+    assert len(first_files & table_files(f"{archive}/records")) == 1
+    assert spark.read.parquet(f"{archive}/records", mergeSchema=True).count() == 3
+    assert spark.read.parquet(f"{archive}/loads").count() == 4
+    archived = archived_records(spark, archive)
+    assert archived.drop(PLACE).columns == ["excltype", "name", "table_part"]
     assert_rows(
-        records_by_name(archive.read()),
+        records_by_name(archived),
         [
             ("north", date(2024, 1, 1), 1, ["excltype", "name"], ["a", ""]),
             ("north", date(2024, 1, 1), 2, ["excltype", "name"], ["a", "x\r\ny"]),

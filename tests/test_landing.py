@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollwatch import SnapshotError, list_snapshots, read_latest, read_text_csv, write_snapshot
 from rollwatch.feed import FEED_FIELDS
-from rollwatch.functions.csv_records import field_count, split_record
+from rollwatch.functions.csv_records import field_count, split_leniently, split_record
 from rollwatch.plans.ingest.records import land_records, landed_records
 from rollwatch.plans.snapshots import dated_records
 from rollwatch.sources.datasets import load
@@ -64,6 +64,18 @@ def test_misquoted_records_have_no_fields(spark):
     assert_rows(lines.select(split_record("line"), field_count("line")).distinct(), [(None, None)])
 
 
+def test_lenient_splitting_agrees_with_the_standard_library(spark):
+    def read(line: str) -> list[str] | None:
+        # An unclosed quote swallows the line after it.
+        values, *others = csv.reader([line.replace("\n", "N"), "next"])
+        return [value.replace("N", "\n") for value in values] if others else None
+
+    lines = ["".join(text) for size in range(1, 7) for text in product('",a\n', repeat=size)]
+    lines.append('"' * 50_000 + "x" * 50_000 + "," * 20_000)
+    parsed = frame(spark, "line string", zip(lines)).select("line", split_leniently("line"))
+    assert_rows(parsed, [(line, read(line)) for line in lines])
+
+
 def test_a_single_column_keeps_its_blank_rows(spark, tmp_path):
     path = write_snapshot(frame(spark, "a string", [("",), (None,), ("x",)]), str(tmp_path), "feed")
     assert_rows(read_text_csv(spark, path), [("",), ("",), ("x",)])

@@ -19,6 +19,12 @@ JOIN_HEAVY = [
     "land_dated_snapshots",
     "validate_downloads",
     "load_with_quarantine",
+    "recover_quarantined_records",
+    "expire_landed_snapshots",
+    "refresh_exclusion_list",
+    "backfill_snapshot_archive",
+    "reenrich_after_lookup_change",
+    "stream_retroactive_alerts",
     "consolidate_regional_lists",
     "schema_drift",
 ]
