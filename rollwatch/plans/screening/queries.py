@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollwatch.plans.authorities import load_authorities
-from rollwatch.plans.screening import claims, enrollment, providers, verdicts
+from rollwatch.plans.screening import claims, enrollment, providers, takeovers, verdicts
 from rollwatch.plans.snapshots import current_list, load_list, load_series
 from rollwatch.sources.datasets import load
 
@@ -81,3 +81,8 @@ def payments_at_risk_by_biller(spark: SparkSession, data_dir: str) -> DataFrame:
 def patients_to_notify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients whose care involved an excluded provider, and who should be told of it."""
     return claims.treated_patients(load_list(spark, data_dir), load(spark, data_dir, "claims"))
+
+
+def patient_takeover_after_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who took over each excluded provider's patients, and may be billing on their behalf."""
+    return takeovers.patient_takeovers(load_list(spark, data_dir), load(spark, data_dir, "claims"))

@@ -1,6 +1,7 @@
 """Screening jobs against rows worked out by hand. All people and numbers are made up."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from rollwatch.plans.screening import queries
 from tests.building import record_rows
@@ -107,3 +108,37 @@ def test_verdicts_follow_their_listing_to_the_newest_list(spark, tmp_path):
             (8, 15, True, 1, None, "delisted"),
         ],
     )
+
+
+def test_a_successor_first_serves_the_patient_on_or_after_the_exclusion(spark, tmp_path):
+    def visit(claim_id: int, patient: int | None, served: str, paid: int | None, **npis) -> dict:
+        amount = None if paid is None else Decimal(paid)
+        return claim(claim_id, served, **npis) | {"patient_id": patient, "paid_amount": amount}
+
+    listed = [
+        {"npi": ONE, "excldate": "20240601"},
+        {"npi": ONE, "excldate": "20240101", "reindate": "20240102"},
+        {"npi": THREE, "excldate": "00000000"},
+    ]
+    claims = [
+        visit(1, 1, "2023-12-31", 5, billing=ONE, ordering=THREE),
+        *[visit(2, 1, "2024-01-01", 10, billing=TWO, ordering=ONE)] * 2,
+        visit(3, 1, "2024-02-01", 20, billing=TWO, rendering=THREE),
+        visit(4, 2, "2023-01-01", 1, billing=ONE),
+        visit(5, 2, "2023-06-01", 1, billing=TWO),
+        visit(6, 2, "2024-06-01", 1, billing=TWO),
+        visit(7, 2, "2024-06-01", None, billing=THREE),
+        visit(8, 3, "2024-01-01", 1, billing=ONE),
+        visit(9, 3, "2024-06-01", 1, billing=TWO),
+        visit(10, None, "2023-01-01", 1, rendering=ONE),
+    ]
+    tables = {"feed_records": record_rows({"feed_20250101.csv": listed}), "claims": claims}
+    since = date(2024, 1, 1)
+    assert_rows(
+        queries.patient_takeover_after_exclusion(spark, write_tables(tmp_path, tables)),
+        [
+            (ONE, "billing", TWO, since, 2, 1, Decimal("30.00")),
+            (ONE, "billing", THREE, since, 2, 1, Decimal("0.00")),
+            (ONE, "ordering", None, since, 0, 0, Decimal("0.00")),
+        ],
+    )
