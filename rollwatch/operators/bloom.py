@@ -10,9 +10,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.operators.joins import lookup_join
+from rollwatch.operators.joins import fits_broadcast, lookup_join
 from rollwatch.sources.tables import StoredTable
-from rollwatch.sources.workspace import materialize
+from rollwatch.sources.workspace import materialize, scratch_table
 
 # Three bytes per value and twelve hashes let through about one stranger in 70,000.
 _BITS_PER_VALUE = 24
@@ -67,6 +67,21 @@ def with_filter_verdict(
     return joined.select(*rows.columns, reduce(and_, bits, F.isnotnull(column)).alias(verdict))
 
 
+def split_off_strangers(
+    rows: DataFrame, members: DataFrame, column: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` may be among the ``members``, and the others, without a shuffle.
+
+    If a filter of the members is too large to broadcast, all rows may be. ``rows`` is read twice.
+    """
+    table = scratch_table(rows.sparkSession, "members")
+    store_filter(members, column, table)
+    if not fits_broadcast(rows.sparkSession, filter_bytes(table)):
+        return rows, rows.limit(0)
+    tested, may_be = with_filter_verdict(rows, column, table, "_may_be"), F.col("_may_be")
+    return tested.where(may_be).drop(may_be), tested.where(~may_be).drop(may_be)
+
+
 def _shard(column: str, shard_count: int) -> Column:
     return F.pmod(F.xxhash64(column), shard_count)
 

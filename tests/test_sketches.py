@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollwatch import StoredTable
-from rollwatch.operators.bloom import store_filter, with_filter_verdict
+from rollwatch.operators.bloom import split_off_strangers, store_filter, with_filter_verdict
 from rollwatch.plans.sketches import queries
 from rollwatch.plans.sketches.estimates import file_overlaps
 from rollwatch.sources.datasets import load
@@ -83,6 +83,13 @@ def test_the_prefilter_misses_no_listed_claim_and_keeps_few_others(spark, data_d
     assert len(kept - hits) <= 0.002 * len(claims)
 
 
+def test_strangers_are_split_off_only_behind_a_broadcast(spark, shuffling_spark):
+    for session, n_suspects in [(spark, 10), (shuffling_spark, 1000)]:
+        suspects, strangers = split_off_strangers(session.range(1000), session.range(10), "id")
+        assert (suspects.count(), strangers.count()) == (n_suspects, 1000 - n_suspects)
+        assert suspects.where("id < 10").count() == 10
+
+
 def test_a_filter_is_small_and_works_without_a_broadcast(shuffling_spark, tmp_path):
     members, table = 100_000, StoredTable(shuffling_spark, str(tmp_path))
     store_filter(shuffling_spark.range(members), "id", table)
