@@ -39,14 +39,15 @@ class PhraseRules:
 def find_collocations(
     documents: DataFrame, rules: PhraseRules = PhraseRules(), sharding: Sharding = Sharding()
 ) -> DataFrame:
-    """Every candidate that stays, with ``lang``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``.
+    """Per candidate that stays ``lang``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``.
 
     ``score`` is the coefficient of the weakest cut in millionths, rounded down exactly; a tie goes
     to the earliest cut. ``l`` and ``r`` belong to that cut, and ``n`` counts the language's words.
 
-    Words and pieces are those of ``count_phrases``. A null ``lang`` is ``und``. A null or blank text
-    adds nothing, a very long one counts whole, and a repeated row counts each time. An empty table
-    has no phrases. ``doc_id`` may be null, and other columns are ignored whatever their names.
+    Words and pieces are those of ``count_phrases``. A null ``lang`` is ``und``. A null or blank
+    text adds nothing, a very long one counts whole, and a repeated row counts each time. An empty
+    table has no phrases. ``doc_id`` may be null, and other columns are ignored whatever their
+    names.
     """
     counts = count_phrases(documents, rules.min_count, rules.max_words, sharding)
     candidates = materialize(_not_absorbed(counts.phrases, rules), "candidates").frame
@@ -81,7 +82,7 @@ def best_per_language(collocations: DataFrame, count: int) -> DataFrame:
 
 
 def _parts(phrases: DataFrame, max_words: int) -> DataFrame:
-    """A row for each shorter stretch of each phrase: its ``start`` from 1, ``length`` and ``part``."""
+    """A row for each shorter stretch of each phrase: ``start`` from 1, ``length`` and ``part``."""
     stretches = (
         F.struct(F.lit(start).alias("start"), F.lit(length).alias("length"))
         for length in range(1, max_words)
@@ -115,7 +116,8 @@ def _with_parts(candidates: DataFrame, counts: PhraseCounts, max_words: int) ->
     parts = _parts(candidates, max_words).where(is_word | is_left | is_right)
 
     def in_order(chosen: Column, value: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(chosen, F.struct("start", "length", value))))[value]
+        placed = F.when(chosen, F.struct("start", "length", value))
+        return F.sort_array(F.collect_list(placed))[value]
 
     return (
         lookup_join(parts, known, ["part"])

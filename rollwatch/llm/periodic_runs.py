@@ -54,9 +54,9 @@ class RunLimits:
 def find_runs(documents: DataFrame, limits: RunLimits = RunLimits()) -> DataFrame:
     """Per row ``doc_id``, ``n_words``, its ``runs``, and the text with each run said only once.
 
-    A run has ``start`` (the number of its first word, from 0), ``length`` and ``period``. Runs
-    may overlap, and are listed by start, then period. A word is dropped if any run holds it after
-    its first period; ``n_dropped`` counts those, and ``collapsed`` has the others, joined by spaces.
+    A run has ``start`` (the number of its first word, from 0), ``length`` and ``period``. Runs may
+    overlap, and are listed by start, then period. A word is dropped if any run holds it after its
+    first period; ``n_dropped`` counts those, and ``collapsed`` has the others, joined by spaces.
 
     Words lie between ASCII white space and are compared exactly. A null or blank text has no runs
     and collapses to ``''``. A very long one is searched whole, for every period, in about 100 bytes

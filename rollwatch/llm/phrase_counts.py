@@ -11,7 +11,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -86,8 +86,11 @@ class Sharding(NamedTuple):
 
 
 class PhraseCounts(NamedTuple):
-    """The frequent ``words`` (``lang``, ``word``, ``count``, ``id``), the frequent ``phrases``
-    (``ids``, ``count``), and the ``totals`` of all words (``lang``, ``count``), all stored."""
+    """Three stored tables.
+
+    The frequent ``words`` have ``lang``, ``word``, ``count`` and ``id``, the frequent ``phrases``
+    ``ids`` and ``count``, and the ``totals`` of all words ``lang`` and ``count``.
+    """
 
     words: DataFrame
     phrases: DataFrame
@@ -97,7 +100,7 @@ class PhraseCounts(NamedTuple):
 def count_phrases(
     documents: DataFrame, min_count: int, max_words: int, sharding: Sharding = Sharding()
 ) -> PhraseCounts:
-    """All words, and all phrases of 2 to ``max_words`` words, that a language has ``min_count`` times.
+    """All words and phrases of up to ``max_words`` that a language has ``min_count`` times.
 
     Letters A-Z count as lower case. A text is cut into pieces at line ends and at ``.,;:!?``, and
     those into words at spaces and tabs. Every occurrence inside a piece counts, overlaps included.
@@ -141,7 +144,7 @@ class _Counter:
     def frequent(
         self, shards: DataFrame, lexicons: DataFrame, min_count: int, bits_per_pass: int
     ) -> DataFrame:
-        """``ids`` and ``count`` of the n-grams that all shards together have ``min_count`` times."""
+        """``ids`` and ``count`` of the n-grams that the shards have ``min_count`` times in all."""
         n_passes = max(1, math.ceil(self._range_bits / bits_per_pass))
         first, *depths = (self._range_bits * (each + 1) // n_passes for each in range(n_passes))
         schema, meeting = from_arrow_schema(_FILTERS), ("order", "prefix", "group")
@@ -171,7 +174,7 @@ class _Counter:
             tables.append(self._cut(count_keys(*keys), order, shard["group"][0].as_py(), depth))
         return pa.concat_tables(tables)
 
-    def _refiner(self, depth: int):
+    def _refiner(self, depth: int) -> Callable[[pa.Table], pa.Table]:
         def refine(met: pa.Table) -> pa.Table:
             return self._cut(_merged(met), met["order"][0].as_py(), met["group"][0].as_py(), depth)
 
@@ -186,7 +189,8 @@ class _Counter:
         merged, order = _merged(met), met["order"][0].as_py()
         heads, tails, counts = (column[merged.counts >= min_count] for column in merged)
         ids = self._permutations[order].ngrams(heads, tails).ravel()
-        return pa.table({"ids": list_array(ids, np.arange(0, len(ids) + 1, order)), "count": counts})
+        phrases = list_array(ids, np.arange(0, len(ids) + 1, order))
+        return pa.table({"ids": phrases, "count": counts})
 
 
 def _merged(met: pa.Table) -> Counts:

@@ -32,7 +32,7 @@ class Counts(NamedTuple):
 
 
 class Permutation:
-    """A one-to-one map between n-grams of ``order`` ids of ``id_bits`` each, and evenly spread keys."""
+    """A one-to-one map from n-grams of ``order`` ids of ``id_bits`` each to evenly spread keys."""
 
     def __init__(self, order: int, id_bits: int):
         self._order, self._id_bits = order, id_bits
@@ -75,9 +75,10 @@ class QuotientFilter(NamedTuple):
     """The counts of keys whose heads are ``prefix``, a quotient, and ``low_bits`` further bits.
 
     The keys of one quotient lie in a run of slots. ``occupied`` has a bit per quotient, and
-    ``run_ends`` one per slot: the k-th occupied quotient owns the k-th run. A slot's remainder is in
-    ``lows`` and ``tails``. ``counters`` holds each count less 1 in as many bytes as it needs, as a bit
-    for who has a further byte, then those bytes, and so on. A key seen once has a one-bit counter.
+    ``run_ends`` one per slot: the k-th occupied quotient owns the k-th run. A slot's remainder is
+    in ``lows`` and ``tails``. ``counters`` holds each count less 1 in as many bytes as it needs, as
+    a bit for who has a further byte, then those bytes, and so on. A key seen once has a one-bit
+    counter.
     """
 
     prefix: int
@@ -109,9 +110,8 @@ class QuotientFilter(NamedTuple):
 
     def entries(self) -> Counts:
         """All keys in ascending order, with their counts."""
-        quotients, run_ends = (
-            np.flatnonzero(unpack_numbers(bits, np.bool_)) for bits in (self.occupied, self.run_ends)
-        )
+        quotients = np.flatnonzero(unpack_numbers(self.occupied, np.bool_))
+        run_ends = np.flatnonzero(unpack_numbers(self.run_ends, np.bool_))
         highs = (quotients.view(np.uint64) | self.prefix << self.quotient_bits) << self.low_bits
         heads = np.repeat(highs, np.diff(run_ends, prepend=-1))
         heads |= unpack_numbers(self.lows, np.uint64)

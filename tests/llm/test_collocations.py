@@ -144,8 +144,9 @@ def test_tiny_shards_and_several_merging_passes_change_nothing(shuffling_spark):
 
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     a, left, right = 10**16 + 1, 3 * 10**16, 10**16 + 5
+    words = f"('en', 'x', {left}, 0L), ('en', 'y', {right}, 1L)"
     counts = PhraseCounts(
-        spark.sql(f"VALUES ('en', 'x', {left}, 0L), ('en', 'y', {right}, 1L) t(lang, word, count, id)"),
+        spark.sql(f"VALUES {words} words(lang, word, count, id)"),
         spark.sql(f"SELECT array(0L, 1L) AS ids, {a} AS count"),
         spark.sql(f"SELECT 'en' AS lang, {left + right} AS count"),
     )

@@ -7,13 +7,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from rollwatch.llm.collocations import PhraseRules, find_collocations
 from rollwatch.llm.documents import in_fold
 from rollwatch.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from rollwatch.llm.language_id import fit_languages, predict_languages
 from rollwatch.llm.lm_scoring import score_documents
 from rollwatch.llm.mixing import mix_sources
+from rollwatch.llm.periodic_runs import find_runs
+from rollwatch.llm.prefix_bpe import round_trip_bytes
 from rollwatch.llm.quality import filter_by_quality
-from rollwatch.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from rollwatch.llm.queries import BYTE_RANKS, BYTE_TOKENIZER, WORD_TOKENIZER
 from rollwatch.llm.simhash import drop_near_duplicates
 from rollwatch.llm.streaming_bpe import round_trip_documents
 from rollwatch.llm.substring_dedup import remove_repeated_spans
@@ -44,6 +47,9 @@ OPERATORS = {
     "quality_filter": filter_by_quality,
     "languages": lambda docs: predict_languages(docs, fit_languages(docs)),
     "token_counts": lambda docs: count_tokens(docs, tokenizer_path(WORD_TOKENIZER)),
+    "byte_round_trip": lambda docs: round_trip_bytes(docs, tokenizer_path(BYTE_RANKS)),
+    "collocations": lambda docs: find_collocations(docs, PhraseRules(min_count=3)),
+    "periodic_runs": find_runs,
 }
 
 
