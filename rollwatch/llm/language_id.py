@@ -6,6 +6,7 @@ The centroid with the greatest cosine names the language. A text is rejected if
 farther from that centroid than nearly all training texts of the language lay from theirs.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollwatch.errors import ConvergenceWarning
 from rollwatch.functions.windows import total_before
 from rollwatch.llm.batches import Batches, map_batches, text_slices
 from rollwatch.llm.documents import identified_texts, whole_text
@@ -26,12 +28,11 @@ from rollwatch.sources.workspace import materialize
 UNDETERMINED = "und"
 
 _VECTORS = "lang string, lot long, features array<int>, weights array<float>"
-_CENTROIDS = "lang string, number long, centroid array<float>, radius double"
+_CENTROIDS = "lang string, number long, centroid array<float>, radius double, settled boolean"
 _SLICE_BYTES = 2**21
 _POINTS_AT_ONCE = 2**18
 _BANDS_PER_UNIT = 12
 _SPACE = ord(" ")
-_K_MEANS_STEPS = 30
 # Two odd multipliers whose bits look random: the first two primes of the 32-bit xxHash.
 _MIXERS = np.uint32(2654435761), np.uint32(2246822519)
 
@@ -45,6 +46,7 @@ class CentroidSettings:
     Centroids and radii are fitted on at most ``sample_size`` distinct texts per language. A
     radius is the distance within which ``coverage`` of them lie, widened by ``slack`` of the
     way to 1. More than ``max_languages`` labels raise an error, which bounds the broadcast.
+    Clusters that still move after ``max_steps`` give a ``ConvergenceWarning``.
     """
 
     feature_bits: int = 15
@@ -53,6 +55,7 @@ class CentroidSettings:
     coverage: float = 0.99
     slack: float = 0.25
     max_languages: int = 500
+    max_steps: int = 1000
 
 
 class LanguageModel(NamedTuple):
@@ -70,6 +73,8 @@ def fit_languages(
     """Learn from ``text`` and ``lang``. Rows without a label or without a letter are not used.
 
     Document frequencies are counted over all other rows; the sample goes by a hash of the text.
+    A repeated row counts each time in the former and once in the latter. An empty table gives a
+    model that knows no language.
     """
     text = F.make_valid_utf8(whole_text())
     usable = labelled.where(F.isnotnull("lang") & text.rlike(r"\p{L}"))
@@ -89,6 +94,8 @@ def fit_languages(
         .toArrow()
         .sort_by([("lang", "ascending"), ("number", "ascending")])
     )
+    if moving := set(centroids.filter(~centroids["settled"].to_numpy())["lang"].to_pylist()):
+        warnings.warn(f"The clusters of {sorted(moving)} were still moving", ConvergenceWarning, 2)
     values = centroids["centroid"].combine_chunks().flatten().to_numpy()
     matrix = np.ascontiguousarray(values.reshape(-1, len(idf)).T)
     return LanguageModel(idf, matrix, centroids["lang"].to_pylist(), centroids["radius"].to_numpy())
@@ -99,7 +106,9 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is looked at. A rejected text still gets its nearest language, and a tie goes
     to the first in alphabetical order. A text that is null or has no letter, or any text if
-    the model knows no language, is ``und`` with the score 0 and rejected.
+    the model knows no language, is ``und`` with the score 0 and rejected. A very long text is read
+    whole. Repeated rows and null ids each get their row, an empty table gives none, and other
+    columns are ignored whatever their names.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     schema = "doc_id long, lang_pred string, score double, rejected boolean"
@@ -184,7 +193,7 @@ def _fit_language(sample: pa.Table, settings: CentroidSettings) -> pa.Table:
     rows = zip(*sample.sort_by("lot").select(["features", "weights"]).columns)
     vectors = [tuple(column.values.to_numpy() for column in row) for row in rows]
     nearest = np.arange(min(settings.centroids, len(vectors)))
-    for _ in range(_K_MEANS_STEPS):
+    for _ in range(settings.max_steps):
         sums = np.zeros((2**settings.feature_bits, nearest.max() + 1), np.float32)
         for (features, weights), cluster in zip(vectors, nearest):
             sums[features, cluster] += weights
@@ -192,7 +201,7 @@ def _fit_language(sample: pa.Table, settings: CentroidSettings) -> pa.Table:
         centroids = np.ascontiguousarray(sums[:, lengths > 0] / lengths[lengths > 0])
         cosines = np.array([_cosines(vector, centroids) for vector in vectors])
         nearest, previous = cosines.argmax(1), nearest
-        if np.array_equal(nearest, previous):
+        if settled := np.array_equal(nearest, previous):
             break
     radius = float(np.quantile(1 - cosines.max(1), settings.coverage))
     numbers = range(centroids.shape[1])
@@ -202,6 +211,7 @@ def _fit_language(sample: pa.Table, settings: CentroidSettings) -> pa.Table:
             "number": numbers,
             "centroid": pa.array(list(centroids.T), pa.list_(pa.float32())),
             "radius": [radius + settings.slack * (1 - radius) for _ in numbers],
+            "settled": [settled] * len(numbers),
         }
     )
 

@@ -1,8 +1,12 @@
+import math
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
+from rollwatch.errors import ConvergenceWarning
 from rollwatch.llm import language_id
 from rollwatch.llm.language_id import CentroidSettings, fit_languages, predict_languages
 from rollwatch.llm.queries import language_predictions
@@ -13,6 +17,74 @@ TO_CYRILLIC = str.maketrans("etaoinshrdlué", "етаоинсхрдлуэ")
 TO_GREEK = str.maketrans("etaoinshrdlué", "εταοινσηρδλυω")
 
 
+def gram_counts(text: str | None) -> Counter:
+    words = "".join(each if each.isalpha() else " " for each in (text or "").lower()).split()
+    points = list(map(ord, " ".join(["", *words, ""])))
+    first, second = map(int, language_id._MIXERS)
+    pairs = [(one * first + two) * second for one, two in zip(points, points[1:])]
+    triples = [(pair + three) * first for pair, three in zip(pairs, points[2:])]
+    return Counter(hashed % 2**32 >> 17 for hashed in pairs + triples)
+
+
+def brute_force(rows, settings: CentroidSettings) -> list[tuple]:
+    """Each row's language, cosine and rejection, from dense vectors and plain k-means."""
+    counts = {text: gram_counts(text) for _, text, *_ in rows}
+    labelled = [(text, lang) for _, text, lang, _ in rows if lang is not None and counts[text]]
+    holders = Counter(feature for text, _ in labelled for feature in counts[text])
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    def vector_of(text: str) -> np.ndarray:
+        vector = np.zeros(2**15)
+        for feature, count in counts[text].items():
+            rarity = 1 + math.log((1 + len(labelled)) / (1 + holders[feature]))
+            vector[feature] = (1 + math.log(count)) * rarity
+        return unit(vector)
+
+    centres = []
+    for lang in sorted({lang for _, lang in labelled}):
+        texts = {text for text, own in labelled if own == lang}
+        texts = sorted(texts, key=lambda text: xxh64_intdigest(text.encode(), 42))
+        sample = np.array([vector_of(text) for text in texts[: settings.sample_size]])
+        means, earlier = sample[: settings.centroids], None
+        while not np.array_equal(nearest := (sample @ means.T).argmax(1), earlier):
+            means = np.array([unit(sample[nearest == n].sum(0)) for n in sorted(set(nearest))])
+            earlier = nearest
+        radius = np.quantile(1 - (sample @ means.T).max(1), settings.coverage)
+        centres += [(mean, lang, radius + settings.slack * (1 - radius)) for mean in means]
+
+    def predict(text: str | None) -> tuple:
+        if not counts[text]:
+            return "und", 0.0, True
+        vector = vector_of(text)
+        mean, lang, radius = max(centres, key=lambda centre: centre[0] @ vector)
+        return lang, mean @ vector, 1 - mean @ vector > radius
+
+    return [predict(text) for _, text, *_ in rows]
+
+
+def test_sample_and_odd_rows_match_brute_force(spark, mixed_rows):
+    rows = [(number, *row[1:]) for number, row in enumerate(mixed_rows)]
+    docs, settings = documents(spark, rows), CentroidSettings(sample_size=25)
+    predicted = predict_languages(docs, fit_languages(docs, settings)).orderBy("doc_id").collect()
+    assert [row[1:] for row in predicted] == [
+        (lang, pytest.approx(cosine, abs=1e-4), rejected)
+        for lang, cosine, rejected in brute_force(rows, settings)
+    ]
+
+
+def test_a_tie_goes_to_the_first_language_in_the_alphabet(spark):
+    docs = documents(spark, [(1, prose(1, 50), lang) for lang in ("nl", "af", "fy")])
+    assert_rows(predict_languages(docs, fit_languages(docs)).select("lang_pred"), [("af",)] * 3)
+
+
+def test_clusters_that_are_cut_short_give_a_warning(spark):
+    docs = documents(spark, [(number, prose(number, 50), "en") for number in range(9)])
+    with pytest.warns(ConvergenceWarning, match="en"):
+        fit_languages(docs, CentroidSettings(max_steps=1))
+
+
 def test_held_out_documents_get_their_language(spark, sample_data):
     truth = {doc_id: lang for doc_id, _, lang, _ in sample_rows(sample_data, "sf0.01")}
     predictions = language_predictions(spark, str(sample_data / "sf0.01")).collect()
