@@ -56,6 +56,9 @@ def mix_sources(
     A source meets its quota to within half a document; rows with the same id and text count
     as one and are drawn together. Rows without a source form one source, and a source without
     tokens is never drawn. The result depends on the rows and the seed, not on their layout.
+    A null or blank text has no words but is drawn with its block, and a very long one is drawn
+    whole or not at all; one that straddles the quota evenly is taken. An empty table has no draws,
+    and the other columns may have any name.
     """
     tokens = F.regexp_count(whole_text(), F.lit(WORD)) if tokens is None else tokens
     rows = documents.select(

@@ -43,7 +43,9 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per row ``doc_id`` and ``ids``, as the ``tokenizers`` library would give them.
 
     No special token is added, but one that is spelt out in a text gets its id. Nothing is
-    truncated or padded, and a null or empty text has no ids. No row is shuffled.
+    truncated or padded, and a null or empty text has no ids. No row is shuffled. A very long text
+    is encoded whole, and of two equal merges the left comes first. Repeated rows and null ids each
+    get their row, an empty table gives none, and other columns are ignored whatever their names.
     """
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_file)
     work = partial(_encode_batches, definition)

@@ -36,7 +36,9 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     No special token is added, but one that is spelt out in a text counts as one. A null or
     empty text has no tokens, nor has a blank one if the tokenizer drops white space. A repeated
-    row is counted each time, and no row is shuffled.
+    row is counted each time, and no row is shuffled. A very long text is counted whole, in chunks.
+    A null id stays null, an empty table gives no rows, and other columns are ignored whatever their
+    names.
     """
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_file)
     texts = identified_texts(documents, F.octet_length(whole_text()).cast("long").alias("n_bytes"))

@@ -79,6 +79,10 @@ def write_token_files(
     Documents lie in ascending order of ``doc_id``, null last, and by a hash of the text within
     one id. A null or empty text is its end id alone, and a repeated row is written each time.
     A shard appears under its name only when complete, so a task can safely run again.
+
+    A very long text is written whole, though a single word of megabytes takes the tokenizer about a
+    hundred times its size in memory. An empty table gives an empty index, and other columns are
+    ignored whatever their names.
     """
     spark = documents.sparkSession
     files = FileSystem(spark, folder)

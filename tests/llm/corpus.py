@@ -30,7 +30,10 @@ AWKWARD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-_CLASHING_NAMES = "row key rank digest kept place serial lot block count lines removed start _salt"
+_CLASHING_NAMES = """
+    row key rank digest kept place serial lot block count lines removed start _salt text_hash shard
+    document epoch position weight quota exponent n_tokens words ids id chance held_out runs score
+"""
 
 
 def prose(seed: int, n_words: int) -> str:

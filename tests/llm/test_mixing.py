@@ -1,9 +1,10 @@
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from rollwatch.llm.mixing import Mixture, mix_sources
 from rollwatch.llm.queries import source_mixture
@@ -30,6 +31,64 @@ def drawn_tokens(draws) -> Counter:
     return sizes_of(draw.document[:4] for draw in draws)
 
 
+def spark_hash(*values: bytes | None) -> int:
+    """Spark's ``xxhash64``: each value is hashed with the hash before it as its seed."""
+    state = 42
+    for value in values:
+        state = state if value is None else xxh64_intdigest(value, state)
+    return state - 2**64 * (state >= 2**63)
+
+
+def number(value: int | None, size: int) -> bytes | None:
+    return None if value is None else value.to_bytes(size, "little", signed=True)
+
+
+def brute_force(rows, mixture: Mixture) -> list[tuple]:
+    """Id, source, epoch and quota of every draw, by walking each source until its quota is met."""
+    sizes, seed = +sizes_of(rows), number(mixture.seed, 4)
+
+    def weights(exponent: float) -> dict:
+        total = sum(size**exponent for size in sizes.values())
+        return {source: size**exponent / total for source, size in sizes.items()}
+
+    low, high = 0.0, 1.0
+    for _ in range(24):
+        tried = weights(middle := (low + high) / 2)
+        epochs = max(tried[source] * sizes.total() / sizes[source] for source in sizes)
+        overshoots = entropy(tried.values()) > mixture.target_entropy or epochs > mixture.max_epochs
+        low, high = (middle, high) if overshoots else (low, middle)
+
+    draws = []
+    for source, weight in weights(high).items():
+        quota, name = math.floor(weight * sizes.total() + 0.5), source and source.encode()
+        n_blocks, lots = math.ceil(sizes[source] / mixture.block_tokens), defaultdict(list)
+        for row in filter(lambda row: row[3] == source, rows):
+            lots[spark_hash(seed, number(row[0], 8), (row[1] or "").encode())].append(row)
+        taken = 0
+        for epoch in range(quota // sizes[source] + 1):
+            reading = seed, name, number(epoch, 4)
+            turns = [spark_hash(*reading, number(block, 8)) for block in range(n_blocks)]
+            for block in sorted(range(n_blocks), key=turns.__getitem__):
+                chosen, room = [], quota - taken
+                inside = [lots[lot] for lot in sorted(lots) if lot % n_blocks == block]
+                for count, same in enumerate(inside, start=1):
+                    size = sizes_of(same).total()
+                    chosen = inside[:count] if size and taken + size / 2 <= quota else chosen
+                    taken += size
+                if taken <= quota and (room > 0 or epoch < quota // sizes[source]):
+                    chosen = inside
+                draws += [(row[0], source, epoch, quota) for same in chosen for row in same]
+    return draws
+
+
+@pytest.mark.parametrize("rows", [ROWS, ROWS + odd_rows()], ids=["plain", "odd"])
+def test_the_draws_match_a_plain_walk_through_each_source(spark, rows):
+    mixture = Mixture(target_entropy=1.6, max_epochs=2.5, block_tokens=100, seed=3)
+    draws = mix_sources(documents(spark, rows), mixture)
+    found = draws.select("document.doc_id", "document.source", "epoch", "quota")
+    assert_rows(found, brute_force(rows, mixture))
+
+
 @pytest.fixture(scope="module")
 def mixture() -> Mixture:
     return Mixture(target_entropy=1.7, max_epochs=20, block_tokens=100)

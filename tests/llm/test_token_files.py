@@ -64,6 +64,13 @@ def test_a_range_needs_only_its_chunks_and_damage_is_noticed(spark, tmp_path, by
         read_token_files(session, folder).collect()
 
 
+def test_one_word_of_a_megabyte_is_written_whole(spark, tmp_path, byte_tokenizer):
+    word, folder = prose(1, 200_000).replace(" ", ""), str(tmp_path / "tokens")
+    write_token_files(documents(spark, [(1, word)]), folder, byte_tokenizer.path)
+    (stored,) = read_token_files(spark, folder).collect()
+    assert np.frombuffer(stored.ids, "<u4").tolist() == [*byte_tokenizer.ids(word), 0]
+
+
 def test_the_query_matches_the_library(spark, sample_data, byte_tokenizer):
     expected, start = [], 0
     for doc_id, text, *_ in sorted(sample_rows(sample_data)):
