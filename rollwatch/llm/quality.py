@@ -27,15 +27,15 @@ _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 class QualityRules:
     """The limits. ``host`` names the column by which documents are grouped.
 
-    A line may occur in ``line_share`` of its host's documents, but always in
-    ``line_floor`` of them and never in more than ``line_ceiling``.
+    A line may occur in ``line_floor`` documents of its host, by default whatever the host's size.
+    A ``line_share`` above 0 also allows that share of them, up to ``line_ceiling``.
     """
 
     host: str = "source"
     min_words: int = 50
     max_repeat_percent: int = 50
     max_removed_percent: int = 50
-    line_share: float = 0.01
+    line_share: float = 0.0
     line_floor: int = 4
     line_ceiling: int = 10_000
 
@@ -51,7 +51,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     - ``n_removed_lines``, ``n_removed_words``: the size of that boilerplate.
 
     A null or blank text has no words and fails. Rows without a host form one host, and
-    repeated rows get the same verdict.
+    repeated rows get the same verdict. A very long text is measured whole, and a value exactly at
+    its limit passes. An empty table gives no rows; other columns are ignored whatever their names.
     """
     removed_lines = F.size("removed").cast("long").alias("n_removed_lines")
     return _verdicts(documents, rules).select(
@@ -62,7 +63,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 def filter_by_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, without their boilerplate lines.
 
-    All other lines, blank ones too, and all other columns stay exactly as they were.
+    All other lines, blank ones too, and all other columns stay exactly as they were, whatever
+    those are called. Repeated rows stay or go together, and an empty table stays empty.
     """
     affected = _verdicts(documents, rules).where(~F.col("kept") | (F.size("removed") > 0))
     changes = affected.select("key", "kept", "removed").distinct()
@@ -114,12 +116,14 @@ def _frequent_lines(lines: DataFrame, contents: DataFrame, rules: QualityRules)
     A distinct count is first shuffled by its values too, which spreads hot hosts and lines.
     """
     documents = F.count_distinct("content")
-    limit = F.least(documents * rules.line_share, F.lit(rules.line_ceiling))
-    limits = contents.groupBy("host").agg(limit.alias("limit"))
     counts = lines.groupBy("host", "line_hash").agg(documents.alias("documents"))
-    shared = materialize(counts.where(F.col("documents") > rules.line_floor), "shared_lines")
-    above = F.col("documents") > F.col("limit")
-    return lookup_join(shared.frame, limits, ["host"], condition=above).select("host", "line_hash")
+    shared = counts.where(F.col("documents") > rules.line_floor)
+    if rules.line_share:
+        limit = F.least(documents * rules.line_share, F.lit(rules.line_ceiling))
+        limits = contents.groupBy("host").agg(limit.alias("limit"))
+        above = F.col("documents") > F.col("limit")
+        shared = lookup_join(materialize(shared, "lines").frame, limits, ["host"], condition=above)
+    return shared.select("host", "line_hash")
 
 
 def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:

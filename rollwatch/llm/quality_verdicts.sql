@@ -18,15 +18,12 @@ repeats AS (
         range(3) steps(step)
     GROUP BY serial
 ),
-contents AS (
-    SELECT host, normalized, count(*) OVER (PARTITION BY host) AS host_size
-    FROM (SELECT DISTINCT host, normalized FROM docs)
-),
 boilerplate AS (
     SELECT host, line
-    FROM (SELECT host, host_size, unnest(list_distinct(normalized)) AS line FROM contents)
-    GROUP BY host, host_size, line
-    HAVING count(*) > greatest(4, least(host_size / 100, 10000))
+    FROM (SELECT host, unnest(list_distinct(normalized)) AS line
+          FROM (SELECT DISTINCT host, normalized FROM docs))
+    GROUP BY host, line
+    HAVING count(*) > 4
 ),
 removals AS (
     SELECT serial, count(*) AS n_lines, sum(len(string_split(line, ' ')))::BIGINT AS n_gone

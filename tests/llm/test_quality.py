@@ -29,8 +29,8 @@ def brute_force(rows) -> tuple[list[tuple], list[tuple]]:
         (host, line) for host in contents for each in contents[host] for line in set(each)
     )
     for doc_id, text, _, host in rows:
-        lines, limit = (text or "").split("\n"), max(4, len(contents[host]) / 100)
-        removed = [line for line in lines if counts[host, normalized(line)] > limit]
+        lines = (text or "").split("\n")
+        removed = [line for line in lines if counts[host, normalized(line)] > 4]
         n_words, *_, n_repeated = measured = measures(text or "")
         n_removed = len(words_of(" ".join(removed)))
         failed = n_words < 50 or 2 * n_repeated > n_words
@@ -70,6 +70,16 @@ def test_copies_of_a_text_do_not_make_its_lines_boilerplate(spark):
     assert_rows(filter_by_quality(documents(spark, rows)).select("text"), [rows[0][1:2]] * 30)
 
 
+def test_by_default_one_limit_holds_for_hosts_of_every_size(spark):
+    rows = [
+        (size, prose(n, 8) + "\nin four" * (n < 4) + "\nin five" * (n < 5), "en", host)
+        for host, size in [("small", 5), ("large", 3000)]
+        for n in range(size)
+    ]
+    removed = judge_quality(documents(spark, rows)).groupBy("doc_id").sum("n_removed_lines")
+    assert_rows(removed, [(5, 5), (3000, 5)])
+
+
 def test_the_limit_follows_the_size_of_the_host_up_to_the_ceiling(spark):
     hosts = {"small": (6, 4), "larger": (12, 6), "largest": (40, 9)}
     rows = [
@@ -82,7 +92,7 @@ def test_the_limit_follows_the_size_of_the_host_up_to_the_ceiling(spark):
     assert_rows(removed, [(6, 4), (12, 0), (40, 9)])
 
 
-def test_a_passage_in_hundreds_of_texts_of_a_large_host_is_judged_by_its_share(spark):
+def test_a_passage_in_hundreds_of_texts_of_a_large_host_can_be_judged_by_its_share(spark):
     quoted, notice = prose(-1, 200), prose(-2, 200)
     groups = [("large", quoted, 400), ("large", notice, 401), ("small", quoted, 5)]
     rows = [
@@ -91,7 +101,8 @@ def test_a_passage_in_hundreds_of_texts_of_a_large_host_is_judged_by_its_share(s
         for number in range(sharing)
     ]
     rows += [(0, prose(number, 5), "en", "large") for number in range(40_000 - 801)]
-    verdicts = judge_quality(documents(spark, rows)).where("doc_id > 0")
+    verdicts = judge_quality(documents(spark, rows), QualityRules(line_share=0.01))
+    verdicts = verdicts.where("doc_id > 0")
     assert_rows(
         verdicts.groupBy("doc_id", "base_failed", "kept", "n_removed_words").count(),
         [(1, False, True, 0, 400), (2, False, False, 200, 401), (3, False, False, 200, 5)],
