@@ -2,19 +2,18 @@
 
 Tokens are the words of a text, with A-Z in lower case, and then one end token.
 
-1. The texts are cut into *lots* of bounded size, each spelt in codes for its own distinct words.
+1. The texts are dealt into lots of bounded size, by a hash of the row (see ``lots``).
 2. All training tokens are counted exactly. Every word with a small least count gets vectors of
    its own. The others get those of a hashed token, of which there are more the more such words
    there are, and share its probability by their counts.
-3. The model is a table of *stripes*, over which its rows are dealt in turn. A lot is sent only
-   the rows that its words need, so no process holds the whole vocabulary.
+3. The model is a table (see ``stripes``). A lot is sent only the rows that its words need, so no
+   process holds the whole vocabulary.
 4. Every lot trains a copy of its rows, and the copies are averaged row by row. This happens
    several times, each time on other lots, until all have been used. Then every lot is scored.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -22,35 +21,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.llm.batches import Batches, list_array, map_batches, run_starts, text_slices
+from rollwatch.llm.batches import Batches, map_batches
 from rollwatch.llm.documents import identified_texts
-from rollwatch.llm.log_bilinear import END, Layout, ModelPart
-from rollwatch.sources.workspace import materialize
-
-_SLICE_BYTES = 2**22
-_LOT_BYTES = 48 * 2**20
-_STRIPE_ROWS = 2**16
-_PLACE_BITS = 33
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_LOTS = (
-    "lot long, piece long, doc_ids array<long>, held_out array<boolean>, codes binary, "
-    "words array<struct<code: int, word: string, uses: int>>"
+from rollwatch.llm.log_bilinear import END, Layout, Scorer, Trainer
+from rollwatch.llm.lots import (
+    Message,
+    deal_into_lots,
+    message,
+    message_groups,
+    numbers_in,
+    training_codes,
 )
+from rollwatch.llm.numbering import numbered, partition_and_place
+from rollwatch.llm.session import moved_to, side_session
+from rollwatch.llm.stripes import PARCELS, REQUESTS, Senders, Striping
+from rollwatch.session import shuffle_partitions
+from rollwatch.sources.workspace import Materialized, materialize
+
+_WORDS_PER_TASK = 2**19
 _LEXICONS = "lot long, tokens binary, counts binary, uses binary"
-_STRIPES = "stripe long, records binary"
-_REQUESTS = "lot long, stripe long, rows binary"
-_PARCELS = f"{_REQUESTS}, records binary"
 _SCORED = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"
 )
 
-_Row = dict[str, pa.Scalar]
-
 
 @dataclass(frozen=True)
 class ModelShape:
@@ -58,7 +54,9 @@ class ModelShape:
 
     Every word seen ``min_count`` times gets vectors of ``dimensions`` values, and on average
     ``words_per_hash`` rarer ones share theirs. A token is predicted from ``context`` earlier
-    ones. The copies are averaged up to ``averagings`` times in each of the ``epochs``.
+    ones. Each ``lot_bytes`` of text train a copy, and the copies are averaged up to ``averagings``
+    times in each of the ``epochs``. To be scored, a lot needs the whole class of each of its
+    tokens, so a vocabulary of many millions calls for smaller lots or more memory.
     """
 
     min_count: int = 5
@@ -67,15 +65,32 @@ class ModelShape:
     context: int = 2
     averagings: int = 3
     epochs: int = 1
+    lot_bytes: int = 96 * 2**20
 
 
-class _Turn(NamedTuple):
-    """The lots that are worked on side by side, and the task that each goes to."""
+class WordCounts(NamedTuple):
+    """Every training ``word`` with its ``count`` and, if it has one of its own, its ``token``.
 
-    pieces: DataFrame
-    lexicons: DataFrame
-    n_tasks: int
-    task: Column
+    The end token is the empty word. All other words hash to the tokens in ``hashed``.
+    """
+
+    words: DataFrame
+    total: int
+    distinct: int
+    hashed: range
+
+    def token(self) -> Column:
+        """The token of the ``word`` of a row, given its own ``token`` or null."""
+        shared = self.hashed.start + F.pmod(F.xxhash64("word"), len(self.hashed))
+        return F.coalesce(F.when(F.col("word") == "", END), "token", shared).alias("token")
+
+
+class TrainedModel(NamedTuple):
+    """A model whose tables lie in the shared folder."""
+
+    counts: WordCounts
+    striping: Striping
+    stripes: DataFrame
 
 
 def score_documents(
@@ -85,386 +100,215 @@ def score_documents(
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training),
     ``train_tokens``, and the log10 probability of the text under two models: ``base_score`` by
-    token counts with 1 added, and ``score`` by the log-bilinear model.
+    token counts with 1 added, and ``score`` by the log-bilinear model. No value depends on how the
+    input is partitioned or ordered; words of equal count are numbered alphabetically.
 
-    A null or blank text is its end token alone, and a repeated row is learnt each time. With
-    nothing to learn from, all base scores are 0. ``score`` varies a little with the way in
-    which the input is partitioned; the other columns do not.
+    A null or blank text is its end token alone, and a very long one is learnt and scored whole. A
+    repeated row is learnt and scored each time, and a null id stays null. With nothing to learn
+    from, all base scores are 0; an empty table has no scores. Other columns are ignored, whatever
+    their names.
     """
-    texts = identified_texts(documents, held_out.eqNullSafe(True).alias("held_out"))
-    with _short_lived_shuffles(documents.sparkSession):
-        lots = materialize(map_batches(texts, _spell_lots, _LOTS), "lots")
-        words = lots.frame.select("lot", F.inline("words"))
-        seen = words.where(F.col("uses") > 0).groupBy("word").agg(F.sum("uses").alias("count"))
-        counts = materialize(seen, "word_counts")
-        n_tokens, n_distinct, n_rare = counts.frame.agg(
-            F.zeroifnull(F.sum("count")), F.count("*"), F.count_if(F.col("count") < shape.min_count)
-        ).first()
-        n_hashes = 1 + n_rare // shape.words_per_hash
-        tokens, n_numbered = _numbered_tokens(counts.frame, shape, n_hashes)
-        layout = Layout(n_numbered, shape.dimensions, shape.context)
-        lexicons = materialize(_lexicons(words, counts.frame, tokens, shape, n_hashes), "lexicons")
-        counts.discard()
-
-        turns = _turns(lots.frame, lexicons.frame, shape)
-        model = materialize(_untrained_model(tokens, layout), "model")
-        for step, turn in enumerate(turns * shape.epochs):
-            supplied = _with_model_rows(turn, model.frame, layout, _rows_to_train)
-            copies = map_batches(supplied, partial(_train_lots, layout, step), _PARCELS)
-            averaged = _at_stripes(model.frame, copies, layout, _average_copies, _STRIPES)
-            superseded, model = model, materialize(averaged, "model")
-            superseded.discard()
+    lots = _lots(documents, held_out, shape)
+    counts = _count_words(lots.frame, shape)
+    with _Corpus(lots, counts, shape) as corpus:
+        return moved_to(documents.sparkSession, corpus.scores(corpus.train()))
 
-        scored = []
-        for turn in turns:
-            supplied = _with_model_rows(turn, model.frame, layout, _rows_to_score)
-            scores = map_batches(supplied, partial(_score_lots, layout), _SCORED)
-            scored.append(materialize(scores, "scores").frame)
-        for table in (lots, lexicons, model):
-            table.discard()
-
-    # All counts with 1 added to each, and 1 more that stands for any unseen token.
-    log_total = math.log10(n_tokens + n_distinct + 1)
-    return reduce(DataFrame.unionByName, scored).select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
-        "score",
-    )
 
+def train_model(documents: DataFrame, shape: ModelShape = ModelShape()) -> TrainedModel:
+    """The model that ``score_documents`` learns from these rows if none is held out."""
+    lots = _lots(documents, F.lit(False), shape)
+    with _Corpus(lots, _count_words(lots.frame, shape), shape) as corpus:
+        return corpus.train()
 
-@contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Every step ends in a table, so Spark need not keep its shuffles for later ones."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts end to end, and the offsets between which each text's lie."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    pieces = split.flatten()
-    is_word = pc.binary_length(pieces).to_numpy() > 0
-    offsets = split.offsets.to_numpy()
-    return pieces.filter(is_word), offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
-
-
-def _spell_lots(batches: Batches) -> Batches:
-    lot, pieces, size = TaskContext.get().partitionId() << _PLACE_BITS, [], 0
-    for rows in text_slices(batches, _SLICE_BYTES):
-        words, offsets = _words(rows["text"])
-        # Copied, because a view would keep the texts of the whole batch alive.
-        labels = rows.drop_columns("text").take(np.arange(len(rows)))
-        pieces.append((labels, words, offsets))
-        size += labels.nbytes + words.nbytes + offsets.nbytes
-        if size >= _LOT_BYTES:
-            yield from _spell_lot(lot, pieces)
-            lot, pieces, size = lot + 1, [], 0
-    if pieces:
-        yield from _spell_lot(lot, pieces)
-    pieces.clear()
-    pa.default_memory_pool().release_unused()
-
-
-def _spell_lot(lot: int, pieces: list[tuple[pa.RecordBatch, pa.Array, np.ndarray]]) -> Batches:
-    """A row per piece, with its texts in codes and a share of the lot's distinct words.
-
-    The end token is the empty word, which no text can hold. ``uses`` counts training texts only.
-    """
-    end = pa.array([""], pieces[0][1].type)
-    encoded = pa.chunked_array([end, *(words for _, words, _ in pieces)]).dictionary_encode()
-    distinct = encoded.chunks[-1].dictionary
-    remaining = pa.chunked_array([chunk.indices for chunk in encoded.chunks])[1:]
-    uses, spelt = np.zeros(len(distinct), np.int32), []
-    for labels, words, offsets in pieces:
-        codes = np.insert(remaining[: len(words)].to_numpy(), offsets[1:], END)
-        remaining = remaining[len(words) :]
-        uses += np.bincount(_training_codes(codes, labels["held_out"]), minlength=len(uses))
-        spelt.append(_pack(codes))
-    every_code = np.arange(len(distinct), dtype=np.int32)
-    entries = pa.StructArray.from_arrays([every_code, distinct, uses], ["code", "word", "uses"])
-    for piece, share in enumerate(np.array_split(every_code, len(pieces))):
-        labels = pieces[piece][0]
-        yield _one_row(
-            lot=lot,
-            piece=piece,
-            doc_ids=labels["doc_id"],
-            held_out=labels["held_out"],
-            codes=spelt[piece],
-            words=entries.take(share),
-        )
-
-
-def _training_codes(codes: np.ndarray, held_out: pa.Array) -> np.ndarray:
-    lengths = np.diff(np.flatnonzero(codes == END), prepend=-1)
-    return codes[np.repeat(~held_out.to_numpy(zero_copy_only=False), lengths)].astype(np.int32)
 
+def score_with_model(documents: DataFrame, model: TrainedModel) -> DataFrame:
+    """The columns of ``score_documents`` for another corpus, all of whose rows are held out."""
+    with _Corpus(_lots(documents, F.lit(True), ModelShape()), model.counts, ModelShape()) as corpus:
+        return moved_to(documents.sparkSession, corpus.scores(model))
 
-def _symbol(shape: ModelShape, n_hashes: int) -> Column:
-    """The name of a word's token: the word itself, or its hash after a space."""
-    is_own = (F.col("count") >= shape.min_count) | (F.col("word") == "")
-    hashed = _hash_symbol(F.pmod(F.xxhash64("word"), n_hashes))
-    return F.when(is_own, F.col("word")).otherwise(hashed)
 
+def _lots(documents: DataFrame, held_out: Column, shape: ModelShape) -> Materialized:
+    texts = identified_texts(documents, held_out.eqNullSafe(True).alias("held_out"))
+    return deal_into_lots(moved_to(side_session(documents.sparkSession), texts), shape.lot_bytes)
 
-def _hash_symbol(number: Column) -> Column:
-    return F.concat(F.lit(" "), number.cast("string"))
 
+def _count_words(lots: DataFrame, shape: ModelShape) -> WordCounts:
+    # A lot has summed its own words already, so nothing is left to combine before the shuffle.
+    seen = lots.select(F.inline("words")).where(F.col("uses") > 0).repartition("word")
+    counts = seen.groupBy("word").agg(F.sum("uses").alias("count"))
+    counts = materialize(counts, "word_counts").frame
+    is_own = (F.col("count") >= shape.min_count) & (F.col("word") != "")
+    total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    own, n_own = numbered(counts.where(is_own).orderBy(F.desc("count"), "word"), "token")
+    words = own.withColumn("token", F.col("token") + 1).unionByName(counts.where(~is_own), True)
+    n_hashes = 1 + (distinct - n_own) // shape.words_per_hash
+    return WordCounts(words, total, distinct, range(1 + n_own, 1 + n_own + n_hashes))
 
-def _numbered_tokens(counts: DataFrame, shape: ModelShape, n_hashes: int) -> tuple[DataFrame, int]:
-    """``symbol``, smoothed ``weight`` and number of every ``token``, and how many there are.
 
-    The end token is first, and the others follow by falling weight. Every hashed token has 1
-    more for the unseen words that fall to it.
-    """
-    spark, symbol = counts.sparkSession, F.col("symbol")
+def _token_weights(counts: WordCounts) -> DataFrame:
+    """Each word's count with 1 added, and for every hashed token 1 more for its unseen words."""
+    spark, hashed = counts.words.sparkSession, counts.hashed
     smoothed = F.col("count") + (F.col("word") != "").cast("long")
-    ordered = (
-        counts.select(_symbol(shape, n_hashes).alias("symbol"), smoothed.alias("weight"))
-        .union(spark.range(n_hashes).select(_hash_symbol(F.col("id")), F.lit(1)))
-        .union(spark.range(0, 1, 1, 1).select(F.lit(""), F.lit(1)))
-        .groupBy(symbol)
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(symbol != "", F.desc("weight"), symbol)
-    )
-    stored = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()), "tokens")
-    partition, place = _partition_and_place("serial")
-    sizes = dict(stored.frame.groupBy(partition).count().collect())
-    firsts = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes) + 1))])
-    token = F.get(F.lit(firsts.tolist()), partition.cast("int")) + place
-    return stored.frame.select(symbol, "weight", token.alias("token")), int(firsts[-1])
+    extras = spark.range(hashed.start, hashed.stop).union(spark.range(END, END + 1, 1, 1))
+    weights = counts.words.select(counts.token(), smoothed.alias("weight"))
+    weights = weights.union(extras.select("id", F.lit(1)))
+    return weights.groupBy("token").agg(F.sum("weight").alias("weight"))
 
 
-def _partition_and_place(serial: str) -> tuple[Column, Column]:
-    return F.shiftright(serial, _PLACE_BITS), F.col(serial) % 2**_PLACE_BITS
-
+class _Turn(NamedTuple):
+    """The lots that are worked on side by side."""
 
-def _lexicons(
-    words: DataFrame, counts: DataFrame, tokens: DataFrame, shape: ModelShape, n_hashes: int
-) -> DataFrame:
-    """A row per lot, with the token, the count in all training texts and the uses of each code."""
+    pieces: DataFrame
+    lexicons: DataFrame
+    senders: Senders
+
+
+class _Corpus:
+    """Lots with their lexicons, which give each code its token and counts. Leaving drops both."""
+
+    def __init__(self, lots: Materialized, counts: WordCounts, shape: ModelShape):
+        self._lots, self._counts, self._shape = lots, counts, shape
+        self._lexicons = materialize(_lexicons(lots.frame, counts), "lexicons")
+        pieces, lexicons = lots.frame.drop("words"), self._lexicons.frame
+        number = sum(partition_and_place("lot"))
+        turn, task = number % shape.averagings, F.floor(number / shape.averagings).cast("int")
+        last_tasks = sorted(lexicons.groupBy(turn).agg(F.max(task)).collect()) or [(0, 0)]
+        self._turns = [
+            _Turn(pieces.where(turn == each), lexicons.where(turn == each), Senders(last + 1, task))
+            for each, last in last_tasks
+        ]
+
+    def __enter__(self) -> "_Corpus":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._lots.discard()
+        self._lexicons.discard()
+
+    def train(self) -> TrainedModel:
+        counts, shape = self._counts, self._shape
+        striping = Striping(Layout(counts.hashed.stop, shape.dimensions, shape.context))
+        stripes = materialize(striping.untrained(_token_weights(counts)), "model")
+        for step, turn in enumerate(self._turns * shape.epochs):
+            supplied = _with_model_rows(turn, striping, stripes.frame, _rows_to_train)
+            copies = map_batches(supplied, _per_lot(partial(_train_lot, striping, step)), PARCELS)
+            averaged = striping.average(stripes.frame, copies, turn.senders)
+            superseded, stripes = stripes, materialize(averaged, "model")
+            superseded.discard()
+        return TrainedModel(counts, striping, stripes.frame)
 
-    def pack_lexicon(entries: pa.Table) -> pa.Table:
-        by_code = np.argsort(entries["code"].to_numpy())
-        token, count, uses = (
-            _pack(entries[name].to_numpy()[by_code]) for name in ("token", "count", "uses")
+    def scores(self, model: TrainedModel) -> DataFrame:
+        stripes, scored = moved_to(self._lots.frame.sparkSession, model.stripes), []
+        for turn in self._turns:
+            supplied = _with_model_rows(turn, model.striping, stripes, _rows_to_score)
+            scores = map_batches(supplied, _per_lot(partial(_score_lot, model.striping)), _SCORED)
+            scored.append(materialize(scores, "scores").frame)
+        # All counts with 1 added to each, and 1 more that stands for any unseen token.
+        log_total = math.log10(model.counts.total + model.counts.distinct + 1)
+        return reduce(DataFrame.unionByName, scored).select(
+            "doc_id",
+            "held_out",
+            "n_tokens",
+            "n_known",
+            F.lit(model.counts.total).cast("long").alias("train_tokens"),
+            (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+            "score",
         )
-        lot = entries["lot"][0].as_py()
-        return pa.table(_one_row(lot=lot, tokens=token, counts=count, uses=uses))
 
-    # A lot names each word once, so frequent words are no hot keys.
+
+def _lexicons(lots: DataFrame, counts: WordCounts) -> DataFrame:
+    def pack_lexicon(entries: pa.Table) -> pa.Table:
+        columns = np.empty((3, len(entries)), np.int64)
+        for column, name in zip(columns, ("token", "count", "uses")):
+            column[entries["code"].to_numpy()] = entries[name].to_numpy()
+        packed = dict(zip(("tokens", "counts", "uses"), columns))
+        return pa.table(message(lot=entries["lot"][0].as_py(), **packed))
+
+    # A lot names each word once, so frequent words are no hot keys. No sort is needed, since each
+    # task's share of the vocabulary is bounded.
+    n_tasks = max(shuffle_partitions(lots.sparkSession), counts.distinct // _WORDS_PER_TASK)
     return (
-        words.join(counts, "word", "left")
-        .withColumn("symbol", _symbol(shape, n_hashes))
-        .join(tokens, "symbol")
-        .select("lot", "code", "token", F.zeroifnull("count").alias("count"), "uses")
+        lots.select("lot", F.inline("words"))
+        .repartition(n_tasks, "word")
+        .join(counts.words.repartition(n_tasks, "word").hint("shuffle_hash"), "word", "left")
+        .select("lot", "code", counts.token(), F.zeroifnull("count").alias("count"), "uses")
         .groupBy("lot")
         .applyInArrow(pack_lexicon, _LEXICONS)
     )
 
 
-def _turns(lots: DataFrame, lexicons: DataFrame, shape: ModelShape) -> list[_Turn]:
-    partition, place = _partition_and_place("lot")
-    turn = (partition + place) % shape.averagings
-    task = F.floor((partition + place) / shape.averagings).cast("int")
-    last_tasks = sorted(lexicons.groupBy(turn).agg(F.max(task)).collect()) or [(0, 0)]
-    pieces = lots.drop("words")
-    return [
-        _Turn(pieces.where(turn == number), lexicons.where(turn == number), last_task + 1, task)
-        for number, last_task in last_tasks
-    ]
-
-
-def _n_stripes(layout: Layout) -> int:
-    """No more than there are tokens, so that each stripe has a row with a weight."""
-    return min(math.ceil(layout.n_rows / _STRIPE_ROWS), layout.n_tokens)
-
-
-def _untrained_model(tokens: DataFrame, layout: Layout) -> DataFrame:
-    n_stripes = _n_stripes(layout)
-
-    def new_stripe(weights: pa.Table) -> pa.Table:
-        stripe = weights["stripe"][0].as_py()
-        rows = np.arange(stripe, layout.n_rows, n_stripes)
-        records = layout.untrained(rows, np.random.default_rng(stripe))
-        records["weight"][weights["row"].to_numpy() // n_stripes] = weights["weight"].to_numpy()
-        return pa.table(_one_row(stripe=stripe, records=records.tobytes()))
-
-    candidates = F.array(*(F.expr(f"{first} + token DIV {span}") for first, span in layout.levels))
-    return (
-        tokens.select(F.explode(candidates).alias("row"), "weight")
-        .groupBy("row")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("stripe", F.col("row") % n_stripes)
-        .groupBy("stripe")
-        .applyInArrow(new_stripe, _STRIPES)
-    )
+def _with_model_rows(
+    turn: _Turn, striping: Striping, stripes: DataFrame, needed: Callable
+) -> DataFrame:
+    """Lot after lot: its lexicon, then the parcels with its ``needed`` rows, then its pieces."""
 
+    def ask(lot: int, lexicons: Iterator[Message]) -> Batches:
+        return striping.address(lot, needed(striping.layout, next(lexicons)))
 
-def _with_model_rows(turn: _Turn, model: DataFrame, layout: Layout, needed: Callable) -> DataFrame:
-    """Lot after lot: the parcels with its ``needed`` rows, then its lexicon, then its pieces."""
-    requests = map_batches(turn.lexicons, partial(_request_rows, layout, needed), _REQUESTS)
-    parcels = _at_stripes(model, requests, layout, _send_rows, _PARCELS)
+    requests = map_batches(turn.lexicons, _per_lot(ask), REQUESTS)
     return (
-        parcels.unionByName(turn.lexicons, allowMissingColumns=True)
+        striping.serve(stripes, requests, turn.senders)
+        .unionByName(turn.lexicons, allowMissingColumns=True)
         .unionByName(turn.pieces, allowMissingColumns=True)
-        .repartitionById(turn.n_tasks, turn.task)
-        .sortWithinPartitions("lot", "piece", F.asc_nulls_last("stripe"))
+        .repartitionById(*turn.senders)
+        .sortWithinPartitions("lot", "piece", "stripe")
     )
 
 
-def _at_stripes(
-    model: DataFrame, messages: DataFrame, layout: Layout, work: Callable, schema: str
-) -> DataFrame:
-    """Run ``work`` on each stripe followed by the messages that lots have sent to it."""
-    gathered = (
-        model.unionByName(messages, allowMissingColumns=True)
-        .repartitionById(_n_stripes(layout), F.col("stripe").cast("int"))
-        .sortWithinPartitions("stripe", "lot")
-    )
-    return map_batches(gathered, partial(work, layout), schema)
-
+def _per_lot(work: Callable[[int, Iterator[Message]], Batches]) -> Callable[[Batches], Batches]:
+    def work_on_each(batches: Batches) -> Batches:
+        for (lot,), messages in message_groups(batches, "lot"):
+            yield from work(lot, messages)
+        pa.default_memory_pool().release_unused()
 
-def _rows_to_train(layout: Layout, lexicon: _Row) -> np.ndarray:
-    return layout.rows_to_train(_unpack(lexicon["tokens"])[_unpack(lexicon["uses"]) > 0])
+    return work_on_each
 
 
-def _rows_to_score(layout: Layout, lexicon: _Row) -> np.ndarray:
-    return layout.rows_to_score(_unpack(lexicon["tokens"]))
+def _rows_to_train(layout: Layout, lexicon: Message) -> np.ndarray:
+    return layout.rows_to_train(_training_tokens(lexicon))
 
 
-def _by_stripe(layout: Layout, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each stripe that has any of ``rows``, with their places."""
-    stripes = rows % _n_stripes(layout)
-    order = np.argsort(stripes.astype(np.min_scalar_type(_n_stripes(layout))), kind="stable")
-    for places in np.split(order, np.flatnonzero(run_starts(stripes[order]))[1:]):
-        yield int(stripes[places[0]]), places
+def _rows_to_score(layout: Layout, lexicon: Message) -> np.ndarray:
+    return layout.rows_to_score(numbers_in(lexicon, "tokens"))
 
 
-def _request_rows(layout: Layout, needed: Callable, batches: Batches) -> Batches:
-    for lot, (lexicon,) in _groups(batches, "lot"):
-        rows = needed(layout, lexicon)
-        for stripe, places in _by_stripe(layout, rows):
-            yield _one_row(lot=lot, stripe=stripe, rows=_pack(rows[places]))
+def _training_tokens(lexicon: Message) -> np.ndarray:
+    return np.where(numbers_in(lexicon, "uses") > 0, numbers_in(lexicon, "tokens"), END)
 
 
-def _send_rows(layout: Layout, batches: Batches) -> Batches:
-    for stripe, messages in _groups(batches, "stripe"):
-        records = _records(layout, next(messages))
-        for request in messages:
-            asked = records.take(_unpack(request["rows"]) // _n_stripes(layout))
-            lot, rows = request["lot"].as_py(), request["rows"].as_py()
-            yield _one_row(lot=lot, stripe=stripe, rows=rows, records=asked.tobytes())
+def _model_and_pieces(messages: Iterator[Message]) -> Iterator[Iterator[Message]]:
+    return (some for _, some in groupby(messages, lambda each: each["piece"].is_valid))
 
 
-def _receive_rows(layout: Layout, messages: Iterator[_Row]) -> tuple[ModelPart, np.ndarray, _Row]:
-    """A lot's part of the model, its rows and the lexicon; the pieces are left in ``messages``."""
-    parcels = []
-    while (message := next(messages))["stripe"].is_valid:
-        parcels.append((_unpack(message["rows"]), _records(layout, message)))
-    rows, records = map(np.concatenate, zip(*parcels))
-    parcels.clear()
-    order = np.argsort(rows)
-    rows, records = rows[order], records.take(order)
-    return ModelPart(layout, _unpack(message["tokens"]), rows, records), rows, message
+def _train_lot(striping: Striping, step: int, lot: int, messages: Iterator[Message]) -> Batches:
+    sections = _model_and_pieces(messages)
+    lexicon = next(parcels := next(sections))
+    model = Trainer(striping.layout, _training_tokens(lexicon), map(striping.open, parcels))
+    chance = np.random.default_rng([step, lot])
+    for piece in next(sections):
+        model.train(training_codes(numbers_in(piece, "codes"), piece["held_out"].values), chance)
+    return striping.address(lot, model.rows, model.records(numbers_in(lexicon, "uses")))
 
 
-def _train_lots(layout: Layout, step: int, batches: Batches) -> Batches:
-    for lot, messages in _groups(batches, "lot"):
-        yield from _train_lot(layout, step, lot, messages)
-
-
-def _train_lot(layout: Layout, step: int, lot: int, messages: Iterator[_Row]) -> Batches:
-    model, rows, lexicon = _receive_rows(layout, messages)
-    codes = np.concatenate(
-        [_training_codes(_unpack(piece["codes"]), piece["held_out"].values) for piece in messages]
-    )
-    if not len(codes):
-        return
-    model.train(codes, np.random.default_rng([step, lot]))
-    records = model.records(_unpack(lexicon["uses"]))
-    for stripe, places in _by_stripe(layout, rows):
-        copy = records.take(places).tobytes()
-        yield _one_row(lot=lot, stripe=stripe, rows=_pack(rows[places]), records=copy)
-
-
-def _average_copies(layout: Layout, batches: Batches) -> Batches:
-    """Each row becomes the mean of its copies, weighted by how often each lot has used it."""
-    for stripe, messages in _groups(batches, "stripe"):
-        records = _records(layout, next(messages)).copy()
-        vectors = np.zeros(records["vector"].shape)
-        squares, uses = np.zeros((2, len(records)))
-        for parcel in messages:
-            places, copy = _unpack(parcel["rows"]) // _n_stripes(layout), _records(layout, parcel)
-            vectors[places] += copy["vector"] * copy["weight"][:, None]
-            squares[places] += copy["squares"] * copy["weight"]
-            uses[places] += copy["weight"]
-        used = uses > 0
-        records["vector"][used] = vectors[used] / uses[used, None]
-        records["squares"][used] = squares[used] / uses[used]
-        yield _one_row(stripe=stripe, records=records.tobytes())
-
-
-def _score_lots(layout: Layout, batches: Batches) -> Batches:
-    for _, messages in _groups(batches, "lot"):
-        yield from _score_lot(layout, messages)
-
-
-def _score_lot(layout: Layout, messages: Iterator[_Row]) -> Batches:
-    model, _, lexicon = _receive_rows(layout, messages)
-    counts = _unpack(lexicon["counts"])
-    log_counts, is_known = np.log10(counts + 1), counts > 0
-    log_shares = np.log10((counts + 1) / model.token_weights())
-    for piece in messages:
-        codes = _unpack(piece["codes"])
+def _score_lot(striping: Striping, lot: int, messages: Iterator[Message]) -> Batches:
+    sections = _model_and_pieces(messages)
+    lexicon = next(parcels := next(sections))
+    model = Scorer(striping.layout, numbers_in(lexicon, "tokens"), map(striping.open, parcels))
+    counts = numbers_in(lexicon, "counts")
+    shares = (counts + 1) / model.token_weights()
+    terms = np.column_stack([counts > 0, np.log10(counts + 1), np.log10(shares)])
+    for piece in next(sections):
+        codes = numbers_in(piece, "codes")
         bounds = np.append(0, np.flatnonzero(codes == END) + 1)
-        scores = model.log_probabilities(codes) / math.log(10) + log_shares[codes]
+        n_known, log_counts, log_shares = np.add.reduceat(terms.take(codes, 0), bounds[:-1]).T
+        scores = np.add.reduceat(model.log_probabilities(codes), bounds[:-1]) / math.log(10)
         yield pa.record_batch(
             {
                 "doc_id": piece["doc_ids"].values,
                 "held_out": piece["held_out"].values,
                 "n_tokens": np.diff(bounds),
-                "n_known": np.add.reduceat(is_known[codes], bounds[:-1], dtype=np.int64),
-                "log_counts": np.add.reduceat(log_counts[codes], bounds[:-1]),
-                "score": np.add.reduceat(scores, bounds[:-1]),
+                "n_known": n_known.astype(np.int64),
+                "log_counts": log_counts,
+                "score": scores + log_shares,
             }
         )
-
-
-def _groups(batches: Batches, key: str) -> Iterator[tuple[int, Iterator[_Row]]]:
-    """The runs of rows with the same ``key``, which are read only as they are needed."""
-    rows = (dict(zip(each.column_names, row)) for each in batches for row in zip(*each.columns))
-    return groupby(rows, lambda row: row[key].as_py())
-
-
-def _one_row(**values: int | bytes | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            name: list_array(value, [0, len(value)]) if isinstance(value, pa.Array) else [value]
-            for name, value in values.items()
-        }
-    )
-
-
-def _records(layout: Layout, row: _Row) -> np.ndarray:
-    return np.frombuffer(row["records"].as_buffer(), layout.record)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """The width of these natural numbers, then all their first bytes, second bytes and so on."""
-    width = max(1, math.ceil(int(numbers.max()).bit_length() / 8))
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    return bytes([width]) + np.ascontiguousarray(planes[:width]).tobytes()
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    data = np.frombuffer(packed.as_buffer(), np.uint8)
-    planes = data[1:].reshape(data[0], -1)
-    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))

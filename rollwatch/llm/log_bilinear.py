@@ -1,14 +1,18 @@
 """A log-bilinear language model (Mnih and Hinton, 2007) over numbered tokens.
 
-The vectors of the previous tokens are mapped linearly to a predicted vector, and a candidate
-scores by its dot product with that. Tokens are grouped into classes, and those again until few
-are left, so a probability is a product of small softmaxes and needs only a part of the model.
-Training needs none of them: by noise-contrastive estimation (Mnih and Teh, 2012) it learns to
-tell the true token and classes from ones drawn by frequency. Scores are relative to those
-frequencies, so an untrained model is the unigram model.
+The vectors of the previous tokens are mapped linearly to a predicted vector, and a candidate scores
+by its dot product with that. The tokens, most frequent first, lie in *bands*. The first band is one
+class of 32 tokens, the second a class of 32 such classes, and so on. A probability is thus a
+product of small softmaxes, of few for a frequent token however large the vocabulary is, and needs
+only a part of the model. Training needs none of them: by noise-contrastive estimation (Mnih and
+Teh, 2012) it learns to tell the true band, classes and token from ones drawn by frequency. Scores
+are relative to those frequencies, so an untrained model is the unigram model.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from numpy.random import Generator
@@ -18,21 +22,46 @@ from rollwatch.llm.batches import offsets_of, ranges, run_starts
 END = 0
 
 _CLASS_SIZE = 32
+_LARGEST_CLASS = 40
 _NOISE_SAMPLES = 8
-_TOKENS_PER_STEP = 2048
-_TOKENS_SCORED_AT_ONCE = 2**17
-_SOFTMAXES_AT_ONCE = 2**11
-_LARGEST_TILE = 128
+_GROUP = 1 + _NOISE_SAMPLES
+_HALF_LOG_NOISE = np.float32(np.log(_NOISE_SAMPLES) / 2)
+_TOKENS_PER_BAND_AND_STEP = 2048
+_PLACE_BITS = 18
+_TOKENS_SCORED_AT_ONCE = 2**_PLACE_BITS
+_SOFTMAXES_AT_ONCE = 2**12
+_LARGEST_TILE = 512
 _LEARNING_RATE = np.float32(0.25)
 _INITIAL_SQUARES = 0.02
 _NO_WEIGHT = np.float32(1e-20)
 
+# Some rows of the model with their records. Parcels come one by one, so only one is held twice.
+Parcel = tuple[np.ndarray, np.ndarray]
+
+
+class Band(NamedTuple):
+    """Some ``tokens`` in classes of ``width``, and those again until one class is left.
+
+    ``levels`` has, from the top down, each one's first row and how many tokens a row stands for.
+    """
+
+    tokens: range
+    width: int
+    levels: list[tuple[int, int]]
+
+    def paths(self, tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each of the band's ``tokens``, the places in ``rows`` of its row at every level."""
+        paths = np.empty((len(tokens), len(self.levels)), np.int32)
+        for places, (first, span) in zip(paths.T, self.levels):
+            places[:] = np.searchsorted(rows, first + (tokens - self.tokens.start) // span)
+        return paths
+
 
 class Layout:
     """Numbers the rows of parameters of a model with ``n_tokens`` tokens.
 
-    The levels of candidates come first, from the tokens up to the widest classes, each filled
-    up to whole classes. Then follow the tokens as context, and last the linear map.
+    There is a row for each band, and then come their levels, each filled up to whole classes. Then
+    follow the tokens as context, and last the linear map.
 
     A row is stored as a ``record``: its vector, Adagrad's sum of squares, and as its weight how
     often the candidate occurs.
@@ -43,22 +72,33 @@ class Layout:
             raise ValueError("The vectors need an even number of dimensions")
         self.n_tokens, self.dimensions, self.context = n_tokens, dimensions, context
         self.record = np.dtype([("vector", "f2", dimensions), ("squares", "f4"), ("weight", "f4")])
-        # Per level its first row, and the number of tokens that one of its rows stands for.
-        self.levels: list[tuple[int, int]] = []
-        first, span = 0, 1
-        while span < n_tokens or not self.levels:
-            self.levels.append((first, span))
-            first, span = first + _in_whole_classes(-(-n_tokens // span)), span * _CLASS_SIZE
-        self.first_input_row, self.first_mixing_row = first, first + n_tokens
+        self.bands: list[Band] = []
+        placed = 0
+        while n_tokens - placed > _LARGEST_CLASS ** (depth := len(self.bands) + 1):
+            self.bands.append(Band(range(placed, placed + _CLASS_SIZE**depth), _CLASS_SIZE, []))
+            placed += _CLASS_SIZE**depth
+        last_width = math.floor((n_tokens - placed) ** (1 / depth)) + 1
+        self.bands.append(Band(range(placed, n_tokens), last_width, []))
+        row = len(self.bands)
+        for number, (tokens, width, levels) in enumerate(self.bands):
+            for span in (width**power for power in range(number, -1, -1)):
+                levels.append((row, span))
+                row += -(-len(tokens) // (span * width)) * width
+        self.first_input_row, self.first_mixing_row = row, row + n_tokens
         self.n_rows = self.first_mixing_row + context * dimensions
 
+    def by_band(self, tokens: np.ndarray) -> Iterator[tuple[Band, slice]]:
+        """Each band, and where its own lie among the ascending ``tokens``."""
+        bounds = np.searchsorted(tokens, [0, *(band.tokens.stop for band in self.bands)])
+        return zip(self.bands, (slice(*pair) for pair in pairwise(bounds.tolist())))
+
     def rows_to_train(self, tokens: np.ndarray) -> np.ndarray:
         """The rows, ascending, that training on texts of these tokens reads and changes."""
-        return self._rows(tokens, 1)
+        return self._rows(tokens, whole_classes=False)
 
     def rows_to_score(self, tokens: np.ndarray) -> np.ndarray:
         """The same rows, and those with which they share a softmax."""
-        return self._rows(tokens, _CLASS_SIZE)
+        return self._rows(tokens, whole_classes=True)
 
     def untrained(self, rows: np.ndarray, random: Generator) -> np.ndarray:
         """The first records of ``rows``, still without weights."""
@@ -71,169 +111,243 @@ class Layout:
         records["vector"][is_mixing] = np.eye(self.dimensions)[axes] / self.context
         return records
 
-    def _rows(self, tokens: np.ndarray, together: int) -> np.ndarray:
-        tokens, rows = _distinct(np.sort(tokens).astype(np.int64)), []
-        for first, span in self.levels:
-            starts = first + _distinct(tokens // (span * together)) * together
-            rows.append((starts[:, None] + np.arange(together)).ravel())
+    def _rows(self, tokens: np.ndarray, whole_classes: bool) -> np.ndarray:
+        tokens, rows = _distinct(np.sort(tokens).astype(np.int64)), [np.arange(len(self.bands))]
+        for band, own in self.by_band(tokens):
+            size, offsets = band.width if whole_classes else 1, tokens[own] - band.tokens.start
+            for first, span in band.levels:
+                starts = first + _distinct(offsets // (span * size)) * size
+                rows.append((starts[:, None] + np.arange(size)).ravel())
         rows.append(self.first_input_row + tokens)
         return np.concatenate([*rows, np.arange(self.first_mixing_row, self.n_rows)])
 
 
-class ModelPart:
-    """The ``records`` of those ``rows`` that some texts need.
+class _Part:
+    """Finds its way among those ascending ``rows`` of a model that some texts need.
 
-    The texts are given as codes, which are places in ``tokens``; code 0 ends a text.
+    The texts are given as codes, which are places in ``tokens``; code 0 ends a text. A token's
+    *rank* is its place among the distinct ones, and so also among the context rows.
     """
 
-    def __init__(self, layout: Layout, tokens: np.ndarray, rows: np.ndarray, records: np.ndarray):
-        self._record, self._context = layout.record, layout.context
-        self._table = _Table(records["vector"].astype(np.float32), records["squares"].copy())
-        self._weights = records["weight"].copy()
-        distinct, places = np.unique(tokens.astype(np.int64), return_inverse=True)
-        self._input_of = np.searchsorted(rows, layout.first_input_row + distinct)[places]
+    def __init__(self, layout: Layout, tokens: np.ndarray, rows: np.ndarray):
+        self._layout = layout
+        distinct, ranks = np.unique(tokens.astype(np.int64), return_inverse=True)
+        self._rank_of = ranks.astype(np.int32)
+        self._first_input, self._first_mixing = np.searchsorted(
+            rows, [layout.first_input_row, layout.first_mixing_row]
+        )
+        # Per band its ranks, and for each of those the places of the rows on its path.
+        self._bands = [
+            (own, band.paths(distinct[own], rows)) for band, own in layout.by_band(distinct)
+        ]
+
+    def _examples(self, codes: np.ndarray) -> np.ndarray:
+        """Each token's rank, then those before it, nearest first; ``END`` precedes its text."""
+        ranks = self._rank_of[codes]
+        examples = np.full((1 + self._layout.context, len(codes)), END, np.int32)
+        examples[0], in_same_text = ranks, np.ones(len(codes), bool)
+        for back, earlier in enumerate(examples[1:], start=1):
+            earlier[back:] = np.where(in_same_text[back:], ranks[:-back], END)
+            in_same_text = earlier != END
+        return np.column_stack(examples)
+
+
+class Scorer(_Part):
+    """Gives probabilities from the ``parcels`` of the ``rows_to_score``."""
+
+    def __init__(self, layout: Layout, tokens: np.ndarray, parcels: Iterable[Parcel]):
+        super().__init__(layout, tokens, rows := layout.rows_to_score(tokens))
+        biased = np.empty((self._first_input, layout.dimensions), np.float32)
+        weights = np.empty(self._first_input, np.float32)
+        self._inputs = np.empty((len(rows) - self._first_input, layout.dimensions), np.float16)
+        for some, records in parcels:
+            places, cut = np.searchsorted(rows, some), np.searchsorted(some, layout.first_input_row)
+            biased[places[:cut]] = records["vector"][:cut]
+            weights[places[:cut]] = records["weight"][:cut]
+            self._inputs[places[cut:] - self._first_input] = records["vector"][cut:]
+        biased[:, -1] += np.log(np.maximum(weights, _NO_WEIGHT))
+        self._mixing = self._inputs[self._first_mixing - self._first_input :].astype(np.float32)
+        own_rows = np.concatenate([paths[:, -1] for _, paths in self._bands])
+        self._token_weights = weights[own_rows][self._rank_of]
+        self._band_vectors = biased[: len(layout.bands)]
+        firsts = [first for band in layout.bands for first, _ in band.levels]
+        levels = pairwise(np.searchsorted(rows, [*firsts, layout.first_input_row]))
+        # Per band and level the place of its first row, and its classes.
         self._levels = [
-            np.searchsorted(rows, first + distinct // span)[places] for first, span in layout.levels
+            [
+                (first, biased[first:stop].reshape(-1, band.width, layout.dimensions))
+                for _, (first, stop) in zip(band.levels, levels)
+            ]
+            for band in layout.bands
         ]
-        self._candidates = slice(np.searchsorted(rows, layout.first_input_row))
-        mixing = slice(np.searchsorted(rows, layout.first_mixing_row), None)
-        self._mixing = _Table(self._table.vectors[mixing], self._table.squares[mixing])
 
     def token_weights(self) -> np.ndarray:
         """The weight of each code's token."""
-        return self._weights[self._levels[0]]
-
-    def records(self, uses: np.ndarray) -> np.ndarray:
-        """The rows as they are now, each weighted by the ``uses`` of the codes that reach it."""
-        records = np.zeros(len(self._weights), self._record)
-        records["vector"], records["squares"] = self._table.vectors, self._table.squares
-        for row_of in (self._input_of, *self._levels):
-            records["weight"] += np.bincount(row_of, uses, len(records))
-        records["weight"][-len(self._mixing.vectors) :] = uses.sum()
-        return records
-
-    def train(self, codes: np.ndarray, random: Generator) -> None:
-        """One shuffled pass of Adagrad steps over whole texts, each closed by ``END``."""
-        examples = np.column_stack([self._histories(codes), codes.astype(np.int32, copy=False)])
-        # A step needs two whole groups of targets; the last is filled up from the start.
-        padded_length = len(codes) + -len(codes) % (2 * _NOISE_SAMPLES)
-        shuffled = random.permutation(np.arange(len(codes), dtype=np.int32))
-        shuffled = np.pad(shuffled, (0, padded_length - len(codes)), "wrap")
-        for part in _parts(padded_length, _TOKENS_PER_STEP):
-            chosen = examples.take(shuffled[part], 0).astype(np.int64)
-            self._step(chosen[:, :-1], chosen[:, -1].copy())
+        return self._token_weights
 
     def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability, normalised over all tokens."""
-        histories, result = self._histories(codes), np.empty(len(codes))
-        vectors, weights = self._table.vectors[self._candidates], self._weights[self._candidates]
-        classes = vectors.reshape(-1, _CLASS_SIZE, vectors.shape[1])
-        priors = np.log(np.maximum(weights, _NO_WEIGHT)).reshape(-1, _CLASS_SIZE)
+        examples, result = self._examples(codes), np.empty(len(codes))
         for part in _parts(len(codes), _TOKENS_SCORED_AT_ONCE):
-            by_token = np.argsort(self._input_of[codes[part]])
-            targets = codes[part][by_token]
-            _, predicted = self._predict(self._input_of[histories[part].take(by_token, 0)])
-            result[part][by_token] = sum(
-                _log_softmax(classes, priors, predicted, row_of[targets]) for row_of in self._levels
-            )
+            ranks = examples[part, 0].astype(np.int64)
+            placed = np.sort(ranks << _PLACE_BITS | np.arange(len(ranks)))
+            ranks, by_rank = placed >> _PLACE_BITS, placed & _TOKENS_SCORED_AT_ONCE - 1
+            predicted = self._predictions(examples[part].take(by_rank, 0)[:, 1:])
+            result[part][by_rank] = self._sums_over_paths(predicted, ranks)
         return result
 
-    def _histories(self, codes: np.ndarray) -> np.ndarray:
-        """The codes before each one, nearest first; ``END`` stands for all before its text."""
-        histories = np.full((len(codes), self._context), END, np.int32)
-        in_same_text = np.ones(len(codes), bool)
-        for back, column in enumerate(histories.T, start=1):
-            column[back:] = np.where(in_same_text[back:], codes[:-back], END)
-            in_same_text = column != END
-        return histories
-
-    def _predict(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        seen = self._table.vectors.take(inputs, 0).reshape(len(inputs), -1)
-        predicted = seen @ self._mixing.vectors
-        # A constant last coordinate makes that of every candidate its bias.
-        predicted[:, -1] = 1
-        return seen, predicted
-
-    def _step(self, histories: np.ndarray, targets: np.ndarray) -> None:
-        inputs = self._input_of[histories]
-        seen, predicted = self._predict(inputs)
-        gradient = np.zeros_like(predicted)
-        for row_of in self._levels:
-            gradient += self._table.contrast(predicted, row_of[targets])
-        gradient[:, -1] = 0
-        self._table.ascend(inputs.ravel(), gradient @ self._mixing.vectors.T)
-        self._mixing.ascend(np.arange(seen.shape[1]), seen.T @ gradient, _LEARNING_RATE / 8)
+    def _predictions(self, inputs: np.ndarray) -> np.ndarray:
+        predicted = np.empty((len(inputs), self._layout.dimensions), np.float32)
+        for part in _parts(len(inputs), _SOFTMAXES_AT_ONCE):
+            seen = self._inputs.take(inputs[part], 0).astype(np.float32)
+            predicted[part] = _predict(seen, self._mixing)
+        return predicted
+
+    def _sums_over_paths(self, predicted: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        bounds = np.searchsorted(ranks, [0, *(own.stop for own, _ in self._bands)])
+        of_bands = self._band_vectors @ predicted.T
+        sums = np.concatenate([row[slice(*own)] for row, own in zip(of_bands, pairwise(bounds))])
+        sums -= _log_sum_of_exponentials(of_bands.T)
+        for (own, paths), levels, (start, stop) in zip(self._bands, self._levels, pairwise(bounds)):
+            chosen = paths.take(ranks[start:stop] - own.start, 0).T
+            for (first, classes), rows in zip(levels, chosen if start < stop else ()):
+                sums[start:stop] += _log_softmax(classes, predicted[start:stop], rows - first)
+        return sums
+
+
+class Trainer(_Part):
+    """Trains a copy of the ``rows_to_train``, which come in ``parcels``."""
+
+    def __init__(self, layout: Layout, tokens: np.ndarray, parcels: Iterable[Parcel]):
+        self.rows = layout.rows_to_train(tokens)
+        super().__init__(layout, tokens, self.rows)
+        self._vectors = np.empty((len(self.rows), layout.dimensions), np.float32)
+        self._mixing = self._vectors[self._first_mixing :]
+        # Side by side, because a step looks up both for the same scattered rows.
+        tallies = np.empty(len(self.rows), [("squares", "f4"), ("number", "i4")])
+        self._squares, self._number = tallies["squares"], tallies["number"]
+        for some, records in parcels:
+            places = np.searchsorted(self.rows, some)
+            self._vectors[places], self._squares[places] = records["vector"], records["squares"]
+        self._step_size = _TOKENS_PER_BAND_AND_STEP * len(layout.bands)
+        most_rows = (self._step_size + _GROUP) * max(layout.context, len(layout.bands))
+        self._cells = np.arange(most_rows * layout.dimensions // 2).reshape(most_rows, -1)
+
+    def records(self, uses: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Gives the records at places in ``rows``, weighted by the ``uses`` of their codes."""
+
+        def records_at(places: np.ndarray) -> np.ndarray:
+            records = np.empty(len(places), self._layout.record)
+            records["vector"] = self._vectors.take(places, 0)
+            records["squares"], records["weight"] = self._squares[places], weights[places]
+            return records
+
+        uses, weights = np.bincount(self._rank_of, uses), np.zeros(len(self.rows), np.float32)
+        for number, (own, paths) in enumerate(self._bands):
+            weights[number] = uses[own].sum()
+            for places in paths.T:
+                weights += np.bincount(places, uses[own], len(weights))
+        weights[self._first_input : self._first_mixing] = uses
+        weights[self._first_mixing :] = uses.sum()
+        return records_at
 
+    def train(self, codes: np.ndarray, random: Generator) -> None:
+        """One shuffled pass of Adagrad steps over whole texts, each closed by ``END``."""
+        examples = self._examples(codes)
+        shuffled = random.permutation(np.arange(len(codes), dtype=np.int32))
+        for part in _parts(len(codes), self._step_size):
+            chosen = examples.take(shuffled[part], 0)
+            self._step(chosen[:, 1:].ravel() + self._first_input, chosen[:, 0].copy())
+
+    def _step(self, inputs: np.ndarray, ranks: np.ndarray) -> None:
+        seen = self._vectors.take(inputs, 0).reshape(len(ranks), -1)
+        predicted = _predict(seen, self._mixing)
+        in_band = np.array([(own.start <= ranks) & (ranks < own.stop) for own, _ in self._bands])
+        gradient = self._contrast_bands(predicted, in_band.astype(np.float32))
+        for (own, paths), members in zip(self._bands, map(np.flatnonzero, in_band)):
+            if len(members):
+                # The last group is filled up from the start.
+                filled = np.resize(members, len(members) + -len(members) % _GROUP)
+                targets = paths.take(ranks[filled] - own.start, 0).astype(np.int64)
+                pulls = self._contrast(predicted.take(filled, 0), targets)
+                _add_to_rows(gradient, members, pulls[: len(members)])
+        gradient[:, -1] = 0
+        self._ascend(inputs, gradient @ self._mixing.T)
+        mixing_rows = np.arange(self._first_mixing, len(self._vectors))
+        self._move(mixing_rows, seen.T @ gradient, _LEARNING_RATE / 8)
 
-class LogBilinear(ModelPart):
-    """A whole new model in memory, for tokens with these positive ``counts``; codes are tokens."""
-
-    def __init__(self, counts: np.ndarray, dimensions: int, context: int):
-        layout = Layout(len(counts), dimensions, context)
-        tokens, rows = np.arange(len(counts)), np.arange(layout.n_rows)
-        records = layout.untrained(rows, np.random.default_rng(0))
-        for first, span in layout.levels:
-            records["weight"] += np.bincount(first + tokens // span, counts, len(rows))
-        super().__init__(layout, tokens, rows, records)
-
-
-class _Table:
-    """Rows of parameters, each with Adagrad's running sum of squared gradients."""
-
-    def __init__(self, vectors: np.ndarray, squares: np.ndarray):
-        self.vectors, self.squares = vectors, squares
-        self._number = np.empty(len(vectors), np.int32)
-
-    def contrast(self, predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Learn to tell target rows from noise rows; returns the gradient of ``predicted``.
+    def _contrast(self, predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Learn to tell each path's rows from noise rows; returns the gradient of ``predicted``.
 
-        The targets are in random order, and each group of them is the noise for the next. So a
-        row is pushed as often as it is pulled, which separate draws achieve only for frequent ones.
+        The targets are in random order, and each is noise for the others of its group. So a row is
+        pushed as often as it is pulled, which separate draws achieve only for frequent ones. The
+        chance that a row is the true one is the logistic function of its score less log(noise
+        samples), here in the form (1 + tanh(x / 2)) / 2, which cannot overflow.
         """
-        true_vectors = self.vectors.take(targets, 0)
-        grouped = predicted.reshape(-1, _NOISE_SAMPLES, predicted.shape[1])
-        noise_vectors = np.roll(true_vectors.reshape(grouped.shape), 1, 0)
-        pull = 1 - _chance_of_truth(np.einsum("ij,ij->i", predicted, true_vectors))[:, None]
-        push = -_chance_of_truth(grouped @ np.ascontiguousarray(noise_vectors.mT))
-        pushed = np.roll(push.mT @ grouped, -1, 0).reshape(predicted.shape)
-        self.ascend(targets, pull * predicted + pushed)
-        return pull * true_vectors + (push @ noise_vectors).reshape(predicted.shape)
-
-    def ascend(self, rows: np.ndarray, gradients: np.ndarray, rate: float = _LEARNING_RATE) -> None:
+        halves = predicted.reshape(-1, _GROUP, predicted.shape[1])
+        halves *= 0.5
+        candidates = self._vectors.take(targets.reshape(len(halves), -1), 0)
+        errors = halves @ candidates.mT
+        errors -= _HALF_LOG_NOISE
+        signs_of_truth = 2 * np.eye(_GROUP, dtype=np.float32).repeat(targets.shape[1], 1) - 1
+        np.subtract(signs_of_truth, np.tanh(errors, out=errors), out=errors)
+        self._ascend(targets.ravel(), errors.mT @ halves)
+        return 0.5 * np.matmul(errors, candidates, out=halves).reshape(predicted.shape)
+
+    def _contrast_bands(self, predicted: np.ndarray, in_band: np.ndarray) -> np.ndarray:
+        """``_contrast`` for the bands, which are so few that each is noise as often as expected."""
+        vectors = self._vectors[: len(in_band)]
+        chances = 0.5 + 0.5 * np.tanh(0.5 * vectors @ predicted.T - _HALF_LOG_NOISE)
+        errors = in_band - (in_band + _NOISE_SAMPLES * in_band.mean(1, keepdims=True)) * chances
+        gradient = errors.T @ vectors
+        self._move(np.arange(len(in_band)), errors @ predicted, _LEARNING_RATE)
+        return gradient
+
+    def _ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         """Move each of ``rows`` along the sum of its gradients."""
-        dimensions, number, places = self.vectors.shape[1], self._number, np.arange(len(rows))
+        number, places = self._number, np.arange(len(rows), dtype=np.int32)
         # Of the places that name a row one is left standing, so each row is found once.
         number[rows] = places
-        touched = rows[number[rows] == places]
-        number[touched] = np.arange(len(touched))
-        sums = np.zeros((len(touched), dimensions), np.float32)
+        chosen = number[rows]
+        standing, others = np.flatnonzero(chosen == places), np.flatnonzero(chosen != places)
         # Scattered addition is fast only on flat arrays, and adds two values at once as complex.
-        flat_sums, terms = (each.ravel().view(np.complex64) for each in (sums, gradients))
-        cells = np.arange(len(flat_sums)).reshape(len(touched), -1).take(number[rows], 0)
-        np.add.at(flat_sums, cells.ravel(), terms)
-        squares = self.squares[touched] + np.einsum("ij,ij->i", sums, sums) / dimensions
-        self.squares[touched] = squares
+        sums = gradients.reshape(len(rows), -1).view(np.complex64)
+        cells = self._cells.take(chosen[others], 0)
+        np.add.at(sums.ravel(), cells.ravel(), sums.take(others, 0).ravel())
+        self._move(rows[standing], sums.take(standing, 0).view(np.float32), _LEARNING_RATE)
+
+    def _move(self, rows: np.ndarray, sums: np.ndarray, rate: np.float32) -> None:
+        squares = self._squares[rows] + np.einsum("ij,ij->i", sums, sums) / sums.shape[1]
+        self._squares[rows] = squares
         sums *= (rate / np.sqrt(squares))[:, None]
-        self.vectors[touched] = self.vectors.take(touched, 0) + sums
+        _add_to_rows(self._vectors, rows, sums)
+
 
+def _add_to_rows(vectors: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
+    """``vectors[rows] += terms`` for distinct rows, moving each vector as one value."""
+    whole = f"V{vectors.strides[0]}"
+    terms += vectors.take(rows, 0)
+    vectors.view(whole).put(rows, terms.view(whole))
 
-def _chance_of_truth(scores: np.ndarray) -> np.ndarray:
-    """The logistic function of the score less log(noise samples), in a form without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * (scores - np.float32(np.log(_NOISE_SAMPLES))))
 
+def _predict(seen: np.ndarray, mixing: np.ndarray) -> np.ndarray:
+    predicted = seen.reshape(len(seen), -1) @ mixing
+    # A constant last coordinate makes that of every candidate its bias.
+    predicted[:, -1] = 1
+    return predicted
 
-def _log_softmax(
-    classes: np.ndarray, priors: np.ndarray, predicted: np.ndarray, rows: np.ndarray
-) -> np.ndarray:
+
+def _log_softmax(classes: np.ndarray, predicted: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The log probability of each of the ascending ``rows`` within its class.
 
     Most classes are met a few times only, so predictions are laid out in tiles of one size,
     each for one class, and many tiles are multiplied at once.
     """
-    class_of, members = np.divmod(rows, _CLASS_SIZE)
+    width = classes.shape[1]
+    class_of, members = np.divmod(rows, width)
     firsts = np.flatnonzero(run_starts(class_of))
     lengths = np.diff(firsts, append=len(rows))
-    tile = min(1 + len(rows) // (2 * len(firsts)), _LARGEST_TILE)
+    tile = min(round((len(rows) / len(firsts)) ** 0.5), _LARGEST_TILE)
     n_tiles = -(-lengths // tile)
     tile_classes = np.repeat(class_of[firsts], n_tiles)
     slots = ranges(offsets_of(n_tiles)[:-1] * tile, lengths)
@@ -241,23 +355,24 @@ def _log_softmax(
     tiles.ravel()[slots] = np.arange(len(rows))
     result = np.empty(tiles.shape, np.float32)
     for part in _parts(len(tiles), _SOFTMAXES_AT_ONCE // tile):
-        biased = classes.take(tile_classes[part], 0)
-        biased[:, :, -1] += priors.take(tile_classes[part], 0)
-        scores = np.empty((_CLASS_SIZE, len(biased), tile), np.float32)
-        np.matmul(biased, predicted.take(tiles[part], 0).mT, out=scores.swapaxes(0, 1))
-        scores = scores.reshape(_CLASS_SIZE, -1)
-        scores -= scores.max(0)
-        own = scores[members[tiles[part].ravel()], np.arange(scores.shape[1])]
-        result[part] = (own - np.log(np.exp(scores, out=scores).sum(0))).reshape(-1, tile)
+        rivals = classes.take(tile_classes[part], 0)
+        scores = (predicted.take(tiles[part], 0) @ rivals.mT).reshape(-1, width)
+        own = scores.take(np.arange(0, scores.size, width) + members[tiles[part].ravel()])
+        result[part] = (own - _log_sum_of_exponentials(scores)).reshape(-1, tile)
     return result.ravel()[slots]
 
 
-def _distinct(ascending: np.ndarray) -> np.ndarray:
-    return ascending[run_starts(ascending)]
+def _log_sum_of_exponentials(scores: np.ndarray) -> np.ndarray:
+    with np.errstate(all="ignore"):
+        sums = np.log(np.einsum("ij->i", np.exp(scores)))
+    # The careful way is much slower, and needed only beyond the range of 32-bit numbers.
+    (extreme,) = np.nonzero(~(np.abs(sums) < 80))
+    sums[extreme] = np.logaddexp.reduce(scores[extreme], 1)
+    return sums
 
 
-def _in_whole_classes(n_rows: int) -> int:
-    return n_rows + -n_rows % _CLASS_SIZE
+def _distinct(ascending: np.ndarray) -> np.ndarray:
+    return ascending[run_starts(ascending)]
 
 
 def _parts(length: int, size: int) -> Iterator[slice]:

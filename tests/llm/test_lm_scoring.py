@@ -6,13 +6,15 @@ from zlib import crc32
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
+from rollwatch.llm import stripes
 from rollwatch.llm.documents import in_fold
-from rollwatch.llm.lm_scoring import score_documents
-from rollwatch.llm.log_bilinear import END, Layout, LogBilinear, ModelPart
+from rollwatch.llm.lm_scoring import ModelShape, score_documents, score_with_model, train_model
+from rollwatch.llm.log_bilinear import END, Layout, Scorer, Trainer
 from rollwatch.llm.queries import language_model_scores
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, lower_ascii, sample_rows, words_of
+from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, sample_rows, words_of
 
 
 def unigram_scores(rows) -> list[tuple]:
@@ -29,6 +31,52 @@ def unigram_scores(rows) -> list[tuple]:
     return scores
 
 
+class DenseModel:
+    """A trained model in one piece, which spreads its probability over all tokens at each step."""
+
+    def __init__(self, model):
+        self.layout, self.hashed = model.striping.layout, model.counts.hashed
+        self.words = {row.word: row for row in model.counts.words.collect()}
+        records = np.empty(self.layout.n_rows, self.layout.record)
+        for stripe, stored in model.stripes.collect():
+            records[stripe :: model.striping.count] = np.frombuffer(stored, self.layout.record)
+        self.vectors = records["vector"].astype(float)
+        self.weights = np.zeros(self.layout.n_tokens)
+        self.weights[self.hashed] = 1
+        for word, row in self.words.items():
+            self.weights[self.token(word)] += row["count"] + 1
+
+    def token(self, word: str) -> int:
+        hashed = int.from_bytes(xxh64_digest(word.encode(), 42), signed=True)
+        own = self.words[word].token if word in self.words else None
+        return END if word == "" else own or self.hashed[hashed % len(self.hashed)]
+
+    def distribution(self, context: list[int]) -> np.ndarray:
+        seen = self.vectors[[self.layout.first_input_row + token for token in context]].ravel()
+        predicted = np.append((seen @ self.vectors[self.layout.first_mixing_row :])[:-1], 1)
+        odds, of_bands, in_bands = np.exp(self.vectors @ predicted), [], []
+        for number, (tokens, width, levels) in enumerate(self.layout.bands):
+            weights, chances = self.weights[tokens.start : tokens.stop], 1
+            for first, span in levels:
+                nodes = np.arange(len(tokens)) // span
+                mass = np.bincount(nodes, weights) * odds[first : first + nodes[-1] + 1]
+                classes = np.arange(len(mass)) // width
+                chances *= (mass / np.bincount(classes, mass)[classes])[nodes]
+            of_bands.append(weights.sum() * odds[number])
+            in_bands.append(of_bands[-1] * chances)
+        return np.concatenate(in_bands) / sum(of_bands)
+
+    def score(self, text: str | None) -> float:
+        context, score = [END] * self.layout.context, 0
+        for word in [*words_of(lower_ascii(text)), ""]:
+            chances, token = self.distribution(context), self.token(word)
+            assert math.isclose(chances.sum(), 1)
+            count = self.words[word]["count"] if word in self.words else 0
+            score += math.log10(chances[token] * (count + 1) / self.weights[token])
+            context = [token, *context[:-1]]
+        return score
+
+
 def test_the_query_counts_exactly_and_beats_the_counts_on_held_out_texts(spark, sample_data):
     scores = language_model_scores(spark, str(sample_data / "sf0.01"))
     assert_rows(scores.drop("score"), unigram_scores(sample_rows(sample_data, "sf0.01")))
@@ -49,11 +97,40 @@ def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(
     assert_rows(joined, broadcast.collect())
 
 
-def test_word_order_is_learnt_from_many_partitions(spark):
+def test_scores_match_a_dense_softmax_token_by_token(spark, mixed_rows):
+    rows = mixed_rows[:150]
+    docs, unseen = documents(spark, rows), [*mixed_rows[150:153], (7, prose(77, 30)), (None, None)]
+    model = train_model(docs)
+    short = [row for row in odd_rows() if row[0] != -4]
+    learnt = score_documents(docs, F.lit(False)).where("nvl(doc_id, 0) NOT BETWEEN 1000 AND 9999")
+    dense = DenseModel(model)
+    assert len(model.striping.layout.bands) >= 3
+    for scores, texts in [
+        (learnt.where("n_tokens < 60000"), short),
+        (score_with_model(documents(spark, unseen), model), unseen),
+    ]:
+        found = sorted((row.doc_id or 0, row.score) for row in scores.collect())
+        expected = sorted((doc_id or 0, dense.score(text)) for doc_id, text, *_ in texts)
+        assert found == [(doc_id, pytest.approx(score, rel=1e-5)) for doc_id, score in expected]
+
+
+def test_scores_do_not_depend_on_the_layout_of_the_input(spark, mixed_rows):
+    shape, settings = ModelShape(lot_bytes=2**17, averagings=2), spark.conf.getAll
+    first, *others = (
+        score_documents(documents(spark, rows).repartition(count), in_fold(2, 7), shape).collect()
+        for rows, count in [(mixed_rows, 1), (mixed_rows[::-1], 24), (mixed_rows, 60)]
+    )
+    assert all(Counter(other) == Counter(first) for other in others)
+    assert spark.conf.getAll == settings
+
+
+def test_word_order_is_learnt_from_many_lots_in_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(stripes, "_LEAST_GROUP", 2)
     words = [f"w{number}" for number in range(30)] * 40
     rows = [(number, " ".join(words * 10)) for number in range(60)]
     rows += [(-1, " ".join(words)), (-2, " ".join(random.Random(0).sample(words, len(words))))]
-    scores = score_documents(documents(spark, rows).repartition(18), F.col("doc_id") < 0)
+    shape = ModelShape(lot_bytes=150_000)
+    scores = score_documents(documents(spark, rows), F.col("doc_id") < 0, shape)
     shuffled, ordered = scores.where("held_out").orderBy("doc_id").collect()
     assert shuffled.score < ordered.base_score < 2 * ordered.score
 
@@ -72,25 +149,31 @@ def test_words_far_down_the_vocabulary_are_scored_in_context(spark):
 
 
 def test_probabilities_sum_to_one_and_ignore_earlier_texts():
-    chance = np.random.default_rng(0)
-    model = LogBilinear(1000 // np.arange(1, 301), dimensions=8, context=3)
-    model.train(chance.zipf(1.3, 20_000) % 300, chance)
+    chance, layout = np.random.default_rng(0), Layout(300, dimensions=8, context=3)
+    tokens, records = np.arange(300), layout.untrained(np.arange(layout.n_rows), chance)
+    rows = layout.rows_to_train(tokens)
+    trainer = Trainer(layout, tokens, [(rows, records[rows])])
+    trainer.train(chance.zipf(1.3, 20_000) % 300, chance)
+    records[rows] = trainer.records(uses=1000 // (1 + tokens))(np.arange(len(rows)))
+    model = Scorer(layout, tokens, [(np.arange(layout.n_rows), records)])
     texts = np.array([[5, 9, token, END] for token in range(300)])
     scores = model.log_probabilities(texts.ravel()).reshape(texts.shape)
     assert np.exp(scores[:, 2]).sum() == pytest.approx(1, abs=1e-5)
     assert np.allclose(scores[:, :2], scores[0, :2], atol=1e-5)
 
 
-def test_a_part_of_the_model_scores_as_the_whole_does():
+@pytest.mark.parametrize("spread", [0.5, 5])
+def test_a_part_of_the_model_scores_as_the_whole_does(spread):
     chance, layout = np.random.default_rng(0), Layout(40_000, dimensions=8, context=2)
     records = np.ones(layout.n_rows, layout.record)
-    records["vector"] = chance.normal(0, 0.5, records["vector"].shape)
+    records["vector"] = chance.normal(0, spread, records["vector"].shape)
     tokens, codes = np.array([END, 39_999, 7, 20_000, 7]), chance.integers(0, 5, 200)
     rows = layout.rows_to_score(tokens)
-    part = ModelPart(layout, tokens, rows, records[rows])
-    whole = ModelPart(layout, np.arange(layout.n_tokens), np.arange(layout.n_rows), records)
+    part = Scorer(layout, tokens, [(some, records[some]) for some in (rows[::2], rows[1::2])])
+    whole = Scorer(layout, np.arange(layout.n_tokens), [(np.arange(layout.n_rows), records)])
     assert len(rows) < 400
     expected = whole.log_probabilities(tokens[codes])
+    assert np.isfinite(expected).all()
     assert np.allclose(part.log_probabilities(codes), expected, atol=1e-4)
 
 
