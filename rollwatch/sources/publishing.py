@@ -55,11 +55,13 @@ def publish_table(
         except Exception:
             stored.abandon(version)
             raise
-    with _showing(table, table.entry(), stored, version):
-        stored.commit(version)
-    # A reader that came just before the commit has taken the move for that of a killed job.
-    with only_logged(f"{name} was published, but its catalog entry could not be confirmed"):
-        _follow(table, stored)
+    try:
+        with _showing(table, table.entry(), stored, version):
+            stored.commit(version)
+    finally:
+        # Another writer, or a reader that suspected a killed job, may have moved the name too.
+        with only_logged(f"The catalog entry of {name} could not be confirmed"):
+            _follow(table, stored)
 
 
 def open_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:

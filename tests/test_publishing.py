@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from rollwatch import ConcurrentWriteError, StoredTable, open_table, publish_table
 from rollwatch.sources.files import unique_name
 from rollwatch.sources.publishing import table_location
+from rollwatch.sources.table_names import TableName
 from tests.comparing import assert_rows
 from tests.faults import PUBLISHING_STEPS, failing_at
 
@@ -115,6 +116,23 @@ def test_a_job_that_is_overtaken_fails_and_leaves_the_winners_rows(spark, tmp_pa
     assert_everyone_reads(spark, name, location, [(7,)])
 
 
+def test_a_job_overtaken_at_the_last_moment_does_not_bring_older_rows_back(
+    spark, tmp_path, monkeypatch
+):
+    name, location, relocate = unique_name("contested"), str(tmp_path), TableName._relocate
+    publish_table(spark.range(1), name, location=location)
+
+    def overtake_and_relocate(table, folder):
+        monkeypatch.undo()
+        publish_table(spark.range(7, 8), name, location=location)
+        relocate(table, folder)
+
+    monkeypatch.setattr(TableName, "_relocate", overtake_and_relocate)
+    with pytest.raises(ConcurrentWriteError):
+        publish_table(spark.range(3), name, location=location)
+    assert_everyone_reads(spark, name, location, [(7,)])
+
+
 def test_an_audit_sees_the_new_rows_first_and_can_refuse_them(spark, tmp_path):
     name, location = unique_name("audited"), str(tmp_path)
     publish_table(spark.range(7, 8), name, location=location)
