@@ -4,6 +4,9 @@ A written table cuts the lineage, outlives any executor and has a known size.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +18,15 @@ from rollwatch.sources.tables import StoredTable
 
 # Spark refuses to broadcast more than this, so larger files need no closer look.
 _NEVER_BROADCAST_BYTES = 8 * 1024**3
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 class Materialized:
     """An intermediate table that this run has written to a new folder; ``frame`` reads it."""
 
-    def __init__(self, rows: DataFrame, label: str):
+    def __init__(self, rows: DataFrame, path: str):
         spark = rows.sparkSession
-        self._path = scratch_path(spark, label)
+        self._path = path
         rows.write.parquet(self._path)
         self.frame = spark.read.schema(rows.schema).parquet(literal_path(self._path))
 
@@ -59,9 +63,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def scratch_table(spark: SparkSession, label: str) -> StoredTable:
     """A new, still unwritten table in the shared folder."""
-    return StoredTable(spark, scratch_path(spark, label))
+    return StoredTable(spark, _table_path(spark, label))
 
 
-def materialize(frame: DataFrame, label: str) -> Materialized:
+def materialize(frame: DataFrame, label: str, lasting: bool = False) -> Materialized:
     """Write ``frame`` to the shared folder and read it back."""
-    return Materialized(frame, label)
+    new_path = scratch_path if lasting else _table_path
+    return Materialized(frame, new_path(frame.sparkSession, label))
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Discard afterwards all tables that this thread makes in the block, but ``lasting`` ones."""
+    token = _short_lived.set(paths := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in paths:
+            FileSystem(spark, path).remove_own(path)
+
+
+def _table_path(spark: SparkSession, label: str) -> str:
+    _short_lived.get([]).append(path := scratch_path(spark, label))
+    return path

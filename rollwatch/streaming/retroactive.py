@@ -16,7 +16,7 @@ from rollwatch.operators.spans import SpanIndex, merge_spans
 from rollwatch.plans.screening.claims import claim_roles
 from rollwatch.plans.screening.periods import exclusion_spans
 from rollwatch.plans.snapshots import dated_records
-from rollwatch.sources.workspace import materialize
+from rollwatch.sources.workspace import materialize, short_lived_tables
 from rollwatch.streaming.sink import BATCH_ID, Batch, BatchTable, latest_rows
 
 _ALERT_KEYS = ["claim_id", "claim_role"]
@@ -50,21 +50,19 @@ def update_alerts(batch: Batch, tables: AlertTables) -> None:
     New claims are checked against the periods of their numbers. Earlier claims are checked
     again only for the numbers whose periods this batch changed.
     """
-    roles, periods = _roles_in(batch), _periods_in(batch)
-    new_roles = _store_sorted(batch, roles, tables.roles, "claim_id")
-    named = NumberFilter(new_roles.select("npi").union(periods.select("npi")))
-    known_periods = named.apply(tables.periods.before(batch, periods.schema))
-    news = _first_published(batch, periods, known_periods)
-    new_periods = _store_sorted(batch, news, tables.periods, "span_start")
-
-    reopened = NumberFilter(new_periods).apply(tables.roles.before(batch, roles.schema))
-    index = SpanIndex(known_periods.union(new_periods).drop(BATCH_ID), ["npi"])
-    verdicts = _verdicts(new_roles.union(reopened), index)
-    standing = standing_alerts(named.apply(tables.alerts.before(batch, verdicts.schema)))
-    before = standing.select(*_ALERT_KEYS, F.col("days_unknown").alias("days_before"))
-    has_changed = F.greatest("days_unknown", F.lit(0)) != F.zeroifnull("days_before")
-    changes = verdicts.join(before, _ALERT_KEYS, "left").where(has_changed).drop("days_before")
-    tables.alerts.write(batch, changes.sortWithinPartitions("npi"))
+    with short_lived_tables(batch.rows.sparkSession):
+        roles, periods = _roles_in(batch), _periods_in(batch)
+        new_roles = _store_sorted(batch, roles, tables.roles, "claim_id")
+        named = NumberFilter(new_roles.select("npi").union(periods.select("npi")))
+        known_periods = named.apply(tables.periods.before(batch, periods.schema))
+        news = _first_published(batch, periods, known_periods)
+        new_periods = _store_sorted(batch, news, tables.periods, "span_start")
+
+        reopened = NumberFilter(new_periods).apply(tables.roles.before(batch, roles.schema))
+        index = SpanIndex(known_periods.union(new_periods).drop(BATCH_ID), ["npi"])
+        verdicts = _verdicts(new_roles.union(reopened), index)
+        standing = standing_alerts(named.apply(tables.alerts.before(batch, verdicts.schema)))
+        tables.alerts.write(batch, _changes(verdicts, standing).sortWithinPartitions("npi"))
 
 
 class NumberFilter:
@@ -124,3 +122,10 @@ def _verdicts(roles: DataFrame, index: SpanIndex) -> DataFrame:
         .withColumn("days_unknown", F.datediff("published_on", "received_day"))
         .drop("received_day")
     )
+
+
+def _changes(verdicts: DataFrame, standing: DataFrame) -> DataFrame:
+    """The verdicts that raise, correct or withdraw an alert."""
+    before = standing.select(*_ALERT_KEYS, F.col("days_unknown").alias("days_before"))
+    has_changed = F.greatest("days_unknown", F.lit(0)) != F.zeroifnull("days_before")
+    return verdicts.join(before, _ALERT_KEYS, "left").where(has_changed).drop("days_before")

@@ -7,7 +7,7 @@ import pytest
 from rollwatch import ConcurrentWriteError, StoredTable
 from rollwatch.sources.files import FileSystem
 from rollwatch.sources.partitions import PartitionedTable
-from rollwatch.sources.workspace import materialize, scratch_path
+from rollwatch.sources.workspace import materialize, scratch_path, short_lived_tables
 from tests.comparing import assert_rows, table_files
 
 
@@ -84,6 +84,15 @@ def test_only_tables_of_this_run_can_be_removed(spark, tmp_path):
         files.remove_own(str(tmp_path))
 
 
+def test_short_lived_tables_end_with_their_block(spark):
+    with short_lived_tables(spark):
+        step = materialize(spark.range(3), "step").frame
+        result = materialize(step, "result", lasting=True).frame
+    files = FileSystem(spark, spark.conf.get("spark.checkpoint.dir"))
+    assert not any(map(files.exists, step.inputFiles()))
+    assert materialize(result, "later").frame.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
