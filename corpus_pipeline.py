@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a clean, deduplicated and balanced training mix.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All
-but the last return the columns that they were given. What a stage does with nulls, ties and
-repeated rows is stated by its operator in ``rollwatch.llm``.
+but the last return the columns that they were given, whatever those are called. Every stage reads
+very long texts whole, lets ids and sources be null, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,14 @@ from rollwatch.llm.session import tune_for_texts
 from rollwatch.llm.simhash import drop_near_duplicates
 from rollwatch.llm.streaming_bpe import round_trip_documents
 from rollwatch.llm.vocabulary import tokenizer_path
-from rollwatch.sources.workspace import materialize
+from rollwatch.sources.workspace import materialize, short_lived_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop poor documents and the boilerplate lines of the others, keeping ``n_chars`` true."""
+    """Drop poor documents and the boilerplate lines of the others, keeping ``n_chars`` true.
+
+    Null and blank texts go, a value exactly at a limit passes, and repeated rows share their fate.
+    """
     kept = filter_by_quality(docs)
     if "n_chars" not in docs.columns:
         return kept
@@ -29,23 +32,35 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space.
+
+    The longest stays, then the least id, and of a repeated row one. Null and blank texts are equal.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose SimHash fingerprints are linked."""
+    """Keep one of the documents whose SimHash fingerprints are linked.
+
+    The least id stays, and of a repeated row one. Null and blank texts share a fingerprint.
+    """
     tune_for_texts(spark)
     return drop_near_duplicates(docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones; a document has one row per draw."""
+    """Thin out large sources and repeat small ones; a document has one row per draw.
+
+    Repeated rows are drawn together. Null and blank texts weigh nothing, and ties go by a hash.
+    """
     return mix_sources(docs).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row ``doc_id``, ``n_tokens``, the token ``ids`` and the text ``decoded`` from them."""
+    """Per row ``doc_id``, ``n_tokens``, the token ``ids`` and the text ``decoded`` from them.
+
+    A null or blank text has no tokens, a repeated row is encoded each time, and other columns go.
+    """
     tune_for_texts(spark)
     encoded = round_trip_documents(docs, tokenizer_path(WORD_TOKENIZER))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
@@ -62,8 +77,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder, each through a table of its own."""
-    docs = load_documents(spark, sf_dir)
+    """Apply the stages to the documents of a data folder, each through a table of its own.
+
+    Once a stage's table is written, its intermediate ones and that of the stage before are dropped.
+    """
+    docs, stored = load_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name).frame
+        with short_lived_tables(spark):
+            superseded, stored = stored, materialize(stage(spark, docs, sf_dir), name, lasting=True)
+        docs = stored.frame
+        if superseded:
+            superseded.discard()
     return docs
