@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -40,7 +41,11 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, word_tokeni
     assert_rows(encode(spark, docs, ""), expected)
 
 
-def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
+def test_an_empty_corpus_gives_an_empty_mix_and_only_the_last_table_stays(spark, tmp_path):
     pq.write_table(arrow_table(SCHEMA, []), tmp_path / "documents.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == RESULT_COLUMNS and result.isEmpty()
+    labels = {path.name.rpartition("_")[0] for path in set(shared.glob("*")) - before}
+    assert labels - {"library"} == {"bpe_encoding"}
