@@ -30,12 +30,17 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def text_hash() -> Column:
+    """``text_hash``: 64 bits that are the same for identical texts."""
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def row_key(*more: Column) -> Column:
     """A join key ``key`` that finds a document again, also if its id is null or shared.
 
     Unlike plain columns, structs are equal if they have nulls in the same places.
     """
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"), *more).alias("key")
+    return F.struct("doc_id", text_hash(), *more).alias("key")
 
 
 def first_of_each(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:

@@ -8,10 +8,11 @@ them. Their winners are broadcast, so their copies are judged where they lie. On
 digests are shuffled, and none of those holds more than ``hot_share`` of the rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollwatch.llm.documents import WHITE_SPACE, first_of_each, whole_row, whole_text
+from rollwatch.llm.documents import WHITE_SPACE, first_of_each, text_hash, whole_row, whole_text
+from rollwatch.operators.bloom import split_off_strangers
 from rollwatch.session import shuffle_partitions
 from rollwatch.sources.workspace import materialize
 
@@ -23,6 +24,8 @@ def exact_duplicates(documents: DataFrame, hot_share: float = HOT_SHARE) -> Data
 
     Null, empty and blank texts form one group. Exactly one row of each group is ``kept``,
     also if the best row is repeated. ``hot_share`` (0.0001 or more) never changes the result.
+    A very long text is digested whole, an empty table gives no rows, and other columns are
+    ignored whatever their names.
     """
     # The serial number tells repeated rows apart, and is fixed once the table is written.
     rank = _rank().withField("serial", F.monotonically_increasing_id())
@@ -42,15 +45,25 @@ def exact_duplicates(documents: DataFrame, hot_share: float = HOT_SHARE) -> Data
 def drop_exact_duplicates(documents: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
     """The one row of each group that stays, with all its columns as they were.
 
-    A hash of the text decides between rows of the same length and id; a repeated row stays once.
+    Groups are those of ``exact_duplicates``. A hash of the text decides between rows of the same
+    length and id, and a repeated row stays once. An empty table stays empty, and other columns may
+    have any name. Texts without a copy are not shuffled, if a filter of the others fits a
+    broadcast.
     """
-    rows = documents.select(whole_row(), _digest(), _rank().alias("rank"))
-    hot = _hot_groups(materialize(rows.drop("row"), "digests").frame, hot_share)
-    contenders = rows.join(F.broadcast(hot), "digest", "left").where(
+    rows = documents.select(whole_row(), _digest(), _rank().alias("rank"), text_hash())
+    digests = materialize(rows.drop("row"), "digests")
+    hot = F.broadcast(_hot_groups(digests.frame, hot_share))
+    copies = F.count("*").over(Window.partitionBy("digest"))
+    others = digests.frame.join(hot, "digest", "left_anti").withColumn("copies", copies)
+    copied = others.where("copies > 1").drop("copies")
+    copied = copied.unionByName(digests.frame.join(hot, "digest", "left_semi"))
+    suspects, unique = split_off_strangers(rows, copied, "text_hash")
+    digests.discard()
+    contenders = suspects.join(hot, "digest", "left").where(
         F.col("winner").isNull() | (F.col("rank") == F.col("winner"))
     )
     winners = first_of_each(contenders, "digest", "rank", F.xxhash64("row.text"))
-    return winners.select("row.*")
+    return winners.select("row").union(unique.select("row")).select("row.*")
 
 
 def _digest() -> Column:

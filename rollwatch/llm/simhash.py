@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rollwatch.llm.batches import Batches, map_batches
-from rollwatch.llm.documents import first_of_each, row_key, whole_row, whole_text
+from rollwatch.llm.documents import first_of_each, row_key, text_hash, whole_row, whole_text
+from rollwatch.operators.bloom import split_off_strangers
 from rollwatch.operators.components import connected_components
 from rollwatch.operators.joins import lookup_join
 from rollwatch.sources.workspace import materialize
@@ -41,7 +42,9 @@ def near_duplicates(
 
     The component is named after the least id that a chain of links reaches, and is null only
     if all its ids are. Letters A-Z count as lower case. A text shorter than a shingle is one
-    shingle. A text without words has the fingerprint zero, which links like any other.
+    shingle. A text without words has the fingerprint zero, which links like any other; so has a
+    null one. A very long text votes with all its shingles, and a tied bit is 0. Repeated rows each
+    get their row, an empty table gives none, and other columns are ignored whatever their names.
     """
     rows = _with_leaders(documents, shingle_words, max_distance)
     return rows.select(
@@ -56,14 +59,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id (null last) of each component, with all its columns.
 
-    A hash of the text decides between rows with the same id; a repeated row stays once.
+    Components are those of ``near_duplicates``. A hash of the text decides between rows with the
+    same id, and a repeated row stays once. An empty table stays empty, and other columns may have
+    any name. Texts that stand alone are not shuffled, if a filter of the others fits a broadcast.
     """
-    judged = _with_leaders(documents, shingle_words, max_distance)
-    followers = judged.where(F.col("key") != F.col("leader")).select("key").distinct()
+    judged = _with_leaders(documents, shingle_words, max_distance).where(~F.col("is_alone"))
+    grouped = materialize(judged, "grouped_rows").frame
+    followers = grouped.where(F.col("key") != F.col("leader")).select("key").distinct()
     # With exactly the stored type, the key lets the join reuse the shuffle of the window.
     key = row_key().cast(followers.schema["key"].dataType).alias("key")
-    rows = first_of_each(documents.select(whole_row(), key), "key", F.isnull("row.text"))
-    return rows.join(followers, "key", "left_anti").select("row.*")
+    rows = documents.select(whole_row(), key, text_hash())
+    suspects, alone = split_off_strangers(rows, grouped.select("key.text_hash"), "text_hash")
+    leaders = first_of_each(suspects, "key", F.isnull("row.text"))
+    leaders = leaders.join(followers, "key", "left_anti")
+    return leaders.select("row").union(alone.select("row")).select("row.*")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int = 256) -> DataFrame:
@@ -115,7 +124,7 @@ def _finer_masks(mask: int, max_distance: int) -> Iterator[int]:
 
 
 def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """``key``, ``fingerprint`` and ``leader``, the key of the component's first row."""
+    """``key``, ``fingerprint``, ``is_alone`` and ``leader``, the key of the group's first row."""
     texts = documents.select(row_key(), whole_text().cast("binary").alias("text"))
     schema = f"key {texts.schema['key'].dataType.simpleString()}, fingerprint long"
     rows = map_batches(texts, partial(_fingerprint_batches, shingle_words), schema)
@@ -130,7 +139,7 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
     leaders = grouped.groupBy("component").agg(_first("leader"))
     led = lookup_join(grouped.select("fingerprint", "component"), leaders, ["component"])
     rows = lookup_join(rows, led.drop("component"), ["fingerprint"], "left")
-    return rows.withColumn("leader", F.coalesce("leader", "key"))
+    return rows.withColumns({"is_alone": F.isnull("leader"), "leader": F.coalesce("leader", "key")})
 
 
 def _first(key: str) -> Column:
