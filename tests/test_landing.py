@@ -202,7 +202,7 @@ def test_a_rerun_that_dies_between_its_renames_lets_no_older_day_win(spark, tmp_
         write_snapshot(spark.range(1), landing, "feed", day)
 
     def only_set_aside(files, source, target):
-        if "_replaced" not in target:
+        if "_replacing" not in target:
             raise ConnectionError("stopped for the test")
         move(files, source, target)
 
