@@ -29,6 +29,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 PHRASES_PER_LANGUAGE = 2000
+# Fifty words of four letters, each with its space.
+PASSAGE_BYTES = 250
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +39,21 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
-    return remove_repeated_spans(_documents(spark, data_dir)).select(
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest.
+
+    ``has_repeat`` also reports passages from 250 bytes on, which are counted but not removed.
+    """
+    found = remove_repeated_spans(_documents(spark, data_dir), passage_bytes=PASSAGE_BYTES)
+    n_removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_passage_bytes") > 0).alias("has_repeat"),
+        "n_passage_bytes",
+        F.zeroifnull(F.try_divide(n_removed, "n_bytes")).alias("removed_share"),
     )
 
 

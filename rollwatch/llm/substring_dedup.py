@@ -11,9 +11,11 @@ anchors are all you need", 2023), and each anchor's can be sorted by themselves:
 4. A crowded bucket is sorted in parts. Each part passes one copy of each window to another
    pass, whose longer anchors tell more windows apart. In the end a window is its own anchor.
 5. The repeated spans go back to their packs, where they are merged and cut out.
+
+Windows of two lengths share the first sort, in which a longer one goes by the anchor of its start.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import count
 
@@ -38,6 +40,7 @@ from rollwatch.llm.batches import (
     text_slices,
 )
 from rollwatch.llm.documents import whole_text
+from rollwatch.llm.session import moved_to, side_session
 from rollwatch.llm.suffix_sort import sort_suffixes
 from rollwatch.operators.joins import lookup_join, spread
 from rollwatch.sources.workspace import materialize
@@ -48,10 +51,13 @@ _PACKS = (
     "texts array<struct<doc_id long, home long, start long, length long>>, "
     "runs array<struct<anchor long, offset int, length int, recurs boolean>>"
 )
-_RUNS = "bucket long, n_runs long, home long, start long, text binary"
+_RUNS = "bucket long, n_runs long, home long, start long, length int, text binary"
 # A repeated span, or with a text, a piece that another pass has to look at.
-_FINDINGS = "home long, start long, stop long, text binary"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start long, stop long>>, kept binary"
+_FINDINGS = "window long, home long, start long, stop long, text binary"
+_RESULT = (
+    "doc_id long, n_bytes long, spans array<struct<start long, stop long>>, kept binary, "
+    "n_passage_bytes long"
+)
 
 _PACK_BYTES = 2**18
 _SORTED_BYTES = 2**20
@@ -61,38 +67,53 @@ _REACH_DIVISOR = 8
 
 
 def remove_repeated_spans(
-    documents: DataFrame, min_bytes: int = 400, bucket_size: int = 256
+    documents: DataFrame, min_bytes: int = 400, bucket_size: int = 256, passage_bytes: int = 0
 ) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_bytes`` which also starts elsewhere.
 
     Returns per row ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs, as byte offsets
     ``start`` and ``stop``) and ``kept``, the other bytes; a cut may fall inside a character.
-
-    Texts count as UTF-8. All occurrences go, also overlapping ones in the same text, and a
-    repeated row repeats its text. No match crosses documents, and a shorter text stays whole.
-    About ``bucket_size`` runs at most are sorted together; the result does not depend on it.
+    ``n_passage_bytes`` counts the bytes that would go at the shorter length ``passage_bytes``, by
+    default ``min_bytes`` again.
+
+    Texts count as UTF-8, a null one as empty, and a very long one whole. All occurrences go, also
+    overlapping ones in the same text, so there are no ties, and a repeated row repeats its text. No
+    match crosses documents, and a shorter text stays whole. An empty table gives no rows, and other
+    columns are ignored whatever their names. About ``bucket_size`` runs at most are sorted
+    together; the result does not depend on it.
+    """
+    windows = sorted({passage_bytes or min_bytes, min_bytes})
+    if windows[0] < 1 or windows[-1] > min_bytes or bucket_size < 2:
+        raise ValueError("Lengths must lie between 1 and min_bytes, and a bucket hold two runs")
+    reach = windows[0] - windows[0] // _ANCHORS_PER_WINDOW
+    spark, text = documents.sparkSession, whole_text().cast("binary").alias("text")
+    texts = moved_to(side_session(spark), documents.select(F.col("doc_id").cast("long"), text))
+    corpus = _packed(texts, windows[0], reach)
+    spans = reduce(DataFrame.union, _repeated_spans(corpus, windows, reach, bucket_size))
+    by_pack = spans.groupBy(F.col("home").alias("pack"))
+    cuts = by_pack.agg(F.collect_list(F.struct("window", "start", "stop")).alias("spans"))
+    marked = moved_to(spark, corpus.drop("runs").join(cuts, "pack", "left"))
+    return map_batches(marked, partial(_cut_spans, windows), _RESULT)
+
+
+def _repeated_spans(
+    packs: DataFrame, windows: Sequence[int], reach: int, bucket_size: int
+) -> Iterator[DataFrame]:
+    """The spans of one pass, and of the further passes that each of the ``windows`` needs.
+
+    The packs are anchored for the first, which is the shortest.
     """
-    if min_bytes < 1 or bucket_size < 2:
-        raise ValueError("A repeat needs at least one byte, and a bucket room for two runs")
-    reach = min_bytes - min_bytes // _ANCHORS_PER_WINDOW
-    text = whole_text().cast("binary").alias("text")
-    corpus = packs = _packed(documents.select(F.col("doc_id").cast("long"), text), min_bytes, reach)
-    spans = []
-    while True:
-        runs = spread(_shared_runs(packs, bucket_size), "bucket")
-        # Buckets of like size are sorted side by side, because the largest sets the pace.
-        runs = runs.sortWithinPartitions("n_runs", "bucket")
-        work = partial(_find_repeats, min_bytes, reach, bucket_size)
-        findings = materialize(map_batches(runs, work, _FINDINGS), "repeats").frame
-        spans.append(findings.where(F.isnull("text")))
-        pieces = findings.where(F.isnotnull("text"))
-        if pieces.isEmpty():
-            break
-        reach = max(1, reach // _REACH_DIVISOR)
-        packs = _packed(pieces, min_bytes, reach)
-    by_pack = reduce(DataFrame.union, spans).groupBy(F.col("home").alias("pack"))
-    cuts = by_pack.agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return map_batches(corpus.drop("runs").join(cuts, "pack", "left"), _cut_spans, _RESULT)
+    runs = spread(_shared_runs(packs, bucket_size, windows[-1] - windows[0]), "bucket")
+    # Buckets of like size are sorted side by side, because the largest sets the pace.
+    runs = runs.sortWithinPartitions("n_runs", "bucket")
+    work = partial(_find_repeats, windows, reach, bucket_size)
+    findings = materialize(map_batches(runs, work, _FINDINGS), "repeats").frame
+    yield findings.where(F.isnull("text"))
+    reach = max(1, reach // _REACH_DIVISOR)
+    for window in windows:
+        pieces = findings.where(F.isnotnull("text") & (F.col("window") == window))
+        if not pieces.isEmpty():
+            yield from _repeated_spans(_packed(pieces, window, reach), [window], reach, bucket_size)
 
 
 def _packed(texts: DataFrame, window: int, reach: int) -> DataFrame:
@@ -130,8 +151,11 @@ def _unpacked(batches: Batches, column: str) -> Iterator[tuple]:
             yield data, texts.values, offsets, joined.values
 
 
-def _shared_runs(packs: DataFrame, bucket_size: int) -> DataFrame:
-    """The bytes of all runs whose anchor occurs more than once, each with its bucket."""
+def _shared_runs(packs: DataFrame, bucket_size: int, overhang: int) -> DataFrame:
+    """All runs whose anchor occurs more than once, each with its bucket.
+
+    The ``text`` of a run goes on for ``overhang`` bytes after its ``length``, if there are so many.
+    """
     runs = packs.select("pack", F.inline("runs"))
     anchors = runs.groupBy("anchor").agg(
         F.count("*").alias("n_runs"), F.bool_or("recurs").alias("recurs")
@@ -141,23 +165,26 @@ def _shared_runs(packs: DataFrame, bucket_size: int) -> DataFrame:
     wanted = F.struct(F.xxhash64("anchor", part).alias("bucket"), "n_runs", "offset", "length")
     by_pack = lookup_join(runs, shared, ["anchor"]).groupBy("pack")
     orders = by_pack.agg(F.collect_list(wanted).alias("wanted"))
-    return map_batches(packs.drop("runs").join(orders, "pack"), _fetch_runs, _RUNS)
+    work = partial(_fetch_runs, overhang)
+    return map_batches(packs.drop("runs").join(orders, "pack"), work, _RUNS)
 
 
-def _fetch_runs(batches: Batches) -> Batches:
+def _fetch_runs(overhang: int, batches: Batches) -> Batches:
     for data, texts, offsets, wanted in _unpacked(batches, "wanted"):
         homes, starts = texts.field("home").to_numpy(), texts.field("start").to_numpy()
         for first in range(0, len(wanted), _RUNS_AT_ONCE):
             some = wanted[first : first + _RUNS_AT_ONCE]
             bucket, n_runs, offset, length = (field.to_numpy() for field in some.flatten())
             text = np.searchsorted(offsets, offset, "right") - 1
+            fetched = np.minimum(length + overhang, offsets[text + 1] - offset)
             yield pa.record_batch(
                 {
                     "bucket": bucket,
                     "n_runs": n_runs,
                     "home": homes[text],
                     "start": starts[text] + offset - offsets[text],
-                    "text": _substrings(data, offset, length),
+                    "length": length,
+                    "text": _substrings(data, offset, fetched),
                 }
             )
 
@@ -181,42 +208,46 @@ def _whole_buckets(batches: Batches) -> Batches:
         yield held
 
 
-def _find_repeats(window: int, reach: int, bucket_size: int, batches: Batches) -> Batches:
+def _find_repeats(
+    windows: Sequence[int], reach: int, bucket_size: int, batches: Batches
+) -> Batches:
     for runs in _whole_buckets(batches):
-        has_twin, is_first = _compare_windows(runs, window, reach)
-        yield _findings(runs, has_twin, window, with_text=False)
         is_partial = runs["n_runs"].to_numpy() > bucket_size
-        if is_partial.any():
-            is_first &= np.repeat(is_partial, pc.binary_length(runs["text"]))
-            yield _findings(runs, is_first, window, with_text=True)
+        for window, (has_twin, is_first) in zip(windows, _compare_windows(runs, windows, reach)):
+            yield _findings(runs, has_twin, window, with_text=False)
+            if is_partial.any():
+                is_first &= np.repeat(is_partial, pc.binary_length(runs["text"]))
+                yield _findings(runs, is_first, window, with_text=True)
 
 
-def _compare_windows(runs: pa.RecordBatch, window: int, reach: int) -> np.ndarray:
-    """Per byte, whether the window that starts there has a twin, and whether none precedes it.
+def _compare_windows(runs: pa.RecordBatch, windows: Sequence[int], reach: int) -> np.ndarray:
+    """Per length and byte, whether the window from there has a twin, and whether none precedes it.
 
     Two windows that lead their anchors by the same distance are equal if both the suffixes and
     the reversed prefixes at those anchors lie in one interval of long enough common prefixes.
     """
     data, offsets = flat_bytes(runs["text"])
-    starts = ranges(offsets[:-1], np.diff(offsets) - window + 1)
-    places = anchor_places(data, window, reach)[starts]
+    starts = ranges(offsets[:-1], runs["length"].to_numpy() - windows[0] + 1)
+    places = anchor_places(data, windows[0], reach)[starts]
     (firsts,) = np.nonzero(run_starts(places))
     places, lasts = places[firsts], np.append(firsts[1:], len(starts)) - 1
     least_lead, greatest_lead = places - starts[lasts], places - starts[firsts]
     run = np.searchsorted(offsets, places, "right") - 1
     buckets = np.cumsum(run_starts(runs["bucket"].to_numpy()))[run]
-    suffixes, shared_after = sort_suffixes(data, places, buckets, window)
+    suffixes, shared_after = sort_suffixes(data, places, buckets, windows[-1])
     prefixes, shared_before = sort_suffixes(data[::-1], len(data) - places, buckets, reach)
     suffix_rank, prefix_rank = np.argsort(suffixes), np.argsort(prefixes)
-    has_twin, is_first = verdicts = np.zeros((2, len(data)), bool)
+    room, verdicts = offsets[run + 1] - places, np.zeros((len(windows), 2, len(data)), bool)
     for lead in range(reach):
         (holders,) = np.nonzero((least_lead <= lead) & (lead <= greatest_lead))
-        before = np.cumsum(shared_before < lead)[prefix_rank[holders]]
-        after = np.cumsum(shared_after < window - lead)[suffix_rank[holders]]
-        classes = np.unique_all(before * len(places) + after)
-        starts = places[holders] - lead
-        has_twin[starts] = classes.counts[classes.inverse_indices] > 1
-        is_first[starts[classes.indices]] = True
+        before = np.cumsum(shared_before < lead)
+        for window, (has_twin, is_first) in zip(windows, verdicts):
+            holders = holders[room[holders] >= window - lead]
+            after = np.cumsum(shared_after < window - lead)[suffix_rank[holders]]
+            classes = np.unique_all(before[prefix_rank[holders]] * len(places) + after)
+            starts = places[holders] - lead
+            has_twin[starts] = classes.counts[classes.inverse_indices] > 1
+            is_first[starts[classes.indices]] = True
     return verdicts
 
 
@@ -232,17 +263,17 @@ def _findings(
     run = np.searchsorted(offsets, firsts, "right") - 1
     start = runs["start"].to_numpy()[run] + firsts - offsets[run]
     text = _substrings(data, firsts, lengths) if with_text else pa.nulls(len(run), pa.binary())
-    return pa.record_batch(
-        {"home": runs["home"].take(run), "start": start, "stop": start + lengths, "text": text}
-    )
+    span = {"home": runs["home"].take(run), "start": start, "stop": start + lengths}
+    return pa.record_batch({"window": np.full(len(run), window), **span, "text": text})
 
 
-def _cut_spans(batches: Batches) -> Batches:
+def _cut_spans(windows: Sequence[int], batches: Batches) -> Batches:
     for data, texts, offsets, spans in _unpacked(batches, "spans"):
-        removed = np.zeros(len(data), bool)
+        covered = {window: np.zeros(len(data), bool) for window in windows}
         if spans is not None:
-            for start, stop in zip(*(field.to_pylist() for field in spans.flatten())):
-                removed[start:stop] = True
+            for window, start, stop in zip(*(field.to_pylist() for field in spans.flatten())):
+                covered[window][start:stop] = True
+        removed, in_passages = covered[windows[-1]], np.flatnonzero(covered[windows[0]])
         cuts = np.union1d(np.flatnonzero(run_starts(removed)), offsets)
         starts, stops = cuts[:-1][removed[cuts[:-1]]], cuts[1:][removed[cuts[:-1]]]
         first_span = np.searchsorted(starts, offsets)
@@ -255,5 +286,6 @@ def _cut_spans(batches: Batches) -> Batches:
                 "n_bytes": texts.field("length"),
                 "spans": list_array(merged, first_span),
                 "kept": binary_array(data[~removed], kept_offsets),
+                "n_passage_bytes": np.diff(np.searchsorted(in_passages, offsets)),
             }
         )

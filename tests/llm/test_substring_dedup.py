@@ -35,10 +35,16 @@ def brute_force(rows, window: int) -> list[tuple]:
     return results
 
 
-def assert_like_brute_force(spark, rows, window: int, **options) -> None:
-    found = remove_repeated_spans(documents(spark, rows), window, **options).collect()
-    found = [(doc_id, size, list(map(tuple, spans)), kept) for doc_id, size, spans, kept in found]
-    assert in_order(found) == in_order(brute_force(rows, window))
+def with_passages(rows, window: int, passage_bytes: int) -> list[tuple]:
+    shorter = [size - len(kept) for _, size, _, kept in brute_force(rows, passage_bytes or window)]
+    return [(*row, n_bytes) for row, n_bytes in zip(brute_force(rows, window), shorter)]
+
+
+def assert_like_brute_force(spark, rows, window: int, passage_bytes: int = 0, **options) -> None:
+    docs = documents(spark, rows)
+    found = remove_repeated_spans(docs, window, passage_bytes=passage_bytes, **options).collect()
+    found = [(doc_id, size, list(map(tuple, spans)), *rest) for doc_id, size, spans, *rest in found]
+    assert in_order(found) == in_order(with_passages(rows, window, passage_bytes))
 
 
 @settings(deadline=None)
@@ -54,8 +60,9 @@ def test_suffixes_are_sorted_with_their_common_prefixes(parts, data):
 
 def test_the_query_matches_brute_force(spark, sample_data):
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(sample_rows(sample_data), 400)
+        (doc_id, size, gone, len(spans), sha256(kept).hexdigest(), more > 0, more, gone / size)
+        for doc_id, size, spans, kept, more in with_passages(sample_rows(sample_data), 400, 250)
+        for gone in [size - len(kept)]
     ]
     assert_rows(repeated_span_removal(spark, str(sample_data / "sf0.001")), expected)
 
@@ -73,21 +80,22 @@ def test_odd_rows_and_the_edges_of_a_repeat(spark):
         (17, "y" * 400),
         (18, prose(4, 60_000)[30_000:70_000]),
     ]
-    assert_like_brute_force(spark, rows, 400)
+    assert_like_brute_force(spark, rows, 400, passage_bytes=250)
 
 
-def test_crowded_buckets_lose_no_repeat(shuffling_spark):
+@pytest.mark.parametrize("passage_bytes", [0, 30])
+def test_crowded_buckets_lose_no_repeat(shuffling_spark, passage_bytes):
     passage = prose(7, 9)
     rows = [(n, f"{prose(n % 25, 12)} {passage} {prose(100 + n, 12)}") for n in range(40)]
     rows += [(100 + n, prose(99, 30)) for n in range(30)] + [(200, "ab" * 2000)]
-    assert_like_brute_force(shuffling_spark, rows, 64, bucket_size=8)
+    assert_like_brute_force(shuffling_spark, rows, 64, passage_bytes, bucket_size=8)
 
 
 @pytest.mark.parametrize("window", [1, 13])
 def test_short_repeats_in_texts_of_two_letters(spark, window):
     chance = random.Random(window)
     rows = [(n, "".join(chance.choices("ab", k=chance.randrange(60)))) for n in range(60)]
-    assert_like_brute_force(spark, [*rows, (99, "c")], window)
+    assert_like_brute_force(spark, [*rows, (99, "c")], window, passage_bytes=window * 5 // 6)
 
 
 def test_an_empty_table_has_no_repeats(spark):
