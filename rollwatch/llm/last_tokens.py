@@ -16,6 +16,8 @@ from pathlib import Path
 
 _BYTES = 256
 _PAIRS_REMEMBERED = 2**17
+_STARTS_REMEMBERED = 2**17
+_START_BYTES = 7
 
 
 class MergeRanks:
@@ -42,6 +44,10 @@ class MergeRanks:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({b64decode(spelling): int(rank) for spelling, rank in lines})
 
+    def table(self, piece: bytes) -> list[int]:
+        """The table of a piece. Many pieces start alike, so it is appended to that of its start."""
+        return self.extend(list(self._remembered_starts(piece[:_START_BYTES])), piece)
+
     def extend(self, table: list[int], piece: bytes, stop: int | None = None) -> list[int]:
         """Lengthen the table of a prefix of ``piece`` to ``stop`` bytes or all, and return it."""
         rank_of, stay_apart = self._rank_of.get, self._remembered_pairs
@@ -77,6 +83,14 @@ class MergeRanks:
             end -= len(self.spellings[token])
         return tokens[::-1]
 
+    @cached_property
+    def _remembered_starts(self) -> Callable[[bytes], tuple[int, ...]]:
+        @lru_cache(_STARTS_REMEMBERED)
+        def table_of(start: bytes) -> tuple[int, ...]:
+            return tuple(self.extend(list(table_of(start[:-1])), start)) if start else ()
+
+        return table_of
+
     @cached_property
     def _remembered_pairs(self) -> Callable[[int, int], bool]:
         return lru_cache(_PAIRS_REMEMBERED)(self._stay_apart)

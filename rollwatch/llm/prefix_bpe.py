@@ -2,7 +2,7 @@
 
 A pattern splits each text into pieces, and every piece is encoded through its table of last
 tokens (see ``last_tokens``). The ids are those of ``tiktoken`` without special tokens. Nothing is
-shuffled; each task remembers the ids of recent pieces within a fixed number of bytes.
+shuffled; each task remembers the ids of recent words within a fixed number of bytes.
 
 Every function returns one row per input row, also for repeated rows and null ids, and none for
 an empty table. A null text is empty and has no tokens, and a very long one is encoded whole, in
@@ -13,7 +13,7 @@ than those named are ignored, whatever they are called.
 import sys
 from array import array
 from collections.abc import Iterable
-from functools import cache, partial
+from functools import cache, cached_property, partial
 from os.path import commonprefix
 
 import numpy as np
@@ -25,15 +25,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.llm.batches import (
-    Batches,
-    flat_bytes,
-    list_array,
-    map_batches,
-    text_slices,
-)
+from rollwatch.llm.batches import Batches, flat_bytes, list_array, map_batches, text_slices
 from rollwatch.llm.documents import identified_texts
 from rollwatch.llm.last_tokens import MergeRanks
+from rollwatch.llm.word_memo import WordMemo
 
 # The usual pattern of byte-level vocabularies: contractions, and letters, numbers or other marks
 # with the space before them.
@@ -41,9 +36,10 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 _ENCODED = "doc_id long, ids array<int>"
 _EDITABLE = "doc_id long, text string, last_tokens array<int>, ids array<int>"
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**23
+_EDITED_BYTES = 2**18
 _CHARACTERS_SPLIT_AT_ONCE = 2**20
-_MEMO_BYTES = 96 * 2**20
+_MEMO_BYTES = 2**24
 _MEMO_ENTRY_BYTES = 140
 _UNASSIGNED = 0xFFFF
 
@@ -129,6 +125,14 @@ class PrefixEncoder:
         matches = self._pattern.finditer(text.translate(self._masks), concurrent=False)
         return (text[match.start() : match.end()] for match in matches)
 
+    @cached_property
+    def words(self) -> WordMemo:
+        """``encode`` for Arrow arrays, which under the usual pattern splits each word only once."""
+        is_usual = self._pattern.pattern == SPLIT_PATTERN
+        splitting = {"type": "ByteLevel", "use_regex": is_usual, "add_prefix_space": False}
+        settings = {"pre_tokenizer": splitting, "normalizer": None, "added_tokens": []}
+        return WordMemo(settings, self.encode)
+
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """The ids of each text."""
         packed = [b"".join(map(self._memo.__getitem__, self.pieces(text))) for text in texts]
@@ -160,7 +164,7 @@ class _PieceMemo(dict):
         if self._size > _MEMO_BYTES:
             self.clear()
             self._size = 0
-        table = self._ranks.extend([], piece.encode())
+        table = self._ranks.table(piece.encode())
         ids = self[piece] = array("i", self._ranks.tokens(table)).tobytes()
         self._size += _MEMO_ENTRY_BYTES + len(table) + len(ids)
         return ids
@@ -182,7 +186,7 @@ def _broadcast_encoder(rows: DataFrame, ranks_path: str, pattern: str) -> Broadc
 
 def _encode(encoder: Broadcast, batches: Batches) -> Batches:
     for rows in text_slices(batches, _SLICE_BYTES):
-        ids = encoder.value.encode(rows["text"].to_pylist())
+        ids = encoder.value.words.encode(rows["text"])
         yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
 
 
@@ -199,7 +203,7 @@ def _decode(encoder: Broadcast, batches: Batches) -> Batches:
 
 
 def _edit(encoder: Broadcast, batches: Batches) -> Batches:
-    for rows in text_slices(batches, _SLICE_BYTES):
+    for rows in text_slices(batches, _EDITED_BYTES):
         texts, tables = [], []
         for row in rows.to_pylist():
             old = row["text"]

@@ -4,6 +4,7 @@ from hashlib import sha256
 from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -58,12 +59,14 @@ def either(request) -> RankFile:
 @given(text=strategies.texts)
 def test_random_texts_get_the_ids_of_the_library(either, text):
     assert either.encoder.encode([text]).to_pylist() == [either.library(text)]
+    assert either.encoder.words.encode(pa.array([text])).to_pylist() == [either.library(text)]
 
 
 def test_characters_of_every_age_are_split_as_the_library_splits_them(either):
     newest = sorted(prefix_bpe._characters_unknown_to_tiktoken())[::50]
     texts = strategies.EVERY_EARLY_CHARACTER + [f"a{each}'s {each}1" for each in newest]
-    assert either.encoder.encode(texts).to_pylist() == list(map(either.library, texts))
+    ids = either.encoder.words.encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(either.library, texts))
 
 
 @pytest.mark.parametrize("seed", range(8))
