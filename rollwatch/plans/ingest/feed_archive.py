@@ -41,22 +41,10 @@ def archive_downloads(downloads: DataFrame, lines: DataFrame, landing: str, path
     if chosen.isEmpty():
         return judged.select("file_name", "verdict").limit(0)
     judged = materialize(judged, "download_verdicts").frame
-    refused = judged.where(F.col("verdict") != "ok").select("file_name", "verdict")
-
     land_downloads(chosen.drop("file_name"), lines, landing)
-    accepted = judged.where(F.col("verdict") == "ok").select("file_name").toLocalIterator()
-    rows = numbered_records(spark, landing, [snapshot_path(landing, name) for (name,) in accepted])
-    place = F.col(PLACE).dropFields("record_id")
-    records.write_partitions(
-        rows.withColumns({PLACE: place, _SNAPSHOT: F.url_encode(place.file_name)})
-    )
-    withdrawn, refusals = [], refused.select("*", F.url_encode("file_name"))
-    for name, verdict, partition in refusals.toLocalIterator():
-        _log.warning("%s was not archived: %s", name, verdict)
-        withdrawn.append(partition)
-    records.set_aside(withdrawn)
+    _store_records(judged, landing, records)
     loads.write_partition(judged.write, len(loads.partitions()))
-    return refused
+    return judged.where(F.col("verdict") != "ok").select("file_name", "verdict")
 
 
 def archived_records(spark: SparkSession, path: str) -> DataFrame:
@@ -89,6 +77,24 @@ def _records(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{path}/records", _SNAPSHOT)
 
 
+def _store_records(judged: DataFrame, landing: str, records: PartitionedTable) -> None:
+    accepted, refused = {}, []
+    snapshots = judged.select("file_name", "verdict", F.url_encode("file_name"))
+    for name, verdict, partition in snapshots.toLocalIterator():
+        if verdict == "ok":
+            accepted[partition] = snapshot_path(landing, name)
+        else:
+            _log.warning("%s was not archived: %s", name, verdict)
+            refused.append(partition)
+    rows = numbered_records(records.spark, landing, list(accepted.values()))
+    rows = rows.withColumn(PLACE, F.col(PLACE).dropFields("record_id"))
+    partitioned = rows.withColumn(_SNAPSHOT, F.url_encode(F.col(PLACE).file_name))
+    # A snapshot that is only a header still replaces its predecessor, and may bring a new column.
+    for partition in accepted.keys() - records.write_partitions(partitioned):
+        records.write_partition(rows.limit(0).write, partition)
+    records.set_aside(refused)
+
+
 def _not_loaded(downloads: DataFrame, loads: PartitionedTable) -> DataFrame:
     """Each day's download with its ``file_name``, unless it or a later one is among the loads."""
     daily, attempt = daily_downloads(downloads).drop("replaced"), F.struct(*_LOAD[1:])

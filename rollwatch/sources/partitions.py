@@ -7,7 +7,7 @@ successor is staged first and then switched in, and its predecessor is kept (see
 
 from collections.abc import Iterable
 from posixpath import split
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -36,16 +36,22 @@ class PartitionedTable:
         paths = self._folder.files.glob("/".join([literal_path(self.path), *levels]))
         return [tuple(map(_value_in, path.split("/")[-len(levels) :])) for path in paths]
 
-    def write_partitions(self, rows: DataFrame, *inner_columns: str) -> None:
-        """Replace or add the partitions in which ``rows`` fall, and leave all others alone."""
+    def write_partitions(self, rows: DataFrame, *inner_columns: str) -> set[str]:
+        """Replace or add just the partitions in which ``rows`` fall, and return their values."""
         with self._folder.staging() as staged:
             rows.write.partitionBy(self.column, *inner_columns).parquet(staged)
             names = self._folder.files.names(staged, f"{self.column}=")
             self._folder.put({name: f"{staged}/{name}" for name in names})
+        return set(map(_value_in, names))
 
-    def write_partition(self, writer: DataFrameWriter, value: int, alone: bool = False) -> None:
-        """Replace or add one partition, also if it has no rows; ``alone``, it replaces them all."""
-        name, folder = f"{self.column}={value}", self._folder
+    def write_partition(
+        self, writer: DataFrameWriter, value: int | str, alone: bool = False
+    ) -> None:
+        """Replace or add one partition, also if it has no rows; ``alone``, it replaces them all.
+
+        The ``value`` is a number or URL-encoded text.
+        """
+        name, folder = f"{self.column}={quote(str(value), safe='+')}", self._folder
         entry, inside = name, ""
         if alone:
             parent, entry = split(folder.files.absolute(self.path))

@@ -201,6 +201,15 @@ def test_the_feed_archive_widens_without_rewriting_and_ignores_reruns(spark, tmp
     )
 
 
+def test_a_header_alone_replaces_its_day_and_widens_the_feed_archive(spark, tmp_path):
+    landing, archive = str(tmp_path / "landing"), str(tmp_path / "archive")
+    for number, header in [(1, "EXCLTYPE"), (2, "EXCLTYPE,New")]:
+        attempt = download(number, "a b*~é%", f"2024-01-01 0{number}:00", header)
+        archive_downloads(*inputs(spark, [attempt], {1: ["replaced"]}), landing, archive)
+    archived = archived_records(spark, archive).drop(PLACE)
+    assert archived.columns == ["excltype", "new"] and archived.isEmpty()
+
+
 def test_consolidation_aligns_columns_by_cleaned_name(spark, tmp_path):
     downloads = [
         download(1, "north", "2024-01-01", "NPI,Zip,ZIP"),
