@@ -11,7 +11,9 @@ are relative to those frequencies, so an untrained model is the unigram model.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,7 @@ _NOISE_SAMPLES = 8
 _GROUP = 1 + _NOISE_SAMPLES
 _HALF_LOG_NOISE = np.float32(np.log(_NOISE_SAMPLES) / 2)
 _TOKENS_PER_BAND_AND_STEP = 2048
+_SPAN = 31
 _PLACE_BITS = 18
 _TOKENS_SCORED_AT_ONCE = 2**_PLACE_BITS
 _SOFTMAXES_AT_ONCE = 2**12
@@ -141,15 +144,12 @@ class _Part:
             (own, band.paths(distinct[own], rows)) for band, own in layout.by_band(distinct)
         ]
 
-    def _examples(self, codes: np.ndarray) -> np.ndarray:
-        """Each token's rank, then those before it, nearest first; ``END`` precedes its text."""
-        ranks = self._rank_of[codes]
-        examples = np.full((1 + self._layout.context, len(codes)), END, np.int32)
-        examples[0], in_same_text = ranks, np.ones(len(codes), bool)
-        for back, earlier in enumerate(examples[1:], start=1):
-            earlier[back:] = np.where(in_same_text[back:], ranks[:-back], END)
-            in_same_text = earlier != END
-        return np.column_stack(examples)
+    def _padded(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ranks with a whole context of ``END`` before each text, and which are the codes'."""
+        context, (ends,) = self._layout.context, np.nonzero(codes == END)
+        places = np.append(np.zeros(context, int), np.repeat(ends + 1, context - 1))
+        is_own = np.insert(np.ones(len(codes), bool), places, False)
+        return np.insert(self._rank_of[codes], places, END), is_own
 
 
 class Scorer(_Part):
@@ -187,19 +187,21 @@ class Scorer(_Part):
 
     def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability, normalised over all tokens."""
-        examples, result = self._examples(codes), np.empty(len(codes))
-        for part in _parts(len(codes), _TOKENS_SCORED_AT_ONCE):
-            ranks = examples[part, 0].astype(np.int64)
-            placed = np.sort(ranks << _PLACE_BITS | np.arange(len(ranks)))
-            ranks, by_rank = placed >> _PLACE_BITS, placed & _TOKENS_SCORED_AT_ONCE - 1
-            predicted = self._predictions(examples[part].take(by_rank, 0)[:, 1:])
-            result[part][by_rank] = self._sums_over_paths(predicted, ranks)
-        return result
-
-    def _predictions(self, inputs: np.ndarray) -> np.ndarray:
-        predicted = np.empty((len(inputs), self._layout.dimensions), np.float32)
-        for part in _parts(len(inputs), _SOFTMAXES_AT_ONCE):
-            seen = self._inputs.take(inputs[part], 0).astype(np.float32)
+        (ranks, is_own), context = self._padded(codes), self._layout.context
+        result = np.empty(len(ranks) - context)
+        for part in _parts(len(result), _TOKENS_SCORED_AT_ONCE):
+            stretch = ranks[part.start : part.stop + context].astype(np.int64)
+            placed = np.sort(stretch[context:] << _PLACE_BITS | np.arange(len(stretch) - context))
+            by_rank = placed & _TOKENS_SCORED_AT_ONCE - 1
+            predicted = self._predictions(stretch).take(by_rank, 0)
+            result[part][by_rank] = self._sums_over_paths(predicted, placed >> _PLACE_BITS)
+        return result[is_own[context:]]
+
+    def _predictions(self, ranks: np.ndarray) -> np.ndarray:
+        context = self._layout.context
+        predicted = np.empty((len(ranks) - context, self._layout.dimensions), np.float32)
+        for part in _parts(len(predicted), _SOFTMAXES_AT_ONCE):
+            seen = self._inputs.take(ranks[part.start : part.stop + context], 0).astype(np.float32)
             predicted[part] = _predict(seen, self._mixing)
         return predicted
 
@@ -230,7 +232,7 @@ class Trainer(_Part):
             places = np.searchsorted(self.rows, some)
             self._vectors[places], self._squares[places] = records["vector"], records["squares"]
         self._step_size = _TOKENS_PER_BAND_AND_STEP * len(layout.bands)
-        most_rows = (self._step_size + _GROUP) * max(layout.context, len(layout.bands))
+        most_rows = (self._step_size + _GROUP) * (layout.context + len(layout.bands))
         self._cells = np.arange(most_rows * layout.dimensions // 2).reshape(most_rows, -1)
 
     def records(self, uses: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -252,15 +254,22 @@ class Trainer(_Part):
         return records_at
 
     def train(self, codes: np.ndarray, random: Generator) -> None:
-        """One shuffled pass of Adagrad steps over whole texts, each closed by ``END``."""
-        examples = self._examples(codes)
-        shuffled = random.permutation(np.arange(len(codes), dtype=np.int32))
-        for part in _parts(len(codes), self._step_size):
-            chosen = examples.take(shuffled[part], 0)
-            self._step(chosen[:, 1:].ravel() + self._first_input, chosen[:, 0].copy())
-
-    def _step(self, inputs: np.ndarray, ranks: np.ndarray) -> None:
-        seen = self._vectors.take(inputs, 0).reshape(len(ranks), -1)
+        """One pass of Adagrad steps over whole texts, each closed by ``END``.
+
+        A step takes short spans in random order and lays them side by side. So a token's vector is
+        read and moved once for all that follow it, and yet neighbouring targets are unrelated.
+        """
+        (ranks, is_own), context = self._padded(codes), self._layout.context
+        starts = random.permutation(np.arange(0, len(ranks) - context, _SPAN))
+        ranks, is_own = (np.pad(each, (0, _SPAN)) for each in (ranks, is_own))
+        for part in _parts(len(starts), self._step_size // _SPAN):
+            places = np.arange(context + _SPAN)[:, None] + starts[part]
+            spans = ranks[places]
+            self._step(spans + self._first_input, np.where(is_own[places], spans, -1)[context:])
+
+    def _step(self, inputs: np.ndarray, targets: np.ndarray) -> None:
+        """Learn the ranks ``targets``, unless -1, from the context rows ``inputs`` above them."""
+        seen, ranks = self._vectors.take(inputs, 0), targets.ravel()
         predicted = _predict(seen, self._mixing)
         in_band = np.array([(own.start <= ranks) & (ranks < own.stop) for own, _ in self._bands])
         gradient = self._contrast_bands(predicted, in_band.astype(np.float32))
@@ -268,13 +277,16 @@ class Trainer(_Part):
             if len(members):
                 # The last group is filled up from the start.
                 filled = np.resize(members, len(members) + -len(members) % _GROUP)
-                targets = paths.take(ranks[filled] - own.start, 0).astype(np.int64)
-                pulls = self._contrast(predicted.take(filled, 0), targets)
+                rows = paths.take(ranks[filled] - own.start, 0).astype(np.int64)
+                pulls = self._contrast(predicted.take(filled, 0), rows)
                 _add_to_rows(gradient, members, pulls[: len(members)])
         gradient[:, -1] = 0
-        self._ascend(inputs, gradient @ self._mixing.T)
-        mixing_rows = np.arange(self._first_mixing, len(self._vectors))
-        self._move(mixing_rows, seen.T @ gradient, _LEARNING_RATE / 8)
+        of_inputs = np.zeros_like(seen)
+        for earlier, matrix in _contexts(of_inputs, self._mixing):
+            earlier += gradient @ matrix.T
+        self._ascend(inputs.ravel(), of_inputs)
+        of_mixing = np.vstack([each.T @ gradient for each, _ in _contexts(seen, self._mixing)])
+        self._move(np.arange(self._first_mixing, len(self.rows)), of_mixing, _LEARNING_RATE / 8)
 
     def _contrast(self, predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Learn to tell each path's rows from noise rows; returns the gradient of ``predicted``.
@@ -298,7 +310,8 @@ class Trainer(_Part):
         """``_contrast`` for the bands, which are so few that each is noise as often as expected."""
         vectors = self._vectors[: len(in_band)]
         chances = 0.5 + 0.5 * np.tanh(0.5 * vectors @ predicted.T - _HALF_LOG_NOISE)
-        errors = in_band - (in_band + _NOISE_SAMPLES * in_band.mean(1, keepdims=True)) * chances
+        noise = in_band.sum(1, keepdims=True) * (_NOISE_SAMPLES / max(in_band.sum(), 1))
+        errors = in_band - (in_band + noise * in_band.sum(0)) * chances
         gradient = errors.T @ vectors
         self._move(np.arange(len(in_band)), errors @ predicted, _LEARNING_RATE)
         return gradient
@@ -330,8 +343,15 @@ def _add_to_rows(vectors: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> No
     vectors.view(whole).put(rows, terms.view(whole))
 
 
+def _contexts(vectors: np.ndarray, mixing: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per distance, the ``vectors`` so far before a place with a whole context, and their map."""
+    matrices = mixing.reshape(-1, mixing.shape[1], mixing.shape[1])
+    for back, matrix in enumerate(matrices, start=1):
+        yield vectors[len(matrices) - back : -back].reshape(-1, len(matrix)), matrix
+
+
 def _predict(seen: np.ndarray, mixing: np.ndarray) -> np.ndarray:
-    predicted = seen.reshape(len(seen), -1) @ mixing
+    predicted = reduce(iadd, (earlier @ matrix for earlier, matrix in _contexts(seen, mixing)))
     # A constant last coordinate makes that of every candidate its bias.
     predicted[:, -1] = 1
     return predicted
