@@ -129,7 +129,10 @@ def score_with_model(documents: DataFrame, model: TrainedModel) -> DataFrame:
 
 def _lots(documents: DataFrame, held_out: Column, shape: ModelShape) -> Materialized:
     texts = identified_texts(documents, held_out.eqNullSafe(True).alias("held_out"))
-    return deal_into_lots(moved_to(side_session(documents.sparkSession), texts), shape.lot_bytes)
+    side = side_session(documents.sparkSession)
+    # Rows have megabytes here. Parquet would put 100 in a page, and compress it outside the heap.
+    side.conf.set("parquet.page.size.row.check.min", 1)
+    return deal_into_lots(moved_to(side, texts), shape.lot_bytes)
 
 
 def _count_words(lots: DataFrame, shape: ModelShape) -> WordCounts:

@@ -21,8 +21,8 @@ from rollwatch.llm.lots import Message, message, message_groups, numbers_in
 REQUESTS = "lot long, stripe long, places binary"
 PARCELS = f"{REQUESTS}, records binary"
 _STRIPES = "stripe long, records binary"
-_STRIPE_ROWS = 2**18
-_LEAST_GROUP = 8
+_STRIPE_ROWS = 2**16
+_LEAST_GROUP = 16
 
 
 class Senders(NamedTuple):
