@@ -34,7 +34,7 @@ from rollwatch.llm.batches import (
     unpack_numbers,
 )
 from rollwatch.llm.documents import identified_texts
-from rollwatch.llm.numbering import PLACE_BITS, numbered
+from rollwatch.llm.numbering import PLACE_BITS, numbered, partition_and_place
 from rollwatch.llm.quotient_filter import (
     Counts,
     Permutation,
@@ -80,7 +80,7 @@ class Sharding(NamedTuple):
     One pass cuts a range of keys by at most ``bits_per_pass`` further bits.
     """
 
-    shard_words: int = 5 * 2**20
+    shard_words: int = 5 * 2**19
     merge_words: int = 2**21
     bits_per_pass: int = 10
 
@@ -122,7 +122,7 @@ def count_phrases(
     range_bits = (max(n_words - 1, 0) // sharding.merge_words).bit_length()
     counter = _Counter(max_words, max(n_ids - 1, 1).bit_length(), range_bits)
     lexicons = local_words.join(words, ["lang", "word"]).select("shard", "code", "id")
-    shards = spelt.frame.where(F.isnotnull("codes"))
+    shards = spelt.frame.where(F.isnull("code")).select("shard", "codes")
     phrases = counter.frequent(shards, lexicons, min_count, sharding.bits_per_pass)
     phrases = materialize(phrases, "phrase_counts").frame
     spelt.discard()
@@ -148,12 +148,16 @@ class _Counter:
         n_passes = max(1, math.ceil(self._range_bits / bits_per_pass))
         first, *depths = (self._range_bits * (each + 1) // n_passes for each in range(n_passes))
         schema, meeting = from_arrow_schema(_FILTERS), ("order", "prefix", "group")
-        group = F.pmod(F.xxhash64("shard"), 2**self._range_bits).alias("group")
+        group = F.pmod(F.xxhash64("shard"), 2**self._range_bits)
+        # A hash would send several shards to one task and none to others.
+        task = sum(partition_and_place("shard")).cast("int")
         filters = (
-            shards.select(F.col("shard").alias("number"), group, "codes")
-            .groupBy("number")
-            .cogroup(lexicons.groupBy("shard"))
-            .applyInArrow(lambda shard, lexicon: self._count(shard, lexicon, first), schema)
+            shards.unionByName(lexicons, allowMissingColumns=True)
+            .withColumn("task", task)
+            .repartitionById(max(1, shards.count()), "task")
+            .withColumn("group", group)
+            .groupBy("task", "shard")
+            .applyInArrow(lambda rows: self._count(rows, first), schema)
         )
         for depth in depths:
             filters = filters.groupBy(*meeting).applyInArrow(self._refiner(depth), schema)
@@ -161,7 +165,9 @@ class _Counter:
             lambda met: self._read_out(met, min_count), "ids array<long>, count long"
         )
 
-    def _count(self, shard: pa.Table, lexicon: pa.Table, depth: int) -> pa.Table:
+    def _count(self, rows: pa.Table, depth: int) -> pa.Table:
+        shard = rows.slice(pc.index(rows["code"].is_null(), True).as_py(), 1)
+        lexicon = rows.select(["code", "id"]).drop_null()
         marked = unpack_numbers(shard["codes"][0].as_buffer(), np.uint32)
         id_of = np.zeros((marked.max(initial=0) >> 1) + 1, np.uint32)
         has_id = np.zeros(len(id_of), bool)
@@ -172,6 +178,7 @@ class _Counter:
             fits = fits[:-1] & goes_on[order - 1 :]
             keys = permutation.keys([ids[at : at + len(fits)][fits] for at in range(order)])
             tables.append(self._cut(count_keys(*keys), order, shard["group"][0].as_py(), depth))
+            del keys
         return pa.concat_tables(tables)
 
     def _refiner(self, depth: int) -> Callable[[pa.Table], pa.Table]:
