@@ -1,13 +1,14 @@
 """Scores that spread from marked nodes over a weighted, undirected graph."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.functions.rows import one_row_each
 from rollwatch.operators.joins import Facts
-from rollwatch.sources.workspace import materialize, memory_bytes
+from rollwatch.sources.workspace import materialize
 
 _SWEEP_STEPS = 10
 
@@ -22,31 +23,34 @@ def diffuse(links: DataFrame, marked: DataFrame, tolerance: float = 1e-11) -> Da
     A step is one join and one sum, so the neighbours of a hub are never gathered. Steps of
     Chebyshev's lengths need half as many as plain averaging does. Each sweep ends with one
     plain step, which halves the error and so changes the scores by more than is left of it.
+
+    The arcs are shuffled once and stay cached meanwhile. A step moves only the scores and each
+    task's partial sums, of which there is at most one per arc.
     """
     a, b = F.col("a"), F.col("b")
     directions = one_row_each({"node": a, "neighbour": b}, {"node": b, "neighbour": a})
     arcs = materialize(links, "links").frame.select(directions, "weight")
     marks = marked.select("node", F.lit(1.0).alias("mark"))
-    degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbour_count"))
-    nodes = materialize(degrees.join(marks, "node", "left").na.fill(0.0), "nodes").frame
-    # A node's arc to itself brings its mark and its own score into the same sum.
-    own_arcs = nodes.select("node", F.col("node").alias("neighbour"), "mark")
-    all_arcs = arcs.unionByName(own_arcs, allowMissingColumns=True)
-    # Stored in order, a node's arcs are summed before the shuffle; ranges still split a hub.
-    in_order = materialize(all_arcs.orderBy("node", "neighbour"), "arcs").frame
-    graph = Facts(in_order, ["neighbour"])
+    degrees = arcs.groupBy("node").agg(
+        F.count("*").alias("neighbour_count"), F.sum("weight").alias("weight")
+    )
+    nodes = materialize(degrees.join(marks, "node", "left").na.fill({"mark": 0.0}), "nodes").frame
+    # A node's arc to itself brings its mark, its total weight and its score into the same sum.
+    own_arcs = nodes.select("node", F.col("node").alias("neighbour"), "weight", "mark")
+    graph = Facts(arcs.unionByName(own_arcs, allowMissingColumns=True), ["neighbour"])
 
-    scores = nodes.select("node", (F.col("mark") / 2).alias("score"))
-    score_bytes, sweep = memory_bytes(scores), None
-    while True:
-        for length in _step_lengths():
-            scores = _step(graph, scores, length, score_bytes)
-        superseded, sweep = sweep, materialize(scores, "scores")
-        scores = sweep.frame
-        if superseded:
-            superseded.discard()
-        if scores.where(F.abs("change") > tolerance).isEmpty():
-            break
+    scores, sweep = nodes.select("node", (F.col("mark") / 2).alias("score")), None
+    # Partial sums that leave a task in order compress better.
+    with graph.pinned(order="node") as join_arcs:
+        while True:
+            for length in _step_lengths():
+                scores = _step(join_arcs, scores, length)
+            superseded, sweep = sweep, materialize(scores, "scores")
+            scores = sweep.frame
+            if superseded:
+                superseded.discard()
+            if scores.where(F.abs("change") > tolerance).isEmpty():
+                break
     return nodes.join(scores, "node").select(
         "node",
         (F.col("mark") > 0).alias("is_marked"),
@@ -61,11 +65,14 @@ def _step_lengths() -> list[float]:
     return [*(1 / (1 + math.cos(angle) / 2) for angle in angles), 1.0]
 
 
-def _step(graph: Facts, scores: DataFrame, length: float, byte_size: int) -> DataFrame:
-    heard = graph.join(
-        scores.select(F.col("node").alias("neighbour"), "score"), byte_size=byte_size
+def _step(
+    join_arcs: Callable[[DataFrame], DataFrame], scores: DataFrame, length: float
+) -> DataFrame:
+    heard = join_arcs(scores.selectExpr("node AS neighbour", "score"))
+    kept = "if(mark IS NULL, 0, score)"
+    pull = "if(mark IS NULL, score / 2, mark / 2 - score)"
+    total_weight = "max(if(mark IS NULL, NULL, weight))"
+    return heard.groupBy("node").agg(
+        F.expr(f"sum(weight * ({kept} + {length}D * {pull})) / {total_weight} AS score"),
+        F.expr(f"sum(weight * {pull}) / {total_weight} AS change"),
     )
-    own = F.max(F.when(F.isnotnull("mark"), F.col("score")))
-    mean = F.sum(F.col("weight") * F.col("score")) / F.sum("weight")
-    change = (F.max("mark") + mean) / 2 - own
-    return heard.groupBy("node").agg((own + length * change).alias("score"), change.alias("change"))

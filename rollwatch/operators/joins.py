@@ -1,7 +1,8 @@
 """Joins of many facts to a dimension, where one key may hold a large share of the facts."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.rows import computed_once
 from rollwatch.functions.text import quoted
-from rollwatch.session import byte_setting, shuffle_partitions
+from rollwatch.session import byte_setting, shuffle_partitions, task_count
 from rollwatch.sources.workspace import materialize, memory_bytes
 
 # Keys above this share of the facts are salted; there are at most 1 / share of them.
@@ -94,14 +95,8 @@ class Facts:
         if fits_broadcast(facts.sparkSession, byte_size):
             dimension = F.broadcast(dimension)
         else:
-            # Unlike a random number this is the same when a task is retried, and thanks to
-            # the partition id it also separates exact copies of a row.
-            hashable = [name for name, kind in facts.dtypes if not _UNHASHABLE.search(kind)]
-            origin = F.hash(F.spark_partition_id(), *map(quoted, hashable))
-            salt = F.pmod(origin, self._salt_count)
-            every_salt = F.explode(F.sequence(F.lit(0), self._salt_count - 1))
-            facts, keys = facts.withColumn(_SALT, computed_once(salt)), [*keys, _SALT]
-            dimension = dimension.withColumn(_SALT, every_salt)
+            facts, keys = self._salted(), [*keys, _SALT]
+            dimension = dimension.withColumn(_SALT, self._every_salt)
         aliases = {key: f"_dimension_{key}" for key in keys}
         conditions = [F.col(quoted(key)) == F.col(quoted(alias)) for key, alias in aliases.items()]
         if condition is not None:
@@ -109,6 +104,40 @@ class Facts:
         joined = facts.join(dimension.withColumnsRenamed(aliases), conditions, how)
         return joined.drop(_SALT, *aliases.values())
 
+    @contextmanager
+    def pinned(self, order: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Shuffle the facts once; yields an inner join that then moves only its dimension.
+
+        The facts stay cached until the block ends, sorted by ``order`` within each task, so
+        whatever is derived from them should be written before that.
+        """
+        keys = [*self._keys, _SALT]
+        # A single partition does not count as hashed, and every join would shuffle it again.
+        tasks = max(2, task_count(self._frame.sparkSession, memory_bytes(self._frame)))
+        facts = self._salted().repartition(tasks, *map(quoted, keys)).sortWithinPartitions(order)
+
+        def join(dimension: DataFrame) -> DataFrame:
+            salted = dimension.withColumn(_SALT, self._every_salt)
+            return facts.join(salted.hint("shuffle_hash"), keys)
+
+        try:
+            # Spark relies on the partitioning of a cache only once that is filled.
+            facts.persist().count()
+            yield join
+        finally:
+            facts.unpersist()
+
+    def _salted(self) -> DataFrame:
+        # Unlike a random number this is the same when a task is retried, and thanks to
+        # the partition id it also separates exact copies of a row.
+        hashable = [name for name, kind in self._frame.dtypes if not _UNHASHABLE.search(kind)]
+        origin = F.hash(F.spark_partition_id(), *map(quoted, hashable))
+        return self._frame.withColumn(_SALT, computed_once(F.pmod(origin, self._salt_count)))
+
+    @cached_property
+    def _every_salt(self) -> Column:
+        return F.explode(F.sequence(F.lit(0), self._salt_count - 1))
+
     @cached_property
     def _salt_count(self) -> Column:
         if self._frame.isStreaming:

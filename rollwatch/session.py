@@ -1,5 +1,6 @@
 """A Spark session that suits these jobs, and the settings by which they size their work."""
 
+import math
 import re
 from collections.abc import Mapping
 
@@ -15,6 +16,8 @@ _SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_LEAST_TASK_BYTES = 4 * 1024**2
+_MOST_TASK_BYTES = 128 * 1024**2
 
 
 def build_session(
@@ -44,3 +47,9 @@ def byte_setting(spark: SparkSession, key: str) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, byte_size: int) -> int:
+    """Enough tasks for each to hold its share of that many bytes, and to keep the cores busy."""
+    busy = min(spark.sparkContext.defaultParallelism, byte_size // _LEAST_TASK_BYTES)
+    return max(1, busy, math.ceil(byte_size / _MOST_TASK_BYTES))

@@ -66,6 +66,18 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().simpleString()
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that each planned shuffle moves; a filled cache needs none."""
+    steps, shuffles = [frame._jdf.queryExecution().executedPlan().initialPlan()], []
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            shuffles.append(set(step.schema().fieldNames()))
+        children = step.children()
+        steps.extend(map(children.apply, range(children.size())))
+    return shuffles
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     """Assert that DuckDB gives the same column names, types and rows; returns how many rows."""
     with connect(data_dir) as connection:

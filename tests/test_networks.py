@@ -9,13 +9,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from rollwatch.operators import equations, paths, shares
+from rollwatch.operators import diffusion, equations, paths, shares
 from rollwatch.operators.components import connected_components
 from rollwatch.operators.diffusion import diffuse
 from rollwatch.operators.knots import least_capped_solution
 from rollwatch.plans.networks import queries
+from rollwatch.sources.workspace import materialize
 from tests.building import frame
-from tests.comparing import assert_rows, sql_rows
+from tests.comparing import assert_rows, plan_of, shuffled_columns, sql_rows
 
 EDGE_SCHEMA = "parent bigint, node bigint, weight double"
 
@@ -175,6 +176,25 @@ def test_diffusion_solves_paths_stars_and_unmarked_islands(spark):
     assert {row.score for row in scores.where("node >= 300").collect()} == {0.0}
 
 
+def test_diffusion_steps_leave_the_arcs_in_place(shuffling_spark, monkeypatch):
+    sweeps, shuffles = [], []
+
+    def recording(rows, label):
+        if label == "scores":
+            sweeps.append(rows)
+            shuffles.extend(shuffled_columns(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(diffusion, "materialize", recording)
+    weights = {(a, b): 1 + a * b % 5 for a, b in combinations(range(20), 2)}
+    rows = [(*pair, weight) for pair, weight in weights.items()]
+    links = frame(shuffling_spark, "a bigint, b bigint, weight bigint", rows)
+    scores = diffuse(links, frame(shuffling_spark, "node bigint", [(3,)]))
+    assert_rows(scores, solved_scores(weights, {3}))
+    assert shuffles and not any("weight" in columns for columns in shuffles)
+    assert "InMemoryRelation" not in plan_of(sweeps[-1].select("score"))
+
+
 @pytest.fixture(params=["odd", "sample"])
 def setting(request, spark, shuffling_spark, odd_dir, sample_data):
     """A session and a data folder; the odd rows go through the joins meant for large graphs."""
