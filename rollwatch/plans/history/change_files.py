@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rollwatch.feed import FEED_FIELDS
 from rollwatch.functions.dates import date_literal
 from rollwatch.functions.rows import one_row_each
+from rollwatch.functions.sizes import row_bytes
 from rollwatch.plans.snapshots import SnapshotSeries
+from rollwatch.session import task_count
 from rollwatch.sources.files import literal_path
 from rollwatch.sources.landing import (
     snapshot_name,
@@ -21,6 +23,9 @@ from rollwatch.sources.text_csv import Header, text_csv_reader
 
 CHANGE_PREFIX = "changes"
 CHANGE_COLUMNS = ("snapshot_date", *FEED_FIELDS, "copies_change")
+# A record with more rows than this, in all snapshots together, is not sent to a single task.
+_MANY_COPIES = 100_000
+_MOST_FREQUENT_RECORDS = 1000
 
 
 def record_changes(series: SnapshotSeries) -> DataFrame:
@@ -28,14 +33,31 @@ def record_changes(series: SnapshotSeries) -> DataFrame:
 
     A row counts once for its own snapshot and once against the next, so a single sum
     compares all neighbouring snapshots.
+
+    A snapshot's records are nearly all different, so a sum before the shuffle would hold all
+    that a task reads. Rows are therefore first dealt out by record, to as many tasks as their
+    measured size needs. Only the few much copied records are summed where they are read; the
+    sketch that finds them decides a row's route, never the result.
     """
+    rows = series.rows().select("snapshot_date", "next_date", *FEED_FIELDS)
+    record_hash = f"xxhash64({', '.join(FEED_FIELDS)})"
+    byte_size, commonest = rows.agg(
+        F.zeroifnull(F.sum(row_bytes(rows.schema))),
+        F.expr(f"approx_top_k({record_hash}, {_MOST_FREQUENT_RECORDS})"),
+    ).first()
+    is_frequent = F.expr(record_hash).isin([item for item, n in commonest if n > _MANY_COPIES])
+    tasks = task_count(rows.sparkSession, byte_size)
+    dealt = rows.where(~is_frequent).repartition(tasks, *FEED_FIELDS)
+    return _summed_votes(dealt).unionByName(_summed_votes(rows.where(is_frequent)))
+
+
+def _summed_votes(rows: DataFrame) -> DataFrame:
     votes = one_row_each(
         {"snapshot_date": F.col("snapshot_date"), "copies": F.lit(1)},
         {"snapshot_date": F.col("next_date"), "copies": F.lit(-1)},
     )
     return (
-        series.rows()
-        .select(*FEED_FIELDS, votes)
+        rows.select(*FEED_FIELDS, votes)
         .where(F.isnotnull("snapshot_date"))
         .groupBy("snapshot_date", *FEED_FIELDS)
         .agg(F.sum("copies").alias("copies_change"))

@@ -5,9 +5,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from rollwatch import SnapshotError, StoredTable, authority_table
+from rollwatch import SnapshotError, StoredTable, authority_table, session
 from rollwatch.feed import FEED_FIELDS, LISTING_FIELDS
-from rollwatch.plans.history.change_files import export_changes, read_changes, rebuild_list
+from rollwatch.plans.history import change_files
+from rollwatch.plans.history.change_files import (
+    export_changes,
+    read_changes,
+    rebuild_list,
+    record_changes,
+)
 from rollwatch.plans.history.changes import sightings
 from rollwatch.plans.history.queries import list_as_of_day
 from rollwatch.plans.history.versions import list_as_of, update_history
@@ -15,8 +21,8 @@ from rollwatch.plans.ingest.archive import archive_table, backfill_archive
 from rollwatch.plans.ingest.register import merge_into_register
 from rollwatch.plans.sketches.estimates import distinct_parties, update_party_sketches
 from rollwatch.plans.snapshots import SnapshotSeries, load_series
-from tests.building import record_rows
-from tests.comparing import assert_rows, plan_of, rows_of, table_files
+from tests.building import frame, record_rows
+from tests.comparing import assert_rows, plan_of, rows_of, shuffled_columns, table_files
 from tests.faults import RENAMES, failing_at
 from tests.odd_tables import write_tables
 
@@ -146,3 +152,27 @@ def test_change_files_rebuild_the_snapshots_even_after_a_rerun(spark, series, tm
     for snapshot in series.snapshots[1::2]:
         expected = series.only([snapshot]).rows().groupBy(*FEED_FIELDS).count()
         assert_rows(rebuild_list(changes, snapshot.snapshot_date), expected.collect())
+
+
+def series_of_surnames(spark, older, newer):
+    names = {"feed_20240101.csv": older, "feed_20240201.csv": newer}
+    files = {file: [{"lastname": str(name)} for name in names[file]] for file in names}
+    return SnapshotSeries.of(frame(spark, "feed_records", record_rows(files)))
+
+
+@pytest.mark.parametrize("size", [100, 400])
+def test_longer_lists_are_compared_in_more_tasks_not_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr(session, "_MOST_TASK_BYTES", 16_000)
+    changes = record_changes(series_of_surnames(spark, range(size), range(1, size + 1)))
+    per_task = dict(changes.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == size + 2 and max(per_task) < 50
+
+
+def test_a_much_copied_record_is_summed_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(change_files, "_MANY_COPIES", 10)
+    changes = record_changes(series_of_surnames(spark, "A" * 30 + "BBC", "A" * 20 + "BCD"))
+    assert sorted("sum" in columns for columns in shuffled_columns(changes)) == [False, True]
+    assert_rows(
+        changes.select(F.month("snapshot_date"), "lastname", "copies_change"),
+        [(1, "A", 30), (1, "B", 2), (1, "C", 1), (2, "A", -10), (2, "B", -1), (2, "D", 1)],
+    )
