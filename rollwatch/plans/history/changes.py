Shuffle the feed records once in list_as_of_day

Symptom: list_as_of_day shuffled about ten times the size of its input to build the history.
Evidence: On 0.05 GB, sightings shuffled 272 MB by listing and snapshot to drop 7 of 1,560,173 rows; the window by listing then shuffled the same rows again, 249 MB.
Fix: sightings shuffles by listing alone and picks each snapshot's last record in a window, whose partitions and order the later windows reuse. Much repeated listings are found with a sketch and still merged where they are read, so none crowds a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 970 -> 756 s, shuffle 6.15 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.80 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 604 -> 168 MB; at 6 GB of input CPU 3636 -> 2999 s, shuffle 38.47 -> 17.02 GB, spill 1.44 -> 0.00 GB, read 3.76 -> 4.78 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 1 GB of input CPU 1042 -> 808 s, shuffle 6.32 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.97 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 604 -> 168 MB.

@@ -10,20 +10,41 @@ from rollwatch.functions.rows import names_where, one_row_each
 from rollwatch.plans.snapshots import SnapshotSeries
 
 CHURN_KINDS = ("new", "returned", "changed", "unchanged", "removed")
+# A listing with more rows than this, in all snapshots together, is not sent to a single task.
+_MANY_REPEATS = 10_000
+_MOST_FREQUENT_LISTINGS = 1000
 
 
 def sightings(series: SnapshotSeries, pack: Callable[..., Column] = F.struct) -> DataFrame:
     """One row per listing and snapshot: its last ``record_id`` and that record's ``details``.
 
-    ``pack`` makes one column of the detail fields. Repeats are merged before the shuffle,
-    so a window over a listing afterwards holds at most one row per snapshot.
+    ``pack`` makes one column of the detail fields. A snapshot repeats few of its listings, so
+    merging repeats is not worth a shuffle of its own. The rows are shuffled by listing and come
+    in order of date, which a window over a listing afterwards needs anyway.
     """
-    details = F.max_by(pack(*DETAIL_FIELDS), "record_id").alias("details")
-    return (
-        series.rows()
-        .groupBy(*LISTING_FIELDS, "previous_date", "snapshot_date", "next_date")
-        .agg(F.max("record_id").alias("record_id"), details)
-    )
+    # A record without an id has no place in its file, so its details never count.
+    details = F.when(F.isnotnull("record_id"), pack(*DETAIL_FIELDS)).alias("details")
+    keys = [*LISTING_FIELDS, "previous_date", "snapshot_date", "next_date"]
+    records = _merge_frequent_listings(series.rows().select(*keys, "record_id", details), keys)
+    in_order = Window.partitionBy(*LISTING_FIELDS).orderBy("snapshot_date", "record_id")
+    is_superseded = F.lead("snapshot_date").over(in_order).eqNullSafe(F.col("snapshot_date"))
+    return records.withColumn("is_last", ~is_superseded).where("is_last").drop("is_last")
+
+
+def _merge_frequent_listings(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge the repeats of the few much repeated listings where they are read.
+
+    The sketch that finds these listings decides a row's route, never the result.
+    """
+    listing_hash, size = f"xxhash64({', '.join(LISTING_FIELDS)})", _MOST_FREQUENT_LISTINGS
+    (commonest,) = records.agg(F.expr(f"approx_top_k({listing_hash}, {size}, {size})")).first()
+    frequent = [item for item, count in commonest if count > _MANY_REPEATS]
+    if not frequent:
+        return records
+    is_frequent = F.expr(listing_hash).isin(frequent)
+    last = F.max("record_id").alias("record_id"), F.max_by("details", "record_id").alias("details")
+    merged = records.where(is_frequent).groupBy(*keys).agg(*last)
+    return records.where(~is_frequent).unionByName(merged)
 
 
 def newest_changes(series: SnapshotSeries) -> DataFrame:

@@ -16,7 +16,7 @@ from rollwatch.plans.history.change_files import (
 )
 from rollwatch.plans.history.changes import sightings
 from rollwatch.plans.history.queries import list_as_of_day
-from rollwatch.plans.history.versions import list_as_of, update_history
+from rollwatch.plans.history.versions import VERSION_COLUMNS, list_as_of, update_history
 from rollwatch.plans.ingest.archive import archive_table, backfill_archive
 from rollwatch.plans.ingest.register import merge_into_register
 from rollwatch.plans.sketches.estimates import distinct_parties, update_party_sketches
@@ -142,6 +142,66 @@ def test_a_listing_is_valid_from_its_last_change_or_return(spark, tmp_path):
     )
 
 
+class WatchedTable(StoredTable):
+    """Keeps the plan of its last write."""
+
+    def replace(self, rows, notes):
+        self.written = rows
+        super().replace(rows, notes)
+
+
+def test_building_the_history_shuffles_the_records_once(spark, series, tmp_path):
+    update_history(series, history := WatchedTable(spark, str(tmp_path)))
+    (shuffled,) = shuffled_columns(history.written)
+    assert "previous_date" not in shuffled
+
+
+def test_a_much_repeated_listing_is_merged_before_it_meets_in_one_task(
+    spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("rollwatch.plans.history.changes._MANY_REPEATS", 10)
+    series = series_of_surnames(spark, "A" * 30 + "BBC", "A" * 20 + "BCD")
+    update_history(series, history := WatchedTable(spark, str(tmp_path)))
+    assert sorted("max" in each for each in shuffled_columns(history.written)) == [False, True]
+    assert_rows(
+        history.read().select("lastname", "record_id", F.month("valid_from"), "valid_to"),
+        [("A", 30, 1, None), ("B", 32, 1, None), ("C", 33, 1, None), ("D", 56, 2, None)],
+    )
+
+
+@pytest.mark.parametrize("many_repeats", [0, 3, 100])
+def test_the_history_of_null_texts_and_of_null_and_repeated_ids(
+    spark, monkeypatch, tmp_path, many_repeats
+):
+    monkeypatch.setattr("rollwatch.plans.history.changes._MANY_REPEATS", many_repeats)
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    records = [
+        (2, january, None, None),
+        (1, january, "", "ASH"),
+        (3, january, "ROE", "ASH"),
+        (3, january, "ROE", "ASH"),
+        (None, january, "ROE", "ELM"),
+        (None, january, "POE", "ELM"),
+        (4, february, "", ""),
+        (3, february, "ROE", "ELM"),
+    ]
+    rows = [
+        {"record_id": number, "file_name": f"feed_{day:%Y%m%d}.csv", "lastname": name, "city": city}
+        for number, day, name, city in records
+    ]
+    history = StoredTable(spark, str(tmp_path))
+    update_history(SnapshotSeries.of(frame(spark, "feed_records", rows)), history)
+    assert_rows(
+        history.read().select("record_id", "lastname", "city", *VERSION_COLUMNS),
+        [
+            (2, "", "", 1, january, None, None),
+            (3, "ROE", "ASH", 1, january, february, "changed"),
+            (3, "ROE", "ELM", 2, february, None, None),
+            (None, "POE", None, 1, january, february, "removed"),
+        ],
+    )
+
+
 def test_change_files_rebuild_the_snapshots_even_after_a_rerun(spark, series, tmp_path):
     export_changes(without(series, GREATER_NAME), str(tmp_path))
     export_changes(series, str(tmp_path))
