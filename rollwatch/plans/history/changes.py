Add new snapshots to the history in one shuffle in listing_history

Symptom: listing_history shuffled about ten times the size of its input, and adding a snapshot to a stored history moved that snapshot's records twice.
Evidence: On 0.05 GB the update shuffled the new records for sightings, then shuffled them again after the union with the stored versions: 57 MB in that second shuffle, about 78 MB in both.
Fix: The stored versions enter sightings as earlier sightings, before its shuffle, so the update takes one shuffle and one sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1009 -> 727 s, shuffle 6.50 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.05 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 604 -> 168 MB; at 6 GB of input CPU 3335 -> 3090 s, shuffle 40.35 -> 18.42 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 6.30 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 1 GB of input CPU 879 -> 1120 s, shuffle 7.28 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.41 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 604 -> 252 MB.

@@ -15,17 +15,22 @@ _MANY_REPEATS = 10_000
 _MOST_FREQUENT_LISTINGS = 1000
 
 
-def sightings(series: SnapshotSeries, pack: Callable[..., Column] = F.struct) -> DataFrame:
+def sightings(
+    series: SnapshotSeries, pack: Callable[..., Column] = F.struct, earlier: DataFrame | None = None
+) -> DataFrame:
     """One row per listing and snapshot: its last ``record_id`` and that record's ``details``.
 
     ``pack`` makes one column of the detail fields. A snapshot repeats few of its listings, so
     merging repeats is not worth a shuffle of its own. The rows are shuffled by listing and come
-    in order of date, which a window over a listing afterwards needs anyway.
+    in order of date, which a window over a listing afterwards needs anyway. Sightings from
+    ``earlier`` snapshots are added before that, so they share the shuffle and the sort.
     """
     # A record without an id has no place in its file, so its details never count.
     details = F.when(F.isnotnull("record_id"), pack(*DETAIL_FIELDS)).alias("details")
     keys = [*LISTING_FIELDS, "previous_date", "snapshot_date", "next_date"]
     records = _merge_frequent_listings(series.rows().select(*keys, "record_id", details), keys)
+    if earlier is not None:
+        records = records.unionByName(earlier, allowMissingColumns=True)
     in_order = Window.partitionBy(*LISTING_FIELDS).orderBy("snapshot_date", "record_id")
     is_superseded = F.lead("snapshot_date").over(in_order).eqNullSafe(F.col("snapshot_date"))
     return records.withColumn("is_last", ~is_superseded).where("is_last").drop("is_last")

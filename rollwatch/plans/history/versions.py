@@ -28,8 +28,15 @@ def update_history(series: SnapshotSeries, history: StoredTable) -> None:
         return
     if stored and min(pending.names_by_date) > max(stored):
         closed_at_first_new = F.coalesce("valid_to", date_literal(pending.dates[0]))
-        earlier = history.read().withColumn("valid_to", closed_at_first_new)
-        spans = _spans(pending).unionByName(earlier.drop("version_no", "ended_by"))
+        # A stored version is like one sighting that lasts until its end.
+        earlier = history.read().select(
+            "record_id",
+            *LISTING_FIELDS,
+            F.struct(*DETAIL_FIELDS).alias("details"),
+            F.col("valid_from").alias("snapshot_date"),
+            closed_at_first_new.alias("next_date"),
+        )
+        spans = _spans(pending, earlier)
     else:
         spans = _spans(series.covering(stored))
     history.replace(_condense(spans), notes={**stored, **pending.names_by_date})
@@ -56,8 +63,8 @@ def _is_valid_between(first: Column, last: Column) -> Column:
     return (F.col("valid_from") <= last) & (F.isnull("valid_to") | (F.col("valid_to") > first))
 
 
-def _spans(series: SnapshotSeries) -> DataFrame:
-    return sightings(series).select(
+def _spans(series: SnapshotSeries, earlier: DataFrame | None = None) -> DataFrame:
+    return sightings(series, earlier=earlier).select(
         "record_id",
         *LISTING_FIELDS,
         "details.*",

@@ -156,6 +156,17 @@ def test_building_the_history_shuffles_the_records_once(spark, series, tmp_path)
     assert "previous_date" not in shuffled
 
 
+@pytest.mark.parametrize("n_new", [1, 2])
+def test_extending_the_history_takes_one_shuffle_and_one_sort(spark, series, tmp_path, n_new):
+    at_once, extended = (WatchedTable(spark, str(tmp_path / name)) for name in ("once", "steps"))
+    update_history(series, at_once)
+    update_history(series.only(series.snapshots[:-n_new]), extended)
+    update_history(series, extended)
+    assert len(shuffled_columns(extended.written)) == 1
+    assert plan_of(extended.written).count("Sort [") == 1
+    assert_rows(extended.read(), at_once.read().collect())
+
+
 def test_a_much_repeated_listing_is_merged_before_it_meets_in_one_task(
     spark, monkeypatch, tmp_path
 ):
@@ -169,9 +180,10 @@ def test_a_much_repeated_listing_is_merged_before_it_meets_in_one_task(
     )
 
 
+@pytest.mark.parametrize("stepwise", [False, True])
 @pytest.mark.parametrize("many_repeats", [0, 3, 100])
 def test_the_history_of_null_texts_and_of_null_and_repeated_ids(
-    spark, monkeypatch, tmp_path, many_repeats
+    spark, monkeypatch, tmp_path, many_repeats, stepwise
 ):
     monkeypatch.setattr("rollwatch.plans.history.changes._MANY_REPEATS", many_repeats)
     january, february = date(2024, 1, 1), date(2024, 2, 1)
@@ -189,8 +201,11 @@ def test_the_history_of_null_texts_and_of_null_and_repeated_ids(
         {"record_id": number, "file_name": f"feed_{day:%Y%m%d}.csv", "lastname": name, "city": city}
         for number, day, name, city in records
     ]
+    series = SnapshotSeries.of(frame(spark, "feed_records", rows))
     history = StoredTable(spark, str(tmp_path))
-    update_history(SnapshotSeries.of(frame(spark, "feed_records", rows)), history)
+    if stepwise:
+        update_history(series.before_newest(), history)
+    update_history(series, history)
     assert_rows(
         history.read().select("record_id", "lastname", "city", *VERSION_COLUMNS),
         [
@@ -202,6 +217,20 @@ def test_the_history_of_null_texts_and_of_null_and_repeated_ids(
     )
 
 
+@pytest.mark.parametrize("is_empty", ["20240101", "20240201"])
+def test_the_history_is_extended_from_or_by_a_snapshot_without_rows(spark, tmp_path, is_empty):
+    full = series_of_surnames(spark, "AB", "AB")
+    series = SnapshotSeries(without(full, is_empty).records, full.snapshots)
+    history = StoredTable(spark, str(tmp_path))
+    update_history(series.before_newest(), history)
+    update_history(series, history)
+    span = (2, None, None) if is_empty == "20240101" else (1, 2, "removed")
+    assert_rows(
+        history.read().select("lastname", F.month("valid_from"), F.month("valid_to"), "ended_by"),
+        [("A", *span), ("B", *span)],
+    )
+
+
 def test_change_files_rebuild_the_snapshots_even_after_a_rerun(spark, series, tmp_path):
     export_changes(without(series, GREATER_NAME), str(tmp_path))
     export_changes(series, str(tmp_path))
