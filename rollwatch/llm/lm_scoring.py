@@ -7,13 +7,13 @@ Tokens are the words of a text, with A-Z in lower case, and then one end token.
    its own. The others get those of a hashed token, of which there are more the more such words
    there are, and share its probability by their counts.
 3. The model is a table (see ``stripes``). A lot is sent only the rows that its words need, so no
-   process holds the whole vocabulary.
+   process holds the whole vocabulary, and of those only the fields that its work reads.
 4. Every lot trains a copy of its rows, and the copies are averaged row by row. This happens
    several times, each time on other lots, until all have been used. Then every lot is scored.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -165,6 +165,9 @@ class _Turn(NamedTuple):
     lexicons: DataFrame
     senders: Senders
 
+    def without(self, *columns: str) -> "_Turn":
+        return _Turn(self.pieces.drop(*columns), self.lexicons.drop(*columns), self.senders)
+
 
 class _Corpus:
     """Lots with their lexicons, which give each code its token and counts. Leaving drops both."""
@@ -193,7 +196,10 @@ class _Corpus:
         striping = Striping(Layout(counts.hashed.stop, shape.dimensions, shape.context))
         stripes = materialize(striping.untrained(_token_weights(counts)), "model")
         for step, turn in enumerate(self._turns * shape.epochs):
-            supplied = _with_model_rows(turn, striping, stripes.frame, _rows_to_train)
+            lean = turn.without("doc_ids", "counts")
+            supplied = _with_model_rows(
+                lean, striping, stripes.frame, _rows_to_train, Trainer.FIELDS
+            )
             copies = map_batches(supplied, _per_lot(partial(_train_lot, striping, step)), PARCELS)
             averaged = striping.average(stripes.frame, copies, turn.senders)
             superseded, stripes = stripes, materialize(averaged, "model")
@@ -203,7 +209,9 @@ class _Corpus:
     def scores(self, model: TrainedModel) -> DataFrame:
         stripes, scored = moved_to(self._lots.frame.sparkSession, model.stripes), []
         for turn in self._turns:
-            supplied = _with_model_rows(turn, model.striping, stripes, _rows_to_score)
+            supplied = _with_model_rows(
+                turn.without("uses"), model.striping, stripes, _rows_to_score, Scorer.FIELDS
+            )
             scores = map_batches(supplied, _per_lot(partial(_score_lot, model.striping)), _SCORED)
             scored.append(materialize(scores, "scores").frame)
         # All counts with 1 added to each, and 1 more that stands for any unseen token.
@@ -241,7 +249,7 @@ def _lexicons(lots: DataFrame, counts: WordCounts) -> DataFrame:
 
 
 def _with_model_rows(
-    turn: _Turn, striping: Striping, stripes: DataFrame, needed: Callable
+    turn: _Turn, striping: Striping, stripes: DataFrame, needed: Callable, fields: Sequence[str]
 ) -> DataFrame:
     """Lot after lot: its lexicon, then the parcels with its ``needed`` rows, then its pieces."""
 
@@ -250,7 +258,7 @@ def _with_model_rows(
 
     requests = map_batches(turn.lexicons, _per_lot(ask), REQUESTS)
     return (
-        striping.serve(stripes, requests, turn.senders)
+        striping.serve(stripes, requests, turn.senders, fields)
         .unionByName(turn.lexicons, allowMissingColumns=True)
         .unionByName(turn.pieces, allowMissingColumns=True)
         .repartitionById(*turn.senders)
@@ -286,7 +294,8 @@ def _model_and_pieces(messages: Iterator[Message]) -> Iterator[Iterator[Message]
 def _train_lot(striping: Striping, step: int, lot: int, messages: Iterator[Message]) -> Batches:
     sections = _model_and_pieces(messages)
     lexicon = next(parcels := next(sections))
-    model = Trainer(striping.layout, _training_tokens(lexicon), map(striping.open, parcels))
+    opened = (striping.open(parcel, Trainer.FIELDS) for parcel in parcels)
+    model = Trainer(striping.layout, _training_tokens(lexicon), opened)
     chance = np.random.default_rng([step, lot])
     for piece in next(sections):
         model.train(training_codes(numbers_in(piece, "codes"), piece["held_out"].values), chance)
@@ -296,7 +305,8 @@ def _train_lot(striping: Striping, step: int, lot: int, messages: Iterator[Messa
 def _score_lot(striping: Striping, lot: int, messages: Iterator[Message]) -> Batches:
     sections = _model_and_pieces(messages)
     lexicon = next(parcels := next(sections))
-    model = Scorer(striping.layout, numbers_in(lexicon, "tokens"), map(striping.open, parcels))
+    opened = (striping.open(parcel, Scorer.FIELDS) for parcel in parcels)
+    model = Scorer(striping.layout, numbers_in(lexicon, "tokens"), opened)
     counts = numbers_in(lexicon, "counts")
     shares = (counts + 1) / model.token_weights()
     terms = np.column_stack([counts > 0, np.log10(counts + 1), np.log10(shares)])

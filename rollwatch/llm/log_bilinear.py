@@ -153,7 +153,9 @@ class _Part:
 
 
 class Scorer(_Part):
-    """Gives probabilities from the ``parcels`` of the ``rows_to_score``."""
+    """Gives probabilities from the ``parcels`` of the ``rows_to_score``, reading ``FIELDS``."""
+
+    FIELDS = ("vector", "weight")
 
     def __init__(self, layout: Layout, tokens: np.ndarray, parcels: Iterable[Parcel]):
         super().__init__(layout, tokens, rows := layout.rows_to_score(tokens))
@@ -218,7 +220,9 @@ class Scorer(_Part):
 
 
 class Trainer(_Part):
-    """Trains a copy of the ``rows_to_train``, which come in ``parcels``."""
+    """Trains a copy of the ``rows_to_train``, whose ``FIELDS`` come in ``parcels``."""
+
+    FIELDS = ("vector", "squares")
 
     def __init__(self, layout: Layout, tokens: np.ndarray, parcels: Iterable[Parcel]):
         self.rows = layout.rows_to_train(tokens)

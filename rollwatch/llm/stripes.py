@@ -6,11 +6,13 @@ task receives more as the corpus grows.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.recfunctions import repack_fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,12 +60,14 @@ class Striping:
             .applyInArrow(lambda weights: self._new_stripe(weights), _STRIPES)
         )
 
-    def serve(self, stripes: DataFrame, requests: DataFrame, senders: Senders) -> DataFrame:
-        """A parcel with the records that each request asks for."""
+    def serve(
+        self, stripes: DataFrame, requests: DataFrame, senders: Senders, fields: Sequence[str]
+    ) -> DataFrame:
+        """A parcel with these ``fields`` of the records that each request asks for."""
         requests, n_groups = self._in_groups(requests, senders)
         copies = stripes.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
         messages = copies.unionByName(requests, allowMissingColumns=True)
-        return self._per_group(messages, n_groups, self._send, PARCELS)
+        return self._per_group(messages, n_groups, partial(self._send, fields), PARCELS)
 
     def average(self, stripes: DataFrame, parcels: DataFrame, senders: Senders) -> DataFrame:
         """The stripes in which each row is the mean of its copies, weighted by their uses."""
@@ -82,10 +86,11 @@ class Striping:
             copy = {} if records is None else {"records": records(own).tobytes()}
             yield message(lot=lot, stripe=int(stripes[own[0]]), places=places[own], **copy)
 
-    def open(self, parcel: Message) -> Parcel:
-        """The ascending rows of a parcel, and their records."""
+    def open(self, parcel: Message, fields: Sequence[str]) -> Parcel:
+        """The ascending rows of a parcel that was served with ``fields``, and their records."""
         rows = numbers_in(parcel, "places") * self.count + parcel["stripe"].as_py()
-        return rows, self._records(parcel)
+        record = repack_fields(self.layout.record[list(fields)])
+        return rows, np.frombuffer(parcel["records"].as_buffer(), record)
 
     def _in_groups(self, messages: DataFrame, senders: Senders) -> tuple[DataFrame, int]:
         n_groups = math.ceil(senders.count / self._group_size)
@@ -104,9 +109,9 @@ class Striping:
         records["weight"][weights["row"].to_numpy() // self.count] = weights["weight"].to_numpy()
         return pa.table(message(stripe=stripe, records=records.tobytes()))
 
-    def _send(self, batches: Batches) -> Batches:
+    def _send(self, fields: Sequence[str], batches: Batches) -> Batches:
         for (stripe,), messages in message_groups(batches, "stripe"):
-            records = self._records(next(messages))
+            records = repack_fields(self._records(next(messages))[list(fields)])
             for request in messages:
                 lot, places = request["lot"].as_py(), numbers_in(request, "places")
                 asked = records.take(places).tobytes()

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from rollwatch.llm import stripes
+from rollwatch.llm import lm_scoring, stripes
+from rollwatch.llm.batches import unpack_numbers
 from rollwatch.llm.documents import in_fold
 from rollwatch.llm.lm_scoring import ModelShape, score_documents, score_with_model, train_model
 from rollwatch.llm.log_bilinear import END, Layout, Scorer, Trainer
@@ -124,6 +125,24 @@ def test_scores_do_not_depend_on_the_layout_of_the_input(spark, mixed_rows):
     assert spark.conf.getAll == settings
 
 
+def test_a_lot_is_sent_only_what_its_work_reads(spark, monkeypatch):
+    supply, sent = lm_scoring._with_model_rows, []
+
+    def watched_supply(*arguments):
+        supplied = supply(*arguments)
+        (parcel,) = supplied.where(F.isnotnull("records")).collect()
+        record_bytes = len(parcel.records) / len(unpack_numbers(parcel.places))
+        sent.append(({"doc_ids", "counts", "uses"} & set(supplied.columns), record_bytes))
+        return supplied
+
+    monkeypatch.setattr(lm_scoring, "_with_model_rows", watched_supply)
+    rows = [(1, "a b a"), (1, "a b a"), (None, "b c"), (2, None), (3, "")]
+    scores = score_documents(documents(spark, rows), in_fold(2, 7))
+    assert_rows(scores.drop("score"), unigram_scores(rows))
+    vector_and_number = 2 * ModelShape().dimensions + 4
+    assert sent == [({"uses"}, vector_and_number), ({"doc_ids", "counts"}, vector_and_number)]
+
+
 def test_word_order_is_learnt_from_many_lots_in_several_groups(spark, monkeypatch):
     monkeypatch.setattr(stripes, "_LEAST_GROUP", 2)
     words = [f"w{number}" for number in range(30)] * 40
